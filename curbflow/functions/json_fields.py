@@ -36,7 +36,8 @@ def with_object(rows: DataFrame, source: str, object_type: str) -> DataFrame:
     """
     enclosed = F.concat(F.lit("["), F.col(source), F.lit(",null]"))
     pair = F.col("_pair")
-    alone = F.when((F.size(pair) == 2) & F.get(pair, 1).isNull(), F.get(pair, 0))
+    ends_with_null = F.get(pair, 1).cast("string").isNull()
+    alone = F.when((F.size(pair) == 2) & ends_with_null, F.get(pair, 0))
     return (
         rows.withColumn("_pair", F.from_json(enclosed, f"array<{object_type}>", _STRICT))
         .withColumn(FIELDS, F.explode(F.array(alone)))

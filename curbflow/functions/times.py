@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,11 +21,19 @@ LATENESS = 30 * SECOND
 STORED_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 # ISO-8601. Spark's own cast is more lenient: it also reads "2025", "12:30" and zone names.
-DATE_PATTERN = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-CLOCK_PATTERN = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
+_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
+_CLOCK = r"[T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?"
 _THROUGH_MINUTES = len("2025-01-01T00:00")
 
 
+def read_moment(text: str) -> datetime:
+    """A parameter's ISO-8601 date (midnight) or date and time, in UTC."""
+    if not re.fullmatch(f"{_DATE}({_CLOCK})?", text):
+        raise ValueError(f"{text!r} is not an ISO-8601 date, or date and time.")
+    moment = datetime.fromisoformat(text)
+    return moment.replace(tzinfo=moment.tzinfo or timezone.utc).astimezone(timezone.utc)
+
+
 def _matches(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
@@ -33,18 +44,18 @@ def parse_instant(text: Column) -> Column:
     with_seconds = F.when(F.substring(text, _THROUGH_MINUTES + 1, 1) == ":", text).otherwise(
         F.overlay(text, F.lit(":00"), _THROUGH_MINUTES + 1, 0)
     )
-    return F.when(_matches(text, DATE_PATTERN + CLOCK_PATTERN), with_seconds.try_cast("timestamp"))
+    return F.when(_matches(text, _DATE + _CLOCK), with_seconds.try_cast("timestamp"))
 
 
 def parse_bound(text: Column) -> Column:
     """Like `parse_instant`, but a bare date is accepted too and means its midnight."""
-    is_date = _matches(text, DATE_PATTERN)
+    is_date = _matches(text, _DATE)
     return F.when(is_date, text.try_cast("timestamp")).otherwise(parse_instant(text))
 
 
 def parse_stored_time(text: Column) -> Column:
     """A time in `STORED_TIME_FORMAT`; null for any other text."""
-    is_stored_form = _matches(text, DATE_PATTERN + " [0-9]{2}:[0-9]{2}:[0-9]{2}")
+    is_stored_form = _matches(text, _DATE + " [0-9]{2}:[0-9]{2}:[0-9]{2}")
     return F.when(is_stored_form, text.try_cast("timestamp"))
 
 

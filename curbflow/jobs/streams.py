@@ -14,9 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow import schemas
-from curbflow.functions.times import SECOND
+from curbflow.functions.times import SECOND, read_moment
 from curbflow.operators.frames import union_all
-from curbflow.plans.lookups import read_bound
 from curbflow.plans.messages import FARE
 from curbflow.plans.metrics import METRIC_INPUTS, stack_tables
 from curbflow.plans.segments import SEGMENT_METRICS, SEGMENTS
@@ -73,7 +72,7 @@ def stream_restart(
     settings = _settings(spark, output_dir)
     topic = ParquetFolder(settings.folder("landing"))
     captured = read_table(spark, data_dir, "trip_messages")
-    for _ in replay.deliver(captured, [read_bound(stop_at)], topic.path):
+    for _ in replay.deliver(captured, [read_moment(stop_at)], topic.path):
         messages.start_trip_metrics(spark, topic, settings, [DRIVER_METRICS]).wait()
     return _read_metrics(spark, settings, DRIVER_METRICS)
 
@@ -90,7 +89,7 @@ def stream_late_data(
     landing = settings.folder("landing")
     captured = read_table(spark, data_dir, "trips")
     captured = captured.select("arrived_at", *METRIC_INPUTS, *DRIVER_METRICS.keys)
-    for number in replay.deliver(captured, [read_bound(cut) for cut in cuts], landing):
+    for number in replay.deliver(captured, [read_moment(cut) for cut in cuts], landing):
         trips = stream_parquet(spark, landing, captured.schema)
         job = messages.add_window_metrics(StreamJob(spark, settings), trips, [DRIVER_METRICS]).wait()
         dropped = job.dropped_as_late(DRIVER_METRICS.folder)
@@ -121,7 +120,7 @@ def stream_wall_clock_segments(
     settings = _settings(spark, output_dir)
     origin = int(time.time()) * SECOND
     clock = F.timestamp_micros(origin + (F.unix_micros(F.current_timestamp()) - origin) * clock_speed)
-    every = f"{max(10_000 // clock_speed, 100)} milliseconds"
+    every = f"{max(10_000 // clock_speed, 1000)} milliseconds"
     messages.start_clock_segments(spark, _topic(data_dir), settings, clock, every)
     stored = read_folder(spark, settings.folder(messages.CLOCK_SEGMENTS), SEGMENT_METRICS)
     return stored.select(*SEGMENT_METRICS.names)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def all_present(*names: str) -> Column:
     """Whether none of the named columns is null."""
-    return reduce(Column.__and__, (F.col(name).isNotNull() for name in names))
+    return reduce(and_, (F.col(name).isNotNull() for name in names))
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -1,0 +1,132 @@
+"""The most handovers possible from freed vehicles to later pickups, as a maximum flow.
+
+This runs inside one task, on counts per place and minute. Its input is therefore bounded by the
+map and the clock, however many trips there are. Edges are never listed: the vehicles that can
+reach a pickup are, at each place, simply those freed early enough.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+_NEVER = 2**40
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Parallel arrays, in ascending `minute`."""
+
+    place: np.ndarray
+    minute: np.ndarray
+    count: np.ndarray
+
+
+def most_handovers(freed: Cells, wanted: Cells, travel: np.ndarray) -> list[tuple[int, int, int]]:
+    """(freed cell, wanted cell, vehicles), where `travel[to, from]` is the drive in minutes.
+
+    Follows Dinic's algorithm: find how far each cell is from an unserved pickup, push vehicles
+    along those levels until nothing more fits, and repeat. The first phase amounts to sending
+    the nearest free vehicle; the later ones undo its mistakes.
+    """
+    flow = _Flow(freed, wanted, travel)
+    while flow.run_phase():
+        pass
+    return [(cell, *served) for cell, to in enumerate(flow.serves) for served in to.items()]
+
+
+class _Level:
+    """The freed cells of one level that may still lead somewhere, earliest first per place."""
+
+    def __init__(self, cells: np.ndarray, freed: Cells, places: int):
+        self._freed = freed
+        self._queues: list[list[int]] = [[] for _ in range(places)]
+        self._earliest = np.full(places, _NEVER)
+        for cell in cells[::-1].tolist():
+            self._queues[freed.place[cell]].append(cell)
+            self._earliest[freed.place[cell]] = freed.minute[cell]
+
+    def nearest(self, drive: np.ndarray, minute: int) -> int | None:
+        in_time = self._earliest + drive <= minute
+        place = np.where(in_time, drive, _NEVER).argmin()
+        return self._queues[place][-1] if in_time[place] else None
+
+    def drop(self, cell: int) -> None:
+        place = self._freed.place[cell]
+        queue = self._queues[place]
+        queue.pop()
+        self._earliest[place] = self._freed.minute[queue[-1]] if queue else _NEVER
+
+
+class _Flow:
+    def __init__(self, freed: Cells, wanted: Cells, travel: np.ndarray):
+        self._freed, self._wanted, self._travel = freed, wanted, travel
+        self._spare = freed.count.tolist()
+        self._short = wanted.count.tolist()
+        self.serves: list[dict[int, int]] = [{} for _ in self._spare]
+
+    def run_phase(self) -> bool:
+        """Serve more pickups if at all possible, and tell whether any were."""
+        unserved = [cell for cell, short in enumerate(self._short) if short]
+        levels, depth = self._find_levels(unserved)
+        progressed = False
+        for cell in unserved:
+            while self._short[cell] and (path := self._find_path(cell, levels, depth)):
+                self._push(path)
+                progressed = True
+        return progressed
+
+    def _find_levels(self, frontier: list[int]) -> tuple[list[_Level], dict[int, int]]:
+        """Breadth-first levels of the freed cells, and the depth of each wanted cell reached."""
+        places = len(self._travel)
+        levels, depth = [], dict.fromkeys(frontier, 0)
+        unseen = np.arange(len(self._spare))
+        while frontier:
+            latest = np.full(places, -_NEVER)
+            np.maximum.at(latest, self._wanted.place[frontier], self._wanted.minute[frontier])
+            leave_by = (latest[:, None] - self._travel).max(axis=0)
+            in_reach = self._freed.minute[unseen] <= leave_by[self._freed.place[unseen]]
+            reached, unseen = unseen[in_reach], unseen[~in_reach]
+            levels.append(_Level(reached, self._freed, places))
+            frontier = list({c for cell in reached for c in self.serves[cell] if c not in depth})
+            depth.update(dict.fromkeys(frontier, len(levels)))
+        return levels, depth
+
+    def _find_path(self, start: int, levels: list[_Level], depth: dict[int, int]) -> list[int]:
+        """Wanted and freed cells in turn, down to a spare vehicle. Dead ends are struck out."""
+        path = [start]
+        while path:
+            pickup, level = path[-1], len(path) // 2
+            drive = self._travel[self._wanted.place[pickup]]
+            cell = levels[level].nearest(drive, self._wanted.minute[pickup])
+            if cell is None:
+                del depth[pickup]
+                del path[-2:]
+            elif self._spare[cell]:
+                return [*path, cell]
+            else:
+                taken = next((c for c in self.serves[cell] if depth.get(c) == level + 1), None)
+                if taken is None:
+                    levels[level].drop(cell)
+                else:
+                    path += [cell, taken]
+        return path
+
+    def _push(self, path: list[int]) -> None:
+        """Have each freed cell on the path serve the pickup before it, not the one after it."""
+        pickups, cells = path[0::2], path[1::2]
+        given_up = list(zip(cells, pickups[1:]))
+        vehicles = min(
+            self._short[pickups[0]],
+            self._spare[cells[-1]],
+            *(self.serves[cell][pickup] for cell, pickup in given_up),
+        )
+        self._short[pickups[0]] -= vehicles
+        self._spare[cells[-1]] -= vehicles
+        for cell, pickup in zip(cells, pickups):
+            self.serves[cell][pickup] = self.serves[cell].get(pickup, 0) + vehicles
+        for cell, pickup in given_up:
+            self.serves[cell][pickup] -= vehicles
+            if not self.serves[cell][pickup]:
+                del self.serves[cell][pickup]

@@ -1,0 +1,192 @@
+"""The fewest vehicles that could have served each day's trips.
+
+Every handover of a vehicle from one trip to a later one saves a vehicle, so the smallest fleet
+is a maximum matching of drop-offs to pickups (Vazifeh et al., 2018). Drop-offs in the same place
+and minute are interchangeable, and so are such pickups. Spark counts them, one task per day finds
+the maximum flow between the counts, and Spark deals the trips out to that flow and strings them
+into chains. The plan is exact for times rounded, cautiously, to whole minutes.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from curbflow.functions.amounts import is_finite
+from curbflow.functions.times import DAY, MINUTE, micros_between, window_of
+from curbflow.operators import handovers
+from curbflow.operators.frames import expand_range
+from curbflow.operators.graphs import chain_heads
+from curbflow.operators.ordered import OrderedScan, sum_before
+from curbflow.plans.trips import current_trips
+from curbflow.schemas import ROUTE
+from curbflow.session import materialize
+
+# With 1,440 minutes a day, this bounds what one task gets. A larger map is planned on a grid.
+MAX_PLACES = 1024
+
+_CELL = ("trip_date", "is_pickup", "x", "y", "minute")
+_FLOWS = (
+    "trip_date date, vehicles long, empty_minutes int,"
+    " from_x double, from_y double, from_minute int, from_rank long,"
+    " to_x double, to_y double, to_minute int, to_rank long"
+)
+
+# Sends the solver along with the tasks, so that executors needn't have the library installed.
+cloudpickle.register_pickle_by_value(handovers)
+
+
+def minimum_fleet(
+    trips: DataFrame,
+    locations: DataFrame,
+    minutes_per_km: float | None = None,
+    max_places: int = MAX_PLACES,
+) -> DataFrame:
+    """Each trip with its vehicle, its position in that vehicle's day, and the day's fleet size.
+
+    Trips need both times and two ends with coordinates. An empty drive takes `minutes_per_km` of
+    straight line, by default the pace of the trips themselves. A vehicle is named by its first trip.
+    """
+    places, margin_km = _places(locations, max_places)
+    rides = materialize(_placed_trips(trips, places))
+    pace = minutes_per_km or _observed_pace(rides)
+    events = (
+        OrderedScan.of(_events(rides), _CELL, ["offset_id"]).add(rank=sum_before(F.lit(1))).rows()
+    )
+    cells = _events(rides).groupBy(*_CELL).count()
+    links = materialize(
+        _seats(_solve_days(cells, pace, margin_km))
+        .join(events, [*_CELL, "rank"])
+        .groupBy("trip_date", "handover", "empty_minutes")
+        .agg(
+            F.max(F.when(F.col("is_pickup"), F.col("offset_id"))).alias("node"),
+            F.max(F.when(~F.col("is_pickup"), F.col("offset_id"))).alias("previous"),
+        )
+        .select("node", "previous", "empty_minutes")
+    )
+    linked = materialize(rides.withColumnRenamed("offset_id", "node").join(links, "node", "left"))
+    firsts = linked.where(F.col("previous").isNull())
+    vehicles = firsts.select(F.col("node").alias("head"), F.col("trip_id").alias("vehicle_id"))
+    fleets = firsts.groupBy("trip_date").agg(F.count("*").alias("fleet_size"))
+    return (
+        linked.join(chain_heads(linked.select("node", "previous")), "node")
+        .join(vehicles, "head")
+        .join(F.broadcast(fleets), "trip_date")
+        .select(
+            "trip_date",
+            "fleet_size",
+            "vehicle_id",
+            "position",
+            "trip_id",
+            "start_time",
+            "end_time",
+            *ROUTE,
+            "empty_minutes",
+        )
+    )
+
+
+def _places(locations: DataFrame, max_places: int) -> tuple[DataFrame, float]:
+    """Each location's point `x`, `y`, and how far a drive may be underestimated by using it."""
+    places = locations.where(is_finite("x_km") & is_finite("y_km"))
+    places = places.select("location_id", F.col("x_km").alias("x"), F.col("y_km").alias("y"))
+    count, left, right, bottom, top = places.agg(
+        F.count("*"), F.min("x"), F.max("x"), F.min("y"), F.max("y")
+    ).first()
+    if count <= max_places or (left, bottom) == (right, top):
+        return places, 0.0
+    spacing = max(right - left, top - bottom) / max(math.isqrt(max_places) - 1, 1)
+    snapped = {
+        axis: F.rint((F.col(axis) - low) / spacing) * spacing + low
+        for axis, low in (("x", left), ("y", bottom))
+    }
+    return places.withColumns(snapped), spacing * math.sqrt(2)
+
+
+def _placed_trips(trips: DataFrame, places: DataFrame) -> DataFrame:
+    rides = current_trips(trips, "start_time", "end_time", *ROUTE)
+    rides = rides.where(F.col("end_time") > F.col("start_time"))
+    for side in ("start", "end"):
+        key = f"{side}_location_id"
+        rides = rides.join(places.toDF(key, f"{side}_x", f"{side}_y"), key)
+    rides = rides.withColumns({key: F.col(key).cast("int") for key in ROUTE})
+    return rides.withColumn("trip_date", F.to_date("start_time"))
+
+
+def _observed_pace(rides: DataFrame) -> float:
+    straight = F.hypot(F.col("end_x") - F.col("start_x"), F.col("end_y") - F.col("start_y"))
+    minutes = micros_between("start_time", "end_time") / MINUTE
+    (pace,) = rides.where(straight > 0).agg(F.round(F.sum(minutes) / F.sum(straight), 2)).first()
+    return pace or 1.0
+
+
+def _events(rides: DataFrame) -> DataFrame:
+    """Each trip's pickup, rounded down, and its drop-off, rounded up, if that is still useful."""
+    midnight = window_of("start_time", DAY)
+
+    def event(side: str, minute: Column) -> Column:
+        return F.struct(
+            F.lit(side == "start").alias("is_pickup"),
+            F.col(f"{side}_x").alias("x"),
+            F.col(f"{side}_y").alias("y"),
+            minute.alias("minute"),
+        )
+
+    start, end = ((F.unix_micros(name) - midnight) / MINUTE for name in ("start_time", "end_time"))
+    both = F.array(event("start", F.floor(start)), event("end", F.ceil(end)))
+    events = rides.select("trip_date", "offset_id", F.inline(both))
+    return events.where(F.col("minute") < DAY // MINUTE)
+
+
+def _solve_days(cells: DataFrame, pace: float, margin_km: float) -> DataFrame:
+    """Each day's flows. A flow takes consecutive ranks in both of its cells, from `*_rank` on."""
+
+    def solve(day: pd.DataFrame) -> pd.DataFrame:
+        points, place = np.unique(day[["x", "y"]].to_numpy(), axis=0, return_inverse=True)
+        km = np.hypot(*(points[:, None, :] - points[None, :, :]).T) + margin_km
+        travel = np.ceil(np.minimum(km * pace, 24 * 60)).astype(np.int64)
+        day = day.assign(place=place).sort_values(["minute", "place"])
+        sides = {"from": day[~day["is_pickup"]], "to": day[day["is_pickup"]]}
+        freed, wanted = (
+            handovers.Cells(*(side[name].to_numpy() for name in ("place", "minute", "count")))
+            for side in sides.values()
+        )
+        found = handovers.most_handovers(freed, wanted, travel)
+        flows = pd.DataFrame(found, columns=["from", "to", "vehicles"], dtype=np.int64)
+        for name, side in sides.items():
+            for column in ("x", "y", "minute"):
+                flows[f"{name}_{column}"] = side[column].to_numpy()[flows[name]]
+            flows[f"{name}_rank"] = flows.groupby(name)["vehicles"].cumsum() - flows["vehicles"]
+        flows["empty_minutes"] = travel[wanted.place[flows["to"]], freed.place[flows["from"]]]
+        return flows.drop(columns=list(sides)).assign(trip_date=day["trip_date"].iloc[0])
+
+    # Days are few and heavy, so they are kept from being merged into one small partition.
+    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_day = cells.repartitionById(partitions, F.unix_date("trip_date"))
+    return by_day.groupBy(F.unix_date("trip_date")).applyInPandas(solve, _FLOWS)
+
+
+def _seats(flows: DataFrame) -> DataFrame:
+    """Two rows per handover: the rank of its drop-off and that of its pickup within their cells."""
+    single = expand_range(
+        flows.repartition("trip_date", "from_x", "from_y", "from_minute", "from_rank"),
+        "seat",
+        F.lit(0),
+        F.col("vehicles") - 1,
+        1,
+    )
+
+    def end(side: str) -> Column:
+        return F.struct(
+            F.lit(side == "to").alias("is_pickup"),
+            *(F.col(f"{side}_{name}").alias(name) for name in ("x", "y", "minute")),
+            (F.col(f"{side}_rank") + F.col("seat")).alias("rank"),
+        )
+
+    both = F.array(end("from"), end("to"))
+    return single.select("trip_date", "empty_minutes", end("to").alias("handover"), F.inline(both))

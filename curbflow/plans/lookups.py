@@ -6,15 +6,14 @@ sorted, merged or rounded. The result is lazy, so the caller decides whether to
 
 from __future__ import annotations
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import CLOCK_PATTERN, DATE_PATTERN
+from curbflow.functions.times import read_moment
 from curbflow.plans.stored_metrics import stored_rows
 from curbflow.schemas import DRIVER_METRICS, PASSENGER_METRICS, ROUTE_METRICS, MetricTable
 from curbflow.sources.metric_folders import is_part_of
@@ -25,13 +24,8 @@ class NotFound(LookupError):
 
 
 def read_bound(text: str | None) -> datetime | None:
-    """An ISO-8601 date, or date and time, in UTC. Null or empty text is no bound at all."""
-    if not text:
-        return None
-    if not re.fullmatch(f"{DATE_PATTERN}({CLOCK_PATTERN})?", text):
-        raise ValueError(f"{text!r} is not an ISO-8601 date, or date and time.")
-    moment = datetime.fromisoformat(text)
-    return moment.replace(tzinfo=moment.tzinfo or timezone.utc).astimezone(timezone.utc)
+    """One end of a time range. Null or empty text leaves that end open."""
+    return read_moment(text) if text else None
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.latest import latest_per_key
@@ -10,6 +13,20 @@ from curbflow.schemas import TRIP_WITH_VEHICLE
 
 ARRIVAL_ORDER = ("arrived_at", "offset_id")
 
+# The range of each measure that models learn from. Zero is never plausible.
+PLAUSIBLE = {
+    "distance_km": (0, 100),
+    "duration_min": (0, 180),
+    "price": (0, 300),
+    "surge_multiplier": (1, 5),
+}
+
+
+def is_plausible(*measures: str) -> Column:
+    """Whether all the named measures lie in their ranges. Null and NaN don't."""
+    tests = (F.col(name).between(*PLAUSIBLE[name]) & (F.col(name) != 0) for name in measures)
+    return reduce(and_, tests)
+
 
 def current_trips(trips: DataFrame, *columns: str) -> DataFrame:
     """The last delivery of each trip: `trip_id`, `offset_id` and the named columns.

@@ -32,6 +32,7 @@ _PLAIN_FILE_DEFAULTS = {
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _POLL_SECONDS = 0.02
+_GRACE_SECONDS = 5.0
 
 
 @dataclass(frozen=True)
@@ -113,7 +114,11 @@ class StreamJob:
             raise
 
     def stop(self) -> None:
+        """Stop between batches if that comes soon. An interrupted batch is redone on restart."""
+        deadline = time.monotonic() + _GRACE_SECONDS
         for query in self.queries.values():
+            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(_POLL_SECONDS)
             query.stop()
 
     def observed(self, name: str, metric: str) -> int:
