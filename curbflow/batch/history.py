@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow import schemas
-from curbflow.operators.frames import join_on
+from curbflow.batch.upkeep import fill_folders
 from curbflow.plans import history as plans
-from curbflow.plans.metrics import window_metrics
-from curbflow.plans.stored_metrics import valid_rows
 from curbflow.plans.trips import current_trips
 from curbflow.session import concurrently
-from curbflow.sources.files import Files
-from curbflow.sources.metric_folders import append_to_folder, read_lines
 from curbflow.sources.topics import MessageSink
 from curbflow.sources.versioned import VersionedTable
 
@@ -51,23 +45,11 @@ def publish(export: DataFrame, topic: MessageSink) -> tuple[int | None, int]:
 
 
 def backfill(export: DataFrame, root: str) -> int:
-    """Bring all metric folders under `root` up to date. Returns the rows without a start time.
-
-    Only rows that differ from the valid stored ones are added. So a second run adds nothing, an
-    interrupted one is completed, and corrected figures supersede old ones without deleting them.
-    """
-    spark, history = export.sparkSession, plans.typed_history(export)
-
-    def fill(table: schemas.MetricTable) -> None:
-        rows, folder = window_metrics(history, table), f"{root}/{table.folder}"
-        if Files(spark).exists(folder):
-            stored = valid_rows(read_lines(spark, root, [table]), table)
-            rows = join_on(rows, stored, table.columns, "anti")
-        append_to_folder(rows, folder)
-
-    unusable, *_ = concurrently(
-        spark,
+    """Fill the metric folders under `root`. Returns the rows left out for lack of a start time."""
+    history = plans.typed_history(export)
+    unusable, _ = concurrently(
+        export.sparkSession,
         history.where(F.col("start_time").isNull()).count,
-        *(partial(fill, table) for table in schemas.METRIC_TABLES),
+        lambda: fill_folders(history, root),
     )
     return unusable

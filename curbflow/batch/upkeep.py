@@ -2,28 +2,51 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from curbflow.operators.frames import join_on
 from curbflow.operators.upsert import ACTION, INSERTED, UPDATED
 from curbflow.plans import lateness, segments
 from curbflow.plans.metrics import window_metrics
-from curbflow.plans.stored_metrics import compact, with_window_date
+from curbflow.plans.stored_metrics import compact, valid_rows, with_window_date
 from curbflow.schemas import METRIC_TABLES, MetricTable
 from curbflow.session import concurrently, materialize
+from curbflow.sources.metric_folders import append_to_folder, has_part_files, read_lines
 from curbflow.sources.versioned import VersionedTable
 
 
+def fill_folders(trips: DataFrame, root: str) -> None:
+    """Bring the JSON metric folders under `root` up to date with the metrics of `trips`.
+
+    Only rows that differ from the valid stored ones are added. So a second run adds nothing, an
+    interrupted one is completed, and corrected figures supersede old ones without deleting them.
+    """
+    spark = trips.sparkSession
+
+    def fill(table: MetricTable) -> None:
+        rows = window_metrics(trips, table)
+        if has_part_files(spark, root, table):
+            stored = valid_rows(read_lines(spark, root, [table]), table)
+            rows = join_on(rows, stored, table.columns, "anti")
+        append_to_folder(rows, f"{root}/{table.folder}")
+
+    concurrently(spark, *(partial(fill, table) for table in METRIC_TABLES))
+
+
 def metric_table(spark: SparkSession, root: str, table: MetricTable) -> VersionedTable:
     """A metric table in Parquet. Its files are sorted by key, so a lookup skips most of them."""
     order = [*table.keys, "window_start"]
     return VersionedTable(spark, f"{root}/{table.folder}", "window_date", sort_by=order)
 
 
-def compact_lines(lines: DataFrame, root: str, tables: tuple[MetricTable, ...] = METRIC_TABLES) -> None:
+def compact_lines(
+    lines: DataFrame, root: str, tables: Sequence[MetricTable] = METRIC_TABLES
+) -> None:
     """Store each table's valid rows under `root`. The JSON files are only read."""
 
     def store(table: MetricTable) -> None:

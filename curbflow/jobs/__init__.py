@@ -3,3 +3,24 @@
 `data_dir` holds the input tables (see `sources.tables`). A job that writes takes `output_dir`,
 which defaults to a new folder under `spark.checkpoint.dir`, and returns its rows as read back.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job in this package, by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
+                found[name] = function
+    return found

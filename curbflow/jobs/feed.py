@@ -37,6 +37,11 @@ def watermark_delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.losses_per_delay(read_table(spark, data_dir, "trips"))
 
 
+def clock_ahead_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name the rows whose clocks ran ahead and closed windows early, with the trips that cost."""
+    return lateness.clock_culprits(read_table(spark, data_dir, "trips"))
+
+
 def feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare arrival time with event time per five minutes, to show outages and lag."""
     return lateness.feed_health(read_table(spark, data_dir, "trips"))

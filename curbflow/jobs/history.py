@@ -13,7 +13,7 @@ from curbflow.plans.lookups import Lookup
 from curbflow.plans.metrics import stack_tables
 from curbflow.schemas import METRIC_TABLES, PASSENGER_METRICS, TRIP
 from curbflow.session import output_folder
-from curbflow.sources.metric_folders import read_folder, read_lines
+from curbflow.sources.metric_folders import read_folder
 from curbflow.sources.tables import check_schema, read_table
 from curbflow.sources.topics import TextFolder
 from curbflow.streaming.messages import start_trip_metrics
@@ -71,7 +71,8 @@ def history_to_lookup(
     topic = TextFolder(f"{root}/topic")
     procedures.publish(read_table(spark, data_dir, "trip_history"), topic)
     start_trip_metrics(spark, topic, StreamSettings(root), [PASSENGER_METRICS]).wait()
-    return lookup.in_lines(read_lines(spark, root, [PASSENGER_METRICS], numbered=False))
+    folder = f"{root}/{PASSENGER_METRICS.folder}"
+    return lookup.in_rows(read_folder(spark, folder, PASSENGER_METRICS.schema))
 
 
 def history_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

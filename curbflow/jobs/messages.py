@@ -18,6 +18,11 @@ def trips_decode(spark: SparkSession, data_dir: str, *, output_dir: str | None =
     return messages.accepted(store_by_outcome(decoded, path, messages.STATUS))
 
 
+def trips_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Encode each delivered trip as a JSON message, so that it can be sent again."""
+    return messages.encode_trips(read_table(spark, data_dir, "trips")).select("offset_id", "payload")
+
+
 def segment_decode(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Decode messages into segment rows, keeping the bad ones aside with their payloads."""
     raw = read_table(spark, data_dir, "trip_messages").select("offset_id", "payload")

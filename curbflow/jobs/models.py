@@ -12,6 +12,8 @@ from curbflow.models.features import split_at
 from curbflow.models.forecast import forecast_pickups
 from curbflow.models.passenger_clusters import cluster_passengers
 from curbflow.models.tariffs import fit_tariffs
+from curbflow.operators.frames import empty_frame
+from curbflow.schemas import DOUBLE, TEXT, struct_of
 from curbflow.session import materialize, output_folder
 from curbflow.sources.tables import read_table
 
@@ -29,6 +31,8 @@ def duration_model(
     """Learn and store a model of trip duration, and score the latest trips with the stored model."""
     locations = read_table(spark, data_dir, "locations")
     trips = materialize(durations.usable_trips(read_table(spark, data_dir, "trips")))
+    if trips.isEmpty():
+        return empty_frame(spark, struct_of(trip_id=TEXT, actual_min=DOUBLE, predicted_min=DOUBLE))
     training, test = split_at(trips, read_moment(test_from))
     path = f"{output_folder(spark, output_dir)}/duration-model"
     durations.train(training, locations).save(path)
@@ -40,6 +44,8 @@ def surge_classifier(spark: SparkSession, data_dir: str, *, test_from: str = TES
     """Learn where and when surge pricing applies, and give the latest trips a probability."""
     locations = read_table(spark, data_dir, "locations")
     trips = materialize(surge.usable_trips(read_table(spark, data_dir, "trips")))
+    if trips.isEmpty():
+        return trips.select("trip_id", "surged", F.lit(0.0).alias("probability"))
     training, test = split_at(trips, read_moment(test_from))
     scored = surge.predict(surge.train(training, locations), test, locations)
     return scored.select("trip_id", "surged", "probability")

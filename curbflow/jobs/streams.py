@@ -117,11 +117,10 @@ def stream_wall_clock_segments(
 
     The clock runs `clock_speed` times too fast, so that a trial needn't wait five minutes.
     """
-    settings = _settings(spark, output_dir)
+    settings = StreamSettings(output_folder(spark, output_dir), output_every="1 second")
     origin = int(time.time()) * SECOND
     clock = F.timestamp_micros(origin + (F.unix_micros(F.current_timestamp()) - origin) * clock_speed)
-    every = f"{max(10_000 // clock_speed, 1000)} milliseconds"
-    messages.start_clock_segments(spark, _topic(data_dir), settings, clock, every)
+    messages.start_clock_segments(spark, _topic(data_dir), settings, clock)
     stored = read_folder(spark, settings.folder(messages.CLOCK_SEGMENTS), SEGMENT_METRICS)
     return stored.select(*SEGMENT_METRICS.names)
 

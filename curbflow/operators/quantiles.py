@@ -14,20 +14,14 @@ MEDIAN = Fraction(1, 2)
 
 
 def exact_quantiles(
-    rows: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    quantiles: Mapping[str, Fraction],
-    weight: str | None = None,
+    rows: DataFrame, keys: Sequence[str], value: str, quantiles: Mapping[str, Fraction]
 ) -> DataFrame:
     """Per key, `value_count` and for each quantile q the value at position ceil(q * count).
 
-    Values must be finite. If `weight` is given, each row stands for that many equal values.
-    Spark's own exact percentile gathers a group's values in memory; here equal values are
-    counted before the shuffle and the counts are accumulated by an `OrderedScan`.
+    Values must be finite. Spark's own exact percentile gathers a group's values in memory; here
+    equal values are counted before the shuffle, and the counts add up in an `OrderedScan`.
     """
-    occurrences = F.sum(weight) if weight else F.count("*")
-    counts = rows.groupBy(*keys, value).agg(occurrences.alias("_equal"))
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_equal"))
     ranked = (
         OrderedScan.of(counts, keys, [value])
         .add(_smaller=sum_before("_equal"), value_count=sum_overall("_equal"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.amounts import MILLION, sum_millionths
+from curbflow.functions.amounts import MILLION, sum_millionths, total
 from curbflow.functions.times import LATENESS, SECOND, WINDOW, micros_between, window_of
 from curbflow.operators.frames import expand_range, union_all
 from curbflow.operators.ordered import OrderedScan, max_before
@@ -64,6 +64,35 @@ def losses_per_delay(
     return per_window.agg(F.array(*reports).alias("reports")).select(F.inline("reports"))
 
 
+def clock_culprits(trips: DataFrame, lateness: int = LATENESS) -> DataFrame:
+    """Rows that start after they arrived, and the punctual rows that each made the stream drop.
+
+    A row is punctual if it arrived while, by the clock, its window was still open.
+    """
+    deliveries = trips.where(F.col("start_time").isNotNull()).select(
+        *ARRIVAL_ORDER, "start_time", "trip_id", "driver_id", "price"
+    )
+    # Of rows with equal start times, the first to arrive is the one that moved the watermark.
+    claim = F.struct(
+        "start_time",
+        (-F.unix_micros("arrived_at")).alias("earliness"),
+        F.bitwise_not("offset_id").alias("precedence"),
+        "offset_id",
+        "trip_id",
+        "driver_id",
+        (micros_between("arrived_at", "start_time") / SECOND).alias("lead_seconds"),
+    )
+    closed = F.unix_micros("newest.start_time") >= window_of("start_time") + WINDOW + lateness
+    return (
+        OrderedScan.of(deliveries, [], ARRIVAL_ORDER)
+        .add(newest=max_before(claim))
+        .rows()
+        .where(closed & ~arrived_late(lateness))
+        .groupBy(*(f"newest.{name}" for name in ("offset_id", "trip_id", "driver_id", "lead_seconds")))
+        .agg(F.count("*").alias("dropped_rows"), total("price").alias("dropped_revenue"))
+    )
+
+
 def arrived_late(lateness: int = LATENESS) -> Column:
     """Whether a row arrived when, by the clock, its window had already closed."""
     return F.unix_micros("arrived_at") >= window_of("start_time") + WINDOW + lateness

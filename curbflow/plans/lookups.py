@@ -10,13 +10,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import read_moment
 from curbflow.plans.stored_metrics import stored_rows
 from curbflow.schemas import DRIVER_METRICS, PASSENGER_METRICS, ROUTE_METRICS, MetricTable
-from curbflow.sources.metric_folders import is_part_of
+from curbflow.sources.metric_folders import has_part_files, is_part_of, read_lines
 
 
 class NotFound(LookupError):
@@ -59,16 +59,18 @@ class Lookup:
         wanted = {key: location for key, location in ends if location is not None}
         return cls(ROUTE_METRICS, wanted, read_bound(start), read_bound(end))
 
+    def in_folder(self, spark: SparkSession, root: str, *, must_match: bool = False) -> DataFrame:
+        """Answer from the JSON files under `root`. Without any, `NotFound` is raised."""
+        if not has_part_files(spark, root, self.table):
+            raise NotFound(f"There are no part files in {root}/{self.table.folder}.")
+        lines = read_lines(spark, root, [self.table], numbered=False)
+        return self.in_rows(self._candidates(lines), must_match=must_match)
+
     def in_lines(self, lines: DataFrame, *, must_match: bool = False) -> DataFrame:
-        """Answer from JSON lines. A folder without part files raises `NotFound`."""
-        lines = lines.where(is_part_of(self.table))
-        if lines.isEmpty():
+        """Answer from a bucket's inventory of lines. Without part files, `NotFound` is raised."""
+        if lines.where(is_part_of(self.table)).isEmpty():
             raise NotFound(f"There are no part files in {self.table.folder}.")
-        for wanted in self.equal_to.values():
-            if isinstance(wanted, str):
-                # Spares most lines the parse: without escapes, a matching line spells the id out.
-                lines = lines.where(F.col("line").contains(wanted) | F.col("line").contains("\\"))
-        return self.in_rows(stored_rows(lines, self.table), must_match=must_match)
+        return self.in_rows(self._candidates(lines), must_match=must_match)
 
     def in_compacted(self, compacted: DataFrame, *, must_match: bool = False) -> DataFrame:
         """Answer from a table partitioned by `window_date`, reading only the dates in range."""
@@ -89,3 +91,11 @@ class Lookup:
         if must_match and metrics.isEmpty():
             raise NotFound(f"Nothing in {self.table.folder} matches {dict(self.equal_to)}.")
         return metrics
+
+    def _candidates(self, lines: DataFrame) -> DataFrame:
+        """Stored rows, but most lines are spared the parse: without escapes, a match shows the id."""
+        line = F.col("line")
+        for wanted in self.equal_to.values():
+            if isinstance(wanted, str):
+                lines = lines.where(line.contains(wanted) | line.contains("\\"))
+        return stored_rows(lines, self.table)

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructType
 from curbflow import schemas
 from curbflow.functions import json_fields as js
 from curbflow.functions.amounts import finite, is_finite
-from curbflow.functions.times import parse_instant
+from curbflow.functions.times import micros_between, parse_instant
 from curbflow.operators.frames import join_on
 from curbflow.session import materialize
 
@@ -60,16 +60,22 @@ READERS: Mapping[DataType, FieldReader] = {
 }
 
 
-def decode_trips(messages: DataFrame, *, require_start_time: bool = True) -> DataFrame:
+def decode_trips(
+    messages: DataFrame, *, require_start_time: bool = True, max_clock_lead: int | None = None
+) -> DataFrame:
     """Decode by the trip schema, with times cut to milliseconds.
 
     Absent and null fields are null, and extra ones are ignored. The metric jobs can't place a
-    trip without a start time, so by default that is a reason for rejection too.
+    trip without a start time, so by default that is a reason for rejection too. So is, on
+    request, a start time more than `max_clock_lead` microseconds after `arrived_at`.
     """
     fields = _read_fields(messages, schemas.TRIP, READERS)
     faults = [_first_fault("unfit_field", {name: _is_unfit(name) for name in schemas.TRIP.names})]
     if require_start_time:
         faults.append(_fault("no_start_time", F.col("start_time").isNull()))
+    if max_clock_lead is not None:
+        lead = micros_between("arrived_at", "start_time")
+        faults.append(_fault("clock_ahead", lead > max_clock_lead, "start_time"))
     values = _finished(schemas.TRIP, READERS)
     for name in ("start_time", "end_time"):
         values[name] = F.date_trunc("millisecond", values[name])

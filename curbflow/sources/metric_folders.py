@@ -17,7 +17,8 @@ from curbflow.sources.files import Files
 PART_PREFIX = "part-"
 
 _FORMAT = {"timestampFormat": STORED_TIME_FORMAT, "timeZone": "UTC"}
-WRITE_OPTIONS = {**_FORMAT, "ignoreNullFields": "false", "maxRecordsPerFile": "250000"}
+LINE_OPTIONS = {**_FORMAT, "ignoreNullFields": "false"}
+WRITE_OPTIONS = {**LINE_OPTIONS, "maxRecordsPerFile": "250000"}
 
 # A stream lists its committed files here. Spark's readers then see no other file in the folder.
 _COMMIT_LOG = "_spark_metadata"
@@ -55,16 +56,30 @@ def read_lines(
     return union_all(_lines_of(spark, root, table, numbered) for table in present)
 
 
-def _lines_of(
-    spark: SparkSession, root: str, table: schemas.MetricTable, numbered: bool
+def has_part_files(spark: SparkSession, root: str, table: schemas.MetricTable) -> bool:
+    """Whether a table's folder holds any committed part file, even an empty one."""
+    if not Files(spark).exists(f"{root}/{table.folder}"):
+        return False
+    folders = (path.rpartition("/")[0] for path in _part_files(spark, root, table).inputFiles())
+    return any(folder.endswith(f"/{table.folder}") for folder in folders)
+
+
+def _part_files(
+    spark: SparkSession, root: str, table: schemas.MetricTable, whole: bool = False
 ) -> DataFrame:
     # The recursive listing keeps subfolders from being mistaken for partitions.
-    content = spark.read.text(
+    return spark.read.text(
         f"{root}/{table.folder}",
-        wholetext=numbered,
+        wholetext=whole,
         pathGlobFilter=f"{PART_PREFIX}*",
         recursiveFileLookup=True,
     )
+
+
+def _lines_of(
+    spark: SparkSession, root: str, table: schemas.MetricTable, numbered: bool
+) -> DataFrame:
+    content = _part_files(spark, root, table, whole=numbered)
     in_folder = F.col("_metadata.file_path").endswith(
         F.concat(F.lit(f"/{table.folder}/"), F.col("_metadata.file_name"))
     )

@@ -8,6 +8,7 @@ just their columns of the accepted ones. Every step commits exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ FARE_TAP = "debug"
 CLOCK_SEGMENTS = "clock-segments"
 
 _DECODE_EVERY = "10 seconds"
+_TICK_EVERY = "10 seconds"
 
 
 def segment_folder(segment: str) -> str:
@@ -43,8 +45,8 @@ def start_trip_metrics(
 ) -> StreamJob:
     """The main job: messages into one folder of event-time metrics per table."""
     job = StreamJob(spark, settings)
-    trips = _decode_once(job, source, messages.decode_trips, DECODED_TRIPS)
-    return add_window_metrics(job, trips, tables)
+    decode = partial(messages.decode_trips, max_clock_lead=settings.max_clock_lead)
+    return add_window_metrics(job, _decode_once(job, source, decode, DECODED_TRIPS), tables)
 
 
 def add_window_metrics(job: StreamJob, trips: DataFrame, tables: Sequence[MetricTable]) -> StreamJob:
@@ -75,11 +77,7 @@ def start_segment_metrics(
 
 
 def start_clock_segments(
-    spark: SparkSession,
-    source: MessageSource,
-    settings: StreamSettings,
-    clock: Column | None = None,
-    every: str = "10 seconds",
+    spark: SparkSession, source: MessageSource, settings: StreamSettings, clock: Column | None = None
 ) -> StreamJob:
     """Segment metrics windowed by the time of processing, and emitted even if the feed is idle.
 
@@ -99,7 +97,7 @@ def start_clock_segments(
     metrics = segment_metrics(stamped, "processed_at", settings.window)
     writer = metrics.observe("emitted", F.sum("count")).writeStream.format("json")
     writer = writer.options(path=settings.folder(CLOCK_SEGMENTS), **WRITE_OPTIONS)
-    job.start(writer.partitionBy("segment"), CLOCK_SEGMENTS, every, ticking=True)
+    job.start(writer.partitionBy("segment"), CLOCK_SEGMENTS, _TICK_EVERY, ticking=True)
     if not settings.live:
         job.wait(until=_all_emitted(job)).stop()
     return job

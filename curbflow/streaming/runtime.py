@@ -39,16 +39,23 @@ _GRACE_SECONDS = 5.0
 class StreamSettings:
     """Where a job writes and how it runs. Lengths of time are in microseconds.
 
-    A job that isn't `live` takes in what has arrived and then stops. Either way, starting it
-    again with the same settings resumes from its checkpoints. `state_partitions` is fixed by the
-    first start, and defaults to the session's shuffle partitions.
+    A `live` job keeps running, and each of its queries writes at its own pace unless
+    `output_every` sets one, such as "20 seconds". Any other job takes in what has arrived and then
+    stops. Either way, starting it again resumes from its checkpoints. `state_partitions` is fixed
+    by the first start, and defaults to the session's shuffle partitions.
+
+    One start time far in the future closes every window before it, and makes all later trips
+    late. With `max_clock_lead`, the trip metrics reject messages that start more than that long
+    after they arrived.
     """
 
     output_root: str
     checkpoint_root: str | None = None
     live: bool = False
+    output_every: str | None = None
     window: int = WINDOW
     lateness: int = LATENESS
+    max_clock_lead: int | None = None
     state_partitions: int | None = None
 
     def folder(self, name: str) -> str:
@@ -87,7 +94,7 @@ class StreamJob:
         """Start a query with its own checkpoint. A `ticking` one runs until it is stopped."""
         checkpoint = self.settings.checkpoint(name)
         if self.settings.live or ticking:
-            writer = writer.trigger(processingTime=every)
+            writer = writer.trigger(processingTime=self.settings.output_every or every)
         else:
             writer = writer.trigger(availableNow=True)
         try:

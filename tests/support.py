@@ -9,6 +9,7 @@ from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -93,6 +94,17 @@ def run_sql(data_dir: str, sql: str, **extra: pa.Table) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def current_trips(data_dir: str) -> pd.DataFrame:
+    """The last delivery of each trip, worked out without Spark."""
+    trips = run_sql(data_dir, "FROM trips WHERE trip_id IS NOT NULL").to_pandas()
+    return trips.sort_values(["arrived_at", "offset_id"]).drop_duplicates("trip_id", keep="last")
+
+
+def to_pandas(rows: DataFrame) -> pd.DataFrame:
+    table = rows.toArrow()
+    return table.cast(_without_zones(table.schema)).to_pandas()
+
+
 def differences(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> str:
     """How two tables differ, ignoring row order and the last bits of doubles; empty if they don't."""
     tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]

@@ -1,0 +1,125 @@
+"""The fleet plan against a textbook matching over all pairs of trips."""
+
+from __future__ import annotations
+
+import math
+import random
+from collections import Counter, defaultdict
+from datetime import timedelta
+
+import numpy as np
+import pytest
+
+from curbflow import schemas
+from curbflow.jobs.network import minimum_fleet_plan
+from curbflow.operators.handovers import Cells, most_handovers
+from curbflow.plans.fleet import minimum_fleet
+from tests.support import at, current_trips, frame, records, run_sql, trips_frame
+
+PACE = 2.5
+
+
+def largest_matching(can_follow: list[list[int]]) -> int:
+    taken_by: dict[int, int] = {}
+
+    def assign(left: int, tried: set[int]) -> bool:
+        for right in can_follow[left]:
+            if right not in tried:
+                tried.add(right)
+                if right not in taken_by or assign(taken_by[right], tried):
+                    taken_by[right] = left
+                    return True
+        return False
+
+    return sum(assign(left, set()) for left in range(len(can_follow)))
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_the_flow_is_feasible_and_as_large_as_any_matching(seed):
+    chance = np.random.default_rng(seed)
+    places = chance.integers(1, 6)
+    travel = chance.integers(0, 25, (places, places))
+
+    def cells() -> Cells:
+        size = chance.integers(0, 25)
+        minutes = np.sort(chance.integers(0, 40, size))
+        return Cells(chance.integers(0, places, size), minutes, chance.integers(1, 4, size))
+
+    def in_time(i: int, j: int) -> bool:
+        return freed.minute[i] + travel[wanted.place[j], freed.place[i]] <= wanted.minute[j]
+
+    freed, wanted = cells(), cells()
+    flows = most_handovers(freed, wanted, travel)
+    sent, received = Counter(), Counter()
+    for i, j, vehicles in flows:
+        assert vehicles > 0 and in_time(i, j)
+        sent[i] += vehicles
+        received[j] += vehicles
+    assert all(sent[i] <= freed.count[i] for i in sent)
+    assert all(received[j] <= wanted.count[j] for j in received)
+    drop_offs, pickups = (np.repeat(np.arange(len(c.count)), c.count) for c in (freed, wanted))
+    pairs = [[n for n, j in enumerate(pickups) if in_time(i, j)] for i in drop_offs]
+    assert sent.total() == largest_matching(pairs)
+
+
+def check_chains(plan: list[dict], points: dict[int, tuple], pace: float) -> None:
+    """Every vehicle's trips are numbered in order, and it can get from each to the next."""
+    chains = defaultdict(list)
+    for row in sorted(plan, key=lambda row: row["position"]):
+        chains[row["trip_date"], row["vehicle_id"]].append(row)
+    fleets = Counter(day for day, _ in chains)
+    for (day, vehicle), chain in chains.items():
+        assert [row["position"] for row in chain] == list(range(1, len(chain) + 1))
+        assert chain[0]["trip_id"] == vehicle and chain[0]["empty_minutes"] is None
+        assert all(row["fleet_size"] == fleets[day] for row in chain)
+        for before, after in zip(chain, chain[1:]):
+            km = math.dist(points[before["end_location_id"]], points[after["start_location_id"]])
+            assert after["empty_minutes"] >= km * pace - 1e-9
+            assert before["end_time"] + timedelta(minutes=after["empty_minutes"]) <= after["start_time"]
+
+
+@pytest.fixture
+def small_town(spark):
+    chance = random.Random(5)
+    points = {n: (chance.uniform(0, 9), chance.uniform(0, 9)) for n in range(12)}
+    trips = []
+    for _ in range(160):
+        start = at("08:00", days=chance.randrange(2)) + timedelta(minutes=chance.randrange(120))
+        route = {name: chance.choice([0, chance.randrange(12)]) for name in schemas.ROUTE}
+        end = start + timedelta(minutes=chance.randrange(1, 25))
+        trips += [{"start_time": start, "end_time": end, **route}] * chance.choice([1, 1, 1, 6])
+    places = ({"location_id": n, "x_km": x, "y_km": y} for n, (x, y) in points.items())
+    return trips, points, frame(spark, schemas.LOCATION, places)
+
+
+def test_the_plan_uses_the_fewest_vehicles(spark, small_pieces, small_town):
+    trips, points, locations = small_town
+    plan = records(minimum_fleet(trips_frame(spark, trips), locations, minutes_per_km=PACE))
+    assert len({row["trip_id"] for row in plan}) == len(plan) == len(trips)
+    check_chains(plan, points, PACE)
+
+    def can_follow(a: dict, b: dict) -> bool:
+        km = math.dist(points[a["end_location_id"]], points[b["start_location_id"]])
+        return a["end_time"] + timedelta(minutes=km * PACE) <= b["start_time"]
+
+    for day, fleet in {(row["trip_date"], row["fleet_size"]) for row in plan}:
+        todays = [trip for trip in trips if trip["start_time"].date() == day]
+        pairs = [[n for n, b in enumerate(todays) if can_follow(a, b)] for a in todays]
+        assert fleet == len(todays) - largest_matching(pairs)
+
+
+def test_a_map_with_too_many_places_still_gets_a_feasible_plan(spark, small_town):
+    trips, points, locations = small_town
+    plan = records(minimum_fleet(trips_frame(spark, trips), locations, PACE, max_places=9))
+    assert len(plan) == len(trips) > len({row["vehicle_id"] for row in plan})
+    check_chains(plan, points, PACE)
+
+
+def test_every_trip_with_times_and_coordinates_is_planned(spark, any_data):
+    placed = run_sql(any_data, "FROM locations WHERE isfinite(x_km) AND isfinite(y_km)").to_pylist()
+    points = {row["location_id"]: (row["x_km"], row["y_km"]) for row in placed}
+    trips = current_trips(any_data)
+    plannable = (trips.end_time > trips.start_time) & trips[list(schemas.ROUTE)].isin(set(points)).all(axis=1)
+    plan = records(minimum_fleet_plan(spark, any_data))
+    assert sorted(row["trip_id"] for row in plan) == sorted(trips[plannable].trip_id)
+    check_chains(plan, points, pace=1.0)
