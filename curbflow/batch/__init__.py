@@ -1 +1 @@
-"""Batch procedures that write tables and folders. Each is safe to run again after a failure."""
+"""Batch procedures that write tables and folders, without overwriting or deleting any."""

@@ -19,6 +19,8 @@ from curbflow.session import concurrently, materialize
 from curbflow.sources.metric_folders import append_to_folder, has_part_files, read_lines
 from curbflow.sources.versioned import VersionedTable
 
+_FIRST_LOAD = "before "
+
 
 def fill_folders(trips: DataFrame, root: str) -> None:
     """Bring the JSON metric folders under `root` up to date with the metrics of `trips`.
@@ -85,14 +87,19 @@ def add_increment(trips: DataFrame, totals: VersionedTable, label: str) -> bool:
 def update_segment_totals(trips: DataFrame, totals: VersionedTable, first_increment: date) -> None:
     """Load the trips that arrived before `first_increment`, then add each later date in turn.
 
-    Dates that are in the totals already are skipped without reading their trips.
+    A date is added once, so all of its trips must have arrived. Dates that are in the totals
+    already are skipped, and the first load keeps the end that it was made with.
     """
     arrived = F.col("arrived_at")
 
     def midnight(day: date) -> Column:
         return F.lit(day).cast("timestamp")
 
-    add_increment(trips.where(arrived < midnight(first_increment)), totals, "first load")
+    if totals.exists():
+        first_increment = date.fromisoformat(totals.labels()[0].removeprefix(_FIRST_LOAD))
+    else:
+        earlier = trips.where(arrived < midnight(first_increment))
+        add_increment(earlier, totals, f"{_FIRST_LOAD}{first_increment}")
     later = trips.where(arrived >= midnight(first_increment))
     for (day,) in sorted(later.select(F.to_date(arrived)).distinct().collect()):
         on_day = (arrived >= midnight(day)) & (arrived < midnight(day + timedelta(days=1)))

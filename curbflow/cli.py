@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from curbflow.batch import history
 from curbflow.functions.times import LATENESS, SECOND
 from curbflow.jobs import all_jobs
+from curbflow.losses import report_loss
 from curbflow.plans.lookups import Lookup, NotFound
-from curbflow.session import configure
+from curbflow.session import STARTUP_SETTINGS, configure
 from curbflow.sources.metric_folders import LINE_OPTIONS
 from curbflow.sources.tables import read_table
 from curbflow.sources.topics import KafkaTopic, ParquetFolder, TextFolder
@@ -47,7 +48,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _spark() -> SparkSession:
-    return configure(SparkSession.builder.appName("curbflow").getOrCreate())
+    builder = SparkSession.builder.appName("curbflow").config(map=STARTUP_SETTINGS)
+    return configure(builder.getOrCreate())
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -83,7 +85,7 @@ def _stream(chosen: argparse.Namespace) -> None:
 def _publish(chosen: argparse.Namespace) -> None:
     export = read_table(_spark(), chosen.data_dir, "trip_history")
     _, unpublished = history.publish(export, _topic(chosen))
-    print(f"Published. {unpublished} rows were left out for lack of a readable start time.")
+    report_loss(unpublished, "history rows without a readable start time weren't published.")
 
 
 def _lookup(chosen: argparse.Namespace) -> None:

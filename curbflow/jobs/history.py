@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.batch import history as procedures
+from curbflow.losses import report_loss
 from curbflow.operators.upsert import ACTION
 from curbflow.plans import history as plans
 from curbflow.plans.lookups import Lookup
@@ -19,15 +18,13 @@ from curbflow.sources.topics import TextFolder
 from curbflow.streaming.messages import start_trip_metrics
 from curbflow.streaming.runtime import StreamSettings
 
-log = logging.getLogger(__name__)
-
 
 def history_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Turn the history export into a typed table that is partitioned by date."""
     check_schema(spark, data_dir, "trip_history")
     table = procedures.history_table(spark, f"{output_folder(spark, output_dir)}/history")
     unreadable = procedures.load(read_table(spark, data_dir, "trip_history"), table)
-    log.info("Loaded the history; %d rows have no readable start time.", unreadable)
+    report_loss(unreadable, "history rows have no readable start time.")
     return table.read()
 
 
@@ -40,7 +37,7 @@ def history_publish(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     """Publish the history as JSON messages in order of start time, ready for replay."""
     topic = TextFolder(f"{output_folder(spark, output_dir)}/topic")
     first, unpublished = procedures.publish(read_table(spark, data_dir, "trip_history"), topic)
-    log.info("Published the history, except %d rows without a readable start time.", unpublished)
+    report_loss(unpublished, "history rows without a readable start time weren't published.")
     return plans.describe_messages(topic.read(spark), first)
 
 
@@ -50,7 +47,7 @@ def history_backfill(
     """Fill all three metric folders from the history in batch, leaving no window open."""
     root = output_folder(spark, output_dir)
     unusable = procedures.backfill(read_table(spark, data_dir, "trip_history"), root)
-    log.info("Backfilled the metrics, without %d rows that have no start time.", unusable)
+    report_loss(unusable, "history rows without a readable start time weren't backfilled.")
     return stack_tables(
         {table: read_folder(spark, f"{root}/{table.folder}", table.schema) for table in METRIC_TABLES}
     )

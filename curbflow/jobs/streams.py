@@ -6,7 +6,6 @@ it from `curbflow.streaming` with `StreamSettings(live=True)`, or use `python -m
 
 from __future__ import annotations
 
-import logging
 import time
 from collections.abc import Sequence
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from curbflow import schemas
 from curbflow.functions.times import SECOND, read_moment
+from curbflow.losses import report_loss
 from curbflow.operators.frames import union_all
 from curbflow.plans.messages import FARE
 from curbflow.plans.metrics import METRIC_INPUTS, stack_tables
@@ -28,8 +28,6 @@ from curbflow.streaming import driver_totals, messages, next_pickups, replay
 from curbflow.streaming import trips as trip_streams
 from curbflow.streaming.runtime import StreamJob, StreamSettings
 
-log = logging.getLogger(__name__)
-
 
 def stream_trip_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
@@ -93,7 +91,7 @@ def stream_late_data(
         trips = stream_parquet(spark, landing, captured.schema)
         job = messages.add_window_metrics(StreamJob(spark, settings), trips, [DRIVER_METRICS]).wait()
         dropped = job.dropped_as_late(DRIVER_METRICS.folder)
-        log.info("Delivery %d: dropped the late rows of %d driver windows.", number, dropped)
+        report_loss(dropped, f"driver windows had closed before their rows in delivery {number}.")
     return _read_metrics(spark, settings, DRIVER_METRICS)
 
 
@@ -129,7 +127,7 @@ def stream_fare_tap(spark: SparkSession, data_dir: str, *, output_dir: str | Non
     """Copy passenger and price from every message to JSON, to show that the feed reaches storage."""
     settings = _settings(spark, output_dir)
     job = messages.start_fare_tap(spark, _topic(data_dir), settings).wait()
-    log.info("The tap rejected %d messages.", job.observed(messages.FARE_TAP, "rejected"))
+    report_loss(job.observed(messages.FARE_TAP, "rejected"), "messages were rejected by the tap.")
     return read_folder(spark, settings.folder(messages.FARE_TAP), FARE)
 
 

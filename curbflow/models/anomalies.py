@@ -54,7 +54,7 @@ def describe(trips: DataFrame) -> DataFrame:
         "trip_id",
         *ROUTE,
         F.hour("start_time").alias("hour"),
-        F.lower(F.trim(F.coalesce("vehicle_type", F.lit(DEFAULT_VEHICLE)))).alias("vehicle"),
+        F.coalesce("vehicle_type", F.lit(DEFAULT_VEHICLE)).alias("vehicle"),
         F.floor(distance * 4).alias("length"),
         distance.alias("distance"),
         (duration - distance).alias("duration"),

@@ -39,24 +39,31 @@ def most_handovers(freed: Cells, wanted: Cells, travel: np.ndarray) -> list[tupl
 class _Level:
     """The freed cells of one level that may still lead somewhere, earliest first per place."""
 
-    def __init__(self, cells: np.ndarray, freed: Cells, places: int):
-        self._freed = freed
-        self._queues: list[list[int]] = [[] for _ in range(places)]
-        self._earliest = np.full(places, _NEVER)
-        for cell in cells[::-1].tolist():
-            self._queues[freed.place[cell]].append(cell)
-            self._earliest[freed.place[cell]] = freed.minute[cell]
-
-    def nearest(self, drive: np.ndarray, minute: int) -> int | None:
+    def __init__(self, cells: np.ndarray, freed: Cells, travel: np.ndarray):
+        self._travel = travel
+        self._queues: list[list[tuple[int, int]]] = [[] for _ in travel]
+        self._earliest = np.full(len(travel), _NEVER)
+        cells = cells[::-1]
+        places, minutes = freed.place[cells], freed.minute[cells]
+        for cell, place, minute in zip(cells.tolist(), places.tolist(), minutes.tolist()):
+            self._queues[place].append((cell, minute))
+        np.minimum.at(self._earliest, places, minutes)
+
+    def first_arrivals(self) -> np.ndarray:
+        """Per place, the earliest minute at which a vehicle of this level can be there."""
+        return (self._earliest + self._travel).min(axis=1)
+
+    def nearest(self, to: int, minute: int) -> int | None:
+        """The nearest cell whose vehicles can be at place `to` by `minute`."""
+        drive = self._travel[to]
         in_time = self._earliest + drive <= minute
         place = np.where(in_time, drive, _NEVER).argmin()
-        return self._queues[place][-1] if in_time[place] else None
+        return self._queues[place][-1][0] if in_time[place] else None
 
-    def drop(self, cell: int) -> None:
-        place = self._freed.place[cell]
+    def drop_earliest(self, place: int) -> None:
         queue = self._queues[place]
         queue.pop()
-        self._earliest[place] = self._freed.minute[queue[-1]] if queue else _NEVER
+        self._earliest[place] = queue[-1][1] if queue else _NEVER
 
 
 class _Flow:
@@ -69,37 +76,55 @@ class _Flow:
     def run_phase(self) -> bool:
         """Serve more pickups if at all possible, and tell whether any were."""
         unserved = [cell for cell, short in enumerate(self._short) if short]
-        levels, depth = self._find_levels(unserved)
+        levels, depth = self._keep_promising(self._search_from(unserved))
         progressed = False
         for cell in unserved:
-            while self._short[cell] and (path := self._find_path(cell, levels, depth)):
-                self._push(path)
-                progressed = True
+            while cell in depth and self._short[cell]:
+                if path := self._find_path(cell, levels, depth):
+                    self._push(path)
+                    progressed = True
         return progressed
 
-    def _find_levels(self, frontier: list[int]) -> tuple[list[_Level], dict[int, int]]:
-        """Breadth-first levels of the freed cells, and the depth of each wanted cell reached."""
-        places = len(self._travel)
-        levels, depth = [], dict.fromkeys(frontier, 0)
-        unseen = np.arange(len(self._spare))
-        while frontier:
-            latest = np.full(places, -_NEVER)
-            np.maximum.at(latest, self._wanted.place[frontier], self._wanted.minute[frontier])
+    def _search_from(self, pickups: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Breadth first, per level: wanted cells, and the freed cells that first come in reach.
+
+        The next level's wanted cells are those that these freed cells serve at present.
+        """
+        freed, wanted = self._freed, self._wanted
+        found, seen, unseen = [], set(pickups), np.arange(len(self._spare))
+        while pickups:
+            latest = np.full(len(self._travel), -_NEVER)
+            np.maximum.at(latest, wanted.place[pickups], wanted.minute[pickups])
             leave_by = (latest[:, None] - self._travel).max(axis=0)
-            in_reach = self._freed.minute[unseen] <= leave_by[self._freed.place[unseen]]
+            in_reach = freed.minute[unseen] <= leave_by[freed.place[unseen]]
             reached, unseen = unseen[in_reach], unseen[~in_reach]
-            levels.append(_Level(reached, self._freed, places))
-            frontier = list({c for cell in reached for c in self.serves[cell] if c not in depth})
-            depth.update(dict.fromkeys(frontier, len(levels)))
-        return levels, depth
+            found.append((np.array(pickups), reached))
+            pickups = list(set().union(*(self.serves[cell] for cell in reached.tolist())) - seen)
+            seen.update(pickups)
+        return found
+
+    def _keep_promising(
+        self, found: list[tuple[np.ndarray, np.ndarray]]
+    ) -> tuple[list[_Level], dict[int, int]]:
+        """The levels, and each wanted cell's depth, without cells that lead to no spare vehicle."""
+        levels, depth, onward = [], {}, set()
+        for level, (pickups, reached) in reversed(list(enumerate(found))):
+            leads_on = [
+                self._spare[cell] > 0 or not onward.isdisjoint(self.serves[cell])
+                for cell in reached.tolist()
+            ]
+            levels.append(_Level(reached[np.array(leads_on, bool)], self._freed, self._travel))
+            arrivals = levels[-1].first_arrivals()[self._wanted.place[pickups]]
+            onward = set(pickups[arrivals <= self._wanted.minute[pickups]].tolist())
+            depth.update(dict.fromkeys(onward, level))
+        return levels[::-1], depth
 
     def _find_path(self, start: int, levels: list[_Level], depth: dict[int, int]) -> list[int]:
         """Wanted and freed cells in turn, down to a spare vehicle. Dead ends are struck out."""
         path = [start]
         while path:
             pickup, level = path[-1], len(path) // 2
-            drive = self._travel[self._wanted.place[pickup]]
-            cell = levels[level].nearest(drive, self._wanted.minute[pickup])
+            cell = levels[level].nearest(self._wanted.place[pickup], self._wanted.minute[pickup])
             if cell is None:
                 del depth[pickup]
                 del path[-2:]
@@ -108,7 +133,7 @@ class _Flow:
             else:
                 taken = next((c for c in self.serves[cell] if depth.get(c) == level + 1), None)
                 if taken is None:
-                    levels[level].drop(cell)
+                    levels[level].drop_earliest(self._freed.place[cell])
                 else:
                     path += [cell, taken]
         return path

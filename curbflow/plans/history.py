@@ -89,7 +89,8 @@ def reconcile(history: DataFrame, trips: DataFrame) -> DataFrame:
         with_trip_date(side.where(all_present("trip_id", "start_time")))
         for side in (history, trips)
     )
-    shared_dates = history.select("trip_date").intersect(trips.select("trip_date"))
+    history_dates, feed_dates = (side.select("trip_date").distinct() for side in (history, trips))
+    shared_dates = history_dates.join(feed_dates, "trip_date")
     both = union_all(
         [
             history.select("trip_id", "trip_date", values.alias("stored")),

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,10 @@ T = TypeVar("T")
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
+# Optional, and only settable as a session is built. Recording where in Python each column was
+# made takes a dozen calls into the JVM per operator, which adds up for the message decoders.
+STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 _REQUIRED_SETTINGS = {
     # Every date, hour and window in the library is in UTC.
     "spark.sql.session.timeZone": "UTC",
@@ -28,6 +34,8 @@ _REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+_short_lived_copies: ContextVar[list[str] | None] = ContextVar("short_lived_copies", default=None)
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on. Every reader in `sources` calls this."""
@@ -56,17 +64,34 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner the
-    table's true size. The copy is removed when the application ends.
+    table's true size. The copy lasts until the application or an enclosing `short_lived` ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "scratch")
     rows.write.parquet(path)
-    Files(spark).remove_at_exit(path)
+    if (copies := _short_lived_copies.get()) is None:
+        Files(spark).remove_scratch_at_exit(path)
+    else:
+        copies.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Remove what `materialize` writes inside the block when it ends, as an endless stream must."""
+    copies: list[str] = []
+    token = _short_lived_copies.set(copies)
+    try:
+        yield
+    finally:
+        _short_lived_copies.reset(token)
+        for path in copies:
+            Files(spark).remove_scratch(path)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        inheriting = inheritable_thread_target(spark)
+        running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in running]

@@ -66,9 +66,14 @@ class Files:
             rows.write.parquet(draft)
             self._publish(draft, path)
 
-    def remove_at_exit(self, own_scratch: str) -> None:
-        """Have a scratch folder that this application just wrote removed when it ends."""
-        system, location = self._locate(own_scratch)
+    def remove_scratch(self, own_copy: str) -> None:
+        """Remove a scratch folder that this application wrote itself."""
+        system, location = self._locate(own_copy)
+        system.delete(location, True)
+
+    def remove_scratch_at_exit(self, own_copy: str) -> None:
+        """Have a scratch folder that this application wrote itself removed when it ends."""
+        system, location = self._locate(own_copy)
         system.deleteOnExit(location)
 
     def _publish(self, draft: str, path: str) -> None:

@@ -3,13 +3,15 @@
 A change writes the partitions it touches into a new folder, then publishes a small manifest
 naming the current folder of every partition. Readers start from the newest manifest, so they
 see the table before the change or after it and never a mix, and a job that dies halfway leaves
-no trace in the table. Nothing is overwritten or deleted. One writer at a time is assumed.
+no trace in the table. Nothing is overwritten or deleted; when clearing out old data folders,
+keep the manifests. One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 
@@ -114,11 +116,22 @@ class VersionedTable:
         target = self._scan(manifest, touched).drop(ACTION, _COMMIT)
         self._commit(manifest, upsert(target, source, keys), touched)
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self._manifests}/{version:012d}.json"
+
     def _newest(self) -> _Manifest:
-        names = [name for name in self._files.names_in(self._manifests) if name.endswith(".json")]
-        if not names:
+        """Versions have no gaps, so the newest is found without listing a stream's many commits."""
+
+        def is_missing(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+        if version == 0:
             return _Manifest()
-        return _Manifest(**json.loads(self._files.read_text(f"{self._manifests}/{names[-1]}")))
+        return _Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
 
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
@@ -148,7 +161,10 @@ class VersionedTable:
         version = base.version + 1
         commit = f"v{version}-{uuid.uuid4().hex[:12]}"
         folder = f"{self._data}/{_COMMIT}={commit}"
-        write_partitioned(rows, folder, self._partition_by, self._sort_by)
+        # Rebalancing merges small partitions into few files, and splits one that is too large.
+        balanced = rows.hint("rebalance", self._partition_by)
+        ordered = balanced.sortWithinPartitions(self._partition_by, *self._sort_by)
+        ordered.write.partitionBy(self._partition_by).parquet(folder)
 
         prefix = f"{self._partition_by}="
         untouched = base.commit_by_partition.keys() - set(replaced)
@@ -158,14 +174,4 @@ class VersionedTable:
                 current[name.removeprefix(prefix)] = commit
         labels = base.labels + ([label] if label else [])
         manifest = _Manifest(version, commit, rows.schema.jsonValue(), current, labels)
-        self._files.create_text(
-            f"{self._manifests}/{version:012d}.json", json.dumps(asdict(manifest))
-        )
-
-
-def write_partitioned(
-    rows: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()
-) -> None:
-    """Write a new Parquet table in few files. Spark merges small partitions and splits big ones."""
-    balanced = rows.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *sort_by)
-    balanced.write.partitionBy(partition_by).parquet(path)
+        self._files.create_text(self._manifest_path(version), json.dumps(asdict(manifest)))

@@ -40,8 +40,8 @@ def start_driver_totals(trips: DataFrame, settings: StreamSettings, buckets: int
     def upsert_changed(changed: DataFrame, batch_id: int) -> None:
         _table(changed.sparkSession, settings).merge(changed, ["driver_id"])
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(upsert_changed)
-    return StreamJob(trips.sparkSession, settings).start(writer, DRIVER_TOTALS)
+    job = StreamJob(trips.sparkSession, settings)
+    return job.for_each_batch(totals, DRIVER_TOTALS, upsert_changed, mode="update")
 
 
 def read_driver_totals(spark: SparkSession, settings: StreamSettings) -> DataFrame:

@@ -8,21 +8,18 @@ batch that is run again starts from the same state and its output is written onl
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow import schemas
 from curbflow.functions.times import MINUTE, SECOND
+from curbflow.losses import report_loss
 from curbflow.operators.frames import all_present, empty_frame
 from curbflow.operators.ordered import OrderedScan, min_after
 from curbflow.session import concurrently
 from curbflow.sources.files import Files
 from curbflow.streaming.runtime import StreamJob, StreamSettings
 
-log = logging.getLogger(__name__)
-
 NEXT_PICKUPS = "next-pickups"
 _OPEN_EVENTS = "next-pickups-open"
 
@@ -60,8 +57,7 @@ def start_next_pickups(
             lambda: files.create_table(f"{state}{batch_id}", still_open),
         )
 
-    writer = trips.writeStream.foreachBatch(settle_batch)
-    return StreamJob(trips.sparkSession, settings).start(writer, NEXT_PICKUPS)
+    return StreamJob(trips.sparkSession, settings).for_each_batch(trips, NEXT_PICKUPS, settle_batch)
 
 
 def read_next_pickups(spark: SparkSession, settings: StreamSettings) -> DataFrame:
@@ -105,10 +101,10 @@ def _settle(
     # so the carried events also tell where the horizon was before this batch.
     pickup_time = F.when(is_pickup, time - patience - lateness)
     horizons = F.max(pickup_time), F.max(F.when(F.col("carried"), pickup_time))
-    horizon, earlier_horizon = map(F.lit, scan.rows().agg(*horizons).first())
+    horizon, earlier_horizon = scan.rows().agg(*horizons).first()
     too_late = F.coalesce(~is_pickup & (time < earlier_horizon), F.lit(False))
-    if late := scan.rows().where(too_late).count():
-        log.warning("%d drop-offs came after their pickups had been forgotten.", late)
+    late = 0 if earlier_horizon is None else scan.rows().where(too_late).count()
+    report_loss(late, "drop-offs came after their pickups had been forgotten.")
 
     matched = scan.add(next=min_after(F.when(is_pickup, F.struct("time", "offset_id")))).rows()
     wait = F.col("next.time") - time

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbflow.functions.times import LATENESS, WINDOW, duration_text
-from curbflow.session import configure
+from curbflow.session import configure, short_lived
 from curbflow.sources.files import Files
 from curbflow.sources.metric_folders import WRITE_OPTIONS
 
@@ -88,6 +88,17 @@ class StreamJob:
         writer = rows.writeStream.format("parquet").option("path", self.settings.folder(name))
         return self.start(writer.partitionBy(partition_by) if partition_by else writer, name, every)
 
+    def for_each_batch(
+        self, rows: DataFrame, name: str, write: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> StreamJob:
+        """Hand each batch and its number to `write`, which must bear getting a batch twice."""
+
+        def write_and_tidy_up(batch: DataFrame, batch_id: int) -> None:
+            with short_lived(batch.sparkSession):
+                write(batch, batch_id)
+
+        return self.start(rows.writeStream.outputMode(mode).foreachBatch(write_and_tidy_up), name)
+
     def start(
         self, writer: DataStreamWriter, name: str, every: str = "60 seconds", *, ticking: bool = False
     ) -> StreamJob:

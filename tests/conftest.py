@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from curbflow.operators.skew import MIN_PIECE_ROWS
-from curbflow.session import SHARED_FOLDER, configure
+from curbflow.session import SHARED_FOLDER, STARTUP_SETTINGS, configure
 from tests.awkward import awkward_tables
 from tests.support import sample_data, write_tables
 
@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

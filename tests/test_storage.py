@@ -116,8 +116,8 @@ def test_an_increment_is_applied_once(spark, tmp_path):
     trip = {"duration_min": 1.0, "distance_km": 1.0, "price": 1.0}
     trips = trips_frame(spark, [trip | {"arrived_at": at("23:59", days)} for days in range(4)])
     upkeep.update_segment_totals(trips.where("offset_id < 3"), totals, date(2025, 3, 5))
-    upkeep.update_segment_totals(trips.where("offset_id >= 2"), totals, date(2025, 3, 5))
-    assert totals.labels() == ["first load", "2025-03-05", "2025-03-06"]
+    upkeep.update_segment_totals(trips, totals, date(2025, 3, 4))
+    assert totals.labels() == ["before 2025-03-05", "2025-03-05", "2025-03-06"]
     assert tuples(totals.read(), "count") == [(4,)] * 4
 
 
