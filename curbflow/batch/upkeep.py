@@ -52,7 +52,8 @@ def compact_lines(
     """Store each table's valid rows under `root`. The JSON files are only read."""
 
     def store(table: MetricTable) -> None:
-        metric_table(lines.sparkSession, root, table).replace(with_window_date(compact(lines, table)))
+        rows = with_window_date(compact(lines, table))
+        metric_table(lines.sparkSession, root, table).replace(rows)
 
     concurrently(lines.sparkSession, *(partial(store, table) for table in tables))
 

@@ -12,7 +12,7 @@ from curbflow.plans.lookups import Lookup
 from curbflow.plans.metrics import stack_tables
 from curbflow.schemas import METRIC_TABLES, PASSENGER_METRICS, TRIP
 from curbflow.session import output_folder
-from curbflow.sources.metric_folders import read_folder
+from curbflow.sources.metric_folders import read_metrics
 from curbflow.sources.tables import check_schema, read_table
 from curbflow.sources.topics import TextFolder
 from curbflow.streaming.messages import start_trip_metrics
@@ -33,7 +33,9 @@ def history_slices(spark: SparkSession, data_dir: str) -> DataFrame:
     return plans.slice_counts(plans.typed_history(read_table(spark, data_dir, "trip_history")))
 
 
-def history_publish(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def history_publish(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Publish the history as JSON messages in order of start time, ready for replay."""
     topic = TextFolder(f"{output_folder(spark, output_dir)}/topic")
     first, unpublished = procedures.publish(read_table(spark, data_dir, "trip_history"), topic)
@@ -48,9 +50,7 @@ def history_backfill(
     root = output_folder(spark, output_dir)
     unusable = procedures.backfill(read_table(spark, data_dir, "trip_history"), root)
     report_loss(unusable, "history rows without a readable start time weren't backfilled.")
-    return stack_tables(
-        {table: read_folder(spark, f"{root}/{table.folder}", table.schema) for table in METRIC_TABLES}
-    )
+    return stack_tables({table: read_metrics(spark, root, table) for table in METRIC_TABLES})
 
 
 def history_to_lookup(
@@ -68,11 +68,12 @@ def history_to_lookup(
     topic = TextFolder(f"{root}/topic")
     procedures.publish(read_table(spark, data_dir, "trip_history"), topic)
     start_trip_metrics(spark, topic, StreamSettings(root), [PASSENGER_METRICS]).wait()
-    folder = f"{root}/{PASSENGER_METRICS.folder}"
-    return lookup.in_rows(read_folder(spark, folder, PASSENGER_METRICS.schema))
+    return lookup.in_rows(read_metrics(spark, root, PASSENGER_METRICS))
 
 
-def history_upsert(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def history_upsert(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Merge delivered trips into the history by trip id, so that backfills see revisions."""
     table = procedures.history_table(spark, f"{output_folder(spark, output_dir)}/history")
     if not table.exists():

@@ -20,10 +20,13 @@ def trips_decode(spark: SparkSession, data_dir: str, *, output_dir: str | None =
 
 def trips_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each delivered trip as a JSON message, so that it can be sent again."""
-    return messages.encode_trips(read_table(spark, data_dir, "trips")).select("offset_id", "payload")
+    trips = read_table(spark, data_dir, "trips")
+    return messages.encode_trips(trips).select("offset_id", "payload")
 
 
-def segment_decode(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def segment_decode(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
     """Decode messages into segment rows, keeping the bad ones aside with their payloads."""
     raw = read_table(spark, data_dir, "trip_messages").select("offset_id", "payload")
     path = f"{output_folder(spark, output_dir)}/decoded-segment-rows"
@@ -41,5 +44,5 @@ def message_quarantine(
 
 
 def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the fields and JSON types that messages carry each day, to spot drifting producers."""
+    """Profile each day's message fields and their JSON types, to spot drifting producers."""
     return messages.schema_drift(read_table(spark, data_dir, "trip_messages"))

@@ -28,7 +28,7 @@ def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def duration_model(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, test_from: str = TEST_FROM
 ) -> DataFrame:
-    """Learn and store a model of trip duration, and score the latest trips with the stored model."""
+    """Learn a model of trip duration, store it, and score the latest trips with it."""
     locations = read_table(spark, data_dir, "locations")
     trips = materialize(durations.usable_trips(read_table(spark, data_dir, "trips")))
     if trips.isEmpty():
@@ -40,7 +40,9 @@ def duration_model(
     return scored.select("trip_id", F.col("duration_min").alias("actual_min"), "predicted_min")
 
 
-def surge_classifier(spark: SparkSession, data_dir: str, *, test_from: str = TEST_FROM) -> DataFrame:
+def surge_classifier(
+    spark: SparkSession, data_dir: str, *, test_from: str = TEST_FROM
+) -> DataFrame:
     """Learn where and when surge pricing applies, and give the latest trips a probability."""
     locations = read_table(spark, data_dir, "locations")
     trips = materialize(surge.usable_trips(read_table(spark, data_dir, "trips")))
@@ -57,8 +59,8 @@ def destination_prediction(
     """Suggest three likely destinations at pickup, from passengers' and origins' earlier trips."""
     trips = materialize(destinations.usable_trips(read_table(spark, data_dir, "trips")))
     training, test = split_at(trips, read_moment(test_from))
-    suggested = destinations.suggest(training, test.withColumnRenamed("place", "actual_location_id"))
-    return suggested.drop("passenger_id", "start_time", "origin")
+    pickups = test.withColumnRenamed("place", "actual_location_id")
+    return destinations.suggest(training, pickups).drop("passenger_id", "start_time", "origin")
 
 
 def demand_forecast(

@@ -121,7 +121,8 @@ def approx_weekly_reach(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
     """Estimate each origin's passengers over the trailing week from stored daily sketches."""
-    summaries = VersionedTable(spark, f"{output_folder(spark, output_dir)}/daily-reach", "trip_date")
+    path = f"{output_folder(spark, output_dir)}/daily-reach"
+    summaries = VersionedTable(spark, path, "trip_date")
     daily = sketches.daily_reach(read_table(spark, data_dir, "trips"))
     summaries.merge(daily, ["start_location_id", "trip_date"])
     return sketches.weekly_reach(summaries.read())

@@ -26,9 +26,11 @@ WITH typed AS (
         THEN 'start_time'
       WHEN (doc ->> 'end_time') IS NOT NULL AND end_time IS NULL
         THEN 'end_time'
-      WHEN (doc ->> 'start_location_id') IS NOT NULL AND start_location_id IS NULL AND coalesce(isfinite({{json_number:start_location_id}}), true)
+      WHEN (doc ->> 'start_location_id') IS NOT NULL AND start_location_id IS NULL
+        AND coalesce(isfinite({{json_number:start_location_id}}), true)
         THEN 'start_location_id'
-      WHEN (doc ->> 'end_location_id') IS NOT NULL AND end_location_id IS NULL AND coalesce(isfinite({{json_number:end_location_id}}), true)
+      WHEN (doc ->> 'end_location_id') IS NOT NULL AND end_location_id IS NULL
+        AND coalesce(isfinite({{json_number:end_location_id}}), true)
         THEN 'end_location_id'
       WHEN (doc ->> 'distance_km') IS NOT NULL AND {{json_number:distance_km}} IS NULL
         THEN 'distance_km'

@@ -6,14 +6,13 @@ it from `curbflow.streaming` with `StreamSettings(live=True)`, or use `python -m
 
 from __future__ import annotations
 
-import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow import schemas
-from curbflow.functions.times import SECOND, read_moment
+from curbflow.functions.times import read_moment
 from curbflow.losses import report_loss
 from curbflow.operators.frames import union_all
 from curbflow.plans.messages import FARE
@@ -21,7 +20,7 @@ from curbflow.plans.metrics import METRIC_INPUTS, stack_tables
 from curbflow.plans.segments import SEGMENT_METRICS, SEGMENTS
 from curbflow.schemas import DRIVER_METRICS, METRIC_TABLES, MetricTable
 from curbflow.session import output_folder
-from curbflow.sources.metric_folders import read_folder
+from curbflow.sources.metric_folders import read_folder, read_metrics
 from curbflow.sources.tables import read_table, stream_parquet, stream_table, table_path
 from curbflow.sources.topics import ParquetFolder
 from curbflow.streaming import driver_totals, messages, next_pickups, replay
@@ -72,7 +71,7 @@ def stream_restart(
     captured = read_table(spark, data_dir, "trip_messages")
     for _ in replay.deliver(captured, [read_moment(stop_at)], topic.path):
         messages.start_trip_metrics(spark, topic, settings, [DRIVER_METRICS]).wait()
-    return _read_metrics(spark, settings, DRIVER_METRICS)
+    return read_metrics(spark, settings.output_root, DRIVER_METRICS)
 
 
 def stream_late_data(
@@ -89,10 +88,11 @@ def stream_late_data(
     captured = captured.select("arrived_at", *METRIC_INPUTS, *DRIVER_METRICS.keys)
     for number in replay.deliver(captured, [read_moment(cut) for cut in cuts], landing):
         trips = stream_parquet(spark, landing, captured.schema)
-        job = messages.add_window_metrics(StreamJob(spark, settings), trips, [DRIVER_METRICS]).wait()
+        job = StreamJob(spark, settings)
+        messages.add_window_metrics(job, trips, [DRIVER_METRICS]).wait()
         dropped = job.dropped_as_late(DRIVER_METRICS.folder)
         report_loss(dropped, f"driver windows had closed before their rows in delivery {number}.")
-    return _read_metrics(spark, settings, DRIVER_METRICS)
+    return read_metrics(spark, settings.output_root, DRIVER_METRICS)
 
 
 def stream_segment_metrics(
@@ -116,15 +116,16 @@ def stream_wall_clock_segments(
     The clock runs `clock_speed` times too fast, so that a trial needn't wait five minutes.
     """
     settings = StreamSettings(output_folder(spark, output_dir), output_every="1 second")
-    origin = int(time.time()) * SECOND
-    clock = F.timestamp_micros(origin + (F.unix_micros(F.current_timestamp()) - origin) * clock_speed)
+    clock = messages.fast_clock(clock_speed)
     messages.start_clock_segments(spark, _topic(data_dir), settings, clock)
     stored = read_folder(spark, settings.folder(messages.CLOCK_SEGMENTS), SEGMENT_METRICS)
     return stored.select(*SEGMENT_METRICS.names)
 
 
-def stream_fare_tap(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Copy passenger and price from every message to JSON, to show that the feed reaches storage."""
+def stream_fare_tap(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+) -> DataFrame:
+    """Copy each message's passenger and price to JSON, to show that the feed reaches storage."""
     settings = _settings(spark, output_dir)
     job = messages.start_fare_tap(spark, _topic(data_dir), settings).wait()
     report_loss(job.observed(messages.FARE_TAP, "rejected"), "messages were rejected by the tap.")
@@ -215,16 +216,12 @@ def _topic(data_dir: str) -> ParquetFolder:
     return ParquetFolder(table_path(data_dir, "trip_messages"))
 
 
-def _read_metrics(spark: SparkSession, settings: StreamSettings, table: MetricTable) -> DataFrame:
-    return read_folder(spark, settings.folder(table.folder), table.schema)
-
-
 def _run_metrics(
     spark: SparkSession, data_dir: str, output_dir: str | None, tables: Sequence[MetricTable]
 ) -> dict[MetricTable, DataFrame]:
     settings = _settings(spark, output_dir)
     messages.start_trip_metrics(spark, _topic(data_dir), settings, tables).wait()
-    return {table: _read_metrics(spark, settings, table) for table in tables}
+    return {table: read_metrics(spark, settings.output_root, table) for table in tables}
 
 
 def _drain(rows: DataFrame, settings: StreamSettings, name: str) -> DataFrame:

@@ -83,7 +83,9 @@ def score(described: DataFrame, norms: Norms) -> DataFrame:
         surprises[name] = F.coalesce(f"{name}_rarity", F.lit(_UNUSABLE_SURPRISE))
     rows = rows.select("trip_id", *(value.alias(f"{n}_surprise") for n, value in surprises.items()))
     parts = {name: F.col(f"{name}_surprise") for name in surprises}
-    ranked = (F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items())
+    ranked = (
+        F.struct(part.alias("part"), F.lit(name).alias("name")) for name, part in parts.items()
+    )
     return rows.select(
         "trip_id",
         sum(parts.values(), F.lit(0.0)).alias("score"),
@@ -104,9 +106,8 @@ def _learn_measure(described: DataFrame, name: str) -> DataFrame:
     trust = others / (others + _PRIOR_TRIPS)
     centre = trust * median + (1 - trust) * overall[0]
     spread = F.greatest(trust * sigma + (1 - trust) * overall[1], F.lit(_LEAST_SIGMA))
-    return materialize(
-        described.groupBy(*context).agg(centre.alias(f"{name}_centre"), spread.alias(f"{name}_sigma"))
-    )
+    norms = centre.alias(f"{name}_centre"), spread.alias(f"{name}_sigma")
+    return materialize(described.groupBy(*context).agg(*norms))
 
 
 def _learn_choice(described: DataFrame, name: str) -> DataFrame:

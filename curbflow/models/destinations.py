@@ -36,9 +36,8 @@ def suggest(history: DataFrame, pickups: DataFrame) -> DataFrame:
     spark = history.sparkSession
     habits = materialize(history.groupBy(*_CONTEXT, "place").agg(F.count("*").alias("trips")))
     # A passenger knows both ends of their trips, but a trip within one place counts once.
-    visits = habits.select(
-        "passenger_id", F.explode(F.array_distinct(F.array("origin", "place"))).alias("place"), "trips"
-    )
+    ends = F.explode(F.array_distinct(F.array("origin", "place")))
+    visits = habits.select("passenger_id", ends.alias("place"), "trips")
     city, by_origin, by_passenger, by_habit, contexts = concurrently(
         spark,
         lambda: materialize(_shares(habits, [], 0.0, "city")),
@@ -47,14 +46,13 @@ def suggest(history: DataFrame, pickups: DataFrame) -> DataFrame:
         lambda: materialize(_shares(habits, list(_CONTEXT), _HABIT_PRIOR, "habit")),
         lambda: materialize(pickups.select(*_CONTEXT).distinct()),
     )
-    popular = city.orderBy(F.desc("city"), "place").limit(CHOICES).collect()
-    leading = top_per_group(
-        by_origin.join(city, "place"), ["origin"], [_general_score().desc(), F.asc("place")], CHOICES
-    )
+    popular = [row["place"] for row in city.orderBy(F.desc("city"), "place").head(CHOICES)]
+    general_order = [_general_score().desc(), F.asc("place")]
+    leading = top_per_group(by_origin.join(city, "place"), ["origin"], general_order, CHOICES)
     # A passenger's contexts and places are both bounded by the number of locations.
     candidates = union_all(
         [
-            contexts.withColumn("place", F.explode(F.lit([row["place"] for row in popular]).cast("array<int>"))),
+            contexts.withColumn("place", F.explode(F.lit(popular).cast("array<int>"))),
             contexts.join(leading.select("origin", "place"), "origin"),
             contexts.join(by_passenger, "passenger_id"),
             contexts.join(by_habit, list(_CONTEXT)),

@@ -35,12 +35,12 @@ def forecast_pickups(
     (total,) = past.agg(F.sum("pickups")).first()
 
     calendar = trips.sparkSession.range(first, cut, HOUR, 1).withColumns(_slot_of(F.col("id")))
-    hourly_mean = (total or 0) / training_hours
+    if_even = F.col("hours") * (total or 0) / training_hours
     rhythm = (
         calendar.groupBy(*_SLOT)
         .agg(F.count("*").alias("hours"))
         .join(past.groupBy(*_SLOT).agg(F.sum("pickups").alias("in_slot")), list(_SLOT), "left")
-        .select(*_SLOT, "hours", _shrunk("in_slot", F.col("hours") * hourly_mean, _RHYTHM_PRIOR).alias("rhythm"))
+        .select(*_SLOT, "hours", _shrunk("in_slot", if_even, _RHYTHM_PRIOR).alias("rhythm"))
     )
     levels = past.groupBy("location_id").agg((F.sum("pickups") / training_hours).alias("level"))
     habits = past.groupBy("location_id", *_SLOT).agg(F.sum("pickups").alias("seen"))

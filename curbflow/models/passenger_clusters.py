@@ -40,5 +40,7 @@ def cluster_passengers(trips: DataFrame, segments: int = 5) -> DataFrame:
         for log, (mean, spread) in zip(logs, moments)
     ]
     points = passengers.withColumn(FEATURES, array_to_vector(F.array(*point)))
-    k_means = KMeans(k=segments, predictionCol="segment", initSteps=3, maxIter=100, tol=0.01, seed=7)
+    k_means = KMeans(
+        k=segments, predictionCol="segment", initSteps=3, maxIter=100, tol=0.01, seed=7
+    )
     return k_means.fit(points).transform(points).drop(FEATURES)

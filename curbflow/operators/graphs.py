@@ -24,7 +24,7 @@ def both_ways(edges: DataFrame) -> DataFrame:
     ends = F.array(
         F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
-    return edges.select(F.inline(ends), *(name for name in edges.columns if name not in ("src", "dst")))
+    return edges.select(F.inline(ends), *edges.drop("src", "dst").columns)
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
 
 def _compare_masses(before: DataFrame, after: DataFrame) -> tuple[float, float | None]:
     """How much mass has moved, and how much of it now lies outside the hub."""
-    signed = union_all([after, before.select("node", F.col("mass").alias("earlier"))])
-    per_node = signed.groupBy("node").agg(F.sum("mass").alias("now"), F.sum("earlier").alias("then"))
+    both = union_all([after, before.withColumnRenamed("mass", "earlier")])
+    per_node = both.groupBy("node").agg(F.sum("mass"), F.sum("earlier")).toDF("node", "now", "then")
     outside = F.when(F.col("node").isNotNull(), F.col("now"))
     return tuple(per_node.agg(F.sum(F.abs(F.col("now") - F.col("then"))), F.sum(outside)).first())
 
@@ -122,11 +122,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = materialize(both_ways(edges.select(src, dst).where(src != dst)).distinct())
     renamings = []
     for attempt in count():
-        ranked = [F.struct(F.xxhash64(F.lit(attempt), end).alias("rank"), end.alias("id")) for end in (src, dst)]
+        ranked = [
+            F.struct(F.xxhash64(F.lit(attempt), end).alias("rank"), end.alias("id"))
+            for end in (src, dst)
+        ]
         chosen = F.min(F.least(*ranked))["id"]
         names = materialize(edges.groupBy(src.alias("node")).agg(chosen.alias("component")))
         renamings.append(names)
-        edges = materialize(_renamed(edges, names).where(src != dst).distinct())
+        half_done = materialize(_rename_and_reverse(edges, names))
+        edges = materialize(_rename_and_reverse(half_done, names).where(src != dst))
         if edges.isEmpty():
             break
 
@@ -140,11 +144,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
-def _renamed(edges: DataFrame, names: DataFrame) -> DataFrame:
-    """Symmetric edges with both ends renamed."""
-    half = spread_join(edges, names.toDF("src", "name"), ["src"]).select("name", "dst")
-    # After `distinct`, a node with very many neighbours is still spread by Spark's skew join.
-    return half.distinct().join(names.toDF("dst", "other"), "dst").select("name", "other").toDF("src", "dst")
+def _rename_and_reverse(edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Rename each edge's `src` and turn the edge around. Doing so twice renames both ends."""
+    renamed = spread_join(edges, names.toDF("src", "name"), ["src"])
+    return renamed.select("dst", "name").distinct().toDF("src", "dst")
 
 
 def chain_heads(links: DataFrame) -> DataFrame:
@@ -164,7 +167,6 @@ def chain_heads(links: DataFrame) -> DataFrame:
     while not reach.where(~F.col("done")).isEmpty():
         further = reach.toDF("head", "_head", "_distance", "_done")
         distance = F.col("distance") + F.col("_distance")
-        reach = materialize(
-            reach.join(further, "head").select(node, "_head", distance, "_done").toDF(*reach.columns)
-        )
+        doubled = reach.join(further, "head").select(node, "_head", distance, "_done")
+        reach = materialize(doubled.toDF(*reach.columns))
     return reach.select(node, "head", (F.col("distance") + 1).alias("position"))

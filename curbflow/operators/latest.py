@@ -22,8 +22,7 @@ def latest_per_key(
     grouped = rows.groupBy(F.xxhash64(*keys), *keys).agg(
         winner, *(value.alias(name) for name, value in aggregates.items())
     )
-    restored = [name if name in keys else F.col("_winner")[name].alias(name) for name in rows.columns]
-    return grouped.select(*restored, *aggregates)
+    return grouped.select(*keys, "_winner.*", *aggregates).select(*rows.columns, *aggregates)
 
 
 def top_per_group(

@@ -6,6 +6,8 @@ through a driver's trips in order uses `OrderedScan`.
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,7 +93,7 @@ def shifts(trips: DataFrame, longest_break: int = HOUR) -> DataFrame:
 
 
 def repositioning(trips: DataFrame, locations: DataFrame, longest_gap: int = HOUR) -> DataFrame:
-    """Per drop-off place and next pickup place: the moves, their mean gap and the empty distance."""
+    """Per drop-off place and next pickup place: the moves, their mean gap and empty distance."""
     gap = micros_between("end_time", "next.start_time")
     moves = (
         _with_next_trip(trips)
@@ -135,10 +137,11 @@ def overlaps(trips: DataFrame) -> DataFrame:
             F.lit(int(time == "start_time")).alias("starts"),
         )
 
-    each = [event(time, scope) for time in ("start_time", "end_time") for scope in (False, True)]
+    each = [event(*kind) for kind in product(("start_time", "end_time"), (False, True))]
     events = rides.select("trip_id", "driver_id", "offset_id", F.inline(F.array(*each)))
+    scope, order = ["driver_id", "by_origin", "origin"], ["time", "starts", "offset_id"]
     counted = (
-        OrderedScan.of(events, ["driver_id", "by_origin", "origin"], ["time", "starts", "offset_id"])
+        OrderedScan.of(events, scope, order)
         .add(started=sum_before("starts"), ended=sum_before(1 - F.col("starts")))
         .rows()
     )
@@ -165,7 +168,9 @@ def idle_supply(trips: DataFrame, patience: int = 30 * MINUTE) -> DataFrame:
     first_seen = floor_to(dropped_off + WINDOW - 1, WINDOW)
 
     def mark(location: Column, window: Column, idle: bool) -> Column:
-        return F.struct(location.alias("location_id"), window.alias("window"), F.lit(idle).alias("idle"))
+        return F.struct(
+            location.alias("location_id"), window.alias("window"), F.lit(idle).alias("idle")
+        )
 
     marks = [mark(F.col("start_location_id"), window_of("start_time"), idle=False)]
     for offset in range(0, patience, WINDOW):

@@ -49,8 +49,9 @@ def minimum_fleet(
 ) -> DataFrame:
     """Each trip with its vehicle, its position in that vehicle's day, and the day's fleet size.
 
-    Trips need both times and two ends with coordinates. An empty drive takes `minutes_per_km` of
-    straight line, by default the pace of the trips themselves. A vehicle is named by its first trip.
+    Only trips with both times and with coordinates at both ends can be planned. An empty drive
+    takes `minutes_per_km` of straight line, by default the pace of the trips themselves. A
+    vehicle is named by its first trip.
     """
     places, margin_km = _places(locations, max_places)
     rides = materialize(_placed_trips(trips, places))

@@ -91,12 +91,11 @@ def reconcile(history: DataFrame, trips: DataFrame) -> DataFrame:
     )
     history_dates, feed_dates = (side.select("trip_date").distinct() for side in (history, trips))
     shared_dates = history_dates.join(feed_dates, "trip_date")
+    delivery = F.struct(*ARRIVAL_ORDER, values.alias("values"))
     both = union_all(
         [
             history.select("trip_id", "trip_date", values.alias("stored")),
-            trips.select(
-                "trip_id", "trip_date", F.struct(*ARRIVAL_ORDER, values.alias("values")).alias("fed")
-            ),
+            trips.select("trip_id", "trip_date", delivery.alias("fed")),
         ]
     )
     # One row per calendar date is small enough to broadcast at any scale.

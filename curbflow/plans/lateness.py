@@ -38,16 +38,13 @@ def losses_per_delay(
     trips: DataFrame, delays_seconds: Sequence[int] = CANDIDATE_DELAYS_SECONDS
 ) -> DataFrame:
     """For each candidate allowance, the rows, windows and revenue that would be dropped."""
-    dropped = {delay: F.col("overrun") >= delay * SECOND for delay in delays_seconds}
-    per_window = (
-        _with_overrun(trips, "price")
-        .groupBy("window")
-        .agg(
-            F.count("*").alias("rows"),
-            *(F.count_if(test).alias(f"rows_{delay}") for delay, test in dropped.items()),
-            *(sum_millionths("price", test).alias(f"lost_{delay}") for delay, test in dropped.items()),
-        )
-    )
+    losses = []
+    for delay in delays_seconds:
+        is_dropped = F.col("overrun") >= delay * SECOND
+        losses.append(F.count_if(is_dropped).alias(f"rows_{delay}"))
+        losses.append(sum_millionths("price", is_dropped).alias(f"lost_{delay}"))
+    taken = _with_overrun(trips, "price")
+    per_window = taken.groupBy("window").agg(F.count("*").alias("rows"), *losses)
     reports = []
     for delay in delays_seconds:
         rows = F.coalesce(F.sum(f"rows_{delay}"), F.lit(0))
@@ -88,7 +85,7 @@ def clock_culprits(trips: DataFrame, lateness: int = LATENESS) -> DataFrame:
         .add(newest=max_before(claim))
         .rows()
         .where(closed & ~arrived_late(lateness))
-        .groupBy(*(f"newest.{name}" for name in ("offset_id", "trip_id", "driver_id", "lead_seconds")))
+        .groupBy("newest.offset_id", "newest.trip_id", "newest.driver_id", "newest.lead_seconds")
         .agg(F.count("*").alias("dropped_rows"), total("price").alias("dropped_revenue"))
     )
 
@@ -104,7 +101,7 @@ def corrections(trips: DataFrame, table: MetricTable, lateness: int = LATENESS)
     `old_trip_count` is the number of their rows that came in time.
     """
     cell = [*table.keys, "_window"]
-    rows = trips.where(F.col("start_time").isNotNull()).withColumn("_window", window_of("start_time"))
+    rows = trips.withColumn("_window", window_of("start_time")).dropna(subset="start_time")
     rows = rows.select(*cell, "arrived_at", *METRIC_INPUTS)
     touched = rows.where(arrived_late(lateness)).select(*cell).distinct()
     affected = spread_join(rows, touched, cell, "semi")
@@ -160,6 +157,6 @@ def _with_overrun(trips: DataFrame, *columns: str) -> DataFrame:
     timed = trips.where(F.col("start_time").isNotNull())
     deliveries = timed.select(*ARRIVAL_ORDER, "start_time", *columns)
     scan = OrderedScan.of(deliveries, [], ARRIVAL_ORDER).add(newest=max_before("start_time"))
-    return scan.rows().withColumn("window", window_of("start_time")).withColumn(
-        "overrun", F.unix_micros("newest") - F.col("window") - WINDOW
-    )
+    window = window_of("start_time")
+    overrun = F.unix_micros("newest") - window - WINDOW
+    return scan.rows().withColumns({"window": window, "overrun": overrun})

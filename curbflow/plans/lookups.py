@@ -93,7 +93,7 @@ class Lookup:
         return metrics
 
     def _candidates(self, lines: DataFrame) -> DataFrame:
-        """Stored rows, but most lines are spared the parse: without escapes, a match shows the id."""
+        """The stored rows that may match. A line without escapes must spell the id out."""
         line = F.col("line")
         for wanted in self.equal_to.values():
             if isinstance(wanted, str):

@@ -37,7 +37,7 @@ _MESSAGE_FORMAT = {
 
 @dataclass(frozen=True)
 class FieldReader:
-    """`read` gives null for a value that doesn't fit; `finish` turns one that does into a column."""
+    """`read` gives null for a value that doesn't fit. `finish` gives the others their type."""
 
     read: Callable[[str, str], Column]
     finish: Callable[[Column], Column] = lambda value: value
@@ -86,7 +86,8 @@ def decode_fares(messages: DataFrame) -> DataFrame:
     """Decode only the passenger and the price. Of these, only the price is checked."""
     readers = {**READERS, schemas.TEXT: FieldReader(js.as_written)}
     fault = _first_fault("unfit_field", {"price": _is_unfit("price")})
-    return _judge(messages, _read_fields(messages, FARE, readers), _finished(FARE, readers), [fault])
+    fields = _read_fields(messages, FARE, readers)
+    return _judge(messages, fields, _finished(FARE, readers), [fault])
 
 
 def decode_segment_rows(messages: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The five-minute metrics per driver, passenger and route. One definition serves batch and stream."""
+"""The five-minute metrics per driver, passenger and route, for batches and streams alike."""
 
 from __future__ import annotations
 

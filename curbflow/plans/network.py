@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from curbflow.functions.amounts import is_finite
 from curbflow.operators import graphs
 from curbflow.operators.communities import communities, modularity
-from curbflow.operators.frames import all_present, union_all
+from curbflow.operators.frames import all_present
 from curbflow.operators.quantiles import MEDIAN, exact_quantiles
 from curbflow.operators.skew import spread_join
 from curbflow.plans.trips import current_trips
@@ -83,12 +83,9 @@ def rings(trips: DataFrame, min_trips: int = 3, one_in: int = 5) -> DataFrame:
         .agg(F.min("driver_id").alias("src"), F.collect_list("driver_id").alias("drivers"))
     )
     edges = regulars.select("src", F.explode("drivers").alias("dst"))
-    members = union_all(
-        [
-            regulars.select(F.lit("passenger"), "passenger_id", "src").toDF("role", "member_id", "node"),
-            edges.select(F.lit("driver"), "dst", "dst").toDF("role", "member_id", "node").distinct(),
-        ]
-    )
+    passengers = regulars.select(F.lit("passenger"), "passenger_id", "src")
+    drivers = edges.select("dst").distinct().select(F.lit("driver"), "dst", "dst")
+    members = passengers.union(drivers).toDF("role", "member_id", "node")
     found = graphs.connected_components(edges)
     placed = materialize(
         spread_join(members, found, ["node"], "left").select(

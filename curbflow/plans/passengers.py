@@ -68,7 +68,8 @@ def value_scores(trips: DataFrame, levels: int = 5) -> DataFrame:
     }
     values = passengers.select(*(value.alias(name) for name, value in rated.items()))
     steps = {f"step_{step}": Fraction(step, levels) for step in range(1, levels)}
-    found = exact_quantiles(values.unpivot([], list(rated), "score", "value"), ["score"], "value", steps)
+    stacked = values.unpivot([], list(rated), "score", "value")
+    found = exact_quantiles(stacked, ["score"], "value", steps)
     boundaries = {row["score"]: [row[step] for step in steps] for row in found.collect()}
 
     def score(name: str) -> Column:

@@ -18,9 +18,8 @@ def cube(trips: DataFrame) -> DataFrame:
     subtotal from a group whose value is really null.
     """
     dimensions = ("trip_date", "start_location_id", "vehicle_type")
-    rows = current_trips(
-        trips, "passenger_id", "start_time", "start_location_id", "vehicle_type", "distance_km", "price"
-    )
+    needed = ("start_time", *dimensions[1:], "passenger_id", "distance_km", "price")
+    rows = current_trips(trips, *needed)
     # The cube copies each row eight times, so a passenger's rows in a cell are added up first.
     per_passenger = rows.groupBy(
         F.to_date("start_time").alias("trip_date"),
@@ -49,7 +48,7 @@ def cube(trips: DataFrame) -> DataFrame:
 
 
 def surge_premium(trips: DataFrame) -> DataFrame:
-    """Per origin, kind of day and hour: how often surge applies and how much of the revenue it is."""
+    """Per origin, kind of day and hour: how often surge applies, and what it earns."""
     price, surge = F.col("price"), F.col("surge_multiplier")
     return (
         current_trips(trips, "start_time", "start_location_id", "price", "surge_multiplier")

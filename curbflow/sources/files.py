@@ -36,10 +36,6 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
-    def make_folder(self, folder: str) -> None:
-        system, location = self._locate(folder)
-        system.mkdirs(location)
-
     def read_text(self, path: str) -> str:
         system, location = self._locate(path)
         stream = system.open(location)

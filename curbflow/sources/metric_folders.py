@@ -30,6 +30,11 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFra
     return reader.option("pathGlobFilter", f"{PART_PREFIX}*").json(folder)
 
 
+def read_metrics(spark: SparkSession, root: str, table: schemas.MetricTable) -> DataFrame:
+    """`read_folder` for one of the metric tables under `root`."""
+    return read_folder(spark, f"{root}/{table.folder}", table.schema)
+
+
 def append_to_folder(rows: DataFrame, folder: str) -> None:
     """Add part files to a folder in batch."""
     if Files(rows.sparkSession).exists(f"{folder}/{_COMMIT_LOG}"):

@@ -7,13 +7,14 @@ just their columns of the accepted ones. Every step commits exactly once.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.functions.times import duration_text
+from curbflow.functions.times import SECOND, duration_text
 from curbflow.operators.frames import union_all
 from curbflow.plans import messages
 from curbflow.plans.metrics import window_metrics
@@ -49,7 +50,9 @@ def start_trip_metrics(
     return add_window_metrics(job, _decode_once(job, source, decode, DECODED_TRIPS), tables)
 
 
-def add_window_metrics(job: StreamJob, trips: DataFrame, tables: Sequence[MetricTable]) -> StreamJob:
+def add_window_metrics(
+    job: StreamJob, trips: DataFrame, tables: Sequence[MetricTable]
+) -> StreamJob:
     """Append each window once, when a start time `lateness` past its end has been seen.
 
     A late trip counts as long as its window is open. After that it is dropped.
@@ -77,7 +80,10 @@ def start_segment_metrics(
 
 
 def start_clock_segments(
-    spark: SparkSession, source: MessageSource, settings: StreamSettings, clock: Column | None = None
+    spark: SparkSession,
+    source: MessageSource,
+    settings: StreamSettings,
+    clock: Column | None = None,
 ) -> StreamJob:
     """Segment metrics windowed by the time of processing, and emitted even if the feed is idle.
 
@@ -103,7 +109,15 @@ def start_clock_segments(
     return job
 
 
-def start_fare_tap(spark: SparkSession, source: MessageSource, settings: StreamSettings) -> StreamJob:
+def fast_clock(speed: int) -> Column:
+    """A processing clock that from now on runs `speed` times too fast, for a trial run."""
+    now = int(time.time()) * SECOND
+    return F.timestamp_micros(now + (F.unix_micros(F.current_timestamp()) - now) * speed)
+
+
+def start_fare_tap(
+    spark: SparkSession, source: MessageSource, settings: StreamSettings
+) -> StreamJob:
     """Copy passenger and price from every message. The metric 'rejected' counts the bad ones."""
     decoded = messages.decode_fares(source.stream(spark))
     counted = decoded.observe("rejected", F.count("reason"))

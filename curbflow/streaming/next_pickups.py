@@ -51,9 +51,10 @@ def start_next_pickups(
         if batch_id > 0:
             carried = spark.read.schema(_EVENT).parquet(f"{state}{batch_id - 1}")
         settled, still_open = _settle(carried, _events(batch), patience, settings.lateness)
+        output = f"{settings.folder(NEXT_PICKUPS)}/batch={batch_id}"
         concurrently(
             spark,
-            lambda: files.create_table(f"{settings.folder(NEXT_PICKUPS)}/batch={batch_id}", settled),
+            lambda: files.create_table(output, settled),
             lambda: files.create_table(f"{state}{batch_id}", still_open),
         )
 

@@ -31,6 +31,7 @@ _PLAIN_FILE_DEFAULTS = {
     ),
 }
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_MINUTELY = "60 seconds"
 _POLL_SECONDS = 0.02
 _GRACE_SECONDS = 5.0
 
@@ -76,20 +77,24 @@ class StreamJob:
         self.settings = settings
         self.queries: dict[str, StreamingQuery] = {}
 
-    def append_json(self, rows: DataFrame, name: str, every: str = "60 seconds") -> StreamJob:
+    def append_json(self, rows: DataFrame, name: str, every: str = _MINUTELY) -> StreamJob:
         """Append `rows` exactly once to JSON-lines part files in folder `name`."""
         writer = rows.writeStream.format("json").options(**WRITE_OPTIONS)
         return self.start(writer.option("path", self.settings.folder(name)), name, every)
 
     def append_parquet(
-        self, rows: DataFrame, name: str, every: str = "60 seconds", partition_by: str | None = None
+        self, rows: DataFrame, name: str, every: str = _MINUTELY, partition_by: str | None = None
     ) -> StreamJob:
         """Append `rows` exactly once to Parquet files in folder `name`."""
         writer = rows.writeStream.format("parquet").option("path", self.settings.folder(name))
         return self.start(writer.partitionBy(partition_by) if partition_by else writer, name, every)
 
     def for_each_batch(
-        self, rows: DataFrame, name: str, write: Callable[[DataFrame, int], None], mode: str = "append"
+        self,
+        rows: DataFrame,
+        name: str,
+        write: Callable[[DataFrame, int], None],
+        mode: str = "append",
     ) -> StreamJob:
         """Hand each batch and its number to `write`, which must bear getting a batch twice."""
 
@@ -100,7 +105,7 @@ class StreamJob:
         return self.start(rows.writeStream.outputMode(mode).foreachBatch(write_and_tidy_up), name)
 
     def start(
-        self, writer: DataStreamWriter, name: str, every: str = "60 seconds", *, ticking: bool = False
+        self, writer: DataStreamWriter, name: str, every: str = _MINUTELY, *, ticking: bool = False
     ) -> StreamJob:
         """Start a query with its own checkpoint. A `ticking` one runs until it is stopped."""
         checkpoint = self.settings.checkpoint(name)
@@ -135,7 +140,7 @@ class StreamJob:
         """Stop between batches if that comes soon. An interrupted batch is redone on restart."""
         deadline = time.monotonic() + _GRACE_SECONDS
         for query in self.queries.values():
-            while query.isActive and query.status["isTriggerActive"] and time.monotonic() < deadline:
+            while _is_busy(query) and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
             query.stop()
 
@@ -173,6 +178,10 @@ class StreamJob:
         return chosen
 
 
+def _is_busy(query: StreamingQuery) -> bool:
+    return query.isActive and query.status["isTriggerActive"]
+
+
 @contextmanager
 def _overriding(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings for a moment. A query copies its session's settings as it starts."""

@@ -54,7 +54,9 @@ def without_redeliveries(trips: DataFrame, settings: StreamSettings) -> DataFram
     return settings.watermarked(thinned.withColumns(comparable)).dropDuplicates()
 
 
-def sliding_demand(trips: DataFrame, settings: StreamSettings, span: int = 15 * MINUTE) -> DataFrame:
+def sliding_demand(
+    trips: DataFrame, settings: StreamSettings, span: int = 15 * MINUTE
+) -> DataFrame:
     """Each origin's trips, mean surge and revenue over `span`, refreshed every window."""
     sliding = F.window("start_time", duration_text(span), duration_text(settings.window))
     return (
@@ -144,7 +146,7 @@ def overcharges(
     factor: float = 2.0,
     max_broadcast_routes: int = MAX_BROADCAST_ROUTES,
 ) -> DataFrame:
-    """Streaming trips that cost more than `factor` times their route's mean price in the history."""
+    """Streaming trips that cost over `factor` times their route's mean price in the history."""
     # Stored once, or every batch would read the history again.
     usual = materialize(
         history.where(all_present(*ROUTE) & (millionths("price") > 0))

@@ -51,7 +51,9 @@ class _Maker:
         return self.chance.choice(odd) if self.chance.random() < share else usual
 
     def moment(self, hours: list[datetime], step: int = 30) -> datetime:
-        on_grid = self.chance.choice(hours) + timedelta(seconds=self.chance.randrange(0, 7200, step))
+        on_grid = self.chance.choice(hours) + timedelta(
+            seconds=self.chance.randrange(0, 7200, step)
+        )
         return on_grid + timedelta(milliseconds=self.rarely(0, [-1, 1, 250], 0.15))
 
     def driver(self) -> object:
@@ -82,14 +84,20 @@ class _Maker:
             "duration_min": minutes + self.rarely(0.0, [1.0, 1.01, 0.005], 0.2),
             "price": self.rarely(price, [price * 40], 0.02),
             "surge_multiplier": surge,
-            "vehicle_type": self.skewed("car", ["van", "premium", None], ["", "CAR", " car", "vélo"]),
+            "vehicle_type": self.skewed(
+                "car", ["van", "premium", None], ["", "CAR", " car", "vélo"]
+            ),
         }
         for name in _MEASURES:
             trip[name] = self.rarely(trip[name], [None, NAN, INF, -INF, 0.0, -0.0, -7.125, 3e6])
         return trip
 
     def deliveries(self, count: int, hours: list[datetime]) -> list[dict]:
-        flood = self.trip(0, hours) | {"trip_id": "T0", "start_time": hours[0], "driver_id": "D0001"}
+        flood = self.trip(0, hours) | {
+            "trip_id": "T0",
+            "start_time": hours[0],
+            "driver_id": "D0001",
+        }
         offsets = self.chance.sample(range(count * 3), count)
         rows: list[dict] = []
         for number, offset in enumerate(offsets, start=1):
@@ -97,7 +105,9 @@ class _Maker:
             if draw < 0.3:
                 trip = flood
             elif draw < 0.36 and rows:
-                revised = self.rarely({}, [{"price": 9.5}, {"price": None}, {"driver_id": None}], 0.6)
+                revised = self.rarely(
+                    {}, [{"price": 9.5}, {"price": None}, {"driver_id": None}], 0.6
+                )
                 trip = self.chance.choice(rows) | revised
             else:
                 trip = self.trip(number, hours)
@@ -128,14 +138,29 @@ class _Maker:
             name = self.chance.choice(list(fields))
             unusual = [7, 7.0, 3.5, "7", "12,50", "NaN", "true", True, {"price": 1}, [], 2**31]
             fields[name] = self.rarely(fields[name], unusual, 0.25)
-            fields |= self.rarely({}, [{"Price": 1}, {"promo": {"price": "x"}}, {"note": 'ç "\\'}], 0.2)
+            fields |= self.rarely(
+                {}, [{"Price": 1}, {"promo": {"price": "x"}}, {"note": 'ç "\\'}], 0.2
+            )
             if self.chance.random() < 0.15:
                 del fields[self.chance.choice(list(fields))]
             text = json.dumps(fields, indent=self.rarely(None, [1]), ensure_ascii=False)
             # Deliberately corrupted text.
-            broken = [None, "", " \n", "{}", "[]", "null", "ping", text[:-9], text + "}", f"[{text}]"]
+            broken = [
+                None,
+                "",
+                " \n",
+                "{}",
+                "[]",
+                "null",
+                "ping",
+                text[:-9],
+                text + "}",
+                f"[{text}]",
+            ]
             payload = self.rarely(text, broken, 0.08)
-            rows.append({name: trip[name] for name in schemas.DELIVERY.names} | {"payload": payload})
+            rows.append(
+                {name: trip[name] for name in schemas.DELIVERY.names} | {"payload": payload}
+            )
         return rows
 
     def history(self, count: int, trips: list[dict]) -> list[dict]:
@@ -185,7 +210,9 @@ class _Maker:
 
         rows = []
         for request_id in range(count):
-            endpoint = self.rarely(self.chance.choice(["driver", "passenger", "location"]), ["Driver"])
+            endpoint = self.rarely(
+                self.chance.choice(["driver", "passenger", "location"]), ["Driver"]
+            )
             rows.append(
                 {
                     "request_id": request_id,

@@ -22,6 +22,13 @@ from curbflow.sources.tables import SCHEMAS
 NAN, INF = float("nan"), float("inf")
 MIDNIGHT = datetime(2025, 3, 3)
 
+# A trip's measures in SQL, with null in place of what JSON can't carry.
+FINITE_MEASURES = ", ".join(
+    f"if(isfinite({field.name}), {field.name}, NULL) AS {field.name}"
+    for field in schemas.TRIP
+    if field.dataType == schemas.DOUBLE
+)
+
 
 def sample_data(scale: str) -> str:
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -106,8 +113,10 @@ def to_pandas(rows: DataFrame) -> pd.DataFrame:
 
 
 def differences(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> str:
-    """How two tables differ, ignoring row order and the last bits of doubles; empty if they don't."""
-    tables = [rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)]
+    """How two tables differ, apart from row order and the last bits of doubles, if they do."""
+    tables = [
+        rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected)
+    ]
     if tables[0].column_names != tables[1].column_names:
         return f"columns {tables[0].column_names} instead of {tables[1].column_names}"
     found, wanted = (

@@ -75,7 +75,8 @@ def check_chains(plan: list[dict], points: dict[int, tuple], pace: float) -> Non
         for before, after in zip(chain, chain[1:]):
             km = math.dist(points[before["end_location_id"]], points[after["start_location_id"]])
             assert after["empty_minutes"] >= km * pace - 1e-9
-            assert before["end_time"] + timedelta(minutes=after["empty_minutes"]) <= after["start_time"]
+            gap = after["start_time"] - before["end_time"]
+            assert gap >= timedelta(minutes=after["empty_minutes"])
 
 
 @pytest.fixture
@@ -119,7 +120,8 @@ def test_every_trip_with_times_and_coordinates_is_planned(spark, any_data):
     placed = run_sql(any_data, "FROM locations WHERE isfinite(x_km) AND isfinite(y_km)").to_pylist()
     points = {row["location_id"]: (row["x_km"], row["y_km"]) for row in placed}
     trips = current_trips(any_data)
-    plannable = (trips.end_time > trips.start_time) & trips[list(schemas.ROUTE)].isin(set(points)).all(axis=1)
+    on_the_map = trips[list(schemas.ROUTE)].isin(set(points)).all(axis=1)
+    plannable = on_the_map & (trips.end_time > trips.start_time)
     plan = records(minimum_fleet_plan(spark, any_data))
     assert sorted(row["trip_id"] for row in plan) == sorted(trips[plannable].trip_id)
     check_chains(plan, points, pace=1.0)

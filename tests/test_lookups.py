@@ -9,12 +9,18 @@ import pytest
 
 from curbflow import cli
 from curbflow.batch import upkeep
-from curbflow.plans import stored_metrics
+from curbflow.plans import request_log, stored_metrics
 from curbflow.plans.lookups import Lookup, NotFound
-from curbflow.schemas import DRIVER_METRICS, PASSENGER_METRICS, ROUTE_METRICS
+from curbflow.schemas import (
+    DRIVER_METRICS,
+    LOOKUP_REQUEST,
+    METRIC_LINE,
+    PASSENGER_METRICS,
+    ROUTE_METRICS,
+)
 from curbflow.sources.metric_folders import read_lines
 from curbflow.sources.tables import read_table
-from tests.support import at, records, run_sql, tuples
+from tests.support import at, frame, records, run_sql, tuples
 
 
 def line(count: int, start: str, end: str, days: int = 0, **keys: object) -> str:
@@ -128,6 +134,37 @@ def test_a_compacted_table_answers_from_the_dates_in_range(spark, root, tmp_path
     assert found.count() == 2
 
 
+def test_requests_into_a_crowded_day_find_exactly_their_windows(spark):
+    starts = [at(f"{minute // 60:02}:{minute % 60:02}") for minute in range(0, 1440, 2)]
+    windows = [
+        (start, start + (starts[length] - starts[0])) for start in starts for length in (1, 4)
+    ]
+    windows.append((starts[400], starts[390]))
+    lines = [
+        {
+            "object_key": "driver-metrics-5min/part-0",
+            "line": f'{{"driver_id": "D1", "window_start": "{start}", "window_end": "{end}"}}',
+        }
+        for start, end in windows
+    ]
+    ranges = [(at("00:00"), at("00:03")), (at("13:01"), at("13:10")), (at("23:50"), None)]
+    ranges += [(None, at("00:09")), (at("09:00"), at("08:00")), (None, None)]
+    requests = [
+        {"request_id": number, "endpoint": "driver", "entity_id": "D1"}
+        | {"range_start": low and str(low), "range_end": high and str(high)}
+        for number, (low, high) in enumerate(ranges)
+    ]
+    found = request_log.answer_id_requests(
+        frame(spark, LOOKUP_REQUEST, requests), frame(spark, METRIC_LINE, lines)
+    )
+    assert tuples(found, "request_id", "window_start", "window_end") == sorted(
+        (number, start, end)
+        for number, (low, high) in enumerate(ranges)
+        for start, end in windows
+        if start >= (low or start) and end <= (high or end)
+    )
+
+
 def test_the_command_line_prints_json_lines_or_fails(spark, root, capsys):
     assert cli.main(["lookup", root, "route", "--origin", "0"]) == 0
     stored = json.loads(line(1, "00:00", "00:05", **route(0, 2)))

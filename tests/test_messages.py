@@ -13,7 +13,19 @@ from curbflow.functions.times import MINUTE
 from curbflow.jobs import messages as jobs
 from curbflow.plans import messages
 from curbflow.sources.topics import KafkaTopic, messages_from_records
-from tests.support import INF, NAN, at, frame, records, run_sql, sample_data, trips_frame, tuples
+from tests.support import (
+    FINITE_MEASURES,
+    INF,
+    NAN,
+    at,
+    differences,
+    frame,
+    records,
+    run_sql,
+    sample_data,
+    trips_frame,
+    tuples,
+)
 
 SEGMENT_ROW = {
     "trip_id": "T1",
@@ -27,7 +39,9 @@ SEGMENT_ROW = {
 
 
 def raw(spark, payloads):
-    rows = ({"offset_id": n, "arrived_at": at("12:00"), "payload": p} for n, p in enumerate(payloads))
+    rows = (
+        {"offset_id": n, "arrived_at": at("12:00"), "payload": p} for n, p in enumerate(payloads)
+    )
     return frame(spark, schemas.MESSAGE, rows)
 
 
@@ -54,7 +68,8 @@ def read_values(spark, name: str, spellings) -> list:
             "price",
             {"1.5": 1.5, '"1.5"': 1.5, "-2": -2.0, "1e2": 100.0, "0.1234567891": 0.1234567891}
             | dict.fromkeys(["null", "NaN", '"NaN"', "-Infinity", '"inf"', "1e999"], None)
-            | dict.fromkeys(['"12,50"', '""', '"1d"', '"0x1p3"', "true", '{"a": 1}', "[1]"], "unfit"),
+            | dict.fromkeys(['"12,50"', '""', '"1d"', '"0x1p3"'], "unfit")
+            | dict.fromkeys(["true", '{"a": 1}', "[1]"], "unfit"),
         ),
         (
             "start_location_id",
@@ -70,8 +85,9 @@ def read_values(spark, name: str, spellings) -> list:
                 '"2025-03-03T10:00-0130"': at("11:30"),
                 '"2025-03-03 10:00"': at("10:00"),
             }
-            | dict.fromkeys(['"NaT"', '"2025-03-03"', '"2025-02-30T10:00:00"', "1741000000"], "unfit")
-            | dict.fromkeys(['"10:00:00"', '"2025-03-03T10:00:00 CET"', '"3/3/2025 10:00"'], "unfit"),
+            | dict.fromkeys(['"NaT"', '"2025-03-03"', '"2025-02-30T10:00:00"'], "unfit")
+            | dict.fromkeys(['"10:00:00"', '"2025-03-03T10:00:00 CET"'], "unfit")
+            | dict.fromkeys(['"3/3/2025 10:00"', "1741000000"], "unfit"),
         ),
     ],
 )
@@ -130,7 +146,9 @@ def test_segment_rows_tell_absent_keys_from_nulls(spark):
     payloads = [
         json.dumps(SEGMENT_ROW),
         json.dumps(SEGMENT_ROW | {"vehicle_type": None, "start_location_id": None}),
-        json.dumps(SEGMENT_ROW | {"vehicle_type": " VAN", "start_location_id": "A7", "end_time": 1}),
+        json.dumps(
+            SEGMENT_ROW | {"vehicle_type": " VAN", "start_location_id": "A7", "end_time": 1}
+        ),
         json.dumps(SEGMENT_ROW).replace(": 7", ": 7.50"),
         json.dumps(without_driver | {"promo": {"driver_id": "D1"}}),
         *(json.dumps(SEGMENT_ROW | {"price": price}) for price in (None, NAN, True)),
@@ -164,14 +182,20 @@ def test_rejected_messages_are_kept_and_add_up(spark, tmp_path, job, folder):
     data = sample_data("sf0.01")
     accepted = tuples(job(spark, data, output_dir=str(tmp_path)), "offset_id")
     aside = spark.read.parquet(f"{tmp_path}/{folder}/status=rejected")
-    payloads = {row["offset_id"]: row["payload"] for row in run_sql(data, "FROM trip_messages").to_pylist()}
+    given = run_sql(data, "FROM trip_messages").to_pylist()
+    payloads = {row["offset_id"]: row["payload"] for row in given}
     kept = dict(tuples(aside, "offset_id", "payload"))
     assert kept and kept.items() <= payloads.items()
     assert sorted([*kept, *(offset for (offset,) in accepted)]) == sorted(payloads)
 
 
 def test_encoding_is_strict_json_on_one_line(spark):
-    trip = {"driver_id": 'a"\nb', "start_time": at("10:00:00.000001"), "price": NAN, "distance_km": INF}
+    trip = {
+        "driver_id": 'a"\nb',
+        "start_time": at("10:00:00.000001"),
+        "price": NAN,
+        "distance_km": INF,
+    }
     ((payload,),) = tuples(messages.encode_trips(trips_frame(spark, [trip])), "payload")
     assert "\n" not in payload
     assert json.loads(payload) == dict.fromkeys(schemas.TRIP.names) | {
@@ -183,14 +207,18 @@ def test_encoding_is_strict_json_on_one_line(spark):
 
 def test_decoding_undoes_encoding(spark, any_data):
     back = messages.decode_trips(jobs.trips_encode(spark, any_data), require_start_time=False)
-    measures = (field.name for field in schemas.TRIP if field.dataType == schemas.DOUBLE)
-    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in measures)
-    original = f"SELECT * EXCLUDE (arrived_at, vehicle_type) REPLACE ({finite}) FROM trips ORDER BY 1"
-    assert records(messages.accepted(back).orderBy("offset_id")) == run_sql(any_data, original).to_pylist()
+    original = f"SELECT * EXCLUDE (arrived_at, vehicle_type) REPLACE ({FINITE_MEASURES}) FROM trips"
+    assert differences(messages.accepted(back), run_sql(any_data, original)) == ""
 
 
 def test_drift_counts_the_last_of_two_equal_names_and_empty_objects(spark):
-    payloads = ['{"price": "1", "price": NaN, "a": {"b": 1, "b": 2}}', "{}", "[]", '{"Price": null}', "{}"]
+    payloads = [
+        '{"price": "1", "price": NaN, "a": {"b": 1, "b": 2}}',
+        "{}",
+        "[]",
+        '{"Price": null}',
+        "{}",
+    ]
     day = date(2025, 3, 3)
     assert tuples(messages.schema_drift(raw(spark, payloads))) == [
         (day, "Price", "null", 1, 0.25, 3, False),
@@ -201,7 +229,9 @@ def test_drift_counts_the_last_of_two_equal_names_and_empty_objects(spark):
 
 def test_kafka_records_become_messages_with_unique_offsets(spark):
     rows = [(partition, 5, at("10:00"), "é".encode()) for partition in (0, 1)]
-    kafka = spark.createDataFrame(rows, "partition int, offset long, timestamp timestamp, value binary")
+    kafka = spark.createDataFrame(
+        rows, "partition int, offset long, timestamp timestamp, value binary"
+    )
     found = messages_from_records(kafka)
     assert found.dtypes == frame(spark, schemas.MESSAGE, []).dtypes
     assert tuples(found, "offset_id", "payload") == [(5, "é"), (2**48 + 5, "é")]

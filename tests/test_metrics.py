@@ -14,7 +14,15 @@ from curbflow.plans.metrics import window_metrics
 from curbflow.schemas import DRIVER_METRICS, METRIC_TABLES, PASSENGER_METRICS, ROUTE_METRICS
 from tests.support import INF, NAN, at, frame, trips_frame, tuples
 
-COLUMNS = ("driver_id", "passenger_id", "start_time", *schemas.ROUTE, "distance_km", "duration_min", "price")
+COLUMNS = (
+    "driver_id",
+    "passenger_id",
+    "start_time",
+    *schemas.ROUTE,
+    "distance_km",
+    "duration_min",
+    "price",
+)
 TRIPS = [
     ("D1", "P1", at("00:00"), 0, 2, 1.5, 10.0, 12.5),
     ("D1", "P1", at("00:04:59.999"), 0, 2, 2.25, 10.15, 7.25),
@@ -54,7 +62,11 @@ def test_window_edges_ties_nulls_and_repeats(spark, table):
 
 
 def aggregated(spark, rows: list[dict]) -> list[tuple]:
-    measures = (amounts.total("value"), amounts.rounded_total("value"), amounts.rounded_mean("value"))
+    measures = (
+        amounts.total("value"),
+        amounts.rounded_total("value"),
+        amounts.rounded_mean("value"),
+    )
     named = (measure.alias(f"m{index}") for index, measure in enumerate(measures))
     return tuples(frame(spark, AMOUNT, rows).repartition(5, "value").groupBy("group").agg(*named))
 

@@ -66,7 +66,9 @@ def test_a_tariff_that_is_not_unique_is_null(spark):
     trips += [trip("constant", 0.1, n) for n in range(1, 31)]
     trips += [trip("exact", n, n % 7 + 1) for n in range(1, 31)]
     trips += [trip("too few", n, n % 7 + 1) for n in range(1, 30)]
-    fitted = {row.pop("vehicle_type"): row for row in records(fit_tariffs(trips_frame(spark, trips)))}
+    fitted = {
+        row.pop("vehicle_type"): row for row in records(fit_tariffs(trips_frame(spark, trips)))
+    }
     assert list(fitted.pop("exact").values()) == pytest.approx([30, 2, 1, 0.5, 0], abs=1e-6)
     assert {kind: list(row.values()) for kind, row in fitted.items()} == {
         "in step": [30, None, None, None, None],
@@ -167,11 +169,14 @@ def test_predictions_do_not_see_the_answers(spark, tmp_path, job, change, outcom
     data = sample_data("sf0.001")
     usable = "FROM trips WHERE duration_min <= 180 AND surge_multiplier >= 1"
     is_late = f"start_time >= DATE '{models.TEST_FROM}'"
-    altered = f"{usable} AND NOT {is_late} UNION ALL SELECT * REPLACE ({change}) {usable} AND {is_late}"
+    changed = f"SELECT * REPLACE ({change}) {usable} AND {is_late}"
+    altered = f"{usable} AND NOT {is_late} UNION ALL {changed}"
     locations = run_sql(data, "FROM locations").to_pylist()
     outcomes = []
     for name, sql in {"original": usable, "altered": altered}.items():
-        folder = write_tables(tmp_path / name, trips=run_sql(data, sql).to_pylist(), locations=locations)
+        folder = write_tables(
+            tmp_path / name, trips=run_sql(data, sql).to_pylist(), locations=locations
+        )
         result = job(spark, folder)
         outcomes.append(result.select(result.columns[0], outcome))
     assert differences(*outcomes) == ""
@@ -182,7 +187,9 @@ def cluster_quality(spark, data: str) -> tuple[float, float]:
     trips = current_trips(data).dropna(subset="passenger_id")
     trips = trips[within(trips.distance_km, 1e300) & within(trips.price, 1e300)]
     traits = trips.groupby("passenger_id").agg(
-        trip_count=("price", "size"), avg_distance=("distance_km", "mean"), avg_price=("price", "mean")
+        trip_count=("price", "size"),
+        avg_distance=("distance_km", "mean"),
+        avg_price=("price", "mean"),
     )
     found = to_pandas(models.passenger_segments(spark, data)).set_index("passenger_id").sort_index()
     pd.testing.assert_frame_equal(found[traits.columns], traits, rtol=1e-9)
@@ -192,7 +199,8 @@ def cluster_quality(spark, data: str) -> tuple[float, float]:
     centres = points.groupby(found.segment).mean().to_numpy()
     squares = ((points.to_numpy()[:, None] - centres[None]) ** 2).sum(axis=2)
     own = squares[np.arange(len(points)), found.segment]
-    return (squares.argmin(axis=1) == found.segment).mean(), own.sum() / (points**2).to_numpy().sum()
+    nearest = squares.argmin(axis=1) == found.segment
+    return nearest.mean(), own.sum() / (points**2).to_numpy().sum()
 
 
 @pytest.mark.parametrize("scale", SCALES)
@@ -232,10 +240,17 @@ def test_planted_anomalies_score_highest_and_name_their_reason(spark):
         "price": trip() | {"price": 90.0},
         "duration": trip() | {"duration_min": 70.0},
         "distance": trip() | {"distance_km": 30.0, "duration_min": 90.0, "price": 60.0},
-        "route": trip() | {"end_location_id": 77, "distance_km": 2.9, "duration_min": 8.7, "price": 5.8},
+        "route": trip() | {
+            "end_location_id": 77,
+            "distance_km": 2.9,
+            "duration_min": 8.7,
+            "price": 5.8,
+        },
         "time": trip(hour=3),
     }
-    trips = [trip() for _ in range(600)] + [row | {"trip_id": name} for name, row in planted.items()]
+    trips = [trip() for _ in range(600)] + [
+        row | {"trip_id": name} for name, row in planted.items()
+    ]
     trips.append(trip() | {"trip_id": "unusable", "price": NAN})
     described = anomalies.describe(trips_frame(spark, trips))
     scores = to_pandas(anomalies.score(described, anomalies.learn(described)))

@@ -11,7 +11,7 @@ from curbflow import schemas
 from curbflow.jobs import network as jobs
 from curbflow.operators import graphs
 from curbflow.plans import network
-from tests.support import frame, records, run_sql, sample_data, to_pandas, trips_frame, tuples
+from tests.support import frame, run_sql, sample_data, to_pandas, trips_frame, tuples
 
 EDGE = schemas.struct_of(src=schemas.INT, dst=schemas.INT, weight=schemas.DOUBLE)
 
@@ -29,7 +29,8 @@ def matrix_of(edges: list[tuple], absent: float = 0.0) -> tuple[list[int], np.nd
 
 
 def routes(data: str, weight: str, where: str) -> list[tuple]:
-    sql = f"SELECT start_location_id a, end_location_id b, {weight} FROM trips WHERE {where} GROUP BY 1, 2"
+    ends = "start_location_id AS a, end_location_id AS b"
+    sql = f"SELECT {ends}, {weight} FROM trips WHERE {where} GROUP BY 1, 2"
     return [tuple(row.values()) for row in run_sql(data, sql).to_pylist()]
 
 
@@ -63,7 +64,9 @@ def test_location_rank_solves_the_pagerank_equations(spark, any_data):
     ids=["dead ends", "cycle and loop"],
 )
 def test_pagerank_converges_on_graphs_that_swing(spark, edges):
-    scores = [score for _, score in tuples(graphs.pagerank(edge_frame(spark, edges)), "node", "score")]
+    scores = [
+        score for _, score in tuples(graphs.pagerank(edge_frame(spark, edges)), "node", "score")
+    ]
     assert scores == pytest.approx(exact_pagerank(matrix_of(edges)[1]), abs=1e-8)
 
 
@@ -117,7 +120,9 @@ def area_modularities(spark, data: str) -> tuple[float, float]:
     """The modularity of the areas found, and that of the districts."""
     listed = run_sql(data, "FROM locations").to_pylist()
     districts = {row["location_id"]: row["district"] for row in listed}
-    edges = [e for e in routes(data, "count(*)", "a <> b") if e[0] in districts and e[1] in districts]
+    edges = [
+        e for e in routes(data, "count(*)", "a <> b") if e[0] in districts and e[1] in districts
+    ]
     nodes, weights = matrix_of(edges)
     weights += weights.T
     found = to_pandas(jobs.service_areas(spark, data)).sort_values("location_id")
@@ -145,5 +150,5 @@ def test_service_areas_find_separate_towns(spark):
     pairs = [(a, b) for town in towns for a in town for b in town] + [(0, 10), (11, 20)]
     trips = trips_frame(spark, (dict(zip(schemas.ROUTE, pair)) for pair in pairs))
     locations = frame(spark, schemas.LOCATION, ({"location_id": n} for n in range(30)))
-    areas = {row["location_id"]: row["area_id"] for row in records(network.service_areas(trips, locations))}
+    areas = dict(tuples(network.service_areas(trips, locations), "location_id", "area_id"))
     assert areas == {location: town[0] for town in towns for location in town}

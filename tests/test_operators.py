@@ -16,7 +16,8 @@ from curbflow.operators.graphs import chain_heads
 from curbflow.operators.ordered import OrderedScan, max_before, min_after, sum_before, sum_overall
 from curbflow.operators.quantiles import exact_quantiles
 from curbflow.operators.skew import pieces_per_key, salt_pair, spread_join
-from curbflow.session import SHARED_FOLDER, materialize, work_folder
+from curbflow.session import SHARED_FOLDER, concurrently, materialize, short_lived, work_folder
+from curbflow.sources.files import Files
 from tests.support import differences, frame, tuples
 
 ROW = schemas.struct_of(key=schemas.TEXT, time=schemas.INT, id=schemas.LONG, value=schemas.LONG)
@@ -43,7 +44,9 @@ def test_an_ordered_scan_equals_a_plain_window(spark, request, keys, split):
         request.getfixturevalue("small_pieces")
     rows = frame(spark, ROW, skewed_rows(1, 3000))
     scan = OrderedScan.of(rows, keys, ["time", "id"])
-    scan = scan.add(before=sum_before("value"), overall=sum_overall("value"), low=min_after("value"))
+    scan = scan.add(
+        before=sum_before("value"), overall=sum_overall("value"), low=min_after("value")
+    )
     whole = Window.partitionBy(*keys)
     earlier = whole.orderBy("time", "id").rowsBetween(Window.unboundedPreceding, -1)
     later = whole.orderBy("time", "id").rowsBetween(1, Window.unboundedFollowing)
@@ -63,8 +66,8 @@ def test_no_task_of_an_ordered_scan_gets_a_large_key_whole(spark):
     rows = spark.range(size).select("id", key.alias("key"), F.lit(7).alias("time"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        scanned = OrderedScan.of(rows, ["key"], ["time", "id"]).add(rank=sum_before(F.lit(1))).rows()
-        hot = scanned.withColumn("task", F.spark_partition_id()).where("key = -1")
+        scan = OrderedScan.of(rows, ["key"], ["time", "id"]).add(rank=sum_before(F.lit(1)))
+        hot = scan.rows().withColumn("task", F.spark_partition_id()).where("key = -1")
         per_task = tuples(hot.groupBy("task").agg(F.count("*"), F.max("rank")))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
@@ -91,14 +94,17 @@ def test_only_large_keys_are_salted_and_evenly_so(spark):
 def test_exact_quantiles_pick_the_value_at_the_rounded_up_position(spark, small_pieces):
     rows = [row for row in skewed_rows(4, 2000) if row["value"] is not None]
     wanted = {"low": Fraction(1, 10), "middle": Fraction(1, 2), "high": Fraction(1)}
-    for key, count, *found in tuples(exact_quantiles(frame(spark, ROW, rows), ["key"], "value", wanted)):
+    quantiles = exact_quantiles(frame(spark, ROW, rows), ["key"], "value", wanted)
+    for key, count, *found in tuples(quantiles):
         values = sorted(row["value"] for row in rows if row["key"] == key)
         assert count == len(values)
         assert found == [values[math.ceil(q * count) - 1] for q in wanted.values()]
 
 
 def test_ranges_expand_across_chunks_and_may_be_empty(spark):
-    bounds = spark.createDataFrame([(-7, 30_000), (5, 4), (None, 9), (2, 2)], "first long, last long")
+    bounds = spark.createDataFrame(
+        [(-7, 30_000), (5, 4), (None, 9), (2, 2)], "first long, last long"
+    )
     steps = tuples(expand_range(bounds, "step", F.col("first"), F.col("last"), 3), "first", "step")
     assert steps == [(-7, step) for step in range(-7, 30_001, 3)] + [(2, 2)]
 
@@ -109,7 +115,19 @@ def test_chains_are_numbered_from_their_heads(spark):
     assert found == [(n, n - n % 37, n % 37 + 1) for n in range(75)]
 
 
+def test_short_lived_scratch_is_removed_and_other_scratch_is_kept(spark):
+    kept = materialize(spark.range(3))
+    with short_lived(spark):
+        (brief,) = concurrently(spark, lambda: materialize(kept))
+        paths = brief.inputFiles()
+        assert brief.count() == 3
+    assert paths and not any(map(Files(spark).exists, paths))
+    assert kept.count() == 3
+
+
 def test_scratch_data_goes_to_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     assert work_folder(spark, "test").startswith(shared.rstrip("/"))
-    assert all(shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles())
+    assert all(
+        shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles()
+    )

@@ -72,7 +72,8 @@ def test_daily_quantiles(spark, data):
     truth = exact(
         data,
         """SELECT start_time::DATE, measure, list(value ORDER BY value)
-           FROM (SELECT *, (epoch_us(arrived_at) - epoch_us(start_time)) / 1e6 AS lag_seconds FROM trips)
+           FROM (SELECT *, (epoch_us(arrived_at) - epoch_us(start_time)) / 1e6 AS lag_seconds
+                 FROM trips)
            UNPIVOT (value FOR measure IN (price, distance_km, duration_min, lag_seconds))
            WHERE start_time IS NOT NULL AND isfinite(value) GROUP BY 1, 2""",
         key_length=2,

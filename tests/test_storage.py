@@ -20,7 +20,17 @@ from curbflow.schemas import DRIVER_METRICS
 from curbflow.sources.metric_folders import append_to_folder, read_lines
 from curbflow.sources.tables import SchemaMismatch, read_table
 from curbflow.sources.versioned import VersionedTable
-from tests.support import at, differences, frame, records, run_sql, trips_frame, tuples, write_tables
+from tests.support import (
+    FINITE_MEASURES,
+    at,
+    differences,
+    frame,
+    records,
+    run_sql,
+    trips_frame,
+    tuples,
+    write_tables,
+)
 
 ITEM = schemas.struct_of(key=schemas.TEXT, value=schemas.INT, part=schemas.INT)
 
@@ -95,7 +105,9 @@ def test_of_two_writers_that_start_from_one_version_the_second_fails(spark, tabl
 )
 def test_a_second_run_leaves_the_same_rows(spark, awkward_data, tmp_path, job):
     first, second = (
-        job(spark, awkward_data, output_dir=str(tmp_path)).drop("action").toArrow() for _ in range(2)
+        job(
+            spark, awkward_data, output_dir=str(tmp_path)
+        ).drop("action").toArrow() for _ in range(2)
     )
     assert differences(second, first) == ""
 
@@ -148,7 +160,8 @@ def test_clean_and_failing_trips_are_stored_apart(spark, awkward_data, tmp_path)
         for verdict in ("clean", "quarantine")
     )
     assert len(clean) + len(failing) == run_sql(awkward_data, "FROM trips").num_rows
-    assert not any(row["broken_rules"] for row in clean) and all(row["broken_rules"] for row in failing)
+    assert not any(row["broken_rules"] for row in clean)
+    assert all(row["broken_rules"] for row in failing)
 
 
 def test_a_changed_export_is_refused(spark, tmp_path):
@@ -176,10 +189,9 @@ def test_published_files_ascend_and_decode_to_the_history(spark, any_data, tmp_p
     starts = [trip["start_time"] for trip in trips]
     assert starts == sorted(starts)
 
-    measures = (field.name for field in schemas.TRIP if field.dataType == schemas.DOUBLE)
-    finite = ", ".join(f"if(isfinite({name}), {name}, NULL) AS {name}" for name in measures)
     loaded = f"({expected_sql('history_load')}) WHERE start_time IS NOT NULL"
-    expected = run_sql(any_data, f"SELECT * EXCLUDE (trip_date) REPLACE ({finite}) FROM {loaded}")
+    published = f"SELECT * EXCLUDE (trip_date) REPLACE ({FINITE_MEASURES}) FROM {loaded}"
+    expected = run_sql(any_data, published)
     assert differences(frame(spark, schemas.TRIP, trips), expected) == ""
 
     length = timedelta(minutes=5)
@@ -193,7 +205,11 @@ def test_published_files_ascend_and_decode_to_the_history(spark, any_data, tmp_p
 def test_the_last_slice_counts_even_if_a_trip_only_just_opens_it(spark, tmp_path):
     export = [{"start_time": str(at(clock))} for clock in ("00:01", "00:11")]
     slices = history.history_slices(spark, write_tables(tmp_path, trip_history=export))
-    assert tuples(slices, "slice_start", "trip_count") == [(at("00:01"), 1), (at("00:06"), 0), (at("00:11"), 1)]
+    assert tuples(slices, "slice_start", "trip_count") == [
+        (at("00:01"), 1),
+        (at("00:06"), 0),
+        (at("00:11"), 1),
+    ]
 
 
 def test_the_command_line_publishes_streams_and_looks_up(spark, awkward_data, tmp_path, capsys):

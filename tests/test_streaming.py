@@ -76,7 +76,8 @@ def settings(tmp_path) -> StreamSettings:
 
 
 def run_driver_metrics(spark, inbox, settings) -> StreamJob:
-    return messages.start_trip_metrics(spark, TextFolder(inbox.path), settings, [DRIVER_METRICS]).wait()
+    topic = TextFolder(inbox.path)
+    return messages.start_trip_metrics(spark, topic, settings, [DRIVER_METRICS]).wait()
 
 
 def stored_counts(spark, settings) -> list[tuple]:
@@ -147,9 +148,15 @@ def test_the_stored_lines_and_the_rejected_payloads(spark, inbox, settings):
     inbox.add_lines('{"start_time": "2025-03-03T00:01:00", "price": 2.5}', "ping")
     inbox.add_starts("00:06")
     messages.start_trip_metrics(spark, TextFolder(inbox.path), settings).wait()
-    nulls = {"trip_count": 1, "window_start": "2025-03-03 00:00:00", "window_end": "2025-03-03 00:05:00"}
+    nulls = {
+        "trip_count": 1,
+        "window_start": "2025-03-03 00:00:00",
+        "window_end": "2025-03-03 00:05:00",
+    }
     for table, price in zip(METRIC_TABLES, ("total_revenue", "total_spent", "total_revenue")):
-        text = "".join(path.read_text() for path in Path(settings.folder(table.folder)).glob("part-*"))
+        text = "".join(
+            path.read_text() for path in Path(settings.folder(table.folder)).glob("part-*")
+        )
         assert json.loads(text) == dict.fromkeys(table.columns) | nulls | {price: 2.5}
     aside = spark.read.parquet(f"{settings.folder(messages.DECODED_TRIPS)}/status=rejected")
     assert tuples(aside, "reason", "payload") == [("not_object", "ping")]
@@ -197,15 +204,23 @@ def test_the_clock_closes_windows_while_the_feed_is_idle(spark, inbox, settings)
 
     def emitted() -> list[tuple]:
         folder = settings.folder(messages.CLOCK_SEGMENTS)
-        return tuples(read_folder(spark, folder, SEGMENT_METRICS), "segment", "segment_key", "count")
+        return tuples(
+            read_folder(spark, folder, SEGMENT_METRICS), "segment", "segment_key", "count"
+        )
 
     started = time.time()
     inbox.add_lines(json.dumps(SEGMENT_MESSAGE), json.dumps(SEGMENT_MESSAGE))
     with messages.start_clock_segments(spark, TextFolder(inbox.path), settings):
-        expected = [("driver", "D1", 2), ("passenger", "P1", 2), ("region", "0", 2), ("vehicle", "car", 2)]
+        expected = [
+            ("driver", "D1", 2),
+            ("passenger", "P1", 2),
+            ("region", "0", 2),
+            ("vehicle", "car", 2),
+        ]
         assert eventually(lambda: emitted() == expected)
     stored = read_folder(spark, settings.folder(messages.CLOCK_SEGMENTS), SEGMENT_METRICS)
-    assert all(started <= end <= time.time() for (end,) in tuples(stored.select(F.unix_seconds("window_end"))))
+    ends = tuples(stored.select(F.unix_seconds("window_end")))
+    assert all(started <= end <= time.time() for (end,) in ends)
 
 
 def test_the_clock_job_counts_every_accepted_message_in_five_minute_windows(spark):
@@ -230,7 +245,8 @@ def test_the_clock_job_counts_every_accepted_message_in_five_minute_windows(spar
 def test_state_carries_over_between_restarts(spark, awkward_data, inbox, settings, name, transform):
     for delivery in in_start_order(awkward_data, 4):
         inbox.add_trips(delivery)
-        StreamJob(spark, settings).append_parquet(transform(inbox.trips(spark), settings), name).wait()
+        rows = transform(inbox.trips(spark), settings)
+        StreamJob(spark, settings).append_parquet(rows, name).wait()
     stored = spark.read.parquet(settings.folder(name))
     assert differences(stored, run_sql(awkward_data, expected_sql(name))) == ""
 
@@ -243,7 +259,9 @@ def test_redeliveries_are_remembered_only_within_the_allowance(spark, inbox, set
     assert sum(batch.stateOperators[0].numRowsRemoved for batch in batches) == 9
 
 
-def test_next_pickups_do_not_depend_on_batches_or_crashes(spark, small_pieces, awkward_data, inbox, settings):
+def test_next_pickups_do_not_depend_on_batches_or_crashes(
+    spark, small_pieces, awkward_data, inbox, settings
+):
     for delivery in in_start_order(awkward_data, 4):
         inbox.add_trips(delivery)
         next_pickups.start_next_pickups(inbox.trips(spark), settings).wait()
@@ -262,7 +280,8 @@ def test_driver_totals_do_not_count_a_repeated_batch_twice(spark, awkward_data,
 
 
 def test_fare_check_without_broadcast(spark, awkward_data, settings):
-    trips, history = stream_table(spark, awkward_data, "trips"), read_table(spark, awkward_data, "trip_history")
+    trips = stream_table(spark, awkward_data, "trips")
+    history = read_table(spark, awkward_data, "trip_history")
     alerts = trip_streams.overcharges(trips, history, max_broadcast_routes=0)
     StreamJob(spark, settings).append_parquet(alerts, "alerts").wait()
     expected = run_sql(awkward_data, expected_sql("stream_fare_check"))
