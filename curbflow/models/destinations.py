@@ -40,7 +40,7 @@ def suggest(history: DataFrame, pickups: DataFrame) -> DataFrame:
     visits = habits.select("passenger_id", ends.alias("place"), "trips")
     city, by_origin, by_passenger, by_habit, contexts = concurrently(
         spark,
-        lambda: materialize(_shares(habits, [], 0.0, "city")),
+        lambda: materialize(_city_shares(habits)),
         lambda: materialize(_shares(habits, ["origin"], _ORIGIN_PRIOR, "from_origin")),
         lambda: materialize(_shares(visits, ["passenger_id"], _PLACE_PRIOR, "known")),
         lambda: materialize(_shares(habits, list(_CONTEXT), _HABIT_PRIOR, "habit")),
@@ -77,12 +77,15 @@ def suggest(history: DataFrame, pickups: DataFrame) -> DataFrame:
     return spread_join(pickups, choices, _CONTEXT, "left")
 
 
+def _city_shares(trips: DataFrame) -> DataFrame:
+    """Each place's share of all trips, as `city`."""
+    share = F.sum("trips") / trips.agg(F.sum("trips")).scalar()
+    return trips.groupBy("place").agg(share.alias("city"))
+
+
 def _shares(trips: DataFrame, given: list[str], prior: float, name: str) -> DataFrame:
     """Each place's share of the trips that agree in the `given` columns."""
     counts = trips.groupBy(*given, "place").agg(F.sum("trips").alias("trips"))
-    if not given:
-        total = trips.agg(F.sum("trips")).scalar()
-        return counts.select("place", (F.col("trips") / total).alias(name))
     totals = trips.groupBy(*given).agg(F.sum("trips").alias("total"))
     share = F.col("trips") / (F.col("total") + prior)
     return counts.join(totals, given).select(*given, "place", share.alias(name))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from curbflow.operators.frames import union_all
 from curbflow.operators.skew import spread_join
-from curbflow.session import materialize
+from curbflow.session import materialize, shuffle_partitions
 
 _RANK_STEPS_PER_WRITE = 8
 _PATH_STEPS_PER_WRITE = 4
@@ -27,61 +27,74 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.select(F.inline(ends), *edges.drop("src", "dst").columns)
 
 
-def degrees(edges: DataFrame) -> DataFrame:
-    """Per `node`, the weight of the edges that leave it and of those that enter it."""
-    leaving = edges.select(F.col("src").alias("node"), F.col("weight").alias("out_weight"))
-    entering = edges.select(F.col("dst").alias("node"), F.col("weight").alias("in_weight"))
-    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("out_weight", "in_weight"))
-    return union_all([leaving, entering]).groupBy("node").agg(*sums)
-
-
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
-    """`degrees` with each node's weighted PageRank as `score`. The errors add up to `tolerance`.
+    """Per `node`: `out_weight`, `in_weight` and its weighted PageRank, `score`.
 
-    Random jumps pass through one extra node, the null hub. A step is then a single join and sum,
-    with no total over all nodes to wait for. The hub keeps half of what it holds, or a graph
-    full of dead ends would swing back and forth.
+    Random jumps pass through one extra node, the null hub, so a step is a single join and sum
+    with no total to wait for. Loops would make that converge slowly. The walk therefore leaves
+    them out, and each visit to a node is weighted afterwards by how long the walker stays there.
     """
-    nodes = materialize(degrees(edges))
+    nodes = materialize(_with_leaving_chance(edges, damping))
     size = max(nodes.count(), 1)
-    node, hub = F.col("node"), F.lit(None).cast(nodes.schema["node"].dataType)
+    node, leaves = F.col("node"), F.col("leaves")
+    hub = F.lit(None).cast(nodes.schema["node"].dataType)
+    just_the_hub = edges.sparkSession.range(1)
+    follows = damping * F.col("weight") / F.col("out_weight")
     jumps = F.when(F.col("out_weight") > 0, 1 - damping).otherwise(1.0)
     moves = materialize(
-        edges.join(nodes, F.col("src") == node)
-        .select("src", "dst", (damping * F.col("weight") / F.col("out_weight")).alias("chance"))
-        .union(nodes.select(node, hub, jumps))
+        edges.where(F.col("src") != F.col("dst"))
+        .join(nodes, F.col("src") == node)
+        .select("src", "dst", (follows / leaves).alias("chance"))
+        .union(nodes.select(node, hub, jumps / leaves))
+        # The hub holds half back, or a graph full of dead ends would swing back and forth.
         .union(nodes.select(hub, node, F.lit(0.5 / size)))
-        .union(edges.sparkSession.range(1).select(hub, hub, F.lit(0.5)))
+        .union(just_the_hub.select(hub, hub, F.lit(0.5)))
+    )
+    start = nodes.select(node, (leaves / size).alias("mass"))
+    start = start.union(just_the_hub.select(hub, F.lit(2 * (1 - damping))))
+    visits = _settle(moves, start, tolerance)
+    stays = nodes.join(visits, "node").withColumn("stay", F.col("mass") / leaves)
+    (total,) = stays.agg(F.sum("stay")).first()
+    return stays.select(node, "out_weight", "in_weight", (F.col("stay") / total).alias("score"))
+
+
+def _with_leaving_chance(edges: DataFrame, damping: float) -> DataFrame:
+    """Each `node` with its weights out and in, and the chance that a step `leaves` its loop."""
+    weight = F.col("weight")
+    looping = F.when(F.col("src") == F.col("dst"), weight)
+    ends = [
+        edges.select(F.col("src").alias("node"), weight.alias("out"), looping.alias("loop")),
+        edges.select(F.col("dst").alias("node"), weight.alias("in")),
+    ]
+    return union_all(ends).groupBy("node").agg(
+        F.coalesce(F.sum("out"), F.lit(0)).alias("out_weight"),
+        F.coalesce(F.sum("in"), F.lit(0)).alias("in_weight"),
+        F.coalesce(1 - damping * F.sum("loop") / F.sum("out"), F.lit(1.0)).alias("leaves"),
     )
-    mass = nodes.select(node, F.lit(1.0 / size).alias("mass"))
-    mass = mass.union(edges.sparkSession.range(1).select(hub, F.lit(2 * (1 - damping))))
 
+
+def _settle(moves: DataFrame, mass: DataFrame, tolerance: float) -> DataFrame:
+    """Move each node's `mass` along the chances until less than `tolerance` has yet to move."""
     last_change = None
     while True:
         before = mass
         for _ in range(_RANK_STEPS_PER_WRITE):
             mass = (
-                moves.join(mass, F.col("src").eqNullSafe(node))
+                moves.join(mass, F.col("src").eqNullSafe(F.col("node")))
                 .groupBy(F.col("dst").alias("node"))
                 .agg(F.sum(F.col("chance") * F.col("mass")).alias("mass"))
             )
         mass = materialize(mass)
-        change, total = _compare_masses(before, mass)
-        # The changes shrink geometrically, so the last two tell how much change is still to come.
+        signed = mass.union(before.select("node", -F.col("mass")))
+        moved = signed.groupBy("node").agg(F.abs(F.sum("mass")).alias("moved"))
+        (change,) = moved.agg(F.sum("moved")).first()
+        # The changes shrink geometrically, so the last two tell how much is still to come.
         shrink = min(change / last_change, 0.9) if last_change else 0.9
-        if not total or change * shrink / (1 - shrink) < tolerance * total:
-            return nodes.join(mass, "node").withColumn("score", F.col("mass") / total).drop("mass")
+        if not change or change * shrink / (1 - shrink) < tolerance:
+            return mass
         last_change = change
 
 
-def _compare_masses(before: DataFrame, after: DataFrame) -> tuple[float, float | None]:
-    """How much mass has moved, and how much of it now lies outside the hub."""
-    both = union_all([after, before.withColumnRenamed("mass", "earlier")])
-    per_node = both.groupBy("node").agg(F.sum("mass"), F.sum("earlier")).toDF("node", "now", "then")
-    outside = F.when(F.col("node").isNotNull(), F.col("now"))
-    return tuple(per_node.agg(F.sum(F.abs(F.col("now") - F.col("then"))), F.sum(outside)).first())
-
-
 def shortest_paths(edges: DataFrame) -> DataFrame:
     """The least total `weight` from each `src` to each other node that it can reach.
 
@@ -91,10 +104,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     stays = edges.select("src").distinct().select("src", F.col("src").alias("dst"), F.lit(0.0))
     hops = materialize(edges.select("src", "dst", "weight").union(stays).toDF("via", "to", "hop"))
     paths = edges.select("src", "dst", "weight", F.lit(True).alias("improved"))
-    partitions = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     while True:
         # Extending paths multiplies them, so even a small table is spread over all partitions.
-        paths = paths.repartition(partitions, "src")
+        paths = paths.repartition(shuffle_partitions(edges.sparkSession), "src")
         for _ in range(_PATH_STEPS_PER_WRITE):
             end = F.coalesce("to", "dst")
             best = F.min(F.col("weight") + F.coalesce("hop", F.lit(0.0)))

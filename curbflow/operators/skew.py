@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.frames import join_on
+from curbflow.session import shuffle_partitions
 
 # A key with fewer rows than this setting is never split.
 MIN_PIECE_ROWS = "spark.curbflow.minPieceRows"
@@ -35,10 +36,9 @@ def sample_pieces(rows: DataFrame) -> list[tuple]:
 
     It is empty if the whole table fits one task.
     """
-    settings = rows.sparkSession.conf
-    partitions = int(settings.get("spark.sql.shuffle.partitions"))
-    pieces = min(partitions * _PIECES_PER_PARTITION, _MAX_PIECES)
-    smallest = int(settings.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS)))
+    spark = rows.sparkSession
+    pieces = min(shuffle_partitions(spark) * _PIECES_PER_PARTITION, _MAX_PIECES)
+    smallest = int(spark.conf.get(MIN_PIECE_ROWS, str(_DEFAULT_MIN_PIECE_ROWS)))
     count = rows.count()
     if count <= smallest:
         return []

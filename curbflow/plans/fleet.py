@@ -25,7 +25,7 @@ from curbflow.operators.graphs import chain_heads
 from curbflow.operators.ordered import OrderedScan, sum_before
 from curbflow.plans.trips import current_trips
 from curbflow.schemas import ROUTE
-from curbflow.session import materialize
+from curbflow.session import materialize, shuffle_partitions
 
 # With 1,440 minutes a day, this bounds what one task gets. A larger map is planned on a grid.
 MAX_PLACES = 1024
@@ -167,7 +167,7 @@ def _solve_days(cells: DataFrame, pace: float, margin_km: float) -> DataFrame:
         return flows.drop(columns=list(sides)).assign(trip_date=day["trip_date"].iloc[0])
 
     # Days are few and heavy, so they are kept from being merged into one small partition.
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(cells.sparkSession)
     by_day = cells.repartitionById(partitions, F.unix_date("trip_date"))
     return by_day.groupBy(F.unix_date("trip_date")).applyInPandas(solve, _FLOWS)
 

@@ -18,6 +18,7 @@ from curbflow.sources.files import Files
 T = TypeVar("T")
 
 SHARED_FOLDER = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Optional, and only settable as a session is built. Recording where in Python each column was
 # made takes a dozen calls into the JVM per operator, which adds up for the message decoders.
@@ -41,14 +42,21 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that the library relies on. Every reader in `sources` calls this."""
     for name, value in _REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    if _is_local(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        # On one machine Spark's default of 200 only slows streams and loops down.
+        spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path under the folder that all machines of the cluster share."""
     shared = spark.conf.get(SHARED_FOLDER, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if not _is_local(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER} to a folder that every executor can reach.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="curbflow-"))
         shared = spark.sparkContext.getCheckpointDir()
@@ -95,3 +103,7 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
         inheriting = inheritable_thread_target(spark)
         running = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

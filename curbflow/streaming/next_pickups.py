@@ -100,8 +100,8 @@ def _settle(
 
     # Events before the horizon are settled and forgotten. The newest pickup is always carried,
     # so the carried events also tell where the horizon was before this batch.
-    pickup_time = F.when(is_pickup, time - patience - lateness)
-    horizons = F.max(pickup_time), F.max(F.when(F.col("carried"), pickup_time))
+    horizon_of_pickup = F.when(is_pickup, time - patience - lateness)
+    horizons = F.max(horizon_of_pickup), F.max(F.when(F.col("carried"), horizon_of_pickup))
     horizon, earlier_horizon = scan.rows().agg(*horizons).first()
     too_late = F.coalesce(~is_pickup & (time < earlier_horizon), F.lit(False))
     late = 0 if earlier_horizon is None else scan.rows().where(too_late).count()

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from curbflow.functions.times import LATENESS, WINDOW, duration_text
-from curbflow.session import configure, short_lived
+from curbflow.session import SHUFFLE_PARTITIONS, configure, short_lived
 from curbflow.sources.files import Files
 from curbflow.sources.metric_folders import WRITE_OPTIONS
 
@@ -30,9 +30,9 @@ _PLAIN_FILE_DEFAULTS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _MINUTELY = "60 seconds"
-_POLL_SECONDS = 0.02
+_POLL_SECONDS = 0.05
+_LIVE_POLL_SECONDS = 1.0
 _GRACE_SECONDS = 5.0
 
 
@@ -131,7 +131,7 @@ class StreamJob:
                         query.awaitTermination()
                 if not running or until():
                     return self
-                time.sleep(_POLL_SECONDS)
+                time.sleep(_LIVE_POLL_SECONDS if self.settings.live else _POLL_SECONDS)
         except BaseException:
             self.stop()
             raise
@@ -167,12 +167,9 @@ class StreamJob:
         defaults = dict(_STATE_DEFAULTS)
         if Files(self.spark).qualified(checkpoint).startswith("file:"):
             defaults |= _PLAIN_FILE_DEFAULTS
-        context = self.spark.sparkContext
-        if context.master.startswith("local"):
-            defaults[_PARTITIONS] = str(context.defaultParallelism)
         chosen = {k: v for k, v in defaults.items() if self.spark.conf.get(k, None) is None}
         if self.settings.state_partitions:
-            chosen[_PARTITIONS] = str(self.settings.state_partitions)
+            chosen[SHUFFLE_PARTITIONS] = str(self.settings.state_partitions)
         # Sessions of one key are merged in each task first, so a shared account shuffles little.
         chosen["spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"] = "true"
         return chosen

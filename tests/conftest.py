@@ -10,6 +10,9 @@ from curbflow.session import SHARED_FOLDER, STARTUP_SETTINGS, configure
 from tests.awkward import awkward_tables
 from tests.support import sample_data, write_tables
 
+# Test queries are over before the optimizing compiler pays off, and it doubles their CPU time.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -18,6 +21,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         .config("spark.sql.shuffle.partitions", "8")
         .config(map=STARTUP_SETTINGS)
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
