@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import finite
 from curbflow.operators.frames import join_on
+from curbflow.operators.skew import spread_join
 from curbflow.plans.trips import current_trips
 from curbflow.schemas import DEFAULT_VEHICLE, ROUTE
 from curbflow.session import concurrently, materialize
@@ -74,12 +75,12 @@ def score(described: DataFrame, norms: Norms) -> DataFrame:
     """Per trip: `score`, the aspect that adds most to it, and each aspect's surprise."""
     rows, surprises = described, {}
     for name, context in _MEASURED.items():
-        rows = join_on(rows, norms.tables[name], context, "left")
+        rows = spread_join(rows, norms.tables[name], context, "left")
         deviation = (F.col(name) - F.col(f"{name}_centre")) / F.col(f"{name}_sigma")
         surprise = (_DEGREES_OF_FREEDOM + 1) / 2 * F.log1p(deviation**2 / _DEGREES_OF_FREEDOM)
         surprises[name] = F.coalesce(surprise, F.lit(_UNUSABLE_SURPRISE))
     for name, choice in _CHOSEN.items():
-        rows = join_on(rows, norms.tables[name], ["start_location_id", choice], "left")
+        rows = spread_join(rows, norms.tables[name], ["start_location_id", choice], "left")
         surprises[name] = F.coalesce(f"{name}_rarity", F.lit(_UNUSABLE_SURPRISE))
     rows = rows.select("trip_id", *(value.alias(f"{n}_surprise") for n, value in surprises.items()))
     parts = {name: F.col(f"{name}_surprise") for name in surprises}

@@ -74,7 +74,7 @@ def suggest(history: DataFrame, pickups: DataFrame) -> DataFrame:
             for rank in range(1, CHOICES + 1)
         )
     )
-    return spread_join(pickups, choices, _CONTEXT, "left")
+    return spread_join(pickups, materialize(choices), _CONTEXT, "left")
 
 
 def _city_shares(trips: DataFrame) -> DataFrame:

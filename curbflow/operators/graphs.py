@@ -150,9 +150,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = renamings.pop()
     for names in reversed(renamings):
         onward = components.toDF("component", "_final")
-        components = spread_join(names, onward, ["component"], "left").select(
-            "node", F.coalesce("_final", "component").alias("component")
-        )
+        chained = spread_join(names, onward, ["component"], "left")
+        final = F.coalesce("_final", "component").alias("component")
+        components = materialize(chained.select("node", final))
     return components
 
 

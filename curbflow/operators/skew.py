@@ -20,6 +20,11 @@ from curbflow.session import shuffle_partitions
 MIN_PIECE_ROWS = "spark.curbflow.minPieceRows"
 _DEFAULT_MIN_PIECE_ROWS = 20_000
 
+# A table is only broadcast if it takes no more than this setting once it is unpacked.
+MAX_BROADCAST_BYTES = "spark.curbflow.maxBroadcastBytes"
+_DEFAULT_MAX_BROADCAST_BYTES = 32 * 2**20
+_BYTES_PER_FIELD = 16
+
 # Together these bound the sample at about 260,000 short rows, however large the table is.
 SAMPLES_PER_PIECE = 32
 _MAX_PIECES = 8192
@@ -31,6 +36,17 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure a table of numbers, times and text, and tell whether every executor can hold it.
+
+    Spark goes by the size on disk, where millions of similar rows can look tiny.
+    """
+    limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    texts = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    count, *text_bytes = rows.agg(F.count("*"), *texts).first()
+    return count * len(rows.columns) * _BYTES_PER_FIELD + sum(filter(None, text_bytes)) <= limit
+
+
 def sample_pieces(rows: DataFrame) -> list[tuple]:
     """A sample in which `SAMPLES_PER_PIECE` rows stand for one task's worth of rows.
 
@@ -79,14 +95,16 @@ def spread_join(
     *,
     many_to_many: bool = False,
 ) -> DataFrame:
-    """`join_on`, with the large keys of `left` salted over several tasks.
+    """`join_on` for a `left` side in which one key may be huge. `how` is inner, left, semi or anti.
 
-    `how` is inner, left, semi or anti. With `many_to_many`, an inner join salts the large keys
-    of `right` as well. Each salted side is counted and sampled first, so it should be cheap to
-    read: a table scan or the result of `materialize`.
+    A small `right` is broadcast. Otherwise the large keys of `left` are salted over several
+    tasks, and in a `many_to_many` inner join those of `right` as well. The sides are measured
+    first, so they should be cheap to read: table scans, or results of `materialize`.
     """
     if many_to_many and how != "inner":
         raise ValueError("Only an inner join can salt both sides.")
+    if fits_broadcast(right):
+        return join_on(left, F.broadcast(right), keys, how)
     left_pieces = pieces_per_key(left, keys)
     right_pieces = pieces_per_key(right, keys) if many_to_many else None
     salts = []
@@ -96,4 +114,4 @@ def spread_join(
     if right_pieces is not None:
         right, left = salt_pair(right, left, right_pieces, "_right_salt")
         salts.append("_right_salt")
-    return join_on(left, right, [*keys, *salts], how).drop(*salts)
+    return join_on(left, right.hint("merge"), [*keys, *salts], how).drop(*salts)

@@ -103,7 +103,7 @@ def corrections(trips: DataFrame, table: MetricTable, lateness: int = LATENESS)
     cell = [*table.keys, "_window"]
     rows = trips.withColumn("_window", window_of("start_time")).dropna(subset="start_time")
     rows = rows.select(*cell, "arrived_at", *METRIC_INPUTS)
-    touched = rows.where(arrived_late(lateness)).select(*cell).distinct()
+    touched = materialize(rows.where(arrived_late(lateness)).select(*cell).distinct())
     affected = spread_join(rows, touched, cell, "semi")
     return window_metrics(affected, table, old_trip_count=F.count_if(~arrived_late(lateness)))
 

@@ -75,7 +75,7 @@ def rings(trips: DataFrame, min_trips: int = 3, one_in: int = 5) -> DataFrame:
         .groupBy("driver_id", "passenger_id")
         .agg(F.count("*").alias("together"))
     )
-    rides = pairs.groupBy("passenger_id").agg(F.sum("together").alias("rides"))
+    rides = materialize(pairs.groupBy("passenger_id").agg(F.sum("together").alias("rides")))
     regulars = materialize(
         spread_join(pairs.where(F.col("together") >= min_trips), rides, ["passenger_id"])
         .where(F.col("together") * one_in >= F.col("rides"))
@@ -98,7 +98,7 @@ def rings(trips: DataFrame, min_trips: int = 3, one_in: int = 5) -> DataFrame:
         F.count_if(is_driver).alias("ring_drivers"),
         F.count_if(~is_driver).alias("ring_passengers"),
     )
-    return spread_join(placed, summaries, ["component"]).drop("component")
+    return spread_join(placed, materialize(summaries), ["component"]).drop("component")
 
 
 def _route_counts(trips: DataFrame) -> DataFrame:

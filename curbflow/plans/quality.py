@@ -11,6 +11,7 @@ from curbflow.operators.frames import all_present
 from curbflow.operators.skew import spread_join
 from curbflow.plans.trips import ARRIVAL_ORDER
 from curbflow.schemas import ROUTE
+from curbflow.session import materialize
 
 RULES = (
     "missing_id",
@@ -33,7 +34,7 @@ def check_trips(trips: DataFrame, locations: DataFrame) -> DataFrame:
         .where(F.col("deliveries") > 1)
         .select("trip_id", F.col("first.offset_id").alias("_first_offset"))
     )
-    rows = spread_join(trips, first_deliveries, ["trip_id"], "left")
+    rows = spread_join(trips, materialize(first_deliveries), ["trip_id"], "left")
     for key in ROUTE:
         listed = locations.select(F.col("location_id").alias(f"_listed_{key}"))
         rows = rows.join(listed, F.col(key) == F.col(f"_listed_{key}"), "left")

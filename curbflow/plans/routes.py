@@ -36,8 +36,9 @@ def busiest(trips: DataFrame, limit: int = 5) -> DataFrame:
     leaders = materialize(top_per_group(hourly, ["hour"], [standing], limit))
     before = hourly.select((F.col("hour") + HOUR).alias("hour"), *ROUTE, standing.alias("then"))
     returning = leaders.join(before, ["hour", *ROUTE]).select("hour", "position", "then")
+    rivals = before.select("hour", F.col("then").alias("rival"))
     previous = (
-        spread_join(before.select("hour", F.col("then").alias("rival")), returning, ["hour"])
+        spread_join(rivals, materialize(returning), ["hour"])
         .where(F.col("rival") <= F.col("then"))
         .groupBy("hour", "position")
         .agg(F.count("*").cast("int").alias("previous_position"))
@@ -77,13 +78,13 @@ def fare_outliers(trips: DataFrame, threshold: int = 10, min_trips: int = 5) ->
         .dropna()
     )
     medians = exact_quantiles(fares, ROUTE, "fare", {"median": MEDIAN})
-    medians = medians.where(F.col("value_count") >= min_trips).drop("value_count")
+    medians = materialize(medians.where(F.col("value_count") >= min_trips).drop("value_count"))
     deviations = materialize(
         spread_join(fares, medians, ROUTE).withColumn("off", F.abs(F.col("fare") - F.col("median")))
     )
     spreads = exact_quantiles(deviations, ROUTE, "off", {"spread": MEDIAN})
     return (
-        spread_join(deviations, spreads.where(F.col("spread") > 0), ROUTE)
+        spread_join(deviations, materialize(spreads.where(F.col("spread") > 0)), ROUTE)
         .where(F.col("off") > threshold * F.col("spread"))
         .select(
             "trip_id",

@@ -20,14 +20,12 @@ from curbflow.functions.amounts import (
 )
 from curbflow.functions.times import HOUR, MINUTE, duration_text
 from curbflow.operators.frames import all_present
-from curbflow.operators.skew import salt_pair
+from curbflow.operators.skew import fits_broadcast, salt_pair
 from curbflow.plans.metrics import window_bounds
 from curbflow.schemas import ROUTE
 from curbflow.session import materialize
 from curbflow.streaming.runtime import StreamSettings
 
-# Rows of four numbers each, so about 100 MB at most.
-MAX_BROADCAST_ROUTES = 2_000_000
 _SALTS_PER_ROUTE = 64
 
 
@@ -140,12 +138,7 @@ def surge_episodes(
     )
 
 
-def overcharges(
-    trips: DataFrame,
-    history: DataFrame,
-    factor: float = 2.0,
-    max_broadcast_routes: int = MAX_BROADCAST_ROUTES,
-) -> DataFrame:
+def overcharges(trips: DataFrame, history: DataFrame, factor: float = 2.0) -> DataFrame:
     """Streaming trips that cost over `factor` times their route's mean price in the history."""
     # Stored once, or every batch would read the history again.
     usual = materialize(
@@ -154,11 +147,11 @@ def overcharges(
         .agg(sum_millionths("price").alias("paid"), F.count("*").alias("history_trips"))
     )
     trips = trips.select("offset_id", "trip_id", "driver_id", "price", *ROUTE)
-    if usual.count() <= max_broadcast_routes:
+    if fits_broadcast(usual):
         joined = trips.join(F.broadcast(usual), list(ROUTE))
     else:
         trips, usual = salt_pair(trips, usual, F.lit(_SALTS_PER_ROUTE), "_salt")
-        joined = trips.join(usual, [*ROUTE, "_salt"])
+        joined = trips.join(usual.hint("merge"), [*ROUTE, "_salt"])
     scaled = millionths("price") * F.col("history_trips")
     return joined.where(scaled > factor * F.col("paid")).select(
         "offset_id",

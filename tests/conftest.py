@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from curbflow.operators.skew import MIN_PIECE_ROWS
+from curbflow.operators.skew import MAX_BROADCAST_BYTES, MIN_PIECE_ROWS
 from curbflow.session import SHARED_FOLDER, STARTUP_SETTINGS, configure
 from tests.awkward import awkward_tables
 from tests.support import sample_data, write_tables
@@ -37,8 +37,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def small_pieces(spark: SparkSession) -> Iterator[None]:
     """Treat a few rows as a task's worth, so that small tables take the paths meant for skew."""
     spark.conf.set(MIN_PIECE_ROWS, "4")
+    spark.conf.set(MAX_BROADCAST_BYTES, "0")
     yield
     spark.conf.unset(MIN_PIECE_ROWS)
+    spark.conf.unset(MAX_BROADCAST_BYTES)
 
 
 @pytest.fixture(scope="session")

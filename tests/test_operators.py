@@ -15,7 +15,7 @@ from curbflow.operators.frames import expand_range, join_on
 from curbflow.operators.graphs import chain_heads
 from curbflow.operators.ordered import OrderedScan, max_before, min_after, sum_before, sum_overall
 from curbflow.operators.quantiles import exact_quantiles
-from curbflow.operators.skew import pieces_per_key, salt_pair, spread_join
+from curbflow.operators.skew import fits_broadcast, pieces_per_key, salt_pair, spread_join
 from curbflow.session import SHARED_FOLDER, concurrently, materialize, short_lived, work_folder
 from curbflow.sources.files import Files
 from tests.support import differences, frame, tuples
@@ -83,6 +83,15 @@ def test_a_spread_join_equals_a_plain_join(spark, small_pieces, how):
     assert differences(joined, join_on(left, right, ["key"], how)) == ""
 
 
+def test_a_table_that_is_only_small_on_disk_is_not_broadcast(spark, capsys):
+    few = materialize(spark.range(10).select(F.lit("key").alias("key")))
+    copies = materialize(spark.range(3_000_000).select(F.lit("key").alias("key")))
+    long_text = materialize(spark.range(400).select(F.repeat(F.lit("x"), 100_000).alias("key")))
+    assert [fits_broadcast(rows) for rows in (few, copies, long_text)] == [True, False, False]
+    spread_join(few, copies, ["key"]).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_only_large_keys_are_salted_and_evenly_so(spark):
     rows = spark.range(600_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 5000))
     salted, _ = salt_pair(rows, rows, pieces_per_key(rows, ["key"]), "salt")
