@@ -23,7 +23,13 @@ _TRIP_HOURS = [
     datetime(2025, 3, 16, 8),
 ]
 _HISTORY_HOURS = [datetime(2025, 2, 28, 0), datetime(2025, 3, 1, 5, 30), datetime(2025, 3, 3, 23)]
-_STORED_HOURS = [datetime(2025, 2, 26, 5, 30), datetime(2025, 2, 27, 23), datetime(2025, 2, 28, 7)]
+_STORED_HOURS = [
+    datetime(2025, 2, 26, 5, 30),
+    datetime(2025, 2, 27, 5, 30),
+    datetime(2025, 2, 27, 20),
+    datetime(2025, 2, 27, 23),
+    datetime(2025, 2, 28, 7),
+]
 
 
 def awkward_tables(seed: int = 11) -> dict[str, list[dict]]:
