@@ -37,13 +37,14 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure a table of numbers, times and text, and tell whether every executor can hold it.
+    """Measure a table, and tell whether every executor can hold it.
 
     Spark goes by the size on disk, where millions of similar rows can look tiny.
     """
     limit = int(rows.sparkSession.conf.get(MAX_BROADCAST_BYTES, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-    texts = [F.sum(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    count, *text_bytes = rows.agg(F.count("*"), *texts).first()
+    texts = [F.col(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    texts += [F.to_json(name) for name, kind in rows.dtypes if kind.endswith(">")]
+    count, *text_bytes = rows.agg(F.count("*"), *(F.sum(F.octet_length(x)) for x in texts)).first()
     return count * len(rows.columns) * _BYTES_PER_FIELD + sum(filter(None, text_bytes)) <= limit
 
 

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import io
 import tempfile
 import uuid
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.sources.files import Files
@@ -36,6 +40,8 @@ _REQUIRED_SETTINGS = {
 }
 
 _short_lived_copies: ContextVar[list[str] | None] = ContextVar("short_lived_copies", default=None)
+_copy_paths: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_contexts_with_library: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -68,20 +74,46 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return chosen.rstrip("/") if chosen else work_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors, and gives the planner the
-    table's true size. The copy lasts until the application or an enclosing `short_lived` ends.
+    table's true size. The copy lasts until it is released, or until the application or an
+    enclosing `short_lived` ends.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "scratch")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     if (copies := _short_lived_copies.get()) is None:
         Files(spark).remove_scratch_at_exit(path)
     else:
         copies.append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    copy = spark.read.schema(rows.schema).parquet(path)
+    _copy_paths[copy] = path
+    return copy
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove results of `materialize` that nothing will read again. Other frames are ignored."""
+    for frame in frames:
+        if path := _copy_paths.pop(frame, None):
+            Files(frame.sparkSession).remove_scratch(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, whether or not it is installed."""
+    if spark.sparkContext in _contexts_with_library:
+        return
+    package, archive = Path(__file__).parent, io.BytesIO()
+    if package.is_dir():  # Otherwise it was itself submitted as an archive.
+        with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zipped:
+            for source in package.rglob("*.py"):
+                zipped.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        files, path = Files(spark), f"{work_folder(spark, 'library')}.zip"
+        files.create_bytes(path, archive.getvalue())
+        files.remove_scratch_at_exit(path)
+        spark.sparkContext.addPyFile(files.qualified(path))
+    _contexts_with_library.add(spark.sparkContext)
 
 
 @contextmanager

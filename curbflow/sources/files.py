@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,22 +47,30 @@ class Files:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        self.create_bytes(path, text.encode())
+
+    def create_bytes(self, path: str, content: bytes) -> None:
         """Create a small file that appears whole or not at all, and never replaces another."""
-        draft = _draft_of(path)
-        system, location = self._locate(draft)
-        stream = system.create(location, False)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
-        self._publish(draft, path)
+        with self.drafting(path) as draft:
+            system, location = self._locate(draft)
+            stream = system.create(location, False)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
 
     def create_table(self, path: str, rows: DataFrame) -> None:
         """Write a Parquet folder that appears whole or not at all, unless it is there already."""
         if not self.exists(path):
-            draft = _draft_of(path)
-            rows.write.parquet(draft)
-            self._publish(draft, path)
+            with self.drafting(path) as draft:
+                rows.write.parquet(draft)
+
+    @contextmanager
+    def drafting(self, path: str) -> Iterator[str]:
+        """Give a place to write to, which becomes `path` if the block ends without an error."""
+        draft = _draft_of(path)
+        yield draft
+        self._publish(draft, path)
 
     def remove_scratch(self, own_copy: str) -> None:
         """Remove a scratch folder that this application wrote itself."""
