@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 _MAX_SLICE_ROWS = 8192
 
@@ -64,3 +65,31 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
             starts = run_starts(offsets[:-1] // share, np.arange(batch.num_rows) // _MAX_SLICE_ROWS)
             for start, end in zip(starts, [*starts[1:], batch.num_rows]):
                 yield batch.slice(start, end - start)
+
+
+def squeeze(values: np.ndarray) -> list[bytes]:
+    """Whole numbers as compressed planes: all lowest bytes, all second bytes, and so on.
+
+    Each plane has statistics of its own, so this takes about half of what Spark's shuffle codec
+    needs for the same numbers.
+    """
+    values = np.ascontiguousarray(values, "<i8")
+    width = max(-(-int(values.view("<u8").max(initial=0)).bit_length() // 8), 1)
+    planes = values.view(np.uint8).reshape(-1, 8)
+    return [zstandard.compress(planes[:, at].tobytes(), 1) for at in range(width)]
+
+
+def unsqueeze(planes: Sequence[bytes]) -> np.ndarray:
+    unpacked = [np.frombuffer(zstandard.decompress(plane), np.uint8) for plane in planes]
+    values = np.zeros((len(unpacked[0]), 8), np.uint8)
+    for at, plane in enumerate(unpacked):
+        values[:, at] = plane
+    return values.view("<i8").ravel()
+
+
+def squeeze_sorted(ascending: np.ndarray) -> list[bytes]:
+    return squeeze(np.diff(ascending, prepend=0))
+
+
+def unsqueeze_sorted(planes: Sequence[bytes]) -> np.ndarray:
+    return np.cumsum(unsqueeze(planes))

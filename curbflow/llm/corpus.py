@@ -18,9 +18,6 @@ SCHEMAS = {
     "embeddings": "vec_id long, embedding array<float>, label int",
 }
 
-# A word is a run of anything but ASCII white space.
-SPACES = r"[\x20\x09-\x0D]+"
-
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]

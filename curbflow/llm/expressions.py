@@ -21,11 +21,21 @@ def indices(count: Column) -> Column:
 
 
 def running_sums(numbers: Column) -> Column:
-    """Each element plus all before it. Doubling the reach takes n log n steps, not n squared."""
+    """Each element plus all before it."""
+    return _running(numbers, lambda own, earlier: own + F.coalesce(earlier, F.lit(0)))
 
-    def doubled(sums: Column, level: Column) -> Column:
+
+def running_maxima(numbers: Column) -> Column:
+    """The greatest of each element and all before it."""
+    return _running(numbers, F.greatest)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Doubling the reach takes n log n steps, where growing an array would take n squared."""
+
+    def doubled(sofar: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(sums, lambda own, at: own + F.coalesce(F.get(sums, at - reach), F.lit(0)))
+        return F.transform(sofar, lambda own, at: combine(own, F.get(sofar, at - reach)))
 
     def levels(values: Column) -> Column:
         return indices(F.ceil(F.log2(F.size(values) + 1)).cast("int"))

@@ -2,18 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm import packing, simhash, token_files
+from curbflow.llm import mixing, packing, quality, secret_scan, simhash, token_files
 from curbflow.llm.corpus import read_corpus_table
+from curbflow.llm.neighbours import PermutationIndex
+from curbflow.llm.pitman_yor import PitmanYor
 from curbflow.llm.tokens import tokenize, tokenizer_path
+from curbflow.llm.url_filter import Rule, filter_urls
 from curbflow.session import output_folder
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 STORAGE_TOKENIZER, STORAGE_END_ID = "word_bpe_49k.json", 2
 PACKING_TOKENIZER, PACKING_END_ID, SEQUENCE_TOKENS = "byte_bpe_50k.json", 0, 2048
 
+# The share of all tokens that each language should have in the training mix.
+MIX_TARGETS = {"en": 0.5, "de": 0.175, "fr": 0.175, "es": 0.15}
+
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
+
+def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `doc_id`s that are labelled as good and not toxic."""
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return labels.where((F.col("quality") == 1) & (F.col("toxic") == 0)).select("doc_id")
+
+
+def language_examples(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """The `text` of each trusted document, with its stated language as its `domain`."""
+    return docs.join(trusted, "doc_id", "semi").select("text", F.col("lang").alias("domain"))
+
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the smallest id among its near duplicates."""
@@ -38,3 +65,74 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     tokenizer = tokenizer_path(PACKING_TOKENIZER)
     pieces = packing.cut_documents(docs, tokenizer, PACKING_END_ID, SEQUENCE_TOKENS)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def mixing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's share in each language, and how often to use it to reach the target mix."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return mixing.plan_mix(docs, language_examples(docs, trusted_ids(spark, data_dir)), MIX_TARGETS)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of trusted text, and whether to keep it."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return quality.judge_quality(docs, trusted_ids(spark, data_dir))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest vectors to each one whose id is divisible by 50."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return PermutationIndex.build(vectors).search(vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page's URL, by the rules or else by its host's labelled pages.
+
+    A page shows the document whose id ends its path, and is bad if that is junk or toxic.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    shown = F.regexp_extract("url", r"://[^?#]*/(\d{1,18})(?:/|\.html)?(?:[?#]|$)", 1)
+    bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
+    outcomes = read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(bad)
+    pages = pages.select("page_id", "url", shown.try_cast("long").alias("doc_id"))
+    return filter_urls(pages.join(outcomes, "doc_id", "left"), URL_RULES)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a Pitman-Yor model of four fifths of the corpus."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(1)
+    model = PitmanYor.train(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.layout.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds credentials, and how many of them look live.
+
+    Each document stands for a repository, and its source for the owner.
+    """
+    found = secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
+
+    def count(test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("secrets", test)).cast("long")
+
+    certain = secret_scan.spelled(F.filter("secrets", lambda secret: secret["certain"]))
+    return found.select(
+        "doc_id",
+        count(lambda secret: secret["kind"] == "assign").alias("n_assign"),
+        count(lambda secret: secret["kind"] == "access").alias("n_access"),
+        count(lambda secret: secret["kind"] == "hex").alias("n_hex"),
+        F.sha2(certain, 256).alias("base_sha256"),
+        secret_scan.spelled(F.col("secrets")).alias("spans"),
+        count(lambda secret: secret["live"]).alias("n_live"),
+        count(lambda secret: ~secret["live"]).alias("n_examples"),
+    )

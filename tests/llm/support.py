@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import random
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
 
@@ -79,3 +80,18 @@ def _tokenizer(name: str) -> Tokenizer:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
     return tokenizer
+
+
+@contextmanager
+def without_python(spark: SparkSession) -> Iterator[None]:
+    """Fail if any query that runs inside the block sends rows through a Python worker."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def executions() -> list:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
+
+    last = max((run.executionId() for run in executions()[-1:]), default=-1)
+    yield
+    plans = [run.physicalPlanDescription() for run in executions()[-100:] if run.executionId() > last]
+    assert plans and not any(re.search("Python|Pandas|Arrow|ExistingRDD", plan) for plan in plans)
