@@ -1,16 +1,20 @@
 """Sums and means of prices, distances and durations that don't depend on row order.
 
-Each value is rounded to a whole number of millionths before it is added. Doubles add whole
-numbers without error, so the results equal those of six-place decimal arithmetic (10.0 and
-10.15 average to 10.08) at less than half its cost. That holds up to about 900 million per
-group. Beyond it a total keeps ordinary double precision, so an absurd value can neither
-overflow nor stop a job. Nulls, NaN and infinities are skipped everywhere.
+The results are those of six-place decimal arithmetic: 10.0 and 10.15 average to 10.08. Spark's
+wide decimals are slow to add, so each value is split into three whole numbers that machine types
+add without error, and only a total too large for a double to hold exactly is put together as a
+decimal. Past 10^21 a total has double precision, so an absurd value can neither overflow nor stop
+a job. Nulls, NaN and infinities are skipped everywhere.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 MILLION = 1_000_000.0
 _MILLIONTHS_PER_CENT = 10_000.0
@@ -40,32 +44,91 @@ def millionths(name: str) -> Column:
     return _round_half_away(finite(F.col(name) * MILLION))
 
 
-def cents(amount: Column, count: Column | int = 1) -> Column:
-    """An amount in millionths, divided by `count`, as whole cents (ties go away from zero)."""
-    return _round_half_away(F.try_divide(amount, F.lit(count) * _MILLIONTHS_PER_CENT))
-
-
-def sum_millionths(name: str, where: Column | None = None) -> Column:
-    """Aggregate: the sum in millionths, 0 if there are no values. Safe to add up further."""
-    value = millionths(name) if where is None else F.when(where, millionths(name))
-    return F.coalesce(F.sum(value), F.lit(0.0))
-
-
-def total(name: str, where: Column | None = None) -> Column:
+@dataclass(frozen=True)
+class Amount:
+    """So many `millions`, `units` and millionths. `units` is null where there is no value."""
+
+    millions: Column
+    units: Column
+    fraction: Column
+
+    @classmethod
+    def of(cls, value: Column | str) -> Amount:
+        value = F.col(value) if isinstance(value, str) else value
+        is_large = F.abs(value) >= 1e9
+        # Scaling a large double would lose its last places, so those rare ones go by way of a decimal.
+        remainder = value.try_cast("decimal(32, 6)") % 10**6 * 10**6
+        small = F.when(~is_large, _round_half_away(value * MILLION).cast("long")).when(
+            is_finite(value), F.coalesce(remainder.cast("long"), F.lit(0))
+        )
+        millions = F.when(is_large, F.rint((value - small / MILLION) / MILLION))
+        return cls(millions, F.call_function("div", small, F.lit(10**6)), small % 10**6)
+
+    @classmethod
+    def stored(cls, name: str) -> Amount:
+        """The amount in a column that `as_column` made."""
+        return cls(*(F.col(name)[part] for part in ("millions", "units", "fraction")))
+
+    def as_column(self, name: str) -> Column:
+        return F.struct(*(value.alias(part) for part, value in vars(self).items())).alias(name)
+
+    def __neg__(self) -> Amount:
+        return Amount(*(-part for part in vars(self).values()))
+
+    def sum(self, over: WindowSpec | None = None) -> Amount:
+        """The aggregate, or the window function. Sums can be added up further without error."""
+        sums = map(F.sum, vars(self).values())
+        return Amount(*(total if over is None else total.over(over) for total in sums))
+
+    def number(self, default: float | None = 0.0) -> Column:
+        """The nearest double, or `default` if there were no values."""
+        value = self._worked_out(self._millionths() / MILLION, self._decimal(), F.lit(1))
+        return value if default is None else F.coalesce(value, F.lit(default))
+
+    def millionths(self) -> Column:
+        """The nearest double to the number of millionths; null if there were no values."""
+        return self._worked_out(self._millionths(), self._decimal() * 10**6, F.lit(1 / MILLION))
+
+    def rounded(self, count: Column | int = 1) -> Column:
+        """Divided by `count` and rounded to two places, ties away from zero; null without values."""
+        count = F.lit(count)
+        cents = _round_half_away(F.try_divide(self._millionths(), count * _MILLIONTHS_PER_CENT))
+        exact = self._decimal()
+        raised = F.abs(exact) + count * Decimal("0.005")
+        quotient = (raised - raised % (count * Decimal("0.01"))) / count
+        return self._worked_out(cents / 100, F.signum(exact) * quotient.cast("double") + 0.0, count)
+
+    def _millionths(self) -> Column:
+        return self.units * MILLION + self.fraction
+
+    def _decimal(self) -> Column:
+        millions = F.coalesce(self.millions, F.lit(0.0)).cast("decimal(19, 0)")
+        return millions * 10**6 + self.units + self.fraction * Decimal("0.000001")
+
+    def _worked_out(self, if_small: Column, if_large: Column, divisor: Column) -> Column:
+        is_small = self.millions.isNull() & (F.abs(self.units) + F.abs(self.fraction) / MILLION < 5e8)
+        return (
+            F.when(is_small, if_small)
+            .when(F.abs(self.millions) >= 1e19, self.millions / divisor * MILLION)
+            .otherwise(if_large.cast("double"))
+        )
+
+
+def total(value: Column | str) -> Column:
     """Aggregate: the unrounded sum, 0 if there are no values."""
-    return sum_millionths(name, where) / MILLION
+    return Amount.of(value).sum().number()
 
 
 def total_or_null(name: str) -> Column:
     """Aggregate: the unrounded sum, null if there are no values."""
-    return F.sum(millionths(name)) / MILLION
+    return Amount.of(name).sum().number(default=None)
 
 
 def rounded_total(name: str) -> Column:
     """Aggregate: the sum to two places, null if there are no values."""
-    return cents(F.sum(millionths(name))) / 100
+    return Amount.of(name).sum().rounded()
 
 
 def rounded_mean(name: str) -> Column:
     """Aggregate: the mean to two places, null if there are no values."""
-    return cents(F.sum(millionths(name)), F.count(millionths(name))) / 100
+    return Amount.of(name).sum().rounded(F.count(finite(name)))

@@ -11,7 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from curbflow.functions.amounts import MILLION, finite, sum_millionths, total
+from curbflow.functions.amounts import Amount, finite, total
 from curbflow.functions.times import DAY, HOUR, MINUTE, WINDOW, floor_to, micros_between, window_of
 from curbflow.operators.frames import all_present
 from curbflow.operators.latest import top_per_group
@@ -29,16 +29,18 @@ def top_earners(trips: DataFrame, limit: int = 10) -> DataFrame:
         current_trips(trips, "driver_id", "start_time", "price")
         .where(all_present("driver_id", "start_time"))
         .groupBy(F.to_date("start_time").alias("trip_date"), "driver_id")
-        .agg(F.count("*").alias("trip_count"), sum_millionths("price").alias("earned"))
+        .agg(F.count("*").alias("trip_count"), Amount.of("price").sum().as_column("earned"))
     )
-    days = earnings.groupBy("trip_date").agg(F.sum("earned").alias("earned_by_all"))
-    best = top_per_group(earnings, ["trip_date"], [F.desc("earned"), F.asc("driver_id")], limit)
+    earned = Amount.stored("earned")
+    days = earnings.groupBy("trip_date").agg(earned.sum().number().alias("earned_by_all"))
+    ranked = earnings.withColumn("earned", earned.number())
+    best = top_per_group(ranked, ["trip_date"], [F.desc("earned"), F.asc("driver_id")], limit)
     return best.join(days, "trip_date").select(
         "trip_date",
         "position",
         "driver_id",
         "trip_count",
-        (F.col("earned") / MILLION).alias("total_revenue"),
+        F.col("earned").alias("total_revenue"),
         F.try_divide("earned", "earned_by_all").alias("revenue_share"),
     )
 
@@ -48,19 +50,21 @@ def trailing_activity(trips: DataFrame) -> DataFrame:
     windows = (
         trips.where(F.col("start_time").isNotNull())
         .groupBy("driver_id", window_of("start_time").alias("window"))
-        .agg(F.count("*").alias("trip_count"), sum_millionths("price").alias("earned"))
+        .agg(F.count("*").alias("trip_count"), Amount.of("price").sum().as_column("earned"))
     )
     # After the aggregation a driver has at most 288 rows per day, however many trips they had.
     timeline = Window.partitionBy("driver_id").orderBy("window")
     hour = timeline.rangeBetween(WINDOW - HOUR, 0)
     day = Window.partitionBy("driver_id", floor_to(F.col("window"), DAY)).orderBy("window")
+    earned = Amount.stored("earned")
+    windows = windows.select("*", earned.sum(hour).as_column("hour"), earned.sum(day).as_column("day"))
     return windows.select(
         "driver_id",
         F.timestamp_micros("window").alias("window_start"),
         "trip_count",
         F.sum("trip_count").over(hour).alias("hour_trips"),
-        (F.sum("earned").over(hour) / MILLION).alias("hour_revenue"),
-        (F.sum("earned").over(day) / MILLION).alias("day_revenue"),
+        Amount.stored("hour").number().alias("hour_revenue"),
+        Amount.stored("day").number().alias("day_revenue"),
         F.timestamp_micros(F.lag("window").over(timeline)).alias("previous_window_start"),
     )
 

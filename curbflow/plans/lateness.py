@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.amounts import MILLION, sum_millionths, total
+from curbflow.functions.amounts import Amount, total
 from curbflow.functions.times import LATENESS, SECOND, WINDOW, micros_between, window_of
 from curbflow.operators.frames import expand_range, union_all
 from curbflow.operators.ordered import OrderedScan, max_before
@@ -42,13 +42,13 @@ def losses_per_delay(
     for delay in delays_seconds:
         is_dropped = F.col("overrun") >= delay * SECOND
         losses.append(F.count_if(is_dropped).alias(f"rows_{delay}"))
-        losses.append(sum_millionths("price", is_dropped).alias(f"lost_{delay}"))
+        losses.append(Amount.of(F.when(is_dropped, F.col("price"))).sum().as_column(f"lost_{delay}"))
     taken = _with_overrun(trips, "price")
     per_window = taken.groupBy("window").agg(F.count("*").alias("rows"), *losses)
     reports = []
     for delay in delays_seconds:
         rows = F.coalesce(F.sum(f"rows_{delay}"), F.lit(0))
-        revenue = F.coalesce(F.sum(f"lost_{delay}"), F.lit(0.0)) / MILLION
+        revenue = Amount.stored(f"lost_{delay}").sum().number()
         reports.append(
             F.struct(
                 F.lit(delay).alias("delay_seconds"),

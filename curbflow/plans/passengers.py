@@ -7,7 +7,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.amounts import MILLION, sum_millionths
+from curbflow.functions.amounts import total
 from curbflow.operators.frames import all_present, expand_range
 from curbflow.operators.quantiles import exact_quantiles
 from curbflow.plans.trips import current_trips
@@ -58,7 +58,7 @@ def value_scores(trips: DataFrame, levels: int = 5) -> DataFrame:
         .agg(
             F.max("start_time").alias("last_start_time"),
             F.count("*").alias("trip_count"),
-            sum_millionths("price").alias("spent"),
+            total("price").alias("spent"),
         )
     )
     rated = {
@@ -80,6 +80,6 @@ def value_scores(trips: DataFrame, levels: int = 5) -> DataFrame:
         "passenger_id",
         "last_start_time",
         "trip_count",
-        (F.col("spent") / MILLION).alias("total_spent"),
+        F.col("spent").alias("total_spent"),
         *map(score, rated),
     )

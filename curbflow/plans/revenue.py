@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.amounts import MILLION, is_finite, sum_millionths
+from curbflow.functions.amounts import Amount, is_finite
 from curbflow.functions.times import is_weekend
+from curbflow.operators.frames import join_on
 from curbflow.plans.trips import current_trips
 from curbflow.schemas import DEFAULT_VEHICLE
+from curbflow.session import materialize
 
 
 def cube(trips: DataFrame) -> DataFrame:
@@ -19,32 +21,31 @@ def cube(trips: DataFrame) -> DataFrame:
     """
     dimensions = ("trip_date", "start_location_id", "vehicle_type")
     needed = ("start_time", *dimensions[1:], "passenger_id", "distance_km", "price")
-    rows = current_trips(trips, *needed)
-    # The cube copies each row eight times, so a passenger's rows in a cell are added up first.
-    per_passenger = rows.groupBy(
-        F.to_date("start_time").alias("trip_date"),
-        "start_location_id",
-        F.coalesce("vehicle_type", F.lit(DEFAULT_VEHICLE)).alias("vehicle_type"),
-        "passenger_id",
-    ).agg(
+    rows = materialize(
+        current_trips(trips, *needed).select(
+            F.to_date("start_time").alias("trip_date"),
+            "start_location_id",
+            F.coalesce("vehicle_type", F.lit(DEFAULT_VEHICLE)).alias("vehicle_type"),
+            *needed[3:],
+        )
+    )
+    level = F.grouping_id().cast("int").alias("level")
+    # A cube copies each row eight times, so it gets cell totals, and for the distinct count ids alone.
+    cells = rows.groupBy(*dimensions).agg(
         F.count("*").alias("trips"),
-        sum_millionths("distance_km").alias("distance"),
-        sum_millionths("price").alias("revenue"),
+        Amount.of("distance_km").sum().as_column("distance"),
+        Amount.of("price").sum().as_column("revenue"),
     )
-    measures = {
-        "trip_count": F.sum("trips"),
-        "passengers": F.count_distinct("passenger_id"),
-        "total_distance": F.sum("distance") / MILLION,
-        "total_revenue": F.sum("revenue") / MILLION,
-    }
-    return (
-        per_passenger.cube(*dimensions)
-        .agg(
-            F.grouping_id().cast("int").alias("level"),
-            *(value.alias(name) for name, value in measures.items()),
-        )
-        .select("level", *dimensions, *measures)
+    totals = cells.cube(*dimensions).agg(
+        level,
+        F.sum("trips").alias("trip_count"),
+        Amount.stored("distance").sum().number().alias("total_distance"),
+        Amount.stored("revenue").sum().number().alias("total_revenue"),
     )
+    riders = rows.cube(*dimensions).agg(level, F.count_distinct("passenger_id").alias("passengers"))
+    keys = ["level", *dimensions]
+    measures = ["trip_count", "passengers", "total_distance", "total_revenue"]
+    return join_on(totals, riders, keys, "inner").select(*keys, *measures)
 
 
 def surge_premium(trips: DataFrame) -> DataFrame:

@@ -125,5 +125,5 @@ def poolable(trips: DataFrame, patience: int = 5 * MINUTE) -> DataFrame:
     return rows.groupBy(F.to_date("start_time").alias("trip_date"), *ROUTE).agg(
         F.count("*").alias("trip_count"),
         F.count_if(has_partner).alias("poolable_count"),
-        total("distance_km", has_partner).alias("poolable_km"),
+        total(F.when(has_partner, F.col("distance_km"))).alias("poolable_km"),
     )

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.amounts import MILLION, is_finite, sum_millionths
+from curbflow.functions.amounts import Amount, is_finite
 from curbflow.functions.times import WINDOW, duration_text
 from curbflow.plans.metrics import window_bounds
 from curbflow.schemas import DEFAULT_VEHICLE, DOUBLE, LONG, TEXT, TIME, struct_of
@@ -31,7 +31,7 @@ SEGMENT_METRICS = struct_of(
     window_end=TIME,
 )
 
-# The stored sums, in millionths, and the measures they add up.
+# The stored sums and the measures they add up.
 _SUMS = {"duration_sum": "duration_min", "distance_sum": "distance_km", "price_sum": "price"}
 
 
@@ -77,17 +77,15 @@ def partial_totals(trips: DataFrame) -> DataFrame:
         .groupBy("segment", "segment_key")
         .agg(
             F.count("*").alias("count"),
-            *(sum_millionths(measure).alias(name) for name, measure in _SUMS.items()),
+            *(Amount.of(measure).sum().as_column(name) for name, measure in _SUMS.items()),
         )
     )
 
 
-def add_totals(stored: DataFrame, increment: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(increment)
-        .groupBy("segment", "segment_key")
-        .agg(*(F.sum(name).alias(name) for name in ("count", *_SUMS)))
-    )
+def add_totals(partials: DataFrame) -> DataFrame:
+    """One row per segment and key from the partial totals of any number of increments."""
+    sums = (Amount.stored(name).sum().as_column(name) for name in _SUMS)
+    return partials.groupBy("segment", "segment_key").agg(F.sum("count").alias("count"), *sums)
 
 
 def finish_totals(totals: DataFrame) -> DataFrame:
@@ -96,9 +94,9 @@ def finish_totals(totals: DataFrame) -> DataFrame:
         "segment",
         "segment_key",
         "count",
-        (F.col("duration_sum") / (F.col("count") * MILLION)).alias("avg_duration"),
-        (F.col("distance_sum") / MILLION).alias("total_distance"),
-        (F.col("price_sum") / MILLION).alias("total_price"),
+        (Amount.stored("duration_sum").number() / F.col("count")).alias("avg_duration"),
+        Amount.stored("distance_sum").number().alias("total_distance"),
+        Amount.stored("price_sum").number().alias("total_price"),
     )
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from curbflow import schemas
 from curbflow.functions import amounts
@@ -76,7 +78,7 @@ def test_sums_and_means_equal_decimal_arithmetic_to_the_last_bit(spark):
     groups = defaultdict(list)
     for _ in range(30_000):
         digits = chance.choice([2, 3, 3, 7])
-        size = chance.choice([1, 100, 10**6]) * 10**digits
+        size = chance.choice([1, 100, 10**6, 10 ** (14 - digits) if digits < 7 else 1]) * 10**digits
         value = Decimal(chance.randrange(-size, size, 5)).scaleb(-digits)
         groups[chance.randrange(10_000)].append(value)
 
@@ -95,3 +97,16 @@ def test_sums_and_means_equal_decimal_arithmetic_to_the_last_bit(spark):
 def test_absurd_values_neither_overflow_nor_fail(spark):
     ((_, *results),) = aggregated(spark, [{"group": 1, "value": v} for v in (1e300, 3e300)])
     assert results == pytest.approx([4e300, 4e300, 2e300], rel=1e-12)
+
+
+def test_a_very_large_group_is_added_up_exactly(spark):
+    rows = spark.range(30_000_000).select(F.lit(1234.567891).alias("value"))
+    found = rows.agg(amounts.total("value").alias("sum"), amounts.rounded_mean("value").alias("mean"))
+    assert tuples(found) == [(37_037_036_730.0, 1234.57)]
+
+
+@pytest.mark.parametrize("huge", [1e15, 1e20])
+def test_huge_values_that_cancel_leave_the_small_one_in_any_order(spark, huge):
+    orders = enumerate(itertools.permutations([huge, 0.05, -huge]))
+    rows = [{"group": group, "value": value} for group, values in orders for value in values]
+    assert aggregated(spark, rows) == [(group, 0.05, 0.05, 0.02) for group in range(6)]
