@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from curbflow.sources.files import Files
+
 
 def store_by_outcome(rows: DataFrame, path: str, outcome: str) -> DataFrame:
     """Write each value of column `outcome` to its own table, `path/outcome=value`.
 
     The tables are committed together, so between them they hold every input row exactly once.
+    A further run writes the next generation of `path`.
     Returns all rows as read back; a filter on `outcome` then reads only that table.
     """
-    rows.write.partitionBy(outcome).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    files = Files(rows.sparkSession)
+    with files.next_generation(path) as draft:
+        rows.write.partitionBy(outcome).parquet(draft)
+    return rows.sparkSession.read.schema(rows.schema).parquet(files.newest(path))

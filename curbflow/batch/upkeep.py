@@ -2,42 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.operators.frames import join_on
 from curbflow.operators.upsert import ACTION, INSERTED, UPDATED
-from curbflow.plans import lateness, segments
+from curbflow.plans import lateness, segments, sketches
 from curbflow.plans.metrics import window_metrics
-from curbflow.plans.stored_metrics import compact, valid_rows, with_window_date
+from curbflow.plans.stored_metrics import compact, with_window_date
 from curbflow.schemas import METRIC_TABLES, MetricTable
 from curbflow.session import concurrently, materialize
-from curbflow.sources.metric_folders import append_to_folder, has_part_files, read_lines
+from curbflow.sources.increments import RunningTable
+from curbflow.sources.metric_folders import publish_folder
 from curbflow.sources.versioned import VersionedTable
 
-_FIRST_LOAD = "before "
-
 
 def fill_folders(trips: DataFrame, root: str) -> None:
-    """Bring the JSON metric folders under `root` up to date with the metrics of `trips`.
+    """Make the JSON metric folders under `root` hold the metrics of `trips`, and no others.
 
-    Only rows that differ from the valid stored ones are added. So a second run adds nothing, an
-    interrupted one is completed, and corrected figures supersede old ones without deleting them.
+    A folder that has them already stays as it is, so a second run writes nothing and an interrupted
+    one is completed. Corrected figures become the next generation, to which all readers then turn.
     """
-    spark = trips.sparkSession
 
     def fill(table: MetricTable) -> None:
-        rows = window_metrics(trips, table)
-        if has_part_files(spark, root, table):
-            stored = valid_rows(read_lines(spark, root, [table]), table)
-            rows = join_on(rows, stored, table.columns, "anti")
-        append_to_folder(rows, f"{root}/{table.folder}")
+        publish_folder(window_metrics(trips, table), f"{root}/{table.folder}")
 
-    concurrently(spark, *(partial(fill, table) for table in METRIC_TABLES))
+    concurrently(trips.sparkSession, *(partial(fill, table) for table in METRIC_TABLES))
 
 
 def metric_table(spark: SparkSession, root: str, table: MetricTable) -> VersionedTable:
@@ -76,32 +69,47 @@ def repair_late(trips: DataFrame, table: MetricTable, stored: VersionedTable) ->
     return corrected.withColumn(ACTION, action)
 
 
-def segment_totals_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, "segment", sort_by=["segment_key"])
+def segment_totals_table(spark: SparkSession, path: str) -> RunningTable:
+    return RunningTable(spark, path, segments.add_totals)
 
 
-def add_increment(trips: DataFrame, totals: VersionedTable, label: str) -> bool:
-    """Add trips to the all-time segment totals, unless an increment of that label is in them."""
-    return totals.update(segments.partial_totals(trips), segments.add_totals, label)
+def daily_reach_table(spark: SparkSession, path: str) -> RunningTable:
+    return RunningTable(spark, path, sketches.add_daily_reach)
 
 
-def update_segment_totals(trips: DataFrame, totals: VersionedTable, first_increment: date) -> None:
-    """Load the trips that arrived before `first_increment`, then add each later date in turn.
+def add_arrivals(
+    trips: DataFrame, table: RunningTable, summarise: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add the summary of the trips that have arrived since the table's last increment.
 
-    A date is added once, so all of its trips must have arrived. Dates that are in the totals
-    already are skipped, and the first load keeps the end that it was made with.
+    Each increment notes its last (arrived_at, offset_id), and the scan skips all up to that. So
+    `trips` may be the whole feed or only its new part, cut at any moment, and may be given twice.
     """
+    number, note = table.last() or (-1, "")
+    fresh = trips.where(_arrived_after(note))
+    (last,) = fresh.agg(F.max(F.struct(F.unix_micros("arrived_at"), "offset_id"))).first()
+    if last or number < 0:
+        note = " ".join(map(str, last or ()))
+        table.add(number + 1, summarise(fresh.where(~_arrived_after(note))), note)
+
+
+def update_segment_totals(trips: DataFrame, totals: RunningTable, first_increment: date) -> None:
+    """Load the trips that arrived before `first_increment`, then add each later date in turn."""
     arrived = F.col("arrived_at")
 
     def midnight(day: date) -> Column:
         return F.lit(day).cast("timestamp")
 
-    if totals.exists():
-        first_increment = date.fromisoformat(totals.labels()[0].removeprefix(_FIRST_LOAD))
-    else:
-        earlier = trips.where(arrived < midnight(first_increment))
-        add_increment(earlier, totals, f"{_FIRST_LOAD}{first_increment}")
-    later = trips.where(arrived >= midnight(first_increment))
-    for (day,) in sorted(later.select(F.to_date(arrived)).distinct().collect()):
-        on_day = (arrived >= midnight(day)) & (arrived < midnight(day + timedelta(days=1)))
-        add_increment(trips.where(on_day), totals, day.isoformat())
+    _, note = totals.last() or (-1, "")
+    later = trips.where(_arrived_after(note) & (arrived >= midnight(first_increment)))
+    days = sorted(day for (day,) in later.select(F.to_date(arrived)).distinct().collect())
+    for end in [first_increment, *(day + timedelta(days=1) for day in days)]:
+        add_arrivals(trips.where(arrived < midnight(end)), totals, segments.partial_totals)
+
+
+def _arrived_after(note: str) -> Column:
+    if not note:
+        return F.lit(True)
+    moment, offset = map(int, note.split())
+    arrived, then = F.col("arrived_at"), F.timestamp_micros(F.lit(moment))
+    return (arrived >= then) & ((arrived > then) | (F.col("offset_id") > offset))

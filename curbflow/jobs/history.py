@@ -12,6 +12,7 @@ from curbflow.plans.lookups import Lookup
 from curbflow.plans.metrics import stack_tables
 from curbflow.schemas import METRIC_TABLES, PASSENGER_METRICS, TRIP
 from curbflow.session import output_folder
+from curbflow.sources.files import Files
 from curbflow.sources.metric_folders import read_metrics
 from curbflow.sources.tables import check_schema, read_table
 from curbflow.sources.topics import TextFolder
@@ -64,7 +65,7 @@ def history_to_lookup(
 ) -> DataFrame:
     """The whole chain: publish the history, stream it into passenger metrics, look one up."""
     lookup = Lookup.of_passenger(passenger_id, start, end)
-    root = output_folder(spark, output_dir)
+    root = Files(spark).unused(f"{output_folder(spark, output_dir)}/replay")
     topic = TextFolder(f"{root}/topic")
     procedures.publish(read_table(spark, data_dir, "trip_history"), topic)
     start_trip_metrics(spark, topic, StreamSettings(root), [PASSENGER_METRICS]).wait()

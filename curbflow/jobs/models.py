@@ -15,6 +15,7 @@ from curbflow.models.tariffs import fit_tariffs
 from curbflow.operators.frames import empty_frame
 from curbflow.schemas import DOUBLE, TEXT, struct_of
 from curbflow.session import materialize, output_folder
+from curbflow.sources.files import Files
 from curbflow.sources.tables import read_table
 
 TEST_FROM = "2025-03-14"
@@ -35,8 +36,9 @@ def duration_model(
         return empty_frame(spark, struct_of(trip_id=TEXT, actual_min=DOUBLE, predicted_min=DOUBLE))
     training, test = split_at(trips, read_moment(test_from))
     path = f"{output_folder(spark, output_dir)}/duration-model"
-    durations.train(training, locations).save(path)
-    scored = durations.predict(LinearRegressionModel.load(path), test, locations)
+    with Files(spark).next_generation(path) as draft:
+        durations.train(training, locations).save(draft)
+    scored = durations.predict(LinearRegressionModel.load(Files(spark).newest(path)), test, locations)
     return scored.select("trip_id", F.col("duration_min").alias("actual_min"), "predicted_min")
 
 

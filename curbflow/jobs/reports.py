@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from curbflow.batch import upkeep
 from curbflow.plans import demand, drivers, passengers, revenue, routes, sketches
 from curbflow.session import output_folder
 from curbflow.sources.tables import read_table
-from curbflow.sources.versioned import VersionedTable
 
 
 def top_drivers_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,7 +122,6 @@ def approx_weekly_reach(
 ) -> DataFrame:
     """Estimate each origin's passengers over the trailing week from stored daily sketches."""
     path = f"{output_folder(spark, output_dir)}/daily-reach"
-    summaries = VersionedTable(spark, path, "trip_date")
-    daily = sketches.daily_reach(read_table(spark, data_dir, "trips"))
-    summaries.merge(daily, ["start_location_id", "trip_date"])
+    summaries = upkeep.daily_reach_table(spark, path)
+    upkeep.add_arrivals(read_table(spark, data_dir, "trips"), summaries, sketches.daily_reach)
     return sketches.weekly_reach(summaries.read())

@@ -11,6 +11,7 @@ from curbflow.functions.amounts import finite
 from curbflow.functions.times import SECOND, micros_between
 from curbflow.operators.frames import all_present
 from curbflow.schemas import ROUTE
+from curbflow.session import shuffle_partitions
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 kB per sketch.
 _LOG2_REGISTERS = 14
@@ -55,6 +56,13 @@ def daily_reach(trips: DataFrame) -> DataFrame:
     )
 
 
+def add_daily_reach(parts: DataFrame) -> DataFrame:
+    """One row per origin and date from the `daily_reach` of any number of increments."""
+    return parts.groupBy("start_location_id", "trip_date").agg(
+        F.sum("trips").alias("trips"), F.hll_union_agg("passengers").alias("passengers")
+    )
+
+
 def weekly_reach(daily: DataFrame, days: int = 7) -> DataFrame:
     """Distinct passengers over the trailing `days`, from the rows of `daily_reach` alone."""
     return (
@@ -113,11 +121,19 @@ def heavy_hitters(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
     }
     # No more keys than this can hold the share. One further place is for null, which counts too.
     places = F.lit(2 * math.ceil(1 / min_share) + 1)
-    found = trips.agg(
+    tracked = F.lit(_TRACKED_ITEMS)
+    # Sketches are merged in groups first, so that no task gets one from every input partition.
+    groups = math.isqrt(shuffle_partitions(trips.sparkSession)) + 1
+    merged = trips.withColumn("group", F.spark_partition_id() % groups).groupBy("group").agg(
         F.count("*").alias("total_trips"),
+        *(F.call_function("approx_top_k_accumulate", key, tracked).alias(k) for k, key in keys.items()),
+    )
+    combined = (F.call_function("approx_top_k_combine", F.col(kind), tracked) for kind in keys)
+    found = merged.agg(
+        F.sum("total_trips").alias("total_trips"),
         *(
-            F.call_function("approx_top_k", key, places, F.lit(_TRACKED_ITEMS)).alias(kind)
-            for kind, key in keys.items()
+            F.call_function("approx_top_k_estimate", sketch, places).alias(kind)
+            for kind, sketch in zip(keys, combined)
         ),
     )
     return (

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -72,6 +73,18 @@ class Files:
         yield draft
         self._publish(draft, path)
 
+    def next_generation(self, path: str) -> AbstractContextManager[str]:
+        """`drafting` for a result that takes the place of earlier ones, without touching them."""
+        return self.drafting(self.unused(path))
+
+    def newest(self, path: str) -> str:
+        """The last generation of a result. They are named `path`, `path.2`, `path.3` and so on."""
+        return _generation(path, self._generations(path))
+
+    def unused(self, path: str) -> str:
+        """The name of a result's next generation."""
+        return _generation(path, self._generations(path) + 1)
+
     def remove_scratch(self, own_copy: str) -> None:
         """Remove a scratch folder that this application wrote itself."""
         system, location = self._locate(own_copy)
@@ -82,12 +95,19 @@ class Files:
         system, location = self._locate(own_copy)
         system.deleteOnExit(location)
 
+    def _generations(self, path: str) -> int:
+        return next(known for known in count() if not self.exists(_generation(path, known + 1)))
+
     def _publish(self, draft: str, path: str) -> None:
         system, target = self._locate(path)
         if system.exists(target) or not system.rename(self._locate(draft)[1], target):
             raise FileExistsError(f"Another writer created {path} first.")
 
 
+def _generation(path: str, number: int) -> str:
+    return f"{path.rstrip('/')}.{number}" if number > 1 else path
+
+
 def _draft_of(path: str) -> str:
     """A sibling of `path` with a name that Spark's readers skip."""
     return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

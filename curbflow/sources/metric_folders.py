@@ -32,14 +32,22 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 def read_metrics(spark: SparkSession, root: str, table: schemas.MetricTable) -> DataFrame:
     """`read_folder` for one of the metric tables under `root`."""
-    return read_folder(spark, f"{root}/{table.folder}", table.schema)
+    return read_folder(spark, _current_folder(spark, root, table), table.schema)
 
 
-def append_to_folder(rows: DataFrame, folder: str) -> None:
-    """Add part files to a folder in batch."""
-    if Files(rows.sparkSession).exists(f"{folder}/{_COMMIT_LOG}"):
+def publish_folder(rows: DataFrame, folder: str) -> None:
+    """Make `rows` the content of a folder, as its next generation unless it has just these rows."""
+    spark, files = rows.sparkSession, Files(rows.sparkSession)
+    if files.exists(f"{folder}/{_COMMIT_LOG}"):
         raise ValueError(f"A stream writes to {folder}, so its readers would miss added files.")
-    rows.write.mode("append").options(**WRITE_OPTIONS).json(folder)
+    if files.exists(folder):
+        stored = read_folder(spark, files.newest(folder), rows.schema)
+        signed = rows.withColumn("_sign", F.lit(1)).union(stored.withColumn("_sign", F.lit(-1)))
+        balance = signed.groupBy(*rows.columns).agg(F.sum("_sign").alias("_sign"))
+        if not balance.where("_sign != 0").count():
+            return
+    with files.next_generation(folder) as draft:
+        rows.write.options(**WRITE_OPTIONS).json(draft)
 
 
 def read_lines(
@@ -65,16 +73,19 @@ def has_part_files(spark: SparkSession, root: str, table: schemas.MetricTable) -
     """Whether a table's folder holds any committed part file, even an empty one."""
     if not Files(spark).exists(f"{root}/{table.folder}"):
         return False
-    folders = (path.rpartition("/")[0] for path in _part_files(spark, root, table).inputFiles())
-    return any(folder.endswith(f"/{table.folder}") for folder in folders)
+    folder = _current_folder(spark, root, table)
+    parents = (path.split("/")[-2] for path in _part_files(spark, folder).inputFiles())
+    return folder.rpartition("/")[2] in parents
 
 
-def _part_files(
-    spark: SparkSession, root: str, table: schemas.MetricTable, whole: bool = False
-) -> DataFrame:
+def _current_folder(spark: SparkSession, root: str, table: schemas.MetricTable) -> str:
+    return Files(spark).newest(f"{root}/{table.folder}")
+
+
+def _part_files(spark: SparkSession, folder: str, whole: bool = False) -> DataFrame:
     # The recursive listing keeps subfolders from being mistaken for partitions.
     return spark.read.text(
-        f"{root}/{table.folder}",
+        folder,
         wholetext=whole,
         pathGlobFilter=f"{PART_PREFIX}*",
         recursiveFileLookup=True,
@@ -84,9 +95,10 @@ def _part_files(
 def _lines_of(
     spark: SparkSession, root: str, table: schemas.MetricTable, numbered: bool
 ) -> DataFrame:
-    content = _part_files(spark, root, table, whole=numbered)
+    folder = _current_folder(spark, root, table)
+    content = _part_files(spark, folder, whole=numbered)
     in_folder = F.col("_metadata.file_path").endswith(
-        F.concat(F.lit(f"/{table.folder}/"), F.col("_metadata.file_name"))
+        F.concat(F.lit(f"/{folder.rpartition('/')[2]}/"), F.col("_metadata.file_name"))
     )
     content = content.where(in_folder).select(
         F.concat(F.lit(f"{table.folder}/"), "_metadata.file_name").alias("object_key"),

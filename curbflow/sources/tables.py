@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType, TimestampNTZType, TimestampType
 
 from curbflow import schemas
@@ -37,12 +38,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stream_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
+def file_stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
+    """By default Spark would skip a file that lands a week older than the newest it has seen."""
+    reader = configure(spark).readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+
+
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    reader = configure(spark).readStream.schema(schema)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    reader = file_stream_reader(spark, max_files_per_batch).schema(schema)
     if Files(spark).is_file(path):
         # A file stream watches a folder or a pattern, so one file is named as a pattern.
         folder, _, file_name = path.rpartition("/")

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from curbflow import schemas
 from curbflow.session import configure
-from curbflow.sources.tables import stream_parquet
+from curbflow.sources.files import Files
+from curbflow.sources.tables import file_stream_reader, stream_parquet
 
 # Kafka numbers messages per partition. The partition goes above the offset to keep ids unique.
 _OFFSET_BITS = 48
@@ -74,17 +75,16 @@ class TextFolder:
     max_files_per_batch: int | None = None
 
     def stream(self, spark: SparkSession) -> DataFrame:
-        reader = configure(spark).readStream
-        if self.max_files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_batch)
-        return self._as_messages(reader.text(self.path))
+        reader = file_stream_reader(spark, self.max_files_per_batch)
+        return self._as_messages(reader.text(Files(spark).newest(self.path)))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(configure(spark).read.text(self.path))
+        return self._as_messages(configure(spark).read.text(Files(spark).newest(self.path)))
 
     def publish(self, messages: DataFrame) -> None:
-        """Write one file per partition, numbered in partition order, into a new folder."""
-        messages.select("payload").write.text(self.path)
+        """Write one file per partition, numbered in partition order, as the folder's next generation."""
+        with Files(messages.sparkSession).next_generation(self.path) as draft:
+            messages.select("payload").write.text(draft)
 
     @staticmethod
     def _as_messages(lines: DataFrame) -> DataFrame:

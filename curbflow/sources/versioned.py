@@ -12,8 +12,8 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, field, fields
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,6 @@ class _Manifest:
     commit: str = ""
     schema: dict = field(default_factory=dict)
     commit_by_partition: dict[str, str] = field(default_factory=dict)
-    labels: list[str] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -55,10 +54,6 @@ class VersionedTable:
     def exists(self) -> bool:
         return self._newest().version > 0
 
-    def labels(self) -> list[str]:
-        """The labels of the changes made so far, oldest first."""
-        return self._newest().labels
-
     def read(self, *, with_action: bool = False) -> DataFrame:
         """The current rows, on request with what the last change did to each of them."""
         manifest = self._newest()
@@ -75,27 +70,6 @@ class VersionedTable:
         manifest = self._newest()
         self._commit(manifest, rows, list(manifest.commit_by_partition))
 
-    def update(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str,
-    ) -> bool:
-        """Rewrite the partitions that `changes` fall in as `combine(stored rows, changes)`.
-
-        A change whose label has been applied before is skipped, and False is returned.
-        """
-        manifest = self._newest()
-        if label in manifest.labels:
-            return False
-        touched = []
-        if manifest.version:
-            changes = materialize(changes)
-            touched = self._partitions_of(changes)
-            changes = combine(self._scan(manifest, touched).drop(ACTION, _COMMIT), changes)
-        self._commit(manifest, changes, touched, label)
-        return True
-
     def merge(self, source: DataFrame, keys: Sequence[str], *, keys_can_move: bool = False) -> None:
         """Upsert `source`, which has one row per key, rewriting only the partitions it touches.
 
@@ -131,7 +105,8 @@ class VersionedTable:
         version = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
         if version == 0:
             return _Manifest()
-        return _Manifest(**json.loads(self._files.read_text(self._manifest_path(version))))
+        stored = json.loads(self._files.read_text(self._manifest_path(version)))
+        return _Manifest(*(stored[known.name] for known in fields(_Manifest)))
 
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
@@ -153,9 +128,7 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _commit(
-        self, base: _Manifest, rows: DataFrame, replaced: Sequence[str], label: str | None = None
-    ) -> None:
+    def _commit(self, base: _Manifest, rows: DataFrame, replaced: Sequence[str]) -> None:
         if ACTION not in rows.columns:
             rows = rows.withColumn(ACTION, F.lit(KEPT))
         version = base.version + 1
@@ -172,6 +145,5 @@ class VersionedTable:
         for name in self._files.names_in(folder):
             if name.startswith(prefix):
                 current[name.removeprefix(prefix)] = commit
-        labels = base.labels + ([label] if label else [])
-        manifest = _Manifest(version, commit, rows.schema.jsonValue(), current, labels)
+        manifest = _Manifest(version, commit, rows.schema.jsonValue(), current)
         self._files.create_text(self._manifest_path(version), json.dumps(asdict(manifest)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 from collections import Counter
 from datetime import date, datetime, timedelta
@@ -13,16 +14,19 @@ from pyspark.sql import functions as F
 
 from curbflow import cli, schemas
 from curbflow.batch import upkeep
-from curbflow.jobs import feed, history, metrics, reports
+from curbflow.jobs import all_jobs, feed, history, metrics, reports
 from curbflow.jobs.expected import expected_sql
+from curbflow.plans.lookups import Lookup
 from curbflow.plans.stored_metrics import valid_rows
 from curbflow.schemas import DRIVER_METRICS
-from curbflow.sources.metric_folders import append_to_folder, read_lines
+from curbflow.sources.increments import RunningTable
+from curbflow.sources.metric_folders import publish_folder, read_lines
 from curbflow.sources.tables import SchemaMismatch, read_table
 from curbflow.sources.versioned import VersionedTable
 from tests.support import (
     FINITE_MEASURES,
     at,
+    delivered,
     differences,
     frame,
     records,
@@ -79,35 +83,42 @@ def test_readers_see_one_version_and_a_failed_change_leaves_no_trace(spark, tabl
     assert tuples(old) == rows and tuples(table.read()) == [("z", 0, 9)]
 
 
-def test_of_two_writers_that_start_from_one_version_the_second_fails(spark, table):
-    def combine_while_another_commits(stored, changes):
-        table.replace(items(spark, ("z", 0, 9)))
-        return changes
+def test_of_two_writers_that_start_from_one_version_the_second_fails(
+    spark, table, tmp_path, monkeypatch
+):
+    def upsert_while_another_commits(target, source, keys):
+        VersionedTable(spark, str(tmp_path / "table"), "part").replace(items(spark, ("z", 0, 9)))
+        return source
 
+    monkeypatch.setattr("curbflow.sources.versioned.upsert", upsert_while_another_commits)
     with pytest.raises(FileExistsError):
-        table.update(items(spark, ("y", 0, 1)), combine_while_another_commits, "slow")
+        table.merge(items(spark, ("y", 0, 1)), ["key"])
     assert tuples(table.read()) == [("z", 0, 9)]
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        history.history_load,
-        history.history_backfill,
-        history.history_upsert,
-        metrics.metrics_compaction,
-        metrics.metrics_backfill_merge,
-        metrics.driver_metrics_repair,
-        metrics.segment_incremental_merge,
-        reports.approx_weekly_reach,
-    ],
-    ids=lambda job: job.__name__,
-)
-def test_a_second_run_leaves_the_same_rows(spark, awkward_data, tmp_path, job):
+def test_a_running_table_folds_its_increments_and_expires_only_its_own(spark, tmp_path):
+    def opened() -> RunningTable:
+        return RunningTable(spark, str(tmp_path), lambda x: x.agg(F.sum("id").alias("id")), 2)
+
+    opened().add(0, spark.range(100, 101))
+    running = opened()
+    for number in [*range(9), 3, 8]:
+        running.add(number, spark.range(number, number + 1))
+    assert tuples(opened().read()) == [(136,)]
+    kept = [sorted(int(p.name[:12]) for p in tmp_path.glob(f"{kind}/0*")) for kind in ("increments", "folded")]
+    assert kept == [[0, 5, 6, 7, 8], [5, 7]]
+
+
+WRITING_JOBS = {
+    name: job for name, job in all_jobs().items() if "output_dir" in inspect.signature(job).parameters
+}
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_a_second_run_leaves_the_same_rows(spark, awkward_data, tmp_path, name):
     first, second = (
-        job(
-            spark, awkward_data, output_dir=str(tmp_path)
-        ).drop("action").toArrow() for _ in range(2)
+        WRITING_JOBS[name](spark, awkward_data, output_dir=str(tmp_path)).drop("action").toArrow()
+        for _ in range(2)
     )
     assert differences(second, first) == ""
 
@@ -129,10 +140,34 @@ def test_an_increment_is_applied_once(spark, tmp_path):
     trips = trips_frame(spark, [trip | {"arrived_at": at("23:59", days)} for days in range(4)])
     upkeep.update_segment_totals(trips.where("offset_id < 3"), totals, date(2025, 3, 5))
     upkeep.update_segment_totals(trips, totals, date(2025, 3, 4))
-    assert totals.labels() == ["before 2025-03-05", "2025-03-05", "2025-03-06"]
+    assert totals.last()[0] == 2
     assert tuples(totals.read(), "count") == [(4,)] * 4
 
 
+@pytest.mark.parametrize("job", [metrics.segment_incremental_merge, reports.approx_weekly_reach])
+def test_a_midday_cut_and_a_late_trip_equal_one_pass(spark, tmp_path, job):
+    trip = {"duration_min": 1.0, "distance_km": 1.0, "price": 1.0, "start_location_id": 0}
+    trips = delivered(
+        trip | {"passenger_id": f"P{n}", "start_time": at("08:00", day), "arrived_at": at(clock, 13)}
+        for n, (day, clock) in enumerate([(0, "09:00"), (13, "12:00"), (13, "12:00"), (0, "18:00")])
+    )
+    for number, given in enumerate([trips[:2], trips[:3], trips[3:], trips]):
+        data = write_tables(tmp_path / f"data{number}", trips=given)
+        found = job(spark, data, output_dir=str(tmp_path / "out")).toArrow()
+    assert differences(found, job(spark, data)) == ""
+
+
+def test_after_a_corrected_history_the_job_and_lookups_give_one_row_per_key(spark, tmp_path):
+    root = str(tmp_path / "out")
+    for price, other in ((10.0, "D2"), (12.0, "D3"), (12.0, "D3")):
+        export = [{"driver_id": id_, "start_time": str(at("00:01")), "price": price} for id_ in ("D1", other)]
+        found = history.history_backfill(spark, write_tables(tmp_path, trip_history=export), output_dir=root)
+        drivers = tuples(found.where("metric_table = 'driver'"), "driver_id", "total_price")
+        assert drivers == [("D1", price), (other, price)]
+        assert tuples(Lookup.of_driver("D1").in_folder(spark, root), "total_revenue") == [(price,)]
+    assert len(list(Path(root).glob(f"{DRIVER_METRICS.folder}*"))) == 2
+
+
 def test_a_corrected_backfill_supersedes_the_old_figures(spark, tmp_path):
     for price in (1.0, 2.0, 1.0):
         trips = trips_frame(spark, [{"start_time": at("00:01"), "price": price}])
@@ -144,7 +179,7 @@ def test_a_corrected_backfill_supersedes_the_old_figures(spark, tmp_path):
 def test_a_batch_cannot_add_to_a_folder_that_a_stream_owns(spark, tmp_path):
     (tmp_path / "_spark_metadata").mkdir()
     with pytest.raises(ValueError, match="A stream writes"):
-        append_to_folder(spark.range(1), str(tmp_path))
+        publish_folder(spark.range(1), str(tmp_path))
 
 
 def test_compaction_writes_one_file_per_date(spark, awkward_data, tmp_path):
