@@ -77,6 +77,8 @@ def _stream(chosen: argparse.Namespace) -> None:
         lateness=chosen.lateness * SECOND,
         max_clock_lead=None if lead is None else lead * SECOND,
         state_partitions=chosen.state_partitions,
+        decoded_retention=chosen.decoded_retention,
+        max_files_per_batch=chosen.max_files_per_batch,
     )
     with STREAMS[chosen.job](_spark(), _topic(chosen), settings) as job:
         job.wait()
@@ -145,6 +147,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--lateness", type=int, default=LATENESS // SECOND, metavar="SECONDS")
     stream.add_argument("--max-clock-lead", type=int, metavar="SECONDS")
     stream.add_argument("--state-partitions", type=int, metavar="COUNT")
+    stream.add_argument("--decoded-retention", metavar="AGE", help="such as 7d")
+    stream.add_argument("--max-files-per-batch", type=int, metavar="COUNT")
     stream.set_defaults(command=_stream)
 
     publish = commands.add_parser("publish", help="publish the trip history as messages")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow import schemas
-from curbflow.functions.times import read_moment
+from curbflow.functions.times import SECOND, read_moment
 from curbflow.losses import report_loss
 from curbflow.operators.frames import union_all
 from curbflow.plans.messages import FARE
@@ -25,7 +25,7 @@ from curbflow.sources.tables import read_table, stream_parquet, stream_table, ta
 from curbflow.sources.topics import ParquetFolder
 from curbflow.streaming import driver_totals, messages, next_pickups, replay
 from curbflow.streaming import trips as trip_streams
-from curbflow.streaming.runtime import StreamJob, StreamSettings
+from curbflow.streaming.runtime import REJECTED, StreamJob, StreamSettings
 
 
 def stream_trip_metrics(
@@ -67,9 +67,10 @@ def stream_restart(
 ) -> DataFrame:
     """Run the driver metrics up to an arrival time, stop, and resume from the checkpoints."""
     settings = _settings(spark, output_dir)
-    topic = ParquetFolder(settings.folder("landing"))
+    landing = settings.folder("landing")
+    topic = ParquetFolder(replay.landed(landing))
     captured = read_table(spark, data_dir, "trip_messages")
-    for _ in replay.deliver(captured, [read_moment(stop_at)], topic.path):
+    for _ in replay.deliver(captured, [read_moment(stop_at)], landing):
         messages.start_trip_metrics(spark, topic, settings, [DRIVER_METRICS]).wait()
     return read_metrics(spark, settings.output_root, DRIVER_METRICS)
 
@@ -85,9 +86,9 @@ def stream_late_data(
     settings = _settings(spark, output_dir)
     landing = settings.folder("landing")
     captured = read_table(spark, data_dir, "trips")
-    captured = captured.select("arrived_at", *METRIC_INPUTS, *DRIVER_METRICS.keys)
+    captured = captured.select("offset_id", "arrived_at", *METRIC_INPUTS, *DRIVER_METRICS.keys)
     for number in replay.deliver(captured, [read_moment(cut) for cut in cuts], landing):
-        trips = stream_parquet(spark, landing, captured.schema)
+        trips = stream_parquet(spark, replay.landed(landing), captured.schema)
         job = StreamJob(spark, settings)
         messages.add_window_metrics(job, trips, [DRIVER_METRICS]).wait()
         dropped = job.dropped_as_late(DRIVER_METRICS.folder)
@@ -109,15 +110,16 @@ def stream_segment_metrics(
 
 
 def stream_wall_clock_segments(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, clock_speed: int = 600
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, window_seconds: int = 5
 ) -> DataFrame:
     """Run the segment metrics on the processing clock until it has closed the last window.
 
-    The clock runs `clock_speed` times too fast, so that a trial needn't wait five minutes.
+    The run lasts until then, so its windows are short unless `window_seconds` says otherwise. The
+    live job, `python -m curbflow stream clock-segments`, has windows of five minutes.
     """
-    settings = StreamSettings(output_folder(spark, output_dir), output_every="1 second")
-    clock = messages.fast_clock(clock_speed)
-    messages.start_clock_segments(spark, _topic(data_dir), settings, clock)
+    root = output_folder(spark, output_dir)
+    settings = StreamSettings(root, output_every="1 second", window=window_seconds * SECOND)
+    messages.start_clock_segments(spark, _topic(data_dir), settings)
     stored = read_folder(spark, settings.folder(messages.CLOCK_SEGMENTS), SEGMENT_METRICS)
     return stored.select(*SEGMENT_METRICS.names)
 
@@ -128,7 +130,7 @@ def stream_fare_tap(
     """Copy each message's passenger and price to JSON, to show that the feed reaches storage."""
     settings = _settings(spark, output_dir)
     job = messages.start_fare_tap(spark, _topic(data_dir), settings).wait()
-    report_loss(job.observed(messages.FARE_TAP, "rejected"), "messages were rejected by the tap.")
+    report_loss(job.observed(messages.FARE_TAP, REJECTED), "messages were rejected by the tap.")
     return read_folder(spark, settings.folder(messages.FARE_TAP), FARE)
 
 
@@ -203,7 +205,7 @@ def stream_driver_totals(
     landing = settings.folder("landing")
     captured = read_table(spark, data_dir, "trips").select("arrived_at", *driver_totals.INPUTS)
     for _ in replay.deliver(captured, [replay.halfway(captured)], landing):
-        trips = stream_parquet(spark, landing, captured.schema)
+        trips = stream_parquet(spark, replay.landed(landing), captured.schema)
         driver_totals.start_driver_totals(trips, settings).wait()
     return driver_totals.read_driver_totals(spark, settings)
 

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import total
 from curbflow.operators.frames import all_present
-from curbflow.sources.versioned import VersionedTable
+from curbflow.operators.latest import latest_per_key
+from curbflow.session import materialize
+from curbflow.sources.increments import RunningTable
 from curbflow.streaming.runtime import StreamJob, StreamSettings
 
 DRIVER_TOTALS = "driver-totals"
@@ -16,11 +20,13 @@ _LAST_TRIP = ("start_time", "offset_id", "trip_id", "end_location_id")
 INPUTS = ("driver_id", "distance_km", "price", *_LAST_TRIP)
 
 
-def start_driver_totals(trips: DataFrame, settings: StreamSettings, buckets: int = 8) -> StreamJob:
-    """Upsert the drivers that each batch changes. Keep `buckets` the same between starts.
+def start_driver_totals(
+    trips: DataFrame, settings: StreamSettings, fold_every: int = 30
+) -> StreamJob:
+    """Upsert the drivers that each batch changes, by appending only their rows to the table.
 
-    The totals live in the query's state and the table only ever gets their latest values, so a
-    batch that is repeated after a failure writes the same rows again and counts nothing twice.
+    The totals live in the query's state, and a driver's newest row in the table is the valid one. A
+    batch that is repeated after a failure finds its number taken, and so counts nothing twice.
     """
     last = F.max(F.struct(*_LAST_TRIP))
     totals = (
@@ -34,19 +40,23 @@ def start_driver_totals(trips: DataFrame, settings: StreamSettings, buckets: int
             last["trip_id"].alias("last_trip_id"),
             last["end_location_id"].alias("last_location_id"),
         )
-        .withColumn("bucket", F.pmod(F.hash("driver_id"), F.lit(buckets)))
     )
+    table = _table(trips.sparkSession, settings, fold_every=fold_every)
 
     def upsert_changed(changed: DataFrame, batch_id: int) -> None:
-        _table(changed.sparkSession, settings).merge(changed, ["driver_id"])
+        # The batch is read in any case, since Spark commits a batch's state only as it is read.
+        stored = materialize(changed.withColumn("batch", F.lit(batch_id).cast("long")))
+        table.add(batch_id, stored)
 
     job = StreamJob(trips.sparkSession, settings)
     return job.for_each_batch(totals, DRIVER_TOTALS, upsert_changed, mode="update")
 
 
 def read_driver_totals(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    return _table(spark, settings).read().drop("bucket")
+    return _table(spark, settings).read().drop("batch")
 
 
-def _table(spark: SparkSession, settings: StreamSettings) -> VersionedTable:
-    return VersionedTable(spark, settings.folder(DRIVER_TOTALS), "bucket", sort_by=["driver_id"])
+def _table(spark: SparkSession, settings: StreamSettings, **folding: int) -> RunningTable:
+    newest = partial(latest_per_key, keys=["driver_id"], order=["batch"])
+    path = settings.folder(DRIVER_TOTALS)
+    return RunningTable(spark, path, newest, keep_versions=settings.keep_versions, **folding)

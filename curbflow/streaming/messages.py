@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import SECOND, duration_text
@@ -23,13 +24,15 @@ from curbflow.schemas import METRIC_TABLES, MetricTable
 from curbflow.sources.metric_folders import WRITE_OPTIONS
 from curbflow.sources.tables import stream_parquet
 from curbflow.sources.topics import MessageSource
-from curbflow.streaming.runtime import StreamJob, StreamSettings
+from curbflow.streaming.runtime import REJECTED, StreamJob, StreamSettings
 
 DECODED_TRIPS = "decoded-trips"
 DECODED_SEGMENT_ROWS = "decoded-segment-rows"
 FARE_TAP = "debug"
+FARE_REJECTS = "debug-rejected"
 CLOCK_SEGMENTS = "clock-segments"
 
+_BOUNDS = ("window_start", "window_end")
 _DECODE_EVERY = "10 seconds"
 _TICK_EVERY = "10 seconds"
 
@@ -59,7 +62,7 @@ def add_window_metrics(
     """
     for table in tables:
         metrics = window_metrics(job.settings.watermarked(trips), table, job.settings.window)
-        job.append_json(metrics, table.folder)
+        job.append_json(job.settings.restored(metrics, *_BOUNDS), table.folder)
     return job
 
 
@@ -72,18 +75,15 @@ def start_segment_metrics(
     """
     job = StreamJob(spark, settings)
     rows = _decode_once(job, source, messages.decode_segment_rows, DECODED_SEGMENT_ROWS)
-    rows = rows.withWatermark("arrived_at", duration_text(0))
+    rows = settings.watermarked(rows, "arrived_at", lateness=0)
     for segment, key in SEGMENTS.items():
         metrics = segment_metrics(by_segment(rows, {segment: key}), "arrived_at", settings.window)
-        job.append_json(metrics.drop("segment"), segment_folder(segment))
+        job.append_json(settings.restored(metrics, *_BOUNDS).drop("segment"), segment_folder(segment))
     return job
 
 
 def start_clock_segments(
-    spark: SparkSession,
-    source: MessageSource,
-    settings: StreamSettings,
-    clock: Column | None = None,
+    spark: SparkSession, source: MessageSource, settings: StreamSettings
 ) -> StreamJob:
     """Segment metrics windowed by the time of processing, and emitted even if the feed is idle.
 
@@ -97,53 +97,58 @@ def start_clock_segments(
     ticks = ticks.select(F.lit("tick").alias("segment"))
     stamped = (
         union_all([rows.observe("taken", F.count("*")), ticks])
-        .withColumn("processed_at", F.current_timestamp() if clock is None else clock)
+        .withColumn("processed_at", F.current_timestamp())
         .withWatermark("processed_at", duration_text(0))
     )
     metrics = segment_metrics(stamped, "processed_at", settings.window)
-    writer = metrics.observe("emitted", F.sum("count")).writeStream.format("json")
+    writer = metrics.writeStream.format("json")
     writer = writer.options(path=settings.folder(CLOCK_SEGMENTS), **WRITE_OPTIONS)
     job.start(writer.partitionBy("segment"), CLOCK_SEGMENTS, _TICK_EVERY, ticking=True)
     if not settings.live:
-        job.wait(until=_all_emitted(job)).stop()
+        job.wait(until=_all_windows_closed(job)).stop()
     return job
 
 
-def fast_clock(speed: int) -> Column:
-    """A processing clock that from now on runs `speed` times too fast, for a trial run."""
-    now = int(time.time()) * SECOND
-    return F.timestamp_micros(now + (F.unix_micros(F.current_timestamp()) - now) * speed)
-
-
 def start_fare_tap(
     spark: SparkSession, source: MessageSource, settings: StreamSettings
 ) -> StreamJob:
-    """Copy passenger and price from every message. The metric 'rejected' counts the bad ones."""
+    """Copy passenger and price from every message, and keep the bad ones aside with their payloads."""
     decoded = messages.decode_fares(source.stream(spark))
-    counted = decoded.observe("rejected", F.count("reason"))
-    fares = messages.accepted(counted).select(*messages.FARE.names)
-    return StreamJob(spark, settings).append_json(fares, FARE_TAP, every="5 seconds")
+    fares = messages.accepted(_counting_rejects(decoded)).select(*messages.FARE.names)
+    job = StreamJob(spark, settings).append_json(fares, FARE_TAP, every="5 seconds")
+    return job.append_parquet(messages.rejected(decoded), FARE_REJECTS)
+
+
+def _counting_rejects(decoded: DataFrame) -> DataFrame:
+    return decoded.observe(REJECTED, F.count("reason"))
 
 
 def _decode_once(
     job: StreamJob, source: MessageSource, decode: Callable[[DataFrame], DataFrame], name: str
 ) -> DataFrame:
     """Start decoding into folder `name`, and return its accepted rows as a stream."""
-    decoded = decode(source.stream(job.spark))
-    job.append_parquet(decoded, name, _DECODE_EVERY, partition_by=messages.STATUS)
-    if not job.settings.live:
+    decoded, settings = _counting_rejects(decode(source.stream(job.spark))), job.settings
+    job.append_parquet(decoded, name, _DECODE_EVERY, messages.STATUS, settings.decoded_retention)
+    if not settings.live:
         job.wait()
-    return messages.accepted(stream_parquet(job.spark, job.settings.folder(name), decoded.schema))
+    stored = stream_parquet(job.spark, settings.folder(name), decoded.schema, settings.max_files_per_batch)
+    return messages.accepted(stored)
 
 
-def _all_emitted(job: StreamJob) -> Callable[[], bool]:
-    """A test for whether the clock query has written out every row that it took in."""
-    waiting_by_batch: dict[int, int] = {}
+def _all_windows_closed(job: StreamJob) -> Callable[[], bool]:
+    """A test for whether the clock has passed the window of every row taken in, by any run.
+
+    Rows are stamped before they are counted, so none is later than the last change of the count.
+    """
+    window, taken, last_change = job.settings.window / SECOND, 0, time.time()
 
     def test() -> bool:
-        for progress in job.queries[CLOCK_SEGMENTS].recentProgress:
-            seen = {name: row[0] or 0 for name, row in progress.observedMetrics.items()}
-            waiting_by_batch[progress.batchId] = seen.get("taken", 0) - seen.get("emitted", 0)
-        return bool(waiting_by_batch) and sum(waiting_by_batch.values()) <= 0
+        nonlocal taken, last_change
+        progress = job.queries[CLOCK_SEGMENTS].lastProgress
+        if taken != (now_taken := job.observed(CLOCK_SEGMENTS, "taken")):
+            taken, last_change = now_taken, time.time()
+        watermark = progress and progress.eventTime.get("watermark")
+        last_end = (last_change // window + 1) * window
+        return bool(watermark) and datetime.fromisoformat(watermark).timestamp() >= last_end
 
     return test

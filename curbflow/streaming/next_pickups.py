@@ -17,7 +17,7 @@ from curbflow.losses import report_loss
 from curbflow.operators.frames import all_present, empty_frame
 from curbflow.operators.ordered import OrderedScan, min_after
 from curbflow.session import concurrently
-from curbflow.sources.files import Files
+from curbflow.sources.increments import NumberedTables
 from curbflow.streaming.runtime import StreamJob, StreamSettings
 
 NEXT_PICKUPS = "next-pickups"
@@ -43,26 +43,27 @@ def start_next_pickups(
     trips: DataFrame, settings: StreamSettings, patience: int = 15 * MINUTE
 ) -> StreamJob:
     """Append each drop-off once, when no pickup within `patience` of it can still come."""
+    spark = trips.sparkSession
+    states = NumberedTables(spark, settings.checkpoint(_OPEN_EVENTS))
+    matches = NumberedTables(spark, settings.folder(NEXT_PICKUPS))
 
     def settle_batch(batch: DataFrame, batch_id: int) -> None:
-        spark, files = batch.sparkSession, Files(batch.sparkSession)
-        state = f"{settings.checkpoint(_OPEN_EVENTS)}/batch="
-        carried = empty_frame(spark, _EVENT)
-        if batch_id > 0:
-            carried = spark.read.schema(_EVENT).parquet(f"{state}{batch_id - 1}")
-        settled, still_open = _settle(carried, _events(batch), patience, settings.lateness)
-        output = f"{settings.folder(NEXT_PICKUPS)}/batch={batch_id}"
+        carried = states.read([batch_id - 1]) if batch_id else empty_frame(spark, _EVENT)
+        settled, still_open = _settle(_events(batch), carried, patience, settings.lateness)
         concurrently(
-            spark,
-            lambda: files.create_table(output, settled),
-            lambda: files.create_table(f"{state}{batch_id}", still_open),
+            batch.sparkSession,
+            lambda: matches.add(batch_id, settled),
+            lambda: states.add(batch_id, still_open),
         )
+        # If this batch is run again, it needs the state before its own.
+        states.expire(before=batch_id + 1 - max(settings.keep_versions, 2))
 
-    return StreamJob(trips.sparkSession, settings).for_each_batch(trips, NEXT_PICKUPS, settle_batch)
+    return StreamJob(spark, settings).for_each_batch(trips, NEXT_PICKUPS, settle_batch)
 
 
 def read_next_pickups(spark: SparkSession, settings: StreamSettings) -> DataFrame:
-    return spark.read.schema(_MATCH).parquet(settings.folder(NEXT_PICKUPS)).select(*_MATCH.names)
+    matches = NumberedTables(spark, settings.folder(NEXT_PICKUPS))
+    return matches.read(matches.numbers()) if matches.numbers() else empty_frame(spark, _MATCH)
 
 
 def _events(trips: DataFrame) -> DataFrame:
@@ -88,12 +89,12 @@ def _events(trips: DataFrame) -> DataFrame:
 
 
 def _settle(
-    carried: DataFrame, fresh: DataFrame, patience: int, lateness: int
+    fresh: DataFrame, carried: DataFrame, patience: int, lateness: int
 ) -> tuple[DataFrame, DataFrame]:
     """The drop-offs that can be settled now, and the events to carry into the next batch."""
     time, is_pickup = F.col("time"), F.col("is_pickup") == 1
-    both = carried.withColumn("carried", F.lit(True)).unionByName(
-        fresh.withColumn("carried", F.lit(False))
+    both = fresh.withColumn("carried", F.lit(False)).unionByName(
+        carried.withColumn("carried", F.lit(True))
     )
     # At equal times a drop-off sorts first, so a pickup at that very instant follows it.
     scan = OrderedScan.of(both, ["driver_id", "location_id"], ["time", "is_pickup", "offset_id"])

@@ -8,13 +8,29 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.session import materialize, release
+from curbflow.sources.files import Files
+
+_DELIVERY = "delivery-"
+
+
+def landed(landing: str) -> str:
+    """The pattern under which a stream finds what `deliver` has added to a folder."""
+    return f"{landing}/{_DELIVERY}*"
+
 
 def deliver(rows: DataFrame, cuts: Sequence[datetime], landing: str) -> Iterator[int]:
     """Add the rows to folder `landing` one delivery at a time, pausing after each for a job to run.
 
-    The deliveries are cut by `arrived_at`, and a row right on a cut belongs to the later one.
-    Yields the number of the delivery that has just landed, from 1.
+    The deliveries are cut by `arrived_at`, and a row right on a cut belongs to the later one. Each
+    appears whole or not at all, and no `offset_id` lands twice, so a replay can be run again after
+    a crash or with more rows. Yields the number of the delivery that is now there, from 1.
     """
+    spark, files = rows.sparkSession, Files(rows.sparkSession)
+    count = sum(name.startswith(_DELIVERY) for name in files.names_in(landing))
+    if is_rerun := count > 0:
+        earlier = spark.read.schema(rows.schema).parquet(landed(landing))
+        rows = materialize(rows.join(earlier, "offset_id", "anti"))
     bounds = [None, *sorted(cuts), None]
     for number, (start, end) in enumerate(zip(bounds, bounds[1:]), start=1):
         delivery = rows
@@ -22,8 +38,12 @@ def deliver(rows: DataFrame, cuts: Sequence[datetime], landing: str) -> Iterator
             delivery = delivery.where(F.col("arrived_at") >= start)
         if end is not None:
             delivery = delivery.where(F.col("arrived_at") < end)
-        delivery.write.mode("append").parquet(landing)
+        if not (is_rerun and delivery.isEmpty()):
+            count += 1
+            files.create_table(f"{landing}/{_DELIVERY}{count:06d}", delivery)
         yield number
+    if is_rerun:
+        release(rows)
 
 
 def halfway(rows: DataFrame) -> datetime:

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import json
+import math
 import time
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from curbflow.functions.times import LATENESS, WINDOW, duration_text
+from curbflow.functions.times import DAY, HOUR, LATENESS, WINDOW, duration_text
+from curbflow.losses import report_loss
 from curbflow.session import SHUFFLE_PARTITIONS, configure, short_lived
 from curbflow.sources.files import Files
 from curbflow.sources.metric_folders import WRITE_OPTIONS
@@ -35,6 +40,13 @@ _POLL_SECONDS = 0.05
 _LIVE_POLL_SECONDS = 1.0
 _GRACE_SECONDS = 5.0
 
+# Spark's watermark starts at 1970 and turns older rows away, so streams work on later times.
+_TIME_SHIFT = 2000 * 366 * DAY
+
+LOSSES = "losses"
+REJECTED, LATE = "rejected", "late"
+_LOSS_WORDS = {REJECTED: "messages were rejected", LATE: "late inputs were dropped"}
+
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -48,6 +60,11 @@ class StreamSettings:
     One start time far in the future closes every window before it, and makes all later trips
     late. With `max_clock_lead`, the trip metrics reject messages that start more than that long
     after they arrived.
+
+    A running job keeps the last `keep_versions` of the states and tables that it writes. The log of
+    decoded messages forgets files after `decoded_retention`, such as "7d", from when on the store's
+    lifecycle rules may remove them. `max_files_per_batch` bounds what the metric queries take of
+    those files at once, as they catch up after a pause.
     """
 
     output_root: str
@@ -58,6 +75,9 @@ class StreamSettings:
     lateness: int = LATENESS
     max_clock_lead: int | None = None
     state_partitions: int | None = None
+    keep_versions: int = 2
+    decoded_retention: str | None = None
+    max_files_per_batch: int | None = None
 
     def folder(self, name: str) -> str:
         return f"{self.output_root}/{name}"
@@ -65,17 +85,37 @@ class StreamSettings:
     def checkpoint(self, name: str) -> str:
         return f"{self.checkpoint_root or self.folder('_checkpoints')}/{name}"
 
-    def watermarked(self, trips: DataFrame) -> DataFrame:
-        return trips.withWatermark("start_time", duration_text(self.lateness))
+    def watermarked(
+        self, rows: DataFrame, clock: str = "start_time", lateness: int | None = None
+    ) -> DataFrame:
+        """Put the watermark on `clock`, which is shifted by whole windows until it is `restored`."""
+        shifted = rows.withColumn(clock, F.timestamp_micros(F.unix_micros(clock) + self._shift()))
+        delay = self.lateness if lateness is None else lateness
+        return shifted.withWatermark(clock, duration_text(delay))
+
+    def restored(self, rows: DataFrame, *names: str) -> DataFrame:
+        """Undo the shift of `watermarked` in the named columns of a result."""
+        shifted_back = (F.timestamp_micros(F.unix_micros(name) - self._shift()) for name in names)
+        return rows.withColumns(dict(zip(names, shifted_back)))
+
+    def _shift(self) -> int:
+        step = math.lcm(self.window, HOUR)
+        return -(-_TIME_SHIFT // step) * step
 
 
 class StreamJob:
-    """A group of streaming queries that fail and stop together. Also a context manager."""
+    """A group of streaming queries that fail and stop together. Also a context manager.
+
+    While it is waited for, it logs each batch that rejected messages or dropped late inputs, and
+    stores those counts as `losses/<query>-<batch>.json`.
+    """
 
     def __init__(self, spark: SparkSession, settings: StreamSettings):
         self.spark = configure(spark)
         self.settings = settings
         self.queries: dict[str, StreamingQuery] = {}
+        self._counts: dict[str, Counter[str]] = defaultdict(Counter)
+        self._counted_batch: dict[str, int] = {}
 
     def append_json(self, rows: DataFrame, name: str, every: str = _MINUTELY) -> StreamJob:
         """Append `rows` exactly once to JSON-lines part files in folder `name`."""
@@ -83,10 +123,16 @@ class StreamJob:
         return self.start(writer.option("path", self.settings.folder(name)), name, every)
 
     def append_parquet(
-        self, rows: DataFrame, name: str, every: str = _MINUTELY, partition_by: str | None = None
+        self,
+        rows: DataFrame,
+        name: str,
+        every: str = _MINUTELY,
+        partition_by: str | None = None,
+        retention: str | None = None,
     ) -> StreamJob:
         """Append `rows` exactly once to Parquet files in folder `name`."""
         writer = rows.writeStream.format("parquet").option("path", self.settings.folder(name))
+        writer = writer.option("retention", retention) if retention else writer
         return self.start(writer.partitionBy(partition_by) if partition_by else writer, name, every)
 
     def for_each_batch(
@@ -126,6 +172,7 @@ class StreamJob:
         try:
             while True:
                 running = [query for query in self.queries.values() if query.isActive]
+                self._count_new_batches()
                 for query in self.queries.values():
                     if query not in running:
                         query.awaitTermination()
@@ -143,19 +190,19 @@ class StreamJob:
             while _is_busy(query) and time.monotonic() < deadline:
                 time.sleep(_POLL_SECONDS)
             query.stop()
+        self._count_new_batches()
 
     def observed(self, name: str, metric: str) -> int:
-        """The sum of a query's `observe(metric, ...)` over the batches that Spark remembers."""
-        reports = (progress.observedMetrics for progress in self.queries[name].recentProgress)
-        return sum(report[metric][0] or 0 for report in reports if metric in report)
+        """The sum of a query's `observe(metric, ...)` over all batches since it was started."""
+        self._count_new_batches()
+        return self._counts[name][metric]
 
     def dropped_as_late(self, name: str) -> int:
-        """How many late inputs a query's state turned away in the batches that Spark remembers.
+        """How many late inputs a query's state has turned away since it was started.
 
         Rows of one key and window are added up before they get there, and then count as one.
         """
-        batches = self.queries[name].recentProgress
-        return sum(op.numRowsDroppedByWatermark for batch in batches for op in batch.stateOperators)
+        return self.observed(name, LATE)
 
     def __enter__(self) -> StreamJob:
         return self
@@ -163,6 +210,24 @@ class StreamJob:
     def __exit__(self, *_: object) -> None:
         self.stop()
 
+    def _count_new_batches(self) -> None:
+        """Spark remembers only a query's last hundred batches, so they are added up as they end."""
+        for name, query in self.queries.items():
+            for batch in _batches_after(query, self._counted_batch.get(name, -1)):
+                self._counted_batch[name] = batch["batchId"]
+                observed = batch.get("observedMetrics", {}).items()
+                counts = {metric: sum(filter(None, row.values())) for metric, row in observed}
+                counts[LATE] = sum(op["numRowsDroppedByWatermark"] for op in batch["stateOperators"])
+                self._counts[name].update(counts)
+                self._record_losses(name, batch["batchId"], {k: counts.get(k, 0) for k in _LOSS_WORDS})
+
+    def _record_losses(self, name: str, batch: int, losses: dict[str, int]) -> None:
+        for kind in filter(losses.get, losses):
+            report_loss(losses[kind], f"{_LOSS_WORDS[kind]} in batch {batch} of {name}.")
+        path = f"{self.settings.folder(LOSSES)}/{name}-{batch:012d}.json"
+        if any(losses.values()) and not (files := Files(self.spark)).exists(path):
+            files.create_text(path, json.dumps({"query": name, "batch": batch, **losses}))
+
     def _session_settings(self, checkpoint: str) -> dict[str, str]:
         defaults = dict(_STATE_DEFAULTS)
         if Files(self.spark).qualified(checkpoint).startswith("file:"):
@@ -175,6 +240,17 @@ class StreamJob:
         return chosen
 
 
+def _batches_after(query: StreamingQuery, batch_id: int) -> list[dict]:
+    """The reports on later batches, oldest first. `recentProgress` would convert all old ones too."""
+    found = []
+    for report in reversed(query._jsq.recentProgress()):
+        if report.batchId() <= batch_id:
+            break
+        found.append(json.loads(report.json()))
+    # A query that is idle reports too, under the number of the batch that it hasn't run yet.
+    return [batch for batch in reversed(found) if "addBatch" in batch["durationMs"]]
+
+
 def _is_busy(query: StreamingQuery) -> bool:
     return query.isActive and query.status["isTriggerActive"]
 

@@ -11,11 +11,10 @@ from pyspark.sql import functions as F
 from curbflow import schemas
 from curbflow.functions.amounts import (
     MILLION,
-    cents,
+    Amount,
     millionths,
     rounded_mean,
     rounded_total,
-    sum_millionths,
     total,
 )
 from curbflow.functions.times import HOUR, MINUTE, duration_text
@@ -49,7 +48,8 @@ def without_redeliveries(trips: DataFrame, settings: StreamSettings) -> DataFram
     records = trips.where(F.col("start_time").isNotNull()).select(*schemas.TRIP_WITH_VEHICLE.names)
     # Streaming deduplication has no map-side step, so a flood of copies would all reach one task.
     thinned = records.mapInArrow(thin_out, records.schema)
-    return settings.watermarked(thinned.withColumns(comparable)).dropDuplicates()
+    distinct = settings.watermarked(thinned.withColumns(comparable)).dropDuplicates()
+    return settings.restored(distinct, "start_time")
 
 
 def sliding_demand(
@@ -66,6 +66,7 @@ def sliding_demand(
             rounded_total("price").alias("total_revenue"),
         )
         .select("start_location_id", "trip_count", "avg_surge", "total_revenue", *window_bounds())
+        .transform(settings.restored, "window_start", "window_end")
     )
 
 
@@ -74,18 +75,19 @@ def hourly_rollup(trips: DataFrame, settings: StreamSettings) -> DataFrame:
     cells = (
         settings.watermarked(trips)
         .groupBy(*ROUTE, F.window("start_time", duration_text(settings.window)))
-        .agg(F.count("*").alias("trips"), cents(sum_millionths("price")).alias("cents"))
+        .agg(F.count("*").alias("trips"), F.rint(rounded_total("price") * 100).alias("cents"))
     )
     measures = {
         "route_windows": F.count("*"),
         "trip_count": F.sum("trips"),
-        "total_revenue": F.sum("cents") / 100,
+        "total_revenue": F.coalesce(F.sum("cents") / 100, F.lit(0.0)),
         "peak_route_trips": F.max("trips"),
     }
     return (
         cells.groupBy("start_location_id", F.window("window", duration_text(HOUR)))
         .agg(*(value.alias(name) for name, value in measures.items()))
         .select("start_location_id", F.col("window.start").alias("hour_start"), *measures)
+        .transform(settings.restored, "hour_start")
     )
 
 
@@ -104,6 +106,7 @@ def passenger_journeys(
             "trip_count",
             "total_spent",
         )
+        .transform(settings.restored, "journey_start", "journey_end")
     )
 
 
@@ -135,6 +138,7 @@ def surge_episodes(
         )
         .where(F.col("windows") >= min_windows)
         .drop("session_window", "windows")
+        .transform(settings.restored, "episode_start", "episode_end")
     )
 
 
@@ -144,7 +148,7 @@ def overcharges(trips: DataFrame, history: DataFrame, factor: float = 2.0) -> Da
     usual = materialize(
         history.where(all_present(*ROUTE) & (millionths("price") > 0))
         .groupBy(*ROUTE)
-        .agg(sum_millionths("price").alias("paid"), F.count("*").alias("history_trips"))
+        .agg(Amount.of("price").sum().millionths().alias("paid"), F.count("*").alias("history_trips"))
     )
     trips = trips.select("offset_id", "trip_id", "driver_id", "price", *ROUTE)
     if fits_broadcast(usual):

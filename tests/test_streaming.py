@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+import os
 import time
 import uuid
 from dataclasses import replace
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -14,18 +16,27 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from curbflow import schemas
-from curbflow.functions.times import DAY, MINUTE, SECOND
+from curbflow.functions.times import DAY, SECOND
 from curbflow.jobs import streams as jobs
 from curbflow.jobs.expected import expected_sql
 from curbflow.plans.segments import SEGMENT_METRICS
 from curbflow.schemas import DRIVER_METRICS, METRIC_TABLES
 from curbflow.sources.metric_folders import read_folder
-from curbflow.sources.tables import stream_parquet
+from curbflow.sources.tables import read_table, stream_parquet
 from curbflow.sources.topics import TextFolder
-from curbflow.streaming import driver_totals, messages, next_pickups
+from curbflow.streaming import driver_totals, messages, next_pickups, replay
 from curbflow.streaming import trips as trip_streams
-from curbflow.streaming.runtime import StreamJob, StreamSettings
-from tests.support import arrow_table, at, delivered, differences, run_sql, sample_data, tuples
+from curbflow.streaming.runtime import LOSSES, StreamJob, StreamSettings
+from tests.support import (
+    arrow_table,
+    at,
+    delivered,
+    differences,
+    run_sql,
+    sample_data,
+    tuples,
+    write_tables,
+)
 
 SEGMENT_MESSAGE = {
     "trip_id": "T1",
@@ -223,15 +234,81 @@ def test_the_clock_closes_windows_while_the_feed_is_idle(spark, inbox, settings)
     assert all(started <= end <= time.time() for (end,) in ends)
 
 
-def test_the_clock_job_counts_every_accepted_message_in_five_minute_windows(spark):
-    data = sample_data("sf0.001")
-    found = jobs.stream_wall_clock_segments(spark, data)
-    lengths = found.select(F.unix_micros("window_end") - F.unix_micros("window_start")).distinct()
-    assert tuples(lengths) == [(5 * MINUTE,)]
+def test_the_clock_job_counts_every_accepted_message_in_windows_that_have_ended(spark):
+    data, started = sample_data("sf0.001"), time.time()
+    found = jobs.stream_wall_clock_segments(spark, data, window_seconds=3)
+    windows = tuples(found.select(F.unix_seconds("window_start"), F.unix_seconds("window_end")))
+    assert all(started < end == start + 3 <= time.time() for start, end in windows)
     accepted = run_sql(data, expected_sql("segment_decode")).num_rows
     assert [n for _, n in tuples(found.groupBy("segment").sum("count"))] == [accepted] * 4
 
 
+def test_the_clock_job_resumes_with_new_messages_and_ends(spark, inbox, settings):
+    settings = replace(settings, window=SECOND, output_every="200 milliseconds")
+    for count in (1, 2):
+        inbox.add_lines(json.dumps(SEGMENT_MESSAGE))
+        messages.start_clock_segments(spark, TextFolder(inbox.path), settings)
+        stored = read_folder(spark, settings.folder(messages.CLOCK_SEGMENTS), SEGMENT_METRICS)
+        assert [n for _, n in tuples(stored.groupBy("segment").sum("count"))] == [count] * 4
+
+
+def test_losses_are_counted_and_stored_beyond_the_batches_that_spark_remembers(spark, inbox, settings):
+    for _ in range(12):
+        inbox.add_lines("ping")
+    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "5")
+    try:
+        job = messages.start_fare_tap(spark, TextFolder(inbox.path, 1), settings).wait()
+    finally:
+        spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
+    assert job.observed(messages.FARE_TAP, "rejected") == 12
+    assert tuples(spark.read.json(settings.folder(LOSSES)), "batch", "rejected") == [(n, 1) for n in range(12)]
+    assert tuples(spark.read.parquet(settings.folder(messages.FARE_REJECTS)), "payload") == [("ping",)] * 12
+
+
+def test_a_file_that_lands_with_an_old_date_is_read(spark, inbox, settings):
+    inbox.add_lines('{"price": 1}')
+    messages.start_fare_tap(spark, TextFolder(inbox.path), settings).wait()
+    restored = Path(inbox.path) / "restored"
+    restored.write_text('{"price": 2}\n')
+    os.utime(restored, (10**9, 10**9))
+    messages.start_fare_tap(spark, TextFolder(inbox.path), settings).wait()
+    assert tuples(spark.read.json(settings.folder(messages.FARE_TAP)), "price") == [(1.0,), (2.0,)]
+
+
+@pytest.mark.parametrize("name", ["stream_dedup_trips", "stream_sliding_demand"])
+def test_times_at_and_before_1970_are_kept(spark, tmp_path, name):
+    times = [datetime(1970, 1, 1), datetime(1969, 7, 20), datetime(1, 1, 2), at("00:00"), at("09:00")]
+    data = write_tables(tmp_path, trips=delivered({"start_time": start} for start in times))
+    expected = run_sql(data, expected_sql(name))
+    assert expected.num_rows >= 5 and differences(getattr(jobs, name)(spark, data), expected) == ""
+
+
+def test_a_replay_that_crashed_between_deliveries_lands_every_message_once(spark, awkward_data, tmp_path):
+    captured = read_table(spark, awkward_data, "trip_messages")
+    next(replay.deliver(captured, [at("09:00", 15)], f"{tmp_path}/landing"))
+    for _ in range(2):
+        found = jobs.stream_restart(spark, awkward_data, output_dir=str(tmp_path))
+        assert differences(found, run_sql(awkward_data, expected_sql("stream_restart"))) == ""
+        assert spark.read.parquet(f"{tmp_path}/{messages.DECODED_TRIPS}").count() == captured.count()
+
+
+def test_a_batch_writes_only_the_drivers_that_it_changes(spark, inbox, settings):
+    for first, drivers in ((0, range(50)), (50, [7])):
+        inbox.add_trips(delivered(({"driver_id": f"D{n}", "start_time": at("00:00")} for n in drivers), first))
+        driver_totals.start_driver_totals(inbox.trips(spark), settings).wait()
+    written = sorted(Path(settings.folder(driver_totals.DRIVER_TOTALS)).glob("increments/0*"))
+    assert [spark.read.parquet(str(path)).count() for path in written] == [50, 1]
+    assert tuples(driver_totals.read_driver_totals(spark, settings).agg(F.sum("trip_count"))) == [(51,)]
+
+
+def test_old_pickup_states_are_removed(spark, awkward_data, inbox, settings):
+    for delivery in in_start_order(awkward_data, 4):
+        inbox.add_trips(delivery)
+    trips = stream_parquet(spark, inbox.path, schemas.DELIVERED_TRIP, max_files_per_batch=1)
+    next_pickups.start_next_pickups(trips, settings).wait()
+    assert len(list(Path(settings.checkpoint("next-pickups-open")).glob("0*"))) == 2
+
+
 @pytest.mark.parametrize(
     ("name", "transform"),
     [
