@@ -9,6 +9,7 @@ this key absent or null?) are settled by a second parse, which only those rows p
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,9 @@ from curbflow.functions.amounts import is_finite
 
 FIELDS = "_fields"
 
+# A field name that no producer can know, and so can't put in a payload.
+_CLOSING = f"end_{uuid.uuid4().hex}"
+
 _STRICT = {"allowSingleQuotes": "false"}
 _NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 # Spark hands a bare NaN or Infinity over with quotes around it.
@@ -27,17 +31,28 @@ _DOUBTFUL_TEXT = r'\A(-?[0-9]+\.|["{\[]|true\z|false\z)'
 _BARE_NUMBER = r"(-?[0-9][0-9.eE+-]*|NaN|-?Infinity)"
 
 
-def with_object(rows: DataFrame, source: str, object_type: str) -> DataFrame:
-    """Add column `FIELDS`: `source` parsed as `object_type`, or null unless it is one object.
+def with_object(rows: DataFrame, source: str) -> DataFrame:
+    """Add column `FIELDS`: `source` parsed as a variant, or null unless it is one JSON value."""
+    closes = F.try_variant_get(F.get("_pair", 1), f"$.{_CLOSING}", "string")
+    return _with_parsed(rows, source, "variant", closes)
+
+
+def with_text_fields(rows: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
+    """Add column `FIELDS`: the named fields as text, or null unless `source` is one JSON object.
+
+    Other fields are skipped unread.
+    """
+    fields = ", ".join(f"{name}: string" for name in [*names, _CLOSING])
+    return _with_parsed(rows, source, f"struct<{fields}>", F.get("_pair", 1)[_CLOSING])
+
 
-    `from_json` ignores whatever follows the first value, so the text is parsed as the head of
-    a two-element array, where leftovers break the parse. The result goes through `explode`
-    because the optimizer would otherwise copy the parse into every filter on its fields.
+def _with_parsed(rows: DataFrame, source: str, object_type: str, closes: Column) -> DataFrame:
+    """`from_json` ignores whatever follows the first value, so the text is parsed as the head of
+    a two-element array, whose closing element only an intact parse reaches. The result goes through
+    `explode` because the optimizer would otherwise copy the parse into every filter on its fields.
     """
-    enclosed = F.concat(F.lit("["), F.col(source), F.lit(",null]"))
-    pair = F.col("_pair")
-    ends_with_null = F.get(pair, 1).cast("string").isNull()
-    alone = F.when((F.size(pair) == 2) & ends_with_null, F.get(pair, 0))
+    enclosed = F.concat(F.lit("["), F.col(source), F.lit(f',{{"{_CLOSING}":""}}]'))
+    alone = F.when((F.size("_pair") == 2) & closes.isNotNull(), F.get("_pair", 0))
     return (
         rows.withColumn("_pair", F.from_json(enclosed, f"array<{object_type}>", _STRICT))
         .withColumn(FIELDS, F.explode(F.array(alone)))
@@ -45,11 +60,6 @@ def with_object(rows: DataFrame, source: str, object_type: str) -> DataFrame:
     )
 
 
-def with_text_fields(rows: DataFrame, source: str, names: Sequence[str]) -> DataFrame:
-    """`with_object` for the named fields, each as text. Other fields are skipped unread."""
-    return with_object(rows, source, f"struct<{', '.join(f'{name}: string' for name in names)}>")
-
-
 def field(name: str) -> Column:
     """A field's text; null if it is absent or null."""
     return F.col(FIELDS)[name]

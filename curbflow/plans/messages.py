@@ -129,10 +129,14 @@ def rejected(decoded: DataFrame) -> DataFrame:
 def typed_fields(
     rows: DataFrame, source: str, schema: StructType, readers: Mapping[DataType, FieldReader]
 ) -> DataFrame:
-    """The rows whose `source` is a JSON object, plus its fields. Those that don't fit are null."""
-    objects = js.with_text_fields(rows, source, schema.names).where(F.col(js.FIELDS).isNotNull())
+    """Add the fields of the JSON object in `source`, and whether it `is_object` at all.
+
+    Fields that don't fit are null.
+    """
+    parsed = js.with_text_fields(rows, source, schema.names)
     read = {f.name: readers[f.dataType].read(source, f.name) for f in schema}
-    return objects.withColumns(read).withColumns(_finished(schema, readers)).drop(js.FIELDS)
+    typed = parsed.withColumns(read).withColumns(_finished(schema, readers))
+    return typed.withColumn("is_object", F.col(js.FIELDS).isNotNull()).drop(js.FIELDS)
 
 
 def encode_trips(trips: DataFrame) -> DataFrame:
@@ -148,7 +152,7 @@ def schema_drift(messages: DataFrame) -> DataFrame:
     """Per arrival date, top-level field and JSON type: how many messages carry it."""
     as_map = F.col(js.FIELDS).try_cast("map<string, variant>")
     entries = (
-        js.with_object(messages, "payload", "variant")
+        js.with_object(messages, "payload")
         .select("offset_id", F.to_date("arrived_at").alias("arrival_date"), as_map.alias("entries"))
         .where(F.col("entries").isNotNull())
         .select("*", F.posexplode_outer("entries").alias("position", "field", "value"))

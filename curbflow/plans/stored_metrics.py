@@ -45,12 +45,21 @@ def scan(
 
     Blank and cut-off lines give no row. A field that is absent or of the wrong type is null.
     """
+    return parse_lines(lines, tables, fields).where("is_object").drop("is_object")
+
+
+def parse_lines(
+    lines: DataFrame,
+    tables: Sequence[MetricTable] = METRIC_TABLES,
+    fields: Sequence[str] = tuple(METRIC_FIELDS.names),
+) -> DataFrame:
+    """`scan` with the unreadable lines too, for which `is_object` is false. An empty file has none."""
     in_any = is_part_of(tables[0])
     for table in tables[1:]:
         in_any |= is_part_of(table)
     schema = schemas.struct_of(**{name: METRIC_FIELDS[name].dataType for name in fields})
-    parsed = typed_fields(lines.where(in_any), "line", schema, _LINE_READERS)
-    return parsed.select(*WRITE_ORDER, table_of(tables).alias("metric_table"), *fields)
+    parsed = typed_fields(lines.where(in_any & F.col("line").isNotNull()), "line", schema, _LINE_READERS)
+    return parsed.select(*WRITE_ORDER, table_of(tables).alias("metric_table"), *fields, "is_object")
 
 
 def stored_rows(lines: DataFrame, table: MetricTable) -> DataFrame:
@@ -71,13 +80,6 @@ def skipped_objects(lines: DataFrame) -> int:
     return lines.where(table_of().isNull()).select("object_key").distinct().count()
 
 
-def unreadable_lines(lines: DataFrame) -> int:
-    """How many lines in part files aren't one JSON object. An empty file has no lines."""
-    written = lines.where(table_of().isNotNull() & F.col("line").isNotNull())
-    parsed = js.with_text_fields(written, "line", ["trip_count"])
-    return parsed.where(F.col(js.FIELDS).isNull()).count()
-
-
 def compact(lines: DataFrame, table: MetricTable) -> DataFrame:
     """The last written row per key and window, with the number of `versions` it stands for."""
     rows = scan(lines, [table]).where(F.col("window_start").isNotNull())

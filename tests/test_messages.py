@@ -105,6 +105,8 @@ def test_the_first_reason_that_applies_is_given(spark):
         '{"price": 1} and more': ("not_object", None),
         '{"price": 1}{"price": 2}': ("not_object", None),
         '{"price": 1}, {"price": 2}': ("not_object", None),
+        '{"start_time": "2025-03-03T00:00:00"},null] junk': ("not_object", None),
+        '{"start_time": "2025-03-03T00:00:00"},{}]': ("not_object", None),
         '{"price": "x", "end_time": "x"}': ("unfit_field", "end_time"),
         '{"Start_time": "2025-03-03 10:00:00"}': ("no_start_time", None),
         '{"promo": {"start_time": "2025-03-03 10:00:00"}}': ("no_start_time", None),
