@@ -13,6 +13,9 @@ from curbflow.functions.amounts import finite
 
 FEATURES = "features"
 
+# As a limit of iterations, this leaves it to a solver's tolerance when to stop.
+UNTIL_CONVERGED = 2**31 - 1
+
 # Coordinates are divided by this, so that they and their squares stay near 1 in a city.
 _CITY_RADIUS_KM = 10.0
 

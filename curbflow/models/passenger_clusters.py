@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import is_finite
-from curbflow.models.features import FEATURES
+from curbflow.models.features import FEATURES, UNTIL_CONVERGED
 from curbflow.plans.trips import current_trips
 from curbflow.session import materialize
 
@@ -41,6 +41,6 @@ def cluster_passengers(trips: DataFrame, segments: int = 5) -> DataFrame:
     ]
     points = passengers.withColumn(FEATURES, array_to_vector(F.array(*point)))
     k_means = KMeans(
-        k=segments, predictionCol="segment", initSteps=3, maxIter=100, tol=0.01, seed=7
+        k=segments, predictionCol="segment", initSteps=3, maxIter=UNTIL_CONVERGED, tol=0.01, seed=7
     )
     return k_means.fit(points).transform(points).drop(FEATURES)

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import is_finite
 from curbflow.functions.times import is_weekend
-from curbflow.models.features import FEATURES, position_terms, with_features, with_place
+from curbflow.models.features import (
+    FEATURES,
+    UNTIL_CONVERGED,
+    position_terms,
+    with_features,
+    with_place,
+)
 from curbflow.plans.trips import current_trips
 from curbflow.session import materialize
 
@@ -40,7 +46,7 @@ def train(trips: DataFrame, locations: DataFrame) -> LogisticRegressionModel:
         family="binomial",
         regParam=_PRIOR_TRIPS / (total or 1),
         standardization=False,
-        maxIter=40,
+        maxIter=UNTIL_CONVERGED,
         tol=1e-4,
     )
     return regression.fit(_encode(counts, locations).select(FEATURES, "label", "count"))

@@ -5,36 +5,38 @@ Edges are rows of `src`, `dst` and `weight`, listed in both directions.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.session import materialize
+from curbflow.session import materialize, release
 
 # If all nodes moved in every sweep, neighbours could swap communities forever.
-_PERCENT_MOVING = 85
-_MAX_SWEEPS_PER_LEVEL = 6
-_MAX_LEVELS = 10
+_SHARE_MOVING = 0.85
+_ROUNDING = 1e-9
 
 
-def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def communities(edges: DataFrame) -> DataFrame:
     """Each `node` and its `community`, chosen for high modularity.
 
-    Nodes move to the neighbouring community that suits them best. Then each community becomes
-    one node, and so on, until the possible moves promise less modularity than `min_gain`.
+    Nodes move to the neighbouring community that suits them best for as long as that raises the
+    modularity. Then each community becomes one node, and so on, until no move would raise it.
     """
     (total,) = edges.agg(F.sum("weight")).first()
     assigned = None
-    for level in range(_MAX_LEVELS):
-        members, moved = _local_moves(edges, total or 1, min_gain, level)
-        if assigned is None:
-            assigned = members
-        elif moved:
-            merged = assigned.toDF("member", "node").join(members, "node")
-            assigned = merged.select(F.col("member").alias("node"), "community")
+    for level in count():
+        state, moved = _local_moves(edges, total or 1, level)
+        members = state.select("node", "community")
         if not moved:
-            break
+            return members if assigned is None else assigned
+        merged = members
+        if assigned is not None:
+            merged = assigned.toDF("member", "node").join(members, "node").select("member", "community")
+        spent = [state, assigned, edges] if level else [state]
+        assigned = materialize(merged.toDF("node", "community"))
         edges = materialize(contract(edges, members))
-    return assigned
+        release(*spent)
 
 
 def contract(edges: DataFrame, members: DataFrame) -> DataFrame:
@@ -60,31 +62,39 @@ def modularity(edges: DataFrame, members: DataFrame) -> float | None:
     return per_community.agg(F.sum("inside") / total - expected).first()[0]
 
 
-def _local_moves(
-    edges: DataFrame, total: float, min_gain: float, level: int
-) -> tuple[DataFrame, bool]:
-    """One level's `node` and `community`, and whether any node has moved."""
-    state = materialize(
-        edges.groupBy(F.col("src").alias("node"))
-        .agg(F.sum("weight").cast("double").alias("degree"))
-        .withColumn("community", F.col("node"))
-    )
-    sweeps = 0
-    while sweeps < _MAX_SWEEPS_PER_LEVEL:
+def _local_moves(edges: DataFrame, total: float, level: int) -> tuple[DataFrame, bool]:
+    """One level's best state, with `node` and `community`, and whether any node has moved."""
+
+    def judged(state: DataFrame) -> tuple[DataFrame, float, int]:
         offers = materialize(_best_offers(edges, state, total))
-        (gain,) = offers.agg(F.sum("gain")).first()
-        if 2 * (gain or 0) / total < min_gain:
-            break
-        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweeps)), F.lit(100))
-        moves = F.col("may_move") & (lot < _PERCENT_MOVING)
+        willing = F.count_if(F.col("may_move") & (F.col("gain") > _ROUNDING * total))
+        # But for a constant, the nodes' benefits from their own communities add up to modularity.
+        benefit, movers = offers.agg(F.sum("own") / total, willing).first()
+        return offers, benefit, movers
+
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("degree"))
+    best, quality, movers = judged(degrees.withColumn("community", F.col("node")))
+    share, moved = _SHARE_MOVING, False
+    for sweep in count():
+        # Moves that each would help can undo one another. Then fewer go at once, at last only one.
+        if not movers or share * movers < 0.25:
+            return best, moved
+        lot = F.pmod(F.xxhash64("node", F.lit(level), F.lit(sweep)), F.lit(2**30)) / 2**30
+        moves = F.col("may_move") & ((lot < share) | F.lit(movers == 1))
         choice = F.when(moves, F.col("best")).otherwise(F.col("community"))
-        state = offers.select("node", "degree", choice.alias("community"))
-        sweeps += 1
-    return state.select("node", "community"), sweeps > 0
+        offers, reached, willing = judged(best.select("node", "degree", choice.alias("community")))
+        if reached > quality + _ROUNDING:
+            release(best)
+            best, quality, movers, moved = offers, reached, willing, True
+        else:
+            release(offers)
+            if moved:
+                return best, True
+            share /= 2
 
 
 def _best_offers(edges: DataFrame, state: DataFrame, total: float) -> DataFrame:
-    """Add to `state` each node's `best` community, and the `gain` in weight from moving there."""
+    """Add to `state` each node's benefit from its `own` community, the `best` one and its `gain`."""
     node, degree = F.col("node"), F.col("degree")
     volumes = state.groupBy(F.col("community").alias("option")).agg(F.sum(degree).alias("volume"))
     ties = (
@@ -110,6 +120,7 @@ def _best_offers(edges: DataFrame, state: DataFrame, total: float) -> DataFrame:
         .groupBy("node", "degree", "community")
         .agg(
             best["option"].alias("best"),
+            F.max(F.when(is_own, benefit)).alias("own"),
             (best["benefit"] - F.max(F.when(is_own, benefit))).alias("gain"),
             (~is_alone | is_lighter).alias("may_move"),
         )

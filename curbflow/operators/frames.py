@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from curbflow.session import shuffle_partitions
+
 _STEPS_PER_CHUNK = 4096
 
 
@@ -37,7 +39,8 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) ->
 def expand_range(rows: DataFrame, name: str, first: Column, last: Column, step: int) -> DataFrame:
     """Repeat each row for `name` = first, first + step, ... up to last; never if last < first.
 
-    The range is cut into chunks first, so that one stray date can't build a huge array.
+    The range is cut into chunks first, which are dealt out over all tasks. So one stray date can
+    neither build a huge array nor keep a single task busy.
     """
     span = step * _STEPS_PER_CHUNK
     chunk, end = F.col("_chunk"), F.col("_last")
@@ -45,6 +48,7 @@ def expand_range(rows: DataFrame, name: str, first: Column, last: Column, step:
         rows.withColumns({"_first": first.cast("long"), "_last": last.cast("long")})
         .where(F.col("_first") <= end)
         .withColumn("_chunk", F.explode(F.sequence("_first", end, F.lit(span))))
+        .repartition(shuffle_partitions(rows.sparkSession), "_chunk", *rows.columns)
         .withColumn(name, F.explode(F.sequence(chunk, F.least(chunk + span - 1, end), F.lit(step))))
         .drop("_first", "_last", "_chunk")
     )

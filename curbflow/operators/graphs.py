@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from curbflow.operators.frames import union_all
 from curbflow.operators.skew import spread_join
-from curbflow.session import materialize, shuffle_partitions
+from curbflow.session import materialize, release, shuffle_partitions
 
 _RANK_STEPS_PER_WRITE = 8
-_PATH_STEPS_PER_WRITE = 4
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -88,6 +87,7 @@ def _settle(moves: DataFrame, mass: DataFrame, tolerance: float) -> DataFrame:
         signed = mass.union(before.select("node", -F.col("mass")))
         moved = signed.groupBy("node").agg(F.abs(F.sum("mass")).alias("moved"))
         (change,) = moved.agg(F.sum("moved")).first()
+        release(before)
         # The changes shrink geometrically, so the last two tell how much is still to come.
         shrink = min(change / last_change, 0.9) if last_change else 0.9
         if not change or change * shrink / (1 - shrink) < tolerance:
@@ -101,26 +101,25 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     Weights must be positive, with one edge per pair. All sources advance together, and only the
     paths that the last step improved are extended.
     """
-    stays = edges.select("src").distinct().select("src", F.col("src").alias("dst"), F.lit(0.0))
-    hops = materialize(edges.select("src", "dst", "weight").union(stays).toDF("via", "to", "hop"))
+    hops = materialize(edges.select("src", "dst", "weight").toDF("dst", "to", "hop"))
     paths = edges.select("src", "dst", "weight", F.lit(True).alias("improved"))
     while True:
         # Extending paths multiplies them, so even a small table is spread over all partitions.
-        paths = paths.repartition(shuffle_partitions(edges.sparkSession), "src")
-        for _ in range(_PATH_STEPS_PER_WRITE):
-            end = F.coalesce("to", "dst")
-            best = F.min(F.col("weight") + F.coalesce("hop", F.lit(0.0)))
-            known = F.min(F.when(end == F.col("dst"), F.col("weight")))
-            paths = (
-                paths.join(hops, F.when(F.col("improved"), F.col("dst")) == F.col("via"), "left")
-                .where(end != F.col("src"))
-                .groupBy("src", end.alias("end"))
-                .agg(best.alias("best"), (known.isNull() | (best < known)).alias("improved"))
-                .toDF("src", "dst", "weight", "improved")
-            )
-        paths = materialize(paths)
+        frontier = paths.where("improved").repartition(shuffle_partitions(edges.sparkSession), "src")
+        longer = frontier.join(hops, "dst").where(F.col("to") != F.col("src"))
+        offers = union_all(
+            [
+                longer.select("src", F.col("to").alias("dst"), (F.col("weight") + F.col("hop")).alias("new")),
+                paths.select("src", "dst", "weight"),
+            ]
+        )
+        known, new = F.min("weight"), F.min("new")
+        improved = F.coalesce(new < known, known.isNull()).alias("improved")
+        best = offers.groupBy("src", "dst").agg(F.least(known, new).alias("weight"), improved)
+        previous, paths = paths, materialize(best)
+        release(previous)
         if paths.where("improved").isEmpty():
-            return paths.drop("improved")
+            return paths.where(F.col("src") != F.col("dst")).drop("improved")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -142,7 +141,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         names = materialize(edges.groupBy(src.alias("node")).agg(chosen.alias("component")))
         renamings.append(names)
         half_done = materialize(_rename_and_reverse(edges, names))
-        edges = materialize(_rename_and_reverse(half_done, names).where(src != dst))
+        previous, edges = edges, materialize(_rename_and_reverse(half_done, names).where(src != dst))
+        release(previous, half_done)
         if edges.isEmpty():
             break
 
@@ -152,7 +152,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         onward = components.toDF("component", "_final")
         chained = spread_join(names, onward, ["component"], "left")
         final = F.coalesce("_final", "component").alias("component")
-        components = materialize(chained.select("node", final))
+        previous, components = components, materialize(chained.select("node", final))
+        release(previous, names)
     return components
 
 
@@ -160,25 +161,3 @@ def _rename_and_reverse(edges: DataFrame, names: DataFrame) -> DataFrame:
     """Rename each edge's `src` and turn the edge around. Doing so twice renames both ends."""
     renamed = spread_join(edges, names.toDF("src", "name"), ["src"])
     return renamed.select("dst", "name").distinct().toDF("src", "dst")
-
-
-def chain_heads(links: DataFrame) -> DataFrame:
-    """For rows of `node` and `previous` (null at the start of a chain): `head` and `position`.
-
-    Every step doubles the distance that each node looks back.
-    """
-    node, previous = F.col("node"), F.col("previous")
-    reach = materialize(
-        links.select(
-            node,
-            F.coalesce(previous, node).alias("head"),
-            previous.isNotNull().cast("int").alias("distance"),
-            previous.isNull().alias("done"),
-        )
-    )
-    while not reach.where(~F.col("done")).isEmpty():
-        further = reach.toDF("head", "_head", "_distance", "_done")
-        distance = F.col("distance") + F.col("_distance")
-        doubled = reach.join(further, "head").select(node, "_head", distance, "_done")
-        reach = materialize(doubled.toDF(*reach.columns))
-    return reach.select(node, "head", (F.col("distance") + 1).alias("position"))

@@ -96,7 +96,9 @@ class OrderedScan:
         key = [_HASH, *self._keys]
         if self._split_hashes:
             # There are at most a few thousand blocks, so their summaries are safe to broadcast.
-            rows = join_on(self._rows, F.broadcast(self._carries(folds)), [*key, _BLOCK], "left")
+            # They are stored, or each later call would plan all earlier ones twice.
+            carries = F.broadcast(materialize(self._carries(folds)))
+            rows = join_on(self._rows, carries, [*key, _BLOCK], "left")
             carried = {name: F.col(f"_carried_{name}") for name in folds}
         else:
             rows, carried = self._rows, dict.fromkeys(folds, F.lit(None))

@@ -10,6 +10,7 @@ import pytest
 from curbflow import schemas
 from curbflow.jobs import network as jobs
 from curbflow.operators import graphs
+from curbflow.operators.communities import communities, modularity
 from curbflow.plans import network
 from tests.support import frame, run_sql, sample_data, to_pandas, trips_frame, tuples
 
@@ -152,3 +153,10 @@ def test_service_areas_find_separate_towns(spark):
     locations = frame(spark, schemas.LOCATION, ({"location_id": n} for n in range(30)))
     areas = dict(tuples(network.service_areas(trips, locations), "location_id", "area_id"))
     assert areas == {location: town[0] for town in towns for location in town}
+
+
+def test_areas_are_merged_for_as_long_as_modularity_rises(spark):
+    """In a ring of 30 triangles, joining neighbours gains little at a time, but it gains."""
+    pairs = [(3 * n + a, (3 * n + b) % 90) for n in range(30) for a, b in ((0, 1), (0, 2), (1, 2), (2, 3))]
+    edges = graphs.both_ways(edge_frame(spark, [(*pair, 1.0) for pair in pairs]))
+    assert modularity(edges, communities(edges)) > 0.8

@@ -11,12 +11,19 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from curbflow import schemas
+from curbflow.functions.times import DAY, WINDOW
 from curbflow.operators.frames import expand_range, join_on
-from curbflow.operators.graphs import chain_heads
 from curbflow.operators.ordered import OrderedScan, max_before, min_after, sum_before, sum_overall
 from curbflow.operators.quantiles import exact_quantiles
 from curbflow.operators.skew import fits_broadcast, pieces_per_key, salt_pair, spread_join
-from curbflow.session import SHARED_FOLDER, concurrently, materialize, short_lived, work_folder
+from curbflow.session import (
+    SHARED_FOLDER,
+    concurrently,
+    materialize,
+    release,
+    short_lived,
+    work_folder,
+)
 from curbflow.sources.files import Files
 from tests.support import differences, frame, tuples
 
@@ -118,10 +125,19 @@ def test_ranges_expand_across_chunks_and_may_be_empty(spark):
     assert steps == [(-7, step) for step in range(-7, 30_001, 3)] + [(2, 2)]
 
 
-def test_chains_are_numbered_from_their_heads(spark):
-    links = [(n, n - 1 if n % 37 else None) for n in range(75)]
-    found = tuples(chain_heads(spark.createDataFrame(links, "node long, previous long")))
-    assert found == [(n, n - n % 37, n % 37 + 1) for n in range(75)]
+def test_a_century_of_windows_is_spread_over_all_tasks(spark):
+    steps = expand_range(spark.range(1), "step", F.lit(0), F.lit(100 * 365 * DAY), WINDOW)
+    sizes = [size for _, size in tuples(steps.groupBy(F.spark_partition_id()).count())]
+    assert len(sizes) == 8 and max(sizes) < 0.2 * sum(sizes)
+
+
+def test_a_released_copy_is_removed_and_other_frames_are_left_alone(spark):
+    copy = materialize(spark.range(3))
+    paths = copy.inputFiles()
+    release(copy.select("id"), spark.read.parquet(*paths))
+    assert copy.count() == 3
+    release(copy)
+    assert not any(map(Files(spark).exists, paths))
 
 
 def test_short_lived_scratch_is_removed_and_other_scratch_is_kept(spark):

@@ -14,8 +14,8 @@ JOBS = all_jobs()
 
 @pytest.fixture
 def plan_of(spark, capsys):
-    def plan(name: str) -> str:
-        result = JOBS[name](spark, sample_data("sf0.001"))
+    def plan(name: str, data: str | None = None) -> str:
+        result = JOBS[name](spark, data or sample_data("sf0.001"))
         capsys.readouterr()
         result.explain("formatted")
         return capsys.readouterr().out
@@ -71,3 +71,16 @@ def test_a_ranking_is_cut_short_before_its_shuffle(plan_of):
 )
 def test_no_python_no_nested_loops_and_no_single_partition(plan_of, name):
     assert not re.search("EvalPython|Cartesian|NestedLoop|SinglePartition", plan_of(name))
+
+
+@pytest.mark.parametrize("name", ["driver_shifts", "poolable_trips"])
+def test_split_keys_cost_no_further_scan_or_shuffle_of_the_trips(
+    small_pieces, awkward_data, plan_of, name
+):
+    steps = operators(plan_of(name, awkward_data))
+    carries = steps.count("BroadcastExchange")
+    assert carries > 0 and steps.count("Scan") == 1 + carries and steps.count("Exchange") <= 2
+
+
+def test_heavy_hitter_sketches_are_merged_in_two_levels(plan_of):
+    assert operators(plan_of("approx_heavy_hitters")).count("Exchange") == 2
