@@ -1,36 +1,40 @@
 """Token ids of whole texts, from a vocabulary file of the `tokenizers` library.
 
-Most words of a corpus are repeats, and the usual tokenizers never join across white space. Texts
-are therefore cut before white space, and only the pieces that a worker hasn't seen lately are
+Most words of a corpus are repeats, and the usual tokenizers never join a word with what follows.
+Texts are therefore cut after words, and only the pieces that a worker hasn't seen lately are
 tokenized. Ids travel as one binary value per text: little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
+from itertools import chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from curbflow.llm.arrays import binary_array, flat_bytes, slices
+from curbflow.llm.arrays import binary_array, flat_bytes, offsets_of, slices
 from curbflow.llm.corpus import Batches, id_and_text, map_batches
 
 ID_TYPE = np.dtype("<u4")
 
-_SLICE_BYTES = 4 * 2**20
-_REMEMBERED_PIECES = 300_000
+_SLICE_BYTES = 2 * 2**20
+_REMEMBERED_PIECES = 1_000_000
 _LONGEST_REMEMBERED = 64
-_PIECES_AT_ONCE = 4096
+_WORDS_AT_ONCE = 48
+_SEPARATOR = "7"
+_ENDS_A_WORD = bytes(chr(byte) in f" \n{punctuation}" for byte in range(256))
 
 # A tokenizer that reads this differently in pieces gets whole texts instead.
-_PROBE = "Of the  café's 12 345, in a\n\n way.\n It 's 東京   e ́\tend ".encode()
+_PROBE = "Of the  café's 12 345, in a\n\n way.\n It 's (not) re-made... 東京, \u00a0 e \u0301\tend "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -76,11 +80,12 @@ class PieceTokenizer:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._tokenizer.encode_special_tokens = True
-        self._recent: dict[bytes, bytes] = {}
-        self._older: dict[bytes, bytes] = {}
-        self._cuts_safely = True
-        in_pieces, _ = self.encode(pa.array([_PROBE]))
-        self._cuts_safely = [in_pieces.astype(np.uint32).tobytes()] == self._tokenized([_PROBE])
+        self._known: dict[bytes, bytes] = {}
+        self._separator = self._ids([_SEPARATOR])[0]
+        self._cuts_safely = len(self._separator) == 1
+        in_pieces, _ = self.encode(pa.array([_PROBE.encode()]))
+        self._cuts_safely &= in_pieces.tolist() == self._ids([_PROBE])[0]
+        self._known.clear()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids start."""
@@ -89,42 +94,61 @@ class PieceTokenizer:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
-        known = pa.array(self._ids_of(pieces.dictionary.to_pylist()), pa.large_binary())
-        ids, offsets = flat_bytes(known.take(pieces.indices))
-        return ids.view(np.uint32), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
-
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._recent) > _REMEMBERED_PIECES:
-            self._recent, self._older = {}, self._recent
-        found = list(map(self._recent.get, pieces))
-        stale = [at for at, ids in enumerate(found) if ids is None]
-        for at in stale:
-            found[at] = self._older.pop(pieces[at], None)
-        unseen = [at for at in stale if found[at] is None]
-        for start in range(0, len(unseen), _PIECES_AT_ONCE):
-            some = unseen[start : start + _PIECES_AT_ONCE]
-            for at, ids in zip(some, self._tokenized([pieces[at] for at in some])):
-                found[at] = ids
-        self._recent.update(
-            (pieces[at], found[at]) for at in stale if len(pieces[at]) <= _LONGEST_REMEMBERED
-        )
-        return found
-
-    def _tokenized(self, pieces: list[bytes]) -> list[bytes]:
-        texts = [piece.decode(errors="replace") for piece in pieces]
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+        ids, offsets = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
+        return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
+
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        if len(self._known) > _REMEMBERED_PIECES:
+            self._known.clear()
+        pieces = distinct.to_numpy(zero_copy_only=False)
+        found = np.fromiter(map(self._known.get, pieces), object, len(pieces))
+        unseen = np.flatnonzero(np.equal(found, None))
+        texts = [piece.decode(errors="replace") for piece in pieces[unseen]]
+        is_word = [self._cuts_safely and text.lstrip(" \n").isalpha() for text in texts]
+        for wanted, tokenized in ((True, self._words_together), (False, self._one_by_one)):
+            chosen = [text for text, word in zip(texts, is_word) if word == wanted]
+            found[unseen[np.equal(is_word, wanted)]] = tokenized(chosen)
+        short = unseen[pc.binary_length(distinct).to_numpy()[unseen] <= _LONGEST_REMEMBERED]
+        self._known.update(zip(pieces[short], found[short]))
+        return pa.array(found, pa.large_binary())
+
+    def _words_together(self, words: list[str]) -> np.ndarray:
+        """Many words in one text, which halves the cost of each. A digit stands between them."""
+        starts = range(0, len(words), _WORDS_AT_ONCE)
+        texts = [_SEPARATOR.join([*words[at : at + _WORDS_AT_ONCE], ""]) for at in starts]
+        ids = np.fromiter(chain.from_iterable(self._ids(texts)), ID_TYPE)
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        return _as_bytes(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
+
+    def _one_by_one(self, texts: list[str]) -> np.ndarray:
+        ids = self._ids(texts)
+        flat = np.fromiter(chain.from_iterable(ids), ID_TYPE)
+        return _as_bytes(flat, offsets_of([len(some) for some in ids]))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        return [encoding.ids for text in texts for encoding in encode([text])]
+
+
+def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    return ids_column(ids, offsets).to_numpy(zero_copy_only=False)
 
 
 def _cut_marks(data: np.ndarray) -> np.ndarray:
-    """Marks each space or line feed that follows a character which is certainly no white space."""
-    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-    last, second, third = (data[np.maximum(gaps - back, 0)] for back in (1, 2, 3))
-    # In UTF-8, no white space starts with a byte from C3 to DF or from E4 to EF.
-    solid = (last > 0x20) & (last < 0x7F)
-    solid |= (second >= 0xC3) & (second <= 0xDF) | (third >= 0xE4) & (third <= 0xEF)
+    """Marks white space that follows a visible character, and punctuation that follows a letter.
+
+    Only ASCII and the UTF-8 ranges below are recognised. A cut that is missed costs only time.
+    """
     marks = np.zeros(len(data) + 1, bool)
-    marks[gaps[solid]] = True
+    at = np.flatnonzero(np.frombuffer(data.tobytes().translate(_ENDS_A_WORD), bool)[3:]) + 3
+    last, second, third = data[at - 1], data[at - 2], data[at - 3]
+    letter = (last | 0x20) - np.uint8(ord("a")) < 26
+    # Accented Latin letters but for the two signs among them, Cyrillic, and most of CJK.
+    letter |= (second >= 0xC3) & (second <= 0xC9) & (last != 0x97) & (last != 0xB7)
+    letter |= (second == 0xD0) | (second == 0xD1) | (third >= 0xE5) & (third <= 0xE9)
+    marks[at] = letter | (data[at] <= 0x20) & (last > 0x20) & (last < 0x7F)
     return marks
 
 
