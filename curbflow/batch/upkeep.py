@@ -86,11 +86,9 @@ def add_arrivals(
     `trips` may be the whole feed or only its new part, cut at any moment, and may be given twice.
     """
     number, note = table.last() or (-1, "")
-    fresh = trips.where(_arrived_after(note))
-    (last,) = fresh.agg(F.max(F.struct(F.unix_micros("arrived_at"), "offset_id"))).first()
-    if last or number < 0:
-        note = " ".join(map(str, last or ()))
-        table.add(number + 1, summarise(fresh.where(~_arrived_after(note))), note)
+    fresh = trips.where(arrived_after(note))
+    if (note := last_arrival(fresh)) or number < 0:
+        table.add(number + 1, summarise(fresh.where(~arrived_after(note))), note)
 
 
 def update_segment_totals(trips: DataFrame, totals: RunningTable, first_increment: date) -> None:
@@ -101,13 +99,20 @@ def update_segment_totals(trips: DataFrame, totals: RunningTable, first_incremen
         return F.lit(day).cast("timestamp")
 
     _, note = totals.last() or (-1, "")
-    later = trips.where(_arrived_after(note) & (arrived >= midnight(first_increment)))
+    later = trips.where(arrived_after(note) & (arrived >= midnight(first_increment)))
     days = sorted(day for (day,) in later.select(F.to_date(arrived)).distinct().collect())
     for end in [first_increment, *(day + timedelta(days=1) for day in days)]:
         add_arrivals(trips.where(arrived < midnight(end)), totals, segments.partial_totals)
 
 
-def _arrived_after(note: str) -> Column:
+def last_arrival(trips: DataFrame) -> str:
+    """A note of the greatest (arrived_at, offset_id); empty if there are no rows."""
+    (last,) = trips.agg(F.max(F.struct(F.unix_micros("arrived_at"), "offset_id"))).first()
+    return " ".join(map(str, last or ()))
+
+
+def arrived_after(note: str) -> Column:
+    """Whether a row came after the one that `last_arrival` noted. The scan can skip by this."""
     if not note:
         return F.lit(True)
     moment, offset = map(int, note.split())

@@ -20,11 +20,12 @@ from curbflow.session import STARTUP_SETTINGS, configure
 from curbflow.sources.metric_folders import LINE_OPTIONS
 from curbflow.sources.tables import read_table
 from curbflow.sources.topics import KafkaTopic, ParquetFolder, TextFolder
-from curbflow.streaming import messages
+from curbflow.streaming import ledger, messages
 from curbflow.streaming.runtime import StreamSettings
 
 STREAMS = {
     "trip-metrics": messages.start_trip_metrics,
+    "accounted-metrics": ledger.start_accounted_metrics,
     "segment-metrics": messages.start_segment_metrics,
     "clock-segments": messages.start_clock_segments,
     "fare-tap": messages.start_fare_tap,

@@ -38,7 +38,9 @@ def duration_model(
     path = f"{output_folder(spark, output_dir)}/duration-model"
     with Files(spark).next_generation(path) as draft:
         durations.train(training, locations).save(draft)
-    scored = durations.predict(LinearRegressionModel.load(Files(spark).newest(path)), test, locations)
+    scored = durations.predict(
+        LinearRegressionModel.load(Files(spark).newest(path)), test, locations
+    )
     return scored.select("trip_id", F.col("duration_min").alias("actual_min"), "predicted_min")
 
 

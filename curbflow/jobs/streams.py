@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow import schemas
-from curbflow.functions.times import SECOND, read_moment
+from curbflow.functions.times import HOUR, SECOND, read_moment
 from curbflow.losses import report_loss
 from curbflow.operators.frames import union_all
 from curbflow.plans.messages import FARE
@@ -23,7 +23,7 @@ from curbflow.session import output_folder
 from curbflow.sources.metric_folders import read_folder, read_metrics
 from curbflow.sources.tables import read_table, stream_parquet, stream_table, table_path
 from curbflow.sources.topics import ParquetFolder
-from curbflow.streaming import driver_totals, messages, next_pickups, replay
+from curbflow.streaming import driver_totals, ledger, messages, next_pickups, replay
 from curbflow.streaming import trips as trip_streams
 from curbflow.streaming.runtime import REJECTED, StreamJob, StreamSettings
 
@@ -75,6 +75,39 @@ def stream_restart(
     return read_metrics(spark, settings.output_root, DRIVER_METRICS)
 
 
+def stream_clock_guard(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    max_lead_seconds: int = 30,
+    cuts: Sequence[str] = ("2025-03-17 11:10:00",),
+) -> DataFrame:
+    """Stream all three metrics, rejecting messages that start too long after they arrived."""
+    root = output_folder(spark, output_dir)
+    settings = StreamSettings(root, max_clock_lead=max_lead_seconds * SECOND)
+    landing = settings.folder("landing")
+    captured = read_table(spark, data_dir, "trip_messages")
+    for _ in replay.deliver(captured, [read_moment(cut) for cut in cuts], landing):
+        messages.start_trip_metrics(spark, ParquetFolder(replay.landed(landing)), settings).wait()
+    return stack_tables({table: read_metrics(spark, root, table) for table in METRIC_TABLES})
+
+
+def stream_loss_ledger(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, delivery_hours: int = 6
+) -> DataFrame:
+    """Stream all three metrics, and account for every message as counted, rejected or late."""
+    settings, period = _settings(spark, output_dir), delivery_hours * HOUR
+    landing = settings.folder("landing")
+    captured = read_table(spark, data_dir, "trip_messages")
+    topic = ParquetFolder(replay.landed(landing))
+    for _ in replay.deliver(captured, replay.period_starts(captured, period)[1:], landing):
+        ledger.start_ledger(spark, topic, settings).wait()
+    # The ledger has settled what is late, so the metrics can take all deliveries at once.
+    ledger.start_accounted_metrics(spark, topic, settings).wait()
+    return ledger.read_ledger(spark, settings, period)
+
+
 def stream_late_data(
     spark: SparkSession,
     data_dir: str,

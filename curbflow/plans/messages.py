@@ -74,7 +74,7 @@ def decode_trips(
     if require_start_time:
         faults.append(_fault("no_start_time", F.col("start_time").isNull()))
     if max_clock_lead is not None:
-        lead = micros_between("arrived_at", "start_time")
+        lead = micros_between("arrived_at", F.date_trunc("millisecond", "start_time"))
         faults.append(_fault("clock_ahead", lead > max_clock_lead, "start_time"))
     values = _finished(schemas.TRIP, READERS)
     for name in ("start_time", "end_time"):

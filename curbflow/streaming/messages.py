@@ -78,7 +78,9 @@ def start_segment_metrics(
     rows = settings.watermarked(rows, "arrived_at", lateness=0)
     for segment, key in SEGMENTS.items():
         metrics = segment_metrics(by_segment(rows, {segment: key}), "arrived_at", settings.window)
-        job.append_json(settings.restored(metrics, *_BOUNDS).drop("segment"), segment_folder(segment))
+        job.append_json(
+            settings.restored(metrics, *_BOUNDS).drop("segment"), segment_folder(segment)
+        )
     return job
 
 
@@ -112,7 +114,7 @@ def start_clock_segments(
 def start_fare_tap(
     spark: SparkSession, source: MessageSource, settings: StreamSettings
 ) -> StreamJob:
-    """Copy passenger and price from every message, and keep the bad ones aside with their payloads."""
+    """Copy passenger and price from every message, and keep the bad messages aside."""
     decoded = messages.decode_fares(source.stream(spark))
     fares = messages.accepted(_counting_rejects(decoded)).select(*messages.FARE.names)
     job = StreamJob(spark, settings).append_json(fares, FARE_TAP, every="5 seconds")
@@ -131,7 +133,9 @@ def _decode_once(
     job.append_parquet(decoded, name, _DECODE_EVERY, messages.STATUS, settings.decoded_retention)
     if not settings.live:
         job.wait()
-    stored = stream_parquet(job.spark, settings.folder(name), decoded.schema, settings.max_files_per_batch)
+    stored = stream_parquet(
+        job.spark, settings.folder(name), decoded.schema, settings.max_files_per_batch
+    )
     return messages.accepted(stored)
 
 

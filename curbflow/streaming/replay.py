@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.functions.times import SECOND, window_of
 from curbflow.session import materialize, release
 from curbflow.sources.files import Files
 
@@ -46,6 +47,12 @@ def deliver(rows: DataFrame, cuts: Sequence[datetime], landing: str) -> Iterator
         release(rows)
 
 
+def period_starts(rows: DataFrame, period: int) -> list[datetime]:
+    """The starts of the epoch-aligned periods, of so many microseconds, in which rows arrived."""
+    starts = rows.select(window_of("arrived_at", period)).distinct().collect()
+    return sorted(datetime.fromtimestamp(start / SECOND, timezone.utc) for (start,) in starts)
+
+
 def halfway(rows: DataFrame) -> datetime:
     """The moment halfway between the first arrival and the last."""
     seconds = F.unix_seconds("arrived_at")

@@ -88,7 +88,7 @@ class StreamSettings:
     def watermarked(
         self, rows: DataFrame, clock: str = "start_time", lateness: int | None = None
     ) -> DataFrame:
-        """Put the watermark on `clock`, which is shifted by whole windows until it is `restored`."""
+        """Put the watermark on `clock`, shifted by whole windows until it is `restored`."""
         shifted = rows.withColumn(clock, F.timestamp_micros(F.unix_micros(clock) + self._shift()))
         delay = self.lateness if lateness is None else lateness
         return shifted.withWatermark(clock, duration_text(delay))
@@ -217,9 +217,13 @@ class StreamJob:
                 self._counted_batch[name] = batch["batchId"]
                 observed = batch.get("observedMetrics", {}).items()
                 counts = {metric: sum(filter(None, row.values())) for metric, row in observed}
-                counts[LATE] = sum(op["numRowsDroppedByWatermark"] for op in batch["stateOperators"])
+                counts[LATE] = sum(
+                    op["numRowsDroppedByWatermark"] for op in batch["stateOperators"]
+                )
                 self._counts[name].update(counts)
-                self._record_losses(name, batch["batchId"], {k: counts.get(k, 0) for k in _LOSS_WORDS})
+                self._record_losses(
+                    name, batch["batchId"], {k: counts.get(k, 0) for k in _LOSS_WORDS}
+                )
 
     def _record_losses(self, name: str, batch: int, losses: dict[str, int]) -> None:
         for kind in filter(losses.get, losses):
@@ -241,7 +245,7 @@ class StreamJob:
 
 
 def _batches_after(query: StreamingQuery, batch_id: int) -> list[dict]:
-    """The reports on later batches, oldest first. `recentProgress` would convert all old ones too."""
+    """The reports on later batches, oldest first. `recentProgress` would convert old ones too."""
     found = []
     for report in reversed(query._jsq.recentProgress()):
         if report.batchId() <= batch_id:

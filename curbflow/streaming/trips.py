@@ -148,7 +148,9 @@ def overcharges(trips: DataFrame, history: DataFrame, factor: float = 2.0) -> Da
     usual = materialize(
         history.where(all_present(*ROUTE) & (millionths("price") > 0))
         .groupBy(*ROUTE)
-        .agg(Amount.of("price").sum().millionths().alias("paid"), F.count("*").alias("history_trips"))
+        .agg(
+            Amount.of("price").sum().millionths().alias("paid"), F.count("*").alias("history_trips")
+        )
     )
     trips = trips.select("offset_id", "trip_id", "driver_id", "price", *ROUTE)
     if fits_broadcast(usual):

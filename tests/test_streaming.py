@@ -16,7 +16,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from curbflow import schemas
-from curbflow.functions.times import DAY, SECOND
+from curbflow.functions.times import DAY, HOUR, SECOND
 from curbflow.jobs import streams as jobs
 from curbflow.jobs.expected import expected_sql
 from curbflow.plans.segments import SEGMENT_METRICS
@@ -24,7 +24,7 @@ from curbflow.schemas import DRIVER_METRICS, METRIC_TABLES
 from curbflow.sources.metric_folders import read_folder
 from curbflow.sources.tables import read_table, stream_parquet
 from curbflow.sources.topics import TextFolder
-from curbflow.streaming import driver_totals, messages, next_pickups, replay
+from curbflow.streaming import driver_totals, ledger, messages, next_pickups, replay
 from curbflow.streaming import trips as trip_streams
 from curbflow.streaming.runtime import LOSSES, StreamJob, StreamSettings
 from tests.support import (
@@ -252,7 +252,9 @@ def test_the_clock_job_resumes_with_new_messages_and_ends(spark, inbox, settings
         assert [n for _, n in tuples(stored.groupBy("segment").sum("count"))] == [count] * 4
 
 
-def test_losses_are_counted_and_stored_beyond_the_batches_that_spark_remembers(spark, inbox, settings):
+def test_losses_are_counted_and_stored_beyond_the_batches_that_spark_remembers(
+    spark, inbox, settings
+):
     for _ in range(12):
         inbox.add_lines("ping")
     spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "5")
@@ -261,8 +263,12 @@ def test_losses_are_counted_and_stored_beyond_the_batches_that_spark_remembers(s
     finally:
         spark.conf.unset("spark.sql.streaming.numRecentProgressUpdates")
     assert job.observed(messages.FARE_TAP, "rejected") == 12
-    assert tuples(spark.read.json(settings.folder(LOSSES)), "batch", "rejected") == [(n, 1) for n in range(12)]
-    assert tuples(spark.read.parquet(settings.folder(messages.FARE_REJECTS)), "payload") == [("ping",)] * 12
+    assert tuples(spark.read.json(settings.folder(LOSSES)), "batch", "rejected") == [
+        (n, 1) for n in range(12)
+    ]
+    assert tuples(
+        spark.read.parquet(settings.folder(messages.FARE_REJECTS)), "payload"
+    ) == [("ping",)] * 12
 
 
 def test_a_file_that_lands_with_an_old_date_is_read(spark, inbox, settings):
@@ -277,28 +283,55 @@ def test_a_file_that_lands_with_an_old_date_is_read(spark, inbox, settings):
 
 @pytest.mark.parametrize("name", ["stream_dedup_trips", "stream_sliding_demand"])
 def test_times_at_and_before_1970_are_kept(spark, tmp_path, name):
-    times = [datetime(1970, 1, 1), datetime(1969, 7, 20), datetime(1, 1, 2), at("00:00"), at("09:00")]
+    times = [
+        datetime(1970, 1, 1), datetime(1969, 7, 20), datetime(1, 1, 2), at("00:00"), at("09:00")
+    ]
     data = write_tables(tmp_path, trips=delivered({"start_time": start} for start in times))
     expected = run_sql(data, expected_sql(name))
     assert expected.num_rows >= 5 and differences(getattr(jobs, name)(spark, data), expected) == ""
 
 
-def test_a_replay_that_crashed_between_deliveries_lands_every_message_once(spark, awkward_data, tmp_path):
+def test_a_replay_that_crashed_between_deliveries_lands_every_message_once(
+    spark, awkward_data, tmp_path
+):
     captured = read_table(spark, awkward_data, "trip_messages")
     next(replay.deliver(captured, [at("09:00", 15)], f"{tmp_path}/landing"))
     for _ in range(2):
         found = jobs.stream_restart(spark, awkward_data, output_dir=str(tmp_path))
         assert differences(found, run_sql(awkward_data, expected_sql("stream_restart"))) == ""
-        assert spark.read.parquet(f"{tmp_path}/{messages.DECODED_TRIPS}").count() == captured.count()
+        assert spark.read.parquet(
+            f"{tmp_path}/{messages.DECODED_TRIPS}"
+        ).count() == captured.count()
+
+
+def test_the_ledger_keeps_lost_messages_and_agrees_with_the_metrics(spark, inbox, settings):
+    late = json.dumps({"start_time": str(at("00:02")), "price": 2.5})
+    for lines, clocks in (([], ["00:01", "00:06"]), ([late, late, "ping"], ["00:07", "00:11"])):
+        inbox.add_lines(*lines)
+        inbox.add_starts(*clocks)
+        ledger.start_accounted_metrics(spark, TextFolder(inbox.path), settings).wait()
+        forget_last_commit(settings, ledger.LEDGER)
+    (counts,) = tuples(ledger.read_ledger(spark, settings, 10**6 * HOUR).drop("delivery_start"))
+    assert counts == (7, 1, 2, 4, 5.0, 1)
+    assert stored_counts(spark, settings) == [(at("00:00"), 1), (at("00:05"), 2)]
+    aside = spark.read.parquet(f"{settings.folder(ledger.SORTED_MESSAGES)}/batch-{1:012d}")
+    assert tuples(aside.dropna(subset="payload"), "status", "payload") == [
+        *[("late", late)] * 2,
+        ("rejected", "ping"),
+    ]
 
 
 def test_a_batch_writes_only_the_drivers_that_it_changes(spark, inbox, settings):
     for first, drivers in ((0, range(50)), (50, [7])):
-        inbox.add_trips(delivered(({"driver_id": f"D{n}", "start_time": at("00:00")} for n in drivers), first))
+        inbox.add_trips(
+            delivered(({"driver_id": f"D{n}", "start_time": at("00:00")} for n in drivers), first)
+        )
         driver_totals.start_driver_totals(inbox.trips(spark), settings).wait()
     written = sorted(Path(settings.folder(driver_totals.DRIVER_TOTALS)).glob("increments/0*"))
     assert [spark.read.parquet(str(path)).count() for path in written] == [50, 1]
-    assert tuples(driver_totals.read_driver_totals(spark, settings).agg(F.sum("trip_count"))) == [(51,)]
+    assert tuples(
+        driver_totals.read_driver_totals(spark, settings).agg(F.sum("trip_count"))
+    ) == [(51,)]
 
 
 def test_old_pickup_states_are_removed(spark, awkward_data, inbox, settings):
