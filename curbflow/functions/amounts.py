@@ -56,7 +56,7 @@ class Amount:
     def of(cls, value: Column | str) -> Amount:
         value = F.col(value) if isinstance(value, str) else value
         is_large = F.abs(value) >= 1e9
-        # Scaling a large double would lose its last places, so those rare ones go by way of a decimal.
+        # Scaling a large double would lose its last places, so those go by way of a decimal.
         remainder = value.try_cast("decimal(32, 6)") % 10**6 * 10**6
         small = F.when(~is_large, _round_half_away(value * MILLION).cast("long")).when(
             is_finite(value), F.coalesce(remainder.cast("long"), F.lit(0))
@@ -90,7 +90,7 @@ class Amount:
         return self._worked_out(self._millionths(), self._decimal() * 10**6, F.lit(1 / MILLION))
 
     def rounded(self, count: Column | int = 1) -> Column:
-        """Divided by `count` and rounded to two places, ties away from zero; null without values."""
+        """Divided by `count`, to two places with ties away from zero; null without values."""
         count = F.lit(count)
         cents = _round_half_away(F.try_divide(self._millionths(), count * _MILLIONTHS_PER_CENT))
         exact = self._decimal()
@@ -106,7 +106,9 @@ class Amount:
         return millions * 10**6 + self.units + self.fraction * Decimal("0.000001")
 
     def _worked_out(self, if_small: Column, if_large: Column, divisor: Column) -> Column:
-        is_small = self.millions.isNull() & (F.abs(self.units) + F.abs(self.fraction) / MILLION < 5e8)
+        is_small = self.millions.isNull() & (
+            F.abs(self.units) + F.abs(self.fraction) / MILLION < 5e8
+        )
         return (
             F.when(is_small, if_small)
             .when(F.abs(self.millions) >= 1e19, self.millions / divisor * MILLION)

@@ -32,7 +32,9 @@ def communities(edges: DataFrame) -> DataFrame:
             return members if assigned is None else assigned
         merged = members
         if assigned is not None:
-            merged = assigned.toDF("member", "node").join(members, "node").select("member", "community")
+            merged = (
+                assigned.toDF("member", "node").join(members, "node").select("member", "community")
+            )
         spent = [state, assigned, edges] if level else [state]
         assigned = materialize(merged.toDF("node", "community"))
         edges = materialize(contract(edges, members))
@@ -72,7 +74,9 @@ def _local_moves(edges: DataFrame, total: float, level: int) -> tuple[DataFrame,
         benefit, movers = offers.agg(F.sum("own") / total, willing).first()
         return offers, benefit, movers
 
-    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").cast("double").alias("degree"))
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(
+        F.sum("weight").cast("double").alias("degree")
+    )
     best, quality, movers = judged(degrees.withColumn("community", F.col("node")))
     share, moved = _SHARE_MOVING, False
     for sweep in count():
@@ -94,7 +98,7 @@ def _local_moves(edges: DataFrame, total: float, level: int) -> tuple[DataFrame,
 
 
 def _best_offers(edges: DataFrame, state: DataFrame, total: float) -> DataFrame:
-    """Add to `state` each node's benefit from its `own` community, the `best` one and its `gain`."""
+    """Add each node's benefit from its `own` community, the `best` one and the `gain` there."""
     node, degree = F.col("node"), F.col("degree")
     volumes = state.groupBy(F.col("community").alias("option")).agg(F.sum(degree).alias("volume"))
     ties = (

@@ -105,14 +105,12 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = edges.select("src", "dst", "weight", F.lit(True).alias("improved"))
     while True:
         # Extending paths multiplies them, so even a small table is spread over all partitions.
-        frontier = paths.where("improved").repartition(shuffle_partitions(edges.sparkSession), "src")
-        longer = frontier.join(hops, "dst").where(F.col("to") != F.col("src"))
-        offers = union_all(
-            [
-                longer.select("src", F.col("to").alias("dst"), (F.col("weight") + F.col("hop")).alias("new")),
-                paths.select("src", "dst", "weight"),
-            ]
+        frontier = paths.where("improved").repartition(
+            shuffle_partitions(edges.sparkSession), "src"
         )
+        longer = frontier.join(hops, "dst").where(F.col("to") != F.col("src"))
+        longer = longer.select("src", "to", F.col("weight") + F.col("hop"))
+        offers = union_all([longer.toDF("src", "dst", "new"), paths.select("src", "dst", "weight")])
         known, new = F.min("weight"), F.min("new")
         improved = F.coalesce(new < known, known.isNull()).alias("improved")
         best = offers.groupBy("src", "dst").agg(F.least(known, new).alias("weight"), improved)
@@ -141,7 +139,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         names = materialize(edges.groupBy(src.alias("node")).agg(chosen.alias("component")))
         renamings.append(names)
         half_done = materialize(_rename_and_reverse(edges, names))
-        previous, edges = edges, materialize(_rename_and_reverse(half_done, names).where(src != dst))
+        previous, edges = edges, materialize(
+            _rename_and_reverse(half_done, names).where(src != dst)
+        )
         release(previous, half_done)
         if edges.isEmpty():
             break

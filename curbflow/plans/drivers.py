@@ -57,7 +57,9 @@ def trailing_activity(trips: DataFrame) -> DataFrame:
     hour = timeline.rangeBetween(WINDOW - HOUR, 0)
     day = Window.partitionBy("driver_id", floor_to(F.col("window"), DAY)).orderBy("window")
     earned = Amount.stored("earned")
-    windows = windows.select("*", earned.sum(hour).as_column("hour"), earned.sum(day).as_column("day"))
+    windows = windows.select(
+        "*", earned.sum(hour).as_column("hour"), earned.sum(day).as_column("day")
+    )
     return windows.select(
         "driver_id",
         F.timestamp_micros("window").alias("window_start"),

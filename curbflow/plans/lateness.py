@@ -42,7 +42,9 @@ def losses_per_delay(
     for delay in delays_seconds:
         is_dropped = F.col("overrun") >= delay * SECOND
         losses.append(F.count_if(is_dropped).alias(f"rows_{delay}"))
-        losses.append(Amount.of(F.when(is_dropped, F.col("price"))).sum().as_column(f"lost_{delay}"))
+        losses.append(
+            Amount.of(F.when(is_dropped, F.col("price"))).sum().as_column(f"lost_{delay}")
+        )
     taken = _with_overrun(trips, "price")
     per_window = taken.groupBy("window").agg(F.count("*").alias("rows"), *losses)
     reports = []

@@ -30,7 +30,7 @@ def cube(trips: DataFrame) -> DataFrame:
         )
     )
     level = F.grouping_id().cast("int").alias("level")
-    # A cube copies each row eight times, so it gets cell totals, and for the distinct count ids alone.
+    # A cube copies each row eight times, so one gets only cell totals and the other only ids.
     cells = rows.groupBy(*dimensions).agg(
         F.count("*").alias("trips"),
         Amount.of("distance_km").sum().as_column("distance"),

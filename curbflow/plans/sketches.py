@@ -126,7 +126,10 @@ def heavy_hitters(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
     groups = math.isqrt(shuffle_partitions(trips.sparkSession)) + 1
     merged = trips.withColumn("group", F.spark_partition_id() % groups).groupBy("group").agg(
         F.count("*").alias("total_trips"),
-        *(F.call_function("approx_top_k_accumulate", key, tracked).alias(k) for k, key in keys.items()),
+        *(
+            F.call_function("approx_top_k_accumulate", key, tracked).alias(k)
+            for k, key in keys.items()
+        ),
     )
     combined = (F.call_function("approx_top_k_combine", F.col(kind), tracked) for kind in keys)
     found = merged.agg(

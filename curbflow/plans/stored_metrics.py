@@ -53,12 +53,14 @@ def parse_lines(
     tables: Sequence[MetricTable] = METRIC_TABLES,
     fields: Sequence[str] = tuple(METRIC_FIELDS.names),
 ) -> DataFrame:
-    """`scan` with the unreadable lines too, for which `is_object` is false. An empty file has none."""
+    """`scan` with the unreadable lines too, for which `is_object` is false."""
     in_any = is_part_of(tables[0])
     for table in tables[1:]:
         in_any |= is_part_of(table)
     schema = schemas.struct_of(**{name: METRIC_FIELDS[name].dataType for name in fields})
-    parsed = typed_fields(lines.where(in_any & F.col("line").isNotNull()), "line", schema, _LINE_READERS)
+    parsed = typed_fields(
+        lines.where(in_any & F.col("line").isNotNull()), "line", schema, _LINE_READERS
+    )
     return parsed.select(*WRITE_ORDER, table_of(tables).alias("metric_table"), *fields, "is_object")
 
 

@@ -19,7 +19,9 @@ class NumberedTables:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._files, self._path = configure(spark), Files(spark), path
-        committed = (name for name in self._files.names_in(f"{path}/_committed") if name[0].isdigit())
+        committed = (
+            name for name in self._files.names_in(f"{path}/_committed") if name[0].isdigit()
+        )
         self._names = {int(name.partition("-")[0]): name for name in committed}
         self._own: set[int] = set()
 

@@ -41,7 +41,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def file_stream_reader(spark: SparkSession, max_files_per_batch: int | None) -> DataStreamReader:
     """By default Spark would skip a file that lands a week older than the newest it has seen."""
     reader = configure(spark).readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    return (
+        reader.option("maxFilesPerTrigger", max_files_per_batch) if max_files_per_batch else reader
+    )
 
 
 def stream_parquet(

@@ -82,7 +82,7 @@ class TextFolder:
         return self._as_messages(configure(spark).read.text(Files(spark).newest(self.path)))
 
     def publish(self, messages: DataFrame) -> None:
-        """Write one file per partition, numbered in partition order, as the folder's next generation."""
+        """Write the folder's next generation: one file per partition, numbered in their order."""
         with Files(messages.sparkSession).next_generation(self.path) as draft:
             messages.select("payload").write.text(draft)
 

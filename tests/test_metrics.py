@@ -101,7 +101,9 @@ def test_absurd_values_neither_overflow_nor_fail(spark):
 
 def test_a_very_large_group_is_added_up_exactly(spark):
     rows = spark.range(30_000_000).select(F.lit(1234.567891).alias("value"))
-    found = rows.agg(amounts.total("value").alias("sum"), amounts.rounded_mean("value").alias("mean"))
+    found = rows.agg(
+        amounts.total("value").alias("sum"), amounts.rounded_mean("value").alias("mean")
+    )
     assert tuples(found) == [(37_037_036_730.0, 1234.57)]
 
 

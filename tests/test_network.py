@@ -157,6 +157,10 @@ def test_service_areas_find_separate_towns(spark):
 
 def test_areas_are_merged_for_as_long_as_modularity_rises(spark):
     """In a ring of 30 triangles, joining neighbours gains little at a time, but it gains."""
-    pairs = [(3 * n + a, (3 * n + b) % 90) for n in range(30) for a, b in ((0, 1), (0, 2), (1, 2), (2, 3))]
+    pairs = [
+        (3 * n + a, (3 * n + b) % 90)
+        for n in range(30)
+        for a, b in ((0, 1), (0, 2), (1, 2), (2, 3))
+    ]
     edges = graphs.both_ways(edge_frame(spark, [(*pair, 1.0) for pair in pairs]))
     assert modularity(edges, communities(edges)) > 0.8

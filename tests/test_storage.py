@@ -105,12 +105,17 @@ def test_a_running_table_folds_its_increments_and_expires_only_its_own(spark, tm
     for number in [*range(9), 3, 8]:
         running.add(number, spark.range(number, number + 1))
     assert tuples(opened().read()) == [(136,)]
-    kept = [sorted(int(p.name[:12]) for p in tmp_path.glob(f"{kind}/0*")) for kind in ("increments", "folded")]
+    kept = [
+        sorted(int(p.name[:12]) for p in tmp_path.glob(f"{kind}/0*"))
+        for kind in ("increments", "folded")
+    ]
     assert kept == [[0, 5, 6, 7, 8], [5, 7]]
 
 
 WRITING_JOBS = {
-    name: job for name, job in all_jobs().items() if "output_dir" in inspect.signature(job).parameters
+    name: job for name, job in all_jobs().items() if "output_dir" in inspect.signature(
+        job
+    ).parameters
 }
 
 
@@ -148,7 +153,9 @@ def test_an_increment_is_applied_once(spark, tmp_path):
 def test_a_midday_cut_and_a_late_trip_equal_one_pass(spark, tmp_path, job):
     trip = {"duration_min": 1.0, "distance_km": 1.0, "price": 1.0, "start_location_id": 0}
     trips = delivered(
-        trip | {"passenger_id": f"P{n}", "start_time": at("08:00", day), "arrived_at": at(clock, 13)}
+        trip | {
+            "passenger_id": f"P{n}", "start_time": at("08:00", day), "arrived_at": at(clock, 13)
+        }
         for n, (day, clock) in enumerate([(0, "09:00"), (13, "12:00"), (13, "12:00"), (0, "18:00")])
     )
     for number, given in enumerate([trips[:2], trips[:3], trips[3:], trips]):
@@ -160,8 +167,13 @@ def test_a_midday_cut_and_a_late_trip_equal_one_pass(spark, tmp_path, job):
 def test_after_a_corrected_history_the_job_and_lookups_give_one_row_per_key(spark, tmp_path):
     root = str(tmp_path / "out")
     for price, other in ((10.0, "D2"), (12.0, "D3"), (12.0, "D3")):
-        export = [{"driver_id": id_, "start_time": str(at("00:01")), "price": price} for id_ in ("D1", other)]
-        found = history.history_backfill(spark, write_tables(tmp_path, trip_history=export), output_dir=root)
+        export = [
+            {"driver_id": id_, "start_time": str(at("00:01")), "price": price}
+            for id_ in ("D1", other)
+        ]
+        found = history.history_backfill(
+            spark, write_tables(tmp_path, trip_history=export), output_dir=root
+        )
         drivers = tuples(found.where("metric_table = 'driver'"), "driver_id", "total_price")
         assert drivers == [("D1", price), (other, price)]
         assert tuples(Lookup.of_driver("D1").in_folder(spark, root), "total_revenue") == [(price,)]
