@@ -28,24 +28,29 @@ _STEPS_PER_WRITE = 6
 _STALLED = 1e-4
 
 
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = 5000) -> DataFrame:
+    """The `text` and `domain` of at most `max_examples` of the `labels` (`doc_id`, `domain`).
+
+    The sample is drawn by hash among the ids and then broadcast, so no text is shuffled.
+    """
+    labels = labels.select("doc_id", "domain").dropna()
+    chosen = labels.orderBy(F.xxhash64("doc_id"), "domain").limit(max_examples)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
+
+
 def domain_posteriors(
-    docs: DataFrame,
-    examples: DataFrame,
-    domains: Sequence[str],
-    max_examples: int = 5000,
-    max_features: int = 20_000,
+    docs: DataFrame, examples: DataFrame, domains: Sequence[str], max_features: int = 20_000
 ) -> DataFrame:
     """Per `doc_id`: `n_tokens` (words) and `posteriors`, one for each of the domains.
 
-    The classifier is fitted on at most `max_examples` rows of `examples` (`text`, `domain`) and
-    their `max_features` most common words, which bounds what is broadcast. Examples of other or
-    null domains are ignored. Words of one text are far from independent, so the evidence of n of
-    them counts as that of the root of n. A text without known words, null included, gets the
-    prior, which is uniform without examples. Rows that share an id, null too, are one document.
+    The classifier is fitted on `examples` (`text`, `domain`) and their `max_features` most common
+    words, which bounds what is broadcast. Examples of other or null domains are ignored. Words of
+    one text are far from independent, so the evidence of n of them counts as that of the root of n.
+    A text without known words, null included, gets the prior, which is uniform without examples.
+    Rows that share an id, null too, are one document.
     """
     is_domain = [F.col("domain") == domain for domain in domains]
-    sample = examples.where(F.col("domain").isin(*domains)).select("domain", whole_text().alias("text"))
-    sample = materialize(_bounded_sample(sample, max_examples))
+    sample = materialize(examples.where(F.col("domain").isin(*domains)).select("domain", "text"))
     sizes = sample.agg(*map(F.count_if, is_domain)).first()
 
     names = [f"d{at}" for at in range(len(domains))]
@@ -160,10 +165,3 @@ def _words(rows: DataFrame, key: str) -> DataFrame:
     spaced = reduce(lambda text, gap: F.replace(text, F.lit(gap), F.lit(" ")), "\t\n\v\f\r", whole_text())
     words = rows.select(key, F.explode(F.split(spaced, " ")).alias("word"))
     return words.withColumn("word", F.when(F.col("word") != "", F.xxhash64("word")))
-
-
-def _bounded_sample(examples: DataFrame, size: int) -> DataFrame:
-    """The examples with the smallest hashes, once each. Only hashes are sorted, not texts."""
-    hashed = examples.withColumn("hash", F.xxhash64("domain", "text"))
-    chosen = hashed.select("hash").distinct().orderBy("hash").limit(size)
-    return hashed.join(F.broadcast(chosen), "hash", "semi").dropDuplicates(["hash"]).drop("hash")

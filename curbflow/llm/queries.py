@@ -38,8 +38,9 @@ def trusted_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_examples(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """The `text` of each trusted document, with its stated language as its `domain`."""
-    return docs.join(trusted, "doc_id", "semi").select("text", F.col("lang").alias("domain"))
+    """A sample of the trusted documents' `text`, with their stated language as their `domain`."""
+    labels = docs.select("doc_id", F.col("lang").alias("domain")).join(trusted, "doc_id", "semi")
+    return mixing.labelled_sample(docs, labels)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
