@@ -63,8 +63,9 @@ def near_duplicate_groups(
         root = F.coalesce("root", "fingerprint")
         return rows.join(roots, "fingerprint", "left").withColumn("root", root)
 
-    # Hot fingerprints and components meet one row each here, so adaptive execution splits them.
-    names = rooted(distinct).groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # A hot fingerprint or component meets one row here. Adaptive execution splits such a join,
+    # provided that neither side relies on an earlier shuffle, which is why both tables are stored.
+    names = materialize(rooted(distinct).groupBy("root").agg(F.min("first_id").alias("component_id")))
     return rooted(prints).join(names, "root").select("doc_id", "fingerprint", "component_id")
 
 
