@@ -18,10 +18,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import (
+    offsets_of,
     position_in,
     run_starts,
     slices,
@@ -38,6 +39,7 @@ from curbflow.session import materialize, release
 # A key is a word's position in `words` times the number of contexts, plus the context.
 COUNTS = "shard int, words array<binary>, keys array<binary>, counts array<binary>"
 _PARCEL = f"{COUNTS}, lane int, docs array<binary>, doc_ids array<binary>"
+_WORD_COUNTS = "word long, n long"
 _SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 TOKENS_PER_TASK = 4_000_000
@@ -100,18 +102,20 @@ def count_ngrams(
     tokens_per_task: int = TOKENS_PER_TASK,
 ) -> tuple[Layout, DataFrame]:
     """Count every token of every row after its context. The table has one row per shard."""
-    layout = _plan_layout(docs, reading, widths, min_shards, tokens_per_task)
-    lanes = _lanes(docs, layout)
+    per_slice = map_batches(id_and_text(docs), partial(_word_counts, reading), _WORD_COUNTS)
+    words = materialize(per_slice.groupBy("word").agg(F.sum("n").alias("n")))
+    layout = _plan_layout(words, reading, widths, min_shards, tokens_per_task)
+    lanes = _lanes(words, layout, lambda batches: batches)
+    release(words)
     parcels = map_batches(id_and_text(docs), partial(_parcels, layout, lanes, False), _PARCEL)
 
     def merge(parcels: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist([_merged(layout.contexts, rows_of(parcels))], _arrow(COUNTS))
 
     # Lanes split a shard by context, so what they hand on has no n-gram twice.
-    by_lane = parcels.groupBy("shard", "lane").applyInArrow(merge, COUNTS)
+    by_lane = materialize(_task_per_lane(parcels, lanes).applyInArrow(merge, COUNTS))
     if lanes.max() == 1:
-        return layout, materialize(by_lane)
-    by_lane = materialize(by_lane)
+        return layout, by_lane
     is_split = long_array(lanes)[F.col("shard")] > 1
     gathered = by_lane.where(is_split).groupBy("shard").applyInArrow(merge, COUNTS)
     table = materialize(by_lane.where(~is_split).union(gathered))
@@ -144,10 +148,10 @@ def score(docs: DataFrame, layout: Layout, table: DataFrame, weights: Weights) -
     `base_score` is that of word frequencies with half a count added. All unknown words together
     count as one more word. Rows that share an id, null included, are scored as one document.
     """
-    lanes = _lanes(docs, layout)
+    lanes = _lanes(id_and_text(docs), layout, partial(_word_counts, layout.reading))
     parcels = map_batches(id_and_text(docs), partial(_parcels, layout, lanes, True), _PARCEL)
-    last_lane = long_array(lanes)[F.col("shard")].cast("int") - 1
-    copies = table.withColumn("lane", F.explode(F.sequence(F.lit(0), last_lane)))
+    first, shard = long_array(offsets_of(lanes)).cast("array<int>"), F.col("shard")
+    copies = table.withColumn("lane", F.explode(F.sequence(first[shard], first[shard + 1] - 1)))
 
     def score_lane(parcels: pa.Table, model: pa.Table) -> pa.Table:
         (row,) = model.to_pylist() or [_merged(layout.contexts, [])]
@@ -155,8 +159,8 @@ def score(docs: DataFrame, layout: Layout, table: DataFrame, weights: Weights) -
         scored = _scored(layout, shard, *weights(shard, row), rows_of(parcels.to_batches()))
         return pa.Table.from_batches(scored, _arrow(_SCORES))
 
-    lane = ["shard", "lane"]
-    parts = parcels.groupBy(*lane).cogroup(copies.groupBy(*lane)).applyInArrow(score_lane, _SCORES)
+    joined = _task_per_lane(parcels, lanes).cogroup(_task_per_lane(copies, lanes))
+    parts = joined.applyInArrow(score_lane, _SCORES)
     doc_id = F.nullif(F.col("doc_id"), F.lit(_NULL_ID)).alias("doc_id")
     return parts.groupBy(doc_id).agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
@@ -169,13 +173,10 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 
 def _plan_layout(
-    docs: DataFrame, reading: Reading, widths: tuple[int, ...], min_shards: int, per_task: int
+    words: DataFrame, reading: Reading, widths: tuple[int, ...], min_shards: int, per_task: int
 ) -> Layout:
-    per_slice = map_batches(id_and_text(docs), partial(_word_counts, reading), "word long, n long")
-    words = materialize(per_slice.groupBy("word").agg(F.sum("n").alias("n")))
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = words.where(F.col("n") >= tokens * _RAREST_CONTEXT).toArrow()
-    release(words)
     ranked = common.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
     frequent = ranked[: max(widths, default=0)]
     contexts = Contexts(frequent, tuple(min(width, len(frequent)) for width in widths))
@@ -183,17 +184,22 @@ def _plan_layout(
     return Layout(reading, contexts, shards, tokens, distinct, per_task)
 
 
-def _lanes(docs: DataFrame, layout: Layout) -> np.ndarray:
-    """How many lanes each shard needs for the tokens that these documents send to it."""
+def _task_per_lane(rows: DataFrame, lanes: np.ndarray) -> GroupedData:
+    """Lanes are about equal in size, and hashing would put several into one task."""
+    return rows.repartitionById(int(lanes.sum()), "lane").groupBy("lane")
+
+
+def _lanes(rows: DataFrame, layout: Layout, word_counts: Callable[[Batches], Batches]) -> np.ndarray:
+    """How many lanes each shard needs for the tokens that these rows send to it."""
 
     def loads(batches: Batches) -> Batches:
         load = np.zeros(layout.shards)
-        for counted in _word_counts(layout.reading, batches):
+        for counted in word_counts(batches):
             shard = layout.shard_of(counted["word"].to_numpy())
             load += np.bincount(shard, counted["n"].to_numpy(), layout.shards)
         yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
 
-    per_task = map_batches(id_and_text(docs), loads, "shard long, load double")
+    per_task = map_batches(rows, loads, "shard long, load double")
     lanes = np.ones(layout.shards, np.int64)
     for shard, load in per_task.groupBy("shard").sum("load").collect():
         lanes[shard] = -(-load // layout.tokens_per_task)
@@ -221,9 +227,10 @@ def _parcels(layout: Layout, lanes: np.ndarray, by_document: bool, batches: Batc
         word, context = np.divmod(keys, size)
         shard = layout.shard_of(tokens.vocabulary)[word]
         lane = (_scrambled(doc_ids)[doc] if by_document else context) % lanes[shard]
-        order = np.argsort(shard * lanes.max() + lane, kind="stable")
+        lane += offsets_of(lanes)[shard]
+        order = np.argsort(lane.astype(np.min_scalar_type(lanes.sum())), kind="stable")
         rows = []
-        for at in np.split(order, run_starts(shard[order], lane[order])[1:]):
+        for at in np.split(order, run_starts(lane[order])[1:]):
             is_new_word = np.diff(word[at], prepend=-1) > 0
             has_doc = np.bincount(doc[at]) > 0
             rows.append(
@@ -297,20 +304,29 @@ def _scored(
     contexts, uniform = layout.contexts, 1 / (layout.distinct_words + 1)
     seen = np.bincount(shard.keys // contexts.size, shard.direct, len(shard.words) + 1)
     base = np.log10((seen + 0.5) / (layout.tokens + 0.5 * (layout.distinct_words + 1)))
+    for at in shard.levels:
+        lower = own[:, shard.parent[at]] if at is not shard.levels[0] else uniform
+        own[:, at] += backoff[:, shard.context[at]] * lower
+    chances, known = own, np.append(np.log10(own.mean(axis=0)), 0)
+
     for row in parcels:
         word, context = np.divmod(unsqueeze_sorted(row["keys"]), contexts.size)
         word = position_in(shard.words, unsqueeze_sorted(row["words"]))[word]
-
-        # From the longest context down, each adds its own share of what the longer ones left.
-        chance, left = np.zeros((len(own), len(word))), np.ones((len(own), len(word)))
-        for depth in reversed(range(contexts.order)):
-            at = np.flatnonzero(contexts.depth[context] == depth)
-            entry = position_in(shard.keys, word[at] * contexts.size + context[at])
-            found = at[entry >= 0]
-            chance[:, found] += left[:, found] * own[:, entry[entry >= 0]]
-            left[:, at] *= backoff[:, context[at]]
-            context[at] = contexts.parent[context[at]]
-        logs = np.log10((chance + left * uniform).mean(axis=0))
+        entry = position_in(shard.keys, word * contexts.size + context)
+        logs = known[entry]
+
+        # Any other n-gram gets what its contexts leave over, down to one that has seen the word.
+        at = np.flatnonzero(entry < 0)
+        context, left = context[at], np.ones((len(chances), len(at)))
+        while len(at):
+            left *= backoff[:, context]
+            is_root, context = context == 0, contexts.parent[context]
+            entry = position_in(shard.keys, word[at] * contexts.size + context)
+            found = entry >= 0
+            logs[at[found]] = np.log10((left[:, found] * chances[:, entry[found]]).mean(axis=0))
+            logs[at[is_root]] = np.log10(left[:, is_root].mean(axis=0) * uniform)
+            going = ~(found | is_root)
+            at, context, left = at[going], context[going], left[:, going]
 
         doc, counts = unsqueeze(row["docs"]), unsqueeze(row["counts"])
         sums = [np.bincount(doc, counts * value) for value in (1, word >= 0, base[word], logs)]

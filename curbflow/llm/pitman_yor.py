@@ -103,7 +103,9 @@ def reseat(
         base[below] = drawn[shard.parent[below]]
     for at, discount, strength in reversed(levels):
         opening = strength + discount * (all_tables[at] - tables[at])
-        tables[at] = draw_tables(shard.counts(tables)[at], opening, base[at], discount, rng)
+        redrawn = draw_tables(customers[at], opening, base[at], discount, rng)
+        np.add.at(customers, shard.parent[at], redrawn - tables[at])
+        tables[at] = redrawn
     return tables
 
 
