@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +23,9 @@ _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Batches = Iterator[pa.RecordBatch]
 
+# What the tasks of one stage hand on to each other within a Python worker.
+worker_cache: dict[str, object] = {}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return configure(spark).read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
@@ -52,6 +56,16 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
-def map_batches(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, work: Callable[[Batches], Batches], schema: str, keeps_cache: bool = False
+) -> DataFrame:
+    """`mapInArrow`. Workers outlive their tasks, so one that doesn't keep the cache empties it."""
     prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    return rows.mapInArrow(partial(_run_task, work, keeps_cache), schema)
+
+
+def _run_task(work: Callable[[Batches], Batches], keeps_cache: bool, batches: Batches) -> Batches:
+    if not keeps_cache:
+        worker_cache.clear()
+    yield from work(batches)
+    pa.default_memory_pool().release_unused()

@@ -8,18 +8,18 @@ n-th place that the patterns have for it. The whole corpus is packed as one.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import places
 from curbflow.llm.complements import Pattern, plan_sequences
-from curbflow.llm.corpus import Batches, id_and_text, map_batches
-from curbflow.llm.tokens import encoded_slices, ids_column, share_tokenizer
+from curbflow.llm.corpus import Batches
+from curbflow.llm.tokens import Encoded, ids_column, map_encoded
 from curbflow.session import materialize, shuffle_partitions
 
 _PIECE = "doc_id long, piece int, start long, length long, ids binary"
@@ -34,9 +34,7 @@ def cut_documents(
     A document is its token ids and `end_id`, so a null or empty text is one token. All pieces but
     a document's first are full. Every row is cut, repeated ones and those with a null id too.
     """
-    definition = share_tokenizer(docs.sparkSession, tokenizer_file)
-    work = partial(_piece_batches, definition, end_id, capacity)
-    return map_batches(id_and_text(docs), work, _PIECE)
+    return map_encoded(docs, tokenizer_file, end_id, partial(_piece_batches, capacity), _PIECE)
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
@@ -115,10 +113,8 @@ def _places_table(spark: SparkSession, patterns: list[Pattern]) -> DataFrame:
     return spark.createDataFrame(pa.table(dict(zip(_PLACE, columns))))
 
 
-def _piece_batches(
-    definition: Broadcast[str], end_id: int, capacity: int, batches: Batches
-) -> Batches:
-    for doc_ids, ids, offsets in encoded_slices(definition, end_id, batches):
+def _piece_batches(capacity: int, encoded: Iterator[Encoded]) -> Batches:
+    for doc_ids, ids, offsets in encoded:
         counts = -(-np.diff(offsets) // capacity)
         doc, piece = np.repeat(np.arange(len(counts)), counts), places(counts)
         cuts = np.concatenate([[0], offsets[doc + 1] - (counts[doc] - 1 - piece) * capacity])

@@ -11,9 +11,10 @@ from curbflow.llm import mixing, packing, quality, secret_scan, simhash, token_f
 from curbflow.llm.corpus import read_corpus_table
 from curbflow.llm.neighbours import PermutationIndex
 from curbflow.llm.pitman_yor import PitmanYor
-from curbflow.llm.tokens import tokenize, tokenizer_path
+from curbflow.llm.tokens import tokenizer_path
 from curbflow.llm.url_filter import Rule, filter_urls
 from curbflow.session import output_folder
+from curbflow.sources.files import Files
 
 SHINGLE_WORDS, MAX_BIT_DISTANCE = 4, 4
 STORAGE_TOKENIZER, STORAGE_END_ID = "word_bpe_49k.json", 2
@@ -53,9 +54,8 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all documents as Huffman-coded token ids, and check what reading them back gives."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    folder = f"{output_folder(spark, output_dir)}/tokens"
-    tokens = tokenize(docs, tokenizer_path(STORAGE_TOKENIZER), STORAGE_END_ID)
-    token_files.write_token_files(tokens, folder)
+    folder = Files(spark).unused(f"{output_folder(spark, output_dir)}/tokens")
+    token_files.write_token_files(docs, folder, tokenizer_path(STORAGE_TOKENIZER), STORAGE_END_ID)
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

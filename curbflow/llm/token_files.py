@@ -11,6 +11,7 @@ bit first, and `checkpoints` has the bit offset of every block of `block_ids` id
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -18,14 +19,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.llm.arrays import binary_array, flat_bytes, offsets_of, slices
+from curbflow.llm.arrays import binary_array, flat_bytes, offsets_of, run_starts, slices
 from curbflow.llm.corpus import Batches, map_batches
 from curbflow.llm.expressions import long_array, range_ends, range_number
 from curbflow.llm.huffman import Code, limited_lengths
-from curbflow.llm.tokens import ID_TYPE, ids_column
+from curbflow.llm.tokens import Encoded, ids_column, map_encoded
 from curbflow.session import materialize, release, shuffle_partitions
 from curbflow.sources.files import Files
 
+# Until the code is known, each id waits in `width` bytes.
+_STAGED = "doc_id long, n_tokens long, width byte, ids binary, counts array<long>"
+_STAGED_ARROW = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "n_tokens": pa.int64(),
+        "width": pa.int8(),
+        "ids": pa.binary(),
+        "counts": pa.list_(pa.int64()),
+    }
+)
 _CODE = "id int, code_bits int, block_ids int"
 _CODED = "doc_id long, n_tokens long, checkpoints array<long>, bits binary"
 _STORED = "doc_id long, start long, n_tokens long, checkpoints array<long>, bits binary"
@@ -35,18 +47,25 @@ _SLICE_BYTES = 2**20
 
 
 def write_token_files(
-    tokens: DataFrame, folder: str, max_code_bits: int = 20, block_ids: int = 256
+    docs: DataFrame,
+    folder: str,
+    tokenizer_file: str,
+    end_id: int,
+    max_code_bits: int = 20,
+    block_ids: int = 256,
 ) -> None:
-    """Store the result of `tokenize` in a new folder, which appears whole or not at all.
+    """Store each row's token ids and `end_id` in a new folder, which appears whole or not at all.
 
-    Every row is stored. Null ids sort first, and rows that share an id are ordered by content.
-    An empty table gives a folder that reads as empty.
+    A null or empty text is only the end id. Null ids sort first, and rows that share an id are all
+    stored, in an order set by their content. An empty table gives a folder that reads as empty.
     """
-    spark = tokens.sparkSession
+    spark = docs.sparkSession
     if Files(spark).exists(folder):
         raise FileExistsError(f"{folder} exists already.")
-    tokens = materialize(tokens.select("doc_id", "n_tokens", "ids"), compression="zstd")
-    counts = _global_counts(tokens)
+    staged = map_encoded(docs, tokenizer_file, end_id, _stage_batches, _STAGED)
+    staged = materialize(staged, compression="zstd")
+    counts = _global_counts(staged)
+    tokens = staged.where(F.col("n_tokens").isNotNull()).drop("counts")
     code = Code(limited_lengths(counts, max_code_bits), block_ids)
     coded = map_batches(tokens, partial(_encode_batches, code), _CODED)
 
@@ -66,11 +85,11 @@ def write_token_files(
     with Files(spark).drafting(folder) as draft:
         stored.write.option("parquet.enable.dictionary", "false").parquet(f"{draft}/documents")
         _code_table(spark, code).coalesce(1).write.parquet(f"{draft}/code")
-    release(tokens)
+    release(staged)
 
 
 def read_token_files(spark: SparkSession, folder: str, where: Column | None = None) -> DataFrame:
-    """Per stored document: `doc_id`, `start`, `n_tokens` and its `ids`, as `tokenize` gave them.
+    """Per stored document: `doc_id`, `start`, `n_tokens` and its `ids` (32 bits, little-endian).
 
     `where` may test the first three, and is applied by the scan, before anything is decoded.
     """
@@ -85,9 +104,9 @@ def read_token_files(spark: SparkSession, folder: str, where: Column | None = No
     return map_batches(stored, partial(_decode_batches, code), schema)
 
 
-def _global_counts(tokens: DataFrame) -> np.ndarray:
+def _global_counts(staged: DataFrame) -> np.ndarray:
     """How often each id occurs. There is at most one row per id of the vocabulary."""
-    per_task = map_batches(tokens.select("ids"), _count_batches, "id long, count long")
+    per_task = staged.select(F.posexplode("counts").alias("id", "count"))
     totals = per_task.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
     counts = np.zeros(totals["id"].to_numpy().max(initial=0) + 1, np.int64)
     counts[totals["id"].to_numpy()] = totals["count"].to_numpy()
@@ -101,19 +120,32 @@ def _code_table(spark: SparkSession, code: Code) -> DataFrame:
     return spark.createDataFrame(pa.table([values.astype(np.int32) for values in columns], names))
 
 
-def _count_batches(batches: Batches) -> Batches:
+def _stage_batches(encoded: Iterator[Encoded]) -> Batches:
+    """The documents, and then one row that has nothing but the task's `counts` per id."""
     totals = np.zeros(0, np.int64)
-    for batch in slices(batches, "ids", _SLICE_BYTES):
-        counts = np.bincount(flat_bytes(batch["ids"])[0].view(ID_TYPE), minlength=len(totals))
+    for doc_ids, ids, offsets in encoded:
+        counts = np.bincount(ids, minlength=len(totals))
         counts[: len(totals)] += totals
         totals = counts
-    yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
+        width = np.full(len(doc_ids), 2 if len(totals) <= 2**16 else 4, np.int8)
+        narrow = binary_array(ids.astype(f"<u{width[0]}"), offsets * width[0])
+        nothing = pa.nulls(len(doc_ids), pa.list_(pa.int64()))
+        yield pa.record_batch([doc_ids, np.diff(offsets), width, narrow, nothing], _STAGED_ARROW)
+    yield pa.RecordBatch.from_pylist([{"counts": totals}], _STAGED_ARROW)
+
+
+def _staged_ids(batch: pa.RecordBatch) -> np.ndarray:
+    data, offsets = flat_bytes(batch["ids"])
+    widths = batch["width"].to_numpy()
+    starts = run_starts(widths)
+    runs = np.split(data, offsets[starts[1:]])
+    return np.concatenate([run.view(f"<u{width}") for run, width in zip(runs, widths[starts])])
 
 
 def _encode_batches(code: Code, batches: Batches) -> Batches:
-    for batch in slices(batches, "ids", _SLICE_BYTES):
+    for batch in slices(batches, "ids", _SLICE_BYTES // 2):
         counts = batch["n_tokens"].to_numpy()
-        data, offsets, checkpoints = code.encode(flat_bytes(batch["ids"])[0].view(ID_TYPE), counts)
+        data, offsets, checkpoints = code.encode(_staged_ids(batch), counts)
         first_blocks = offsets_of(code.block_counts(counts)).astype(np.int32)
         yield pa.record_batch(
             {

@@ -8,21 +8,22 @@ tokenized. Ids travel as one binary value per text: little-endian unsigned 32-bi
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
-from functools import lru_cache, partial
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 from string import punctuation
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from curbflow.llm.arrays import binary_array, flat_bytes, offsets_of, slices
-from curbflow.llm.corpus import Batches, id_and_text, map_batches
+from curbflow.llm.corpus import Batches, id_and_text, map_batches, worker_cache
 
 ID_TYPE = np.dtype("<u4")
 
@@ -42,28 +43,29 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Per row: `doc_id`, `n_tokens` and the `ids` of its whole text, followed by `end_id`.
+class Encoded(NamedTuple):
+    """A few megabytes of documents: their token ids one after another, and where each starts."""
 
-    A null or empty text is only the end id. Special tokens spelled out in a text are ordinary text.
-    """
-    work = partial(_id_batches, share_tokenizer(docs.sparkSession, tokenizer_file), end_id)
-    return map_batches(id_and_text(docs), work, "doc_id long, n_tokens long, ids binary")
+    doc_ids: pa.Array
+    ids: np.ndarray
+    offsets: np.ndarray
 
 
-def share_tokenizer(spark: SparkSession, tokenizer_file: str) -> Broadcast[str]:
-    """The file's content for all executors, which needn't have the file themselves."""
-    return spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+def map_encoded(
+    docs: DataFrame,
+    tokenizer_file: str,
+    end_id: int,
+    work: Callable[[Iterator[Encoded]], Batches],
+    schema: str,
+) -> DataFrame:
+    """Hand `work` the ids of every row's whole text, followed by `end_id`, task by task.
 
-
-def encoded_slices(
-    definition: Broadcast[str], end_id: int, batches: Batches
-) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-    """For a few megabytes of text at a time: the doc ids, all token ids, and each text's offset."""
-    tokenizer = _loaded(definition.value)
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        ids, offsets = tokenizer.encode(batch["text"])
-        yield batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+    A null or empty text is only the end id. Special tokens spelled out in a text are ordinary text.
+    The vocabulary file is broadcast, so executors needn't have it.
+    """
+    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    task = partial(_encoded_batches, definition, end_id, work)
+    return map_batches(id_and_text(docs), task, schema, keeps_cache=True)
 
 
 def ids_column(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -152,12 +154,17 @@ def _cut_marks(data: np.ndarray) -> np.ndarray:
     return marks
 
 
-@lru_cache(maxsize=1)
-def _loaded(definition: str) -> PieceTokenizer:
-    return PieceTokenizer(definition)
+def _encoded_batches(
+    definition: Broadcast[str], end_id: int, work: Callable[[Iterator[Encoded]], Batches], batches: Batches
+) -> Batches:
+    if definition.value not in worker_cache:
+        worker_cache.clear()
+        worker_cache[definition.value] = PieceTokenizer(definition.value)
+    tokenizer = worker_cache[definition.value]
 
+    def encoded(batch: pa.RecordBatch) -> Encoded:
+        ids, offsets = tokenizer.encode(batch["text"])
+        ends = offsets + np.arange(len(offsets))
+        return Encoded(batch["doc_id"], np.insert(ids, offsets[1:], end_id), ends)
 
-def _id_batches(definition: Broadcast[str], end_id: int, batches: Batches) -> Batches:
-    for doc_ids, ids, offsets in encoded_slices(definition, end_id, batches):
-        columns = {"doc_id": doc_ids, "n_tokens": np.diff(offsets), "ids": ids_column(ids, offsets)}
-        yield pa.record_batch(columns)
+    return work(map(encoded, slices(batches, "text", _SLICE_BYTES)))

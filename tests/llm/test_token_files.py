@@ -17,7 +17,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from curbflow.llm import queries
 from curbflow.llm.huffman import Code, limited_lengths
 from curbflow.llm.token_files import read_token_files, write_token_files
-from curbflow.llm.tokens import PieceTokenizer, tokenize, tokenizer_path
+from curbflow.llm.tokens import PieceTokenizer, tokenizer_path
 from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, sample_rows, with_clashing_columns
 from tests.support import sample_data, tuples
 
@@ -84,21 +84,22 @@ def test_the_sample_survives_the_round_trip(spark, tmp_path):
     assert sum(file.stat().st_size for file in files) < 1.4 * start
 
 
-def test_odd_rows_survive_the_round_trip(spark, tmp_path):
+@pytest.mark.parametrize("end_id", [2, 70_000])
+def test_odd_rows_survive_the_round_trip(spark, tmp_path, end_id):
     rows = [(None, "no id"), *enumerate(ODD_TEXTS, -3), (40, "twice"), (40, "twice"), (2**62, prose(1, 200_000))]
-    tokens = tokenize(with_clashing_columns(documents(spark, rows)), tokenizer_path(WORDS), 2)
-    write_token_files(tokens, folder := f"{tmp_path}/odd", max_code_bits=12, block_ids=7)
-    ids = [plain_ids(WORDS, text, 2) for _, text in rows]
+    docs, folder = with_clashing_columns(documents(spark, rows)), f"{tmp_path}/odd"
+    write_token_files(docs, folder, tokenizer_path(WORDS), end_id, max_code_bits=12, block_ids=7)
+    ids = [plain_ids(WORDS, text, end_id) for _, text in rows]
     starts = itertools.accumulate((len(x) // 4 for x in ids), initial=0)
     found = tuples(read_token_files(spark, folder), "doc_id", "start", "ids")
     assert found == [(row[0], *rest) for row, *rest in zip(rows, starts, ids)]
     assert tuples(read_token_files(spark, folder, F.col("doc_id") == 0), "ids") == [(ids[4],)]
     with pytest.raises(FileExistsError):
-        write_token_files(tokens, folder)
+        write_token_files(docs, folder, tokenizer_path(WORDS), end_id)
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_no_ids_and_a_single_id(spark, tmp_path, rows):
-    write_token_files(tokenize(documents(spark, rows), tokenizer_path(WORDS), 2), f"{tmp_path}/few")
+    write_token_files(documents(spark, rows), f"{tmp_path}/few", tokenizer_path(WORDS), 2)
     found = tuples(read_token_files(spark, f"{tmp_path}/few"))
     assert found == [(id_, id_ - 1, 1, b"\x02\0\0\0") for id_, _ in rows]
