@@ -14,13 +14,13 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     Every link points from its larger end to its smaller. Each pass hooks a node's other targets
     under its smallest one and skips a generation, until only stars are left. A star's centre is
     never grouped with its members: minima are combined before the shuffle, and it is on the
-    one-row side of joins, whose other side adaptive execution splits.
+    one-row side of joins. That side is stored, so that adaptive execution can split the other.
     """
     src, dst, parent, further = F.col("src"), F.col("dst"), F.col("parent"), F.col("further")
     ends = F.greatest(src, dst).alias("src"), F.least(src, dst).alias("dst")
     edges = materialize(links.where(src != dst).select(*ends).distinct())
     while True:
-        parents = edges.groupBy("src").agg(F.min(dst).alias("parent"))
+        parents = materialize(edges.groupBy("src").agg(F.min(dst).alias("parent")))
         moved = (
             edges.join(parents, "src")
             .join(parents.toDF("parent", "further"), "parent", "left")
@@ -31,6 +31,6 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             .agg(F.bool_or((dst != parent) | further.isNotNull()).alias("changed"))
         )
         previous, edges = edges, materialize(moved)
-        release(previous)
+        release(previous, parents)
         if not edges.where("changed").count():
             return edges.select(src.alias("node"), dst.alias("root"))
