@@ -42,7 +42,7 @@ class PermutationIndex:
 
     @classmethod
     def build(
-        cls, rows: DataFrame, pivots: int = 1024, depth: int = 64, segment_rows: int = 8192
+        cls, rows: DataFrame, pivots: int = 2048, depth: int = 128, segment_rows: int = 8192
     ) -> PermutationIndex:
         """Index every row by its `depth` nearest of a sample of at most `pivots` distinct vectors."""
         if not 1 <= depth <= pivots <= 2**15:
