@@ -81,7 +81,8 @@ def salt_pair(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal one side of a join out over `pieces`, and copy the other side to each of them."""
     # No random numbers: a task that is run again must send every row to the same place.
-    spread = F.xxhash64(F.spark_partition_id(), *divided.columns)
+    hashable = (column for column, kind in divided.dtypes if "map<" not in kind)
+    spread = F.xxhash64(F.spark_partition_id(), *hashable)
     return (
         divided.withColumn(name, F.pmod(spread, pieces).cast("int")),
         copied.withColumn(name, F.explode(F.sequence(F.lit(0), pieces - 1))),

@@ -132,7 +132,8 @@ def heavy_hitters(trips: DataFrame, min_share: float = 0.005) -> DataFrame:
         ),
     )
     combined = (F.call_function("approx_top_k_combine", F.col(kind), tracked) for kind in keys)
-    found = merged.agg(
+    # Spark can't combine no sketches at all, and with a key, however constant, it never tries to.
+    found = merged.groupBy(F.col("group") >= 0).agg(
         F.sum("total_trips").alias("total_trips"),
         *(
             F.call_function("approx_top_k_estimate", sketch, places).alias(kind)

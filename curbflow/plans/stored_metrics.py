@@ -82,6 +82,11 @@ def skipped_objects(lines: DataFrame) -> int:
     return lines.where(table_of().isNull()).select("object_key").distinct().count()
 
 
+def unreadable_lines(parsed: DataFrame) -> int:
+    """How many rows of `parse_lines` aren't one JSON object. An empty file has no lines."""
+    return parsed.where(~F.col("is_object")).count()
+
+
 def compact(lines: DataFrame, table: MetricTable) -> DataFrame:
     """The last written row per key and window, with the number of `versions` it stands for."""
     rows = scan(lines, [table]).where(F.col("window_start").isNotNull())

@@ -113,7 +113,7 @@ def test_files_are_scanned_with_their_line_numbers(spark, root):
         ("part-b", 2, 4),
         ("part-b", 3, 5),
     ]
-    assert stored_metrics.unreadable_lines(lines) == 2
+    assert stored_metrics.unreadable_lines(stored_metrics.parse_lines(lines)) == 2
 
 
 def test_skipped_objects_are_counted(spark, awkward_data):
