@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import offsets_of, ranges, run_starts, slices
 from curbflow.llm.components import smallest_reachable
-from curbflow.llm.corpus import Batches, id_and_text, map_batches, unused_name
+from curbflow.llm.corpus import Batches, id_and_text, map_batches
 from curbflow.llm.gray_index import spanning_links
 from curbflow.llm.words import Words, hash_spans
-from curbflow.operators.frames import join_on, union_all
+from curbflow.operators.frames import union_all
+from curbflow.operators.skew import spread_join
 from curbflow.session import materialize
 
 _BITS = 64
@@ -77,11 +78,15 @@ def drop_near_duplicates(
     Ids are meant to be unique. Of rows that share a kept id, null included, one stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
-    name = unused_name(docs, "document")
-    rows = docs.select("doc_id", F.struct("*").alias(name))
-    one_each = join_on(rows, kept, ["doc_id"], "semi").groupBy("doc_id").agg(F.min(name).alias(name))
-    return one_each.select(f"{name}.*")
+    is_first = F.bool_or(F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("is_first")
+    fates = groups.groupBy("doc_id").agg(is_first, F.count("*").alias("rows"))
+    # Only the ids that lose rows meet the texts, which needn't move at all while those are few.
+    losing = materialize(fates.where(~F.col("is_first") | (F.col("rows") > 1)))
+    untouched = spread_join(docs, losing.select("doc_id"), ["doc_id"], "anti")
+    repeated = losing.where("is_first").select("doc_id")
+    if not repeated.count():
+        return untouched
+    return untouched.union(spread_join(docs, repeated, ["doc_id"], "semi").dropDuplicates(["doc_id"]))
 
 
 def close_links(distinct: DataFrame, max_distance: int, max_bucket: int = 4096) -> DataFrame:

@@ -62,7 +62,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: F.lit("extra") for name in CLASHING if name not in rows.columns})
+    """Add those, and a column that can be neither ordered nor grouped by."""
+    extra = dict.fromkeys(CLASHING, F.lit("extra")) | {"tags": F.create_map(F.lit("a"), F.lit(1))}
+    return rows.withColumns({name: value for name, value in extra.items() if name not in rows.columns})
 
 
 def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
