@@ -51,9 +51,12 @@ def peel(difference: Column, width: Column) -> Column:
 
     def one_round(before: Column, _: Column) -> Column:
         alone = F.filter(
-            before["cells"], lambda x: (F.abs(x["count"]) == 1) & (x["check"] == _checksum(x["key"]))
+            before["cells"],
+            lambda x: (F.abs(x["count"]) == 1) & (x["check"] == _checksum(x["key"])),
+        )
+        pure = F.transform(
+            alone, lambda x: F.struct(x["key"].alias("key"), x["count"].alias("count"))
         )
-        pure = F.transform(alone, lambda x: F.struct(x["key"].alias("key"), x["count"].alias("count")))
         peeled = let(F.array_distinct(pure), lambda found: remove(before, found))
         return F.when(before["going"] & (F.size(before["cells"]) > 0), peeled).otherwise(before)
 
@@ -85,7 +88,9 @@ def _checksum(key: Column) -> Column:
 
 
 def _cell(cell: Column, count: Column, key: Column, check: Column) -> Column:
-    return F.struct(cell.alias("cell"), count.alias("count"), key.alias("key"), check.alias("check"))
+    return F.struct(
+        cell.alias("cell"), count.alias("count"), key.alias("key"), check.alias("check")
+    )
 
 
 def _entries(key: Column, count: Column, width: Column) -> Column:
@@ -104,8 +109,9 @@ def _summed(entries: Column) -> Column:
         def sums(starts: Column) -> Column:
             def run(start: Column, number: Column) -> Column:
                 end = F.coalesce(F.get(starts, number + 1), F.size(ordered))
-                rest = F.aggregate(F.sequence(start + 1, end - 1), ordered[start], lambda a, at: add(a, ordered[at]))
-                return F.when(end - start == 1, ordered[start]).otherwise(rest)
+                others = F.sequence(start + 1, end - 1)
+                total = F.aggregate(others, ordered[start], lambda a, at: add(a, ordered[at]))
+                return F.when(end - start == 1, ordered[start]).otherwise(total)
 
             return F.transform(starts, run)
 

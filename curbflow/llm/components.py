@@ -9,7 +9,7 @@ from curbflow.session import materialize, release
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
-    """For links of `src` and `dst`: each `node` that can reach a smaller one, and the `root` of both.
+    """For links of `src` and `dst`: each `node` that reaches a smaller one, and the least, `root`.
 
     Every link points from its larger end to its smaller. Each pass hooks a node's other targets
     under its smallest one and skips a generation, until only stars are left. A star's centre is

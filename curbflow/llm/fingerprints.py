@@ -27,7 +27,7 @@ def paragraph_digests(text: Column) -> Column:
 
 
 def fingerprint(text: Column, width: int = WIDTH) -> Column:
-    """A string that is equal for texts with the same paragraphs, and empty for null or blank ones."""
+    """A string that texts with the same paragraphs share. It is empty for null or blank ones."""
     return bloom_tables.to_text(_table(paragraph_digests(text), width))
 
 
@@ -38,14 +38,16 @@ def stored_difference(old: Column, new: Column, width: int = WIDTH) -> Column:
     return bloom_tables.peel(difference, F.lit(width).cast("long"))
 
 
-def compare_versions(rows: DataFrame, old: str, new: dict[str, str], width: int = WIDTH) -> DataFrame:
+def compare_versions(
+    rows: DataFrame, old: str, new: dict[str, str], width: int = WIDTH
+) -> DataFrame:
     """Compare the text in column `old` with the texts in other columns.
 
     `new` maps the name of a column to add (or replace) to the column with the other text. Each
     result is a struct of `old_fingerprint`, `new_fingerprint`, the digests `removed` and `added`,
-    `likeness` (the share of all their paragraphs that both have) and the `width` that decoded. Where
-    peeling fails, wider tables are built until it succeeds. Null is the empty text, and two texts
-    without paragraphs have the likeness 1. Rows are independent, so nothing is shuffled.
+    `likeness` (the share of all their paragraphs that both have) and the `width` that decoded.
+    Where peeling fails, wider tables are built until it succeeds. Null is the empty text, and two
+    texts without paragraphs have the likeness 1. Rows are independent, so nothing is shuffled.
     """
 
     def sketched(column: str) -> Column:
@@ -71,7 +73,9 @@ def _table(keys: Column, width: int) -> Column:
 def _compared(old: Column, new: Column, width: int) -> Column:
     def attempt(found: Column, wide: Column) -> Column:
         tables = [
-            F.when(wide == width, side["table"]).otherwise(bloom_tables.table_of(side["keys"], wide))
+            F.when(wide == width, side["table"]).otherwise(
+                bloom_tables.table_of(side["keys"], wide)
+            )
             for side in (old, new)
         ]
         keys = bloom_tables.peel(bloom_tables.subtract(*tables), wide)
@@ -89,7 +93,9 @@ def _compared(old: Column, new: Column, width: int) -> Column:
             bloom_tables.to_text(new["table"]).alias("new_fingerprint"),
             removed.alias("removed"),
             added.alias("added"),
-            F.when(both == 0, 1.0).otherwise((both - differing) / (both + differing)).alias("likeness"),
+            F.when(both == 0, 1.0).otherwise(
+                (both - differing) / (both + differing)
+            ).alias("likeness"),
             found["width"].alias("width"),
         )
 

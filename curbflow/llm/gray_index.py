@@ -56,7 +56,7 @@ class GrayIndex:
                 pending.append((height - 1, left[close], right[close], distance[close]))
 
     def _descend(self, height: int, left: np.ndarray, right: np.ndarray, distance: np.ndarray):
-        """The pairs of children, with the differences in bits that their parents left open added."""
+        """The pairs of children, adding the differences in bits that their parents left open."""
         level, below = self._levels[height], self._levels[height - 1]
         first, step = level.first_child, np.arange(_FAN_OUT)
         lefts = first[left, None, None] + step[:, None]

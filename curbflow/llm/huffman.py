@@ -51,7 +51,7 @@ class Code:
     block_ids: int
 
     def encode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        """For documents of `counts` ids: their bytes, each one's offset there, and all checkpoints."""
+        """For documents of `counts` ids: their bytes, their offsets there, and the checkpoints."""
         lengths, first = self.lengths[ids], offsets_of(counts)
         bits = offsets_of(lengths)
         byte_offsets = offsets_of((np.diff(bits[first]) + 7) // 8)
@@ -70,12 +70,18 @@ class Code:
         return words.astype(">u4").view(np.uint8), byte_offsets, checkpoints
 
     def decode(
-        self, data: np.ndarray, byte_offsets: np.ndarray, checkpoints: np.ndarray, counts: np.ndarray
+        self,
+        data: np.ndarray,
+        byte_offsets: np.ndarray,
+        checkpoints: np.ndarray,
+        counts: np.ndarray,
     ) -> np.ndarray:
         """The inverse of `encode`. All blocks advance side by side, one table lookup per id."""
         blocks = self.block_counts(counts)
         position = checkpoints + np.repeat(8 * byte_offsets[:-1], blocks)
-        sizes = np.minimum(np.repeat(counts, blocks) - places(blocks) * self.block_ids, self.block_ids)
+        sizes = np.minimum(
+            np.repeat(counts, blocks) - places(blocks) * self.block_ids, self.block_ids
+        )
         steps = int(sizes.max(initial=0))
 
         # A short block reads on past its end, and what it finds there is dropped.

@@ -38,7 +38,7 @@ class KneserNey:
         min_shards: int = 16,
         tokens_per_task: int = ngrams.TOKENS_PER_TASK,
     ) -> KneserNey:
-        """Learn from all rows. `widths` gives the order and the contexts, as `Contexts` explains."""
+        """Learn from all rows. `widths` gives the order and the contexts; see `Contexts`."""
         layout, table = ngrams.count_ngrams(docs, reading, widths, min_shards, tokens_per_task)
         work = partial(_count_statistics, layout.contexts)
         vectors = map_batches(table, work, "shard int, totals array<binary>")
@@ -56,7 +56,9 @@ class KneserNey:
 
         With `hide_repeats`, a word that only repeats the one before it is scored as unknown.
         """
-        layout = replace(self.layout, reading=replace(self.layout.reading, hide_repeats=hide_repeats))
+        layout = replace(
+            self.layout, reading=replace(self.layout.reading, hide_repeats=hide_repeats)
+        )
         weights = partial(_weights, self.discounts, self.totals, self.backoff)
         scores = ngrams.score(docs, layout, self.table, weights)
         perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))

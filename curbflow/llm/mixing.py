@@ -55,7 +55,9 @@ def domain_posteriors(
 
     names = [f"d{at}" for at in range(len(domains))]
     per_domain = [F.count_if(test).alias(name) for test, name in zip(is_domain, names)]
-    counts = _words(sample, "domain").where(F.col("word").isNotNull()).groupBy("word").agg(*per_domain)
+    counts = (
+        _words(sample, "domain").where(F.col("word").isNotNull()).groupBy("word").agg(*per_domain)
+    )
     common_first = [reduce(add, map(F.col, names)).desc(), "word"]
     counts = materialize(counts.orderBy(*common_first).limit(max_features))
     features, *totals = counts.agg(F.count("*"), *map(F.sum, names)).first()
@@ -103,7 +105,9 @@ def fit_rates(
     a warning when targets that can't be met have been approached as far as possible.
     """
     if min(weights) < 0 or sum(weights) <= 0 or budget < 0:
-        raise ValueError("Weights and budget must not be negative, and some weight must be positive.")
+        raise ValueError(
+            "Weights and budget must not be negative, and some weight must be positive."
+        )
     shares = [F.col("posteriors")[at] for at in range(len(weights))]
     rates = stored = materialize(members.withColumn("rate", F.lit(float(min(budget, max_rate)))))
 
@@ -125,8 +129,12 @@ def fit_rates(
             _log.warning("The targets can't all be met. Tokens over or under them: %s", misses)
             return rates
         last_loss = loss
-        gradient = reduce(add, (x * (miss * scale) for x, miss, scale in zip(shares, misses, scales)))
-        projected = F.least(F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(max_rate)))
+        gradient = reduce(
+            add, (x * (miss * scale) for x, miss, scale in zip(shares, misses, scales))
+        )
+        projected = F.least(
+            F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(max_rate))
+        )
         rates = rates.withColumn("rate", projected)
         if step % _STEPS_PER_WRITE == 0:
             previous, stored = stored, materialize(rates)
@@ -152,16 +160,22 @@ def plan_mix(
     )
 
 
-def mix(docs: DataFrame, examples: DataFrame, targets: Mapping[str, float], **settings) -> DataFrame:
+def mix(
+    docs: DataFrame, examples: DataFrame, targets: Mapping[str, float], **settings
+) -> DataFrame:
     """Each row, with all its columns, as many times as `plan_mix` says."""
     copies = unused_name(docs, "copies")
-    plan = plan_mix(docs, examples, targets, **settings).select("doc_id", F.col("copies").alias(copies))
+    plan = plan_mix(docs, examples, targets, **settings).select(
+        "doc_id", F.col("copies").alias(copies)
+    )
     repeated = F.explode(F.array_repeat(F.lit(0), F.col(copies)))
     return join_on(docs, plan, ["doc_id"], "inner").withColumn(copies, repeated).drop(copies)
 
 
 def _words(rows: DataFrame, key: str) -> DataFrame:
     """One row per word, as a hash. Runs of white space leave nulls, so every text has a row."""
-    spaced = reduce(lambda text, gap: F.replace(text, F.lit(gap), F.lit(" ")), "\t\n\v\f\r", whole_text())
+    spaced = reduce(
+        lambda text, gap: F.replace(text, F.lit(gap), F.lit(" ")), "\t\n\v\f\r", whole_text()
+    )
     words = rows.select(key, F.explode(F.split(spaced, " ")).alias("word"))
     return words.withColumn("word", F.when(F.col("word") != "", F.xxhash64("word")))

@@ -44,7 +44,7 @@ class PermutationIndex:
     def build(
         cls, rows: DataFrame, pivots: int = 2048, depth: int = 128, segment_rows: int = 8192
     ) -> PermutationIndex:
-        """Index every row by its `depth` nearest of a sample of at most `pivots` distinct vectors."""
+        """Index every row by its `depth` nearest of at most `pivots` sampled, distinct vectors."""
         if not 1 <= depth <= pivots <= 2**15:
             raise ValueError("The index needs 1 <= depth <= pivots <= 32768.")
         prepare_workers(rows.sparkSession)
@@ -56,12 +56,16 @@ class PermutationIndex:
         depth, segments = min(depth, len(sample)), math.ceil(count / segment_rows) or 1
 
         def index_segment(members: pa.Table) -> pa.Table:
-            built = Segment.build(members["vec_id"].to_numpy(), _matrix(members, width), sample, depth)
+            built = Segment.build(
+                members["vec_id"].to_numpy(), _matrix(members, width), sample, depth
+            )
             parts = {name: pa.array([values.ravel()]) for name, values in vars(built).items()}
             return pa.table({"segment": members["segment"][:1], **parts})
 
         dealt = usable.withColumn("segment", _dealt(segments)).groupBy("segment")
-        return cls(sample, depth, segments, materialize(dealt.applyInArrow(index_segment, _SEGMENT)))
+        return cls(
+            sample, depth, segments, materialize(dealt.applyInArrow(index_segment, _SEGMENT))
+        )
 
     def search(
         self,

@@ -110,7 +110,9 @@ def count_ngrams(
     parcels = map_batches(id_and_text(docs), partial(_parcels, layout, lanes, False), _PARCEL)
 
     def merge(parcels: Batches) -> Batches:
-        yield pa.RecordBatch.from_pylist([_merged(layout.contexts, rows_of(parcels))], _arrow(COUNTS))
+        yield pa.RecordBatch.from_pylist(
+            [_merged(layout.contexts, rows_of(parcels))], _arrow(COUNTS)
+        )
 
     # Lanes split a shard by context, so what they hand on has no n-gram twice.
     by_lane = materialize(_task_per_lane(parcels, lanes).applyInArrow(merge, COUNTS))
@@ -189,7 +191,9 @@ def _task_per_lane(rows: DataFrame, lanes: np.ndarray) -> GroupedData:
     return rows.repartitionById(int(lanes.sum()), "lane").groupBy("lane")
 
 
-def _lanes(rows: DataFrame, layout: Layout, word_counts: Callable[[Batches], Batches]) -> np.ndarray:
+def _lanes(
+    rows: DataFrame, layout: Layout, word_counts: Callable[[Batches], Batches]
+) -> np.ndarray:
     """How many lanes each shard needs for the tokens that these rows send to it."""
 
     def loads(batches: Batches) -> Batches:

@@ -67,7 +67,9 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .where((nth >= 0) & (F.col("rank") < F.col("end_rank")))
         .select(
             "row.*",
-            (F.col("first_sequence") + F.call_function("div", nth, F.col("each"))).alias("sequence_id"),
+            (
+                F.col("first_sequence") + F.call_function("div", nth, F.col("each"))
+            ).alias("sequence_id"),
             (F.col("first_offset") + nth % F.col("each") * F.col("length")).alias("offset"),
         )
     )

@@ -63,7 +63,7 @@ class Segment:
     def search(
         self, ids: np.ndarray, vectors: np.ndarray, orders: np.ndarray, k: int, shortlist: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query the ids and cosines of the best `k` of the `shortlist` nearest by footrule.
+        """Per query, the ids and cosines of the best `k` of the `shortlist` nearest by footrule.
 
         Members that tie with the last of those are reranked too, so copies are never told apart.
         """
@@ -74,6 +74,7 @@ class Segment:
                 distance = self.footrule(order)[others]
                 others = others[distance <= np.partition(distance, shortlist - 1)[shortlist - 1]]
             # Row by row and not as a matrix product, in which equal rows may round differently.
-            cosine = (self.vectors[others] * vector).sum(axis=1) / (lengths[others] * lengths_of(vector))
+            products = (self.vectors[others] * vector).sum(axis=1)
+            cosine = products / (lengths[others] * lengths_of(vector))
             best = np.lexsort((self.ids[others], -cosine))[:k]
             yield self.ids[others[best]], cosine[best]

@@ -39,7 +39,7 @@ class Prior:
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """`table` has the sampled seatings, and `totals` each one's customers and tables per context."""
+    """`table` has the sampled seatings, and `totals` their customers and tables per context."""
 
     layout: Layout
     prior: Prior

@@ -39,10 +39,10 @@ def judge_quality(
     """Per `doc_id`: `lang`, `n_tokens`, `perplexity`, its `limit`, and whether to `keep` it.
 
     `trusted_ids` has the `doc_id`s of good documents. At most `max_training_docs` distinct texts
-    from one half of them train the model, and the whole other half gives each language's `quantile`.
-    The limit lies a share `tolerance` of the way from there to the perplexity of blind guessing,
-    and higher for a short text. A word that repeats the one before it is scored as unknown, since
-    stuttering would otherwise pass for fluency.
+    from one half of them train the model, and the whole other half gives each language's
+    `quantile`. The limit lies a share `tolerance` of the way from there to the perplexity of blind
+    guessing, and higher for a short text. A word that repeats the one before it is scored as
+    unknown, since stuttering would otherwise pass for fluency.
 
     A language with fewer than `min_language_docs` held-out documents, null like any other, takes
     the quantile of all languages together. If either half is empty, nothing exceeds the limit.

@@ -46,7 +46,7 @@ def draw_tables(
 
 @cache
 def log_stirling(discount: float, most: int) -> np.ndarray:
-    """log S(c, t). The next customer opens a table, or joins one with the weight c - t * discount."""
+    """log S(c, t). The next customer opens a table, or joins one with weight c - t * discount."""
     logs = np.full((most + 1, most + 1), -np.inf)
     logs[0, 0] = 0
     for seated in range(most):

@@ -38,7 +38,8 @@ class Kind(NamedTuple):
 KINDS = (
     Kind(
         "assign",
-        r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i:password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         12,
     ),
     Kind("access", r"(AKIA[A-Z0-9]{14,})", 18),

@@ -66,7 +66,9 @@ def near_duplicate_groups(
 
     # A hot fingerprint or component meets one row here. Adaptive execution splits such a join,
     # provided that neither side relies on an earlier shuffle, which is why both tables are stored.
-    names = materialize(rooted(distinct).groupBy("root").agg(F.min("first_id").alias("component_id")))
+    names = materialize(
+        rooted(distinct).groupBy("root").agg(F.min("first_id").alias("component_id"))
+    )
     return rooted(prints).join(names, "root").select("doc_id", "fingerprint", "component_id")
 
 
@@ -86,7 +88,9 @@ def drop_near_duplicates(
     repeated = losing.where("is_first").select("doc_id")
     if not repeated.count():
         return untouched
-    return untouched.union(spread_join(docs, repeated, ["doc_id"], "semi").dropDuplicates(["doc_id"]))
+    return untouched.union(
+        spread_join(docs, repeated, ["doc_id"], "semi").dropDuplicates(["doc_id"])
+    )
 
 
 def close_links(distinct: DataFrame, max_distance: int, max_bucket: int = 4096) -> DataFrame:

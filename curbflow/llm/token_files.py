@@ -70,7 +70,9 @@ def write_token_files(
     coded = map_batches(tokens, partial(_encode_batches, code), _CODED)
 
     # Documents are coded before they are sorted, which makes the one shuffle a third as large.
-    ends = range_ends(tokens, "doc_id", max(shuffle_partitions(spark), counts.sum() // _IDS_PER_FILE))
+    ends = range_ends(
+        tokens, "doc_id", max(shuffle_partitions(spark), counts.sum() // _IDS_PER_FILE)
+    )
     part = range_number(F.col("doc_id"), ends)
     sizes = dict(tokens.groupBy(part).agg(F.sum("n_tokens")).collect())
     earlier_parts = long_array(offsets_of([sizes.get(number, 0) for number in range(len(ends))]))
@@ -159,7 +161,8 @@ def _encode_batches(code: Code, batches: Batches) -> Batches:
 
 def _decode_batches(code: Code, batches: Batches) -> Batches:
     for batch in slices(batches, "bits", _SLICE_BYTES):
-        counts, checkpoints = batch["n_tokens"].to_numpy(), batch["checkpoints"].flatten().to_numpy()
+        counts = batch["n_tokens"].to_numpy()
+        checkpoints = batch["checkpoints"].flatten().to_numpy()
         ids = code.decode(*flat_bytes(batch["bits"]), checkpoints, counts)
         found = batch.select(["doc_id", "start", "n_tokens"])
         yield found.append_column("ids", ids_column(ids, offsets_of(counts)))

@@ -2,7 +2,7 @@
 
 Most words of a corpus are repeats, and the usual tokenizers never join a word with what follows.
 Texts are therefore cut after words, and only the pieces that a worker hasn't seen lately are
-tokenized. Ids travel as one binary value per text: little-endian unsigned 32-bit integers.
+tokenized. In results, ids are one binary value of little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
@@ -155,7 +155,10 @@ def _cut_marks(data: np.ndarray) -> np.ndarray:
 
 
 def _encoded_batches(
-    definition: Broadcast[str], end_id: int, work: Callable[[Iterator[Encoded]], Batches], batches: Batches
+    definition: Broadcast[str],
+    end_id: int,
+    work: Callable[[Iterator[Encoded]], Batches],
+    batches: Batches,
 ) -> Batches:
     if definition.value not in worker_cache:
         worker_cache.clear()

@@ -100,8 +100,8 @@ def host_reputation(
 def filter_urls(
     pages: DataFrame, rules: Sequence[Rule] = (), max_bad_rate: float = 0.5, **reputation
 ) -> DataFrame:
-    """Per row of `page_id`, `url` and `bad` (null: not labelled): `page_id`, `host`, `path`, `rule`,
-    `verdict`, `bad_rate` and `bad_rate_bound`.
+    """Per row of `page_id`, `url` and `bad` (null: not labelled): `page_id`, `host`, `path`,
+    `rule`, `verdict`, `bad_rate` and `bad_rate_bound`.
 
     The longest rule that fits decides, and of two equally long ones the first. Otherwise a page is
     blocked if its host's bound exceeds `max_bad_rate`. A null URL, or one without `://`, has the
@@ -117,7 +117,9 @@ def filter_urls(
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(
+                F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")
+            ),
         )
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     ]

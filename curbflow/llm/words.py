@@ -18,7 +18,9 @@ SEED = 42
 
 _SPACE = ord(" ")
 _KEEP_CASE = bytes.maketrans(b"\t\n\v\f\r", b" " * 5)
-_FOLD_CASE = _KEEP_CASE.translate(bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode()))
+_FOLD_CASE = _KEEP_CASE.translate(
+    bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
+)
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,9 @@ class Words:
         """`fold_case` lower-cases A-Z. `closing` is a word to add at the end of every text."""
         texts = texts.cast(pa.binary())
         data, text_offsets = flat_bytes(pc.binary_join_element_wise(texts, closing, b"", b" "))
-        data = np.frombuffer(data.tobytes().translate(_FOLD_CASE if fold_case else _KEEP_CASE), "u1")
+        data = np.frombuffer(
+            data.tobytes().translate(_FOLD_CASE if fold_case else _KEEP_CASE), "u1"
+        )
         in_word = data != _SPACE
         ends_word = ~in_word
         ends_word[0] = False

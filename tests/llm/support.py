@@ -64,7 +64,9 @@ def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add those, and a column that can be neither ordered nor grouped by."""
     extra = dict.fromkeys(CLASHING, F.lit("extra")) | {"tags": F.create_map(F.lit("a"), F.lit(1))}
-    return rows.withColumns({name: value for name, value in extra.items() if name not in rows.columns})
+    return rows.withColumns(
+        {name: value for name, value in extra.items() if name not in rows.columns}
+    )
 
 
 def sample_rows(table: str, scale: str = "sf0.01") -> list[dict]:
@@ -91,9 +93,13 @@ def without_python(spark: SparkSession) -> Iterator[None]:
 
     def executions() -> list:
         spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
-        return list(spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList()))
+        return list(
+            spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(store.executionsList())
+        )
 
     last = max((run.executionId() for run in executions()[-1:]), default=-1)
     yield
-    plans = [run.physicalPlanDescription() for run in executions()[-100:] if run.executionId() > last]
+    plans = [
+        run.physicalPlanDescription() for run in executions()[-100:] if run.executionId() > last
+    ]
     assert plans and not any(re.search("Python|Pandas|Arrow|ExistingRDD", plan) for plan in plans)

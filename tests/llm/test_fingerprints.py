@@ -50,7 +50,9 @@ def test_odd_texts(spark):
 
 def test_tables_grow_with_the_difference_and_not_with_the_text(spark):
     long = lines(range(30_000))
-    near, far = compared(spark, [(long, lines(range(3, 30_002))), (long, lines(range(5000, 31_000)))])
+    near, far = compared(
+        spark, [(long, lines(range(3, 30_002))), (long, lines(range(5000, 31_000)))]
+    )
     assert_exact(near)
     assert_exact(far)
     assert near["found"]["width"] == WIDTH and len(near["found"]["old_fingerprint"]) < 2000
@@ -60,8 +62,12 @@ def test_tables_grow_with_the_difference_and_not_with_the_text(spark):
 def test_stored_fingerprints_are_enough_for_small_differences(spark):
     pairs = [(lines(range(500)), lines(range(2, 501))), (None, "a"), (lines(range(500)), "")]
     rows = spark.createDataFrame(pairs, "old string, new string")
-    prints = rows.select(fingerprint(F.col("old")).alias("old"), fingerprint(F.col("new")).alias("new"))
-    found = [keys for (keys,) in prints.select(stored_difference(F.col("old"), F.col("new"))).collect()]
+    prints = rows.select(
+        fingerprint(F.col("old")).alias("old"), fingerprint(F.col("new")).alias("new")
+    )
+    found = [
+        keys for (keys,) in prints.select(stored_difference(F.col("old"), F.col("new"))).collect()
+    ]
     for (old, new), keys in zip(pairs[:2], found):
         signed = dict.fromkeys(digests(old) - digests(new), 1)
         assert dict(keys) == signed | dict.fromkeys(digests(new) - digests(old), -1)

@@ -12,7 +12,14 @@ from curbflow.llm.contexts import Reading
 from curbflow.llm.kneser_ney import KneserNey
 from curbflow.llm.pitman_yor import PitmanYor, Prior
 from curbflow.llm.seating import draw_tables, log_stirling
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import records, sample_data, tuples
 
 END = " "
@@ -90,7 +97,9 @@ def test_tables_are_drawn_as_the_restaurant_seats_them(case):
 
 @pytest.mark.parametrize("opening, base", [(20_000.0, 0.01), (3000.0, 0.01)])
 def test_the_normal_limit_is_close_to_the_exact_draw(opening, base):
-    logs = log_stirling(0.8, 500)[500, 1:] + np.log((opening + 0.8 * np.arange(500)) * base).cumsum()
+    logs = log_stirling(0.8, 500)[500, 1:] + np.log(
+        (opening + 0.8 * np.arange(500)) * base
+    ).cumsum()
     chances, tables = np.exp(logs - logs.max()), np.arange(1, 501)
     mean = np.average(tables, weights=chances)
     found = draws(500, opening, base, 0.8)
@@ -129,7 +138,9 @@ def test_the_sample_is_counted_exactly_and_predicted_better_than_by_frequency(sp
 
 
 def test_odd_rows_and_a_hot_word(spark):
-    rows = [(None, "no id"), *enumerate(ODD_TEXTS), *[(20, "two words")] * 2, (21, "hot " * 400_000)]
+    rows = [
+        (None, "no id"), *enumerate(ODD_TEXTS), *[(20, "two words")] * 2, (21, "hot " * 400_000)
+    ]
     docs = with_clashing_columns(documents(spark, rows))
     model = PitmanYor.train(docs, burn_in=1, samples=1, min_shards=2, tokens_per_task=100_000)
     found = {row["doc_id"]: row for row in records(model.score(docs))}

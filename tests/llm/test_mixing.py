@@ -30,7 +30,9 @@ def members(spark, posteriors: np.ndarray, sizes: np.ndarray):
 
 def examples(spark):
     rows = [(prose(seed, 200, 30, domain), domain) for domain in "ab" for seed in range(5)]
-    return spark.createDataFrame([*rows, (None, "a"), ("x", None), ("y", "z")], "text string, domain string")
+    return spark.createDataFrame(
+        [*rows, (None, "a"), ("x", None), ("y", "z")], "text string, domain string"
+    )
 
 
 def test_the_sample_meets_its_targets(spark):
@@ -44,7 +46,11 @@ def test_the_sample_meets_its_targets(spark):
     assert expected_tokens(found) / total == pytest.approx(targets, abs=1e-4)
     assert expected_tokens(found, "copies") / total == pytest.approx(targets, abs=0.02)
     labelled = {row["doc_id"] for row in sample_rows("labels", "sf0.1")}
-    right = [row["domain"] == docs[row["doc_id"]]["lang"] for row in found if row["doc_id"] not in labelled]
+    right = [
+        row["domain"] == docs[row["doc_id"]]["lang"]
+        for row in found
+        if row["doc_id"] not in labelled
+    ]
     assert np.mean(right) > 0.9
 
 
@@ -66,19 +72,28 @@ def test_unreachable_targets_are_approached_with_a_warning(spark, caplog):
 
 def test_a_mixed_text_belongs_to_both_domains(spark):
     texts = ["a0 a1 a2 " * 30, "a0 a1\nb0\tb1", "unknown", None]
-    found = tuples(mixing.domain_posteriors(documents(spark, enumerate(texts)), examples(spark), "ab"))
+    found = tuples(
+        mixing.domain_posteriors(documents(spark, enumerate(texts)), examples(spark), "ab")
+    )
     assert [row[1] for row in found] == [90, 4, 1, 0]
-    assert [row[2][0] for row in found] == pytest.approx([1, 6.5 / 12, 6.5 / 12, 6.5 / 12], abs=0.01)
+    assert [row[2][0] for row in found] == pytest.approx(
+        [1, 6.5 / 12, 6.5 / 12, 6.5 / 12], abs=0.01
+    )
 
 
 def test_odd_rows_are_repeated_as_planned(spark):
     rows = [(None, "b1 b2", None, None), *enumerate(ODD_TEXTS), *[(20, "b3")] * 2]
-    rows += [(21, prose(1, 100_000, 30, "a")), *((id_, prose(id_, 2000, 30, "b")) for id_ in range(30, 50))]
+    rows += [
+        (21, prose(1, 100_000, 30, "a")),
+        *((id_, prose(id_, 2000, 30, "b")) for id_ in range(30, 50)),
+    ]
     docs, targets = with_clashing_columns(documents(spark, rows)), {"a": 0.3, "b": 0.7}
     copies = dict(tuples(mixing.plan_mix(docs, examples(spark), targets), "doc_id", "copies"))
     mixed = mixing.mix(docs.repartition(3), examples(spark), targets)
     assert mixed.columns == docs.columns and mixed.where(F.col("copies") != "extra").isEmpty()
-    assert Counter(id_ for (id_,) in tuples(mixed, "doc_id")) == Counter(copies | {20: 2 * copies[20]})
+    assert Counter(id_ for (id_,) in tuples(mixed, "doc_id")) == Counter(
+        copies | {20: 2 * copies[20]}
+    )
     assert copies[30] in (2, 3)
 
 

@@ -19,7 +19,9 @@ def vectors_frame(spark, rows):
 
 
 def brute_force(vectors: dict[int, list[float]], asking, k: int = 5) -> list[tuple]:
-    ids, values = np.array(list(vectors)), np.array(list(vectors.values()), np.float32).astype(float)
+    ids, values = np.array(list(vectors)), np.array(
+        list(vectors.values()), np.float32
+    ).astype(float)
     units = values / np.linalg.norm(values, axis=1)[:, None]
     found = []
     for query in asking:
@@ -37,8 +39,13 @@ def assert_same(found: list[tuple], expected: list[tuple]) -> None:
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_recall_on_the_samples(spark, scale):
     vectors = {row["vec_id"]: row["embedding"] for row in sample_rows("embeddings", scale)}
-    exact = {(q, id_): score for q, _, id_, score in brute_force(vectors, [x for x in vectors if x % 50 == 0])}
-    found = tuples(queries.nearest_neighbours(spark, sample_data(scale)), "query_id", "vec_id", "score")
+    exact = {
+        (q, id_): score
+        for q, _, id_, score in brute_force(vectors, [x for x in vectors if x % 50 == 0])
+    }
+    found = tuples(
+        queries.nearest_neighbours(spark, sample_data(scale)), "query_id", "vec_id", "score"
+    )
     hits = [(score, exact[query, id_]) for query, id_, score in found if (query, id_) in exact]
     assert len(found) == len(exact) and len(hits) >= 0.93 * len(exact)
     assert max(abs(a - b) for a, b in hits) < 1e-12
@@ -66,7 +73,9 @@ def test_many_segments_and_blocks_with_a_hot_vector(spark):
     assert_same(tuples(exact), expected)
     rough = index.search(asking, rerank_share=0.05, min_rerank=1, block_rows=25)
     assert recall(rough, exact) > 0.9
-    assert_same(tuples(rough.where(F.col("query_id") % 3 == 0)), [x for x in expected if x[0] % 3 == 0])
+    assert_same(
+        tuples(rough.where(F.col("query_id") % 3 == 0)), [x for x in expected if x[0] % 3 == 0]
+    )
 
 
 def test_odd_vectors_take_no_part(spark):

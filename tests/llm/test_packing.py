@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from curbflow.llm import packing, queries
 from curbflow.llm.complements import best_fit, plan_sequences
 from curbflow.llm.tokens import tokenizer_path
-from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plain_ids,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import records, sample_data, tuples
 
 BYTES = queries.PACKING_TOKENIZER
@@ -67,7 +74,11 @@ def test_pairs_and_triples_fill_gaps_that_best_fit_leaves(lengths):
 
 def test_the_sample_is_packed_whole_and_tightly(spark):
     packed = queries.packed_pieces(spark, sample_data("sf0.01"))
-    pieces = [x for row in sample_rows("documents") for x in plain_pieces(row["doc_id"], row["text"], 2048)]
+    pieces = [
+        x
+        for row in sample_rows("documents")
+        for x in plain_pieces(row["doc_id"], row["text"], 2048)
+    ]
     expected = sorted((*piece[:4], zlib.crc32(piece[4])) for piece in pieces)
     assert tuples(packed, "doc_id", "piece", "start", "length", "ids_crc32") == expected
     lengths = [piece[3] for piece in pieces]

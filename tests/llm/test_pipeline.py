@@ -31,7 +31,10 @@ def test_every_stage_takes_effect(spark):
     folder = sample_data("sf0.01")
     found = staged(spark, read_corpus_table(spark, folder, "documents"), folder)
     ids = {name: {row["doc_id"] for row in rows} for name, rows in found.items()}
-    kept = [[row["doc_id"] in ids["quality"] for row in sample_rows("labels") if row["quality"] == good] for good in (0, 1)]
+    kept = [
+        [row["doc_id"] in ids["quality"] for row in sample_rows("labels") if row["quality"] == good]
+        for good in (0, 1)
+    ]
     assert sum(kept[0]) < 0.25 * len(kept[0]) and sum(kept[1]) > 0.98 * len(kept[1])
     assert ids["quality"] > ids["near_dedup"] == ids["secrets"] > ids["mixing"] == ids["packing"]
     texts = [row["text"] for row in found["near_dedup"]]
@@ -51,5 +54,7 @@ def test_odd_rows_pass_through(spark):
 
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
-    read_corpus_table(spark, sample_data("sf0.001"), "labels").write.parquet(f"{tmp_path}/labels.parquet")
+    read_corpus_table(spark, sample_data("sf0.001"), "labels").write.parquet(
+        f"{tmp_path}/labels.parquet"
+    )
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

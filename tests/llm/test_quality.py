@@ -26,7 +26,9 @@ def test_each_language_has_its_own_limit(spark):
     plain = [(id_, prose(id_, 900, 20, "p"), "plain") for id_ in range(60)]
     rich = [(id_, prose(id_, 900, 3000, "r"), "rich") for id_ in range(60, 120)]
     text = prose(200, 900, 3000, "r")
-    tried = [(200, text, "rich"), (201, text, "plain"), (202, text, None), (203, text.upper(), "rich")]
+    tried = [
+        (200, text, "rich"), (201, text, "plain"), (202, text, None), (203, text.upper(), "rich")
+    ]
     tried += [(204, "p0 " * 900, "plain"), (205, prose(205, 900, 20, "p"), "plain")]
     trusted = spark.range(120).toDF("doc_id")
     kept = quality.drop_low_quality(documents(spark, plain + rich + tried), trusted)
@@ -34,7 +36,9 @@ def test_each_language_has_its_own_limit(spark):
 
 
 def test_odd_rows_without_trusted_text(spark):
-    rows = [(None, "no id", None, None), *enumerate(ODD_TEXTS), *[(20, "twice")] * 2, *[(21, " ")] * 2]
+    rows = [
+        (None, "no id", None, None), *enumerate(ODD_TEXTS), *[(20, "twice")] * 2, *[(21, " ")] * 2
+    ]
     docs = with_clashing_columns(documents(spark, [*rows, (22, prose(1, 200_000))]))
     nobody = spark.range(0).toDF("doc_id")
     assert {row["limit"] for row in records(quality.judge_quality(docs, nobody))} == {math.inf}
@@ -44,4 +48,6 @@ def test_odd_rows_without_trusted_text(spark):
 
 
 def test_an_empty_table(spark):
-    assert quality.drop_low_quality(documents(spark, []), spark.range(5).toDF("doc_id")).count() == 0
+    assert quality.drop_low_quality(
+        documents(spark, []), spark.range(5).toDF("doc_id")
+    ).count() == 0

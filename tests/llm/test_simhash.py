@@ -10,7 +10,14 @@ from xxhash import xxh64_intdigest
 from curbflow.llm import queries, simhash
 from curbflow.llm.components import smallest_reachable
 from curbflow.llm.gray_index import GrayIndex
-from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns, words_of
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+    words_of,
+)
 from tests.support import sample_data, tuples
 
 
@@ -37,10 +44,13 @@ def expected_groups(texts: list[str | None]) -> list[tuple]:
 
 
 def clustered_fingerprints() -> list[int]:
-    """A dense cluster, a long chain, and fingerprints that agree on most bits without being close."""
+    """A dense cluster, a long chain, and fingerprints that share many bits without being close."""
     rng = random.Random(1)
     centre, link = rng.getrandbits(64), rng.getrandbits(64)
-    found = {centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 7))) for _ in range(400)}
+    found = {
+        centre ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(0, 7)))
+        for _ in range(400)
+    }
     found |= {link := link ^ sum(1 << bit for bit in rng.sample(range(64), 4)) for _ in range(60)}
     found |= {rng.getrandbits(30) for _ in range(200)} | {0, 2**64 - 1, 2**64 - 2}
     return sorted(found)
@@ -80,7 +90,9 @@ def test_the_index_finds_every_close_pair_of_a_bucket():
 
 def test_gray_rank_orders_codes_one_bit_apart(spark):
     codes = spark.range(256).select(F.shiftleft("id", 56).alias("code"))
-    ordered = [code % 2**64 for (code,) in codes.orderBy(simhash.gray_rank(F.col("code"))).collect()]
+    ordered = [
+        code % 2**64 for (code,) in codes.orderBy(simhash.gray_rank(F.col("code"))).collect()
+    ]
     assert ordered[0] == 0
     assert {(a ^ b).bit_count() for a, b in zip(ordered, ordered[1:])} == {1}
 
@@ -88,7 +100,9 @@ def test_gray_rank_orders_codes_one_bit_apart(spark):
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 3000), prose(2, 3000)
     rows = [(5, text), (3, text.upper()), (3, text.upper()), (9, text + " tail"), (None, text)]
-    docs = with_clashing_columns(documents(spark, [*rows, (7, other, None, None), (8, None), (2, "")]))
+    docs = with_clashing_columns(
+        documents(spark, [*rows, (7, other, None, None), (8, None), (2, "")])
+    )
     kept = simhash.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     assert tuples(kept, "doc_id", "root") == [(2, "extra"), (3, "extra"), (7, "extra")]

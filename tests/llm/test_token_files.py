@@ -18,7 +18,14 @@ from curbflow.llm import queries
 from curbflow.llm.huffman import Code, limited_lengths
 from curbflow.llm.token_files import read_token_files, write_token_files
 from curbflow.llm.tokens import PieceTokenizer, tokenizer_path
-from tests.llm.support import ODD_TEXTS, documents, plain_ids, prose, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plain_ids,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.support import sample_data, tuples
 
 WORDS = queries.STORAGE_TOKENIZER
@@ -86,7 +93,13 @@ def test_the_sample_survives_the_round_trip(spark, tmp_path):
 
 @pytest.mark.parametrize("end_id", [2, 70_000])
 def test_odd_rows_survive_the_round_trip(spark, tmp_path, end_id):
-    rows = [(None, "no id"), *enumerate(ODD_TEXTS, -3), (40, "twice"), (40, "twice"), (2**62, prose(1, 200_000))]
+    rows = [
+        (None, "no id"),
+        *enumerate(ODD_TEXTS, -3),
+        (40, "twice"),
+        (40, "twice"),
+        (2**62, prose(1, 200_000)),
+    ]
     docs, folder = with_clashing_columns(documents(spark, rows)), f"{tmp_path}/odd"
     write_token_files(docs, folder, tokenizer_path(WORDS), end_id, max_code_bits=12, block_ids=7)
     ids = [plain_ids(WORDS, text, end_id) for _, text in rows]

@@ -31,32 +31,51 @@ def pages(spark, rows):
 
 
 def site(host: str, bad: int, good: int, unlabelled: int = 1) -> list[tuple]:
-    return [(f"http://{host}/", outcome) for outcome in [True] * bad + [False] * good + [None] * unlabelled]
+    return [
+        (f"http://{host}/", outcome)
+        for outcome in [True] * bad + [False] * good + [None] * unlabelled
+    ]
 
 
 def test_the_sample_follows_the_rules(spark):
     with without_python(spark):
         found = queries.url_verdicts(spark, sample_data("sf0.01"))
         rulings = tuples(found, "page_id", "host", "path", "rule", "verdict")
-    assert rulings == sorted((row["page_id"], *plain_ruling(row["url"])) for row in sample_rows("pages"))
+    assert rulings == sorted(
+        (row["page_id"], *plain_ruling(row["url"])) for row in sample_rows("pages")
+    )
     assert all(0.1 < rate < 0.5 for (rate,) in tuples(found, "bad_rate"))
 
 
 def test_odd_urls(spark):
     urls = [None, "", "example.com/en/", "://", "http://", "x://com", "x://com/", "x://COM?/en/"]
-    urls += ["HTTP://WWW.Example.COM/en/1", "http://wwww.example.com/en/#x", "http://notexample.com/en/"]
-    urls += ["http://a.net/ES/", "http://a.net:80/es/", "http://É.net/fr/?a://b", "a?b://c.net/es/\nd"]
+    urls += [
+        "HTTP://WWW.Example.COM/en/1", "http://wwww.example.com/en/#x", "http://notexample.com/en/"
+    ]
+    urls += [
+        "http://a.net/ES/", "http://a.net:80/es/", "http://É.net/fr/?a://b", "a?b://c.net/es/\nd"
+    ]
     urls += ["http://a.net/es/" + "x" * 200_000] * 2
-    found = filter_urls(with_clashing_columns(pages(spark, [(url, None) for url in urls])), queries.URL_RULES)
-    assert tuples(found, *found.columns[:5]) == [(at, *plain_ruling(url)) for at, url in enumerate(urls)]
+    found = filter_urls(
+        with_clashing_columns(pages(spark, [(url, None) for url in urls])), queries.URL_RULES
+    )
+    assert tuples(found, *found.columns[:5]) == [
+        (at, *plain_ruling(url)) for at, url in enumerate(urls)
+    ]
 
 
 def test_reputation_is_inherited_until_a_host_has_its_own(spark, small_pieces):
     rows = [row for n in range(8) for row in site(f"h{n}.good{n % 4}.org", n % 3, 40)]
-    rows += site("a.spam.co.uk", 60, 2) + site("b.spam.co.uk", 50, 1) + site("new.spam.co.uk:80", 0, 0)
-    rows += site("shop.co.uk", 1, 50) + site("unlucky.good0.org", 1, 0) + site("hacked.good1.org", 90, 10)
+    rows += site("a.spam.co.uk", 60, 2) + site("b.spam.co.uk", 50, 1) + site(
+        "new.spam.co.uk:80", 0, 0
+    )
+    rows += site("shop.co.uk", 1, 50) + site("unlucky.good0.org", 1, 0) + site(
+        "hacked.good1.org", 90, 10
+    )
     rows += site("spam.com", 80, 0)
-    found = {row["host"]: row for row in records(filter_urls(pages(spark, rows), queries.URL_RULES))}
+    found = {
+        row["host"]: row for row in records(filter_urls(pages(spark, rows), queries.URL_RULES))
+    }
     blocked = {host for host, row in found.items() if row["verdict"] == "block"}
     assert blocked == {"a.spam.co.uk", "b.spam.co.uk", "new.spam.co.uk:80", "hacked.good1.org"}
     assert found["spam.com"]["rule"] == "com/" and found["spam.com"]["bad_rate_bound"] > 0.9
@@ -67,8 +86,12 @@ def test_shrunken_rates_beat_raw_and_pooled_ones(spark):
     truth = rng.beta(20 * (domains := np.repeat(rng.beta(2, 4, 60), 10)), 20 * (1 - domains))
     labelled = rng.integers(1, 30, len(truth))
     bad = rng.binomial(labelled, truth)
-    hosts = [(f"h{at:03}.d{at // 10}.org", int(labelled[at]), int(bad[at])) for at in range(len(truth))]
-    found = tuples(host_reputation(spark.createDataFrame(hosts, "host string, labelled long, bad long")))
+    hosts = [
+        (f"h{at:03}.d{at // 10}.org", int(labelled[at]), int(bad[at])) for at in range(len(truth))
+    ]
+    found = tuples(
+        host_reputation(spark.createDataFrame(hosts, "host string, labelled long, bad long"))
+    )
     rates, bounds = np.array([row[1:] for row in found]).T
     errors = [np.mean((guess - truth) ** 2) for guess in (rates, bad / labelled, truth.mean())]
     assert errors[0] < 0.4 * min(errors[1:])
