@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -126,11 +127,14 @@ def total_or_null(name: str) -> Column:
     return Amount.of(name).sum().number(default=None)
 
 
+# These take a few hundred calls into the JVM to build, and every metric table uses them.
+@cache
 def rounded_total(name: str) -> Column:
     """Aggregate: the sum to two places, null if there are no values."""
     return Amount.of(name).sum().rounded()
 
 
+@cache
 def rounded_mean(name: str) -> Column:
     """Aggregate: the mean to two places, null if there are no values."""
     return Amount.of(name).sum().rounded(F.count(finite(name)))
