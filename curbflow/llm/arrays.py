@@ -34,6 +34,24 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The values in ascending order, each once."""
+    values = np.sort(values)
+    return values[run_starts(values)]
+
+
+def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of some small numbers, from 0 up, with the ascending positions at which it occurs."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    for at in np.split(order, run_starts(numbers[order]))[1:]:
+        yield int(numbers[at[0]]), at
+
+
+def scrambled(ids: np.ndarray) -> np.ndarray:
+    """Fibonacci hashing to 31 bits, so that ids with a common stride still spread evenly."""
+    return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 33).view(np.int64)
+
+
 def position_in(ascending: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The position of each wanted value in a sorted array, or -1."""
     if not len(ascending):

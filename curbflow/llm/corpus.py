@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbflow.session import configure, ship_library
 from curbflow.sources.tables import table_path
@@ -20,6 +22,7 @@ SCHEMAS = {
 }
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -56,8 +59,22 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+@contextmanager
+def prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free a query's shuffle files as it ends, and not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def map_batches(
-    rows: DataFrame, work: Callable[[Batches], Batches], schema: str, keeps_cache: bool = False
+    rows: DataFrame,
+    work: Callable[[Batches], Batches],
+    schema: StructType | str,
+    keeps_cache: bool = False,
 ) -> DataFrame:
     """`mapInArrow`. Workers outlive their tasks, so one that doesn't keep the cache empties it."""
     prepare_workers(rows.sparkSession)

@@ -22,9 +22,11 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import (
+    distinct,
     offsets_of,
     position_in,
     run_starts,
+    scrambled,
     slices,
     squeeze,
     squeeze_sorted,
@@ -40,15 +42,16 @@ from curbflow.session import materialize, release
 COUNTS = "shard int, words array<binary>, keys array<binary>, counts array<binary>"
 _PARCEL = f"{COUNTS}, lane int, docs array<binary>, doc_ids array<binary>"
 _WORD_COUNTS = "word long, n long"
-_SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+LOADS = "shard long, load double"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 TOKENS_PER_TASK = 4_000_000
 _SLICE_BYTES = 4 * 2**20
 _VECTORS_AT_ONCE = 64
-_NULL_ID = -(2**63)
+NULL_ID = -(2**63)
 
-# Only a word with at least this share of all tokens can be a context, which bounds their number.
-_RAREST_CONTEXT = 2**-20
+# A word is common if it has at least this share of all tokens, which bounds their number.
+_COMMON_SHARE = 2**-20
 
 
 class Shard:
@@ -63,10 +66,14 @@ class Shard:
         depth = contexts.depth[self.context]
         self.levels = [np.flatnonzero(depth == level) for level in range(contexts.order)]
 
-    def counts(self, passed_up: np.ndarray) -> np.ndarray:
-        """Each entry's own tokens, plus what the entries of its longer contexts pass up to it."""
+    def counts(self, passed_up: np.ndarray, direct: np.ndarray | None = None) -> np.ndarray:
+        """Each entry's own tokens, or `direct`, plus what its longer contexts pass up to it."""
         from_below = np.bincount(self.parent, passed_up * (self.context > 0), len(self.keys))
-        return self.direct + from_below.astype(np.int64)
+        return (self.direct if direct is None else direct) + from_below.astype(np.int64)
+
+    def word_counts(self) -> np.ndarray:
+        """The tokens of each word, and then 0 for the position -1 of an unknown one."""
+        return np.bincount(self.keys // self.contexts.size, self.direct, len(self.words) + 1)
 
     def totals(self, *values: np.ndarray) -> list[bytes]:
         """The sums of each of the values per context, in the form that `add_up` takes."""
@@ -90,6 +97,15 @@ class Layout:
     distinct_words: int
     tokens_per_task: int
 
+    @property
+    def uniform(self) -> float:
+        """The chance of a word by blind guessing, where all unknown words are one more."""
+        return 1 / (self.distinct_words + 1)
+
+    def base_scores(self, counts: np.ndarray) -> np.ndarray:
+        """The log10 probabilities of words with these counts, by frequency with a half added."""
+        return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct_words + 1)))
+
     def shard_of(self, words: np.ndarray) -> np.ndarray:
         return (words >> (self.reading.word_bits - 30)) * self.shards >> 30
 
@@ -102,8 +118,7 @@ def count_ngrams(
     tokens_per_task: int = TOKENS_PER_TASK,
 ) -> tuple[Layout, DataFrame]:
     """Count every token of every row after its context. The table has one row per shard."""
-    per_slice = map_batches(id_and_text(docs), partial(_word_counts, reading), _WORD_COUNTS)
-    words = materialize(per_slice.groupBy("word").agg(F.sum("n").alias("n")))
+    words = count_words(docs, reading)
     layout = _plan_layout(words, reading, widths, min_shards, tokens_per_task)
     lanes = _lanes(words, layout, lambda batches: batches)
     release(words)
@@ -111,11 +126,11 @@ def count_ngrams(
 
     def merge(parcels: Batches) -> Batches:
         yield pa.RecordBatch.from_pylist(
-            [_merged(layout.contexts, rows_of(parcels))], _arrow(COUNTS)
+            [_merged(layout.contexts, rows_of(parcels))], arrow_schema(COUNTS)
         )
 
     # Lanes split a shard by context, so what they hand on has no n-gram twice.
-    by_lane = materialize(_task_per_lane(parcels, lanes).applyInArrow(merge, COUNTS))
+    by_lane = materialize(task_per_lane(parcels, lanes.sum()).applyInArrow(merge, COUNTS))
     if lanes.max() == 1:
         return layout, by_lane
     is_split = long_array(lanes)[F.col("shard")] > 1
@@ -152,19 +167,16 @@ def score(docs: DataFrame, layout: Layout, table: DataFrame, weights: Weights) -
     """
     lanes = _lanes(id_and_text(docs), layout, partial(_word_counts, layout.reading))
     parcels = map_batches(id_and_text(docs), partial(_parcels, layout, lanes, True), _PARCEL)
-    first, shard = long_array(offsets_of(lanes)).cast("array<int>"), F.col("shard")
-    copies = table.withColumn("lane", F.explode(F.sequence(first[shard], first[shard + 1] - 1)))
+    copies = copy_per_lane(table, lanes)
 
     def score_lane(parcels: pa.Table, model: pa.Table) -> pa.Table:
         (row,) = model.to_pylist() or [_merged(layout.contexts, [])]
         shard = Shard(row, layout.contexts)
         scored = _scored(layout, shard, *weights(shard, row), rows_of(parcels.to_batches()))
-        return pa.Table.from_batches(scored, _arrow(_SCORES))
+        return pa.Table.from_batches(scored, arrow_schema(SCORES))
 
-    joined = _task_per_lane(parcels, lanes).cogroup(_task_per_lane(copies, lanes))
-    parts = joined.applyInArrow(score_lane, _SCORES)
-    doc_id = F.nullif(F.col("doc_id"), F.lit(_NULL_ID)).alias("doc_id")
-    return parts.groupBy(doc_id).agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+    joined = task_per_lane(parcels, lanes.sum()).cogroup(task_per_lane(copies, lanes.sum()))
+    return per_document(joined.applyInArrow(score_lane, SCORES))
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -174,21 +186,95 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(at, 1).to_pylist()[0]
 
 
+def count_words(docs: DataFrame, reading: Reading) -> DataFrame:
+    """A stored table of each `word`, as a hash, and its count `n`."""
+    per_slice = map_batches(id_and_text(docs), partial(_word_counts, reading), _WORD_COUNTS)
+    return materialize(per_slice.groupBy("word").agg(F.sum("n").alias("n")))
+
+
+def common_words(words: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
+    """The numbers of tokens and of words, then the common words and their counts, descending."""
+    tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    common = words.where(F.col("n") >= tokens * _COMMON_SHARE).toArrow()
+    ranked = common.sort_by([("n", "descending"), ("word", "ascending")])
+    return tokens, n_words, ranked["word"].to_numpy(), ranked["n"].to_numpy()
+
+
+def task_per_lane(rows: DataFrame, lanes: int) -> GroupedData:
+    """Lanes are about equal in size, and hashing would put several into one task."""
+    return rows.repartitionById(int(lanes), "lane").groupBy("lane")
+
+
+def copy_per_lane(table: DataFrame, lanes: np.ndarray) -> DataFrame:
+    """Each row once for every `lane` of its `shard`."""
+    first, shard = long_array(offsets_of(lanes)).cast("array<int>"), F.col("shard")
+    return table.withColumn("lane", F.explode(F.sequence(first[shard], first[shard + 1] - 1)))
+
+
+def lanes_for(loads: DataFrame, shards: int, per_lane: int) -> np.ndarray:
+    """How many lanes each `shard` needs for the sum of its `load`s."""
+    lanes = np.ones(shards, np.int64)
+    for shard, load in loads.groupBy("shard").sum("load").collect():
+        lanes[shard] = -(-load // per_lane)
+    return lanes
+
+
+def per_document(parts: DataFrame) -> DataFrame:
+    """Add up the shards' parts of each document's scores."""
+    doc_id = F.nullif(F.col("doc_id"), F.lit(NULL_ID)).alias("doc_id")
+    return parts.groupBy(doc_id).agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+
+
+def with_parents(keys: np.ndarray, contexts: Contexts) -> np.ndarray:
+    """The distinct keys, and those of their words after all shorter forms of their contexts."""
+    keys = distinct(keys)
+    for _ in contexts.widths:
+        keys = distinct(np.append(keys, _parent_keys(keys, contexts)))
+    return keys
+
+
+def interpolated(shard: Shard, own: np.ndarray, backoff: np.ndarray, uniform: float) -> np.ndarray:
+    """Turn `own`, in place, into each entry's whole probability. See `Weights`."""
+    for at in shard.levels:
+        lower = own[:, shard.parent[at]] if at is not shard.levels[0] else uniform
+        own[:, at] += backoff[:, shard.context[at]] * lower
+    return own
+
+
+def backed_off(
+    shard: Shard,
+    chances: np.ndarray,
+    backoff: np.ndarray,
+    uniform: float,
+    word: np.ndarray,
+    context: np.ndarray,
+    left: np.ndarray,
+) -> np.ndarray:
+    """For n-grams that the shard lacks: `left` times their probability, averaged over samples.
+
+    Each gets what its contexts leave over, down to one that has seen the word.
+    """
+    contexts, at, means = shard.contexts, np.arange(len(word)), np.empty(len(word))
+    while len(at):
+        left = left * backoff[:, context]
+        is_root, context = context == 0, contexts.parent[context]
+        entry = position_in(shard.keys, word[at] * contexts.size + context)
+        found = entry >= 0
+        means[at[found]] = (left[:, found] * chances[:, entry[found]]).mean(axis=0)
+        means[at[is_root]] = left[:, is_root].mean(axis=0) * uniform
+        going = ~(found | is_root)
+        at, context, left = at[going], context[going], left[:, going]
+    return means
+
+
 def _plan_layout(
     words: DataFrame, reading: Reading, widths: tuple[int, ...], min_shards: int, per_task: int
 ) -> Layout:
-    tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") >= tokens * _RAREST_CONTEXT).toArrow()
-    ranked = common.sort_by([("n", "descending"), ("word", "ascending")])["word"].to_numpy()
+    tokens, n_words, ranked, _ = common_words(words)
     frequent = ranked[: max(widths, default=0)]
     contexts = Contexts(frequent, tuple(min(width, len(frequent)) for width in widths))
     shards = max(min_shards, -(-tokens // per_task))
-    return Layout(reading, contexts, shards, tokens, distinct, per_task)
-
-
-def _task_per_lane(rows: DataFrame, lanes: np.ndarray) -> GroupedData:
-    """Lanes are about equal in size, and hashing would put several into one task."""
-    return rows.repartitionById(int(lanes.sum()), "lane").groupBy("lane")
+    return Layout(reading, contexts, shards, tokens, n_words, per_task)
 
 
 def _lanes(
@@ -203,11 +289,7 @@ def _lanes(
             load += np.bincount(shard, counted["n"].to_numpy(), layout.shards)
         yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
 
-    per_task = map_batches(rows, loads, "shard long, load double")
-    lanes = np.ones(layout.shards, np.int64)
-    for shard, load in per_task.groupBy("shard").sum("load").collect():
-        lanes[shard] = -(-load // layout.tokens_per_task)
-    return lanes
+    return lanes_for(map_batches(rows, loads, LOADS), layout.shards, layout.tokens_per_task)
 
 
 def _word_counts(reading: Reading, batches: Batches) -> Batches:
@@ -222,7 +304,7 @@ def _parcels(layout: Layout, lanes: np.ndarray, by_document: bool, batches: Batc
     size = layout.contexts.size
     for batch in slices(batches, "text", _SLICE_BYTES):
         tokens = layout.reading.tokens(batch["text"])
-        ids = batch["doc_id"].fill_null(_NULL_ID).to_numpy() * by_document
+        ids = batch["doc_id"].fill_null(NULL_ID).to_numpy() * by_document
         doc_ids, doc_of_text = np.unique(ids, return_inverse=True)
         keys = tokens.index * size + layout.contexts.of(tokens)
         keys = keys * len(doc_ids) + np.repeat(doc_of_text, tokens.per_text)
@@ -230,7 +312,7 @@ def _parcels(layout: Layout, lanes: np.ndarray, by_document: bool, batches: Batc
         keys, doc = np.divmod(keys, len(doc_ids))
         word, context = np.divmod(keys, size)
         shard = layout.shard_of(tokens.vocabulary)[word]
-        lane = (_scrambled(doc_ids)[doc] if by_document else context) % lanes[shard]
+        lane = (scrambled(doc_ids)[doc] if by_document else context) % lanes[shard]
         lane += offsets_of(lanes)[shard]
         order = np.argsort(lane.astype(np.min_scalar_type(lanes.sum())), kind="stable")
         rows = []
@@ -248,12 +330,7 @@ def _parcels(layout: Layout, lanes: np.ndarray, by_document: bool, batches: Batc
                     "doc_ids": squeeze_sorted(doc_ids[np.flatnonzero(has_doc)]),
                 }
             )
-        yield pa.RecordBatch.from_pylist(rows, _arrow(_PARCEL))
-
-
-def _scrambled(ids: np.ndarray) -> np.ndarray:
-    """Fibonacci hashing, so that ids with a common stride still spread over all lanes."""
-    return (ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> 33).view(np.int64)
+        yield pa.RecordBatch.from_pylist(rows, arrow_schema(_PARCEL))
 
 
 def _merged(contexts: Contexts, parcels: Iterable[dict]) -> dict:
@@ -269,7 +346,7 @@ def _merged(contexts: Contexts, parcels: Iterable[dict]) -> dict:
     words, keys, counts = _added(parts, contexts.size)
     shorter = keys
     for _ in contexts.widths:
-        shorter = _distinct(_parent_keys(shorter, contexts))
+        shorter = distinct(_parent_keys(shorter, contexts))
         keys, counts = _summed([keys, shorter], [counts, np.zeros_like(shorter)])
     return {
         "shard": shard,
@@ -280,7 +357,7 @@ def _merged(contexts: Contexts, parcels: Iterable[dict]) -> dict:
 
 
 def _added(parts: list[tuple], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = _distinct(np.concatenate([own_words for own_words, _, _ in parts]))
+    words = distinct(np.concatenate([own_words for own_words, _, _ in parts]))
     keys = [np.searchsorted(words, own)[key // size] * size + key % size for own, key, _ in parts]
     return words, *_summed(keys, [counts for _, _, counts in parts])
 
@@ -292,11 +369,6 @@ def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarra
     return keys[order[firsts]], np.add.reduceat(np.concatenate(counts)[order], firsts)
 
 
-def _distinct(values: np.ndarray) -> np.ndarray:
-    values = np.sort(values)
-    return values[run_starts(values)]
-
-
 def _parent_keys(keys: np.ndarray, contexts: Contexts) -> np.ndarray:
     context = keys % contexts.size
     return keys - context + contexts.parent[context]
@@ -305,13 +377,10 @@ def _parent_keys(keys: np.ndarray, contexts: Contexts) -> np.ndarray:
 def _scored(
     layout: Layout, shard: Shard, own: np.ndarray, backoff: np.ndarray, parcels: Iterable[dict]
 ) -> Batches:
-    contexts, uniform = layout.contexts, 1 / (layout.distinct_words + 1)
-    seen = np.bincount(shard.keys // contexts.size, shard.direct, len(shard.words) + 1)
-    base = np.log10((seen + 0.5) / (layout.tokens + 0.5 * (layout.distinct_words + 1)))
-    for at in shard.levels:
-        lower = own[:, shard.parent[at]] if at is not shard.levels[0] else uniform
-        own[:, at] += backoff[:, shard.context[at]] * lower
-    chances, known = own, np.append(np.log10(own.mean(axis=0)), 0)
+    contexts, uniform = layout.contexts, layout.uniform
+    base = layout.base_scores(shard.word_counts())
+    chances = interpolated(shard, own, backoff, uniform)
+    known = np.append(np.log10(chances.mean(axis=0)), 0)
 
     for row in parcels:
         word, context = np.divmod(unsqueeze_sorted(row["keys"]), contexts.size)
@@ -319,25 +388,17 @@ def _scored(
         entry = position_in(shard.keys, word * contexts.size + context)
         logs = known[entry]
 
-        # Any other n-gram gets what its contexts leave over, down to one that has seen the word.
         at = np.flatnonzero(entry < 0)
-        context, left = context[at], np.ones((len(chances), len(at)))
-        while len(at):
-            left *= backoff[:, context]
-            is_root, context = context == 0, contexts.parent[context]
-            entry = position_in(shard.keys, word[at] * contexts.size + context)
-            found = entry >= 0
-            logs[at[found]] = np.log10((left[:, found] * chances[:, entry[found]]).mean(axis=0))
-            logs[at[is_root]] = np.log10(left[:, is_root].mean(axis=0) * uniform)
-            going = ~(found | is_root)
-            at, context, left = at[going], context[going], left[:, going]
+        whole = np.ones((len(chances), len(at)))
+        rest = backed_off(shard, chances, backoff, uniform, word[at], context[at], whole)
+        logs[at] = np.log10(rest)
 
         doc, counts = unsqueeze(row["docs"]), unsqueeze(row["counts"])
         sums = [np.bincount(doc, counts * value) for value in (1, word >= 0, base[word], logs)]
-        yield pa.record_batch([unsqueeze_sorted(row["doc_ids"]), *sums], _arrow(_SCORES))
+        yield pa.record_batch([unsqueeze_sorted(row["doc_ids"]), *sums], arrow_schema(SCORES))
 
 
-def _arrow(schema: str) -> pa.Schema:
+def arrow_schema(schema: str) -> pa.Schema:
     types = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
     fields = (field.split() for field in schema.split(", "))
     return pa.schema((name, types.get(kind, pa.list_(pa.binary()))) for name, kind in fields)

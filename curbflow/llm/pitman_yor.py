@@ -1,12 +1,15 @@
-"""A hierarchical Pitman-Yor language model (Teh, 2006), trained by distributed Gibbs sampling.
+"""A hierarchical Pitman-Yor trigram model (Teh, 2006), trained by distributed Gibbs sampling.
 
 Each context is a Chinese restaurant whose customers are the tokens that follow it and whose dishes
 are words. Every table sends one customer to the parent restaurant, which all contexts that differ
-only in their oldest word share. The root draws from the uniform distribution.
+only in their oldest word share. The root draws from the uniform distribution. Every word and every
+pair of words in the corpus has its restaurant, so the model grows with the corpus.
 
-A shard has all tables of its words throughout the hierarchy, so one pass over the shards redraws
-the whole seating without a shuffle. The restaurants' totals are added up after each sweep and held
-fixed during the next, as in distributed samplers for topic models (Newman et al., 2009).
+The sampler alternates between the two parts that `trigrams` describes. The branches sweep with the
+trunk's probabilities held fixed, and send it orders: their tables per dish. The trunk is seated
+anew with its totals held fixed, as in distributed samplers for topic models (Newman et al., 2009),
+and replies with the probabilities of the dishes that were ordered. Seeds depend on the shard alone,
+so a task that is run again draws the same.
 """
 
 from __future__ import annotations
@@ -16,133 +19,325 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-
-from curbflow.llm import ngrams
-from curbflow.llm.arrays import squeeze, unsqueeze
-from curbflow.llm.contexts import Reading
-from curbflow.llm.corpus import Batches, map_batches
-from curbflow.llm.ngrams import Layout, Shard
-from curbflow.llm.seating import draw_tables
-from curbflow.session import materialize, release
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-_SEATED = f"{ngrams.COUNTS}, seatings array<array<binary>>, totals array<binary>"
+from curbflow.llm import ngrams, trigrams
+from curbflow.llm.arrays import (
+    distinct,
+    groups_of,
+    offsets_of,
+    position_in,
+    squeeze,
+    squeeze_sorted,
+    unsqueeze,
+    unsqueeze_sorted,
+)
+from curbflow.llm.corpus import Batches, map_batches, prompt_shuffle_cleanup
+from curbflow.llm.expressions import long_array
+from curbflow.llm.ngrams import Shard, rows_of
+from curbflow.llm.restaurants import Branches, Predictor, Prior, Seating, Trunk
+from curbflow.llm.trigrams import ARRAYS, Plan, Trie
+from curbflow.session import materialize, release
 
+_ARRAY = pa.list_(pa.binary())
+_ORDER = pa.struct({"lane": pa.int32(), "sender": pa.int32(), "dishes": ARRAYS})
+_BRANCHES = pa.schema(
+    {"shard": pa.int32(), "trie": ARRAYS, "seatings": ARRAYS, "orders": pa.list_(_ORDER)}
+)
+_TRUNK = pa.schema(
+    {
+        "shard": pa.int32(),
+        **dict.fromkeys(["words", "keys", "counts", "totals"], _ARRAY),
+        "seatings": ARRAYS,
+        "senders": pa.list_(pa.int32()),
+        "ordered": ARRAYS,
+    }
+)
+_REPLY = pa.schema({"shard": pa.int32(), "sender": pa.int32(), "values": pa.binary()})
+_SCORES = ngrams.arrow_schema(ngrams.SCORES)
+_UNSETTLED = {"shard": pa.int32(), "code": pa.int64(), "context": pa.int64()}
+_PARTS = pa.unify_schemas([_SCORES, pa.schema(_UNSETTLED | {"left": pa.list_(pa.float64())})])
 
-@dataclass(frozen=True)
-class Prior:
-    """A discount (between 0 and 1) and a positive strength per context length, from 0 up."""
-
-    discounts: tuple[float, ...] = (0.7, 0.85, 0.9)
-    strengths: tuple[float, ...] = (10.0, 30.0, 30.0)
+_TRUNK_SWEEPS = 2
 
 
 @dataclass(frozen=True)
 class PitmanYor:
-    """`table` has the sampled seatings, and `totals` their customers and tables per context."""
+    """Two tables of sampled seatings, and per sample the trunk's customers and tables."""
 
-    layout: Layout
+    layout: Plan
     prior: Prior
-    table: DataFrame
+    branches: DataFrame
+    trunk: DataFrame
     totals: np.ndarray
 
     @classmethod
     def train(
         cls,
         docs: DataFrame,
-        widths: tuple[int, ...] = (65_536, 512),
         prior: Prior = Prior(),
         burn_in: int = 3,
         samples: int = 3,
         seed: int = 1,
         min_shards: int = 32,
-        tokens_per_task: int = ngrams.TOKENS_PER_TASK,
+        tokens_per_task: int = trigrams.TOKENS_PER_TASK,
     ) -> PitmanYor:
-        """Learn from every token of all rows, with A-Z lower-cased, and keep the last `samples`.
+        """Learn from every token of all rows, with A-Z lower-cased and null as the empty text.
 
-        `widths` gives the order and the contexts, as `Contexts` explains. Without any rows, every
-        text has the probability 1.
+        After `burn_in` sweeps, the seatings of `samples` more are kept. With no samples, the last
+        seating is kept. Without any rows, every text has the probability 1.
         """
-        if min(len(prior.discounts), len(prior.strengths)) <= len(widths) or samples < 1:
-            raise ValueError("The prior must cover every context length, and one sample is needed.")
-        layout, table = ngrams.count_ngrams(docs, Reading(), widths, min_shards, tokens_per_task)
-        totals = []
-        for sweep in range(1 + burn_in + samples):
-            kept = max(sweep - burn_in, 1)
-            work = partial(_sweep, layout, prior, totals[-1:], kept, (seed, sweep))
-            previous, table = table, materialize(map_batches(table, work, _SEATED))
-            release(previous)
-            totals = [*totals, ngrams.add_up(table, layout, 2)][-kept:]
-        return cls(layout, prior, table, np.array(totals))
+        if {len(prior.discounts), len(prior.strengths)} != {3} or min(burn_in, samples) < 0:
+            raise ValueError("The prior must cover three context lengths, and no count be negative.")
+        with prompt_shuffle_cleanup(docs.sparkSession):
+            plan = Plan.of(docs, min_shards, tokens_per_task)
+            parcels = ngrams.task_per_lane(trigrams.training_parcels(docs, plan), plan.shards)
+
+            def seat(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+                shard = Branches(Trie.total(rows_of(batches)), plan.contexts, prior)
+                row = _branches_row(plan, key[0].as_py(), shard, [shard.first_seating()])
+                yield pa.RecordBatch.from_pylist([row], _BRANCHES)
+
+            seated = parcels.applyInArrow(seat, from_arrow_schema(_BRANCHES))
+            model = cls._with_trunk(plan, prior, materialize(seated), 1, None, (seed, 0))
+            for phase, (sweeps, kept) in enumerate([(burn_in, 1), (samples, samples)], 1):
+                if sweeps:
+                    model = model._swept(sweeps, kept, (seed, phase))
+        return model
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """What `ngrams.score` gives per `doc_id`, and the `perplexity`. A null text is empty."""
-        weights = partial(_weights, self.prior, self.totals)
-        scores = ngrams.score(docs, self.layout, self.table.drop("totals"), weights)
+        """Per `doc_id`: `n_tokens`, `n_known` to the model, `base_score`, `score` and `perplexity`.
+
+        `score` is the text's log10 probability, with each token's averaged over the samples.
+        `base_score` is that of word frequencies with half a count added. All unknown words together
+        count as one more word. A null text is empty, and rows that share an id, null included, are
+        scored as one document.
+        """
+        plan, prior, totals = self.layout, self.prior, self.totals
+
+        def on_branches(parcels: pa.Table, model: pa.Table) -> pa.Table:
+            parts = _branch_scores(plan, prior, len(totals), parcels, model)
+            return pa.Table.from_batches(parts, _PARTS)
+
+        def on_trunk(unsettled: pa.Table, model: pa.Table) -> pa.Table:
+            return _trunk_scores(plan, prior, totals, unsettled, model)
+
+        with prompt_shuffle_cleanup(docs.sparkSession):
+            parcels, lanes = trigrams.scoring_parcels(docs, plan)
+            model = self.branches.drop("orders").unionByName(self._replies(), True)
+            joined = ngrams.task_per_lane(parcels, lanes.sum()).cogroup(_in_lanes(model, lanes))
+            parts = materialize(joined.applyInArrow(on_branches, from_arrow_schema(_PARTS)), "zstd")
+
+        unsettled = parts.where(F.col("shard").isNotNull())
+        loads = unsettled.withColumn("load", F.lit(1))
+        lanes = ngrams.lanes_for(loads, plan.trunk_shards, plan.tokens_per_task)
+        first, count = (long_array(x)[F.col("shard")] for x in (offsets_of(lanes), lanes))
+        lane = (first + F.pmod(F.xxhash64("doc_id", "code"), count)).cast("int")
+        joined = ngrams.task_per_lane(unsettled.withColumn("lane", lane), lanes.sum()).cogroup(
+            _in_lanes(self.trunk.drop("totals", "senders", "ordered"), lanes)
+        )
+        settled = parts.where(F.col("shard").isNull()).select(_SCORES.names)
+        scores = ngrams.per_document(settled.union(joined.applyInArrow(on_trunk, ngrams.SCORES)))
         return scores.withColumn("perplexity", 10 ** (-scores["score"] / scores["n_tokens"]))
 
+    @classmethod
+    def _with_trunk(
+        cls,
+        plan: Plan,
+        prior: Prior,
+        branches: DataFrame,
+        samples: int,
+        last_totals: np.ndarray | None,
+        seed: tuple[int, ...],
+    ) -> PitmanYor:
+        def seat(orders: pa.Table) -> pa.Table:
+            row = _trunk_row(plan, prior, last_totals, seed, orders)
+            return pa.Table.from_pylist([row], _TRUNK)
+
+        orders = ngrams.task_per_lane(branches.select(F.inline("orders")), plan.trunk_shards)
+        trunk = materialize(orders.applyInArrow(seat, from_arrow_schema(_TRUNK)))
+        totals = ngrams.add_up(trunk, plan, 2 * samples).reshape(samples, 2, -1)
+        return cls(plan, prior, branches, trunk, totals)
+
+    def _swept(self, sweeps: int, kept: int, seed: tuple[int, ...]) -> PitmanYor:
+        """The model so many sweeps later. This one's tables are released."""
+        plan, prior, samples = self.layout, self.prior, len(self.totals)
+
+        def sweep(model: pa.Table) -> pa.Table:
+            row, shard, told = _shard_of(plan, prior, samples, model)
+            rng = np.random.default_rng([*seed, 0, row["shard"]])
+            seatings = [shard.seating(row["seatings"][-1])]
+            for _ in range(sweeps):
+                seatings = [*seatings, shard.sweep(seatings[-1], told[-2], rng)][-kept:]
+            row = _branches_row(plan, row["shard"], shard, seatings, row["trie"])
+            return pa.Table.from_pylist([row], _BRANCHES)
+
+        model = self.branches.drop("orders").unionByName(self._replies(), True)
+        shards = ngrams.task_per_lane(model.withColumn("lane", F.col("shard")), plan.shards)
+        branches = materialize(shards.applyInArrow(sweep, from_arrow_schema(_BRANCHES)))
+        release(self.branches, self.trunk)
+        return self._with_trunk(plan, prior, branches, kept, self.totals[-1], seed)
 
-def reseat(
-    shard: Shard,
-    tables: np.ndarray,
-    totals: np.ndarray,
-    prior: Prior,
-    uniform: float,
-    rng: np.random.Generator,
-) -> np.ndarray:
-    """One sweep. Each parent's word probabilities are drawn from the top down, which makes its
-    children independent of each other, and then all tables are drawn from the bottom up."""
-    all_customers, all_tables = totals[:, shard.context]
-    customers, base = shard.counts(tables), np.full(len(tables), uniform)
-    drawn, tables = np.empty(len(tables)), tables.copy()
-    levels = list(zip(shard.levels, prior.discounts, prior.strengths))
-    for (at, discount, strength), below in zip(levels, shard.levels[1:]):
-        served = rng.standard_gamma(customers[at] - discount * tables[at])
-        opened = (strength + discount * all_tables[at]) * base[at]
-        drawn[at] = (served + opened) / (strength + all_customers[at])
-        base[below] = drawn[shard.parent[below]]
-    for at, discount, strength in reversed(levels):
-        opening = strength + discount * (all_tables[at] - tables[at])
-        redrawn = draw_tables(customers[at], opening, base[at], discount, rng)
-        np.add.at(customers, shard.parent[at], redrawn - tables[at])
-        tables[at] = redrawn
-    return tables
-
-
-def _first_seating(shard: Shard, prior: Prior) -> np.ndarray:
-    """Start near the posterior: tables grow as the customers to the power of the discount."""
-    tables = np.ones(len(shard.keys), np.int64)
-    for at, discount in reversed(list(zip(shard.levels, prior.discounts))):
-        tables[at] = shard.counts(tables)[at] ** discount
-    return tables
-
-
-def _sweep(
-    layout: Layout, prior: Prior, last: list[np.ndarray], kept: int, seed: tuple, batches: Batches
+    def _replies(self) -> DataFrame:
+        work = partial(_reply_batches, self.layout, self.prior, self.totals)
+        return map_batches(self.trunk.drop("totals"), work, from_arrow_schema(_REPLY))
+
+
+def _in_lanes(table: DataFrame, lanes: np.ndarray) -> GroupedData:
+    return ngrams.task_per_lane(ngrams.copy_per_lane(table, lanes), lanes.sum())
+
+
+def _branches_row(
+    plan: Plan, number: int, shard: Branches, seatings: list[Seating], packed: list | None = None
+) -> dict:
+    """An order has the words and contexts of its dishes, their tokens, and tables per sample."""
+    word, context = np.divmod(shard.dishes, plan.contexts.size)
+    codes, tables = shard.trie.words[word], [shard.branches.passed_up(own) for own, _ in seatings]
+    columns = [context, shard.tokens_per_dish(), *tables]
+    orders = [
+        {
+            "lane": lane,
+            "sender": number,
+            "dishes": [squeeze_sorted(codes[at]), *(squeeze(column[at]) for column in columns)],
+        }
+        for lane, at in groups_of(plan.trunk_shard_of(codes))
+    ]
+    return {
+        "shard": number,
+        "trie": packed or shard.trie.packed(),
+        "seatings": [squeeze(np.concatenate(seating)) for seating in seatings],
+        "orders": orders,
+    }
+
+
+def _trunk_row(
+    plan: Plan, prior: Prior, last_totals: np.ndarray | None, seed: tuple, orders: pa.Table
+) -> dict:
+    rows = orders.sort_by("sender").to_pylist()
+    codes = [unsqueeze_sorted(row["dishes"][0]) for row in rows]
+    words = distinct(np.concatenate(codes))
+    ordered = [
+        np.searchsorted(words, own) * plan.contexts.size + unsqueeze(row["dishes"][1])
+        for own, row in zip(codes, rows)
+    ]
+    keys = ngrams.with_parents(np.concatenate(ordered), plan.contexts)
+    ordered = [np.searchsorted(keys, own) for own in ordered]
+    dish = np.concatenate(ordered)
+    tokens, *arrivals = (
+        np.bincount(dish, np.concatenate([*map(unsqueeze, column)]), len(keys)).astype(np.int64)
+        for column in zip(*(row["dishes"][2:] for row in rows))
+    )
+    stored = {"words": squeeze_sorted(words), "keys": squeeze_sorted(keys), "counts": squeeze(tokens)}
+    trunk, number = Trunk(Shard(stored, plan.contexts), prior, plan.uniform), rows[0]["lane"]
+    rng, seatings = np.random.default_rng([*seed, 1, number]), []
+    for arriving in arrivals:
+        tables = trunk.first_seating(arriving)
+        for _ in range(0 if last_totals is None else _TRUNK_SWEEPS):
+            tables = trunk.sweep(arriving, tables, last_totals, rng)
+        seatings.append((trunk.shard.counts(tables, arriving), tables))
+    return stored | {
+        "shard": number,
+        "totals": trunk.shard.totals(*(values for seating in seatings for values in seating)),
+        "seatings": [squeeze(np.concatenate(seating)) for seating in seatings],
+        "senders": [row["sender"] for row in rows],
+        "ordered": [*map(squeeze_sorted, ordered)],
+    }
+
+
+def _reply_batches(plan: Plan, prior: Prior, totals: np.ndarray, batches: Batches) -> Batches:
+    """For each dish of an order: its probability per sample, and then the count of its word."""
+    for row in rows_of(batches):
+        shard = Shard(row, plan.contexts)
+        chances, _ = Trunk(shard, prior, plan.uniform).chances(row["seatings"], totals)
+        values = np.vstack([chances, shard.word_counts()[shard.keys // plan.contexts.size]]).T
+        replies = [
+            zstandard.compress(values[unsqueeze_sorted(dishes)].tobytes(), 1)
+            for dishes in row["ordered"]
+        ]
+        yield pa.record_batch([row["senders"], [row["shard"]] * len(replies), replies], _REPLY)
+
+
+def _shard_of(
+    plan: Plan, prior: Prior, samples: int, model: pa.Table
+) -> tuple[dict, Branches, np.ndarray]:
+    """From a shard's row and its replies: the row, its restaurants, and the replies' values."""
+    # The row itself has no sender, and comes last.
+    *replies, row = model.sort_by("sender").to_pylist() or [
+        {"trie": Trie.empty().packed(), "seatings": []}
+    ]
+    shard = Branches(Trie.unpacked(row["trie"]), plan.contexts, prior)
+    values = np.frombuffer(b"".join(zstandard.decompress(reply["values"]) for reply in replies))
+    senders = plan.trunk_shard_of(shard.trie.words[shard.dishes // plan.contexts.size])
+    told = np.empty((samples + 1, len(senders)))
+    told[:, np.argsort(senders, kind="stable")] = values.reshape(-1, samples + 1).T
+    return row, shard, told
+
+
+def _branch_scores(
+    plan: Plan, prior: Prior, samples: int, parcels: pa.Table, model: pa.Table
 ) -> Batches:
-    for row in ngrams.rows_of(batches):
-        shard = Shard(row, layout.contexts)
-        if last:
-            # Seeded by sweep and shard, so a task that is run again draws the same.
-            rng = np.random.default_rng([*seed, row["shard"]])
-            uniform = 1 / (layout.distinct_words + 1)
-            tables = reseat(shard, unsqueeze(row["seatings"][-1]), last[0], prior, uniform, rng)
-        else:
-            tables = _first_seating(shard, prior)
-        row["seatings"] = [*row.get("seatings", []), squeeze(tables)][-kept:]
-        row["totals"] = shard.totals(shard.counts(tables), tables)
-        batch = pa.RecordBatch.from_pylist([row])
-        yield batch.set_column(0, "shard", batch["shard"].cast(pa.int32()))
-
-
-def _weights(
-    prior: Prior, totals: np.ndarray, shard: Shard, row: dict
-) -> tuple[np.ndarray, np.ndarray]:
-    depth = shard.contexts.depth
-    discount, strength = np.array(prior.discounts)[depth], np.array(prior.strengths)[depth]
-    weight = strength + totals[:, 0]
-    own = np.empty((len(totals), len(shard.keys)))
-    for sample, tables in enumerate(map(unsqueeze, row.get("seatings", []))):
-        served = shard.counts(tables) - discount[shard.context] * tables
-        own[sample] = served / weight[sample, shard.context]
-    return own, (strength + discount * totals[:, 1]) / weight
+    """Per parcel a row for each document, and one for each trigram that the trunk must settle."""
+    row, shard, told = _shard_of(plan, prior, samples, model)
+    predictor = Predictor(shard, row["seatings"], told[:-1], told[-1])
+    del row, shard
+    for parcel in rows_of(parcels.to_batches()):
+        asked = Trie.unpacked(parcel["trie"])
+        doc, doc_ids = unsqueeze(parcel["docs"][0]), unsqueeze_sorted(parcel["docs"][1])
+        chance, seen, at, codes, contexts, left = predictor.predict(asked)
+        counts = asked.counts.copy()
+        counts[at], chance[at] = 0, 1
+        yield _parts(_summed(plan, doc_ids, doc, counts, seen, chance))
+        yield _parts(
+            {
+                "doc_id": doc_ids[doc[at]],
+                "n_tokens": asked.counts[at],
+                "shard": plan.trunk_shard_of(codes).astype(np.int32),
+                "code": codes,
+                "context": contexts,
+                "left": pa.ListArray.from_arrays(np.arange(len(at) + 1) * samples, left.T.ravel()),
+            }
+        )
+
+
+def _trunk_scores(
+    plan: Plan, prior: Prior, totals: np.ndarray, unsettled: pa.Table, model: pa.Table
+) -> pa.Table:
+    nothing = dict.fromkeys(["words", "keys", "counts"], squeeze(np.zeros(0)))
+    (row,) = model.to_pylist() or [nothing | {"seatings": []}]
+    shard = Shard(row, plan.contexts)
+    chances, backoff = Trunk(shard, prior, plan.uniform).chances(row["seatings"], totals)
+    word = position_in(shard.words, unsettled["code"].to_numpy())
+    context, counts = unsettled["context"].to_numpy(), unsettled["n_tokens"].to_numpy()
+    left = unsettled["left"].combine_chunks().flatten().to_numpy().reshape(-1, len(totals)).T
+    entry = position_in(shard.keys, word * plan.contexts.size + context)
+    known, at = np.flatnonzero(entry >= 0), np.flatnonzero(entry < 0)
+    chance = np.empty(len(word))
+    chance[known] = (left[:, known] * chances[:, entry[known]]).mean(axis=0)
+    chance[at] = ngrams.backed_off(
+        shard, chances, backoff, plan.uniform, word[at], context[at], left[:, at]
+    )
+    doc_ids, doc = np.unique(unsettled["doc_id"].to_numpy(), return_inverse=True)
+    return pa.table(_summed(plan, doc_ids, doc, counts, shard.word_counts()[word], chance), _SCORES)
+
+
+def _summed(
+    plan: Plan,
+    doc_ids: np.ndarray,
+    doc: np.ndarray,
+    counts: np.ndarray,
+    seen: np.ndarray,
+    chance: np.ndarray,
+) -> dict[str, np.ndarray]:
+    values = (1, seen > 0, plan.base_scores(seen), np.log10(chance))
+    n_tokens, n_known, *scores = (np.bincount(doc, counts * value) for value in values)
+    sums = [n_tokens.astype(np.int64), n_known.astype(np.int64), *scores]
+    return dict(zip(_SCORES.names, [doc_ids, *sums]))
+
+
+def _parts(columns: dict) -> pa.RecordBatch:
+    """A batch in which the columns that aren't given are null."""
+    rows = len(columns["doc_id"])
+    return pa.record_batch({f.name: columns.get(f.name, pa.nulls(rows, f.type)) for f in _PARTS})

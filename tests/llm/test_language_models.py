@@ -10,7 +10,8 @@ import pytest
 from curbflow.llm import queries
 from curbflow.llm.contexts import Reading
 from curbflow.llm.kneser_ney import KneserNey
-from curbflow.llm.pitman_yor import PitmanYor, Prior
+from curbflow.llm.pitman_yor import PitmanYor
+from curbflow.llm.restaurants import Prior
 from curbflow.llm.seating import draw_tables, log_stirling
 from tests.llm.support import (
     ODD_TEXTS,
@@ -107,10 +108,60 @@ def test_the_normal_limit_is_close_to_the_exact_draw(opening, base):
     assert found.var() == pytest.approx(np.average((tables - mean) ** 2, weights=chances), rel=0.15)
 
 
-def test_pitman_yor_probabilities_add_up_to_one(spark):
+class TextbookPitmanYor:
+    """Every context has its restaurant, where c customers of a dish take c ** discount tables."""
+
+    def __init__(self, texts: list[str], prior: Prior):
+        self.prior, self.tables = prior, Counter()
+        self.customers = Counter(gram for text in texts for gram in trigrams(text))
+        self.totals = defaultdict(lambda: np.zeros(2))
+        for size in (3, 2, 1):
+            for gram in [gram for gram in self.customers if len(gram) == size]:
+                self.tables[gram] = int(self.customers[gram] ** prior.discounts[size - 1])
+                self.customers[gram[1:]] += self.tables[gram]
+                self.totals[gram[:-1]] += self.customers[gram], self.tables[gram]
+        self.uniform = 1 / (sum(len(gram) == 1 for gram in self.tables) + 1)
+
+    def chance(self, gram: tuple[str, ...]) -> float:
+        if not gram:
+            return self.uniform
+        depth = len(gram) - 1
+        discount, strength = self.prior.discounts[depth], self.prior.strengths[depth]
+        customers, tables = self.totals[gram[:-1]]
+        served = self.customers[gram] - discount * self.tables[gram]
+        opened = (strength + discount * tables) * self.chance(gram[1:])
+        return (served + opened) / (strength + customers)
+
+    def score(self, text: str | None) -> float:
+        return sum(math.log10(self.chance(gram)) for gram in trigrams(text))
+
+
+@pytest.mark.parametrize("shards, tokens_per_task", [(3, 10**6), (2, 150)])
+def test_pitman_yor_equals_the_textbook_model_however_it_is_sharded(spark, shards, tokens_per_task):
+    training = [prose(seed, 10 + seed, 600) for seed in range(50)] + ["", prose(3, 13, 600)] * 9
+    unseen = [*ODD_TEXTS, *(prose(seed, 80, 900) for seed in range(60, 70)), training[7]]
+    unseen += ["never seen " * 20] * 100
+    docs = documents(spark, enumerate(training))
+    model = PitmanYor.train(docs, Prior(), 0, 0, 1, shards, tokens_per_task)
+    assert (model.layout.contexts.size > 1) == (tokens_per_task == 150)
+    found = tuples(model.score(documents(spark, enumerate(unseen))), "doc_id", "score")
+    textbook = TextbookPitmanYor(training, Prior())
+    assert [score for _, score in found] == pytest.approx([*map(textbook.score, unseen)], rel=1e-9)
+
+
+def test_even_the_rarest_pair_of_words_is_a_context(spark):
+    common = [prose(seed, 2000, 2000) for seed in range(20)]
+    docs = documents(spark, enumerate([*common, "one rare left", "other rare right"]))
+    asked = documents(spark, enumerate(["one rare left", "other rare left"]))
+    scores = dict(tuples(PitmanYor.train(docs, min_shards=4).score(asked), "doc_id", "score"))
+    assert scores[0] > scores[1] + 0.1
+
+
+@pytest.mark.parametrize("tokens_per_task", [10**6, 1000])
+def test_pitman_yor_probabilities_add_up_to_one(spark, tokens_per_task):
     """Texts of up to six words, of two known ones or any other, have nearly all the probability."""
     training = documents(spark, enumerate(["", "", "a", "b", "", "a b", ""] * 300))
-    model = PitmanYor.train(training, (3, 2), Prior((0.1,) * 3, (0.1,) * 3), 1, 2, min_shards=2)
+    model = PitmanYor.train(training, Prior((0.1,) * 3, (0.1,) * 3), 1, 2, 1, 2, tokens_per_task)
     texts, level = [], [""]
     for _ in range(7):
         texts, level = texts + level, [f"{text} {word}" for text in level for word in "abz"]
