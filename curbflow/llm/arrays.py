@@ -40,6 +40,25 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[run_starts(values)]
 
 
+def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of some keys from 0 up, and each key's position among them.
+
+    Where a key and its position fit one number, a plain sort does this several times as fast.
+    """
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)
+    ordered = keys << bits
+    ordered |= np.arange(len(keys))
+    ordered.sort()
+    origin = ordered & (1 << bits) - 1
+    ordered >>= bits
+    is_new, positions = np.ones(len(keys), bool), np.empty(len(keys), np.int64)
+    np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
+    positions[origin] = np.cumsum(is_new) - 1
+    return ordered[is_new], positions
+
+
 def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each of some small numbers, from 0 up, with the ascending positions at which it occurs."""
     order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
@@ -94,7 +113,8 @@ def squeeze(values: np.ndarray) -> list[bytes]:
     values = np.ascontiguousarray(values, "<i8")
     width = max(-(-int(values.view("<u8").max(initial=0)).bit_length() // 8), 1)
     planes = values.view(np.uint8).reshape(-1, 8)
-    return [zstandard.compress(planes[:, at].tobytes(), 1) for at in range(width)]
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return [compress(np.ascontiguousarray(planes[:, at])) for at in range(width)]
 
 
 def unsqueeze(planes: Sequence[bytes]) -> np.ndarray:

@@ -91,7 +91,7 @@ class PitmanYor:
         seating is kept. Without any rows, every text has the probability 1.
         """
         if {len(prior.discounts), len(prior.strengths)} != {3} or min(burn_in, samples) < 0:
-            raise ValueError("The prior must cover three context lengths, and no count be negative.")
+            raise ValueError("The prior needs three context lengths, and no count is negative.")
         with prompt_shuffle_cleanup(docs.sparkSession):
             plan = Plan.of(docs, min_shards, tokens_per_task)
             parcels = ngrams.task_per_lane(trigrams.training_parcels(docs, plan), plan.shards)
@@ -230,7 +230,8 @@ def _trunk_row(
         np.bincount(dish, np.concatenate([*map(unsqueeze, column)]), len(keys)).astype(np.int64)
         for column in zip(*(row["dishes"][2:] for row in rows))
     )
-    stored = {"words": squeeze_sorted(words), "keys": squeeze_sorted(keys), "counts": squeeze(tokens)}
+    stored = {"words": squeeze_sorted(words), "keys": squeeze_sorted(keys)}
+    stored["counts"] = squeeze(tokens)
     trunk, number = Trunk(Shard(stored, plan.contexts), prior, plan.uniform), rows[0]["lane"]
     rng, seatings = np.random.default_rng([*seed, 1, number]), []
     for arriving in arrivals:

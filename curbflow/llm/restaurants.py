@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from curbflow.llm.arrays import position_in, unsqueeze
+from curbflow.llm.arrays import distinct, numbered, position_in, unsqueeze
 from curbflow.llm.contexts import Contexts
 from curbflow.llm.ngrams import Shard, interpolated
 from curbflow.llm.seating import draw_tables
@@ -40,37 +40,43 @@ class _Floor:
 
     def __init__(self, restaurant: np.ndarray, parent: np.ndarray, depth: np.ndarray, prior: Prior):
         self.restaurant, self.parent, self._prior = restaurant, parent, prior
-        self._depth = depth.astype(np.int8)[restaurant]
-        self._discount = np.array([1.0, *prior.discounts[1:]])[depth]
-        self._strength = np.array(prior.strengths)[depth]
+        self._depth = depth.astype(np.int8)
+        self._dish_depth = self._depth[restaurant]
+        self._discounts = np.array([1.0, *prior.discounts[1:]])
 
     def passed_up(self, tables: np.ndarray) -> np.ndarray:
         return np.bincount(self.parent, tables).astype(np.int64)
 
     def first_tables(self, customers: np.ndarray) -> np.ndarray:
-        return (customers ** self._discount[self.restaurant]).astype(np.int64)
+        tables, at = customers.copy(), np.flatnonzero(customers > 1)
+        tables[at] = customers[at] ** self._discounts[self._dish_depth[at]]
+        return tables
 
     def chances(
         self,
         customers: np.ndarray,
         tables: np.ndarray,
         above: np.ndarray,
+        at: np.ndarray | slice = slice(None),
         rng: np.random.Generator | None = None,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """Each dish's probability, drawn if there is an `rng`, and each restaurant's backoff."""
-        weight = self._strength + np.bincount(self.restaurant, customers)
-        backoff = (self._strength + self._discount * np.bincount(self.restaurant, tables)) / weight
-        served = customers - self._discount[self.restaurant] * tables
-        served = rng.standard_gamma(served) if rng else served
-        inherited = backoff[self.restaurant] * above[self.parent]
-        return served / weight[self.restaurant] + inherited, backoff
+        """The probabilities of the dishes `at`, drawn if there is an `rng`, and all backoffs."""
+        weight, restaurant = np.array(self._prior.strengths)[self._depth], self.restaurant[at]
+        backoff = weight + self._discounts[self._depth] * np.bincount(self.restaurant, tables)
+        weight += np.bincount(self.restaurant, customers)
+        backoff /= weight
+        chances = customers[at] - self._discounts[self._dish_depth[at]] * tables[at]
+        chances = rng.standard_gamma(chances) if rng else chances
+        chances /= weight[restaurant]
+        chances += backoff[restaurant] * above[self.parent[at]]
+        return chances, backoff
 
     def reseat(
         self, customers: np.ndarray, tables: np.ndarray, above: np.ndarray, rng: np.random.Generator
     ) -> np.ndarray:
         all_tables, redrawn = np.bincount(self.restaurant, tables), customers.copy()
         for depth in (1, 2):
-            at = np.flatnonzero((self._depth == depth) & (customers > 1))
+            at = np.flatnonzero((self._dish_depth == depth) & (customers > 1))
             discount, strength = self._prior.discounts[depth], self._prior.strengths[depth]
             opening = strength + discount * (all_tables[self.restaurant[at]] - tables[at])
             redrawn[at] = draw_tables(customers[at], opening, above[self.parent[at]], discount, rng)
@@ -102,10 +108,10 @@ class Branches:
         branch_of_twig, far = trie.split(trie.twigs)
         twig, word = trie.split(trie.entries)
         keys = branch_of_twig[twig] * len(trie.words) + word
-        self.branch_entries, parent = np.unique(keys, return_inverse=True)
+        self.branch_entries, parent = numbered(keys)
         self.twigs = _Floor(twig, parent, 2 * (far > 0), prior)
         branch, word = trie.split(self.branch_entries)
-        self.dishes, parent = np.unique(word * trunk.size + context[branch], return_inverse=True)
+        self.dishes, parent = numbered(word * trunk.size + context[branch])
         self.branches = _Floor(branch, parent, (trunk.depth[context] + 1) * (near > 0), prior)
 
     def first_seating(self) -> Seating:
@@ -120,16 +126,20 @@ class Branches:
         """Draw each branch's word probabilities, which makes its twigs independent of each other,
         and then all tables from the bottom up. `base` has the probabilities of `dishes`."""
         on_branches, on_twigs = seating
-        drawn, _ = self.branches.chances(self.twigs.passed_up(on_twigs), on_branches, base, rng)
+        customers, drawn = self.twigs.passed_up(on_twigs), np.zeros(len(on_branches))
+        # A lone customer has one table whatever the parent's probability is.
+        at = distinct(self.twigs.parent[self.trie.counts > 1])
+        drawn[at], _ = self.branches.chances(customers, on_branches, base, at, rng)
         on_twigs = self.twigs.reseat(self.trie.counts, on_twigs, drawn, rng)
-        return self.branches.reseat(self.twigs.passed_up(on_twigs), on_branches, base, rng), on_twigs
+        customers = self.twigs.passed_up(on_twigs)
+        return self.branches.reseat(customers, on_branches, base, rng), on_twigs
 
     def tokens_per_dish(self) -> np.ndarray:
         return self.branches.passed_up(self.twigs.passed_up(self.trie.counts))
 
 
 class Predictor:
-    """A shard's predictions under several seatings, given `base` and `seen` for its trunk dishes."""
+    """A shard's predictions under some seatings, given `base` and `seen` for its trunk dishes."""
 
     def __init__(self, shard: Branches, seatings: list, base: np.ndarray, seen: np.ndarray):
         trie, samples = shard.trie, len(base)

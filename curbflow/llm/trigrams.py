@@ -23,6 +23,7 @@ from curbflow.llm import ngrams
 from curbflow.llm.arrays import (
     distinct,
     groups_of,
+    numbered,
     offsets_of,
     places,
     position_in,
@@ -106,7 +107,8 @@ class Plan(ngrams.Layout):
         older = np.roll(word, 2) * (places(tokens.per_text) > 0)
         trunk = self.contexts.of(tokens)
         depth = self.contexts.depth[trunk]
-        near, far = np.where(depth == 0, np.roll(word, 1), older * (depth == 1)), older * (depth == 0)
+        near = np.where(depth == 0, np.roll(word, 1), older * (depth == 1))
+        far = older * (depth == 0)
         # A token whose whole context is in the trunk may go anywhere, and follows its word.
         shard = scrambled(scrambled(codes)[np.where(near > 0, near, word)] + trunk) % self.shards
         return Placed(codes, trunk, near, far, word, shard, tokens.per_text)
@@ -173,7 +175,8 @@ def scoring_parcels(docs: DataFrame, plan: Plan) -> tuple[DataFrame, np.ndarray]
         load = np.zeros(plan.shards)
         for batch in slices(batches, "text", _SLICE_BYTES):
             load += np.bincount(plan.place(batch["text"]).shard, minlength=plan.shards)
-        yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0] / _LOAD_SAMPLE})
+        load /= _LOAD_SAMPLE
+        yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
 
     sampled = map_batches(id_and_text(docs).sample(_LOAD_SAMPLE, 1), loads, ngrams.LOADS)
     lanes = ngrams.lanes_for(sampled, plan.shards, _TASKS_PER_LANE * plan.tokens_per_task)
@@ -186,18 +189,20 @@ def _parcels(plan: Plan, lanes: np.ndarray, by_document: bool, batches: Batches)
         placed = plan.place(batch["text"])
         ids = batch["doc_id"].fill_null(ngrams.NULL_ID).to_numpy() * by_document
         doc_ids, doc_of_text = np.unique(ids, return_inverse=True)
-        doc = np.repeat(doc_of_text, placed.per_text)
-        lane = offsets_of(lanes)[placed.shard] + scrambled(doc_ids)[doc] % lanes[placed.shard]
+        doc, doc_bits = np.repeat(doc_of_text, placed.per_text), len(doc_ids).bit_length()
+        lane = offsets_of(lanes)[placed.shard]
+        split = np.flatnonzero((lanes > 1)[placed.shard])
+        lane[split] += scrambled(doc_ids)[doc[split]] % lanes[placed.shard[split]]
         local, rows = np.zeros(len(placed.codes), np.int64), []
         for number, at in groups_of(lane):
             near, far, word = placed.near[at], placed.far[at], placed.word[at]
             used = distinct(np.concatenate([np.zeros(1, np.int32), near, far, word]))
             local[used], size = np.arange(len(used)), len(used)
-            branches, branch = np.unique(placed.trunk[at] * size + local[near], return_inverse=True)
-            twigs, twig = np.unique(branch * size + local[far], return_inverse=True)
-            keys = (twig * size + local[word]) * len(doc_ids) + doc[at]
+            branches, branch = numbered(placed.trunk[at] * size + local[near])
+            twigs, twig = numbered(branch * size + local[far])
+            keys = (twig * size + local[word]) << doc_bits | doc[at]
             keys, counts = np.unique(keys, return_counts=True)
-            entries, own_doc = np.divmod(keys, len(doc_ids))
+            entries, own_doc = keys >> doc_bits, keys & (1 << doc_bits) - 1
             has_doc = np.bincount(own_doc) > 0
             docs = [
                 squeeze((np.cumsum(has_doc) - 1)[own_doc]),
@@ -218,7 +223,7 @@ def _added(tries: list[Trie]) -> Trie:
             before, word = trie.split(getattr(trie, level))
             before = before if new_place is None else new_place[before]
             keys.append(before * len(words) + new_word[word])
-        merged, place = np.unique(np.concatenate(keys), return_inverse=True)
+        merged, place = numbered(np.concatenate(keys))
         levels.append(merged)
         moved = np.split(place, offsets_of([len(own) for own in keys])[1:-1])
     counts = np.bincount(place, np.concatenate([trie.counts for trie in tries]))
