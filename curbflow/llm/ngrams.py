@@ -192,10 +192,13 @@ def count_words(docs: DataFrame, reading: Reading) -> DataFrame:
     return materialize(per_slice.groupBy("word").agg(F.sum("n").alias("n")))
 
 
-def common_words(words: DataFrame) -> tuple[int, int, np.ndarray, np.ndarray]:
-    """The numbers of tokens and of words, then the common words and their counts, descending."""
+def common_words(words: DataFrame, least: int | None = None) -> tuple:
+    """The numbers of tokens and of words, then the common words and their counts, descending.
+
+    `least` is the count that makes a word common, where it isn't the usual share of all tokens.
+    """
     tokens, n_words = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    common = words.where(F.col("n") >= tokens * _COMMON_SHARE).toArrow()
+    common = words.where(F.col("n") >= (least or tokens * _COMMON_SHARE)).toArrow()
     ranked = common.sort_by([("n", "descending"), ("word", "ascending")])
     return tokens, n_words, ranked["word"].to_numpy(), ranked["n"].to_numpy()
 

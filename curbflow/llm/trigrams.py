@@ -16,6 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -53,8 +54,9 @@ _TRUNK_WIDTHS = (2**20, 2**10)
 _TASKS_PER_LANE = 4
 _LOAD_SAMPLE = 1 / 16
 
-# Common words travel as their rank from 1, and all others as their hash with this bit set.
-_RARE = 2**62
+# Up to so many common words travel as their rank from 1, and all others as their hash with one
+# more bit set. This only makes parcels smaller.
+_RANKED_WORDS, _RARE = 2**21, 2**62
 
 
 class Placed(NamedTuple):
@@ -72,23 +74,22 @@ class Placed(NamedTuple):
 
 @dataclass(frozen=True)
 class Plan(ngrams.Layout):
-    """A layout whose `contexts` are the trunk, with the `common` hashes and their `ranks`."""
+    """A layout whose `contexts` are the trunk. `ranks` has common hashes and their ranks."""
 
-    common: np.ndarray
-    ranks: np.ndarray
+    ranks: Broadcast[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def of(cls, docs: DataFrame, min_shards: int, tokens_per_task: int) -> Plan:
         words = ngrams.count_words(docs, Reading())
-        tokens, n_words, ranked, counts = ngrams.common_words(words)
+        tokens, n_words, ranked, counts = ngrams.common_words(words, _least_ranked(words))
         release(words)
         crowded = int((2 * counts > tokens_per_task).sum())
         widths = tuple(min(width, crowded) for width in _TRUNK_WIDTHS)
         trunk = Contexts(ranked[: widths[0]], widths)
         shards, by_hash = max(min_shards, -(-tokens // tokens_per_task)), np.argsort(ranked)
-        return cls(
-            Reading(), trunk, shards, tokens, n_words, tokens_per_task, ranked[by_hash], by_hash + 1
-        )
+        ranks = ranked[by_hash], np.append(by_hash + 1, 0).astype(np.int32)
+        ranks = docs.sparkSession.sparkContext.broadcast(ranks)
+        return cls(Reading(), trunk, shards, tokens, n_words, tokens_per_task, ranks)
 
     @property
     def trunk_shards(self) -> int:
@@ -99,9 +100,9 @@ class Plan(ngrams.Layout):
         return scrambled(codes) % self.trunk_shards
 
     def place(self, texts: pa.Array) -> Placed:
-        tokens = self.reading.tokens(texts)
-        found = position_in(self.common, tokens.vocabulary)
-        codes = np.where(found < 0, tokens.vocabulary | _RARE, np.append(self.ranks, 0)[found])
+        tokens, (common, ranks) = self.reading.tokens(texts), self.ranks.value
+        found = position_in(common, tokens.vocabulary)
+        codes = np.where(found < 0, tokens.vocabulary | _RARE, ranks[found])
         codes, renumbered = np.unique(np.append(0, codes), return_inverse=True)
         word = renumbered[1:].astype(np.int32)[tokens.index]
         older = np.roll(word, 2) * (places(tokens.per_text) > 0)
@@ -184,6 +185,16 @@ def scoring_parcels(docs: DataFrame, plan: Plan) -> tuple[DataFrame, np.ndarray]
     return map_batches(id_and_text(docs), work, from_arrow_schema(_PARCEL)), lanes
 
 
+def _least_ranked(words: DataFrame) -> int:
+    """The least count from 2 up that at most `_RANKED_WORDS` words reach.
+
+    Different counts add up to at most the tokens, so there are few: the root of twice as many.
+    """
+    sizes = words.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    too_many = np.cumsum(sizes["count"].to_numpy()) > _RANKED_WORDS
+    return int(sizes["n"].to_numpy()[too_many].max(initial=1)) + 1
+
+
 def _parcels(plan: Plan, lanes: np.ndarray, by_document: bool, batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         placed = plan.place(batch["text"])
