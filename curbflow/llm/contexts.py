@@ -9,8 +9,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from curbflow.llm.arrays import binary_array, flat_bytes, offsets_of, places, position_in
-from curbflow.llm.words import Words, hash_spans
+from curbflow.llm.arrays import offsets_of, places, position_in
+from curbflow.llm.words import Words
 
 # These two bytes never occur in UTF-8, so no text has them as words.
 _END, _REPEAT = b"\xff", b"\xfe"
@@ -39,15 +39,14 @@ class Reading:
 
     def tokens(self, texts: pa.Array) -> Tokens:
         words = Words.of(texts, self.fold_case, closing=_END)
-        coded = binary_array(words.buffer, words.offsets).dictionary_encode()
-        index = coded.indices.to_numpy()
+        hashes = words.hashes()
         if self.hide_repeats:
-            repeated = (index == np.roll(index, 1)) & (index != index[-1])
-            index = np.where(repeated, len(coded.dictionary), index)
-        data, offsets = flat_bytes(pa.concat_arrays([coded.dictionary, pa.array([_REPEAT])]))
-        hashes = hash_spans(data.tobytes(), offsets[:-1], offsets[1:]) >> (64 - self.word_bits)
-        vocabulary, renumbered = np.unique(hashes.view(np.int64), return_inverse=True)
-        return Tokens(vocabulary, renumbered[index], words.per_text)
+            repeated = (hashes == np.roll(hashes, 1)) & (hashes != hashes[-1])
+            hashes[repeated] = Words.of(pa.array([_REPEAT]), False).hashes()
+        hashes >>= 64 - self.word_bits
+        coded = pa.array(hashes.view(np.int64)).dictionary_encode()
+        vocabulary, renumbered = np.unique(coded.dictionary.to_numpy(), return_inverse=True)
+        return Tokens(vocabulary, renumbered.take(coded.indices.to_numpy()), words.per_text)
 
 
 @dataclass(frozen=True)

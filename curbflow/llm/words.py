@@ -22,6 +22,10 @@ _FOLD_CASE = _KEEP_CASE.translate(
     bytes.maketrans(ascii_uppercase.encode(), ascii_lowercase.encode())
 )
 
+# Masks for the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([2 ** (8 * kept) - 1 for kept in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 64
+
 
 @dataclass(frozen=True)
 class Words:
@@ -48,8 +52,31 @@ class Words:
         per_text = np.diff(np.searchsorted(np.flatnonzero(ends_word), text_offsets))
         return cls(kept.tobytes(), offsets, per_text)
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each whole word. Short ones are mixed together, eight bytes a step."""
+        starts, lengths = self.offsets[:-1], np.diff(self.offsets)
+        eight_from = np.ndarray(len(self.buffer), "<u8", self.buffer + bytes(7), strides=(1,))
+        hashes = _mixed(eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+        at = np.flatnonzero(lengths > 8)
+        for done in range(8, _SHORT_WORD_BYTES, 8):
+            left = lengths[at] - done
+            more = eight_from[starts[at] + done] & _FIRST_BYTES.take(left, mode="clip")
+            hashes[at] = _mixed(hashes[at] ^ more)
+            at = at[left > 8]
+        hashes[at] = hash_spans(self.buffer, starts[at], starts[at] + lengths[at])
+        return hashes
+
 
 def hash_spans(buffer: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The unsigned XXH64 of each `buffer[start:end]`."""
     spans = map(buffer.__getitem__, map(slice, memoryview(starts), memoryview(ends)))
     return np.fromiter(map(xxh64_intdigest, spans, repeat(SEED)), np.uint64, len(starts))
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    """The finaliser of SplitMix64, in place. It never maps two values to one."""
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        values ^= values >> shift
+        values *= np.uint64(factor)
+    values ^= values >> 31
+    return values
