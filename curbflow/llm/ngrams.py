@@ -48,6 +48,7 @@ SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score dou
 TOKENS_PER_TASK = 4_000_000
 _SLICE_BYTES = 4 * 2**20
 _VECTORS_AT_ONCE = 64
+_WORDS_AT_ONCE = 2**20
 NULL_ID = -(2**63)
 
 # A word is common if it has at least this share of all tokens, which bounds their number.
@@ -188,8 +189,8 @@ def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
 
 def count_words(docs: DataFrame, reading: Reading) -> DataFrame:
     """A stored table of each `word`, as a hash, and its count `n`."""
-    per_slice = map_batches(id_and_text(docs), partial(_word_counts, reading), _WORD_COUNTS)
-    return materialize(per_slice.groupBy("word").agg(F.sum("n").alias("n")))
+    parts = map_batches(id_and_text(docs), partial(_added_word_counts, reading), _WORD_COUNTS)
+    return materialize(parts.groupBy("word").agg(F.sum("n").alias("n")))
 
 
 def common_words(words: DataFrame, least: int | None = None) -> tuple:
@@ -302,6 +303,18 @@ def _word_counts(reading: Reading, batches: Batches) -> Batches:
         yield pa.record_batch({"word": tokens.vocabulary[counts > 0], "n": counts[counts > 0]})
 
 
+def _added_word_counts(reading: Reading, batches: Batches) -> Batches:
+    """Slices are added up until they hold about a million different words, and then handed on."""
+    words = counts = nothing = np.zeros(0, np.int64)
+    for counted in _word_counts(reading, batches):
+        more_words, more_counts = counted["word"].to_numpy(), counted["n"].to_numpy()
+        words, counts = _summed([words, more_words], [counts, more_counts])
+        if len(words) > _WORDS_AT_ONCE:
+            yield pa.record_batch({"word": words, "n": counts})
+            words = counts = nothing
+    yield pa.record_batch({"word": words, "n": counts})
+
+
 def _parcels(layout: Layout, lanes: np.ndarray, by_document: bool, batches: Batches) -> Batches:
     """Each slice's distinct n-grams with their counts, per document if asked, lane by lane."""
     size = layout.contexts.size
