@@ -37,7 +37,7 @@ def run_starts(*keys: np.ndarray) -> np.ndarray:
 def distinct(values: np.ndarray) -> np.ndarray:
     """The values in ascending order, each once."""
     values = np.sort(values)
-    return values[run_starts(values)]
+    return values.take(run_starts(values))
 
 
 def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,8 +55,11 @@ def numbered(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ordered >>= bits
     is_new, positions = np.ones(len(keys), bool), np.empty(len(keys), np.int64)
     np.not_equal(ordered[1:], ordered[:-1], out=is_new[1:])
-    positions[origin] = np.cumsum(is_new) - 1
-    return ordered[is_new], positions
+    firsts = np.flatnonzero(is_new)
+    ranks = is_new.astype(np.int64)
+    ranks[:1] = 0
+    positions[origin] = np.cumsum(ranks, out=ranks)
+    return ordered.take(firsts), positions
 
 
 def groups_of(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

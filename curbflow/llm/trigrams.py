@@ -204,14 +204,17 @@ def _parcels(plan: Plan, lanes: np.ndarray, by_document: bool, batches: Batches)
         lane = offsets_of(lanes)[placed.shard]
         split = np.flatnonzero((lanes > 1)[placed.shard])
         lane[split] += scrambled(doc_ids)[doc[split]] % lanes[placed.shard[split]]
-        local, rows = np.zeros(len(placed.codes), np.int64), []
+        # Side by side, so that picking a lane's tokens reads each of them from memory once.
+        tokens = np.stack([placed.near, placed.far, placed.word, placed.trunk, doc], 1, dtype="i4")
+        local, rows = np.zeros(len(placed.codes), np.int32), []
         for number, at in groups_of(lane):
-            near, far, word = placed.near[at], placed.far[at], placed.word[at]
-            used = distinct(np.concatenate([np.zeros(1, np.int32), near, far, word]))
-            local[used], size = np.arange(len(used)), len(used)
-            branches, branch = numbered(placed.trunk[at] * size + local[near])
-            twigs, twig = numbered(branch * size + local[far])
-            keys = (twig * size + local[word]) << doc_bits | doc[at]
+            own = np.ascontiguousarray(tokens.take(at, axis=0).T)
+            used = distinct(np.append(own[:3], np.int32(0)))
+            local[used], size = np.arange(len(used)), np.int64(len(used))
+            near, far, word = local.take(own[:3])
+            branches, branch = numbered(own[3] * size + near)
+            twigs, twig = numbered(branch * size + far)
+            keys = (twig * size + word) << doc_bits | own[4]
             keys, counts = np.unique(keys, return_counts=True)
             entries, own_doc = keys >> doc_bits, keys & (1 << doc_bits) - 1
             has_doc = np.bincount(own_doc) > 0
