@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -31,6 +32,22 @@ class Prior:
     strengths: tuple[float, float, float] = (10.0, 30.0, 30.0)
 
 
+class _Groups:
+    """Sums of counts by a fixed `index`. Most counts are 1, and those are added up only once."""
+
+    def __init__(self, index: np.ndarray):
+        self._index = index
+
+    def sums(self, counts: np.ndarray) -> np.ndarray:
+        sums, at = self._sizes.astype(np.int64), np.flatnonzero(counts != 1)
+        np.add.at(sums, self._index[at], counts[at] - 1)
+        return sums
+
+    @cached_property
+    def _sizes(self) -> np.ndarray:
+        return np.bincount(self._index).astype(np.int32)
+
+
 class _Floor:
     """The dishes of one level, each with its `restaurant` and its `parent` dish.
 
@@ -39,13 +56,15 @@ class _Floor:
     """
 
     def __init__(self, restaurant: np.ndarray, parent: np.ndarray, depth: np.ndarray, prior: Prior):
-        self.restaurant, self.parent, self._prior = restaurant, parent, prior
+        self.restaurant, self.parent = restaurant, parent
+        self._by_restaurant, self._by_parent = _Groups(restaurant), _Groups(parent)
         self._depth = depth.astype(np.int8)
         self._dish_depth = self._depth[restaurant]
         self._discounts = np.array([1.0, *prior.discounts[1:]])
+        self._strengths = np.array(prior.strengths, float)
 
     def passed_up(self, tables: np.ndarray) -> np.ndarray:
-        return np.bincount(self.parent, tables).astype(np.int64)
+        return self._by_parent.sums(tables)
 
     def first_tables(self, customers: np.ndarray) -> np.ndarray:
         tables, at = customers.copy(), np.flatnonzero(customers > 1)
@@ -53,31 +72,44 @@ class _Floor:
         return tables
 
     def chances(
+        self, customers: np.ndarray, tables: np.ndarray, above: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The probability of each dish, and the backoff of each restaurant."""
+        weight, backoff = self._strengths.take(self._depth), self._discounts.take(self._depth)
+        backoff *= self._by_restaurant.sums(tables)
+        backoff += weight
+        weight += self._by_restaurant.sums(customers)
+        chances = above.take(self.parent)
+        chances *= backoff.take(self.restaurant)
+        chances += customers
+        chances -= self._discounts.take(self._dish_depth) * tables
+        chances /= weight.take(self.restaurant)
+        return chances, backoff / weight
+
+    def drawn_chances(
         self,
         customers: np.ndarray,
         tables: np.ndarray,
         above: np.ndarray,
-        at: np.ndarray | slice = slice(None),
-        rng: np.random.Generator | None = None,
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The probabilities of the dishes `at`, drawn if there is an `rng`, and all backoffs."""
-        weight, restaurant = np.array(self._prior.strengths)[self._depth], self.restaurant[at]
-        backoff = weight + self._discounts[self._depth] * np.bincount(self.restaurant, tables)
-        weight += np.bincount(self.restaurant, customers)
-        backoff /= weight
-        chances = customers[at] - self._discounts[self._dish_depth[at]] * tables[at]
-        chances = rng.standard_gamma(chances) if rng else chances
-        chances /= weight[restaurant]
-        chances += backoff[restaurant] * above[self.parent[at]]
-        return chances, backoff
+        at: np.ndarray,
+        rng: np.random.Generator,
+    ) -> np.ndarray:
+        """One draw of the probabilities of the dishes `at`."""
+        restaurant, depth = self.restaurant[at], self._dish_depth[at]
+        discount, strength = self._discounts[depth], self._strengths[depth]
+        served = rng.standard_gamma(customers[at] - discount * tables[at])
+        opening = strength + discount * self._by_restaurant.sums(tables)[restaurant]
+        weight = strength + self._by_restaurant.sums(customers)[restaurant]
+        return (served + opening * above[self.parent[at]]) / weight
 
     def reseat(
         self, customers: np.ndarray, tables: np.ndarray, above: np.ndarray, rng: np.random.Generator
     ) -> np.ndarray:
-        all_tables, redrawn = np.bincount(self.restaurant, tables), customers.copy()
+        all_tables, redrawn = self._by_restaurant.sums(tables), customers.copy()
+        shared = np.flatnonzero(customers > 1)
         for depth in (1, 2):
-            at = np.flatnonzero((self._dish_depth == depth) & (customers > 1))
-            discount, strength = self._prior.discounts[depth], self._prior.strengths[depth]
+            at = shared[self._dish_depth[shared] == depth]
+            discount, strength = self._discounts[depth], self._strengths[depth]
             opening = strength + discount * (all_tables[self.restaurant[at]] - tables[at])
             redrawn[at] = draw_tables(customers[at], opening, above[self.parent[at]], discount, rng)
         return redrawn
@@ -129,7 +161,7 @@ class Branches:
         customers, drawn = self.twigs.passed_up(on_twigs), np.zeros(len(on_branches))
         # A lone customer has one table whatever the parent's probability is.
         at = distinct(self.twigs.parent[self.trie.counts > 1])
-        drawn[at], _ = self.branches.chances(customers, on_branches, base, at, rng)
+        drawn[at] = self.branches.drawn_chances(customers, on_branches, base, at, rng)
         on_twigs = self.twigs.reseat(self.trie.counts, on_twigs, drawn, rng)
         customers = self.twigs.passed_up(on_twigs)
         return self.branches.reseat(customers, on_branches, base, rng), on_twigs
