@@ -1,95 +1,231 @@
-"""An n-gram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998)."""
+"""A trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
+
+Every word and every pair of words in the training text is a context. Counts are sharded by the
+previous word, so a shard holds whole contexts, and with them its words' continuation counts.
+
+The model is small next to the corpus that it scores, so it travels to the texts and no token is
+shuffled. A model that is too large for one task goes a few shards at a time, in several passes.
+"""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from curbflow.llm import ngrams
-from curbflow.llm.contexts import Contexts, Reading
-from curbflow.llm.corpus import Batches, map_batches
-from curbflow.llm.ngrams import Layout, Shard
+from curbflow.llm import ngrams, trigrams
+from curbflow.llm.arrays import groups_of, numbered, position_in, slices, squeeze, unsqueeze
+from curbflow.llm.contexts import Reading
+from curbflow.llm.corpus import Batches, id_and_text, map_batches, worker_cache
+from curbflow.llm.trigrams import ARRAYS, Plan, Trie
+from curbflow.session import materialize, release
 
 # The discounts for counts of 1, 2 and more, where too little text is there to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+# `exactly` says how many bigrams, and then trigrams, have the counts 1, 2, 3 and 4.
+_COUNTED = pa.schema({"lane": pa.int32(), "trie": ARRAYS, "exactly": pa.list_(pa.int64())})
+_MODEL = pa.schema({"lane": pa.int32(), "trie": ARRAYS, "continuations": pa.list_(pa.binary())})
+_SCORES = "doc_id long, n_tokens long, score double"
+
+_SLICE_BYTES = 2 * 2**20
+
+# A scoring task keeps about 30 bytes for each training token of its pass.
+_TASKS_PER_PASS = 4
+
+
+@dataclass(frozen=True)
+class Smoothing:
+    """`discounts` has a row per context length, and a column for each count of 0, 1, 2 and more.
+
+    `bigrams` is the sum of all continuation counts, and `unknown` the chance of an unseen word.
+    """
+
+    discounts: np.ndarray
+    bigrams: int
+    unknown: float
+
+    def word_chances(self, continuations: np.ndarray) -> np.ndarray:
+        kept = continuations - self.discounts[0, np.minimum(continuations, 3)]
+        return kept / self.bigrams + self.unknown
+
+    def factors(
+        self, depth: int, counts: np.ndarray, context: np.ndarray, lower: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """`backoff` per context and `gain` per n-gram, whose chance is backoff * gain * `lower`."""
+        discount = self.discounts[depth, np.minimum(counts, 3)]
+        totals, freed = np.bincount(context, counts), np.bincount(context, discount)
+        freed[totals == 0] = 1
+        return freed / np.maximum(totals, 1), 1 + (counts - discount) / (freed[context] * lower)
+
 
 @dataclass(frozen=True)
 class KneserNey:
-    """`discounts` has a row per context length, and `totals` and `backoff` a value per context."""
+    """`table` has a row per shard that holds any context."""
 
-    layout: Layout
+    layout: Plan
     table: DataFrame
-    discounts: np.ndarray
-    totals: np.ndarray
-    backoff: np.ndarray
+    smoothing: Smoothing
 
     @classmethod
     def train(
         cls,
         docs: DataFrame,
         reading: Reading = Reading(),
-        widths: tuple[int, ...] = (65_536, 512),
         min_shards: int = 16,
-        tokens_per_task: int = ngrams.TOKENS_PER_TASK,
+        tokens_per_task: int = trigrams.TOKENS_PER_TASK,
     ) -> KneserNey:
-        """Learn from all rows. `widths` gives the order and the contexts; see `Contexts`."""
-        layout, table = ngrams.count_ngrams(docs, reading, widths, min_shards, tokens_per_task)
-        work = partial(_count_statistics, layout.contexts)
-        vectors = map_batches(table, work, "shard int, totals array<binary>")
-        totals, types, *exactly = ngrams.add_up(vectors, layout, 6)
-        depth = layout.contexts.depth
-        by_depth = np.array([np.bincount(depth, count, layout.contexts.order) for count in exactly])
-        discounts = np.array([_discounts(*counts) for counts in by_depth.T])
-        once, twice = exactly[:2]
-        freed = (discounts[depth].T * [once, twice, types - once - twice]).sum(axis=0)
-        backoff = np.where(totals > 0, freed / np.maximum(totals, 1), 1.0)
-        return cls(layout, table, discounts, totals, backoff)
+        """Learn from all rows. `min_shards` and `tokens_per_task` only divide the work."""
+        plan = Plan.of(docs, min_shards, tokens_per_task, reading, trunk_widths=(0, 0))
+        in_lanes = partial(ngrams.task_per_lane, lanes=plan.shards)
+        parcels = in_lanes(trigrams.training_parcels(docs, plan))
+        counted = materialize(parcels.applyInArrow(_counted, from_arrow_schema(_COUNTED)))
+        words = map_batches(counted, _continuations, "lane int, word long, n long").groupBy("word")
+        words = materialize(words.agg(F.sum("n").alias("n"), F.collect_list("lane").alias("lanes")))
+        smoothing = _smoothing(counted, words, plan.uniform)
+        wanted = words.select(F.explode("lanes").alias("lane"), "word", "n")
+        joined = in_lanes(counted).cogroup(in_lanes(wanted))
+        table = materialize(joined.applyInArrow(_with_continuations, from_arrow_schema(_MODEL)))
+        release(counted, words)
+        return cls(plan, table, smoothing)
 
     def perplexities(self, docs: DataFrame, hide_repeats: bool = False) -> DataFrame:
         """Per `doc_id`: `n_tokens`, the end included, and the `perplexity` of its whole text.
 
         With `hide_repeats`, a word that only repeats the one before it is scored as unknown.
+        Rows that share an id, null included, are scored as one document.
         """
-        layout = replace(
-            self.layout, reading=replace(self.layout.reading, hide_repeats=hide_repeats)
-        )
-        weights = partial(_weights, self.discounts, self.totals, self.backoff)
-        scores = ngrams.score(docs, layout, self.table, weights)
-        perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+        plan = replace(self.layout, reading=replace(self.layout.reading, hide_repeats=hide_repeats))
+        passes = max(-(-plan.tokens // (_TASKS_PER_PASS * plan.tokens_per_task)), 1)
+
+        def one_pass(number: int) -> DataFrame:
+            shards = self.table.where(F.col("lane") % passes == number).toArrow().to_pylist()
+            shards = docs.sparkSession.sparkContext.broadcast(shards)
+            work = partial(_scored, plan, self.smoothing, shards, uuid.uuid4().hex, number == 0)
+            return map_batches(id_and_text(docs), work, _SCORES, keeps_cache=True)
+
+        scores = ngrams.per_document(reduce(lambda a, b: a.union(b), map(one_pass, range(passes))))
+        perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")) / self.smoothing.unknown
         return scores.select("doc_id", "n_tokens", perplexity.alias("perplexity"))
 
 
-def _discounts(*exactly: float) -> tuple[float, ...]:
+class _Counts:
+    """A shard's `bigrams`, keyed like its twigs, and the counts that Kneser-Ney smooths.
+
+    A bigram counts once for each word that came before it. At the start of a text there is no such
+    word: the entry is no trigram, and its bigram counts every time.
+    """
+
+    def __init__(self, trie: Trie):
+        self.twig, word = trie.split(trie.entries)
+        branch, far = trie.split(trie.twigs)
+        is_trigram = far[self.twig] > 0
+        self.bigrams, self.bigram = numbered(branch[self.twig] * len(trie.words) + word)
+        self.of_trigrams = trie.counts * is_trigram
+        passed_up = np.where(is_trigram, 1, trie.counts)
+        self.of_bigrams = np.bincount(self.bigram, passed_up).astype(np.int64)
+
+
+class _Scorer:
+    """One shard's share of how much likelier a text is than as many unknown words, in log10.
+
+    A token's chance is that of its word alone, times the backoffs of its two contexts and the gains
+    of its bigram and trigram, each 1 if unseen. The end marker also opens a text, so every token is
+    the previous word exactly once. Its own chance is counted then, by the shard with its branch.
+    """
+
+    def __init__(self, row: dict, smoothing: Smoothing):
+        trie = Trie.unpacked(row["trie"])
+        counts, alone = _Counts(trie), smoothing.word_chances(unsqueeze(row["continuations"]))
+        branch, word = trie.split(counts.bigrams)
+        backoff, gain = smoothing.factors(1, counts.of_bigrams, branch, alone[word])
+        lower = (backoff[branch] * gain * alone[word])[counts.bigram]
+        longer = smoothing.factors(2, counts.of_trigrams, counts.twig, lower)
+        factors = backoff * alone[trie.branches] / smoothing.unknown, gain, *longer
+        self.trie, self.bigrams = trie._replace(counts=None), counts.bigrams
+        # The last of each is for the position -1 of what is unseen.
+        self.logs = [np.append(np.log10(factor), 0) for factor in factors]
+
+    def scores(self, placed: trigrams.Placed, at: np.ndarray) -> np.ndarray:
+        trie, local = self.trie, position_in(self.trie.words, placed.codes)
+        near, far, word = (local[words[at]] for words in (placed.near, placed.far, placed.word))
+        branch = position_in(trie.branches, near)
+        twig = trie.find(trie.twigs, branch, far)
+        bigram, entry = trie.find(self.bigrams, branch, word), trie.find(trie.entries, twig, word)
+        return sum(logs[found] for logs, found in zip(self.logs, (branch, bigram, twig, entry)))
+
+
+def _counted(key: tuple[pa.Scalar, ...], parcels: Batches) -> Batches:
+    trie = Trie.total(ngrams.rows_of(parcels))
+    counts = _Counts(trie)
+    orders = counts.of_bigrams, counts.of_trigrams
+    exactly = [np.count_nonzero(order == k) for order in orders for k in (1, 2, 3, 4)]
+    row = {"lane": key[0].as_py(), "trie": trie.packed(), "exactly": exactly}
+    yield pa.RecordBatch.from_pylist([row], _COUNTED)
+
+
+def _continuations(batches: Batches) -> Batches:
+    """For each word of a shard, how many of the shard's previous words it followed."""
+    for row in ngrams.rows_of(batches):
+        trie = Trie.unpacked(row["trie"])
+        _, word = trie.split(_Counts(trie).bigrams)
+        followed = np.bincount(word, minlength=len(trie.words))
+        lane = np.full(len(followed), row["lane"], np.int32)
+        yield pa.record_batch({"lane": lane, "word": trie.words, "n": followed})
+
+
+def _with_continuations(counted: pa.Table, words: pa.Table) -> pa.Table:
+    (row,) = counted.to_pylist()
+    row["continuations"] = squeeze(words.sort_by("word")["n"].to_numpy())
+    return pa.Table.from_pylist([row], _MODEL)
+
+
+def _smoothing(counted: DataFrame, words: DataFrame, uniform: float) -> Smoothing:
+    longer = counted.agg(*(F.sum(F.col("exactly")[at]) for at in range(8))).first()
+    n = F.col("n")
+    bigrams, types, *exactly = words.agg(
+        F.sum(n), F.count_if(n > 0), *(F.count_if(n == k) for k in (1, 2, 3, 4))
+    ).first()
+    discounts = np.array([(0, *_discounts(order)) for order in (exactly, longer[:4], longer[4:])])
+    once, twice = exactly[:2]
+    freed = float(discounts[0, 1:] @ [once, twice, types - once - twice])
+    return Smoothing(discounts, bigrams or 0, uniform * freed / bigrams if bigrams else uniform)
+
+
+def _discounts(exactly: Sequence[int | None]) -> tuple[float, ...]:
     """From how many n-grams of one order have the counts 1, 2, 3 and 4."""
-    if min(exactly) == 0:
+    if not all(exactly):
         return _FALLBACK_DISCOUNTS
     scale = exactly[0] / (exactly[0] + 2 * exactly[1])
     found = tuple(k - (k + 1) * scale * exactly[k] / exactly[k - 1] for k in (1, 2, 3))
     return found if min(found) > 0 else _FALLBACK_DISCOUNTS
 
 
-def _continuation_counts(shard: Shard) -> np.ndarray:
-    """A longer context counts once for its parent, however often the word followed it."""
-    return shard.counts(np.ones(len(shard.keys)))
-
-
-def _count_statistics(contexts: Contexts, batches: Batches) -> Batches:
-    for row in ngrams.rows_of(batches):
-        shard = Shard(row, contexts)
-        counts = _continuation_counts(shard)
-        totals = shard.totals(counts, counts > 0, *(counts == k for k in (1, 2, 3, 4)))
-        yield pa.record_batch({"shard": pa.array([row["shard"]], pa.int32()), "totals": [totals]})
-
-
-def _weights(
-    discounts: np.ndarray, totals: np.ndarray, backoff: np.ndarray, shard: Shard, row: dict
-) -> tuple[np.ndarray, np.ndarray]:
-    counts = _continuation_counts(shard)
-    discount = discounts[shard.contexts.depth[shard.context], np.minimum(counts, 3) - 1]
-    return ((counts - discount) / totals[shard.context])[None], backoff[None]
+def _scored(
+    plan: Plan,
+    smoothing: Smoothing,
+    shards: Broadcast[list[dict]],
+    name: str,
+    counts_tokens: bool,
+    batches: Batches,
+) -> Batches:
+    if name not in worker_cache:
+        worker_cache.clear()
+        worker_cache[name] = {row["lane"]: _Scorer(row, smoothing) for row in shards.value}
+    for batch in slices(batches, "text", _SLICE_BYTES):
+        placed = plan.place(batch["text"])
+        logs = np.zeros(len(placed.word))
+        for shard, at in groups_of(placed.shard):
+            if scorer := worker_cache[name].get(shard):
+                logs[at] = scorer.scores(placed, at)
+        text = np.repeat(np.arange(batch.num_rows), placed.per_text)
+        columns = [batch["doc_id"], placed.per_text * counts_tokens, np.bincount(text, logs)]
+        yield pa.record_batch(columns, ngrams.arrow_schema(_SCORES))

@@ -1,18 +1,16 @@
-"""N-gram counts in shards, and the join that scores documents against them.
+"""What the n-gram models share: word counts, lanes of work, and counts sharded by predicted word.
 
-Counts are sharded by the predicted word, so a shard has a word's n-grams of every order and can
-interpolate them on its own. Only the totals per context are shared between shards, and `Contexts`
-bounds those. The vocabulary and the counts grow with the corpus and never leave the cluster.
+Such a shard has a word's n-grams of every order and can interpolate them on its own. Only the
+totals per context are shared between shards, and `Contexts` bounds those.
 
-To train or score, a task counts the n-grams of a few megabytes of text and sends each shard one
-compressed parcel of them. A shard that draws more than a task's worth, as that of a very common
-word does, is worked on in several lanes. What goes to which lane depends on content alone, so a
-task that is run again fits in with what others have read already.
+A shard that draws more than a task's worth, as that of a very common word does, is worked on in
+several lanes. What goes to which lane depends on content alone, so a task that is run again fits in
+with what others have read already.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -26,26 +24,20 @@ from curbflow.llm.arrays import (
     offsets_of,
     position_in,
     run_starts,
-    scrambled,
     slices,
     squeeze,
-    squeeze_sorted,
     unsqueeze,
     unsqueeze_sorted,
 )
 from curbflow.llm.contexts import Contexts, Reading
 from curbflow.llm.corpus import Batches, id_and_text, map_batches
 from curbflow.llm.expressions import long_array
-from curbflow.session import materialize, release
+from curbflow.session import materialize
 
-# A key is a word's position in `words` times the number of contexts, plus the context.
-COUNTS = "shard int, words array<binary>, keys array<binary>, counts array<binary>"
-_PARCEL = f"{COUNTS}, lane int, docs array<binary>, doc_ids array<binary>"
 _WORD_COUNTS = "word long, n long"
 LOADS = "shard long, load double"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
-TOKENS_PER_TASK = 4_000_000
 _SLICE_BYTES = 4 * 2**20
 _VECTORS_AT_ONCE = 64
 _WORDS_AT_ONCE = 2**20
@@ -56,7 +48,10 @@ _COMMON_SHARE = 2**-20
 
 
 class Shard:
-    """One entry per word and context that it followed, and per shorter form of that context."""
+    """One entry per word and context that it followed, and per shorter form of that context.
+
+    A key is a word's position in `words` times the number of contexts, plus the context.
+    """
 
     def __init__(self, row: dict, contexts: Contexts):
         self.contexts = contexts
@@ -82,11 +77,6 @@ class Shard:
         return squeeze(np.concatenate(sums))
 
 
-# For a shard and its row: `own` per entry and `backoff` per context, one row of each per sample,
-# such that P(word | context) = own + backoff * P(word | parent of the context).
-Weights = Callable[[Shard, dict], tuple[np.ndarray, np.ndarray]]
-
-
 @dataclass(frozen=True)
 class Layout:
     """What all tasks must agree on, and the size of the training corpus."""
@@ -107,39 +97,6 @@ class Layout:
         """The log10 probabilities of words with these counts, by frequency with a half added."""
         return np.log10((counts + 0.5) / (self.tokens + 0.5 * (self.distinct_words + 1)))
 
-    def shard_of(self, words: np.ndarray) -> np.ndarray:
-        return (words >> (self.reading.word_bits - 30)) * self.shards >> 30
-
-
-def count_ngrams(
-    docs: DataFrame,
-    reading: Reading,
-    widths: tuple[int, ...],
-    min_shards: int,
-    tokens_per_task: int = TOKENS_PER_TASK,
-) -> tuple[Layout, DataFrame]:
-    """Count every token of every row after its context. The table has one row per shard."""
-    words = count_words(docs, reading)
-    layout = _plan_layout(words, reading, widths, min_shards, tokens_per_task)
-    lanes = _lanes(words, layout, lambda batches: batches)
-    release(words)
-    parcels = map_batches(id_and_text(docs), partial(_parcels, layout, lanes, False), _PARCEL)
-
-    def merge(parcels: Batches) -> Batches:
-        yield pa.RecordBatch.from_pylist(
-            [_merged(layout.contexts, rows_of(parcels))], arrow_schema(COUNTS)
-        )
-
-    # Lanes split a shard by context, so what they hand on has no n-gram twice.
-    by_lane = materialize(task_per_lane(parcels, lanes.sum()).applyInArrow(merge, COUNTS))
-    if lanes.max() == 1:
-        return layout, by_lane
-    is_split = long_array(lanes)[F.col("shard")] > 1
-    gathered = by_lane.where(is_split).groupBy("shard").applyInArrow(merge, COUNTS)
-    table = materialize(by_lane.where(~is_split).union(gathered))
-    release(by_lane)
-    return layout, table
-
 
 def add_up(vectors: DataFrame, layout: Layout, length: int) -> np.ndarray:
     """The sum of all shards' `totals`, as `length` rows. Many shards are added up in a tree."""
@@ -159,27 +116,6 @@ def add_up(vectors: DataFrame, layout: Layout, length: int) -> np.ndarray:
     return total(vectors.toArrow().to_batches()).reshape(length, -1)
 
 
-def score(docs: DataFrame, layout: Layout, table: DataFrame, weights: Weights) -> DataFrame:
-    """Per `doc_id`: `n_tokens`, `n_known` to the model, and two log10 probabilities of the text.
-
-    `score` is the model's, with each token's probability averaged over the samples of `weights`.
-    `base_score` is that of word frequencies with half a count added. All unknown words together
-    count as one more word. Rows that share an id, null included, are scored as one document.
-    """
-    lanes = _lanes(id_and_text(docs), layout, partial(_word_counts, layout.reading))
-    parcels = map_batches(id_and_text(docs), partial(_parcels, layout, lanes, True), _PARCEL)
-    copies = copy_per_lane(table, lanes)
-
-    def score_lane(parcels: pa.Table, model: pa.Table) -> pa.Table:
-        (row,) = model.to_pylist() or [_merged(layout.contexts, [])]
-        shard = Shard(row, layout.contexts)
-        scored = _scored(layout, shard, *weights(shard, row), rows_of(parcels.to_batches()))
-        return pa.Table.from_batches(scored, arrow_schema(SCORES))
-
-    joined = task_per_lane(parcels, lanes.sum()).cogroup(task_per_lane(copies, lanes.sum()))
-    return per_document(joined.applyInArrow(score_lane, SCORES))
-
-
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     """Rows one at a time, since each may hold megabytes."""
     for batch in batches:
@@ -238,7 +174,11 @@ def with_parents(keys: np.ndarray, contexts: Contexts) -> np.ndarray:
 
 
 def interpolated(shard: Shard, own: np.ndarray, backoff: np.ndarray, uniform: float) -> np.ndarray:
-    """Turn `own`, in place, into each entry's whole probability. See `Weights`."""
+    """Turn `own`, in place, into each entry's whole probability.
+
+    `own` per entry and `backoff` per context have one row per sample, such that
+    P(word | context) = own + backoff * P(word | parent of the context).
+    """
     for at in shard.levels:
         lower = own[:, shard.parent[at]] if at is not shard.levels[0] else uniform
         own[:, at] += backoff[:, shard.context[at]] * lower
@@ -271,31 +211,6 @@ def backed_off(
     return means
 
 
-def _plan_layout(
-    words: DataFrame, reading: Reading, widths: tuple[int, ...], min_shards: int, per_task: int
-) -> Layout:
-    tokens, n_words, ranked, _ = common_words(words)
-    frequent = ranked[: max(widths, default=0)]
-    contexts = Contexts(frequent, tuple(min(width, len(frequent)) for width in widths))
-    shards = max(min_shards, -(-tokens // per_task))
-    return Layout(reading, contexts, shards, tokens, n_words, per_task)
-
-
-def _lanes(
-    rows: DataFrame, layout: Layout, word_counts: Callable[[Batches], Batches]
-) -> np.ndarray:
-    """How many lanes each shard needs for the tokens that these rows send to it."""
-
-    def loads(batches: Batches) -> Batches:
-        load = np.zeros(layout.shards)
-        for counted in word_counts(batches):
-            shard = layout.shard_of(counted["word"].to_numpy())
-            load += np.bincount(shard, counted["n"].to_numpy(), layout.shards)
-        yield pa.record_batch({"shard": np.flatnonzero(load), "load": load[load > 0]})
-
-    return lanes_for(map_batches(rows, loads, LOADS), layout.shards, layout.tokens_per_task)
-
-
 def _word_counts(reading: Reading, batches: Batches) -> Batches:
     for batch in slices(batches, "text", _SLICE_BYTES):
         tokens = reading.tokens(batch["text"])
@@ -315,69 +230,6 @@ def _added_word_counts(reading: Reading, batches: Batches) -> Batches:
     yield pa.record_batch({"word": words, "n": counts})
 
 
-def _parcels(layout: Layout, lanes: np.ndarray, by_document: bool, batches: Batches) -> Batches:
-    """Each slice's distinct n-grams with their counts, per document if asked, lane by lane."""
-    size = layout.contexts.size
-    for batch in slices(batches, "text", _SLICE_BYTES):
-        tokens = layout.reading.tokens(batch["text"])
-        ids = batch["doc_id"].fill_null(NULL_ID).to_numpy() * by_document
-        doc_ids, doc_of_text = np.unique(ids, return_inverse=True)
-        keys = tokens.index * size + layout.contexts.of(tokens)
-        keys = keys * len(doc_ids) + np.repeat(doc_of_text, tokens.per_text)
-        keys, counts = np.unique(keys, return_counts=True)
-        keys, doc = np.divmod(keys, len(doc_ids))
-        word, context = np.divmod(keys, size)
-        shard = layout.shard_of(tokens.vocabulary)[word]
-        lane = (scrambled(doc_ids)[doc] if by_document else context) % lanes[shard]
-        lane += offsets_of(lanes)[shard]
-        order = np.argsort(lane.astype(np.min_scalar_type(lanes.sum())), kind="stable")
-        rows = []
-        for at in np.split(order, run_starts(lane[order])[1:]):
-            is_new_word = np.diff(word[at], prepend=-1) > 0
-            has_doc = np.bincount(doc[at]) > 0
-            rows.append(
-                {
-                    "shard": shard[at[0]],
-                    "words": squeeze_sorted(tokens.vocabulary[word[at][is_new_word]]),
-                    "keys": squeeze_sorted((np.cumsum(is_new_word) - 1) * size + context[at]),
-                    "counts": squeeze(counts[at]),
-                    "lane": lane[at[0]],
-                    "docs": squeeze((np.cumsum(has_doc) - 1)[doc[at]]),
-                    "doc_ids": squeeze_sorted(doc_ids[np.flatnonzero(has_doc)]),
-                }
-            )
-        yield pa.RecordBatch.from_pylist(rows, arrow_schema(_PARCEL))
-
-
-def _merged(contexts: Contexts, parcels: Iterable[dict]) -> dict:
-    """The sum of one shard's parcels. Memory follows its distinct n-grams, not the parcels."""
-    nothing = np.zeros(0, np.int64)
-    parts, shard, waiting = [(nothing, nothing, nothing)], 0, 0
-    for row in parcels:
-        shard, counts = row["shard"], unsqueeze(row["counts"])
-        parts.append((unsqueeze_sorted(row["words"]), unsqueeze_sorted(row["keys"]), counts))
-        waiting += len(counts)
-        if waiting > max(len(parts[0][1]), 2**20):
-            parts, waiting = [_added(parts, contexts.size)], 0
-    words, keys, counts = _added(parts, contexts.size)
-    shorter = keys
-    for _ in contexts.widths:
-        shorter = distinct(_parent_keys(shorter, contexts))
-        keys, counts = _summed([keys, shorter], [counts, np.zeros_like(shorter)])
-    return {
-        "shard": shard,
-        "words": squeeze_sorted(words),
-        "keys": squeeze_sorted(keys),
-        "counts": squeeze(counts),
-    }
-
-
-def _added(parts: list[tuple], size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    words = distinct(np.concatenate([own_words for own_words, _, _ in parts]))
-    keys = [np.searchsorted(words, own)[key // size] * size + key % size for own, key, _ in parts]
-    return words, *_summed(keys, [counts for _, _, counts in parts])
-
-
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate(keys)
     order = np.argsort(keys, kind="stable")
@@ -390,30 +242,6 @@ def _parent_keys(keys: np.ndarray, contexts: Contexts) -> np.ndarray:
     return keys - context + contexts.parent[context]
 
 
-def _scored(
-    layout: Layout, shard: Shard, own: np.ndarray, backoff: np.ndarray, parcels: Iterable[dict]
-) -> Batches:
-    contexts, uniform = layout.contexts, layout.uniform
-    base = layout.base_scores(shard.word_counts())
-    chances = interpolated(shard, own, backoff, uniform)
-    known = np.append(np.log10(chances.mean(axis=0)), 0)
-
-    for row in parcels:
-        word, context = np.divmod(unsqueeze_sorted(row["keys"]), contexts.size)
-        word = position_in(shard.words, unsqueeze_sorted(row["words"]))[word]
-        entry = position_in(shard.keys, word * contexts.size + context)
-        logs = known[entry]
-
-        at = np.flatnonzero(entry < 0)
-        whole = np.ones((len(chances), len(at)))
-        rest = backed_off(shard, chances, backoff, uniform, word[at], context[at], whole)
-        logs[at] = np.log10(rest)
-
-        doc, counts = unsqueeze(row["docs"]), unsqueeze(row["counts"])
-        sums = [np.bincount(doc, counts * value) for value in (1, word >= 0, base[word], logs)]
-        yield pa.record_batch([unsqueeze_sorted(row["doc_ids"]), *sums], arrow_schema(SCORES))
-
-
 def arrow_schema(schema: str) -> pa.Schema:
     types = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64()}
     fields = (field.split() for field in schema.split(", "))

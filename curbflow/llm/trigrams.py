@@ -79,17 +79,25 @@ class Plan(ngrams.Layout):
     ranks: Broadcast[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
-    def of(cls, docs: DataFrame, min_shards: int, tokens_per_task: int) -> Plan:
-        words = ngrams.count_words(docs, Reading())
+    def of(
+        cls,
+        docs: DataFrame,
+        min_shards: int,
+        tokens_per_task: int,
+        reading: Reading = Reading(),
+        trunk_widths: tuple[int, int] = _TRUNK_WIDTHS,
+    ) -> Plan:
+        """With `trunk_widths` of 0, every previous word is a branch of the empty context."""
+        words = ngrams.count_words(docs, reading)
         tokens, n_words, ranked, counts = ngrams.common_words(words, _least_ranked(words))
         release(words)
         crowded = int((2 * counts > tokens_per_task).sum())
-        widths = tuple(min(width, crowded) for width in _TRUNK_WIDTHS)
+        widths = tuple(min(width, crowded) for width in trunk_widths)
         trunk = Contexts(ranked[: widths[0]], widths)
         shards, by_hash = max(min_shards, -(-tokens // tokens_per_task)), np.argsort(ranked)
         ranks = ranked[by_hash], np.append(by_hash + 1, 0).astype(np.int32)
         ranks = docs.sparkSession.sparkContext.broadcast(ranks)
-        return cls(Reading(), trunk, shards, tokens, n_words, tokens_per_task, ranks)
+        return cls(reading, trunk, shards, tokens, n_words, tokens_per_task, ranks)
 
     @property
     def trunk_shards(self) -> int:

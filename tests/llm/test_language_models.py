@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from curbflow.llm import queries
+from curbflow.llm import quality, queries
 from curbflow.llm.contexts import Reading
 from curbflow.llm.kneser_ney import KneserNey
 from curbflow.llm.pitman_yor import PitmanYor
@@ -37,7 +37,7 @@ class TextbookKneserNey:
         self.counts = Counter(gram for text in texts for gram in trigrams(text))
         for size in (3, 2):
             self.counts.update(gram[1:] for gram in list(self.counts) if len(gram) == size)
-        self.followers = defaultdict(list)
+        self.followers, self.sums = defaultdict(list), {}
         for gram, count in self.counts.items():
             self.followers[gram[:-1]].append(count)
         self.discounts = {size: self._discounts(size) for size in (1, 2, 3)}
@@ -53,8 +53,10 @@ class TextbookKneserNey:
         if not seen:
             return lower
         discounts, count = self.discounts[len(gram)], self.counts[gram]
-        freed = sum(discounts[min(other, 3)] for other in seen)
-        return (count - discounts[min(count, 3)] + freed * lower) / sum(seen)
+        if gram[:-1] not in self.sums:
+            self.sums[gram[:-1]] = sum(discounts[min(other, 3)] for other in seen), sum(seen)
+        freed, total = self.sums[gram[:-1]]
+        return (count - discounts[min(count, 3)] + freed * lower) / total
 
     def perplexity(self, text: str | None) -> float:
         return math.exp(-np.mean([math.log(self.chance(gram)) for gram in trigrams(text)]))
@@ -65,12 +67,23 @@ def test_kneser_ney_equals_the_textbook_model(spark, shards, tokens_per_task):
     training = [prose(seed, 10 + seed, 600) for seed in range(50)] + ["", prose(3, 13, 600)]
     unseen = [*ODD_TEXTS, *(prose(seed, 80, 900) for seed in range(60, 70)), training[7]]
     docs = documents(spark, enumerate(training))
-    model = KneserNey.train(docs, Reading(), (1000, 1000), shards, tokens_per_task)
+    model = KneserNey.train(docs, Reading(), shards, tokens_per_task)
     scored = model.perplexities(with_clashing_columns(documents(spark, enumerate(unseen))))
     textbook = TextbookKneserNey(training)
     assert [x for _, _, x in tuples(scored)] == pytest.approx([*map(textbook.perplexity, unseen)])
 
 
+def test_the_quality_model_keeps_the_contexts_of_rare_words(spark):
+    # Made-up texts with over 70,000 different words, most of which occur once.
+    rare = " ".join(f"r{number}" for number in range(70_000))
+    training = [rare, *(prose(seed, 300, 5000) for seed in range(60))]
+    tried = [rare, training[5], prose(99, 400, 8000), " ".join(rare.split()[:500][::-1])]
+    model = KneserNey.train(documents(spark, enumerate(training)), quality.READING)
+    scored = model.perplexities(documents(spark, enumerate(tried)))
+    textbook = TextbookKneserNey(training)
+    assert [x for _, _, x in tuples(scored)] == pytest.approx([*map(textbook.perplexity, tried)])
+
+
 def seating_chances(customers: int, opening: float, base: float, discount: float) -> np.ndarray:
     """The chances of 1, 2, ... tables, from seating one customer after another in every way."""
     weights = Counter({(): 1.0})
