@@ -88,13 +88,9 @@ def domain_posteriors(
 
 
 def fit_rates(
-    members: DataFrame,
-    weights: Sequence[float],
-    budget: float = 1.0,
-    max_rate: float = 4.0,
-    tolerance: float = 1e-4,
+    members: DataFrame, weights: Sequence[float], budget: float = 1.0, tolerance: float = 1e-4
 ) -> DataFrame:
-    """Add a `rate` from 0 to `max_rate` to rows of `n_tokens` and `posteriors`.
+    """Add a `rate` of 0 or more, with no upper limit, to rows of `n_tokens` and `posteriors`.
 
     The targets are `budget` times the corpus's tokens, divided up by `weights`. Projected gradient
     descent minimises the squared misses of the targets, each over its domain's own mass of tokens.
@@ -109,7 +105,7 @@ def fit_rates(
             "Weights and budget must not be negative, and some weight must be positive."
         )
     shares = [F.col("posteriors")[at] for at in range(len(weights))]
-    rates = stored = materialize(members.withColumn("rate", F.lit(float(min(budget, max_rate)))))
+    rates = stored = materialize(members.withColumn("rate", F.lit(float(budget))))
 
     def totals(rate: Column) -> list[float]:
         sums = rates.agg(*(F.sum(rate * F.col("n_tokens") * share) for share in shares)).first()
@@ -132,10 +128,7 @@ def fit_rates(
         gradient = reduce(
             add, (x * (miss * scale) for x, miss, scale in zip(shares, misses, scales))
         )
-        projected = F.least(
-            F.greatest(F.col("rate") - gradient, F.lit(0.0)), F.lit(float(max_rate))
-        )
-        rates = rates.withColumn("rate", projected)
+        rates = rates.withColumn("rate", F.greatest(F.col("rate") - gradient, F.lit(0.0)))
         if step % _STEPS_PER_WRITE == 0:
             previous, stored = stored, materialize(rates)
             rates = stored

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from curbflow.llm import mixing, queries
 from tests.llm.support import (
     ODD_TEXTS,
@@ -54,6 +55,26 @@ def test_the_sample_meets_its_targets(spark):
     assert np.mean(right) > 0.9
 
 
+def test_a_language_with_a_fiftieth_of_the_tokens_meets_its_target(spark, tmp_path, caplog):
+    # Made-up languages, which have a fifth of their words in common.
+    langs = ["en"] * 140 + ["de"] * 28 + ["fr"] * 28 + ["es"] * 4
+    rows = [
+        (id_, f"{prose(id_, 80, 30, lang)} {prose(id_, 20, 30)}", lang)
+        for id_, lang in enumerate(langs)
+    ]
+    docs, folder = documents(spark, rows), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
+    labels.write.parquet(f"{folder}/labels.parquet")
+
+    found = records(queries.mixing_plan(spark, folder))
+    total, targets = sum(row["n_tokens"] for row in found), list(queries.MIX_TARGETS.values())
+    assert expected_tokens(found) / total == pytest.approx(targets, abs=1e-4)
+    spanish = corpus_pipeline.mix_languages(spark, docs, folder).where(F.col("lang") == "es")
+    assert spanish.count() / len(rows) == pytest.approx(queries.MIX_TARGETS["es"], abs=0.02)
+    assert "can't all be met" not in caplog.text
+
+
 def test_blurred_memberships_need_rates_of_zero(spark):
     rng = np.random.default_rng(1)
     rows = members(spark, rng.dirichlet([0.3] * 3, 400), rng.integers(0, 100, 400))
@@ -66,7 +87,7 @@ def test_blurred_memberships_need_rates_of_zero(spark):
 def test_unreachable_targets_are_approached_with_a_warning(spark, caplog):
     rows = members(spark, np.array([[1.0, 0, 0], [0, 1.0, 0]]), np.array([990, 10]))
     found = tuples(mixing.fit_rates(rows, [1, 1, 2]), "n_tokens", "rate")
-    assert found == [(10, 4.0), (990, pytest.approx(250 / 990))]
+    assert found == [(10, pytest.approx(250 / 10)), (990, pytest.approx(250 / 990))]
     assert "can't all be met" in caplog.text
 
 
