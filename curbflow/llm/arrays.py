@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 
 _MAX_SLICE_ROWS = 8192
@@ -107,6 +108,29 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
                 yield batch.slice(start, end - start)
 
 
+def group_starts(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """`run_starts` for columns of any type, in a batch that has rows and no null keys."""
+    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]) for key in keys]
+    return np.flatnonzero(np.append(True, np.logical_or.reduce([*map(np.asarray, changes)])))
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
+    """Rows that are sorted by `keys`, in batches that never end in the middle of a group."""
+    waiting = []
+    for batch in filter(len, batches):
+        if last := group_starts(batch, keys)[-1]:
+            yield pa.concat_batches([*waiting, batch[:last]])
+            waiting = []
+        elif waiting and not waiting[-1].select(keys)[-1:].equals(batch.select(keys)[:1]):
+            yield pa.concat_batches(waiting)
+            waiting = []
+        waiting.append(batch[last:])
+    if waiting:
+        yield pa.concat_batches(waiting)
+
+
 def squeeze(values: np.ndarray) -> list[bytes]:
     """Whole numbers as compressed planes: all lowest bytes, all second bytes, and so on.
 

@@ -15,6 +15,11 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def short_digest(text: Column) -> Column:
+    """The first sixteen bytes of a text's SHA-256."""
+    return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
+
+
 def indices(count: Column) -> Column:
     """The array 0, 1, ... count - 1, which is empty for a count of 0."""
     return (

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.llm import mixing, packing, quality, secret_scan, simhash, token_files
+from curbflow.llm import filter_audit, mixing, packing, quality, secret_scan, simhash, token_files
 from curbflow.llm.corpus import read_corpus_table
+from curbflow.llm.minhash import MinHashDedup
 from curbflow.llm.neighbours import PermutationIndex
 from curbflow.llm.pitman_yor import PitmanYor
 from curbflow.llm.tokens import tokenizer_path
@@ -138,3 +139,31 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         count(lambda secret: secret["live"]).alias("n_live"),
         count(lambda secret: ~secret["live"]).alias("n_examples"),
     )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five cleaning filters remove from each language, in each of their 120 orders.
+
+    A is for short texts, B for repetitive ones, C for capitals, D for symbols and E for copies.
+    """
+    labels = read_corpus_table(spark, data_dir, "labels")
+    return filter_audit.audit_documents(
+        read_corpus_table(spark, data_dir, "documents"),
+        filters={
+            "A": filter_audit.has_few_words(200),
+            "B": filter_audit.is_repetitive(50),
+            "C": filter_audit.has_many_capitals(3),
+            "D": filter_audit.holds_any_of("#$%&*|"),
+        },
+        part=F.col("lang"),
+        copy_filter="E",
+        watched={
+            "good_lost": labels.where(F.col("quality") == 1),
+            "toxic_lost": labels.where(F.col("toxic") == 1),
+        },
+    )
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of texts that are linked by sharing 80% of their word pairs."""
+    return MinHashDedup(shingle_words=2).groups(read_corpus_table(spark, data_dir, "documents"))

@@ -56,12 +56,12 @@ class Words:
         """A 64-bit hash of each whole word. Short ones are mixed together, eight bytes a step."""
         starts, lengths = self.offsets[:-1], np.diff(self.offsets)
         eight_from = np.ndarray(len(self.buffer), "<u8", self.buffer + bytes(7), strides=(1,))
-        hashes = _mixed(eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
+        hashes = mixed(eight_from[starts] & _FIRST_BYTES.take(lengths, mode="clip"))
         at = np.flatnonzero(lengths > 8)
         for done in range(8, _SHORT_WORD_BYTES, 8):
             left = lengths[at] - done
             more = eight_from[starts[at] + done] & _FIRST_BYTES.take(left, mode="clip")
-            hashes[at] = _mixed(hashes[at] ^ more)
+            hashes[at] = mixed(hashes[at] ^ more)
             at = at[left > 8]
         hashes[at] = hash_spans(self.buffer, starts[at], starts[at] + lengths[at])
         return hashes
@@ -73,7 +73,7 @@ def hash_spans(buffer: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarra
     return np.fromiter(map(xxh64_intdigest, spans, repeat(SEED)), np.uint64, len(starts))
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
     """The finaliser of SplitMix64, in place. It never maps two values to one."""
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         values ^= values >> shift
