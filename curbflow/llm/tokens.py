@@ -32,6 +32,7 @@ _REMEMBERED_PIECES = 1_000_000
 _LONGEST_REMEMBERED = 64
 _WORDS_AT_ONCE = 48
 _SEPARATOR = "7"
+_UNTRIED = -1
 _ENDS_A_WORD = bytes(chr(byte) in f" \n{punctuation}" for byte in range(256))
 
 # A tokenizer that reads this differently in pieces gets whole texts instead.
@@ -83,6 +84,7 @@ class PieceTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.encode_special_tokens = True
         self._known: dict[bytes, bytes] = {}
+        self._stays_letter = np.full(2**16, _UNTRIED, np.int8)
         self._separator = self._ids([_SEPARATOR])[0]
         self._cuts_safely = len(self._separator) == 1
         in_pieces, _ = self.encode(pa.array([_PROBE.encode()]))
@@ -92,13 +94,33 @@ class PieceTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and where each text's ids start."""
         data, text_offsets = flat_bytes(texts)
-        is_cut = _cut_marks(data) if self._cuts_safely else np.zeros(len(data) + 1, bool)
+        is_cut = self._cut_marks(data) if self._cuts_safely else np.zeros(len(data) + 1, bool)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = binary_array(data, cuts).dictionary_encode()
         ids, offsets = flat_bytes(self._ids_of(pieces.dictionary).take(pieces.indices))
         return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, text_offsets)] // ID_TYPE.itemsize
 
+    def _cut_marks(self, data: np.ndarray) -> np.ndarray:
+        """Marks white space that follows visible ASCII, and it or punctuation after a letter."""
+        marks = np.zeros(len(data) + 1, bool)
+        at = np.flatnonzero(np.frombuffer(data.tobytes().translate(_ENDS_A_WORD), bool)[3:]) + 3
+        before = _code_points_before(data, at)
+        for code in np.unique(before[self._stays_letter[before] == _UNTRIED]):
+            self._stays_letter[code] = self._is_letter_when_normalised(chr(code))
+        is_visible = (before > 0x20) & (before < 0x7F)
+        marks[at] = (self._stays_letter[before] > 0) | (data[at] <= 0x20) & is_visible
+        return marks
+
+    def _is_letter_when_normalised(self, character: str) -> bool:
+        """Lower-casing İ, for one, leaves a combining dot, which joins the punctuation after it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if not character.isalpha() or splitter is None:
+            return False
+        normal = character if normalizer is None else normalizer.normalize_str(character)
+        starts = [start for _, (start, _) in splitter.pre_tokenize_str(f"{normal}.")]
+        return normal[-1:].isalpha() and len(normal) in starts
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_PIECES:
             self._known.clear()
@@ -138,20 +160,14 @@ def _as_bytes(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return ids_column(ids, offsets).to_numpy(zero_copy_only=False)
 
 
-def _cut_marks(data: np.ndarray) -> np.ndarray:
-    """Marks white space that follows a visible character, and punctuation that follows a letter.
-
-    Only ASCII and the UTF-8 ranges below are recognised. A cut that is missed costs only time.
-    """
-    marks = np.zeros(len(data) + 1, bool)
-    at = np.flatnonzero(np.frombuffer(data.tobytes().translate(_ENDS_A_WORD), bool)[3:]) + 3
-    last, second, third = data[at - 1], data[at - 2], data[at - 3]
-    letter = (last | 0x20) - np.uint8(ord("a")) < 26
-    # Accented Latin letters but for the two signs among them, Cyrillic, and most of CJK.
-    letter |= (second >= 0xC3) & (second <= 0xC9) & (last != 0x97) & (last != 0xB7)
-    letter |= (second == 0xD0) | (second == 0xD1) | (third >= 0xE5) & (third <= 0xE9)
-    marks[at] = letter | (data[at] <= 0x20) & (last > 0x20) & (last < 0x7F)
-    return marks
+def _code_points_before(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The characters that end at some places of UTF-8 text; 0 for one of four bytes."""
+    codes = data[at - 1].astype(np.uint16)
+    wide = np.flatnonzero(codes >= 0x80)
+    second, third = (data[at[wide] - back].astype(np.uint16) for back in (2, 3))
+    low_bits = (second & 0x3F) << 6 | codes[wide] & 0x3F
+    codes[wide] = np.select([second >= 0xC0, third >> 4 == 0xE], [low_bits, third << 12 | low_bits])
+    return codes
 
 
 def _encoded_batches(

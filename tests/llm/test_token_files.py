@@ -4,6 +4,7 @@ import heapq
 import itertools
 import zlib
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +31,34 @@ from tests.support import sample_data, tuples
 
 WORDS = queries.STORAGE_TOKENIZER
 TRICKY = st.text(st.sampled_from(" \n\t\r\x1c\x85\xa0 　́'sdaZ1.éèΣ東\U0001f600"))
+ANYTHING = st.text(st.characters(codec="utf-8") | st.sampled_from(f" \nİa{punctuation}"))
+
+
+def wrongly_encoded(tokenizer: PieceTokenizer, name: str, texts: list[str]) -> list[str]:
+    ids, offsets = tokenizer.encode(pa.array([text.encode() for text in texts]))
+    found = (ids[start:end].tobytes() for start, end in itertools.pairwise(offsets))
+    return [text for text, own in zip(texts, found) if own != plain_ids(name, text, 0)[:-4]]
 
 
 @pytest.mark.parametrize("name", [WORDS, queries.PACKING_TOKENIZER])
 def test_pieces_give_the_ids_of_whole_texts(name):
     tokenizer = PieceTokenizer(Path(tokenizer_path(name)).read_text())
 
-    @settings(max_examples=400, deadline=None, database=None)
-    @given(st.lists(TRICKY, min_size=1, max_size=4))
+    @settings(max_examples=1000, deadline=None, database=None)
+    @given(st.lists(TRICKY | ANYTHING, min_size=1, max_size=4))
     def check(texts):
-        ids, offsets = tokenizer.encode(pa.array([text.encode() for text in texts]))
-        found = [ids[start:end].tobytes() for start, end in itertools.pairwise(offsets)]
-        assert found == [plain_ids(name, text, 0)[:-4] for text in texts]
+        assert wrongly_encoded(tokenizer, name, texts) == []
 
     check()
 
 
+@pytest.mark.parametrize("name", [WORDS, queries.PACKING_TOKENIZER])
+def test_every_letter_before_every_separator_gives_the_ids_of_the_whole_text(name):
+    letters = filter(str.isalpha, map(chr, range(2**16)))
+    texts = ["TAKSİ.", "KAYSERİ, 2025", *(x.join(f"ab \n{punctuation}s") for x in letters)]
+    assert wrongly_encoded(PieceTokenizer(Path(tokenizer_path(name)).read_text()), name, texts) == []
+
+
 def test_a_tokenizer_that_joins_across_spaces_gets_whole_texts():
     whole = Tokenizer(models.WordLevel({"?": 0, "a b": 1}, "?"))
     whole.pre_tokenizer = pre_tokenizers.Split(";", "removed")
