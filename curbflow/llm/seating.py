@@ -7,18 +7,37 @@ customers sit at t tables with a chance proportional to
 
 where S sums over all ways to seat them (a generalised Stirling number), `base` is the dish's
 probability in the parent, and `opening` is the restaurant's weight for a new table (Teh, 2006).
+Every draw is from that distribution itself, however many customers there are.
 """
 
 from __future__ import annotations
 
-from functools import cache
+from typing import NamedTuple
 
 import numpy as np
 
-from curbflow.llm.arrays import run_starts
+from curbflow.llm.arrays import groups_of
+from curbflow.llm.stirling import log_gamma, log_stirling
 
-_MAX_EXACT = 128
-_BISECTIONS = 48
+# Up to so many customers, listing all chances is quicker than rejection.
+_LISTED = 128
+_LIST_CELLS = 2**22
+_BISECTIONS = 32
+
+
+class _Dishes(NamedTuple):
+    customers: np.ndarray
+    opening: np.ndarray
+    base: np.ndarray
+    discount: float
+
+    def at(self, chosen: np.ndarray) -> _Dishes:
+        return _Dishes(*(values[chosen] for values in self[:-1]), self.discount)
+
+    def log_weight(self, tables: np.ndarray) -> np.ndarray:
+        opened = log_gamma(self.opening / self.discount + tables)
+        seatings = log_stirling(self.discount, self.customers, tables)
+        return seatings + opened + tables * np.log(self.base * self.discount)
 
 
 def draw_tables(
@@ -28,39 +47,81 @@ def draw_tables(
     discount: float,
     rng: np.random.Generator,
 ) -> np.ndarray:
-    """One Gibbs draw for each dish: exact up to 128 customers, by its normal limit beyond."""
-    tables = np.ones(len(customers), np.int64)
-    few = np.flatnonzero((customers > 1) & (customers <= _MAX_EXACT))
-    few = few[np.argsort(customers[few].astype(np.int16), kind="stable")]
-    for at in np.split(few, run_starts(customers[few]))[1:]:
-        count = customers[at[0]]
-        steps = np.log((opening[at] + discount * np.arange(count)[:, None]) * base[at])
-        logs = log_stirling(discount, _MAX_EXACT)[count, 1 : count + 1, None] + steps.cumsum(axis=0)
-        chances = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
-        tables[at] += (chances < rng.random(len(at)) * chances[-1]).sum(axis=0)
-    many = np.flatnonzero(customers > _MAX_EXACT)
-    mean, variance = _saddle_point(customers[many], opening[many], base[many], discount)
-    tables[many] = np.clip(np.rint(rng.normal(mean, np.sqrt(variance))), 1, customers[many])
+    """One Gibbs draw for each dish."""
+    dishes, tables = _Dishes(customers, opening, base, discount), np.ones(len(customers), np.int64)
+    by_rejection = (customers > _LISTED) & (opening >= least_concave_opening(discount))
+    tables[by_rejection] = _by_rejection(dishes.at(by_rejection), rng)
+    listed = np.flatnonzero((customers > 1) & ~by_rejection)
+    for count, at in groups_of(customers[listed]):
+        for some in np.array_split(listed[at], min(len(at), 1 + count * len(at) // _LIST_CELLS)):
+            tables[some] = _from_list(count, dishes.at(some), rng)
+    return tables
+
+
+def least_concave_opening(discount: float) -> float:
+    """From this opening on, the logarithms of the chances are concave in the number of tables.
+
+    The bound was found numerically, with room to spare. Near a discount of 1 there is none.
+    """
+    if discount > 0.9:
+        return np.inf
+    return 0.0 if discount <= 0.75 else 0.25 / (1 - discount) ** 2
+
+
+def _from_list(count: int, dishes: _Dishes, rng: np.random.Generator) -> np.ndarray:
+    earlier = np.arange(count)
+    steps = np.log((dishes.opening + dishes.discount * earlier[:, None]) * dishes.base)
+    seatings = log_stirling(dishes.discount, np.full(count, count), earlier + 1)
+    logs = seatings[:, None] + steps.cumsum(axis=0)
+    chances = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
+    return 1 + (chances < rng.random(len(dishes.base)) * chances[-1]).sum(axis=0)
+
+
+def _by_rejection(dishes: _Dishes, rng: np.random.Generator) -> np.ndarray:
+    """Concave log chances lie under their tangents, so one on each side of the peak gives two
+    geometric distributions to propose from (Devroye, 1987). Three in four proposals are taken."""
+    mean, variance = _saddle_point(*dishes)
+    middle = np.clip(mean, 1, dishes.customers - 1).astype(np.int64)
+    sides = [_side(dishes, middle, np.sqrt(variance), direction) for direction in (-1, 1)]
+    height, slope, length = (np.stack(pair) for pair in zip(*sides))
+    log_mass = height + np.log(np.expm1(slope * length) / np.expm1(slope))
+    right_share = np.exp(log_mass[1] - np.logaddexp(*log_mass))
+
+    tables, at = np.empty(len(middle), np.int64), np.arange(len(middle))
+    while len(at):
+        side = (rng.random(len(at)) < right_share[at]).astype(np.int64)
+        rate, most = slope[side, at], length[side, at]
+        steps = np.log1p(rng.random(len(at)) * np.expm1(rate * most)) / rate
+        steps = np.minimum(steps.astype(np.int64), most - 1)
+        tables[at] = np.where(side, middle[at] + 1 + steps, middle[at] - steps)
+        excess = height[side, at] + rate * steps - dishes.at(at).log_weight(tables[at])
+        at = at[rng.standard_exponential(len(at)) < excess]
     return tables
 
 
-@cache
-def log_stirling(discount: float, most: int) -> np.ndarray:
-    """log S(c, t). The next customer opens a table, or joins one with weight c - t * discount."""
-    logs = np.full((most + 1, most + 1), -np.inf)
-    logs[0, 0] = 0
-    for seated in range(most):
-        tables = np.arange(1, seated + 1)
-        logs[seated + 1, 1:] = logs[seated, :-1]
-        joining = logs[seated, tables] + np.log(seated - tables * discount)
-        logs[seated + 1, tables] = np.logaddexp(logs[seated + 1, tables], joining)
-    return logs
+def _side(
+    dishes: _Dishes, middle: np.ndarray, reach: np.ndarray, direction: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tangent over the tables up to `middle`, or over those beyond it: its height at the inner
+    end, its slope outward, and how many numbers it covers. It touches about `reach` steps out."""
+    first, length = (middle + 1, dishes.customers - middle) if direction > 0 else (middle, middle)
+    height, slope, reach = np.empty(len(middle)), np.empty(len(middle)), reach.astype(np.int64) + 1
+    at = np.arange(len(middle))
+    while len(at):
+        out = np.minimum(reach[at], length[at] - 1)
+        inner, outer = (dishes.at(at).log_weight(first[at] + direction * n) for n in (out - 1, out))
+        slope[at] = np.where(outer == inner, -1e-300, outer - inner)
+        height[at] = outer - slope[at] * out
+        # A tangent that hardly falls would waste proposals, so it is moved further out.
+        at = at[(slope[at] * out > -0.5) & (out < length[at] - 1)]
+        reach[at] *= 2
+    return height, slope, length
 
 
 def _saddle_point(
     customers: np.ndarray, opening: np.ndarray, base: np.ndarray, discount: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The mean and variance of the number of tables.
+    """Roughly the mean and variance of the number of tables, to tell where to lay the tangents.
 
     Table sizes are independent but for their sum. A tilt of (1 - slack) per customer is chosen so
     that their expected sum is the actual one, and the count given that sum is then near normal.

@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -12,7 +13,8 @@ from curbflow.llm.contexts import Reading
 from curbflow.llm.kneser_ney import KneserNey
 from curbflow.llm.pitman_yor import PitmanYor
 from curbflow.llm.restaurants import Prior
-from curbflow.llm.seating import draw_tables, log_stirling
+from curbflow.llm.seating import draw_tables, least_concave_opening
+from curbflow.llm.stirling import log_stirling
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -109,16 +111,42 @@ def test_tables_are_drawn_as_the_restaurant_seats_them(case):
     assert shares == pytest.approx(seating_chances(*case), abs=0.01)
 
 
-@pytest.mark.parametrize("opening, base", [(20_000.0, 0.01), (3000.0, 0.01)])
-def test_the_normal_limit_is_close_to_the_exact_draw(opening, base):
-    logs = log_stirling(0.8, 500)[500, 1:] + np.log(
-        (opening + 0.8 * np.arange(500)) * base
-    ).cumsum()
-    chances, tables = np.exp(logs - logs.max()), np.arange(1, 501)
-    mean = np.average(tables, weights=chances)
-    found = draws(500, opening, base, 0.8)
-    assert found.mean() == pytest.approx(mean, rel=0.03)
-    assert found.var() == pytest.approx(np.average((tables - mean) ** 2, weights=chances), rel=0.15)
+@cache
+def stirling_row(discount: float, customers: int) -> np.ndarray:
+    """log S(customers, t) for t from 1, by seating one customer after another."""
+    row = np.zeros(1)
+    for seated in range(1, customers):
+        joining = row + np.log(seated - discount * np.arange(1, seated + 1))
+        row = np.logaddexp(np.append(joining, -np.inf), np.append(-np.inf, row))
+    return row
+
+
+def log_chances(customers: int, opening: float, base: float, discount: float) -> np.ndarray:
+    opened = np.log((opening + discount * np.arange(customers)) * base).cumsum()
+    return stirling_row(discount, customers) + opened
+
+
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.7, 0.75, 0.8, 0.85, 0.9, 0.99])
+@pytest.mark.parametrize("customers", [129, 1025, 5000])
+def test_stirling_numbers_of_any_size_and_where_chances_are_concave(discount, customers):
+    found = log_stirling(discount, np.full(customers, customers), np.arange(1, customers + 1))
+    error = np.abs(found - stirling_row(discount, customers)).max()
+    assert error < (1e-8 if discount <= 0.9 else 1e-6)
+    if (opening := least_concave_opening(discount) / 2 + 1e-6) < math.inf:
+        assert np.diff(log_chances(customers, opening, 1.0, discount), 2).max() < 1e-9
+
+
+@pytest.mark.parametrize("customers", [129, 5000])
+@pytest.mark.parametrize(
+    "case",
+    [(30.0, 1e-6, 0.9), (30.0, 0.9, 0.9), (3e3, 0.01, 0.8), (2e4, 0.1, 0.7), (1e7, 0.5, 0.85)]
+    + [(0.1, 0.5, 0.1), (0.5, 0.99, 0.95)],
+)
+def test_draws_for_many_customers_follow_the_exact_distribution(customers, case):
+    logs = log_chances(customers, *case)
+    exact = np.exp(logs - np.logaddexp.reduce(logs)).cumsum()
+    found = np.bincount(draws(customers, *case), minlength=customers + 1)[1:].cumsum() / 40_000
+    assert np.abs(found - exact).max() < 0.01
 
 
 class TextbookPitmanYor:
