@@ -24,9 +24,10 @@ from curbflow.llm.arrays import whole_groups
 from curbflow.llm.corpus import Batches, map_batches
 from curbflow.operators.frames import expand_range, union_all
 from curbflow.operators.skew import spread_join
-from curbflow.session import concurrently, materialize, release
+from curbflow.session import concurrently, materialize, release, shuffle_partitions
 
 TASK_NODES = 2**16
+_NEVER_SPLIT = 1024
 
 
 def subtree_totals(
@@ -37,11 +38,14 @@ def subtree_totals(
     `paths` covers the forest with paths down from its roots: a row per `path` and `depth` from 0,
     with the `node` there and its `parent`. `nodes` has those columns once for each node, naming the
     smallest path through it, with its tree's `root` and the weights. Both should be stored tables.
-    No task gets a component of over `task_nodes` nodes, and the result doesn't depend on that.
+    No task gets a component of over `task_nodes` nodes, or far over its share of all nodes. The
+    result doesn't depend on that.
     """
     if task_nodes < 1:
         raise ValueError("A task must take at least one node.")
     spark, sums = nodes.sparkSession, [F.sum(name).alias(name) for name in weights]
+    fair_share = 2 * nodes.count() // shuffle_partitions(spark)
+    task_nodes = min(task_nodes, max(fair_share, _NEVER_SPLIT))
     own = ["node", "parent", "path", "depth", *weights]
     large = nodes.select(*own, F.col("root").alias("component"), F.lit(0).cast("long").alias("top"))
     credits, scratch = [], []

@@ -73,8 +73,8 @@ class PrefixTrie:
             root = _node([zero] * (len(_SUMS) + 1))
             starts = starts.withColumns({"depth": zero, "node": root, "n_chars": zero})
             paths = materialize(union_all([_paths(turns, order), starts]))
-            nodes = materialize(_with_own_figures(paths))
-            totals = subtree_totals(nodes.withColumn("root", root), paths, _ROLLED_UP, task_nodes)
+            nodes = materialize(_with_own_figures(paths).withColumn("root", root))
+            totals = subtree_totals(nodes, paths, _ROLLED_UP, task_nodes)
 
             # Only a node with several members can have a smaller one than its child.
             shared = nodes.where(F.col("n_convs") > 1).select("node", "path")
