@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from curbflow.llm.corpus import unused_name, whole_text
 from curbflow.operators.frames import join_on
+from curbflow.operators.skew import fits_broadcast, spread_join
 from curbflow.session import materialize, release
 
 _log = logging.getLogger(__name__)
@@ -38,16 +39,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int = 5000
     return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").drop("doc_id")
 
 
-def domain_posteriors(
-    docs: DataFrame, examples: DataFrame, domains: Sequence[str], max_features: int = 20_000
-) -> DataFrame:
+def domain_posteriors(docs: DataFrame, examples: DataFrame, domains: Sequence[str]) -> DataFrame:
     """Per `doc_id`: `n_tokens` (words) and `posteriors`, one for each of the domains.
 
-    The classifier is fitted on `examples` (`text`, `domain`) and their `max_features` most common
-    words, which bounds what is broadcast. Examples of other or null domains are ignored. Words of
-    one text are far from independent, so the evidence of n of them counts as that of the root of n.
-    A text without known words, null included, gets the prior, which is uniform without examples.
-    Rows that share an id, null too, are one document.
+    The classifier is fitted on every word of the `examples` (`text`, `domain`). Examples of other
+    or null domains are ignored. Words of one text are far from independent, so the evidence of n of
+    them counts as that of the root of n. Texts of any length count whole. One without known words,
+    null included, gets the prior, which is uniform without examples. Rows that share an id, null
+    too, are one document. Other columns are ignored, and an empty table gives no rows.
     """
     is_domain = [F.col("domain") == domain for domain in domains]
     sample = materialize(examples.where(F.col("domain").isin(*domains)).select("domain", "text"))
@@ -55,27 +54,23 @@ def domain_posteriors(
 
     names = [f"d{at}" for at in range(len(domains))]
     per_domain = [F.count_if(test).alias(name) for test, name in zip(is_domain, names)]
-    counts = (
+    counts = materialize(
         _words(sample, "domain").where(F.col("word").isNotNull()).groupBy("word").agg(*per_domain)
     )
-    common_first = [reduce(add, map(F.col, names)).desc(), "word"]
-    counts = materialize(counts.orderBy(*common_first).limit(max_features))
     features, *totals = counts.agg(F.count("*"), *map(F.sum, names)).first()
     release(sample)
     weights = [
         F.log((F.col(name) + 0.5) / ((total or 0) + 0.5 * max(features, 1))).alias(name)
         for name, total in zip(names, totals)
     ]
-
-    # A document's words are summed up right where they are split off, before any shuffle.
+    times = F.col("times")
     evidence = (
-        _words(docs, "doc_id")
-        .join(F.broadcast(counts.select("word", *weights)), "word", "left")
+        _weighed(_words(docs, "doc_id"), counts, weights)
         .groupBy("doc_id")
         .agg(
-            F.count("word").alias("n_tokens"),
-            F.count(names[0]).alias("known"),
-            *(F.sum(name).alias(name) for name in names),
+            F.sum(F.when(F.isnotnull("word"), times).otherwise(0)).alias("n_tokens"),
+            F.sum(F.when(F.isnotnull(names[0]), times)).alias("known"),
+            *(F.sum(times * F.col(name)).alias(name) for name in names),
         )
     )
     logits = [
@@ -165,6 +160,20 @@ def mix(
     return join_on(docs, plan, ["doc_id"], "inner").withColumn(copies, repeated).drop(copies)
 
 
+def _weighed(words: DataFrame, counts: DataFrame, weights: Sequence[Column]) -> DataFrame:
+    """The documents' words with their `weights`, null if unknown. A row counts so many `times`."""
+    # Most words are rare and have the same few counts, so two tables are far smaller than one.
+    profile = F.xxhash64(*counts.columns[1:]).alias("profile")
+    profile_of = counts.select("word", profile)
+    weights_of = materialize(counts.select(profile, *weights).distinct())
+    if fits_broadcast(profile_of) and fits_broadcast(weights_of):
+        # A document's words are then summed up right where they are split off.
+        words = words.withColumn("times", F.lit(1)).join(F.broadcast(profile_of), "word", "left")
+        return words.join(F.broadcast(weights_of), "profile", "left")
+    tallied = materialize(words.groupBy("doc_id", "word").agg(F.count("*").alias("times")))
+    return spread_join(tallied, counts.select("word", *weights), ["word"], "left")
+
+
 def _words(rows: DataFrame, key: str) -> DataFrame:
     """One row per word, as a hash. Runs of white space leave nulls, so every text has a row."""
     spaced = reduce(

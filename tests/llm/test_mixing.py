@@ -55,6 +55,44 @@ def test_the_sample_meets_its_targets(spark):
     assert np.mean(right) > 0.9
 
 
+def plain_naive_bayes(labelled: list[tuple[str, str]], texts: list[str]) -> np.ndarray:
+    counts = [Counter(" ".join(t for t, own in labelled if own == x).split()) for x in "ab"]
+    vocabulary, totals = counts[0].keys() | counts[1].keys(), [own.total() for own in counts]
+    found = []
+    for text in texts:
+        known = [word for word in text.split() if word in vocabulary]
+        logits = [
+            np.log(sum(own == domain for _, own in labelled) + 0.5)
+            + sum(np.log((seen[word] + 0.5) / (total + 0.5 * len(vocabulary))) for word in known)
+            / np.sqrt(len(known) or 1)
+            for domain, seen, total in zip("ab", counts, totals)
+        ]
+        found.append(np.exp(logits - np.logaddexp.reduce(logits)))
+    return np.array(found)
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_posteriors_are_those_of_plain_naive_bayes_on_every_word(spark, request, broadcast):
+    if not broadcast:
+        request.getfixturevalue("small_pieces")
+    labelled = [(prose(seed, 9000, 400_000), "aab"[seed % 3]) for seed in range(10)]
+    assert len({word for text, _ in labelled for word in text.split()}) > 25_000
+    texts = [prose(seed, 3 * seed, 400_000) for seed in range(20, 40)] + [" ", "never seen"]
+    given = spark.createDataFrame(labelled, "text string, domain string")
+    found = tuples(mixing.domain_posteriors(documents(spark, enumerate(texts)), given, "ab"))
+    assert [row[1] for row in found] == [len(text.split()) for text in texts]
+    assert np.array([row[2] for row in found]) == pytest.approx(plain_naive_bayes(labelled, texts))
+
+
+def test_rates_are_the_least_change_that_meets_the_targets(spark):
+    rng = np.random.default_rng(2)
+    posteriors, sizes = rng.dirichlet([0.2] * 3, 60), np.arange(1, 61)
+    supply, targets = posteriors.T * sizes, np.array([0.4, 0.35, 0.25]) * sizes.sum()
+    exact = 1 + posteriors @ np.linalg.solve(supply @ posteriors, targets - supply.sum(axis=1))
+    found = mixing.fit_rates(members(spark, posteriors, sizes), targets.tolist(), tolerance=1e-7)
+    assert [rate for _, rate in tuples(found, "n_tokens", "rate")] == pytest.approx(exact, abs=1e-5)
+
+
 def test_a_language_with_a_fiftieth_of_the_tokens_meets_its_target(spark, tmp_path, caplog):
     # Made-up languages, which have a fifth of their words in common.
     langs = ["en"] * 140 + ["de"] * 28 + ["fr"] * 28 + ["es"] * 4
