@@ -9,38 +9,21 @@ carries is estimated from how much the groups of its level really differ (empiri
 from __future__ import annotations
 
 from collections.abc import Sequence
-from statistics import NormalDist
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curbflow.llm.beta import beta_quantile
+from curbflow.llm.suffixes import with_domains
 from curbflow.operators.skew import spread_join
 from curbflow.session import materialize
 
-# Common public suffixes of two labels. Any other host's suffix is its last label.
-TWO_LABEL_SUFFIXES = (
-    "ac.uk",
-    "co.in",
-    "co.jp",
-    "co.kr",
-    "co.nz",
-    "co.uk",
-    "co.za",
-    "com.au",
-    "com.br",
-    "com.cn",
-    "com.mx",
-    "com.tr",
-    "github.io",
-    "gov.uk",
-    "org.uk",
-)
-
 _LEVELS = ("suffix", "domain", "host")
 
 # A prior counts as so many pages: at least, at most, and where its level can't tell.
 _WEAKEST, _STRONGEST, _UNINFORMED = 1.0, 1000.0, 10.0
+_LEAST_PRIOR = 1e-6
 
 
 class Rule(NamedTuple):
@@ -63,38 +46,43 @@ def path_of(url: Column) -> Column:
 
 
 def host_reputation(
-    hosts: DataFrame, confidence: float = 0.95, suffixes: Sequence[str] = TWO_LABEL_SUFFIXES
+    hosts: DataFrame, confidence: float = 0.95, suffix_rules: DataFrame | None = None
 ) -> DataFrame:
     """From one row per `host` with its `labelled` and `bad` pages: the posterior mean `bad_rate`,
-    and `bad_rate_bound`, which the true rate exceeds with about the given confidence."""
-    name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?$", "")
-    long_suffix = F.substring_index(name, ".", -2).isin(*suffixes)
-    suffix, domain = (
-        F.when(long_suffix, F.substring_index(name, ".", -labels - 1)).otherwise(
-            F.substring_index(name, ".", -labels)
-        )
-        for labels in (1, 2)
-    )
-    hosts = materialize(hosts.withColumns({"suffix": suffix, "domain": domain}))
+    and `bad_rate_bound`, the quantile that the true rate exceeds with the given confidence.
+
+    `suffix_rules` are the lines of a public suffix list, as `with_domains` takes them.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("The confidence must lie between 0 and 1.")
+    hosts = materialize(with_domains(hosts, suffix_rules))
     sums = [F.sum(count).alias(count) for count in ("labelled", "bad")]
     labelled, bad = hosts.agg(*sums).first()
 
-    judged = None
+    alpha, beta = F.col("alpha"), F.col("beta")
+    judged, mean = None, alpha / (alpha + beta)
     for depth, level in enumerate(_LEVELS):
         groups = hosts.groupBy(*_LEVELS[: depth + 1]).agg(*sums)
         if judged is None:
             groups = groups.withColumn("prior", F.lit(((bad or 0) + 0.5) / ((labelled or 0) + 1)))
         else:
-            parents = judged.select(_LEVELS[depth - 1], F.col("bad_rate").alias("prior"))
-            groups = groups.join(parents, _LEVELS[depth - 1])
+            parents = judged.select(_LEVELS[depth - 1], mean.alias("prior"))
+            groups = spread_join(materialize(groups), parents, [_LEVELS[depth - 1]])
         groups = materialize(groups)
         strength = _prior_strength(groups)
-        weight = strength + F.col("labelled")
-        rate = (strength * F.col("prior") + F.col("bad")) / weight
-        margin = NormalDist().inv_cdf(confidence) * F.sqrt(rate * (1 - rate) / (weight + 1))
-        bound = F.greatest(rate - margin, F.lit(0.0))
-        judged = groups.select(level, rate.alias("bad_rate"), bound.alias("bad_rate_bound"))
-    return judged
+        # Kept off 0 and 1, which rounding can reach where a level's pages are all alike.
+        prior = F.least(F.greatest("prior", F.lit(_LEAST_PRIOR)), F.lit(1 - _LEAST_PRIOR))
+        judged = groups.select(
+            level,
+            (strength * prior + F.col("bad")).alias("alpha"),
+            (strength * (1 - prior) + (F.col("labelled") - F.col("bad"))).alias("beta"),
+        )
+
+    # Hosts of one domain with the same record share a posterior, whose quantile is found once.
+    bound = beta_quantile(1 - confidence, alpha, beta).alias("bad_rate_bound")
+    bounds = materialize(judged.select("alpha", "beta").distinct().select("*", bound))
+    bounded = spread_join(judged, bounds, ["alpha", "beta"])
+    return bounded.select("host", mean.alias("bad_rate"), "bad_rate_bound")
 
 
 def filter_urls(
@@ -106,6 +94,7 @@ def filter_urls(
     The longest rule that fits decides, and of two equally long ones the first. Otherwise a page is
     blocked if its host's bound exceeds `max_bad_rate`. A null URL, or one without `://`, has the
     empty host and path. Without labels nothing is blocked but by rule. Repeated rows count twice.
+    URLs of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     pages = materialize(

@@ -1,11 +1,14 @@
 from __future__ import annotations
 
 import re
+from itertools import product
 
 import numpy as np
 import pytest
 
 from curbflow.llm import queries
+from curbflow.llm.beta import beta_quantile
+from curbflow.llm.suffixes import with_domains
 from curbflow.llm.url_filter import filter_urls, host_reputation
 from tests.llm.support import sample_rows, with_clashing_columns, without_python
 from tests.support import records, sample_data, tuples
@@ -98,5 +101,60 @@ def test_shrunken_rates_beat_raw_and_pooled_ones(spark):
     assert np.mean(truth > bounds) == pytest.approx(0.95, abs=0.05)
 
 
+def plain_quantile(share: float, alpha: float, beta: float) -> float:
+    """Add the density up over a fine grid of log odds."""
+    odds = np.log(alpha / beta) + np.sinh(np.linspace(-25, 25, 2_000_001)) * 1e-3
+    middles = (odds[1:] + odds[:-1]) / 2
+    logs = -alpha * np.logaddexp(0, -middles) - beta * np.logaddexp(0, middles)
+    below = np.cumsum(np.exp(logs - logs.max()) * np.diff(odds))
+    return np.exp(-np.logaddexp(0, -np.interp(share * below[-1], below, odds[1:])))
+
+
+@pytest.mark.parametrize("share", [0.001, 0.05, 0.9])
+def test_quantiles_are_those_of_the_beta_distribution(spark, share):
+    pairs = sorted(product([1e-5, 0.04, 0.75, 3.25, 80.0, 3e6], repeat=2))
+    rows = spark.createDataFrame(pairs, "a double, b double")
+    found = tuples(rows.select("*", beta_quantile(share, rows["a"], rows["b"]).alias("quantile")))
+    expected = [plain_quantile(share, *pair) for pair in pairs]
+    assert [row[2] for row in found] == pytest.approx(expected, abs=1e-6)
+
+
+def test_posteriors_are_shrunk_level_by_level_and_three_bad_pages_block_nothing(spark):
+    records_of = {"a.x.org": (3, 3), "b.y.org": (1, 60), "c.y.org": (1, 1), "z.co.id": (0, 0)}
+    rows = [row for host, (bad, n) in records_of.items() for row in site(host, bad, n - bad)]
+    found = filter_urls(pages(spark, rows)).drop("page_id", "path", "rule").distinct()
+    assert found.count() == len(records_of)
+    for host, verdict, rate, bound in tuples(found):
+        mean = 5.5 / 65
+        for ending in (host[-4:], host[-6:], host):
+            bad, n = np.sum([own for x, own in records_of.items() if x.endswith(ending)], axis=0)
+            mean = (10 * mean + bad) / (10 + n)
+        quantile = plain_quantile(0.05, mean * (10 + n), (1 - mean) * (10 + n))
+        assert (verdict, rate, bound) == ("allow", pytest.approx(mean), pytest.approx(quantile))
+
+
+@pytest.mark.parametrize(
+    ("rules", "domains"),
+    [
+        (None, {"a.b.co.id": "b.co.id", "u@a.com.ar.:80": "a.com.ar", "a.co.com": "co.com", "": ""}),
+        (
+            ["// a comment", "", "jp", "K12.ma.us ", "pvt.k12.ma.us", "*.kobe.jp", "!city.kobe.jp"],
+            {
+                "w.a.pvt.k12.ma.us": "a.pvt.k12.ma.us",
+                "w.a.k12.ma.us": "a.k12.ma.us",
+                "w.a.b.kobe.jp": "a.b.kobe.jp",
+                "w.city.kobe.jp": "city.kobe.jp",
+                "w.a.co.id": "co.id",
+                "jp": "jp",
+            },
+        ),
+    ],
+)
+def test_registered_domains(spark, rules, domains):
+    given = rules and spark.createDataFrame([(rule,) for rule in rules], "value string")
+    hosts = spark.createDataFrame([(host,) for host in domains], "host string")
+    assert dict(tuples(with_domains(hosts, given), "host", "domain")) == domains
+
+
 def test_an_empty_table(spark):
     assert filter_urls(pages(spark, [])).count() == 0
