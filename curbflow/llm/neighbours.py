@@ -1,111 +1,176 @@
-"""Approximate nearest neighbours by cosine, through a permutation index in segments.
+"""Approximate nearest neighbours by cosine, through a permutation index that is split by region.
 
-Vectors are hashed into segments of bounded size, so copies of one vector spread out like any other
-rows. Each segment has its own inverted files. Queries visit the segments in blocks, and only each
-visit's best few rows are shuffled.
+Every vector belongs to the region of its nearest centre. A region has its own inverted files, in as
+many segments of bounded size as its rows need, so copies of one vector spread out too. A query
+visits only its nearest regions, in blocks, and only each visit's best few rows are shuffled. How
+many regions and reranked rows it takes depends on the data, and is measured against brute force.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, fields
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from curbflow.llm.corpus import prepare_workers
-from curbflow.llm.permutations import Segment, lengths_of, nearest_pivots
-from curbflow.session import materialize
+from curbflow.llm.arrays import groups_of, offsets_of
+from curbflow.llm.corpus import Batches, map_batches
+from curbflow.llm.expressions import long_array
+from curbflow.llm.permutations import Segment, Space, nearest_pivots
+from curbflow.session import materialize, release
 
+_VECTOR = "vec_id long, embedding array<double>"
 _SEGMENT = (
-    "segment int, ids array<long>, vectors array<double>, starts array<long>, members array<int>, "
-    "positions array<short>"
+    "region int, piece long, ids array<long>, vectors array<double>, starts array<long>, "
+    "members array<int>, positions array<short>"
 )
-_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+_FOUND = pa.schema(
+    {
+        **dict.fromkeys(["query_id", "vec_id"], pa.int64()),
+        "score": pa.float64(),
+        **dict.fromkeys(["regions", "shortlist"], pa.int64()),
+    }
+)
+_SAMPLES_PER_REGION = 16
+_MIN_SHORTLIST = 256
+
+
+class Effort(NamedTuple):
+    """How many `regions` a query visits, and how many rows of a segment its `shortlist` reranks."""
+
+    regions: int
+    shortlist: int
+
+
+EXACT = Effort(2**31, 2**31)
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """Rows have a `vec_id` and an `embedding`.
+    """Rows have a `vec_id` and an `embedding`, and other columns are ignored.
 
-    A row takes no part, indexed or as a query, if its id is null or its vector is null, zero, has
-    a null or non-finite component, or hasn't the most common length. Rows that share an id are one
-    candidate, which is as near as the nearest of them, and one query.
+    A row takes no part, indexed or as a query, if its id is null or its vector is null, zero, or has
+    a null or non-finite component. Vectors of each length have a space of their own, and meet only
+    each other. Rows that share an id are one candidate, which is as near as the nearest of them, and
+    one query. An empty table finds nothing.
     """
 
-    pivots: np.ndarray
-    depth: int
-    segments: int
+    spaces: Broadcast[dict[int, Space]]
+    sizes: np.ndarray
+    segment_rows: int
     table: DataFrame
+    trial_queries: DataFrame
 
     @classmethod
     def build(
-        cls, rows: DataFrame, pivots: int = 2048, depth: int = 128, segment_rows: int = 8192
+        cls,
+        rows: DataFrame,
+        pivots: int = 2048,
+        depth: int = 128,
+        segment_rows: int = 8192,
+        region_rows: int = 2048,
+        max_regions: int = 4096,
+        trial_rows: int = 256,
     ) -> PermutationIndex:
-        """Index every row by its `depth` nearest of at most `pivots` sampled, distinct vectors."""
+        """Index every row by its `depth` nearest of at most `pivots` sampled, distinct vectors.
+
+        There is a region for every `region_rows` rows. Past `max_regions`, which bounds the sample
+        that their centres are fitted on, they grow instead. `trial_rows` are kept for `effort_for`.
+        """
         if not 1 <= depth <= pivots <= 2**15:
             raise ValueError("The index needs 1 <= depth <= pivots <= 32768.")
-        prepare_workers(rows.sparkSession)
-        by_width = _usable(rows).groupBy(F.size("embedding").alias("width")).count()
-        width, count = by_width.orderBy(F.desc("count"), "width").first() or (1, 0)
-        usable = _usable(rows, width)
-        sample = _matrix(_pivot_sample(usable, count, pivots).toArrow(), width)
-        sample = sample / lengths_of(sample)[:, None]
-        depth, segments = min(depth, len(sample)), math.ceil(count / segment_rows) or 1
+        usable = _usable(rows)
+        counts = dict(usable.groupBy(F.size("embedding")).count().collect())
+        total = sum(counts.values())
+        region_rows = max(region_rows, math.ceil(total / max_regions))
+        wanted = max(pivots, _SAMPLES_PER_REGION * total // region_rows)
+        distinct = _thinned(usable, total, wanted, seed=1).select("embedding").distinct()
+        sample = distinct.orderBy(F.xxhash64("embedding")).limit(wanted).toArrow()
+        samples = {width: vectors for width, _, vectors in _by_width(sample, len(sample))}
+        fitted, regions = {}, 0
+        for width, count in sorted(counts.items()):
+            own = samples.get(width, np.ones((1, width)))
+            fitted[width] = Space.fit(own, pivots, depth, count // region_rows, regions)
+            regions += len(fitted[width].centres)
+        spaces = rows.sparkSession.sparkContext.broadcast(fitted)
+
+        placed = _routed(usable, spaces, np.ones(regions, np.int64), 1, 1)
+        homes = placed.withColumn("region", F.col("regions")[0]).drop("regions")
+        sizes = _rows_per_region(homes, regions)
 
         def index_segment(members: pa.Table) -> pa.Table:
-            built = Segment.build(
-                members["vec_id"].to_numpy(), _matrix(members, width), sample, depth
-            )
+            ((width, _, vectors),) = _by_width(members, len(members))
+            space = spaces.value[width]
+            built = Segment.build(members["vec_id"].to_numpy(), vectors, space.pivots, space.depth)
             parts = {name: pa.array([values.ravel()]) for name, values in vars(built).items()}
-            return pa.table({"segment": members["segment"][:1], **parts})
-
-        dealt = usable.withColumn("segment", _dealt(segments)).groupBy("segment")
-        return cls(
-            sample, depth, segments, materialize(dealt.applyInArrow(index_segment, _SEGMENT))
+            return pa.table({name: members[name][:1] for name in ("region", "piece")} | parts)
+
+        dealt = homes.withColumn("piece", _dealt(sizes, segment_rows)).groupBy("region", "piece")
+        table = materialize(dealt.applyInArrow(index_segment, _SEGMENT))
+        trials = _thinned(usable, total, trial_rows, seed=2).orderBy(F.xxhash64("vec_id"))
+        release(placed)
+        return cls(spaces, sizes, segment_rows, table, materialize(trials.limit(trial_rows)))
+
+    def effort_for(self, k: int = 5, recall: float = 0.98) -> Effort:
+        """Enough effort to find that share of the trial rows' `k` true neighbours."""
+        needs = self._nearest(self.trial_queries, k, EXACT, 4096).select(*Effort._fields).toArrow()
+        if not needs.num_rows:
+            return EXACT
+        regions, shortlist = (
+            int(np.quantile(needs[name], (1 + recall) / 2, method="higher")) for name in Effort._fields
         )
+        return Effort(regions, max(shortlist, _MIN_SHORTLIST))
 
     def search(
-        self,
-        queries: DataFrame,
-        k: int = 5,
-        rerank_share: float = 0.1,
-        min_rerank: int = 100,
-        block_rows: int = 4096,
+        self, queries: DataFrame, k: int = 5, effort: Effort | None = None, block_rows: int = 4096
     ) -> DataFrame:
         """Each query's `k` nearest other ids: `query_id`, `rank` from 1, `vec_id` and `score`.
 
-        In each segment, the `rerank_share` of the rows that are nearest by footrule, `min_rerank`
-        at least, are compared by their exact cosine in double precision; a share of 1 makes the
-        search exact. Ties go to the smaller id.
+        In each segment that it visits, the rows that are nearest by footrule are compared by their
+        exact cosine in double precision. Ties go to the smaller id. The `effort` defaults to
+        `effort_for(k)`, and `EXACT` compares all rows.
         """
-        pivots, depth, width = self.pivots, self.depth, self.pivots.shape[1]
-        queries = _usable(queries, width)
-        blocks = math.ceil(queries.count() / block_rows) or 1
+        found = self._nearest(queries, k, effort or self.effort_for(k), block_rows)
+        return found.select("query_id", "rank", "vec_id", "score")
+
+    def _nearest(self, queries: DataFrame, k: int, effort: Effort, block_rows: int) -> DataFrame:
+        """With the least `regions` and `shortlist` that would have found each row."""
+        spaces, shortlist = self.spaces, max(effort.shortlist, k)
 
         def visit(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            if not asked.num_rows or not stored.num_rows:
-                return _FOUND.empty_table()
+            ((width, _, vectors),) = _by_width(asked, len(asked))
             parts = {f.name: stored[f.name][0].values.to_numpy() for f in fields(Segment)}
             segment = Segment(**parts | {"vectors": parts["vectors"].reshape(-1, width)})
-            ids, vectors = asked["vec_id"].to_numpy(), _matrix(asked, width)
-            shortlist = max(math.ceil(rerank_share * len(segment.ids)), min_rerank, k)
-            orders = nearest_pivots(vectors, pivots, depth)
-            found, scores = zip(*segment.search(ids, vectors, orders, k, shortlist))
-            asking = np.repeat(ids, [len(best) for best in found])
-            return pa.table([asking, np.concatenate(found), np.concatenate(scores)], _FOUND)
-
-        asking = queries.withColumns({"segment": _each_of(self.segments), "block": _dealt(blocks)})
-        stored = self.table.withColumn("block", _each_of(blocks))
-        visits = asking.groupBy("segment", "block").cogroup(stored.groupBy("segment", "block"))
-        found = visits.applyInArrow(visit, "query_id long, vec_id long, score double")
+            space, ids = spaces.value[width], asked["vec_id"].to_numpy()
+            orders = nearest_pivots(vectors, space.pivots, space.depth)
+            found, scores, places = zip(*segment.search(ids, vectors, orders, k, shortlist))
+            each = np.repeat(np.arange(len(ids)), [len(best) for best in found])
+            found, scores, places = map(np.concatenate, (found, scores, places))
+            return pa.table([ids[each], found, scores, asked["nth"].to_numpy()[each] + 1, places], _FOUND)
+
+        routed = _routed(_usable(queries), spaces, self.sizes, effort.regions, k + 1)
+        asking = routed.select("vec_id", "embedding", F.posexplode("regions").alias("nth", "region"))
+        visitors = _rows_per_region(asking, len(self.sizes))
+        asking = asking.withColumn("piece", _each_of(self.sizes, self.segment_rows))
+        asking = asking.withColumn("block", _dealt(visitors, block_rows))
+        stored = self.table.withColumn("block", _each_of(visitors, block_rows))
+        meeting = ["region", "piece", "block"]
+        visits = asking.groupBy(meeting).cogroup(stored.groupBy(meeting))
         nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
         return (
-            found.groupBy("query_id", "vec_id")
-            .agg(F.max("score").alias("score"))
-            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            visits.applyInArrow(visit, from_arrow_schema(_FOUND))
+            .groupBy("query_id", "vec_id")
+            .agg(F.max("score").alias("score"), *(F.min(x).alias(x) for x in Effort._fields))
+            .withColumn("rank", F.row_number().over(nearest_first))
             .where(F.col("rank") <= k)
         )
 
@@ -118,27 +183,60 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return hits / wanted if wanted else 1.0
 
 
-def _usable(rows: DataFrame, width: int | None = None) -> DataFrame:
+def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding")
     finite = F.forall(vector, lambda value: F.coalesce(F.abs(value) < math.inf, F.lit(False)))
-    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    rows = rows.where(usable if width is None else usable & (F.size(vector) == width))
+    rows = rows.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
     return rows.select(F.col("vec_id").cast("long"), vector.cast("array<double>"))
 
 
-def _pivot_sample(usable: DataFrame, count: int, pivots: int) -> DataFrame:
-    """Distinct vectors, chosen by hash so that neither partitioning nor a retry changes them."""
-    thinned = usable.where(F.pmod(F.xxhash64("vec_id"), F.lit(count or 1)) < 4 * pivots)
-    return thinned.select("embedding").distinct().orderBy(F.xxhash64("embedding")).limit(pivots)
+def _thinned(usable: DataFrame, total: int, wanted: int, seed: int) -> DataFrame:
+    """A few times the wanted rows, chosen so that neither partitioning nor a retry changes them."""
+    return usable.where(F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(total or 1)) < 4 * wanted)
+
+
+def _routed(
+    usable: DataFrame, spaces: Broadcast, sizes: np.ndarray, regions: int, rows: int
+) -> DataFrame:
+    """Store each vector with its `Space.nearest_regions`. One of an unknown length is left out."""
+    work = partial(_route_batches, spaces, sizes, regions, rows)
+    return materialize(map_batches(usable, work, f"{_VECTOR}, regions array<int>"))
+
+
+def _route_batches(
+    spaces: Broadcast[Mapping[int, Space]], sizes: np.ndarray, regions: int, rows: int, batches: Batches
+) -> Batches:
+    for batch in batches:
+        for width, own, vectors in _by_width(batch, 1024):
+            if space := spaces.value.get(width):
+                found, counts = space.nearest_regions(vectors, sizes, regions, rows)
+                lists = pa.ListArray.from_arrays(offsets_of(counts), found.astype(np.int32))
+                yield own.append_column("regions", lists)
+
+
+def _rows_per_region(rows: DataFrame, regions: int) -> np.ndarray:
+    sizes = np.zeros(regions, np.int64)
+    for region, count in rows.groupBy("region").count().collect():
+        sizes[region] = count
+    return sizes
+
+
+def _dealt(per_region: np.ndarray, per_group: int) -> Column:
+    return F.pmod(F.hash("vec_id"), F.greatest(_groups(per_region, per_group), F.lit(1)))
 
 
-def _dealt(groups: int) -> Column:
-    return F.pmod(F.hash("vec_id"), F.lit(groups))
+def _each_of(per_region: np.ndarray, per_group: int) -> Column:
+    groups = _groups(per_region, per_group)
+    return F.explode(F.when(groups > 0, F.sequence(F.lit(0), groups - 1)))
 
 
-def _each_of(groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(groups - 1)))
+def _groups(per_region: np.ndarray, per_group: int) -> Column:
+    return long_array(-(-per_region // per_group))[F.col("region")]
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
-    return rows["embedding"].combine_chunks().flatten().to_numpy().reshape(-1, width)
+def _by_width(rows: pa.Table | pa.RecordBatch, most: int) -> Iterator[tuple]:
+    """At most so many rows of one length at a time: the length, the rows and their matrix."""
+    for width, at in groups_of(np.asarray(pc.list_value_length(rows["embedding"]))):
+        for start in range(0, len(at), most):
+            own = rows.take(at[start : start + most])
+            yield width, own, np.asarray(pc.list_flatten(own["embedding"])).reshape(-1, width)

@@ -15,6 +15,7 @@ import numpy as np
 from curbflow.llm.arrays import offsets_of, ranges
 
 _VECTORS_AT_ONCE = 1024
+_CENTRE_PASSES = 8
 
 
 def nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, depth: int) -> np.ndarray:
@@ -32,6 +33,38 @@ def lengths_of(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(vectors).sum(axis=-1))
 
 
+@dataclass(frozen=True)
+class Space:
+    """What the vectors of one length share. Their regions are numbered from `first_region`."""
+
+    pivots: np.ndarray
+    depth: int
+    centres: np.ndarray
+    first_region: int
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, pivots: int, depth: int, regions: int, first: int) -> Space:
+        """The sample is in random order. The centres come from spherical k-means on it."""
+        sample = sample / lengths_of(sample)[:, None]
+        centres = sample[: max(regions, 1)].copy()
+        for _ in range(_CENTRE_PASSES):
+            sums = np.zeros_like(centres)
+            np.add.at(sums, nearest_pivots(sample, centres, 1)[:, 0], sample)
+            lengths = lengths_of(sums)[:, None]
+            np.divide(sums, lengths, out=centres, where=lengths > 0)
+        return cls(sample[:pivots], min(depth, len(sample)), centres, first)
+
+    def nearest_regions(
+        self, vectors: np.ndarray, sizes: np.ndarray, regions: int, rows: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's so many `regions`, nearest first, and more until their `sizes` come to so
+        many `rows`: all of them one after another, and how many each vector has."""
+        order = np.argsort(-(vectors @ self.centres.T), axis=1, kind="stable") + self.first_region
+        rows_before = np.cumsum(sizes[order], axis=1) - sizes[order]
+        chosen = (np.arange(len(self.centres)) < regions) | (rows_before < rows)
+        return order[chosen], chosen.sum(axis=1)
+
+
 @dataclass(frozen=True)
 class Segment:
     """Pivot p's inverted file is `members` and `positions` from `starts[p]` to `starts[p + 1]`."""
@@ -62,19 +95,22 @@ class Segment:
 
     def search(
         self, ids: np.ndarray, vectors: np.ndarray, orders: np.ndarray, k: int, shortlist: int
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Per query, the ids and cosines of the best `k` of the `shortlist` nearest by footrule.
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Per query, the best `k` of the `shortlist` nearest by footrule: their ids, their cosines,
+        and their places in that list, from 1.
 
-        Members that tie with the last of those are reranked too, so copies are never told apart.
+        Members that tie with the last of the list are reranked too, so copies are never told apart.
         """
         lengths = lengths_of(self.vectors)
         for own_id, vector, order in zip(ids, vectors, orders):
             others = np.flatnonzero(self.ids != own_id)
+            distance = self.footrule(order)[others]
             if len(others) > shortlist:
-                distance = self.footrule(order)[others]
-                others = others[distance <= np.partition(distance, shortlist - 1)[shortlist - 1]]
+                listed = distance <= np.partition(distance, shortlist - 1)[shortlist - 1]
+                others, distance = others[listed], distance[listed]
             # Row by row and not as a matrix product, in which equal rows may round differently.
             products = (self.vectors[others] * vector).sum(axis=1)
             cosine = products / (lengths[others] * lengths_of(vector))
             best = np.lexsort((self.ids[others], -cosine))[:k]
-            yield self.ids[others[best]], cosine[best]
+            places = (distance < distance[best, None]).sum(axis=1) + 1
+            yield self.ids[others[best]], cosine[best], places

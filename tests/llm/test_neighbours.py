@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curbflow.llm import queries
-from curbflow.llm.neighbours import PermutationIndex, recall
+from curbflow.llm.neighbours import EXACT, Effort, PermutationIndex, recall
 from curbflow.llm.permutations import Segment, nearest_pivots
 from tests.llm.support import sample_rows, with_clashing_columns
 from tests.support import INF, NAN, sample_data, tuples
@@ -66,12 +66,12 @@ def test_many_segments_and_blocks_with_a_hot_vector(spark):
     values[::3] = values[0]
     vectors = dict(enumerate(values.tolist()))
     rows = vectors_frame(spark, vectors.items())
-    index = PermutationIndex.build(rows, pivots=64, depth=16, segment_rows=200)
+    index = PermutationIndex.build(rows, pivots=64, depth=16, segment_rows=200, region_rows=100)
     asking = rows.where(F.col("vec_id") % 10 == 0)
-    exact = index.search(asking, rerank_share=1, block_rows=25)
+    exact = index.search(asking, effort=EXACT, block_rows=25)
     expected = brute_force(vectors, range(0, 900, 10))
     assert_same(tuples(exact), expected)
-    rough = index.search(asking, rerank_share=0.05, min_rerank=1, block_rows=25)
+    rough = index.search(asking, effort=Effort(regions=4, shortlist=25), block_rows=25)
     assert recall(rough, exact) > 0.9
     assert_same(
         tuples(rough.where(F.col("query_id") % 3 == 0)), [x for x in expected if x[0] % 3 == 0]
@@ -80,12 +80,38 @@ def test_many_segments_and_blocks_with_a_hot_vector(spark):
 
 def test_odd_vectors_take_no_part(spark):
     good = {1: [1.0, 0.0], 2: [3e38, 3e38], 3: [1e-40, 0.0], 4: [-1.0, 0.5]}
-    bad = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0, 2.0, 3.0]]
+    bad = [None, [], [0.0, 0.0], [1.0, None], [NAN, 1.0], [1.0, -INF]]
     rows = [*good.items(), *enumerate(bad, 10), (None, [1.0, 1.0]), (4, good[4])]
     rows = with_clashing_columns(vectors_frame(spark, rows))
     assert_same(tuples(PermutationIndex.build(rows).search(rows)), brute_force(good, good))
 
 
+def test_vectors_of_a_rarer_length_meet_their_own_kind(spark):
+    rng = np.random.default_rng(3)
+    kinds = [
+        dict(enumerate(rng.normal(size=shape).tolist(), first))
+        for first, shape in [(0, (400, 4)), (1000, (3, 7)), (2000, (1, 2))]
+    ]
+    rows = vectors_frame(spark, [row for kind in kinds for row in kind.items()])
+    asking = rows.where(F.col("vec_id") >= 395).union(vectors_frame(spark, [(3000, [1.0] * 9)]))
+    found = PermutationIndex.build(rows, pivots=16, depth=8).search(asking)
+    assert_same(tuples(found), brute_force(kinds[0], range(395, 400)) + brute_force(*[kinds[1]] * 2))
+
+
+def test_a_query_visits_a_shrinking_share_of_a_growing_table(spark):
+    shares = []
+    for count in (1000, 8000):
+        vectors = dict(enumerate(np.random.default_rng(4).normal(size=(count, 8)).tolist()))
+        rows = vectors_frame(spark, vectors.items())
+        index = PermutationIndex.build(rows, pivots=256, depth=32, region_rows=100)
+        effort = index.effort_for(k=5)
+        shares.append(effort.regions / len(index.sizes))
+        found = tuples(index.search(rows.where("vec_id % 50 = 0"), 5, effort), "query_id", "vec_id")
+        exact = {(query, id_) for query, _, id_, _ in brute_force(vectors, range(0, count, 50))}
+        assert len(exact.intersection(found)) >= 0.93 * len(exact)
+    assert shares[1] < min(shares[0] / 3, 0.15)
+
+
 @pytest.mark.parametrize("rows", [[], [(1, [1.0])]])
 def test_nothing_to_find(spark, rows):
     rows = vectors_frame(spark, rows)
