@@ -9,7 +9,7 @@ trunk ends only decides how the work is divided.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -37,6 +37,7 @@ from curbflow.llm.arrays import (
 )
 from curbflow.llm.contexts import Contexts, Reading
 from curbflow.llm.corpus import Batches, id_and_text, map_batches
+from curbflow.llm.relays import Load, Loader, relayed
 from curbflow.session import release
 
 # A list of squeezed arrays.
@@ -170,8 +171,7 @@ class Trie(NamedTuple):
 
 def training_parcels(docs: DataFrame, plan: Plan) -> DataFrame:
     """The trigram counts of a few megabytes of text at a time, in one row for each shard."""
-    work = partial(_parcels, plan, np.ones(plan.shards, np.int64), False)
-    return map_batches(id_and_text(docs), work, from_arrow_schema(_PARCEL))
+    return _in_parcels(docs, plan, np.ones(plan.shards, np.int64), by_document=False)
 
 
 def scoring_parcels(docs: DataFrame, plan: Plan) -> tuple[DataFrame, np.ndarray]:
@@ -189,8 +189,7 @@ def scoring_parcels(docs: DataFrame, plan: Plan) -> tuple[DataFrame, np.ndarray]
 
     sampled = map_batches(id_and_text(docs).sample(_LOAD_SAMPLE, 1), loads, ngrams.LOADS)
     lanes = ngrams.lanes_for(sampled, plan.shards, _TASKS_PER_LANE * plan.tokens_per_task)
-    work = partial(_parcels, plan, lanes, True)
-    return map_batches(id_and_text(docs), work, from_arrow_schema(_PARCEL)), lanes
+    return _in_parcels(docs, plan, lanes, by_document=True), lanes
 
 
 def _least_ranked(words: DataFrame) -> int:
@@ -203,18 +202,29 @@ def _least_ranked(words: DataFrame) -> int:
     return int(sizes["n"].to_numpy()[too_many].max(initial=1)) + 1
 
 
-def _parcels(plan: Plan, lanes: np.ndarray, by_document: bool, batches: Batches) -> Batches:
+def _in_parcels(docs: DataFrame, plan: Plan, lanes: np.ndarray, by_document: bool) -> DataFrame:
+    loads = partial(_loads, plan, lanes, by_document)
+    rows, loads = relayed(id_and_text(docs), loads, int(lanes.sum()), plan.tokens_per_task // 3)
+    return map_batches(rows, partial(_parcels, loads), from_arrow_schema(_PARCEL))
+
+
+def _loads(plan: Plan, lanes: np.ndarray, by_document: bool, batches: Batches) -> Iterator[Load]:
+    first_lane, is_split = offsets_of(lanes), lanes > 1
     for batch in slices(batches, "text", _SLICE_BYTES):
         placed = plan.place(batch["text"])
         ids = batch["doc_id"].fill_null(ngrams.NULL_ID).to_numpy() * by_document
         doc_ids, doc_of_text = np.unique(ids, return_inverse=True)
-        doc, doc_bits = np.repeat(doc_of_text, placed.per_text), len(doc_ids).bit_length()
-        lane = offsets_of(lanes)[placed.shard]
-        split = np.flatnonzero((lanes > 1)[placed.shard])
+        doc, lane = np.repeat(doc_of_text, placed.per_text), first_lane[placed.shard]
+        split = np.flatnonzero(is_split[placed.shard])
         lane[split] += scrambled(doc_ids)[doc[split]] % lanes[placed.shard[split]]
         # Side by side, so that picking a lane's tokens reads each of them from memory once.
         tokens = np.stack([placed.near, placed.far, placed.word, placed.trunk, doc], 1, dtype="i4")
-        local, rows = np.zeros(len(placed.codes), np.int32), []
+        yield Load(placed.codes, doc_ids, tokens, lane)
+
+
+def _parcels(loads: Loader, batches: Batches) -> Batches:
+    for codes, doc_ids, tokens, lane in loads(batches):
+        local, doc_bits, rows = np.zeros(len(codes), np.int32), len(doc_ids).bit_length(), []
         for number, at in groups_of(lane):
             own = np.ascontiguousarray(tokens.take(at, axis=0).T)
             used = distinct(np.append(own[:3], np.int32(0)))
@@ -230,7 +240,7 @@ def _parcels(plan: Plan, lanes: np.ndarray, by_document: bool, batches: Batches)
                 squeeze((np.cumsum(has_doc) - 1)[own_doc]),
                 squeeze_sorted(doc_ids[np.flatnonzero(has_doc)]),
             ]
-            trie = Trie(placed.codes[used], branches, twigs, entries, counts)
+            trie = Trie(codes[used], branches, twigs, entries, counts)
             rows.append({"lane": number, "trie": trie.packed(), "docs": docs})
         yield pa.RecordBatch.from_pylist(rows, _PARCEL)
 

@@ -4,17 +4,19 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pytest
 
-from curbflow.llm import quality, queries
-from curbflow.llm.contexts import Reading
+from curbflow.llm import quality, queries, relays
+from curbflow.llm.contexts import Contexts, Reading
 from curbflow.llm.kneser_ney import KneserNey
 from curbflow.llm.pitman_yor import PitmanYor
-from curbflow.llm.restaurants import Prior
+from curbflow.llm.restaurants import Branches, Prior
 from curbflow.llm.seating import draw_tables, least_concave_opening
 from curbflow.llm.stirling import log_stirling
+from curbflow.llm.trigrams import Trie
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
@@ -177,8 +179,13 @@ class TextbookPitmanYor:
         return sum(math.log10(self.chance(gram)) for gram in trigrams(text))
 
 
-@pytest.mark.parametrize("shards, tokens_per_task", [(3, 10**6), (2, 150)])
-def test_pitman_yor_equals_the_textbook_model_however_it_is_sharded(spark, shards, tokens_per_task):
+@pytest.mark.parametrize(
+    "shards, tokens_per_task, fan_out", [(3, 10**6, 128), (2, 150, 128), (2, 150, 3)]
+)
+def test_pitman_yor_equals_the_textbook_model_however_it_is_sharded_and_relayed(
+    spark, monkeypatch, shards, tokens_per_task, fan_out
+):
+    monkeypatch.setattr(relays, "FAN_OUT", fan_out)
     training = [prose(seed, 10 + seed, 600) for seed in range(50)] + ["", prose(3, 13, 600)] * 9
     unseen = [*ODD_TEXTS, *(prose(seed, 80, 900) for seed in range(60, 70)), training[7]]
     unseen += ["never seen " * 20] * 100
@@ -190,6 +197,37 @@ def test_pitman_yor_equals_the_textbook_model_however_it_is_sharded(spark, shard
     assert [score for _, score in found] == pytest.approx([*map(textbook.score, unseen)], rel=1e-9)
 
 
+def test_the_sweeps_come_close_to_the_enumerated_posterior():
+    """One branch has a twig with x three times, and one with x and y twice each."""
+    prior, base, copies = Prior(), np.array([0.3, 0.05]), 50_000
+
+    def restaurant(depth: int, customers: list[int], tables: list[int]) -> float:
+        d, strength = prior.discounts[depth], prior.strengths[depth]
+        ways = np.exp(sum(stirling_row(d, c)[t - 1] for c, t in zip(customers, tables)))
+        opened, seated = np.arange(sum(tables)), np.arange(sum(customers))
+        return ways * np.prod(strength + d * opened) / np.prod(strength + seated)
+
+    exact = {
+        (x, y, a, b, c): restaurant(2, [3], [a])
+        * restaurant(2, [2, 2], [b, c])
+        * restaurant(1, [a + b, c], [x, y])
+        * np.prod(base ** [x, y])
+        for a, b, c in product([1, 2, 3], [1, 2], [1, 2])
+        for x, y in product(range(1, a + b + 1), range(1, c + 1))
+    }
+    size, branch = copies + 1, np.arange(copies)[:, None]
+    twigs, entries = branch * size + [1, 2], (2 * branch + [0, 1, 1]) * size + [1, 1, 2]
+    keys = branch + 1, twigs, entries, np.tile([3, 2, 2], copies)
+    trunk = Contexts(np.zeros(0, np.int64), (0, 0))
+    shard = Branches(Trie(np.arange(size), *map(np.ravel, keys)), trunk, prior)
+    seating, rng = shard.first_seating(), np.random.default_rng(1)
+    for _ in range(4):
+        seating = shard.sweep(seating, base, rng)
+    drawn = Counter(map(tuple, np.hstack([own.reshape(copies, -1) for own in seating]).tolist()))
+    gaps = [abs(drawn[key] / copies - weight / sum(exact.values())) for key, weight in exact.items()]
+    assert drawn.keys() <= exact.keys() and sum(gaps) / 2 < 0.01
+
+
 def test_even_the_rarest_pair_of_words_is_a_context(spark):
     common = [prose(seed, 2000, 2000) for seed in range(20)]
     docs = documents(spark, enumerate([*common, "one rare left", "other rare right"]))
