@@ -48,6 +48,8 @@ def compare_versions(
     `likeness` (the share of all their paragraphs that both have) and the `width` that decoded.
     Where peeling fails, wider tables are built until it succeeds. Null is the empty text, and two
     texts without paragraphs have the likeness 1. Rows are independent, so nothing is shuffled.
+    Each gives one row, repeated or not, and an empty table gives none. Texts of any length count
+    whole, and columns that `new` doesn't name pass through, whatever they are called.
     """
 
     def sketched(column: str) -> Column:

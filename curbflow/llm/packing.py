@@ -33,6 +33,7 @@ def cut_documents(
 
     A document is its token ids and `end_id`, so a null or empty text is one token. All pieces but
     a document's first are full. Every row is cut, repeated ones and those with a null id too.
+    Texts of any length are kept whole, other columns are ignored, and an empty table gives no rows.
     """
     return map_encoded(docs, tokenizer_file, end_id, partial(_piece_batches, capacity), _PIECE)
 

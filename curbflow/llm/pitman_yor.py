@@ -114,7 +114,8 @@ class PitmanYor:
         `score` is the text's log10 probability, with each token's averaged over the samples.
         `base_score` is that of word frequencies with half a count added. All unknown words together
         count as one more word. A null text is empty, and rows that share an id, null included, are
-        scored as one document.
+        scored as one document. Texts of any length count whole, other columns are ignored, and an
+        empty table gives no rows.
         """
         plan, prior, totals = self.layout, self.prior, self.totals
 

@@ -74,7 +74,8 @@ def scan_secrets(
     Each has `kind`, `start` and `end` (in code points, end exclusive), `certain`, the numbers of
     distinct `repositories` and `owners` that have its value anywhere, and `live`. It is an example,
     and not live, if both numbers reach their limits. A null text has no secrets, null is one more
-    repository or owner, and repeated rows each get their row but add no owner.
+    repository or owner, and repeated rows each get their row but add no owner. Texts of any length
+    are searched whole, other columns are ignored, and an empty table gives no rows.
     """
     scanned = _candidates(docs, repository, owner, kinds)
     found = _judged(scanned, example_repositories, example_owners)

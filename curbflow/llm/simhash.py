@@ -53,7 +53,8 @@ def near_duplicate_groups(
     fingerprints that differ in at most `max_distance` bits.
 
     Null and blank texts are copies of each other. Repeated rows each get a row, and a null id
-    never names a component that has another. `max_bucket` only bounds the work of one search.
+    never names a component that has another. Texts of any length count whole, other columns are
+    ignored, and an empty table gives no rows. `max_bucket` only bounds the work of one search.
     """
     prints = materialize(fingerprints(docs, shingle_words))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))

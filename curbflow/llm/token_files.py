@@ -58,6 +58,7 @@ def write_token_files(
 
     A null or empty text is only the end id. Null ids sort first, and rows that share an id are all
     stored, in an order set by their content. An empty table gives a folder that reads as empty.
+    Texts of any length are stored whole, and other columns are ignored.
     """
     spark = docs.sparkSession
     if Files(spark).exists(folder):

@@ -7,7 +7,14 @@ import pytest
 import corpus_pipeline
 from curbflow.llm.corpus import read_corpus_table
 from curbflow.session import materialize
-from tests.llm.support import ODD_TEXTS, documents, plain_ids, sample_rows, with_clashing_columns
+from tests.llm.support import (
+    ODD_TEXTS,
+    documents,
+    plain_ids,
+    prose,
+    sample_rows,
+    with_clashing_columns,
+)
 from tests.llm.test_secret_scan import plain_spans
 from tests.support import records, sample_data
 
@@ -48,8 +55,9 @@ def test_every_stage_takes_effect(spark):
 
 def test_odd_rows_pass_through(spark):
     rows = [(None, "no id", None, None), *enumerate(ODD_TEXTS, 10**6), *[(-1, "given twice")] * 2]
+    rows.append((-2, prose(1, 300_000, 5000)))
     found = staged(spark, with_clashing_columns(documents(spark, rows)), sample_data("sf0.001"))
-    assert [len(found[name]) for name in ("quality", "near_dedup", "secrets")] == [9, 8, 8]
+    assert [len(found[name]) for name in ("quality", "near_dedup", "secrets")] == [10, 9, 9]
 
 
 def test_an_empty_corpus(spark, tmp_path):

@@ -1,12 +1,16 @@
 from __future__ import annotations
 
 import math
+from itertools import pairwise
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from curbflow.llm import quality, queries
 from curbflow.llm.corpus import read_corpus_table
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_rows, with_clashing_columns
+from tests.llm.test_language_models import TextbookKneserNey
 from tests.support import records, sample_data, tuples
 
 
@@ -51,3 +55,26 @@ def test_an_empty_table(spark):
     assert quality.drop_low_quality(
         documents(spark, []), spark.range(5).toDF("doc_id")
     ).count() == 0
+
+
+def test_perplexities_and_limits_equal_a_plain_version(spark):
+    rows = [(id_, prose(id_, 150, 900), ["en", "en", "de"][id_ % 3]) for id_ in range(120)]
+    rows += [(120, "w1 w1 w1 w2 w2", "en"), (121, prose(7, 3000, 900, "x"), "fr"), (122, "", "de")]
+    docs, trusted = documents(spark, rows), spark.range(110).toDF("doc_id")
+    odd = dict(tuples(docs.select("doc_id", (F.xxhash64("text") % 2 != 0).alias("odd"))))
+    model = TextbookKneserNey([text for id_, text, _ in rows[:110] if not odd[id_]])
+
+    def perplexity(text: str) -> float:
+        pairs = pairwise([None, *text.split()])
+        return model.perplexity(" ".join("unknown" if a == b else b for a, b in pairs))
+
+    held_out = [(round(math.log2(perplexity(t)), 2), own) for id_, t, own in rows[:110] if odd[id_]]
+    expected = []
+    for id_, text, lang in rows:
+        own = [bits for bits, other in held_out if other == lang]
+        usual = np.quantile(own if len(own) >= 10 else [bits for bits, _ in held_out], 0.95)
+        bits = usual + (-math.log2(model.chance(())) - usual) / 4
+        limit = 2 ** (bits + 8 / math.sqrt(len(text.split()) + 1))
+        expected += [perplexity(text), limit, bool(text) and perplexity(text) <= limit]
+    found = tuples(quality.judge_quality(docs, trusted), "doc_id", "perplexity", "limit", "keep")
+    assert [value for row in found for value in row[1:]] == pytest.approx(expected)
