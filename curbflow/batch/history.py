@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,15 @@ from curbflow.sources.topics import MessageSink
 from curbflow.sources.versioned import VersionedTable
 
 
+class Published(NamedTuple):
+    """The `number` of a publish, the history's `first` start time in microseconds, and how many of
+    its rows are `left_out` of every publish for lack of one."""
+
+    number: int | None
+    first: int | None
+    left_out: int
+
+
 def history_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, "trip_date")
 
@@ -30,18 +42,25 @@ def merge_deliveries(trips: DataFrame, table: VersionedTable) -> None:
     table.merge(plans.with_trip_date(latest), ["trip_id"], keys_can_move=True)
 
 
-def publish(export: DataFrame, topic: MessageSink) -> tuple[int | None, int]:
-    """Publish the history in order of start time.
-
-    Returns the first start time in microseconds, and the number of rows left out for lack of one.
-    """
-    history = plans.typed_history(export)
-    (first, _, unpublished), _ = concurrently(
+def publish(
+    export: DataFrame,
+    topic: MessageSink,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    label: str = "",
+) -> Published:
+    """Append the trips from `start` until just before `end` to a topic, in order of start time."""
+    history = wanted = plans.typed_history(export)
+    if start:
+        wanted = wanted.where(F.col("start_time") >= start)
+    if end:
+        wanted = wanted.where(F.col("start_time") < end)
+    (first, _, left_out), number = concurrently(
         export.sparkSession,
         lambda: plans.extent(history),
-        lambda: topic.publish(plans.ordered_messages(history)),
+        lambda: topic.publish(plans.ordered_messages(wanted), label),
     )
-    return first, unpublished
+    return Published(number, first, left_out)
 
 
 def backfill(export: DataFrame, root: str) -> int:

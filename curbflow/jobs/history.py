@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.batch import history as procedures
+from curbflow.functions.times import read_moment
 from curbflow.losses import report_loss
 from curbflow.operators.upsert import ACTION
 from curbflow.plans import history as plans
@@ -18,6 +24,9 @@ from curbflow.sources.tables import check_schema, read_table
 from curbflow.sources.topics import TextFolder
 from curbflow.streaming.messages import start_trip_metrics
 from curbflow.streaming.runtime import StreamSettings
+from curbflow.streaming.topic_audit import audit_topic
+
+_UNPUBLISHED = "history rows without a readable start time weren't published."
 
 
 def history_load(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -37,11 +46,40 @@ def history_slices(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_publish(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None
 ) -> DataFrame:
-    """Publish the history as JSON messages in order of start time, ready for replay."""
+    """Append the history to a topic as JSON messages in order of start time, ready for replay."""
     topic = TextFolder(f"{output_folder(spark, output_dir)}/topic")
-    first, unpublished = procedures.publish(read_table(spark, data_dir, "trip_history"), topic)
-    report_loss(unpublished, "history rows without a readable start time weren't published.")
-    return plans.describe_messages(topic.read(spark), first)
+    published = procedures.publish(read_table(spark, data_dir, "trip_history"), topic)
+    report_loss(published.left_out, _UNPUBLISHED)
+    return plans.describe_messages(topic.read(spark, published.number), published.first)
+
+
+def topic_live_feed(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    cuts: Sequence[str] = ("2025-03-01 08:02:30", "2025-03-02 18:02:30"),
+) -> DataFrame:
+    """Publish to a topic while the metrics job reads it, and account for each window's messages.
+
+    The history is cut by start time into publishes. The live job catches up after each of them but
+    the last, for which it is stopped. Then it resumes, and a new job audits the whole topic.
+    """
+    settings = StreamSettings(output_folder(spark, output_dir))
+    topic, export = TextFolder(settings.folder("topic")), read_table(spark, data_dir, "trip_history")
+    *while_running, while_down = pairwise([None, *sorted(map(read_moment, cuts)), None])
+
+    def publish(start: datetime | None, end: datetime | None) -> procedures.Published:
+        return procedures.publish(export, topic, start, end, label=f"{start} to {end}")
+
+    live = replace(settings, live=True, output_every="100 milliseconds")
+    with start_trip_metrics(spark, topic, live) as job:
+        for bounds in while_running:
+            publish(*bounds)
+            job.catch_up()
+    report_loss(publish(*while_down).left_out, _UNPUBLISHED)
+    start_trip_metrics(spark, topic, settings).wait()
+    return audit_topic(spark, topic, settings)
 
 
 def history_backfill(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -47,6 +48,10 @@ class Files:
         finally:
             stream.close()
 
+    def create_folder(self, path: str) -> None:
+        system, location = self._locate(path)
+        system.mkdirs(location)
+
     def create_text(self, path: str, text: str) -> None:
         self.create_bytes(path, text.encode())
 
@@ -69,9 +74,22 @@ class Files:
     @contextmanager
     def drafting(self, path: str) -> Iterator[str]:
         """Give a place to write to, which becomes `path` if the block ends without an error."""
-        draft = _draft_of(path)
+        draft = draft_in(path.rpartition("/")[0])
         yield draft
-        self._publish(draft, path)
+        self.publish(draft, path)
+
+    def publish(self, draft: str, path: str) -> None:
+        """Give a finished draft its name, unless that is taken."""
+        system, target = self._locate(path)
+        if system.exists(target) or not system.rename(self._locate(draft)[1], target):
+            raise FileExistsError(f"Another writer created {path} first.")
+
+    def date_in_name_order(self, draft: str) -> None:
+        """Date a draft's files a millisecond apart, since a stream takes the oldest files first."""
+        names, now = self.names_in(draft), time.time_ns() // 1_000_000
+        for moment, name in enumerate(names, now - len(names)):
+            system, location = self._locate(f"{draft}/{name}")
+            system.setTimes(location, moment, -1)
 
     def next_generation(self, path: str) -> AbstractContextManager[str]:
         """`drafting` for a result that takes the place of earlier ones, without touching them."""
@@ -98,16 +116,11 @@ class Files:
     def _generations(self, path: str) -> int:
         return next(known for known in count() if not self.exists(_generation(path, known + 1)))
 
-    def _publish(self, draft: str, path: str) -> None:
-        system, target = self._locate(path)
-        if system.exists(target) or not system.rename(self._locate(draft)[1], target):
-            raise FileExistsError(f"Another writer created {path} first.")
+
+def draft_in(folder: str) -> str:
+    """A new path in `folder` with a name that Spark's readers skip."""
+    return f"{folder}/_draft-{uuid.uuid4().hex}"
 
 
 def _generation(path: str, number: int) -> str:
     return f"{path.rstrip('/')}.{number}" if number > 1 else path
-
-
-def _draft_of(path: str) -> str:
-    """A sibling of `path` with a name that Spark's readers skip."""
-    return f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"

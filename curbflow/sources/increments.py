@@ -1,15 +1,22 @@
-"""Tables that grow by numbered increments, each of which is committed once by a marker file."""
+"""Tables that grow by numbered increments, each of which is committed once by a marker file.
+
+An increment may bring named side tables, such as the record of its input. The one marker commits
+them together with its rows.
+"""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from curbflow.session import configure
+from curbflow.session import concurrently, configure
 from curbflow.sources.files import Files
 
+Fold = Callable[[DataFrame], DataFrame]
+
 
 class NumberedTables:
     """Parquet folders that count once their marker is there, so no folder is ever renamed.
@@ -23,35 +30,37 @@ class NumberedTables:
             name for name in self._files.names_in(f"{path}/_committed") if name[0].isdigit()
         )
         self._names = {int(name.partition("-")[0]): name for name in committed}
-        self._own: set[int] = set()
+        self._own_folders: dict[int, list[str]] = {}
 
     def numbers(self) -> list[int]:
         return sorted(self._names)
 
-    def add(self, number: int, rows: DataFrame, note: str = "") -> None:
+    def add(self, number: int, rows: DataFrame, note: str = "", **sides: DataFrame) -> None:
         """Commit `rows` under a number, with a short note, unless that number is taken."""
         if number not in self._names:
             name = f"{number:012d}-{uuid.uuid4().hex[:12]}"
-            rows.write.parquet(f"{self._path}/{name}")
+            tables = {self._folder(name, side): x for side, x in {None: rows, **sides}.items()}
+            concurrently(self._spark, *(partial(x.write.parquet, to) for to, x in tables.items()))
             self._files.create_text(self._marker(name), note)
-            self._names[number] = name
-            self._own.add(number)
+            self._names[number], self._own_folders[number] = name, list(tables)
 
-    def read(self, numbers: Sequence[int]) -> DataFrame:
+    def read(self, numbers: Sequence[int], side: str | None = None) -> DataFrame:
         if not numbers:
             raise FileNotFoundError(f"Nothing has been committed under {self._path}.")
-        return self._spark.read.parquet(*(f"{self._path}/{self._names[n]}" for n in numbers))
+        return self._spark.read.parquet(*(self._folder(self._names[n], side) for n in numbers))
 
     def note(self, number: int) -> str:
         return self._files.read_text(self._marker(self._names[number]))
 
     def expire(self, before: int) -> None:
         """Remove the tables with lower numbers that this very object has written."""
-        for number in [number for number in self._own if number < before]:
-            self._own.remove(number)
-            name = self._names.pop(number)
-            self._files.remove_scratch(self._marker(name))
-            self._files.remove_scratch(f"{self._path}/{name}")
+        for number in [number for number in self._own_folders if number < before]:
+            self._files.remove_scratch(self._marker(self._names.pop(number)))
+            for folder in self._own_folders.pop(number):
+                self._files.remove_scratch(folder)
+
+    def _folder(self, name: str, side: str | None) -> str:
+        return f"{self._path}/{side}/{name}" if side else f"{self._path}/{name}"
 
     def _marker(self, name: str) -> str:
         return f"{self._path}/_committed/{name}"
@@ -63,41 +72,57 @@ class RunningTable:
     `fold` must give the same columns, and the same result if some of its input was folded before.
     Every `fold_every` increments that result is stored, so that readers have few folders to read.
     The last `keep_versions` of those stay, with the increments between them, for slow readers.
+    Side tables are folded by their `side_folds`. Of one that has none, only the `newest` counts.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        fold: Callable[[DataFrame], DataFrame],
+        fold: Fold,
         fold_every: int = 30,
         keep_versions: int = 2,
+        side_folds: Mapping[str, Fold] | None = None,
     ):
         self._increments = NumberedTables(spark, f"{path}/increments")
         self._folded = NumberedTables(spark, f"{path}/folded")
-        self._fold, self._fold_every, self._keep_versions = fold, fold_every, keep_versions
+        self._folds = {None: fold, **(side_folds or {})}
+        self._fold_every, self._keep_versions = fold_every, keep_versions
 
     def last(self) -> tuple[int, str] | None:
         """The number and the note of the newest increment."""
         numbers = self._increments.numbers()
         return (numbers[-1], self._increments.note(numbers[-1])) if numbers else None
 
-    def add(self, number: int, rows: DataFrame, note: str = "") -> None:
+    def next_number(self) -> int:
+        return max(self._increments.numbers(), default=-1) + 1
+
+    def add(self, number: int, rows: DataFrame, note: str = "", **sides: DataFrame) -> None:
         """Add an increment. Numbers ascend, and one that has been reached already is skipped."""
-        if number > max(self._increments.numbers(), default=-1):
-            self._increments.add(number, rows, note)
+        if number >= self.next_number():
+            self._increments.add(number, rows, note, **sides)
         if len(pending := self._pending()) >= self._fold_every:
-            self._folded.add(pending[-1], self.read())
+            folded = {side: self.read(side) for side in self._folds}
+            self._folded.add(pending[-1], folded.pop(None), **folded)
             oldest_kept = self._folded.numbers()[-self._keep_versions :][0]
             self._folded.expire(oldest_kept)
             self._increments.expire(oldest_kept)
 
-    def read(self) -> DataFrame:
+    def read(self, side: str | None = None) -> DataFrame:
+        rows = self.unfolded(side)
+        return self._folds[side](rows) if self._pending() else rows
+
+    def unfolded(self, side: str | None = None) -> DataFrame:
+        """What `read` would fold, for a caller that wants to filter it first."""
         folded, pending = self._folded.numbers()[-1:], self._pending()
         if not folded:
-            return self._fold(self._increments.read(pending))
-        base = self._folded.read(folded)
-        return self._fold(base.unionByName(self._increments.read(pending))) if pending else base
+            return self._increments.read(pending, side)
+        base = self._folded.read(folded, side)
+        return base.unionByName(self._increments.read(pending, side)) if pending else base
+
+    def newest(self, side: str | None = None) -> DataFrame:
+        """The rows of the last increment alone."""
+        return self._increments.read(self._increments.numbers()[-1:], side)
 
     def _pending(self) -> list[int]:
         folded = max(self._folded.numbers(), default=-1)

@@ -5,6 +5,8 @@ Every topic reads as a stream of `schemas.MESSAGE`, starting at its earliest mes
 
 from __future__ import annotations
 
+import hashlib
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -14,19 +16,22 @@ from pyspark.sql import functions as F
 
 from curbflow import schemas
 from curbflow.session import configure
-from curbflow.sources.files import Files
+from curbflow.sources.files import Files, draft_in
 from curbflow.sources.tables import file_stream_reader, stream_parquet
 
 # Kafka numbers messages per partition. The partition goes above the offset to keep ids unique.
 _OFFSET_BITS = 48
 
+_PUBLISH = r"publish-([0-9]{9})-([0-9a-f]{32})"
+
 
 class MessageSource(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame: ...
 
 
 class MessageSink(Protocol):
-    def publish(self, messages: DataFrame) -> None: ...
+    def publish(self, messages: DataFrame, label: str = "") -> int | None:
+        """Append the `payload`s. Returns the number of the publish, if the topic counts them."""
 
 
 @dataclass(frozen=True)
@@ -52,7 +57,8 @@ class KafkaTopic:
         reader = configure(spark).readStream.format("kafka").options(**self.read_options())
         return messages_from_records(reader.load())
 
-    def publish(self, messages: DataFrame) -> None:
+    def publish(self, messages: DataFrame, label: str = "") -> None:
+        """Kafka keeps no record of publishes, so each call adds its messages whatever its label."""
         unkeyed = messages.select(F.col("payload").alias("value"))
         unkeyed.write.format("kafka").options(**self.write_options()).save()
 
@@ -69,30 +75,57 @@ def messages_from_records(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class TextFolder:
-    """Text files with one message per line. They arrive when written, and have no offsets."""
+    """An append-only topic of text files, with one message per line and no offsets.
+
+    Each publish adds a subfolder, `publish-<number>-<digest>`, which appears whole or not at all.
+    Other producers may move finished files into the folder itself. A running stream picks up both,
+    a restarted one goes on where it was, and a new one starts from the first message.
+    """
 
     path: str
     max_files_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, *, numbered: bool = False) -> DataFrame:
+        """If `numbered`, each message also has its `publish`, which is 0 for a loose file."""
+        # A job may start before the first publish.
+        Files(spark).create_folder(self.path)
         reader = file_stream_reader(spark, self.max_files_per_batch)
-        return self._as_messages(reader.text(Files(spark).newest(self.path)))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return self._as_messages(configure(spark).read.text(Files(spark).newest(self.path)))
-
-    def publish(self, messages: DataFrame) -> None:
-        """Write the folder's next generation: one file per partition, numbered in their order."""
-        with Files(messages.sparkSession).next_generation(self.path) as draft:
+        return _as_messages(reader.text(self.path, recursiveFileLookup=True), numbered)
+
+    def read(self, spark: SparkSession, publish: int | None = None) -> DataFrame:
+        """All messages so far, or those of one publish."""
+        path = self.path
+        if publish is not None:
+            digests = {number: digest for digest, number in self.publishes(spark).items()}
+            path = self._folder(publish, digests[publish])
+        return _as_messages(configure(spark).read.text(path, recursiveFileLookup=True), False)
+
+    def publishes(self, spark: SparkSession) -> dict[str, int]:
+        """The number of each finished publish, from 1, by its digest."""
+        found = (re.fullmatch(_PUBLISH, name) for name in Files(spark).names_in(self.path))
+        return {name[2]: int(name[1]) for name in found if name}
+
+    def publish(self, messages: DataFrame, label: str = "") -> int:
+        """Append one file per partition, to be read in their order, and return the number.
+
+        If just these messages, in any order, were published under this `label` before, nothing is
+        added and that publish's number is returned. One publisher at a time is assumed.
+        """
+        spark, workspace = messages.sparkSession, draft_in(self.path)
+        files, draft = Files(spark), f"{workspace}/messages"
+        try:
             messages.select("payload").write.text(draft)
+            digest, known = _digest(spark.read.text(draft), label), self.publishes(spark)
+            if digest not in known:
+                known[digest] = max(known.values(), default=0) + 1
+                files.date_in_name_order(draft)
+                files.publish(draft, self._folder(known[digest], digest))
+        finally:
+            files.remove_scratch(workspace)
+        return known[digest]
 
-    @staticmethod
-    def _as_messages(lines: DataFrame) -> DataFrame:
-        return lines.select(
-            F.lit(None).cast("long").alias("offset_id"),
-            F.col("_metadata.file_modification_time").alias("arrived_at"),
-            F.col("value").alias("payload"),
-        )
+    def _folder(self, number: int, digest: str) -> str:
+        return f"{self.path}/publish-{number:09d}-{digest}"
 
 
 @dataclass(frozen=True)
@@ -104,3 +137,20 @@ class ParquetFolder:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_parquet(spark, self.path, schemas.MESSAGE, self.max_files_per_batch)
+
+
+def _as_messages(lines: DataFrame, numbered: bool) -> DataFrame:
+    number = F.regexp_extract("_metadata.file_path", f"/{_PUBLISH}/[^/]*$", 1).try_cast("int")
+    return lines.select(
+        F.lit(None).cast("long").alias("offset_id"),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("value").alias("payload"),
+        *([F.coalesce(number, F.lit(0)).alias("publish")] if numbered else []),
+    )
+
+
+def _digest(lines: DataFrame, label: str) -> str:
+    """Sums of hashes don't depend on the order of the lines or on how they are cut into files."""
+    sums = (F.sum(F.xxhash64(F.lit(seed), "value").cast("decimal(28, 0)")) for seed in (1, 2))
+    summary = [*lines.agg(F.count("*"), *sums).first(), label]
+    return hashlib.sha256(" ".join(map(str, summary)).encode()).hexdigest()[:32]

@@ -61,10 +61,10 @@ class StreamSettings:
     late. With `max_clock_lead`, the trip metrics reject messages that start more than that long
     after they arrived.
 
-    A running job keeps the last `keep_versions` of the states and tables that it writes. The log of
-    decoded messages forgets files after `decoded_retention`, such as "7d", from when on the store's
-    lifecycle rules may remove them. `max_files_per_batch` bounds what the metric queries take of
-    those files at once, as they catch up after a pause.
+    A running job keeps the last `keep_versions` of the states and tables that it writes. The logs of
+    decoded and of lost messages forget files after `decoded_retention`, such as "7d", from when on
+    the store's lifecycle rules may remove them. `max_files_per_batch` bounds what the metric
+    queries take of the decoded files at once, as they catch up after a pause.
     """
 
     output_root: str
@@ -116,6 +116,7 @@ class StreamJob:
         self.queries: dict[str, StreamingQuery] = {}
         self._counts: dict[str, Counter[str]] = defaultdict(Counter)
         self._counted_batch: dict[str, int] = {}
+        self._followers: list[Callable[[str, dict], None]] = []
 
     def append_json(self, rows: DataFrame, name: str, every: str = _MINUTELY) -> StreamJob:
         """Append `rows` exactly once to JSON-lines part files in folder `name`."""
@@ -167,6 +168,10 @@ class StreamJob:
             raise
         return self
 
+    def after_each_batch(self, follow: Callable[[str, dict], None]) -> None:
+        """While the job is waited for, tell `follow` each committed batch's query and report."""
+        self._followers.append(follow)
+
     def wait(self, until: Callable[[], bool] = lambda: False) -> StreamJob:
         """Block until every query has ended or `until()` holds. A failure stops them all."""
         try:
@@ -183,6 +188,19 @@ class StreamJob:
             self.stop()
             raise
 
+    def catch_up(self) -> StreamJob:
+        """Block until a live job has taken in all that had arrived, and written what that closes."""
+        try:
+            # Each query may feed those that were started after it.
+            for query in self.queries.values():
+                # The first wait can end with a trigger that looked for input before it began.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        except BaseException:
+            self.stop()
+            raise
+        return self.wait(until=lambda: True)
+
     def stop(self) -> None:
         """Stop between batches if that comes soon. An interrupted batch is redone on restart."""
         deadline = time.monotonic() + _GRACE_SECONDS
@@ -224,6 +242,8 @@ class StreamJob:
                 self._record_losses(
                     name, batch["batchId"], {k: counts.get(k, 0) for k in _LOSS_WORDS}
                 )
+                for follow in self._followers:
+                    follow(name, batch)
 
     def _record_losses(self, name: str, batch: int, losses: dict[str, int]) -> None:
         for kind in filter(losses.get, losses):
