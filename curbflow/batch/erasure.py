@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.operators.frames import union_all
+from curbflow.operators.mentions import PATTERN, IdList
 from curbflow.session import concurrently
 from curbflow.sources.files import Files
 from curbflow.sources.tables import table_path
@@ -35,57 +35,40 @@ SEARCHED = {
 }
 
 
-def mention_pattern(ids: Iterable[str]) -> str:
-    """Matches any of the ids, in any ASCII case, where no letter or digit stands next to it.
+def erase(tables: Mapping[str, DataFrame], ids: DataFrame, folder: str) -> DataFrame:
+    """Write all tables in full without the `ids`, as the next generation of a data folder, once the
+    copies are checked. Removing the originals, and earlier generations, is left to the operator.
 
-    Ids share their common beginnings in the pattern, so a search takes no longer for many of them.
+    Returns every changed row: where it is, its text afterwards, and the number of `mentions`.
     """
-    tree: dict = {}
-    for id_ in ids:
-        if not id_ or id_.upper() == MASK:
-            raise ValueError(f"{id_!r} can't be erased.")
-        node = tree
-        for character in id_:
-            node = node.setdefault(character.lower() if character.isascii() else character, {})
-        node[""] = {}
-
-    def branches(node: dict) -> str:
-        # An id that ends here comes last, so the longest is tried first.
-        options = [re.escape(key) + branches(node[key]) for key in sorted(node, reverse=True)]
-        return "".join(options) if len(options) < 2 else f"(?:{'|'.join(options)})"
-
-    return f"(?i)(?<![a-z0-9]){branches(tree) if tree else '(?!)'}(?![a-z0-9])"
-
-
-def write_erased(tables: Mapping[str, DataFrame], pattern: str, folder: str) -> None:
-    """Write all tables in full as the next generation of a data folder, once they are checked.
-
-    Removing the originals, and earlier generations, is left to the operator.
-    """
-    spark = next(iter(tables.values())).sparkSession
-
-    def write(name: str, draft: str) -> None:
-        rows, text, path = tables[name], SEARCHED[name].text, table_path(draft, name)
-        rows.withColumn(text, F.regexp_replace(text, pattern, MASK)).write.parquet(path)
-        checks = F.count("*"), F.count_if(F.col(text).rlike(pattern))
-        if tuple(spark.read.parquet(path).agg(*checks).first()) != (rows.count(), 0):
+    spark, listed = ids.sparkSession, IdList(ids)
+    if not listed.folded.where(F.col("id") == MASK.lower()).isEmpty():
+        raise ValueError(f"{MASK!r} can't be erased.")
+
+    def write(name: str, draft: str) -> DataFrame:
+        text, path = SEARCHED[name].text, table_path(draft, name)
+        rows = listed.with_pattern(tables[name], text)
+        rows.withColumn(text, _erased(text)).drop(PATTERN).write.parquet(path)
+        written = listed.with_pattern(spark.read.parquet(path).select(text), text)
+        checks = F.count("*"), F.count_if(F.rlike(text, PATTERN))
+        if tuple(written.agg(*checks).first()) != (tables[name].count(), 0):
             raise RuntimeError(f"The erased copy of {name} lacks rows or still has a mention.")
+        return _changes(rows, name)
 
     with Files(spark).next_generation(folder) as draft:
-        concurrently(spark, *(partial(write, name, draft) for name in tables))
+        return union_all(concurrently(spark, *(partial(write, name, draft) for name in tables)))
 
 
-def changed_rows(tables: Mapping[str, DataFrame], pattern: str) -> DataFrame:
-    """Every row with a mention: where it is, its text afterwards, and the number of `mentions`."""
+def _erased(text: str) -> Column:
+    return F.coalesce(F.regexp_replace(text, F.col(PATTERN), MASK), text)
 
-    def changes(name: str) -> DataFrame:
-        text, row_id, row_ref = SEARCHED[name]
-        return tables[name].where(F.col(text).rlike(pattern)).select(
-            F.lit(name).alias("source_table"),
-            (F.col(row_id) if row_id else F.lit(None)).cast("long").alias("row_id"),
-            (F.col(row_ref) if row_ref else F.lit(None)).cast("string").alias("row_ref"),
-            F.regexp_replace(text, pattern, MASK).alias("new_text"),
-            F.regexp_count(text, F.lit(pattern)).cast("long").alias("mentions"),
-        )
 
-    return union_all(map(changes, tables))
+def _changes(rows: DataFrame, name: str) -> DataFrame:
+    text, row_id, row_ref = SEARCHED[name]
+    return rows.where(F.rlike(text, PATTERN)).select(
+        F.lit(name).alias("source_table"),
+        (F.col(row_id) if row_id else F.lit(None)).cast("long").alias("row_id"),
+        (F.col(row_ref) if row_ref else F.lit(None)).cast("string").alias("row_ref"),
+        _erased(text).alias("new_text"),
+        F.regexp_count(text, PATTERN).cast("long").alias("mentions"),
+    )

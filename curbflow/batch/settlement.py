@@ -1,73 +1,121 @@
 """Closing each day's driver revenue once, with later revisions posted as adjustments.
 
-A close stores two kinds of rows together: the settlements, and the standing version of each trip
-delivered since the close before. Later closes need only those and their own deliveries.
+A close commits its settlements together with all that the next one needs: the standing version of
+each trip that it saw, the balance of each driver that it paid, the deliveries that still wait for
+their date to end, and the receipts of its input. No close reads an earlier settlement.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import json
+from datetime import date, datetime, timezone
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from curbflow.batch.upkeep import arrived_after, last_arrival
 from curbflow.functions.amounts import Amount, total
+from curbflow.operators.clustered import clustered_by, rows_with_ids
 from curbflow.operators.frames import union_all
 from curbflow.operators.latest import latest_per_key
 from curbflow.plans.trips import ARRIVAL_ORDER
 from curbflow.session import materialize, release
-from curbflow.sources.increments import NumberedTables
+from curbflow.sources.increments import RunningTable
+from curbflow.sources.receipts import RECEIPTS, fold_receipts, unmerged
+
+STANDING, BALANCES, WAITING = "standing", "balances", "waiting"
 
 _DATE = "settlement_date"
-_STANDING = ["trip_id", _DATE, "driver_id", "price"]
+_VERSION = [*ARRIVAL_ORDER, "driver_id", "price"]
 _SETTLEMENT = [_DATE, "driver_id", "new_trips", "new_revenue", "adjustment", "balance"]
+_EPOCH = date(1970, 1, 1)
+
+
+class Unsettled(NamedTuple):
+    """A run's new deliveries that are `unidentified`, for lack of a trip id, and all `waiting`."""
 
+    unidentified: int
+    waiting: int
 
-def close_days(trips: DataFrame, books: NumberedTables) -> int:
-    """Close every arrival date of the deliveries that no earlier close has seen.
 
-    Closed dates never change: what arrives on one after its close is settled on the next date.
-    Returns how many of the new deliveries were left out for lack of a trip id.
+def open_books(spark: SparkSession, path: str, fold_every: int = 30) -> RunningTable:
+    """A table of settlements. Folding only gathers them into fewer files."""
+    folds = {
+        RECEIPTS: fold_receipts,
+        STANDING: lambda x: clustered_by(latest_per_key(x, ["trip_id"], ARRIVAL_ORDER), "trip_id"),
+        BALANCES: _last_balances,
+    }
+    return RunningTable(spark, path, lambda rows: rows, fold_every, side_folds=folds)
+
+
+def close_days(trips: DataFrame, books: RunningTable, ended: date | None = None) -> Unsettled:
+    """Take in the deliveries that are new to the books, and close their dates through `ended`.
+
+    Deliveries of later dates are kept until a run finds that those have ended too. So runs may come
+    at any hours, with the whole feed or any part of it. A delivery that turns up after its own date
+    was closed goes into the first open one. Without `ended`, dates close through yesterday (UTC) or
+    the latest arrival, whichever is earlier; with it, at most through the day after that arrival.
     """
-    closes = books.numbers()
-    seen = books.note(closes[-1]) if closes else ""
-    fresh = trips.where(arrived_after(seen))
-    note = last_arrival(fresh)
-    if closes and not note:
-        return 0
-    fresh = fresh.where(~arrived_after(note))
-    first_open = F.date_from_unix_date(F.lit(closes[-1] + 1)) if closes else F.lit(None)
-    fresh = fresh.withColumn(_DATE, F.greatest(F.to_date("arrived_at"), first_open))
-    last_day, unidentified = fresh.agg(
-        F.unix_date(F.max(_DATE)), F.count_if(F.isnull("trip_id"))
-    ).first()
-
-    identified = fresh.where(F.col("trip_id").isNotNull()).select(*_STANDING, *ARRIVAL_ORDER)
-    standing = materialize(
-        latest_per_key(identified, ["trip_id", _DATE], ARRIVAL_ORDER).select(_STANDING)
+    closed, latest = json.loads(books.last()[1]) if books.last() else (None, None)
+    with unmerged(trips, books) as new:
+        known = [(day - _EPOCH).days for day in new.dates] + [latest] * (latest is not None)
+        latest = max(known, default=None)
+        pool = new.rows.select("trip_id", *_VERSION)
+        pool = pool.union(books.newest(WAITING)) if books.next_number() else pool
+        day = F.greatest(F.unix_date(F.to_date("arrived_at")), F.lit(closed).cast("int") + 1)
+        is_named, is_due = F.col("trip_id").isNotNull(), day <= _last_closable(latest, ended)
+        closed, *unsettled = pool.agg(
+            F.coalesce(F.max(F.when(is_named & is_due, day)), F.lit(closed)),
+            F.count_if(~is_named),
+            F.count_if(is_named & ~is_due),
+        ).first()
+        note = json.dumps([closed, latest])
+        if new.dates or not books.last() or note != books.last()[1]:
+            due = pool.where(is_named & is_due).withColumn(_DATE, F.date_from_unix_date(day))
+            sides = {RECEIPTS: new.receipts, WAITING: pool.where(is_named & ~is_due)}
+            _settle(due, books, note, sides)
+    return Unsettled(*unsettled)
+
+
+def _last_closable(latest_arrival: int | None, ended: date | None) -> int:
+    """In days since 1970, as the latest arrival is."""
+    if ended:
+        return min((ended - _EPOCH).days, (latest_arrival or 0) + 1)
+    return min((datetime.now(timezone.utc).date() - _EPOCH).days - 1, latest_arrival or 0)
+
+
+def _settle(due: DataFrame, books: RunningTable, note: str, sides: dict[str, DataFrame]) -> None:
+    delivered = materialize(latest_per_key(due, ["trip_id", _DATE], ARRIVAL_ORDER))
+    # What earlier closes stored has no date, and so comes first in each window.
+    standing, opening = [], []
+    if books.next_number():
+        earlier = rows_with_ids(books.unfolded(STANDING), delivered, "trip_id")
+        standing = [latest_per_key(earlier, ["trip_id"], ARRIVAL_ORDER)]
+        opening = [books.read(BALANCES).select("driver_id", F.col("held").alias("moved"))]
+    movements = union_all([_movements(union_all([delivered, *standing])), *opening])
+    held = Amount.stored("moved").sum(Window.partitionBy("driver_id").orderBy(_DATE))
+    settled = materialize(movements.select("*", held.as_column("held")).dropna(subset=_DATE))
+    books.add(
+        books.next_number(),
+        settled.withColumn("balance", Amount.stored("held").number()).select(_SETTLEMENT),
+        note,
+        **{STANDING: delivered.drop(_DATE), BALANCES: _last_balances(settled), **sides},
     )
-    stored = books.read(closes) if closes else None
-    is_open = F.col(_DATE) >= first_open if closes else F.lit(True)
-    settled = _with_balances(_movements(standing, stored, is_open), stored).where(is_open)
-    books.add(last_day or 0, union_all([settled, standing]), note)
-    release(standing)
-    return unidentified
+    release(delivered, settled)
 
 
-def read_settlements(books: NumberedTables) -> DataFrame:
-    return books.read(books.numbers()).where(F.isnull("trip_id")).select(_SETTLEMENT)
+def _last_balances(rows: DataFrame) -> DataFrame:
+    return latest_per_key(rows.select("driver_id", _DATE, "held"), ["driver_id"], [_DATE])
 
 
-def _movements(standing: DataFrame, stored: DataFrame | None, is_open: Column) -> DataFrame:
-    """Each new standing row credits its driver, and takes back what the one before it credited."""
-    if stored is not None:
-        standing = standing.union(stored.select(_STANDING).join(standing, "trip_id", "semi"))
+def _movements(versions: DataFrame) -> DataFrame:
+    """Each date credits a trip's standing row to its driver, and takes back the one before."""
     # A trip has at most one row per date here, however often it was delivered.
-    before = F.lag(F.struct("driver_id", "price")).over(
-        Window.partitionBy("trip_id").orderBy(_DATE)
-    )
-    rows = standing.withColumn("before", before).where(is_open)
+    by_date, last = Window.partitionBy("trip_id").orderBy(_DATE), F.max(F.struct(*_VERSION))
+    before, now = (last.over(by_date.rowsBetween(Window.unboundedPreceding, n)) for n in (-1, 0))
+    rows = versions.select(_DATE, before.alias("before"), now.alias("now")).dropna(subset=_DATE)
     is_new = F.isnull("before")
-    credit = F.struct("driver_id", "price", is_new.alias("is_new"))
+    credit = F.struct("now.driver_id", "now.price", is_new.alias("is_new"))
     reversal = F.struct(
         F.col("before.driver_id"), (-F.col("before.price")).alias("price"), is_new.alias("is_new")
     )
@@ -82,12 +130,3 @@ def _movements(standing: DataFrame, stored: DataFrame | None, is_open: Column) -
             Amount.of("price").sum().as_column("moved"),
         )
     )
-
-
-def _with_balances(movements: DataFrame, stored: DataFrame | None) -> DataFrame:
-    if stored is not None:
-        movements = movements.union(stored.where(F.isnull("trip_id")).select(movements.columns))
-    so_far = Amount.stored("moved").sum(Window.partitionBy("driver_id").orderBy(_DATE))
-    return movements.select("*", so_far.as_column("balance")).withColumn(
-        "balance", Amount.stored("balance").number()
-    )

@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from curbflow.batch import erasure, settlement
 from curbflow.losses import report_loss
 from curbflow.session import configure, output_folder
-from curbflow.sources.increments import NumberedTables
 from curbflow.sources.tables import read_table, table_path
 
 
 def driver_settlement(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, ended: str | None = None
 ) -> DataFrame:
-    """Close each day's driver revenue once, and post later fare revisions as adjustments."""
-    books = NumberedTables(spark, f"{output_folder(spark, output_dir)}/settlements")
-    unidentified = settlement.close_days(read_table(spark, data_dir, "trips"), books)
-    report_loss(unidentified, "deliveries without a trip id weren't settled.")
-    return settlement.read_settlements(books)
+    """Close each day's driver revenue once, and post later fare revisions as adjustments.
+
+    `ended` is the last date whose deliveries are all in, by default yesterday.
+    """
+    books = settlement.open_books(spark, f"{output_folder(spark, output_dir)}/settlements")
+    trips, last_date = read_table(spark, data_dir, "trips"), ended and date.fromisoformat(ended)
+    unsettled = settlement.close_days(trips, books, last_date)
+    report_loss(unsettled.unidentified, "deliveries without a trip id weren't settled.")
+    report_loss(unsettled.waiting, "deliveries wait for the next close.")
+    return books.read()
 
 
 def passenger_erasure(
@@ -28,12 +34,19 @@ def passenger_erasure(
     data_dir: str,
     *,
     output_dir: str | None = None,
-    passenger_ids: Sequence[str] = ("P00001", "P00042", "P03415"),
+    passenger_ids: Sequence[str] | DataFrame = ("P00001", "P00042", "P03415"),
+    ids_path: str | None = None,
 ) -> DataFrame:
-    """Write all tables anew without the given passengers' ids, and list the rows that changed."""
+    """Write all tables anew without the given passengers' ids, and list the rows that changed.
+
+    Give a long list as a table of one column, or as text files under `ids_path` with an id a line.
+    """
+    reader, ids = configure(spark).read, passenger_ids
+    if ids_path:
+        ids = spark.read.text(ids_path).where("value != ''")
+    elif not isinstance(ids, DataFrame):
+        column = pa.array([ids] if isinstance(ids, str) else ids, pa.string())
+        ids = spark.createDataFrame(pa.table({"id": column}))
     # Read as they are stored, so that columns which the library doesn't know are kept too.
-    reader = configure(spark).read
     tables = {name: reader.parquet(table_path(data_dir, name)) for name in erasure.SEARCHED}
-    pattern = erasure.mention_pattern(passenger_ids)
-    erasure.write_erased(tables, pattern, f"{output_folder(spark, output_dir)}/erased")
-    return erasure.changed_rows(tables, pattern)
+    return erasure.erase(tables, ids, f"{output_folder(spark, output_dir)}/erased")

@@ -2,15 +2,29 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
-from curbflow.batch.erasure import SEARCHED, mention_pattern
+from curbflow.batch.erasure import SEARCHED
+from curbflow.batch.settlement import close_days, open_books
 from curbflow.jobs.accounts import driver_settlement, passenger_erasure
 from curbflow.jobs.expected import expected_sql
-from tests.support import at, delivered, differences, run_sql, sample_data, tuples, write_tables
+from curbflow.operators.mentions import PATTERN, IdList
+from curbflow.sources.tables import read_table
+from tests.support import (
+    at,
+    delivered,
+    differences,
+    run_sql,
+    sample_data,
+    trips_frame,
+    tuples,
+    utc,
+    write_tables,
+)
 
 
 def test_closing_in_steps_from_new_deliveries_alone_equals_one_close(spark, tmp_path):
@@ -22,29 +36,75 @@ def test_closing_in_steps_from_new_deliveries_alone_equals_one_close(spark, tmp_
     assert differences(found, run_sql(data, expected_sql("driver_settlement"))) == ""
 
 
-def test_a_revision_after_a_midday_close_is_settled_on_the_next_date(spark, tmp_path):
-    trips = delivered(
-        {"trip_id": "T1", "driver_id": driver, "price": price, "arrived_at": at(clock)}
-        for driver, price, clock in [("D1", 10.0, "09:00"), ("D2", 12.5, "18:00")]
+def versions(*given: tuple) -> list[dict]:
+    return delivered(dict(zip(["trip_id", "driver_id", "price", "arrived_at"], x)) for x in given)
+
+
+def test_runs_at_any_hours_close_the_same_dates_as_one_run(spark, awkward_data, tmp_path):
+    trips, books = read_table(spark, awkward_data, "trips"), open_books(spark, str(tmp_path), 3)
+    hours = [at("00:00"), at("23:10"), at("23:40"), at("00:20", 1), at("23:30", 7), at("12:00", 30)]
+    for since, now in pairwise(hours):
+        part = trips.where((F.col("arrived_at") >= utc(since)) & (F.col("arrived_at") < utc(now)))
+        close_days(part, books, ended=now.date() - timedelta(days=1))
+        assert books.read().where(F.col("settlement_date") >= now.date()).isEmpty()
+    assert differences(books.read(), run_sql(awkward_data, expected_sql("driver_settlement"))) == ""
+
+
+def test_deliveries_for_a_closed_date_wait_for_the_next_and_use_up_no_other(spark, tmp_path):
+    trips = versions(
+        ("T1", "D1", 10.0, at("09:00")),
+        ("T1", "D2", 12.5, at("18:00")),
+        ("T2", "D2", 1.0, at("19:00")),
+        ("T3", "D3", 2.0, at("08:00", 1)),
     )
-    for given in (trips[:1], trips):
-        found = driver_settlement(
-            spark, write_tables(tmp_path, trips=given), output_dir=str(tmp_path)
-        )
-    assert tuples(found) == [
+    books = open_books(spark, str(tmp_path))
+    runs = [close_days(trips_frame(spark, trips[:given]), books) for given in range(1, 5)]
+    assert [run.waiting for run in runs] == [0, 1, 2, 0]
+    assert tuples(books.read()) == [
         (date(2025, 3, 3), "D1", 1, 10.0, 0.0, 10.0),
         (date(2025, 3, 4), "D1", 0, 0.0, -10.0, 0.0),
-        (date(2025, 3, 4), "D2", 0, 0.0, 12.5, 12.5),
+        (date(2025, 3, 4), "D2", 1, 1.0, 12.5, 13.5),
+        (date(2025, 3, 4), "D3", 1, 2.0, 0.0, 2.0),
     ]
 
 
-def test_only_whole_mentions_of_a_long_list_are_found(spark):
-    pattern = mention_pattern(["a.b", "a", "É1", *(f"P{n}" for n in range(0, 100_000, 2))])
-    text = F.lit("p42_P421 xP42 éP4,P99998 A.B a-b aXb É1 é1")
-    masked = spark.range(1).select(F.regexp_replace(text, pattern, "#").alias("text"))
-    assert tuples(masked) == [("#_P421 xP42 é#,# # #-b aXb # é1",)]
+def test_an_outdated_version_moves_no_money_and_no_close_reads_old_settlements(spark, tmp_path):
+    trips = versions(*(("T1", "D1", float(hour), at(f"{hour}:00")) for hour in (18, 12, 20)))
+    books, far = open_books(spark, str(tmp_path)), date(2030, 1, 1)
+    close_days(trips_frame(spark, trips[:1]), books, far)
+    for path in tmp_path.glob("increments/0*/*.parquet"):
+        path.write_text("damaged on purpose")
+    close_days(trips_frame(spark, trips[1:2]), books, far)
+    assert tuples(books.newest()) == [(date(2025, 3, 4), "D1", 0, 0.0, 0.0, 18.0)]
+    assert close_days(trips_frame(spark, trips[2:]), books, far).waiting == 1
+
+
+@pytest.mark.parametrize("others", [0, 1_000_000])
+def test_only_whole_mentions_are_found_however_long_the_list(spark, others):
+    long = "Q-" * 2500 if others else "Q-Q"
+    odd = ["a.b", "a", "É1", "P42", "p42", "P4", "P99998", "%", "\\E(", "x y", long]
+    made_up = spark.range(others).select(F.format_string("rider-%d-%x", "id", F.hash("id")))
+    ids = IdList(spark.range(1).select(F.explode(F.lit(odd))).union(made_up))
+    text = f"p42_P421 xP42 éP4,P99998 A.B a-b aXb É1 é1 5% % \\e( X Y {long.lower()} rider-7"
+    texts = spark.createDataFrame([(text,), ("%",), ("nobody",), (None,)], "text string")
+    rows = ids.with_pattern(texts.union(made_up.limit(1)), "text")
+    masked = rows.select(F.coalesce(F.regexp_replace("text", F.col(PATTERN), "#"), "text"))
+    assert set(tuples(masked)) == {
+        (x,) for x in ("#_P421 xP42 é#,# # #-b aXb # é1 5% # # # # rider-7", "#", "nobody", None)
+    }
+
+
+def test_a_long_list_in_files_erases_the_same_by_joins(spark, small_pieces, awkward_data, tmp_path):
+    ids = ["P00001", "p00042", "P03415", "", *(f"X{number}" for number in range(500))]
+    (tmp_path / "ids.txt").write_text("\n".join(ids))
+    found = passenger_erasure(spark, awkward_data, ids_path=str(tmp_path / "ids.txt"))
+    assert differences(found, run_sql(awkward_data, expected_sql("passenger_erasure"))) == ""
+
+
+@pytest.mark.parametrize("id_", ["erased", "", None])
+def test_an_id_that_cannot_be_erased_is_refused(spark, awkward_data, id_):
     with pytest.raises(ValueError):
-        mention_pattern(["erased"])
+        passenger_erasure(spark, awkward_data, passenger_ids=[id_])
 
 
 def test_the_written_tables_differ_only_in_the_listed_rows(spark, awkward_data, tmp_path):
