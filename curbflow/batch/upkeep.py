@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.operators.upsert import ACTION, INSERTED, UPDATED
 from curbflow.plans import lateness, segments, sketches
 from curbflow.plans.metrics import window_metrics
-from curbflow.plans.stored_metrics import compact, with_window_date
+from curbflow.plans.stored_metrics import compact, last_versions, with_window_date
 from curbflow.schemas import METRIC_TABLES, MetricTable
 from curbflow.session import concurrently, materialize
-from curbflow.sources.increments import RunningTable
+from curbflow.sources.increments import Fold, RunningTable
 from curbflow.sources.metric_folders import publish_folder
+from curbflow.sources.receipts import RECEIPTS, fold_receipts, unmerged
 from curbflow.sources.versioned import VersionedTable
+from curbflow.store.buckets import Bucket
+from curbflow.store.intake import Intake
+from curbflow.store.live import MetricStore
 
 
 def fill_folders(trips: DataFrame, root: str) -> None:
@@ -33,22 +38,27 @@ def fill_folders(trips: DataFrame, root: str) -> None:
     concurrently(trips.sparkSession, *(partial(fill, table) for table in METRIC_TABLES))
 
 
-def metric_table(spark: SparkSession, root: str, table: MetricTable) -> VersionedTable:
-    """A metric table in Parquet. Its files are sorted by key, so a lookup skips most of them."""
-    order = [*table.keys, "window_start"]
-    return VersionedTable(spark, f"{root}/{table.folder}", "window_date", sort_by=order)
+def compact_latest(bucket: Bucket, root: str, tables: Sequence[MetricTable] = METRIC_TABLES) -> int:
+    """Keep just each table's valid rows under `root`, reading only files that are new to it.
 
+    Returns the number of those. To keep superseded rows too, use a `MetricStore`.
+    """
 
-def compact_lines(
-    lines: DataFrame, root: str, tables: Sequence[MetricTable] = METRIC_TABLES
-) -> None:
-    """Store each table's valid rows under `root`. The JSON files are only read."""
+    def store(table: MetricTable) -> int:
+        return Intake(bucket, root, table).run(
+            parse=lambda lines, _: with_window_date(compact(lines, table)),
+            combine=lambda stored, new: last_versions(stored.unionByName(new)),
+        )
+
+    return sum(concurrently(bucket.spark, *(partial(store, table) for table in tables)))
 
-    def store(table: MetricTable) -> None:
-        rows = with_window_date(compact(lines, table))
-        metric_table(lines.sparkSession, root, table).replace(rows)
 
-    concurrently(lines.sparkSession, *(partial(store, table) for table in tables))
+def compact_store(
+    store: MetricStore, tables: Sequence[MetricTable] = METRIC_TABLES, least_number: int = 1
+) -> int:
+    """One compaction run over several tables of a store. Returns the number of files it took."""
+    runs = (partial(store.compact, table, least_number) for table in tables)
+    return sum(concurrently(store.bucket.spark, *runs))
 
 
 def merge_recomputed(trips: DataFrame, table: MetricTable, stored: VersionedTable) -> None:
@@ -69,52 +79,38 @@ def repair_late(trips: DataFrame, table: MetricTable, stored: VersionedTable) ->
     return corrected.withColumn(ACTION, action)
 
 
+def summary_table(spark: SparkSession, path: str, add_up: Fold, fold_every: int = 30) -> RunningTable:
+    """A running table of summaries of trips, which remembers the deliveries that went into it."""
+    return RunningTable(spark, path, add_up, fold_every, side_folds={RECEIPTS: fold_receipts})
+
+
 def segment_totals_table(spark: SparkSession, path: str) -> RunningTable:
-    return RunningTable(spark, path, segments.add_totals)
+    return summary_table(spark, path, segments.add_totals)
 
 
 def daily_reach_table(spark: SparkSession, path: str) -> RunningTable:
-    return RunningTable(spark, path, sketches.add_daily_reach)
+    return summary_table(spark, path, sketches.add_daily_reach)
 
 
 def add_arrivals(
-    trips: DataFrame, table: RunningTable, summarise: Callable[[DataFrame], DataFrame]
+    trips: DataFrame,
+    table: RunningTable,
+    summarise: Callable[[DataFrame], DataFrame],
+    daily_from: date = date.max,
 ) -> None:
-    """Add the summary of the trips that have arrived since the table's last increment.
+    """Add the summary of those deliveries to a `summary_table` that it hasn't merged yet.
 
-    Each increment notes its last (arrived_at, offset_id), and the scan skips all up to that. So
-    `trips` may be the whole feed or only its new part, cut at any moment, and may be given twice.
+    `trips` may be the whole feed or any part of it, in any order, however late and however often.
+    What arrived before `daily_from` is one increment, and each later date another.
     """
-    number, note = table.last() or (-1, "")
-    fresh = trips.where(arrived_after(note))
-    if (note := last_arrival(fresh)) or number < 0:
-        table.add(number + 1, summarise(fresh.where(~arrived_after(note))), note)
+    with unmerged(trips, table) as new:
+        split = bisect_left(new.dates, daily_from)
+        for dates in [new.dates[:split], *([day] for day in new.dates[split:])]:
+            if dates or not table.next_number():
+                part = new.within(dates)
+                table.add(table.next_number(), summarise(part.rows), **{RECEIPTS: part.receipts})
 
 
 def update_segment_totals(trips: DataFrame, totals: RunningTable, first_increment: date) -> None:
     """Load the trips that arrived before `first_increment`, then add each later date in turn."""
-    arrived = F.col("arrived_at")
-
-    def midnight(day: date) -> Column:
-        return F.lit(day).cast("timestamp")
-
-    _, note = totals.last() or (-1, "")
-    later = trips.where(arrived_after(note) & (arrived >= midnight(first_increment)))
-    days = sorted(day for (day,) in later.select(F.to_date(arrived)).distinct().collect())
-    for end in [first_increment, *(day + timedelta(days=1) for day in days)]:
-        add_arrivals(trips.where(arrived < midnight(end)), totals, segments.partial_totals)
-
-
-def last_arrival(trips: DataFrame) -> str:
-    """A note of the greatest (arrived_at, offset_id); empty if there are no rows."""
-    (last,) = trips.agg(F.max(F.struct(F.unix_micros("arrived_at"), "offset_id"))).first()
-    return " ".join(map(str, last or ()))
-
-
-def arrived_after(note: str) -> Column:
-    """Whether a row came after the one that `last_arrival` noted. The scan can skip by this."""
-    if not note:
-        return F.lit(True)
-    moment, offset = map(int, note.split())
-    arrived, then = F.col("arrived_at"), F.timestamp_micros(F.lit(moment))
-    return (arrived >= then) & ((arrived > then) | (F.col("offset_id") > offset))
+    add_arrivals(trips, totals, segments.partial_totals, first_increment)

@@ -1,4 +1,4 @@
-"""The command line: run a job, keep a stream running, publish the history or look up metrics."""
+"""The command line: run a job or a stream, publish, audit, compact, or look up metrics."""
 
 from __future__ import annotations
 
@@ -11,16 +11,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from curbflow.batch import history
+from curbflow.batch import history, upkeep
 from curbflow.functions.times import LATENESS, SECOND
 from curbflow.jobs import all_jobs
 from curbflow.losses import report_loss
-from curbflow.plans.lookups import Lookup, NotFound
+from curbflow.plans.lookups import Lookup, NotFound, read_bound
 from curbflow.session import STARTUP_SETTINGS, configure
 from curbflow.sources.metric_folders import LINE_OPTIONS
 from curbflow.sources.tables import read_table
 from curbflow.sources.topics import KafkaTopic, ParquetFolder, TextFolder
-from curbflow.streaming import ledger, messages
+from curbflow.store.live import MetricStore
+from curbflow.streaming import ledger, messages, topic_audit
 from curbflow.streaming.runtime import StreamSettings
 
 STREAMS = {
@@ -30,7 +31,7 @@ STREAMS = {
     "clock-segments": messages.start_clock_segments,
     "fare-tap": messages.start_fare_tap,
 }
-NOT_FOUND = 1
+NOT_FOUND = DISAGREES = 1
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,13 +40,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("curbflow").setLevel(logging.INFO)
     try:
-        chosen.command(chosen)
+        return chosen.command(chosen) or 0
     except NotFound as nothing:
         print(nothing, file=sys.stderr)
         return NOT_FOUND
     except ValueError as mistake:
         parser.error(str(mistake))
-    return 0
 
 
 def _spark() -> SparkSession:
@@ -87,8 +87,15 @@ def _stream(chosen: argparse.Namespace) -> None:
 
 def _publish(chosen: argparse.Namespace) -> None:
     export = read_table(_spark(), chosen.data_dir, "trip_history")
-    _, unpublished = history.publish(export, _topic(chosen))
-    report_loss(unpublished, "history rows without a readable start time weren't published.")
+    start, end = read_bound(chosen.start), read_bound(chosen.end)
+    published = history.publish(export, _topic(chosen), start, end, chosen.label)
+    report_loss(published.left_out, "history rows without a readable start time weren't published.")
+
+
+def _audit(chosen: argparse.Namespace) -> int:
+    settings = StreamSettings(chosen.output_root, lateness=chosen.lateness * SECOND)
+    windows = topic_audit.audit_topic(_spark(), TextFolder(chosen.text), settings)
+    return DISAGREES if _print_lines(windows.where(topic_audit.disagrees())) else 0
 
 
 def _lookup(chosen: argparse.Namespace) -> None:
@@ -97,9 +104,20 @@ def _lookup(chosen: argparse.Namespace) -> None:
     else:
         of_kind = Lookup.of_driver if chosen.kind == "driver" else Lookup.of_passenger
         lookup = of_kind(chosen.id, chosen.start, chosen.end)
-    found = lookup.in_folder(_spark(), chosen.root, must_match=True)
-    for (line,) in found.select(F.to_json(F.struct("*"), LINE_OPTIONS)).toLocalIterator():
+    answer = lookup.latest_in_store if chosen.latest else lookup.in_store
+    _print_lines(answer(MetricStore.of_folders(_spark(), chosen.root), must_match=True))
+
+
+def _compact(chosen: argparse.Namespace) -> None:
+    taken = upkeep.compact_store(MetricStore.of_folders(_spark(), chosen.root))
+    print(f"{taken} new files were compacted.")
+
+
+def _print_lines(rows: DataFrame) -> int:
+    lines, count = rows.select(F.to_json(F.struct("*"), LINE_OPTIONS)), 0
+    for count, (line,) in enumerate(lines.toLocalIterator(), start=1):
         print(line)
+    return count
 
 
 def _topic(chosen: argparse.Namespace) -> KafkaTopic | TextFolder | ParquetFolder:
@@ -152,11 +170,24 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--max-files-per-batch", type=int, metavar="COUNT")
     stream.set_defaults(command=_stream)
 
-    publish = commands.add_parser("publish", help="publish the trip history as messages")
+    publish = commands.add_parser("publish", help="append the trip history to a topic")
     publish.add_argument("data_dir")
     _add_topic(publish, readable=False)
+    publish.add_argument("--start", help="only trips that start at or after this time")
+    publish.add_argument("--end", help="only trips that start before this time")
+    publish.add_argument("--label", default="", help="a new one sends the same messages again")
     publish.set_defaults(command=_publish)
 
+    audit = commands.add_parser("audit", help="print windows where metrics and topic disagree")
+    audit.add_argument("output_root")
+    audit.add_argument("--text", required=True, metavar="FOLDER", help="the topic's folder")
+    audit.add_argument("--lateness", type=int, default=LATENESS // SECOND, metavar="SECONDS")
+    audit.set_defaults(command=_audit)
+
+    compact = commands.add_parser("compact", help="compact new metric files, for faster lookups")
+    compact.add_argument("root", help="the folder that holds the metric folders")
+    compact.set_defaults(command=_compact)
+
     lookup = commands.add_parser("lookup", help="print stored metrics as JSON lines")
     lookup.add_argument("root", help="the folder that holds the metric folders")
     lookup.set_defaults(command=_lookup)
@@ -170,4 +201,5 @@ def _parser() -> argparse.ArgumentParser:
             kind.add_argument("id")
         kind.add_argument("--start", help="windows that start at or after this time")
         kind.add_argument("--end", help="windows that end at or before this time")
+        kind.add_argument("--latest", action="store_true", help="only each window's last version")
     return parser

@@ -7,16 +7,19 @@ sorted, merged or rounded. The result is lazy, so the caller decides whether to
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curbflow.functions.times import read_moment
-from curbflow.plans.stored_metrics import stored_rows
+from curbflow.plans.stored_metrics import last_versions, stored_rows
 from curbflow.schemas import DRIVER_METRICS, PASSENGER_METRICS, ROUTE_METRICS, MetricTable
-from curbflow.sources.metric_folders import has_part_files, is_part_of, read_lines
+from curbflow.sources.metric_folders import is_part_of
+from curbflow.store.live import MetricStore
 
 
 class NotFound(LookupError):
@@ -60,17 +63,34 @@ class Lookup:
         return cls(ROUTE_METRICS, wanted, read_bound(start), read_bound(end))
 
     def in_folder(self, spark: SparkSession, root: str, *, must_match: bool = False) -> DataFrame:
-        """Answer from the JSON files under `root`. Without any, `NotFound` is raised."""
-        if not has_part_files(spark, root, self.table):
-            raise NotFound(f"There are no part files in {root}/{self.table.folder}.")
-        lines = read_lines(spark, root, [self.table], numbered=False)
-        return self.in_rows(self._candidates(lines), must_match=must_match)
+        """`in_store` for the metric folders under `root`."""
+        return self.in_store(MetricStore.of_folders(spark, root), must_match=must_match)
+
+    def in_store(self, store: MetricStore, *, must_match: bool = False) -> DataFrame:
+        """Answer from the compacted dates in range and the files that have landed since.
+
+        If the table has no files at all, `NotFound` is raised.
+        """
+        if store.is_empty(self.table):
+            raise NotFound(f"There are no part files in {self.table.folder}.")
+        rows = self._stored_in(store, numbered=False).select(*self.table.columns)
+        return self.in_rows(rows, must_match=must_match)
+
+    def latest_in_store(self, store: MetricStore, *, must_match: bool = False) -> DataFrame:
+        """Like `in_store`, but see only the last written row of each key and window start, with the
+        number of `versions` that it stands for and the run that it was `compacted_by`."""
+        # Versions can differ in their end, so that bound must wait until the last one is chosen.
+        rows = replace(self, end=None).in_rows(self._stored_in(store, numbered=True))
+        latest = last_versions(rows.withColumn("versions", F.lit(1)), self.table.keys)
+        latest = latest.select(*self.table.columns, "versions", "compacted_by")
+        return self.in_rows(latest, must_match=must_match)
 
     def in_lines(self, lines: DataFrame, *, must_match: bool = False) -> DataFrame:
         """Answer from a bucket's inventory of lines. Without part files, `NotFound` is raised."""
         if lines.where(is_part_of(self.table)).isEmpty():
             raise NotFound(f"There are no part files in {self.table.folder}.")
-        return self.in_rows(self._candidates(lines), must_match=must_match)
+        candidates = stored_rows(lines.where(self._may_match()), self.table)
+        return self.in_rows(candidates, must_match=must_match)
 
     def in_compacted(self, compacted: DataFrame, *, must_match: bool = False) -> DataFrame:
         """Answer from a table partitioned by `window_date`, reading only the dates in range."""
@@ -92,10 +112,11 @@ class Lookup:
             raise NotFound(f"Nothing in {self.table.folder} matches {dict(self.equal_to)}.")
         return metrics
 
-    def _candidates(self, lines: DataFrame) -> DataFrame:
-        """The stored rows that may match. A line without escapes must spell the id out."""
-        line = F.col("line")
-        for wanted in self.equal_to.values():
-            if isinstance(wanted, str):
-                lines = lines.where(line.contains(wanted) | line.contains("\\"))
-        return stored_rows(lines, self.table)
+    def _stored_in(self, store: MetricStore, numbered: bool) -> DataFrame:
+        bounds = self.start, self.end
+        return store.rows(self.table, *bounds, worth_parsing=self._may_match(), numbered=numbered)
+
+    def _may_match(self) -> Column:
+        """A `line` without escapes must spell the id out."""
+        line, ids = F.col("line"), [x for x in self.equal_to.values() if isinstance(x, str)]
+        return reduce(and_, (line.contains(id_) | line.contains("\\") for id_ in ids), F.lit(True))

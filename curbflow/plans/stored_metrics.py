@@ -88,12 +88,16 @@ def unreadable_lines(parsed: DataFrame) -> int:
 
 
 def compact(lines: DataFrame, table: MetricTable) -> DataFrame:
-    """The last written row per key and window, with the number of `versions` it stands for."""
+    """The last written row per key and window, with its origin and the `versions` it stands for."""
     rows = scan(lines, [table]).where(F.col("window_start").isNotNull())
-    latest = latest_per_key(
-        rows.drop("metric_table"), [*_ALL_KEYS, "window_start"], WRITE_ORDER, versions=F.count("*")
-    )
-    return latest.select(*METRIC_FIELDS.names, "versions")
+    return last_versions(rows.drop("metric_table").withColumn("versions", F.lit(1)))
+
+
+def last_versions(rows: DataFrame, keys: Sequence[str] = _ALL_KEYS) -> DataFrame:
+    """The last written of the rows of each key and window, with the sum of their `versions`."""
+    counted = rows.withColumnRenamed("versions", "_versions")
+    keys = [*keys, "window_start"]
+    return latest_per_key(counted, keys, WRITE_ORDER, versions=F.sum("_versions")).drop("_versions")
 
 
 def with_window_date(metrics: DataFrame) -> DataFrame:

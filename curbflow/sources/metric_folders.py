@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,7 @@ LINE_OPTIONS = {**_FORMAT, "ignoreNullFields": "false"}
 WRITE_OPTIONS = {**LINE_OPTIONS, "maxRecordsPerFile": "250000"}
 
 # A stream lists its committed files here. Spark's readers then see no other file in the folder.
-_COMMIT_LOG = "_spark_metadata"
+COMMIT_LOG = "_spark_metadata"
 
 
 def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -32,13 +33,13 @@ def read_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFra
 
 def read_metrics(spark: SparkSession, root: str, table: schemas.MetricTable) -> DataFrame:
     """`read_folder` for one of the metric tables under `root`."""
-    return read_folder(spark, _current_folder(spark, root, table), table.schema)
+    return read_folder(spark, current_folder(spark, root, table), table.schema)
 
 
 def publish_folder(rows: DataFrame, folder: str) -> None:
     """Make `rows` the content of a folder, as its next generation unless it has just these rows."""
     spark, files = rows.sparkSession, Files(rows.sparkSession)
-    if files.exists(f"{folder}/{_COMMIT_LOG}"):
+    if files.exists(f"{folder}/{COMMIT_LOG}"):
         raise ValueError(f"A stream writes to {folder}, so its readers would miss added files.")
     if files.exists(folder):
         stored = read_folder(spark, files.newest(folder), rows.schema)
@@ -66,26 +67,39 @@ def read_lines(
     present = [table for table in tables if files.exists(f"{root}/{table.folder}")]
     if not present:
         return empty_frame(spark, schemas.METRIC_LINE)
-    return union_all(_lines_of(spark, root, table, numbered) for table in present)
+    folders = {table: current_folder(spark, root, table) for table in present}
+    return union_all(_lines_of(spark, [at], at, table, numbered) for table, at in folders.items())
+
+
+def read_part_files(
+    spark: SparkSession, root: str, table: schemas.MetricTable, names: Sequence[str], numbered: bool
+) -> DataFrame:
+    """`read_lines` for just the named files of one table's folder."""
+    if not names:
+        return empty_frame(spark, schemas.METRIC_LINE)
+    folder = current_folder(configure(spark), root, table)
+    escaped = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name) for name in names)
+    return _lines_of(spark, [f"{folder}/{name}" for name in escaped], folder, table, numbered)
 
 
 def has_part_files(spark: SparkSession, root: str, table: schemas.MetricTable) -> bool:
     """Whether a table's folder holds any committed part file, even an empty one."""
     if not Files(spark).exists(f"{root}/{table.folder}"):
         return False
-    folder = _current_folder(spark, root, table)
-    parents = (path.split("/")[-2] for path in _part_files(spark, folder).inputFiles())
+    folder = current_folder(spark, root, table)
+    parents = (path.split("/")[-2] for path in _part_files(spark, [folder]).inputFiles())
     return folder.rpartition("/")[2] in parents
 
 
-def _current_folder(spark: SparkSession, root: str, table: schemas.MetricTable) -> str:
+def current_folder(spark: SparkSession, root: str, table: schemas.MetricTable) -> str:
+    """The newest generation of a table's folder."""
     return Files(spark).newest(f"{root}/{table.folder}")
 
 
-def _part_files(spark: SparkSession, folder: str, whole: bool = False) -> DataFrame:
+def _part_files(spark: SparkSession, paths: list[str], whole: bool = False) -> DataFrame:
     # The recursive listing keeps subfolders from being mistaken for partitions.
     return spark.read.text(
-        folder,
+        paths,
         wholetext=whole,
         pathGlobFilter=f"{PART_PREFIX}*",
         recursiveFileLookup=True,
@@ -93,10 +107,9 @@ def _part_files(spark: SparkSession, folder: str, whole: bool = False) -> DataFr
 
 
 def _lines_of(
-    spark: SparkSession, root: str, table: schemas.MetricTable, numbered: bool
+    spark: SparkSession, paths: list[str], folder: str, table: schemas.MetricTable, numbered: bool
 ) -> DataFrame:
-    folder = _current_folder(spark, root, table)
-    content = _part_files(spark, folder, whole=numbered)
+    content = _part_files(spark, paths, whole=numbered)
     in_folder = F.col("_metadata.file_path").endswith(
         F.concat(F.lit(f"/{folder.rpartition('/')[2]}/"), F.col("_metadata.file_name"))
     )

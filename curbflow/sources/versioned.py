@@ -3,8 +3,8 @@
 A change writes the partitions it touches into a new folder, then publishes a small manifest
 naming the current folder of every partition. Readers start from the newest manifest, so they
 see the table before the change or after it and never a mix, and a job that dies halfway leaves
-no trace in the table. Nothing is overwritten or deleted; when clearing out old data folders,
-keep the manifests. One writer at a time is assumed.
+no trace in the table. Nothing is overwritten, and only a writer's own superseded data is ever
+removed; when clearing out old data folders, keep the manifests. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -12,8 +12,10 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, fields, replace
+from functools import partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,13 +24,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 from curbflow.operators.frames import empty_frame
 from curbflow.operators.skew import spread_join
 from curbflow.operators.upsert import ACTION, KEPT, upsert
-from curbflow.session import configure, materialize
+from curbflow.session import configure, materialize, release
 from curbflow.sources.files import Files
 
 _COMMIT = "commit"
 # What Spark calls the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# From the stored rows of some partitions and the changes to them, their new rows.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class _Manifest:
@@ -36,13 +41,46 @@ class _Manifest:
     commit: str = ""
     schema: dict = field(default_factory=dict)
     commit_by_partition: dict[str, str] = field(default_factory=dict)
+    note: dict = field(default_factory=dict)
+    ranges: dict[str, dict[str, list]] = field(default_factory=dict)
+
+
+@dataclass(frozen=True)
+class Version:
+    """Some `partitions` of a table as one commit left them, and that commit's `note`."""
+
+    note: Mapping
+    partitions: Sequence[str]
+    _ranges: Mapping[str, Mapping[str, Sequence]]
+    _scan: Callable[[Sequence[str]], DataFrame]
+
+    def reaching(self, column: str, at_least: float = -inf, at_most: float = inf) -> Version:
+        """Only the partitions whose range of a column, in microseconds, meets the given one."""
+
+        def meets(partition: str) -> bool:
+            least, most = self._ranges[partition][column]
+            return least is not None and most >= at_least and least <= at_most
+
+        return replace(self, partitions=list(filter(meets, self.partitions)))
+
+    def read(self) -> DataFrame:
+        """No other partition is opened, or even listed."""
+        return self._scan(self.partitions).drop(ACTION, _COMMIT)
 
 
 class VersionedTable:
-    """`partition_by` names a date, integer or plain-word column with a modest number of values."""
+    """`partition_by` names a date, integer or plain-word column with a modest number of values.
+
+    The manifest has each partition's least and greatest value of the timestamps in `ranges_of`.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str, sort_by: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str,
+        sort_by: Sequence[str] = (),
+        ranges_of: Sequence[str] = (),
     ):
         self._spark = configure(spark)
         self._files = Files(spark)
@@ -50,10 +88,19 @@ class VersionedTable:
         self._manifests = f"{path}/_manifests"
         self._partition_by = partition_by
         self._sort_by = list(sort_by)
+        self._ranges_of = list(ranges_of)
+        # For each commit of this very object, the last version that used each of its partitions.
+        self._own: dict[str, dict[str, float]] = {}
 
     def exists(self) -> bool:
         return self._newest().version > 0
 
+    def current(self) -> Version | None:
+        """The newest version, which stays as it is whatever is committed later."""
+        manifest = self._newest()
+        partitions, scan = list(manifest.commit_by_partition), partial(self._scan, manifest)
+        return Version(manifest.note, partitions, manifest.ranges, scan) if manifest.version else None
+
     def read(self, *, with_action: bool = False) -> DataFrame:
         """The current rows, on request with what the last change did to each of them."""
         manifest = self._newest()
@@ -65,10 +112,29 @@ class VersionedTable:
         action = F.when(F.col(_COMMIT) == manifest.commit, F.col(ACTION))
         return rows.withColumn(ACTION, F.coalesce(action, F.lit(KEPT))).drop(_COMMIT)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+    def replace(self, rows: DataFrame, note: Mapping | None = None) -> None:
+        """Make `rows` the whole table. The `note` is small, and can be written as JSON."""
         manifest = self._newest()
-        self._commit(manifest, rows, list(manifest.commit_by_partition))
+        self._commit(manifest, rows, list(manifest.commit_by_partition), note or {})
+
+    def revise(self, changes: DataFrame, combine: Combine, note: Mapping | None = None) -> None:
+        """Rewrite just the partitions of an existing table that `changes` has rows for."""
+        manifest, changes = self._newest(), materialize(changes)
+        touched = self._partitions_of(changes)
+        stored = self._scan(manifest, touched).drop(ACTION, _COMMIT)
+        self._commit(manifest, combine(stored, changes), touched, note)
+        release(changes)
+
+    def expire(self, keep_versions: int) -> None:
+        """Remove the data that this very object wrote and that none of the last versions uses."""
+        oldest_kept = self._newest().version - max(keep_versions, 1) + 1
+        for commit, last_used in list(self._own.items()):
+            for name in [name for name, version in last_used.items() if version < oldest_kept]:
+                self._files.remove_scratch(self._folder(commit, name))
+                del last_used[name]
+            if not last_used:
+                self._files.remove_scratch(self._folder(commit))
+                del self._own[commit]
 
     def merge(self, source: DataFrame, keys: Sequence[str], *, keys_can_move: bool = False) -> None:
         """Upsert `source`, which has one row per key, rewriting only the partitions it touches.
@@ -106,7 +172,11 @@ class VersionedTable:
         if version == 0:
             return _Manifest()
         stored = json.loads(self._files.read_text(self._manifest_path(version)))
-        return _Manifest(*(stored[known.name] for known in fields(_Manifest)))
+        return _Manifest(**{f.name: stored[f.name] for f in fields(_Manifest) if f.name in stored})
+
+    def _folder(self, commit: str, partition: str | None = None) -> str:
+        folder = f"{self._data}/{_COMMIT}={commit}"
+        return folder if partition is None else f"{folder}/{self._partition_by}={partition}"
 
     def _partition_name(self) -> Column:
         return F.coalesce(F.col(self._partition_by).cast("string"), F.lit(_NULL_PARTITION))
@@ -118,8 +188,7 @@ class VersionedTable:
     def _scan(self, manifest: _Manifest, partitions: Sequence[str]) -> DataFrame:
         schema = StructType.fromJson(manifest.schema).add(StructField(_COMMIT, StringType()))
         folders = [
-            f"{self._data}/{_COMMIT}={manifest.commit_by_partition[name]}"
-            f"/{self._partition_by}={name}"
+            self._folder(manifest.commit_by_partition[name], name)
             for name in partitions
             if name in manifest.commit_by_partition
         ]
@@ -128,22 +197,43 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*folders).select(*schema.names)
 
-    def _commit(self, base: _Manifest, rows: DataFrame, replaced: Sequence[str]) -> None:
+    def _ranges_in(self, rows: DataFrame) -> dict[str, dict[str, list]]:
+        micros = {name: F.unix_micros(name) for name in self._ranges_of}
+        ends = (F.array(F.min(value), F.max(value)).alias(name) for name, value in micros.items())
+        found = rows.groupBy(self._partition_name()).agg(F.struct(*ends)).collect()
+        return {partition: ranges.asDict() for partition, ranges in found}
+
+    def _commit(
+        self, base: _Manifest, rows: DataFrame, replaced: Sequence[str], note: Mapping | None = None
+    ) -> None:
+        """Without a `note`, the last one stays."""
         if ACTION not in rows.columns:
             rows = rows.withColumn(ACTION, F.lit(KEPT))
         version = base.version + 1
         commit = f"v{version}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self._data}/{_COMMIT}={commit}"
+        folder = self._folder(commit)
         # Rebalancing merges small partitions into few files, and splits one that is too large.
         balanced = rows.hint("rebalance", self._partition_by)
         ordered = balanced.sortWithinPartitions(self._partition_by, *self._sort_by)
         ordered.write.partitionBy(self._partition_by).parquet(folder)
 
         prefix = f"{self._partition_by}="
-        untouched = base.commit_by_partition.keys() - set(replaced)
-        current = {name: base.commit_by_partition[name] for name in sorted(untouched)}
-        for name in self._files.names_in(folder):
-            if name.startswith(prefix):
-                current[name.removeprefix(prefix)] = commit
-        manifest = _Manifest(version, commit, rows.schema.jsonValue(), current)
+        names = self._files.names_in(folder)
+        written = [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+        untouched = sorted(base.commit_by_partition.keys() - set(replaced))
+        manifest = _Manifest(
+            version,
+            commit,
+            rows.schema.jsonValue(),
+            {x: base.commit_by_partition[x] for x in untouched} | dict.fromkeys(written, commit),
+            dict(base.note if note is None else note),
+            {name: base.ranges[name] for name in untouched if name in base.ranges},
+        )
+        if self._ranges_of:
+            manifest.ranges.update(self._ranges_in(self._scan(manifest, written)))
         self._files.create_text(self._manifest_path(version), json.dumps(asdict(manifest)))
+
+        self._own[commit] = dict.fromkeys(written, inf)
+        for name in replaced:
+            if (earlier := base.commit_by_partition.get(name)) in self._own:
+                self._own[earlier][name] = base.version

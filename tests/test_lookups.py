@@ -20,6 +20,8 @@ from curbflow.schemas import (
 )
 from curbflow.sources.metric_folders import read_lines
 from curbflow.sources.tables import read_table
+from curbflow.store.buckets import Folders
+from curbflow.store.intake import metric_table
 from tests.support import at, frame, records, run_sql, tuples
 
 
@@ -124,8 +126,8 @@ def test_skipped_objects_are_counted(spark, awkward_data):
 
 
 def test_a_compacted_table_answers_from_the_dates_in_range(spark, root, tmp_path):
-    upkeep.compact_lines(read_lines(spark, root), str(tmp_path / "compacted"))
-    table = upkeep.metric_table(spark, str(tmp_path / "compacted"), DRIVER_METRICS)
+    upkeep.compact_latest(Folders(spark, root), str(tmp_path / "compacted"))
+    table = metric_table(spark, str(tmp_path / "compacted"), DRIVER_METRICS)
     found = Lookup.of_driver("D1", "2025-03-03", "2025-03-03 23:00").in_compacted(table.read())
     assert sorted(row["trip_count"] for row in records(found)) == [1, 2]
     # With the other date's files unreadable, the lookup can only succeed by skipping them.

@@ -23,6 +23,7 @@ from curbflow.sources.increments import RunningTable
 from curbflow.sources.metric_folders import publish_folder, read_lines
 from curbflow.sources.tables import SchemaMismatch, read_table
 from curbflow.sources.versioned import VersionedTable
+from curbflow.store.intake import metric_table
 from tests.support import (
     FINITE_MEASURES,
     at,
@@ -96,6 +97,18 @@ def test_of_two_writers_that_start_from_one_version_the_second_fails(
     assert tuples(table.read()) == [("z", 0, 9)]
 
 
+def test_a_writer_expires_only_its_own_superseded_partitions(spark, table, tmp_path):
+    writer = VersionedTable(spark, str(tmp_path / "table"), "part")
+    for value in range(4):
+        parts = [1, 2] if value == 0 else [1]
+        changes = items(spark, *(("z", value, part) for part in parts))
+        writer.revise(changes, lambda stored, new: stored.unionByName(new), {"step": value})
+        writer.expire(keep_versions=2)
+    folders = Counter(path.name for path in tmp_path.glob("table/data/*/part=[12]"))
+    assert folders == {"part=1": 3, "part=2": 2}
+    assert (table.read().count(), table.current().note) == (10, {"step": 3})
+
+
 def test_a_running_table_folds_its_increments_and_expires_only_its_own(spark, tmp_path):
     def opened() -> RunningTable:
         return RunningTable(spark, str(tmp_path), lambda x: x.agg(F.sum("id").alias("id")), 2)
@@ -130,7 +143,7 @@ def test_a_second_run_leaves_the_same_rows(spark, awkward_data, tmp_path, name):
 
 def test_the_repaired_table_equals_the_batch_metrics(spark, awkward_data, tmp_path):
     expected = run_sql(awkward_data, expected_sql("driver_metrics"))
-    stored = upkeep.metric_table(spark, str(tmp_path), DRIVER_METRICS)
+    stored = metric_table(spark, str(tmp_path), DRIVER_METRICS)
     trips = read_table(spark, awkward_data, "trips")
     upkeep.store_on_time(trips, DRIVER_METRICS, stored)
     assert differences(stored.read().drop("window_date"), expected) != ""
@@ -225,7 +238,7 @@ def test_published_files_ascend_and_decode_to_the_history(spark, any_data, tmp_p
         returned = records(history.history_publish(spark, any_data, output_dir=str(tmp_path)))
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    files = sorted((tmp_path / "topic").glob("part-*"))
+    files = sorted((tmp_path / "topic").glob("publish-*/part-*"))
     lines = [line for path in files for line in path.read_text().splitlines()]
     assert len(files) > 1 and sorted(lines) == sorted(row["payload"] for row in returned)
 
