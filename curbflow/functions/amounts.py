@@ -73,12 +73,19 @@ class Amount:
     def as_column(self, name: str) -> Column:
         return F.struct(*(value.alias(part) for part, value in vars(self).items())).alias(name)
 
+    @property
+    def parts(self) -> tuple[Column, ...]:
+        return tuple(vars(self).values())
+
     def __neg__(self) -> Amount:
-        return Amount(*(-part for part in vars(self).values()))
+        return Amount(*(-part for part in self.parts))
+
+    def __mul__(self, times: Column) -> Amount:
+        return Amount(*(part * times for part in self.parts))
 
     def sum(self, over: WindowSpec | None = None) -> Amount:
         """The aggregate, or the window function. Sums can be added up further without error."""
-        sums = map(F.sum, vars(self).values())
+        sums = map(F.sum, self.parts)
         return Amount(*(total if over is None else total.over(over) for total in sums))
 
     def number(self, default: float | None = 0.0) -> Column:

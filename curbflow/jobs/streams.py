@@ -15,6 +15,7 @@ from curbflow import schemas
 from curbflow.functions.times import HOUR, SECOND, read_moment
 from curbflow.losses import report_loss
 from curbflow.operators.frames import union_all
+from curbflow.plans.history import typed_history
 from curbflow.plans.messages import FARE
 from curbflow.plans.metrics import METRIC_INPUTS, stack_tables
 from curbflow.plans.segments import SEGMENT_METRICS, SEGMENTS
@@ -23,8 +24,10 @@ from curbflow.session import output_folder
 from curbflow.sources.metric_folders import read_folder, read_metrics
 from curbflow.sources.tables import read_table, stream_parquet, stream_table, table_path
 from curbflow.sources.topics import ParquetFolder
-from curbflow.streaming import driver_totals, ledger, messages, next_pickups, replay
+from curbflow.streaming import driver_totals, messages, next_pickups, replay
 from curbflow.streaming import trips as trip_streams
+from curbflow.streaming.ledger import Ledger
+from curbflow.streaming.revised_metrics import RevisedMetrics
 from curbflow.streaming.runtime import REJECTED, StreamJob, StreamSettings
 
 
@@ -100,12 +103,25 @@ def stream_loss_ledger(
     settings, period = _settings(spark, output_dir), delivery_hours * HOUR
     landing = settings.folder("landing")
     captured = read_table(spark, data_dir, "trip_messages")
-    topic = ParquetFolder(replay.landed(landing))
+    topic, ledger = ParquetFolder(replay.landed(landing)), Ledger(spark, settings)
     for _ in replay.deliver(captured, replay.period_starts(captured, period)[1:], landing):
-        ledger.start_ledger(spark, topic, settings).wait()
+        ledger.start_sorting(topic).wait()
     # The ledger has settled what is late, so the metrics can take all deliveries at once.
-    ledger.start_accounted_metrics(spark, topic, settings).wait()
-    return ledger.read_ledger(spark, settings, period)
+    ledger.start(topic).wait()
+    return ledger.read(period)
+
+
+def stream_revised_metrics(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = 3
+) -> DataFrame:
+    """Start all three metrics from the history, and keep them current with each trip counted once."""
+    settings = _settings(spark, output_dir)
+    landing, metrics = settings.folder("landing"), RevisedMetrics(spark, settings)
+    metrics.load(typed_history(read_table(spark, data_dir, "trip_history")))
+    captured = read_table(spark, data_dir, "trips")
+    for _ in replay.deliver(captured, replay.even_cuts(captured, deliveries), landing):
+        metrics.start(stream_parquet(spark, replay.landed(landing), captured.schema)).wait()
+    return stack_tables({table: metrics.read(table) for table in METRIC_TABLES})
 
 
 def stream_late_data(
@@ -237,7 +253,7 @@ def stream_driver_totals(
     settings = _settings(spark, output_dir)
     landing = settings.folder("landing")
     captured = read_table(spark, data_dir, "trips").select("arrived_at", *driver_totals.INPUTS)
-    for _ in replay.deliver(captured, [replay.halfway(captured)], landing):
+    for _ in replay.deliver(captured, replay.even_cuts(captured, 2), landing):
         trips = stream_parquet(spark, replay.landed(landing), captured.schema)
         driver_totals.start_driver_totals(trips, settings).wait()
     return driver_totals.read_driver_totals(spark, settings)

@@ -7,13 +7,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.amounts import rounded_mean, rounded_total
+from curbflow.functions.amounts import Amount, rounded_mean, rounded_total
 from curbflow.functions.times import WINDOW, duration_text
 from curbflow.operators.frames import union_all
-from curbflow.schemas import MetricTable
+from curbflow.schemas import METRIC_TABLES, MetricTable
 
 # What the metrics read of a trip, besides a table's keys.
 METRIC_INPUTS = ("start_time", "duration_min", "distance_km", "price")
+METRIC_KEYS = tuple(key for table in METRIC_TABLES for key in table.keys)
 
 _MEASURES = {
     "avg_duration": (rounded_mean, "duration_min"),
@@ -29,6 +30,23 @@ def window_bounds() -> list[Column]:
     return [F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")]
 
 
+def measured_by(table: MetricTable) -> list[str]:
+    """The columns of a trip that a table has means or totals of."""
+    return [_MEASURES[name][1] for name in table.measures]
+
+
+def rounded_measures(
+    table: MetricTable, totals: Mapping[str, Amount], counts: Mapping[str, Column]
+) -> dict[str, Column]:
+    """A table's measures, from the sum and the number of values of each column it measures."""
+    measures = {}
+    for name in table.measures:
+        aggregate, source = _MEASURES[name]
+        value = totals[source].rounded(counts[source] if aggregate is rounded_mean else 1)
+        measures[name] = F.when(counts[source] > 0, value)
+    return measures
+
+
 def window_metrics(
     trips: DataFrame, table: MetricTable, window: int = WINDOW, **extra: Column
 ) -> DataFrame:

@@ -1,7 +1,10 @@
 """The trip metrics with a full account of every message: counted, rejected or late.
 
 Spark drops late rows inside its state store, where they can't be kept or even counted exactly. So
-this job sorts each batch itself, by the same rule, and the metric queries get only what counts.
+this job's first query sorts each batch itself, by the same rule, notes the counts in a ledger, and
+hands the batch over to the others. Three of those write the metrics of what counts, and one keeps
+the lost messages. The ledger is folded now and then, and a batch is removed once all four have
+committed it, so no trigger has more to list or to read as the job grows older.
 """
 
 from __future__ import annotations
@@ -9,31 +12,33 @@ from __future__ import annotations
 import json
 from collections import Counter
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from curbflow import schemas
 from curbflow.functions.amounts import Amount
-from curbflow.functions.times import window_of
+from curbflow.functions.times import HOUR, window_of
 from curbflow.losses import report_loss
 from curbflow.operators.frames import empty_frame
 from curbflow.plans.messages import REJECTED, STATUS, decode_trips
-from curbflow.sources.files import Files
-from curbflow.sources.increments import NumberedTables
-from curbflow.sources.tables import stream_parquet
+from curbflow.plans.metrics import METRIC_INPUTS, METRIC_KEYS
+from curbflow.sources.increments import RunningTable
 from curbflow.sources.topics import MessageSource
+from curbflow.streaming.handover import Handover
 from curbflow.streaming.messages import add_window_metrics
 from curbflow.streaming.runtime import StreamJob, StreamSettings
 
-LEDGER, SORTED_MESSAGES = "ledger", "sorted-messages"
+LEDGER, SORTED_MESSAGES, LOST_MESSAGES = "ledger", "sorted-messages", "lost-messages"
 COUNTED, LATE = "counted", "late"
 
+_COUNTS = ("received", REJECTED, LATE, COUNTED)
+_WHY_LOST = schemas.struct_of(reason=schemas.TEXT, field=schemas.TEXT, **{STATUS: schemas.TEXT})
+_LOST = StructType([*schemas.MESSAGE, *_WHY_LOST])
+_SORTED = StructType([*_LOST, *(schemas.TRIP[name] for name in (*METRIC_KEYS, *METRIC_INPUTS))])
 _PERIODS = schemas.struct_of(
     delivery_start=schemas.TIME,
-    received=schemas.LONG,
-    rejected=schemas.LONG,
-    late=schemas.LONG,
-    counted=schemas.LONG,
+    **dict.fromkeys(_COUNTS, schemas.LONG),
     late_revenue=schemas.DOUBLE,
     pending=schemas.LONG,
 )
@@ -42,72 +47,101 @@ _PERIODS = schemas.struct_of(
 def start_accounted_metrics(
     spark: SparkSession, source: MessageSource, settings: StreamSettings
 ) -> StreamJob:
-    """`start_ledger`, and the three metric folders from the messages that it counts."""
-    job = start_ledger(spark, source, settings)
-    if not settings.live:
-        job.wait()
-    folders = f"{settings.folder(SORTED_MESSAGES)}/batch-*/{STATUS}={COUNTED}"
-    counted = stream_parquet(spark, folders, schemas.TRIP)
-    return add_window_metrics(job, counted, schemas.METRIC_TABLES)
-
-
-def start_ledger(spark: SparkSession, source: MessageSource, settings: StreamSettings) -> StreamJob:
-    """Store each batch as `sorted-messages/batch-N/status=...`, with the payloads of the lost
-    messages, and add a row of its counts to the ledger."""
-    ledger = NumberedTables(spark, settings.folder(LEDGER))
-    window_end = window_of("start_time", settings.window) + settings.window
-    status = F.col(STATUS)
-
-    def account(batch: DataFrame, batch_id: int) -> None:
+    return Ledger(spark, settings).start(source)
+
+
+class Ledger:
+    """Keeps a row for each of the last `detailed_batches`, and one per hour for older ones."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: StreamSettings,
+        fold_every: int = 30,
+        detailed_batches: int = 10_000,
+    ):
+        self._spark, self._settings, self._detailed_batches = spark, settings, detailed_batches
+        self._entries = RunningTable(
+            spark, settings.folder(LEDGER), self._fold, fold_every, settings.keep_versions
+        )
+        self._sorted = Handover(spark, settings.folder(SORTED_MESSAGES), _SORTED)
+
+    def start(self, source: MessageSource) -> StreamJob:
+        """`start_sorting`, and write the three metric folders and `lost-messages/status=...`."""
+        job = self.start_sorting(source)
+        if not self._settings.live:
+            job.wait()
+        readers = [LOST_MESSAGES, *(table.folder for table in schemas.METRIC_TABLES)]
+        rows, is_counted = self._sorted.stream(job, readers), F.col(STATUS) == COUNTED
+        lost, retention = rows.where(~is_counted), self._settings.decoded_retention
+        job.append_parquet(lost[_LOST.names], LOST_MESSAGES, partition_by=STATUS, retention=retention)
+        return add_window_metrics(job, rows.where(is_counted), schemas.METRIC_TABLES)
+
+    def start_sorting(self, source: MessageSource) -> StreamJob:
+        """Only judge and count the messages. They wait for the next `start` to be written."""
+        messages = source.stream(self._spark).withColumn("raw", F.col("payload"))
+        decoded = decode_trips(messages, max_clock_lead=self._settings.max_clock_lead)
+        return StreamJob(self._spark, self._settings).for_each_batch(decoded, LEDGER, self._account)
+
+    def read(self, period: int) -> DataFrame:
+        """The counts per period in which their batches began to arrive, in microseconds.
+
+        Older batches are known by the hour, so the period should be a whole number of hours.
+        """
+        if not self._entries.next_number():
+            return empty_frame(self._spark, _PERIODS)
+        start = F.timestamp_micros(window_of("first_arrived_at", period)).alias("delivery_start")
+        totals = _added_up(self._entries.unfolded().where(F.col("received") > 0), start)
+        revenue = Amount.stored("late_revenue").number()
+        return totals.withColumn("late_revenue", revenue).select(_PERIODS.names)
+
+    def lost_messages(self) -> DataFrame:
+        """The rejected and the late messages, with their payloads."""
+        return self._spark.read.schema(_LOST).parquet(self._settings.folder(LOST_MESSAGES))
+
+    def _account(self, batch: DataFrame, batch_id: int) -> None:
+        if batch_id < self._entries.next_number():
+            return
         # An entry notes the watermark after its batch, and the counts of the few open windows.
-        watermark, waiting = json.loads(ledger.note(batch_id - 1)) if batch_id else (None, [])
+        watermark, waiting = json.loads(self._entries.last()[1]) if batch_id else (None, [])
+        window, status = self._settings.window, F.col(STATUS)
+        window_end = window_of("start_time", window) + window
         lost_as = F.when(status == REJECTED, REJECTED).when(window_end <= watermark, LATE)
         payload = F.when(lost_as.isNotNull(), F.col("raw"))
-        outcome = {STATUS: F.coalesce(lost_as, F.lit(COUNTED)), "payload": payload}
-        rows = batch.withColumns(outcome).drop("raw")
-        path = f"{settings.folder(SORTED_MESSAGES)}/batch-{batch_id:012d}"
-        if not Files(spark).exists(path):
-            with Files(spark).drafting(path) as draft:
-                rows.write.partitionBy(STATUS).parquet(draft)
-        rows = spark.read.schema(rows.schema).parquet(path)
-
-        newest = F.max(F.unix_micros("start_time"))
-        reached = F.greatest(newest - settings.lateness, F.lit(watermark))
-        lost = (F.count_if(status == kind) for kind in (REJECTED, LATE))
-        watermark, rejected, late = rows.agg(reached, *lost).first()
-        opened = rows.where((status == COUNTED) & (window_end > watermark))
-        still_open = Counter({end: count for end, count in waiting if end > watermark})
-        still_open.update(dict(opened.groupBy(window_end).count().collect()))
-        entry = rows.agg(
-            F.lit(batch_id).cast("long").alias("batch"),
-            F.min("arrived_at").alias("first_arrived_at"),
-            F.count("*").alias("received"),
-            *(F.count_if(status == kind).alias(kind) for kind in (REJECTED, LATE, COUNTED)),
-            Amount.of(F.when(status == LATE, F.col("price"))).sum().as_column("late_revenue"),
-            F.lit(still_open.total()).cast("long").alias("pending"),
-        )
-        ledger.add(batch_id, entry, json.dumps([watermark, list(still_open.items())]))
+        judged = batch.withColumns({STATUS: F.coalesce(lost_as, F.lit(COUNTED)), "payload": payload})
+
+        with self._sorted.adding(batch_id, judged) as rows:
+            newest = F.max(F.unix_micros("start_time"))
+            reached = F.greatest(newest - self._settings.lateness, F.lit(watermark))
+            lost = (F.count_if(status == kind) for kind in (REJECTED, LATE))
+            watermark, rejected, late = rows.agg(reached, *lost).first()
+            opened = rows.where((status == COUNTED) & (window_end > watermark))
+            still_open = Counter({end: count for end, count in waiting if end > watermark})
+            still_open.update(dict(opened.groupBy(window_end).count().collect()))
+            entry = rows.agg(
+                F.lit(batch_id).cast("long").alias("batch"),
+                F.min("arrived_at").alias("first_arrived_at"),
+                F.count("*").alias("received"),
+                *(F.count_if(status == kind).alias(kind) for kind in (REJECTED, LATE, COUNTED)),
+                Amount.of(F.when(status == LATE, F.col("price"))).sum().as_column("late_revenue"),
+                F.lit(still_open.total()).cast("long").alias("pending"),
+            )
+            self._entries.add(batch_id, entry, json.dumps([watermark, list(still_open.items())]))
         report_loss(rejected, f"messages were rejected in batch {batch_id}.")
         report_loss(late, f"messages came too late in batch {batch_id}.")
 
-    messages = source.stream(spark).withColumn("raw", F.col("payload"))
-    decoded = decode_trips(messages, max_clock_lead=settings.max_clock_lead)
-    return StreamJob(spark, settings).for_each_batch(decoded, LEDGER, account)
-
-
-def read_ledger(spark: SparkSession, settings: StreamSettings, period: int) -> DataFrame:
-    """The stored counts per period in which their batches began to arrive, in microseconds."""
-    ledger = NumberedTables(spark, settings.folder(LEDGER))
-    if not ledger.numbers():
-        return empty_frame(spark, _PERIODS)
-    start = F.timestamp_micros(window_of("first_arrived_at", period)).alias("delivery_start")
-    return (
-        ledger.read(ledger.numbers())
-        .where(F.col("received") > 0)
-        .groupBy(start)
-        .agg(
-            *(F.sum(name).alias(name) for name in ("received", REJECTED, LATE, COUNTED)),
-            Amount.stored("late_revenue").sum().number().alias("late_revenue"),
-            F.max_by("pending", "batch").alias("pending"),
-        )
+    def _fold(self, entries: DataFrame) -> DataFrame:
+        is_recent = F.col("batch") >= self._entries.next_number() - self._detailed_batches
+        hour = window_of("first_arrived_at", HOUR).alias("hour")
+        own = F.when(is_recent, F.col("batch")).alias("own")
+        return _added_up(entries, hour, own).select(entries.columns)
+
+
+def _added_up(entries: DataFrame, *keys: Column) -> DataFrame:
+    return entries.groupBy(*keys).agg(
+        F.max("batch").alias("batch"),
+        F.min("first_arrived_at").alias("first_arrived_at"),
+        *(F.sum(name).alias(name) for name in _COUNTS),
+        Amount.stored("late_revenue").sum().as_column("late_revenue"),
+        F.max_by("pending", "batch").alias("pending"),
     )

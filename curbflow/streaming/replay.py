@@ -53,8 +53,9 @@ def period_starts(rows: DataFrame, period: int) -> list[datetime]:
     return sorted(datetime.fromtimestamp(start / SECOND, timezone.utc) for (start,) in starts)
 
 
-def halfway(rows: DataFrame) -> datetime:
-    """The moment halfway between the first arrival and the last."""
+def even_cuts(rows: DataFrame, deliveries: int) -> list[datetime]:
+    """The moments that divide the time from the first arrival to the last into equal parts."""
     seconds = F.unix_seconds("arrived_at")
-    (middle,) = rows.agg((F.min(seconds) + F.max(seconds)) / 2).first()
-    return datetime.fromtimestamp(middle or 0, timezone.utc)
+    first, last = (moment or 0 for moment in rows.agg(F.min(seconds), F.max(seconds)).first())
+    cuts = (first + (last - first) * step / deliveries for step in range(1, deliveries))
+    return [datetime.fromtimestamp(cut, timezone.utc) for cut in cuts]

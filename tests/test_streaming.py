@@ -311,14 +311,42 @@ def test_the_ledger_keeps_lost_messages_and_agrees_with_the_metrics(spark, inbox
         inbox.add_starts(*clocks)
         ledger.start_accounted_metrics(spark, TextFolder(inbox.path), settings).wait()
         forget_last_commit(settings, ledger.LEDGER)
-    (counts,) = tuples(ledger.read_ledger(spark, settings, 10**6 * HOUR).drop("delivery_start"))
-    assert counts == (7, 1, 2, 4, 5.0, 1)
+    account = ledger.Ledger(spark, settings)
+    assert tuples(account.read(10**6 * HOUR).drop("delivery_start")) == [(7, 1, 2, 4, 5.0, 1)]
     assert stored_counts(spark, settings) == [(at("00:00"), 1), (at("00:05"), 2)]
-    aside = spark.read.parquet(f"{settings.folder(ledger.SORTED_MESSAGES)}/batch-{1:012d}")
-    assert tuples(aside.dropna(subset="payload"), "status", "payload") == [
+    assert tuples(account.lost_messages(), "status", "payload") == [
         *[("late", late)] * 2,
         ("rejected", "ping"),
     ]
+    assert not any(Path(settings.folder(ledger.SORTED_MESSAGES)).iterdir())
+
+
+def test_a_live_ledger_has_no_more_folders_as_it_grows_older(spark, inbox, settings):
+    settings = replace(settings, live=True, output_every="100 milliseconds", state_partitions=1)
+    account, folders = ledger.Ledger(spark, settings, fold_every=2, detailed_batches=2), []
+    with account.start(TextFolder(inbox.path)) as job:
+        for minute in range(1, 40, 5):
+            inbox.add_lines(json.dumps({"start_time": str(at(f"00:{minute:02}"))}), "ping")
+            job.catch_up()
+            patterns = f"{ledger.LEDGER}/*/0*", f"{ledger.SORTED_MESSAGES}/*"
+            folders.append([len(list(Path(settings.output_root).glob(x))) for x in patterns])
+    assert all(entries <= 6 and copies <= 1 for entries, copies in folders)
+    assert tuples(account.read(10**6 * HOUR).drop("delivery_start")) == [(16, 8, 0, 8, 0.0, 1)]
+    assert (len(stored_counts(spark, settings)), account.lost_messages().count()) == (7, 8)
+    newest = max(Path(settings.folder(ledger.LEDGER)).glob("folded/0*"))
+    batches = [batch for (batch,) in tuples(spark.read.parquet(str(newest)), "batch")]
+    # The older batches may straddle the top of an hour.
+    assert batches[-3:] == [5, 6, 7] and len(batches) <= 4
+
+
+def test_sorted_batches_that_a_stopped_job_left_are_written_by_the_next(spark, inbox, settings):
+    inbox.add_starts("00:01", "00:02")
+    ledger.Ledger(spark, settings).start_sorting(TextFolder(inbox.path)).wait()
+    inbox.add_starts("00:06")
+    ledger.start_accounted_metrics(spark, TextFolder(inbox.path), settings).wait()
+    assert stored_counts(spark, settings) == [(at("00:00"), 2)]
+    left = Path(settings.folder(ledger.SORTED_MESSAGES)).iterdir()
+    assert [path.name for path in left] == [f"batch-{0:012d}"]
 
 
 def test_a_batch_writes_only_the_drivers_that_it_changes(spark, inbox, settings):
