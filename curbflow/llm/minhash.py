@@ -5,10 +5,11 @@ of half-keys, and every pair of them is the key of one table, so the minhashes n
 the square root of the tables. Sets that meet in a table's bucket are candidates:
 
 1. Equal sets collapse into one node, however many copies there are.
-2. Each node tries the one that heads most of its buckets. That joins groups of near copies in
-   linear time, and a bucket whose members are all connected is finished.
-3. The other buckets are cut into tiles of bounded size. There, sizes and `Parities` rule out what
-   can't be a link, and each node proposes its next few unconnected partners, until none is left.
+2. Each node tries the central node that it shares most half-keys with. That joins groups of near
+   copies in linear time, and a half-key whose nodes are all connected needn't be paired any more.
+3. The table keys are formed from the other half-keys, and their buckets are cut into tiles of
+   bounded size. There, sizes and `Parities` rule out what can't be a link, and each node proposes
+   its next few unconnected partners, until none is left.
 
 Every link is confirmed on the two full sets, and no candidate is skipped unless it is connected.
 """
@@ -23,7 +24,7 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from curbflow.llm.arrays import (
@@ -45,6 +46,8 @@ from curbflow.session import materialize, release
 
 _SLICE_BYTES = 2**20
 _WORDS_COMPARED_AT_ONCE = 2**20
+_MAX_PROPOSALS = 4096
+_LARGE_COMPONENT, _FEW_OUTSIDERS, _LEAST_TILE_COLUMN = 32, 1024, 128
 _SKETCH = "doc_id long, size long, digest binary, halves array<long>, parity binary"
 _TILE = ["key", "tile_row", "tile_column"]
 
@@ -53,8 +56,8 @@ _TILE = ["key", "tile_row", "tile_column"]
 class Banding:
     """A collection of `half_keys`, each made of `rows` minhashes."""
 
-    half_keys: int = 20
-    rows: int = 3
+    half_keys: int = 36
+    rows: int = 5
 
     @property
     def tables(self) -> int:
@@ -78,8 +81,9 @@ class Banding:
 class MinHashDedup:
     """Links texts whose sets of shingles share at least `percent` of their union.
 
-    With the default banding, a pair right at 80% meets in no table once in 77,000 times, and one at
-    85% once in 2.4 million. `tile_rows` and `first_proposals` only divide the work.
+    The default banding has 630 tables from 180 minhashes. A pair right at 80% meets in none of them
+    once in 86,000 times, and one at 85% once in 49 million. `tile_rows` and `first_proposals` only
+    divide the work.
     """
 
     shingle_words: int = 5
@@ -133,9 +137,11 @@ class MinHashDedup:
 
     def _connect(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """The `root` of each `node` that is linked to a smaller one, directly or not."""
-        entries = _shared_entries(nodes)
-        roots = smallest_reachable(self._confirmed(docs, nodes, self._likeliest_heads(entries)))
-        entries, settled, limit = _divided_entries(entries, roots), None, self.first_proposals
+        shared = _shared_halves(nodes)
+        roots = smallest_reachable(self._confirmed(docs, nodes, self._likeliest_heads(shared)))
+        halves = _divided_entries(_with_root(shared.drop("members"), roots))
+        entries, settled, limit = _divided_entries(_tensored(halves)), None, self.first_proposals
+        release(shared, halves)
         while not entries.isEmpty():
             proposed = materialize(self._proposals(entries, nodes, limit, settled))
             links = self._confirmed(docs, nodes, proposed.select("src", "dst"))
@@ -144,19 +150,28 @@ class MinHashDedup:
             # A node that used up its proposals goes on from the last one. The others are done.
             settled = proposed.where(F.col("position") == limit).select("src", "dst")
             settled = settled.toDF("node", "settled")
-            if settled.isEmpty():
+            if not (unfinished := settled.count()):
                 break
-            entries, limit = _unfinished_entries(entries, roots, settled), min(8 * limit, 512)
+            # Each round reads the texts again, so the last few nodes get all the room there is.
+            limit = min(max(4 * limit, nodes.count() // unfinished), _MAX_PROPOSALS)
+            entries = _unfinished_entries(entries, roots, settled)
         release(entries)
         return roots
 
-    def _likeliest_heads(self, entries: DataFrame) -> DataFrame:
-        """Only a shortcut, so it is left out where few tables speak for a link."""
-        usual = self.banding.tables * (self.percent / 100) ** (2 * self.banding.rows)
-        met = entries.where(F.col("node") != F.col("head")).groupBy("node", "head").count()
-        likeliest = F.max_by("head", F.struct("count", -F.col("head"))).alias("dst")
-        likely = met.where(F.col("count") >= usual / 4)
-        return materialize(likely.groupBy(F.col("node").alias("src")).agg(likeliest))
+    def _likeliest_heads(self, halves: DataFrame) -> DataFrame:
+        """A half-key's head is the node with the most widely shared half-keys, which among near
+        copies is closest to the original. This is only a shortcut, taken where a link is likely."""
+        tie_break = F.pmod(F.xxhash64("node"), F.lit(2**16)) / 2**16
+        centrality = F.sum("members").over(Window.partitionBy("node")) + tie_break
+        heads = halves.withColumn("centrality", centrality).groupBy("key")
+        heads = materialize(heads.agg(F.max_by("node", "centrality").alias("head")))
+        met = spread_join(halves, heads, ["key"]).where(F.col("node") != F.col("head"))
+        usual = self.banding.half_keys * (self.percent / 100) ** self.banding.rows
+        likely = met.groupBy("node", "head").count().where(F.col("count") >= max(usual / 2, 2))
+        pairs = likely.groupBy("node").agg(F.max_by("head", "count")).toDF("src", "dst")
+        pairs = materialize(pairs)
+        release(heads)
+        return pairs
 
     def _proposals(
         self, entries: DataFrame, nodes: DataFrame, limit: int, settled: DataFrame | None
@@ -171,11 +186,14 @@ class MinHashDedup:
         involved = materialize(involved)
         members = spread_join(entries, involved, ["node"])
 
-        def blocks(count: str) -> tuple[Column, Column]:
-            number = F.ceil(F.col(count) / self.tile_rows)
+        def blocks(count: str, size: Column | int) -> tuple[Column, Column]:
+            number = F.ceil(F.col(count) / size)
             return F.pmod(F.xxhash64("node"), number), F.explode(F.sequence(F.lit(0), number - 1))
 
-        (own_row, every_row), (own_column, every_column) = blocks("askers"), blocks("members")
+        # A few askers are cheap to copy, so their bucket is spread over many narrow tiles.
+        width = F.least(F.greatest("askers", F.lit(_LEAST_TILE_COLUMN)), F.lit(self.tile_rows))
+        own_row, every_row = blocks("askers", self.tile_rows)
+        own_column, every_column = blocks("members", width)
         members = members.withColumns({"own_row": own_row, "own_column": own_column})
         at_home = members.withColumn("tile_row", every_row).withColumns(
             {"tile_column": F.col("own_column"), "is_asked": F.lit(True)}
@@ -278,43 +296,39 @@ def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return joined.withColumn("root", F.coalesce("root", "node"))
 
 
-def _shared_entries(nodes: DataFrame) -> DataFrame:
-    """A row per `node` and table `key` that others have too, with the smallest of them as `head`.
+def _shared_halves(nodes: DataFrame) -> DataFrame:
+    """A row per `node` and half-`key` that others have too, with the number of those `members`."""
+    halves = nodes.select("node", F.explode("halves").alias("key"))
+    counts = halves.groupBy("key").agg(F.count("*").alias("members"))
+    shared = materialize(counts.where(F.col("members") > 1))
+    found = materialize(spread_join(halves, shared, ["key"]))
+    release(shared)
+    return found
+
+
+def _tensored(halves: DataFrame) -> DataFrame:
+    """From the `_divided_entries` of half-keys: each `node` and `root` with its table `key`s.
 
-    A half-key that only one node has can't be part of a shared key, and isn't paired at all.
+    Where a large component has a few outsiders, its members would meet them again in every table of
+    that half-key. Those tables become one bucket, which has all their candidates.
     """
-    halves = nodes.select("node", F.posexplode("halves").alias("place", "half"))
-    lone = (
-        halves.groupBy("half")
-        .agg(F.count("*").alias("count"), *(F.min(name).alias(name) for name in ("node", "place")))
-        .where(F.col("count") == 1)
-        .groupBy("node")
-        .agg(F.bit_or(F.expr("shiftleft(1L, place)")).alias("lone"))
+    earlier = Window.partitionBy("node").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
+    insiders, key = F.col("members") - F.col("askers"), F.col("key")
+    has_few = F.col("askers") <= F.least(insiders, F.lit(_FEW_OUTSIDERS))
+    others = F.when((insiders >= _LARGE_COMPONENT) & has_few, F.array(key)).otherwise(
+        F.collect_list(key).over(earlier)
     )
-    shared = F.filter("halves", lambda _, place: ~F.getbit("lone", place).eqNullSafe(1))
-    later = F.slice("halves", F.col("place") + 2, F.size("halves"))
-    entries = materialize(
-        nodes.select("node", "halves")
-        .join(lone.hint("merge"), "node", "left")
-        .select("node", shared.alias("halves"))
-        .select("*", F.posexplode("halves").alias("place", "half"))
-        .select("node", "half", F.explode(later).alias("other"))
-        .select("node", F.xxhash64("half", "other").alias("key"))
-    )
-    buckets = entries.groupBy("key").agg(F.min("node").alias("head"), F.count("*").alias("count"))
-    buckets = materialize(buckets.where(F.col("count") > 1).drop("count"))
-    found = materialize(spread_join(entries, buckets, ["key"]))
-    release(entries, buckets)
-    return found
+    paired = halves.withColumn("others", others).withColumn("other", F.explode("others"))
+    return paired.select("node", "root", F.xxhash64(key, "other").alias("key"))
 
 
-def _divided_entries(entries: DataFrame, roots: DataFrame) -> DataFrame:
-    """The entries of the buckets that span several components. They replace `entries`.
+def _divided_entries(entries: DataFrame) -> DataFrame:
+    """Of rows of `node`, `root` and `key`, those whose key's bucket spans several components.
 
     A member `is_outsider` unless it is in its bucket's largest component, and only such a one
-    `asks` for partners. Each row has its `root`, and the bucket's `askers` and `members`.
+    `asks` for partners. Each row also gets the bucket's numbers of `askers` and `members`.
     """
-    rooted = materialize(_with_root(entries.drop("head"), roots))
+    rooted = materialize(entries)
     buckets = rooted.groupBy("key", "root").count().groupBy("key").agg(
         F.max_by("root", "count").alias("largest"),
         (F.sum("count") - F.max("count")).alias("askers"),
@@ -323,7 +337,7 @@ def _divided_entries(entries: DataFrame, roots: DataFrame) -> DataFrame:
     buckets = materialize(buckets.where(F.col("askers") > 0))
     flags = dict.fromkeys(["is_outsider", "asks"], F.col("root") != F.col("largest"))
     found = materialize(spread_join(rooted, buckets, ["key"]).withColumns(flags).drop("largest"))
-    release(entries, rooted, buckets)
+    release(rooted, buckets)
     return found
 
 

@@ -78,12 +78,12 @@ def test_pairs_meet_in_a_table_as_often_as_the_banding_promises():
     banding, starts = Banding(), range(0, 600_000, 200)
     left, right = (
         banding.halves(sets_of([numbered_words(n + shift, n + shift + 60) for n in starts], 1))
-        for shift in (0, 20)
+        for shift in (0, 15)
     )
-    assert (left == right).mean() == pytest.approx(0.5**banding.rows, abs=0.005)
+    assert (left == right).mean() == pytest.approx(0.6**banding.rows, abs=0.004)
     missed = (left == right).sum(axis=1) < 2
-    assert missed.mean() == pytest.approx(banding.miss_chance(0.5), abs=0.025)
-    assert banding.miss_chance(0.8) < 1 / 77_000 and banding.miss_chance(0.85) < 1 / 2_400_000
+    assert missed.mean() == pytest.approx(banding.miss_chance(0.6), abs=0.025)
+    assert banding.miss_chance(0.8) < 1 / 86_000 and banding.miss_chance(0.85) < 1 / 49_000_000
 
 
 def test_clouds_chains_and_shared_passages_lose_no_link(spark, small_pieces):
