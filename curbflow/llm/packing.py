@@ -56,7 +56,8 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     in_lot = Window.partitionBy("length", "lot").orderBy("row.doc_id", "row.piece")
     ranked = (
         dealt.withColumn("rank", F.row_number().over(in_lot) - 1)
-        .join(lot_starts, ["length", "lot"])
+        # The lots grow with the cluster, and the pieces are in their order already.
+        .join(lot_starts.hint("merge"), ["length", "lot"])
         .withColumn("rank", F.col("count") + F.col("rank"))
     )
 
