@@ -110,7 +110,10 @@ class KneserNey:
             shards = self.table.where(F.col("lane") % passes == number).toArrow().to_pylist()
             shards = docs.sparkSession.sparkContext.broadcast(shards)
             work = partial(_scored, plan, self.smoothing, shards, uuid.uuid4().hex, number == 0)
-            return map_batches(id_and_text(docs), work, _SCORES, keeps_cache=True)
+            # Stored, so that only one pass's shards are broadcast at a time.
+            scores = materialize(map_batches(id_and_text(docs), work, _SCORES, keeps_cache=True))
+            shards.destroy()
+            return scores
 
         scores = ngrams.per_document(reduce(lambda a, b: a.union(b), map(one_pass, range(passes))))
         perplexity = F.pow(10, -F.col("score") / F.col("n_tokens")) / self.smoothing.unknown

@@ -14,6 +14,7 @@ from curbflow.llm.neighbours import PermutationIndex
 from curbflow.llm.pitman_yor import PitmanYor
 from curbflow.llm.tokens import tokenizer_path
 from curbflow.llm.url_filter import Rule, filter_urls
+from curbflow.operators.skew import spread_join
 from curbflow.session import materialize, output_folder
 from curbflow.sources.files import Files
 
@@ -95,10 +96,9 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_corpus_table(spark, data_dir, "pages")
     shown = F.regexp_extract("url", r"://[^?#]*/(\d{1,18})(?:/|\.html)?(?:[?#]|$)", 1)
     bad = F.bool_or((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad")
-    # Stored, so that adaptive execution can split the pages that name no document.
     outcomes = materialize(read_corpus_table(spark, data_dir, "labels").groupBy("doc_id").agg(bad))
     pages = pages.select("page_id", "url", shown.try_cast("long").alias("doc_id"))
-    return filter_urls(pages.join(outcomes, "doc_id", "left"), URL_RULES)
+    return filter_urls(spread_join(pages, outcomes.dropna(), ["doc_id"], "left"), URL_RULES)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
