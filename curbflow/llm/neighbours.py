@@ -9,7 +9,7 @@ many regions and reranked rows it takes depends on the data, and is measured aga
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from dataclasses import dataclass, fields
 from functools import partial
 from typing import NamedTuple
@@ -58,10 +58,10 @@ EXACT = Effort(2**31, 2**31)
 class PermutationIndex:
     """Rows have a `vec_id` and an `embedding`, and other columns are ignored.
 
-    A row takes no part, indexed or as a query, if its id is null or its vector is null, zero, or has
-    a null or non-finite component. Vectors of each length have a space of their own, and meet only
-    each other. Rows that share an id are one candidate, which is as near as the nearest of them, and
-    one query. An empty table finds nothing.
+    A row takes no part, indexed or as a query, if its id is null or its vector is null, zero, or
+    has a null or non-finite component. Vectors of each length have a space of their own, and meet
+    only each other. Rows that share an id are one candidate, which is as near as the nearest of
+    them, and one query. An empty table finds nothing.
     """
 
     spaces: Broadcast[dict[int, Space]]
@@ -125,9 +125,8 @@ class PermutationIndex:
         needs = self._nearest(self.trial_queries, k, EXACT, 4096).select(*Effort._fields).toArrow()
         if not needs.num_rows:
             return EXACT
-        regions, shortlist = (
-            int(np.quantile(needs[name], (1 + recall) / 2, method="higher")) for name in Effort._fields
-        )
+        share = (1 + recall) / 2
+        regions, shortlist = (int(np.quantile(x, share, method="higher")) for x in needs.columns)
         return Effort(regions, max(shortlist, _MIN_SHORTLIST))
 
     def search(
@@ -155,10 +154,11 @@ class PermutationIndex:
             found, scores, places = zip(*segment.search(ids, vectors, orders, k, shortlist))
             each = np.repeat(np.arange(len(ids)), [len(best) for best in found])
             found, scores, places = map(np.concatenate, (found, scores, places))
-            return pa.table([ids[each], found, scores, asked["nth"].to_numpy()[each] + 1, places], _FOUND)
+            regions = asked["nth"].to_numpy()[each] + 1
+            return pa.table([ids[each], found, scores, regions, places], _FOUND)
 
         routed = _routed(_usable(queries), spaces, self.sizes, effort.regions, k + 1)
-        asking = routed.select("vec_id", "embedding", F.posexplode("regions").alias("nth", "region"))
+        asking = routed.select("*", F.posexplode("regions").alias("nth", "region")).drop("regions")
         visitors = _rows_per_region(asking, len(self.sizes))
         asking = asking.withColumn("piece", _each_of(self.sizes, self.segment_rows))
         asking = asking.withColumn("block", _dealt(visitors, block_rows))
@@ -204,7 +204,7 @@ def _routed(
 
 
 def _route_batches(
-    spaces: Broadcast[Mapping[int, Space]], sizes: np.ndarray, regions: int, rows: int, batches: Batches
+    spaces: Broadcast, sizes: np.ndarray, regions: int, rows: int, batches: Batches
 ) -> Batches:
     for batch in batches:
         for width, own, vectors in _by_width(batch, 1024):

@@ -47,8 +47,8 @@ def judge_quality(
     A language with fewer than `min_language_docs` held-out documents, null like any other, takes
     the quantile of all languages together. If either half is empty, nothing exceeds the limit.
     A null or blank text is always rejected. Rows that share an id, null included, are judged as
-    one document. Texts of any length are scored whole, other columns are ignored, and an empty table
-    gives no rows.
+    one document. Texts of any length are scored whole, other columns are ignored, and an empty
+    table gives no rows.
     """
     digest = F.xxhash64(whole_text()).alias("digest")
     facts = docs.groupBy("doc_id").agg(

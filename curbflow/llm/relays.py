@@ -52,14 +52,16 @@ class Load(NamedTuple):
         """Some of the tokens, with just their own ids and codes. The first code is always kept."""
         *words, context, doc = self.tokens.take(at, axis=0).T
         used, docs = distinct(np.append(words, 0)), distinct(doc)
-        columns = [*np.searchsorted(used, words), context, np.searchsorted(docs, doc), self.lane[at]]
-        return [*map(squeeze, [self.codes[used], self.doc_ids[docs], *columns])]
+        columns = [*np.searchsorted(used, words), context, np.searchsorted(docs, doc)]
+        return [*map(squeeze, [self.codes[used], self.doc_ids[docs], *columns, self.lane[at]])]
 
 
 Loader = Callable[[Batches], Iterator[Load]]
 
 
-def relayed(rows: DataFrame, loads: Loader, lanes: int, load_tokens: int) -> tuple[DataFrame, Loader]:
+def relayed(
+    rows: DataFrame, loads: Loader, lanes: int, load_tokens: int
+) -> tuple[DataFrame, Loader]:
     """Rows, and how to read them as the same tokens in loads that have `FAN_OUT` lanes at most."""
     stride = 1
     while stride * FAN_OUT < lanes:

@@ -33,7 +33,8 @@ def log_stirling(discount: float, customers: np.ndarray, tables: np.ndarray) ->
     if (large := ~small & (tables < customers)).any():
         pairs, position = np.unique(customers[large] + 1j * tables[large], return_inverse=True)
         parts = np.array_split(pairs, len(pairs) // _AT_ONCE + 1)
-        logs[large] = np.concatenate([_by_integral(discount, x.real, x.imag) for x in parts])[position]
+        found = [_by_integral(discount, part.real, part.imag) for part in parts]
+        logs[large] = np.concatenate(found)[position]
     return logs
 
 
@@ -55,7 +56,7 @@ def _by_integral(d: float, c: np.ndarray, t: np.ndarray) -> np.ndarray:
     seated, spread = t[:, None] * _log_rest(w**d), -(c[:, None] + 1) * _log_rest(w)
     peak = (seated + spread).real[:, :1]
     values = np.exp(seated + spread - peak)
-    # With few tables the numerator is nearly 1. That part integrates to 0, and would drown the rest.
+    # With few tables the numerator is nearly 1. That integrates to 0, and would drown the rest.
     few = seated[:, 0].real > -0.1
     values[few] -= np.exp(spread[few] - peak[few])
     integral = (values * scale * np.cos(1j * _NODES - bend)).real.sum(axis=1) * _STEP / np.pi

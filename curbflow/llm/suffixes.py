@@ -16,8 +16,8 @@ def with_domains(hosts: DataFrame, rules: DataFrame | None = None) -> DataFrame:
     """Add the `suffix` and the `domain` of each `host`, whose user and port are ignored.
 
     `rules` has the lines of a public suffix list, such as `spark.read.text` gives: suffixes of any
-    depth, `*.` wildcards, `!` exceptions and `//` comments. Without it, a generic label and a country
-    code make a suffix. Where nothing fits, the suffix is the last label.
+    depth, `*.` wildcards, `!` exceptions and `//` comments. Without it, a generic label and a
+    country code make a suffix. Where nothing fits, the suffix is the last label.
     """
     name = F.regexp_replace(F.substring_index("host", "@", -1), r"\.?(:\d*)?$", "")
     named = hosts.withColumn("_name", name)
@@ -49,6 +49,7 @@ def _suffix_lengths(named: DataFrame, rules: DataFrame) -> DataFrame:
     endings = F.transform(F.sequence(F.lit(1), F.lit(deepest or 1)), _last_labels)
     asked = named.select("_name", F.explode(F.array_distinct(endings)).alias("ending"))
     kind, depth = F.col("kind"), F.col("depth")
-    exception, longest = F.max(F.when(kind == "!", depth - 1)), F.max(depth + (kind == "*").cast("int"))
+    exception = F.max(F.when(kind == "!", depth - 1))
+    longest = F.max(depth + (kind == "*").cast("int"))
     fitting = spread_join(asked, parsed, ["ending"]).groupBy("_name")
     return materialize(fitting.agg(F.coalesce(exception, longest).alias("_labels")))

@@ -224,7 +224,8 @@ def test_the_sweeps_come_close_to_the_enumerated_posterior():
     for _ in range(4):
         seating = shard.sweep(seating, base, rng)
     drawn = Counter(map(tuple, np.hstack([own.reshape(copies, -1) for own in seating]).tolist()))
-    gaps = [abs(drawn[key] / copies - weight / sum(exact.values())) for key, weight in exact.items()]
+    total = sum(exact.values())
+    gaps = [abs(drawn[key] / copies - weight / total) for key, weight in exact.items()]
     assert drawn.keys() <= exact.keys() and sum(gaps) / 2 < 0.01
 
 

@@ -95,7 +95,8 @@ def test_vectors_of_a_rarer_length_meet_their_own_kind(spark):
     rows = vectors_frame(spark, [row for kind in kinds for row in kind.items()])
     asking = rows.where(F.col("vec_id") >= 395).union(vectors_frame(spark, [(3000, [1.0] * 9)]))
     found = PermutationIndex.build(rows, pivots=16, depth=8).search(asking)
-    assert_same(tuples(found), brute_force(kinds[0], range(395, 400)) + brute_force(*[kinds[1]] * 2))
+    expected = brute_force(kinds[0], range(395, 400)) + brute_force(kinds[1], kinds[1])
+    assert_same(tuples(found), expected)
 
 
 def test_a_query_visits_a_shrinking_share_of_a_growing_table(spark):

@@ -17,7 +17,9 @@ from curbflow.llm.prefix_trie import PrefixTrie
 from tests.llm.support import ODD_TEXTS, sample_rows, with_clashing_columns
 from tests.support import tuples
 
-COLUMNS = "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256".split()
+COLUMNS = (
+    "conv_id depth parent_conv_id n_convs n_children n_leaves saved_tokens ends_sha256"
+).split()
 
 
 def turns_frame(spark, rows):
@@ -81,8 +83,8 @@ def test_the_sample_equals_a_plain_trie(spark):
 def test_a_deep_and_bushy_trie_is_split_in_few_rounds(spark, small_pieces, monkeypatch):
     chance, long = random.Random(1), [f"turn {number % 7}" for number in range(300)]
     talks = [long, *(long[: chance.randrange(300)] + chance.choices("ab", k=3) for _ in range(30))]
-    talks += [["hello", "hi"]] * 60
-    rows = [(id_, at, "user", text) for id_, x in enumerate(talks[::-1]) for at, text in enumerate(x)]
+    talks = [["hello", "hi"]] * 60 + talks[::-1]
+    rows = [(id_, at, "user", text) for id_, x in enumerate(talks) for at, text in enumerate(x)]
     rounds, split = [], centroids._split
     monkeypatch.setattr(centroids, "_split", lambda *given: rounds.append(1) or split(*given))
     trie = PrefixTrie.build(turns_frame(spark, rows), task_nodes=50)

@@ -136,7 +136,7 @@ def test_posteriors_are_shrunk_level_by_level_and_three_bad_pages_block_nothing(
 @pytest.mark.parametrize(
     ("rules", "domains"),
     [
-        (None, {"a.b.co.id": "b.co.id", "u@a.com.ar.:80": "a.com.ar", "a.co.com": "co.com", "": ""}),
+        (None, {"a.b.co.id": "b.co.id", "u@a.com.ar.:80": "a.com.ar", "a.co.com": "co.com"}),
         (
             ["// a comment", "", "jp", "K12.ma.us ", "pvt.k12.ma.us", "*.kobe.jp", "!city.kobe.jp"],
             {
@@ -146,6 +146,7 @@ def test_posteriors_are_shrunk_level_by_level_and_three_bad_pages_block_nothing(
                 "w.city.kobe.jp": "city.kobe.jp",
                 "w.a.co.id": "co.id",
                 "jp": "jp",
+                "": "",
             },
         ),
     ],
