@@ -9,16 +9,19 @@ a job. Nulls, NaN and infinities are skipped everywhere.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 from functools import cache
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import WindowSpec
 
 MILLION = 1_000_000.0
 _MILLIONTHS_PER_CENT = 10_000.0
+_LARGE = 1e9
+_PARTS = ("millions", "units", "fraction")
 
 # Lifts an exact tie just past the midpoint, where `rint` alone would round to even.
 _PAST_THE_TIE = 1.0 + 2.0**-51
@@ -45,6 +48,15 @@ def millionths(name: str) -> Column:
     return _round_half_away(finite(F.col(name) * MILLION))
 
 
+def _small_part(value: Column) -> Column:
+    """A value's millionths, or those that a large one has beyond whole millions."""
+    # Scaling a large double would lose its last places, so those go by way of a decimal.
+    remainder = value.try_cast("decimal(32, 6)") % 10**6 * 10**6
+    return F.when(F.abs(value) < _LARGE, _round_half_away(value * MILLION).cast("long")).when(
+        is_finite(value), F.coalesce(remainder.cast("long"), F.lit(0))
+    )
+
+
 @dataclass(frozen=True)
 class Amount:
     """So many `millions`, `units` and millionths. `units` is null where there is no value."""
@@ -56,19 +68,22 @@ class Amount:
     @classmethod
     def of(cls, value: Column | str) -> Amount:
         value = F.col(value) if isinstance(value, str) else value
-        is_large = F.abs(value) >= 1e9
-        # Scaling a large double would lose its last places, so those go by way of a decimal.
-        remainder = value.try_cast("decimal(32, 6)") % 10**6 * 10**6
-        small = F.when(~is_large, _round_half_away(value * MILLION).cast("long")).when(
-            is_finite(value), F.coalesce(remainder.cast("long"), F.lit(0))
-        )
-        millions = F.when(is_large, F.rint((value - small / MILLION) / MILLION))
+        return cls._around(value, _small_part(value))
+
+    @classmethod
+    def _around(cls, value: Column, small: Column) -> Amount:
+        millions = F.when(F.abs(value) >= _LARGE, F.rint((value - small / MILLION) / MILLION))
         return cls(millions, F.call_function("div", small, F.lit(10**6)), small % 10**6)
 
+    @classmethod
+    def in_columns(cls, name: str) -> Amount:
+        """The amount in the three columns of `sum_columns`."""
+        return cls(*(F.col(f"{name}_{part}") for part in _PARTS))
+
     @classmethod
     def stored(cls, name: str) -> Amount:
         """The amount in a column that `as_column` made."""
-        return cls(*(F.col(name)[part] for part in ("millions", "units", "fraction")))
+        return cls(*(F.col(name)[part] for part in _PARTS))
 
     def as_column(self, name: str) -> Column:
         return F.struct(*(value.alias(part) for part, value in vars(self).items())).alias(name)
@@ -134,7 +149,22 @@ def total_or_null(name: str) -> Column:
     return Amount.of(name).sum().number(default=None)
 
 
-# These take a few hundred calls into the JVM to build, and every metric table uses them.
+def with_small_parts(rows: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Prepare some columns for `sum_columns`."""
+    return rows.withColumns({f"{name}_small": _small_part(F.col(name)) for name in names})
+
+
+def sum_columns(name: str) -> list[Column]:
+    """Aggregates: a column's sum, for `Amount.in_columns`.
+
+    Splitting, summing and finishing are then three short steps. As one expression they repeat each
+    other dozens of times, which a stream would have to plan again for every batch.
+    """
+    sums = Amount._around(F.col(name), F.col(f"{name}_small")).sum()
+    return [value.alias(f"{name}_{part}") for part, value in zip(_PARTS, sums.parts)]
+
+
+# These take a few hundred calls into the JVM to build.
 @cache
 def rounded_total(name: str) -> Column:
     """Aggregate: the sum to two places, null if there are no values."""

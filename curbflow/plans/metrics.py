@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curbflow.functions.amounts import Amount, rounded_mean, rounded_total
+from curbflow.functions.amounts import Amount, finite, sum_columns, with_small_parts
 from curbflow.functions.times import WINDOW, duration_text
 from curbflow.operators.frames import union_all
 from curbflow.schemas import METRIC_TABLES, MetricTable
@@ -16,13 +17,8 @@ from curbflow.schemas import METRIC_TABLES, MetricTable
 METRIC_INPUTS = ("start_time", "duration_min", "distance_km", "price")
 METRIC_KEYS = tuple(key for table in METRIC_TABLES for key in table.keys)
 
-_MEASURES = {
-    "avg_duration": (rounded_mean, "duration_min"),
-    "avg_distance": (rounded_mean, "distance_km"),
-    "total_distance": (rounded_total, "distance_km"),
-    "total_revenue": (rounded_total, "price"),
-    "total_spent": (rounded_total, "price"),
-}
+_MEANS = {"avg_duration": "duration_min", "avg_distance": "distance_km"}
+_TOTALS = {"total_distance": "distance_km", "total_revenue": "price", "total_spent": "price"}
 
 
 def window_bounds() -> list[Column]:
@@ -32,19 +28,17 @@ def window_bounds() -> list[Column]:
 
 def measured_by(table: MetricTable) -> list[str]:
     """The columns of a trip that a table has means or totals of."""
-    return [_MEASURES[name][1] for name in table.measures]
+    return [(_MEANS | _TOTALS)[name] for name in table.measures]
 
 
 def rounded_measures(
     table: MetricTable, totals: Mapping[str, Amount], counts: Mapping[str, Column]
 ) -> dict[str, Column]:
     """A table's measures, from the sum and the number of values of each column it measures."""
-    measures = {}
-    for name in table.measures:
-        aggregate, source = _MEASURES[name]
-        value = totals[source].rounded(counts[source] if aggregate is rounded_mean else 1)
-        measures[name] = F.when(counts[source] > 0, value)
-    return measures
+    return {
+        name: F.when(counts[source] > 0, _rounded(name, totals[source], counts[source]))
+        for name, source in zip(table.measures, measured_by(table))
+    }
 
 
 def window_metrics(
@@ -55,14 +49,13 @@ def window_metrics(
     Every row counts, repeated ones too, and belongs wholly to the window it starts in. Null is
     a key like any other. Rows without a start time are left out.
     """
-    aggregates = {"trip_count": F.count("*")}
-    for name in table.measures:
-        aggregate, source = _MEASURES[name]
-        aggregates[name] = aggregate(source)
+    aggregates = [F.count("*").alias("trip_count"), *_sums_for(table)]
+    measures = map(_finished, table.measures)
     return (
-        trips.groupBy(*table.keys, F.window("start_time", duration_text(window)))
-        .agg(*(value.alias(name) for name, value in (aggregates | extra).items()))
-        .select(*table.keys, *aggregates, *window_bounds(), *extra)
+        with_small_parts(trips, measured_by(table))
+        .groupBy(*table.keys, F.window("start_time", duration_text(window)))
+        .agg(*aggregates, *(value.alias(name) for name, value in extra.items()))
+        .select(*table.keys, "trip_count", *measures, *window_bounds(), *extra)
     )
 
 
@@ -86,3 +79,24 @@ def stack_tables(metrics: Mapping[MetricTable, DataFrame]) -> DataFrame:
         "window_start",
         "window_end",
     )
+
+
+def _rounded(measure: str, total: Amount, count: Column) -> Column:
+    return total.rounded(count if measure in _MEANS else 1)
+
+
+# These two take a few hundred calls into the JVM to build.
+@cache
+def _sums_for(table: MetricTable) -> list[Column]:
+    sums = []
+    for name, source in zip(table.measures, measured_by(table)):
+        sums += sum_columns(source)
+        if name in _MEANS:
+            sums.append(F.count(finite(source)).alias(f"{source}_count"))
+    return sums
+
+
+@cache
+def _finished(measure: str) -> Column:
+    source = (_MEANS | _TOTALS)[measure]
+    return _rounded(measure, Amount.in_columns(source), F.col(f"{source}_count")).alias(measure)

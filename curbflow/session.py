@@ -24,9 +24,13 @@ T = TypeVar("T")
 SHARED_FOLDER = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Optional, and only settable as a session is built. Recording where in Python each column was
-# made takes a dozen calls into the JVM per operator, which adds up for the message decoders.
-STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+# Optional, and only settable as a session is built.
+STARTUP_SETTINGS = {
+    # Recording where in Python each column was made takes a dozen calls into the JVM per operator.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A loop or a stream whose pass has over the default of 100 classes would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
 _REQUIRED_SETTINGS = {
     # Every date, hour and window in the library is in UTC.
@@ -83,7 +87,8 @@ def materialize(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """
     spark = rows.sparkSession
     path = work_folder(spark, "scratch")
-    rows.write.parquet(path, compression=compression)
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(path, compression=compression)
     if (copies := _short_lived_copies.get()) is None:
         Files(spark).remove_scratch_at_exit(path)
     else:
