@@ -79,7 +79,9 @@ def repair_late(trips: DataFrame, table: MetricTable, stored: VersionedTable) ->
     return corrected.withColumn(ACTION, action)
 
 
-def summary_table(spark: SparkSession, path: str, add_up: Fold, fold_every: int = 30) -> RunningTable:
+def summary_table(
+    spark: SparkSession, path: str, add_up: Fold, fold_every: int = 30
+) -> RunningTable:
     """A running table of summaries of trips, which remembers the deliveries that went into it."""
     return RunningTable(spark, path, add_up, fold_every, side_folds={RECEIPTS: fold_receipts})
 

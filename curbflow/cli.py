@@ -22,6 +22,7 @@ from curbflow.sources.tables import read_table
 from curbflow.sources.topics import KafkaTopic, ParquetFolder, TextFolder
 from curbflow.store.live import MetricStore
 from curbflow.streaming import ledger, messages, topic_audit
+from curbflow.streaming.compaction import wait_and_compact
 from curbflow.streaming.runtime import StreamSettings
 
 STREAMS = {
@@ -81,8 +82,11 @@ def _stream(chosen: argparse.Namespace) -> None:
         decoded_retention=chosen.decoded_retention,
         max_files_per_batch=chosen.max_files_per_batch,
     )
-    with STREAMS[chosen.job](_spark(), _topic(chosen), settings) as job:
-        job.wait()
+    with STREAMS[chosen.job](_spark(), _topic(chosen, chosen.max_topic_files), settings) as job:
+        if chosen.compact_every is None:
+            job.wait()
+        else:
+            wait_and_compact(job, chosen.compact_every)
 
 
 def _publish(chosen: argparse.Namespace) -> None:
@@ -120,10 +124,14 @@ def _print_lines(rows: DataFrame) -> int:
     return count
 
 
-def _topic(chosen: argparse.Namespace) -> KafkaTopic | TextFolder | ParquetFolder:
+def _topic(
+    chosen: argparse.Namespace, max_files: int | None = None
+) -> KafkaTopic | TextFolder | ParquetFolder:
     if chosen.kafka:
         return KafkaTopic(chosen.kafka, chosen.topic)
-    return TextFolder(chosen.text) if chosen.text else ParquetFolder(chosen.parquet)
+    if chosen.text:
+        return TextFolder(chosen.text, max_files)
+    return ParquetFolder(chosen.parquet, max_files)
 
 
 def _option(text: str) -> tuple[str, object]:
@@ -168,6 +176,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--state-partitions", type=int, metavar="COUNT")
     stream.add_argument("--decoded-retention", metavar="AGE", help="such as 7d")
     stream.add_argument("--max-files-per-batch", type=int, metavar="COUNT")
+    stream.add_argument("--max-topic-files", type=int, metavar="COUNT", help="to decode at once")
+    stream.add_argument("--compact-every", type=float, metavar="SECONDS")
     stream.set_defaults(command=_stream)
 
     publish = commands.add_parser("publish", help="append the trip history to a topic")

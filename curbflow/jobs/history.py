@@ -66,7 +66,8 @@ def topic_live_feed(
     the last, for which it is stopped. Then it resumes, and a new job audits the whole topic.
     """
     settings = StreamSettings(output_folder(spark, output_dir))
-    topic, export = TextFolder(settings.folder("topic")), read_table(spark, data_dir, "trip_history")
+    topic = TextFolder(settings.folder("topic"))
+    export = read_table(spark, data_dir, "trip_history")
     *while_running, while_down = pairwise([None, *sorted(map(read_moment, cuts)), None])
 
     def publish(start: datetime | None, end: datetime | None) -> procedures.Published:

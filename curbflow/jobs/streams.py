@@ -114,7 +114,7 @@ def stream_loss_ledger(
 def stream_revised_metrics(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, deliveries: int = 3
 ) -> DataFrame:
-    """Start all three metrics from the history, and keep them current with each trip counted once."""
+    """Start all three metrics from the history and keep them current, counting each trip once."""
     settings = _settings(spark, output_dir)
     landing, metrics = settings.folder("landing"), RevisedMetrics(spark, settings)
     metrics.load(typed_history(read_table(spark, data_dir, "trip_history")))

@@ -30,7 +30,7 @@ _BLOCK_BITS = 6
 
 @dataclass(frozen=True)
 class Arrivals:
-    """Deliveries that are yet to be merged, their `receipts`, and their ascending arrival `dates`."""
+    """Deliveries yet to be merged, their `receipts`, and their ascending arrival `dates`."""
 
     rows: DataFrame
     receipts: DataFrame

@@ -98,8 +98,10 @@ class VersionedTable:
     def current(self) -> Version | None:
         """The newest version, which stays as it is whatever is committed later."""
         manifest = self._newest()
+        if not manifest.version:
+            return None
         partitions, scan = list(manifest.commit_by_partition), partial(self._scan, manifest)
-        return Version(manifest.note, partitions, manifest.ranges, scan) if manifest.version else None
+        return Version(manifest.note, partitions, manifest.ranges, scan)
 
     def read(self, *, with_action: bool = False) -> DataFrame:
         """The current rows, on request with what the last change did to each of them."""

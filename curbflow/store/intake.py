@@ -42,6 +42,7 @@ class Intake:
         self._stored = metric_table(bucket.spark, root, table, ranges_of)
         self._generation = bucket.generation(table)
         self._lists = f"{root}/{table.folder}/taken/{self._generation}"
+        self._own_lists: RunningTable | None = None
 
     def version(self) -> Version | None:
         """The table as it is now; None if it holds nothing of the folder's current generation."""
@@ -58,18 +59,23 @@ class Intake:
 
         Runs that take files are numbered upward from `least_number`.
         """
-        lists, finished = self._open_lists(), self._last_run(self.version())
+        lists, finished = self._lists_to_extend(), self._last_run(self.version())
         taken = self._finish(lists, parse, combine) if lists.next_number() > finished + 1 else 0
         new = materialize(self._files_since(self.version(), thorough=True))
-        if not new.isEmpty() or not self.version():
+        if not self.version() or not new.isEmpty():
             number = max(lists.next_number(), least_number)
             lists.add(number, new.withColumn("run", F.lit(number)))
             taken += self._finish(lists, parse, combine)
         release(new)
         return taken
 
+    def expire(self, keep_versions: int) -> None:
+        """Remove the dates that this very object's runs wrote and then superseded."""
+        self._stored.expire(keep_versions)
+
     def _finish(self, lists: RunningTable, parse: Parse, combine: Combine) -> int:
-        number, files, version = lists.next_number() - 1, lists.newest(), self.version()
+        number, version = lists.next_number() - 1, self.version()
+        files = lists.newest() if version else lists.unfolded()
         before = F.lit(version.note["position"] if version else None).cast("long")
         count, position = files.agg(F.count("*"), F.greatest(F.max("position"), before)).first()
         rows = parse(self._bucket.lines(self._table, files, True), number)
@@ -90,6 +96,13 @@ class Intake:
         taken = lists.where(may_recur & (F.col("run") <= self._last_run(version)))
         return files.join(taken.hint("merge"), FILE, "anti")
 
+    def _lists_to_extend(self) -> RunningTable:
+        """The same object as before, which clears away what it folds, unless another has added."""
+        stored = self._open_lists()
+        if not self._own_lists or self._own_lists.next_number() != stored.next_number():
+            self._own_lists = stored
+        return self._own_lists
+
     def _open_lists(self) -> RunningTable:
         spark = self._bucket.spark
         return RunningTable(spark, self._lists, lambda files: clustered_by(files, "modified_at"))

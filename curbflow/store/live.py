@@ -8,7 +8,7 @@ after any compaction, and compacted files can be left to the bucket's lifecycle
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,13 +23,21 @@ from curbflow.store.intake import Intake
 
 COMPACTED = "compacted"
 
+_BOUNDS = ("window_start", "window_end")
+
 
 @dataclass(frozen=True)
 class MetricStore:
-    """The metric folders of a `bucket`, with their compacted tables under `root`."""
+    """The metric folders of a `bucket`, with their compacted tables under `root`.
+
+    An object that compacts again and again keeps the last `keep_versions` of what it wrote, so a
+    lookup has until then to finish.
+    """
 
     bucket: Bucket
     root: str
+    keep_versions: int = 3
+    _intakes: dict[str, Intake] = field(default_factory=dict, init=False, compare=False)
 
     @classmethod
     def of_folders(cls, spark: SparkSession, root: str) -> MetricStore:
@@ -42,7 +50,10 @@ class MetricStore:
         def parse(lines: DataFrame, run: int) -> DataFrame:
             return with_window_date(_stored_rows(lines, table, run))
 
-        return self._intake(table).run(parse, lambda *both: union_all(both), least_number)
+        intake = self._intake(table)
+        taken = intake.run(parse, lambda *both: union_all(both), least_number)
+        intake.expire(self.keep_versions)
+        return taken
 
     def is_empty(self, table: MetricTable) -> bool:
         """Whether the table has neither a compacted row nor any part file."""
@@ -77,7 +88,9 @@ class MetricStore:
         return version.read().drop("window_date").unionByName(landed)
 
     def _intake(self, table: MetricTable) -> Intake:
-        return Intake(self.bucket, self.root, table, ranges_of=("window_start", "window_end"))
+        if (name := self.bucket.generation(table)) not in self._intakes:
+            self._intakes[name] = Intake(self.bucket, self.root, table, ranges_of=_BOUNDS)
+        return self._intakes[name]
 
 
 def _stored_rows(lines: DataFrame, table: MetricTable, run: int | None = None) -> DataFrame:

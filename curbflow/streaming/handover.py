@@ -32,7 +32,7 @@ class Handover:
 
     @contextmanager
     def adding(self, number: int, rows: DataFrame) -> Iterator[DataFrame]:
-        """Store a batch unless it is there, and give it as stored. It stays while the block runs."""
+        """Store a batch unless it is there, and give it as stored. It outlasts the block."""
         path, whole_since = self._path(number), None
         if not self._files.exists(path):
             numbered = rows.withColumn(_BATCH, F.lit(number).cast("long"))

@@ -73,8 +73,8 @@ class Ledger:
             job.wait()
         readers = [LOST_MESSAGES, *(table.folder for table in schemas.METRIC_TABLES)]
         rows, is_counted = self._sorted.stream(job, readers), F.col(STATUS) == COUNTED
-        lost, retention = rows.where(~is_counted), self._settings.decoded_retention
-        job.append_parquet(lost[_LOST.names], LOST_MESSAGES, partition_by=STATUS, retention=retention)
+        lost, retention = rows.where(~is_counted)[_LOST.names], self._settings.decoded_retention
+        job.append_parquet(lost, LOST_MESSAGES, partition_by=STATUS, retention=retention)
         return add_window_metrics(job, rows.where(is_counted), schemas.METRIC_TABLES)
 
     def start_sorting(self, source: MessageSource) -> StreamJob:
@@ -108,9 +108,9 @@ class Ledger:
         window_end = window_of("start_time", window) + window
         lost_as = F.when(status == REJECTED, REJECTED).when(window_end <= watermark, LATE)
         payload = F.when(lost_as.isNotNull(), F.col("raw"))
-        judged = batch.withColumns({STATUS: F.coalesce(lost_as, F.lit(COUNTED)), "payload": payload})
+        outcome = {STATUS: F.coalesce(lost_as, F.lit(COUNTED)), "payload": payload}
 
-        with self._sorted.adding(batch_id, judged) as rows:
+        with self._sorted.adding(batch_id, batch.withColumns(outcome)) as rows:
             newest = F.max(F.unix_micros("start_time"))
             reached = F.greatest(newest - self._settings.lateness, F.lit(watermark))
             lost = (F.count_if(status == kind) for kind in (REJECTED, LATE))

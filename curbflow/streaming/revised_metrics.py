@@ -3,7 +3,7 @@
 Each batch first commits its changes to a journal, from which later batches learn what stands for a
 trip. Then each table rewrites the dates that those changes touch, in one commit that notes the
 batch. So a batch that is repeated after a failure only completes the tables that lack it. The
-journal is folded into the standing versions, in trip order, and no stream state grows with the trips.
+journal is folded into the standing versions, in trip order, and the stream itself has no state.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ class RevisedMetrics:
         self._complete_tables()
 
     def start(self, trips: DataFrame) -> StreamJob:
-        """Apply a stream of deliveries, in any order and however late, after the history's `load`."""
+        """Apply a stream of deliveries, in any order and however late, once `load` has run."""
         if not self._journal.next_number():
             raise ValueError("Load the history first, even if it is empty.")
         job = StreamJob(self._spark, self._settings)

@@ -61,9 +61,9 @@ class StreamSettings:
     late. With `max_clock_lead`, the trip metrics reject messages that start more than that long
     after they arrived.
 
-    A running job keeps the last `keep_versions` of the states and tables that it writes. The logs of
-    decoded and of lost messages forget files after `decoded_retention`, such as "7d", from when on
-    the store's lifecycle rules may remove them. `max_files_per_batch` bounds what the metric
+    A running job keeps the last `keep_versions` of the states and tables that it writes. The logs
+    of decoded and of lost messages forget files after `decoded_retention`, such as "7d", from when
+    on the store's lifecycle rules may remove them. `max_files_per_batch` bounds what the metric
     queries take of the decoded files at once, as they catch up after a pause.
     """
 
@@ -189,7 +189,7 @@ class StreamJob:
             raise
 
     def catch_up(self) -> StreamJob:
-        """Block until a live job has taken in all that had arrived, and written what that closes."""
+        """Block until a live job has taken in all that had arrived, and written its results."""
         try:
             # Each query may feed those that were started after it.
             for query in self.queries.values():

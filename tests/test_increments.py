@@ -69,7 +69,8 @@ def test_an_increment_that_dies_before_its_commit_leaves_no_receipt(spark, tmp_p
 
 
 def test_the_scan_of_the_whole_feed_skips_the_dates_that_are_merged(spark, tmp_path, capsys):
-    trips, table = read_table(spark, sample_data("sf0.001"), "trips"), listing_table(spark, tmp_path)
+    trips = read_table(spark, sample_data("sf0.001"), "trips")
+    table = listing_table(spark, tmp_path)
     upkeep.add_arrivals(trips.where("day(arrived_at) < 15"), table, lambda x: x.select("offset_id"))
     with unmerged(trips, table) as new:
         new.rows.explain("formatted")

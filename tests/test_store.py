@@ -19,12 +19,16 @@ from curbflow.jobs.metrics import metrics_compaction
 from curbflow.plans.lookups import Lookup, NotFound
 from curbflow.schemas import DRIVER_METRICS
 from curbflow.sources.metric_folders import COMMIT_LOG
+from curbflow.sources.topics import TextFolder
 from curbflow.sources.versioned import VersionedTable
 from curbflow.store.buckets import Folders
 from curbflow.store.live import COMPACTED, MetricStore
+from curbflow.streaming.compaction import wait_and_compact
+from curbflow.streaming.messages import start_trip_metrics
 from curbflow.streaming.runtime import StreamJob, StreamSettings
 from tests.support import at, differences, run_sql, trips_frame, tuples, write_tables
 from tests.test_lookups import line
+from tests.test_streaming import Inbox
 
 EVERYTHING = Lookup.of_driver("D1")
 FIRST_DAY = Lookup.of_driver("D1", "2025-03-03", "2025-03-04")
@@ -137,7 +141,8 @@ def test_a_streams_folder_is_followed_by_its_position_in_the_commit_log(spark, s
     def stream(*numbers: int) -> None:
         for number in numbers:
             land(inbox, str(number), window(number))
-        rows = spark.readStream.option("maxFilesPerTrigger", 1).json(str(inbox), DRIVER_METRICS.schema)
+        reader = spark.readStream.schema(DRIVER_METRICS.schema).option("maxFilesPerTrigger", 1)
+        rows = reader.json(str(inbox))
         StreamJob(spark, StreamSettings(str(root))).append_json(rows, DRIVER_METRICS.folder).wait()
 
     stream(0, 1)
@@ -159,6 +164,25 @@ def test_a_streams_folder_is_followed_by_its_position_in_the_commit_log(spark, s
     assert (counts(found), opened(found)) == (list(range(12)), ["2025-03-03"])
 
 
+def test_a_live_job_compacts_its_own_folder_and_keeps_few_versions(spark, store, root, tmp_path):
+    inbox, clocks = Inbox(tmp_path / "inbox"), [f"00:{minute:02}" for minute in range(1, 30, 5)]
+    settings = StreamSettings(
+        str(root), live=True, output_every="100 milliseconds", state_partitions=1
+    )
+    job = start_trip_metrics(spark, TextFolder(inbox.path), settings, [DRIVER_METRICS])
+
+    def feed_until_empty() -> bool:
+        inbox.add_starts(clocks.pop(0))
+        job.catch_up()
+        return not clocks
+
+    with job:
+        wait_and_compact(job, every_seconds=0, until=feed_until_empty)
+    found = EVERYTHING.in_store(store)
+    assert (counts(found), opened(found)) == ([1] * 5, ["2025-03-03"])
+    assert len(list((root / COMPACTED).rglob("window_date=*"))) == store.keep_versions
+
+
 def test_a_corrected_backfill_takes_the_place_of_what_was_compacted(spark, root, capsys):
     lookup = ["lookup", str(root), "driver", "D1"]
     for price in (1.0, 2.0):

@@ -94,7 +94,8 @@ def test_a_stream_that_takes_one_file_at_a_time_gets_them_in_order(spark, topic,
 
 def test_a_changed_history_is_appended_and_the_job_returns_its_own_messages(spark, tmp_path, topic):
     for trip_id in ("T1", "T2", "T1"):
-        data = write_tables(tmp_path, trip_history=[{"trip_id": trip_id, "start_time": str(at("00"))}])
+        export = [{"trip_id": trip_id, "start_time": str(at("00:00"))}]
+        data = write_tables(tmp_path, trip_history=export)
         found = history_publish(spark, data, output_dir=str(tmp_path))
         assert tuples(found, "trip_id") == [(trip_id,)]
     assert topic.read(spark).count() == 2
