@@ -63,14 +63,13 @@ def near_duplicate_groups(
 
     def rooted(rows: DataFrame) -> DataFrame:
         root = F.coalesce("root", "fingerprint")
-        return rows.join(roots, "fingerprint", "left").withColumn("root", root)
+        return spread_join(rows, roots, ["fingerprint"], "left").withColumn("root", root)
 
-    # A hot fingerprint or component meets one row here. Adaptive execution splits such a join,
-    # provided that neither side relies on an earlier shuffle, which is why both tables are stored.
     names = materialize(
         rooted(distinct).groupBy("root").agg(F.min("first_id").alias("component_id"))
     )
-    return rooted(prints).join(names, "root").select("doc_id", "fingerprint", "component_id")
+    named = spread_join(materialize(rooted(prints)), names, ["root"])
+    return named.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

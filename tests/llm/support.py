@@ -89,6 +89,14 @@ def _tokenizer(name: str) -> Tokenizer:
 @contextmanager
 def without_python(spark: SparkSession) -> Iterator[None]:
     """Fail if any query that runs inside the block sends rows through a Python worker."""
+    with executed_plans(spark) as plans:
+        yield
+    assert plans and not any(re.search("Python|Pandas|Arrow|ExistingRDD", plan) for plan in plans)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets the final plans of the block's queries when it ends."""
     store = spark._jsparkSession.sharedState().statusStore()
 
     def executions() -> list:
@@ -98,8 +106,6 @@ def without_python(spark: SparkSession) -> Iterator[None]:
         )
 
     last = max((run.executionId() for run in executions()[-1:]), default=-1)
-    yield
-    plans = [
-        run.physicalPlanDescription() for run in executions()[-100:] if run.executionId() > last
-    ]
-    assert plans and not any(re.search("Python|Pandas|Arrow|ExistingRDD", plan) for plan in plans)
+    plans: list[str] = []
+    yield plans
+    plans += (x.physicalPlanDescription() for x in executions()[-100:] if x.executionId() > last)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -13,6 +14,7 @@ from curbflow.llm.gray_index import GrayIndex
 from tests.llm.support import (
     ODD_TEXTS,
     documents,
+    executed_plans,
     prose,
     sample_rows,
     with_clashing_columns,
@@ -110,3 +112,29 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert simhash.drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_joins_of_a_hot_fingerprint_and_a_hot_component_are_split(spark, small_pieces):
+    small_tasks = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    copies = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
+    near = documents(spark, [(-1, prose(1, 5000)), (-2, prose(1, 5030))])["doc_id", "text"]
+    star = spark.range(1, 60_000).select(F.col("id").alias("src"), (F.col("id") * 0).alias("dst"))
+    try:
+        for name, value in small_tasks.items():
+            spark.conf.set(name, value)
+        with executed_plans(spark) as of_copies:
+            found = tuples(simhash.near_duplicate_groups(copies.union(near)), "component_id")
+        assert found == [(-2,)] * 2 + [(0,)] * 60_000
+        with executed_plans(spark) as of_star:
+            assert smallest_reachable(star).count() == 59_999
+    finally:
+        for name in small_tasks:
+            spark.conf.unset(name)
+    for key in ("fingerprint", "root"):
+        assert any(re.search(rf"hashpartitioning\(coalesce\({key}#.*_salt", x) for x in of_copies)
+    assert any("SortMergeJoin(skew=true)" in plan for plan in of_star)
