@@ -104,7 +104,7 @@ class RunningTable:
         if len(pending := self._pending()) >= self._fold_every:
             folded = {side: self.read(side) for side in self._folds}
             self._folded.add(pending[-1], folded.pop(None), **folded)
-            oldest_kept = self._folded.numbers()[-self._keep_versions :][0]
+            oldest_kept = [0, *self._folded.numbers()][-self._keep_versions :][0]
             self._folded.expire(oldest_kept)
             self._increments.expire(oldest_kept)
 
@@ -124,6 +124,10 @@ class RunningTable:
         """The rows of the last increment alone."""
         return self._increments.read(self._increments.numbers()[-1:], side)
 
+    def after(self, number: int) -> DataFrame:
+        """The rows of all later increments, which must have consecutive numbers."""
+        return self._increments.read(range(number + 1, self.next_number()))
+
     def _pending(self) -> list[int]:
         folded = max(self._folded.numbers(), default=-1)
         return [number for number in self._increments.numbers() if number > folded]

@@ -1,9 +1,9 @@
 """The three metric tables, started from the history and corrected as trips and revisions stream in.
 
 Each batch first commits its changes to a journal, from which later batches learn what stands for a
-trip. Then each table rewrites the dates that those changes touch, in one commit that notes the
-batch. So a batch that is repeated after a failure only completes the tables that lack it. The
-journal is folded into the standing versions, in trip order, and the stream itself has no state.
+trip. Then each table rewrites the dates that those changes touch, in one commit that notes how far
+into the journal it is. So a batch that is repeated after a failure only completes the tables that
+lack it. The journal is folded into the standing versions, in trip order.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from curbflow.operators.clustered import clustered_by
 from curbflow.plans import revisions
 from curbflow.schemas import METRIC_TABLES, MetricTable
-from curbflow.session import concurrently
+from curbflow.session import concurrently, materialize
 from curbflow.sources.increments import RunningTable
 from curbflow.store.intake import metric_table
 from curbflow.streaming.runtime import StreamJob, StreamSettings
@@ -24,33 +24,62 @@ REVISED_METRICS, TRIP_JOURNAL = "revised-metrics", "trip-journal"
 
 
 class RevisedMetrics:
-    def __init__(self, spark: SparkSession, settings: StreamSettings, fold_every: int = 30):
-        self._spark, self._settings = spark, settings
-        self._journal = RunningTable(
+    """Where a date is much larger than a batch, let the tables `rewrite_every` so many batches.
+
+    A batch in between then writes only its own changes, which `read` applies on the fly.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        settings: StreamSettings,
+        rewrite_every: int = 1,
+        fold_every: int = 30,
+    ):
+        if not 1 <= rewrite_every <= fold_every:
+            raise ValueError("The tables must be rewritten at least as often as the journal folds.")
+        self._spark, self._settings, self._rewrite_every = spark, settings, rewrite_every
+        self._open_journal = partial(
+            RunningTable,
             spark,
             settings.folder(TRIP_JOURNAL),
             lambda changes: clustered_by(revisions.standing(changes), "trip_id"),
             fold_every,
-            settings.keep_versions,
+            # The changes between the last two folds may not have reached the tables yet.
+            max(settings.keep_versions, 2),
         )
-        root = settings.folder(REVISED_METRICS)
+        self._journal, root = self._open_journal(), settings.folder(REVISED_METRICS)
         self._tables = {table: metric_table(spark, root, table) for table in METRIC_TABLES}
 
     def load(self, history: DataFrame) -> None:
         """Store the metrics of the typed history, unless the tables have been started already."""
         self._journal.add(0, revisions.history_versions(history))
-        self._complete_tables()
+
+        def store(table: MetricTable) -> None:
+            if not self._tables[table].exists():
+                sums = revisions.window_sums(self._journal.newest(), table, self._settings.window)
+                self._tables[table].replace(revisions.with_measures(sums, table), {"journal": 0})
+
+        if self._journal.next_number() == 1:
+            concurrently(self._spark, *(partial(store, table) for table in METRIC_TABLES))
 
     def start(self, trips: DataFrame) -> StreamJob:
         """Apply a stream of deliveries, in any order and however late, once `load` has run."""
-        if not self._journal.next_number():
+        if not all(stored.exists() for stored in self._tables.values()):
             raise ValueError("Load the history first, even if it is empty.")
         job = StreamJob(self._spark, self._settings)
         return job.for_each_batch(trips, REVISED_METRICS, self._apply)
 
     def read(self, table: MetricTable) -> DataFrame:
-        """A table's rows as of one batch, with their `window_date` for `Lookup.in_compacted`."""
-        return self._tables[table].read().select(*table.columns, "window_date")
+        """A table's rows as of the last batch, with `window_date` for `Lookup.in_compacted`."""
+        version, journal = self._tables[table].current(), self._open_journal()
+        if not version:
+            raise FileNotFoundError("The history hasn't been loaded.")
+        rows, reached = version.read(), version.note["journal"]
+        if journal.next_number() > reached + 1:
+            sums = revisions.window_sums(journal.after(reached), table, self._settings.window)
+            rows = revisions.corrected(rows, materialize(sums), table)
+        return rows.select(*table.columns, "window_date")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         number, expected = batch_id + 1, self._journal.next_number()
@@ -58,18 +87,12 @@ class RevisedMetrics:
             self._journal.add(number, revisions.changes(batch, self._journal.unfolded()))
         elif number != expected - 1:
             raise RuntimeError("The stream's checkpoint doesn't belong to these tables.")
-        self._complete_tables()
-
-    def _complete_tables(self) -> None:
-        number, changes = self._journal.next_number() - 1, self._journal.newest()
-
-        def complete(table: MetricTable) -> None:
-            stored, note = self._tables[table], {"journal": number}
-            sums = revisions.window_sums(changes, table, self._settings.window)
-            if not (version := stored.current()):
-                stored.replace(revisions.with_measures(sums, table), note)
-            elif version.note != note:
-                stored.revise(sums, partial(revisions.corrected, table=table), note)
-                stored.expire(self._settings.keep_versions)
+        concurrently(self._spark, *(partial(self._rewrite, x, number) for x in METRIC_TABLES))
 
-        concurrently(self._spark, *(partial(complete, table) for table in METRIC_TABLES))
+    def _rewrite(self, table: MetricTable, number: int) -> None:
+        stored = self._tables[table]
+        reached = stored.current().note["journal"]
+        if number - reached >= self._rewrite_every:
+            sums = revisions.window_sums(self._journal.after(reached), table, self._settings.window)
+            stored.revise(sums, partial(revisions.corrected, table=table), {"journal": number})
+            stored.expire(self._settings.keep_versions)

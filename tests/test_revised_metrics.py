@@ -15,6 +15,7 @@ from curbflow.plans.lookups import Lookup
 from curbflow.plans.metrics import stack_tables
 from curbflow.schemas import DRIVER_METRICS, METRIC_TABLES, ROUTE_METRICS
 from curbflow.sources.tables import read_table
+from curbflow.store.intake import metric_table
 from curbflow.streaming.revised_metrics import REVISED_METRICS, RevisedMetrics
 from curbflow.streaming.runtime import StreamSettings
 from tests.support import at, delivered, differences, frame, run_sql, tuples
@@ -89,6 +90,18 @@ def test_the_result_does_not_depend_on_order_repeats_folds_or_failures(
     assert differences(found, run_sql(awkward_data, expected_sql("stream_revised_metrics"))) == ""
 
 
+def test_batches_between_rewrites_are_applied_as_the_table_is_read(spark, inbox, settings):
+    metrics = RevisedMetrics(spark, settings, rewrite_every=3, fold_every=3)
+    metrics.load(frame(spark, schemas.TRIP, [trip("T1", "D0", 9.0), trip("T2", "D9", 1.0)]))
+    stored, rewritten = metric_table(spark, settings.folder(REVISED_METRICS), DRIVER_METRICS), []
+    for step in (1, 2, 3):
+        inbox.add_trips(delivered([trip("T1", f"D{step}", float(step))], first_offset=step))
+        metrics.start(inbox.trips(spark)).wait()
+        assert drivers(RevisedMetrics(spark, settings)) == [(f"D{step}", 1, step), ("D9", 1, 1.0)]
+        rewritten.append(tuples(stored.read(), "driver_id")[0])
+    assert rewritten == [("D0",), ("D0",), ("D3",)]
+
+
 def test_a_stream_needs_the_history_and_its_own_checkpoint(spark, inbox, settings):
     metrics = RevisedMetrics(spark, settings)
     with pytest.raises(ValueError, match="history"):
