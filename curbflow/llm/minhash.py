@@ -7,9 +7,10 @@ the square root of the tables. Sets that meet in a table's bucket are candidates
 1. Equal sets collapse into one node, however many copies there are.
 2. Each node tries the central node that it shares most half-keys with. That joins groups of near
    copies in linear time, and a half-key whose nodes are all connected needn't be paired any more.
-3. The table keys are formed from the other half-keys, and their buckets are cut into tiles of
-   bounded size. There, sizes and `Parities` rule out what can't be a link, and each node proposes
-   its next few unconnected partners, until none is left.
+3. The other half-keys are paired into table keys: by the shuffle where the first one is crowded,
+   and else within the task that gets all its tables together. Tasks work on tiles of bounded size.
+4. Sizes and `Parities` rule out candidates that can't be links, and each node proposes its next few
+   unconnected partners, until none is left.
 
 Every link is confirmed on the two full sets, and no candidate is skipped unless it is connected.
 """
@@ -47,7 +48,7 @@ from curbflow.session import materialize, release
 _SLICE_BYTES = 2**20
 _WORDS_COMPARED_AT_ONCE = 2**20
 _MAX_PROPOSALS = 4096
-_LARGE_COMPONENT, _FEW_OUTSIDERS, _LEAST_TILE_COLUMN = 32, 1024, 128
+_LEAST_TILE_COLUMN = 128
 _SKETCH = "doc_id long, size long, digest binary, halves array<long>, parity binary"
 _TILE = ["key", "tile_row", "tile_column"]
 
@@ -82,15 +83,16 @@ class MinHashDedup:
     """Links texts whose sets of shingles share at least `percent` of their union.
 
     The default banding has 630 tables from 180 minhashes. A pair right at 80% meets in none of them
-    once in 86,000 times, and one at 85% once in 49 million. `tile_rows` and `first_proposals` only
-    divide the work.
+    once in 86,000 times, and one at 85% once in 49 million. The last three settings only divide
+    the work.
     """
 
     shingle_words: int = 5
     percent: int = 80
     banding: Banding = Banding()
     tile_rows: int = 4096
-    first_proposals: int = 8
+    first_proposals: int = 32
+    crowded_half_key: int = 256
 
     def __post_init__(self) -> None:
         sizes = self.shingle_words, self.banding.rows, self.tile_rows, self.first_proposals
@@ -140,7 +142,8 @@ class MinHashDedup:
         shared = _shared_halves(nodes)
         roots = smallest_reachable(self._confirmed(docs, nodes, self._likeliest_heads(shared)))
         halves = _divided_entries(_with_root(shared.drop("members"), roots))
-        entries, settled, limit = _divided_entries(_tensored(halves)), None, self.first_proposals
+        entries = _divided_entries(_tensored(halves, self.crowded_half_key))
+        settled, limit = None, self.first_proposals
         release(shared, halves)
         while not entries.isEmpty():
             proposed = materialize(self._proposals(entries, nodes, limit, settled))
@@ -178,7 +181,7 @@ class MinHashDedup:
     ) -> DataFrame:
         """Each asking node's (`src`) next possible partners (`dst`), numbered by `position`."""
         involved = nodes.join(entries.select("node").distinct().hint("merge"), "node", "semi")
-        involved = involved.select("node", "size", "parity")
+        involved = involved.select("node", "size", "halves", "parity")
         if settled is None:
             involved = involved.withColumn("settled", F.lit(-1).cast("long"))
         else:
@@ -204,12 +207,12 @@ class MinHashDedup:
         )
         asks_here = F.col("asks") & (F.col("tile_row") == F.col("own_row"))
         tiles = at_home.unionByName(visiting).select(
-            *(*_TILE, "node", "root", "size", "parity", "settled", "is_outsider", "is_asked"),
-            asks_here.alias("asks"),
+            *(*_TILE, "node", "root", "size", "halves", "parity", "settled", "is_outsider"),
+            *("is_asked", asks_here.alias("asks")),
         )
         tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "size")
         found = map_batches(tiles, partial(self._proposal_batches, limit), "src long, dst long")
-        return top_per_group(found.distinct(), ["src"], [F.col("dst")], limit)
+        return top_per_group(found, ["src"], [F.col("dst")], limit)
 
     def _confirmed(self, docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs (`src`, `dst`) that are links. Only their own texts are shingled again."""
@@ -258,23 +261,22 @@ class MinHashDedup:
 
     def _proposal_batches(self, limit: int, batches: Batches) -> Batches:
         for rows in whole_groups(batches, _TILE):
-            node, root, size, settled, is_outsider = (
+            key, node, root, size, settled, is_outsider = (
                 rows[name].to_numpy(zero_copy_only=False)
-                for name in ("node", "root", "size", "settled", "is_outsider")
+                for name in ("key", "node", "root", "size", "settled", "is_outsider")
             )
+            halves = rows["halves"].flatten().to_numpy().reshape(len(rows), -1)
             parities = Parities(rows["parity"])
             # Of two outsiders, the greater asks the smaller.
             rank = np.where(is_outsider, node, -1)
-            for a, b in self._similar_in_size(rows, parities.widths):
+            for a, b in self._similar_in_size(rows, parities.widths + self.banding.half_keys):
                 is_open = (rank[b] < rank[a]) & (node[b] > settled[a]) & (root[a] != root[b])
                 a, b = a[is_open], b[is_open]
+                meet_here = _is_first_table(key[a], halves[a], halves[b])
+                a, b = a[meet_here], b[meet_here]
                 allowed = (100 - self.percent) * (size[a] + size[b])
                 may_link = (100 + self.percent) * parities.differing_bits(a, b) <= allowed
-                src, dst = node[a[may_link]], node[b[may_link]]
-                order = np.lexsort((dst, src))
-                order = order[run_starts(src[order], dst[order])]
-                order = order[places(np.diff(run_starts(src[order]), append=len(order))) < limit]
-                yield pa.record_batch({"src": src[order], "dst": dst[order]})
+                yield _smallest_partners(node[a[may_link]], node[b[may_link]], limit)
 
     def _similar_in_size(
         self, rows: pa.RecordBatch, widths: np.ndarray
@@ -291,6 +293,20 @@ class MinHashDedup:
             yield np.repeat(asking[at], counts[at]), asked[ranges(first[at], counts[at])]
 
 
+def _is_first_table(key: np.ndarray, own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    """Whether a key is for the table of a pair's two smallest shared half-keys. Similar nodes meet
+    in many tables, and are compared only in that one."""
+    none = np.iinfo(np.int64).max
+    smaller, greater = np.sort(np.where(own == theirs, own, none), axis=1)[:, :2].T
+    return (greater != none) & ((key == greater) | (key == greater ^ smaller))
+
+
+def _smallest_partners(src: np.ndarray, dst: np.ndarray, limit: int) -> pa.RecordBatch:
+    order = np.lexsort((dst, src))
+    order = order[places(np.diff(run_starts(src[order]), append=len(order))) < limit]
+    return pa.record_batch({"src": src[order], "dst": dst[order]})
+
+
 def _with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
     joined = spread_join(rows.drop("root"), roots, ["node"], "left")
     return joined.withColumn("root", F.coalesce("root", "node"))
@@ -306,20 +322,19 @@ def _shared_halves(nodes: DataFrame) -> DataFrame:
     return found
 
 
-def _tensored(halves: DataFrame) -> DataFrame:
-    """From the `_divided_entries` of half-keys: each `node` and `root` with its table `key`s.
+def _tensored(halves: DataFrame, crowded: int) -> DataFrame:
+    """From the `_divided_entries` of half-keys: each `node` and `root` with the `key`s to meet by.
 
-    Where a large component has a few outsiders, its members would meet them again in every table of
-    that half-key. Those tables become one bucket, which has all their candidates.
+    A table's key is a half-key XOR a smaller one. Unless the first has over `crowded` askers, one
+    row stands for all its tables, and the second is matched in the task.
     """
-    earlier = Window.partitionBy("node").orderBy("key").rowsBetween(Window.unboundedPreceding, -1)
-    insiders, key = F.col("members") - F.col("askers"), F.col("key")
-    has_few = F.col("askers") <= F.least(insiders, F.lit(_FEW_OUTSIDERS))
-    others = F.when((insiders >= _LARGE_COMPONENT) & has_few, F.array(key)).otherwise(
-        F.collect_list(key).over(earlier)
-    )
+    key = F.col("key")
+    before = Window.partitionBy("node").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    halves = halves.withColumn("others", F.collect_list(key).over(before))
+    stays_whole = (F.col("askers") <= crowded) & (F.size("others") > 0)
+    others = F.when(stays_whole, F.array(F.lit(0).cast("long"))).otherwise(F.col("others"))
     paired = halves.withColumn("others", others).withColumn("other", F.explode("others"))
-    return paired.select("node", "root", F.xxhash64(key, "other").alias("key"))
+    return paired.select("node", "root", key.bitwiseXOR(F.col("other")).alias("key"))
 
 
 def _divided_entries(entries: DataFrame) -> DataFrame:

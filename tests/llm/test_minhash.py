@@ -98,8 +98,8 @@ def test_clouds_chains_and_shared_passages_lose_no_link(spark, small_pieces):
     texts += [f"{numbered_words(2000, 2060)} {prose(n, 4 + n, 5000)}" for n in range(40)]
     chance.shuffle(texts)
     rows = list(enumerate(texts))
-    found = MinHashDedup(2, tile_rows=16, first_proposals=1).groups(documents(spark, rows))
-    assert tuples(found) == all_pairs(rows, 2)
+    dedup = MinHashDedup(2, tile_rows=16, first_proposals=1, crowded_half_key=8)
+    assert tuples(dedup.groups(documents(spark, rows))) == all_pairs(rows, 2)
 
 
 def test_odd_rows_and_the_exact_threshold(spark):

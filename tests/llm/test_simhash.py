@@ -122,7 +122,7 @@ def test_the_joins_of_a_hot_fingerprint_and_a_hot_component_are_split(spark, sma
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     copies = spark.range(60_000).select(F.col("id").alias("doc_id"), F.lit("same").alias("text"))
-    near = documents(spark, [(-1, prose(1, 5000)), (-2, prose(1, 5030))])["doc_id", "text"]
+    near = documents(spark, [(-1, prose(1, 5000)), (-2, prose(1, 5100))])["doc_id", "text"]
     star = spark.range(1, 60_000).select(F.col("id").alias("src"), (F.col("id") * 0).alias("dst"))
     try:
         for name, value in small_tasks.items():
