@@ -96,8 +96,8 @@ class MinHashDedup:
 
     def __post_init__(self) -> None:
         sizes = self.shingle_words, self.banding.rows, self.tile_rows, self.first_proposals
-        if not 0 < self.percent <= 100 or not 2 <= self.banding.half_keys < 64 or min(sizes) < 1:
-            raise ValueError("Give a percentage, 2 to 63 half-keys, and sizes of at least 1.")
+        if not 0 < self.percent <= 100 or self.banding.half_keys < 2 or min(sizes) < 1:
+            raise ValueError("Give a percentage, two or more half-keys, and sizes of at least 1.")
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `n_shingles`, `component_id`, the smallest id that it can reach over
