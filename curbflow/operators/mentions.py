@@ -2,8 +2,9 @@
 
 A mention is an id in any ASCII case, with no ASCII letter or digit next to it. A short list becomes
 one pattern. Of a long one, each id is filed under its rarest run of letters and digits, which any
-text that mentions it must have as a whole run too. A join on those gives each text a pattern of
-just the few ids that it may hold, so the list never passes through one machine.
+text that mentions it must have as a whole run too. An id without any is filed under its rarest
+character. A join on those gives each text a pattern of just the few ids that it may hold, so the
+list never passes through one machine.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from curbflow.session import materialize, release
 PATTERN = "_mention_pattern"
 
 _SHORT_LIST_IDS, _SHORT_LIST_CHARACTERS = 32, 4096
+_RUN = "[A-Za-z0-9]+"
+_RUN_OR_CHARACTER = f"{_RUN}|(?s:.)"
 
 
 class IdList:
@@ -28,7 +31,10 @@ class IdList:
         folded = F.translate(F.col("id").cast("string"), ascii_uppercase, ascii_lowercase)
         self.folded = materialize(ids.toDF("id").select(folded.alias("id")).distinct())
         length = F.coalesce(F.length("id"), F.lit(0))
-        count, total, least = self.folded.agg(F.count("*"), F.sum(length), F.min(length)).first()
+        count, total, least, all_have_runs = self.folded.agg(
+            F.count("*"), F.sum(length), F.min(length), F.bool_and(F.col("id").rlike(_RUN))
+        ).first()
+        self._piece = _RUN if all_have_runs else _RUN_OR_CHARACTER
         if least == 0:
             raise ValueError("An id is null or empty.")
         if count <= _SHORT_LIST_IDS and (total or 0) <= _SHORT_LIST_CHARACTERS:
@@ -45,8 +51,8 @@ class IdList:
             return rows.withColumn(PATTERN, F.lit(self._pattern))
         # Texts whose hashes collide merely share a longer pattern.
         rows = rows.withColumn("_text_hash", F.xxhash64(text))
-        runs = rows.select("_text_hash", F.explode(F.array_append(_runs(text), "")).alias("run"))
-        runs = runs.select("_text_hash", F.xxhash64(F.lower("run")).alias("anchor"))
+        runs = rows.select("_text_hash", F.explode(_pieces(text, F.lit(self._piece))).alias("run"))
+        runs = runs.select("_text_hash", _anchor().alias("anchor"))
         anchors = self._filed.select("anchor")
         hits = materialize(spread_join(runs, anchors, ["anchor"], "semi").distinct())
         candidates = spread_join(hits, self._filed, ["anchor"])
@@ -55,16 +61,21 @@ class IdList:
         return spread_join(rows, patterns, ["_text_hash"], "left").drop("_text_hash")
 
 
-def _runs(text: str) -> Column:
-    return F.array_distinct(F.regexp_extract_all(text, F.lit("[A-Za-z0-9]+"), 0))
+def _pieces(text: str, pattern: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(text, pattern, 0))
+
+
+def _anchor() -> Column:
+    return F.xxhash64(F.lower("run"))
 
 
 def _by_rarest_run(ids: DataFrame) -> DataFrame:
-    """Each `id` with the hash of that run as its `anchor`. An id without any has the empty run."""
-    runs = ids.select("id", F.explode_outer(_runs("id")).alias("run")).fillna("")
+    """Each `id` with its `anchor`."""
+    piece = F.when(F.col("id").rlike(_RUN), _RUN).otherwise(_RUN_OR_CHARACTER)
+    runs = ids.select("id", F.explode(_pieces("id", piece)).alias("run"))
     shared = materialize(runs.groupBy("run").count().where(F.col("count") > 1))
     counted = spread_join(runs, shared, ["run"], "left").fillna(1, ["count"])
-    rarest = F.min_by(F.xxhash64("run"), F.col("count") - F.length("run") / 2**32)
+    rarest = F.min_by(_anchor(), F.col("count") - F.length("run") / 2**32)
     return counted.groupBy("id").agg(rarest.alias("anchor"))
 
 

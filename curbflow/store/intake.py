@@ -77,7 +77,7 @@ class Intake:
         number, version = lists.next_number() - 1, self.version()
         files = lists.newest() if version else lists.unfolded()
         before = F.lit(version.note["position"] if version else None).cast("long")
-        count, position = files.agg(F.count("*"), F.greatest(F.max("position"), before)).first()
+        count, position = files.agg(F.count("*"), F.coalesce(F.max("position"), before)).first()
         rows = parse(self._bucket.lines(self._table, files, True), number)
         note = {"source": self._generation, "run": number, "position": position}
         if version:

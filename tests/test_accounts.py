@@ -82,15 +82,15 @@ def test_an_outdated_version_moves_no_money_and_no_close_reads_old_settlements(s
 @pytest.mark.parametrize("others", [0, 1_000_000])
 def test_only_whole_mentions_are_found_however_long_the_list(spark, others):
     long = "Q-" * 2500 if others else "Q-Q"
-    odd = ["a.b", "a", "É1", "P42", "p42", "P4", "P99998", "%", "\\E(", "x y", long]
+    odd = ["a.b", "a", "É1", "P42", "p42", "P4", "P99998", "%", "\\E(", "x y", "Ö東", long]
     made_up = spark.range(others).select(F.format_string("rider-%d-%x", "id", F.hash("id")))
     ids = IdList(spark.range(1).select(F.explode(F.lit(odd))).union(made_up))
     text = f"p42_P421 xP42 éP4,P99998 A.B a-b aXb É1 é1 5% % \\e( X Y {long.lower()} rider-7"
-    texts = spark.createDataFrame([(text,), ("%",), ("nobody",), (None,)], "text string")
+    texts = spark.createDataFrame([(x,) for x in (text, "%", "Ö東", "ö東", None)], "text string")
     rows = ids.with_pattern(texts.union(made_up.limit(1)), "text")
     masked = rows.select(F.coalesce(F.regexp_replace("text", F.col(PATTERN), "#"), "text"))
     assert set(tuples(masked)) == {
-        (x,) for x in ("#_P421 xP42 é#,# # #-b aXb # é1 5% # # # # rider-7", "#", "nobody", None)
+        (x,) for x in ("#_P421 xP42 é#,# # #-b aXb # é1 5% # # # # rider-7", "#", "ö東", None)
     }
 
 
