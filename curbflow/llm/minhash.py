@@ -49,6 +49,7 @@ _SLICE_BYTES = 2**20
 _WORDS_COMPARED_AT_ONCE = 2**20
 _MAX_PROPOSALS = 4096
 _LEAST_TILE_COLUMN = 128
+_LARGE_COMPONENT, _POOLED_SHARE = 16, 1 / 8
 _SKETCH = "doc_id long, size long, digest binary, halves array<long>, parity binary"
 _TILE = ["key", "tile_row", "tile_column"]
 
@@ -142,7 +143,7 @@ class MinHashDedup:
         shared = _shared_halves(nodes)
         roots = smallest_reachable(self._confirmed(docs, nodes, self._likeliest_heads(shared)))
         halves = _divided_entries(_with_root(shared.drop("members"), roots))
-        entries = _divided_entries(_tensored(halves, self.crowded_half_key))
+        entries = _divided_entries(_tensored(_with_pools(halves, roots), self.crowded_half_key))
         settled, limit = None, self.first_proposals
         release(shared, halves)
         while not entries.isEmpty():
@@ -208,11 +209,11 @@ class MinHashDedup:
         asks_here = F.col("asks") & (F.col("tile_row") == F.col("own_row"))
         tiles = at_home.unionByName(visiting).select(
             *(*_TILE, "node", "root", "size", "halves", "parity", "settled", "is_outsider"),
-            *("is_asked", asks_here.alias("asks")),
+            *("is_pooled", "is_asked", asks_here.alias("asks")),
         )
         tiles = tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "size")
         found = map_batches(tiles, partial(self._proposal_batches, limit), "src long, dst long")
-        return top_per_group(found, ["src"], [F.col("dst")], limit)
+        return top_per_group(found.distinct(), ["src"], [F.col("dst")], limit)
 
     def _confirmed(self, docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
         """The pairs (`src`, `dst`) that are links. Only their own texts are shingled again."""
@@ -261,9 +262,9 @@ class MinHashDedup:
 
     def _proposal_batches(self, limit: int, batches: Batches) -> Batches:
         for rows in whole_groups(batches, _TILE):
-            key, node, root, size, settled, is_outsider = (
-                rows[name].to_numpy(zero_copy_only=False)
-                for name in ("key", "node", "root", "size", "settled", "is_outsider")
+            names = "key", "node", "root", "size", "settled", "is_outsider", "is_pooled"
+            key, node, root, size, settled, is_outsider, is_pooled = (
+                rows[name].to_numpy(zero_copy_only=False) for name in names
             )
             halves = rows["halves"].flatten().to_numpy().reshape(len(rows), -1)
             parities = Parities(rows["parity"])
@@ -272,7 +273,7 @@ class MinHashDedup:
             for a, b in self._similar_in_size(rows, parities.widths + self.banding.half_keys):
                 is_open = (rank[b] < rank[a]) & (node[b] > settled[a]) & (root[a] != root[b])
                 a, b = a[is_open], b[is_open]
-                meet_here = _is_first_table(key[a], halves[a], halves[b])
+                meet_here = _meet_at(key[a], is_pooled[a], halves[a], halves[b])
                 a, b = a[meet_here], b[meet_here]
                 allowed = (100 - self.percent) * (size[a] + size[b])
                 may_link = (100 + self.percent) * parities.differing_bits(a, b) <= allowed
@@ -293,16 +294,19 @@ class MinHashDedup:
             yield np.repeat(asking[at], counts[at]), asked[ranges(first[at], counts[at])]
 
 
-def _is_first_table(key: np.ndarray, own: np.ndarray, theirs: np.ndarray) -> np.ndarray:
-    """Whether a key is for the table of a pair's two smallest shared half-keys. Similar nodes meet
-    in many tables, and are compared only in that one."""
+def _meet_at(
+    key: np.ndarray, is_pooled: np.ndarray, own: np.ndarray, theirs: np.ndarray
+) -> np.ndarray:
+    """Whether pairs share a table, and are to be compared under this key. Similar nodes share many
+    tables, so outside pools only that of their two smallest shared half-keys counts."""
     none = np.iinfo(np.int64).max
     smaller, greater = np.sort(np.where(own == theirs, own, none), axis=1)[:, :2].T
-    return (greater != none) & ((key == greater) | (key == greater ^ smaller))
+    return (greater != none) & (is_pooled | (key == greater) | (key == greater ^ smaller))
 
 
 def _smallest_partners(src: np.ndarray, dst: np.ndarray, limit: int) -> pa.RecordBatch:
     order = np.lexsort((dst, src))
+    order = order[run_starts(src[order], dst[order])]
     order = order[places(np.diff(run_starts(src[order]), append=len(order))) < limit]
     return pa.record_batch({"src": src[order], "dst": dst[order]})
 
@@ -322,26 +326,44 @@ def _shared_halves(nodes: DataFrame) -> DataFrame:
     return found
 
 
+def _with_pools(halves: DataFrame, roots: DataFrame) -> DataFrame:
+    """Mark as `is_pooled` the buckets that mainly consist of a good share of a large component.
+
+    Its members would be sent to each of them, only to meet the same few outsiders there.
+    """
+    sizes = roots.groupBy("root").count().where(F.col("count") >= _LARGE_COMPONENT)
+    sized = spread_join(halves, materialize(sizes.toDF("largest", "size")), ["largest"], "left")
+    insiders = F.col("members") - F.col("askers")
+    is_pooled = (insiders >= F.col("askers")) & (insiders >= F.col("size") * _POOLED_SHARE)
+    return sized.withColumn("is_pooled", is_pooled.eqNullSafe(True))
+
+
 def _tensored(halves: DataFrame, crowded: int) -> DataFrame:
     """From the `_divided_entries` of half-keys: each `node` and `root` with the `key`s to meet by.
 
     A table's key is a half-key XOR a smaller one. Unless the first has over `crowded` askers, one
-    row stands for all its tables, and the second is matched in the task.
+    row stands for all its tables, and the second is matched in the task. The tables of a
+    component's pooled half-keys likewise travel as one, under its root.
     """
     key = F.col("key")
     before = Window.partitionBy("node").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    halves = halves.withColumn("others", F.collect_list(key).over(before))
     stays_whole = (F.col("askers") <= crowded) & (F.size("others") > 0)
     others = F.when(stays_whole, F.array(F.lit(0).cast("long"))).otherwise(F.col("others"))
-    paired = halves.withColumn("others", others).withColumn("other", F.explode("others"))
-    return paired.select("node", "root", key.bitwiseXOR(F.col("other")).alias("key"))
+    tables = (
+        halves.withColumn("others", F.collect_list(key).over(before))
+        .where(~F.col("is_pooled"))
+        .withColumn("other", F.explode(others))
+        .select("node", "root", "is_pooled", key.bitwiseXOR(F.col("other")).alias("key"))
+    )
+    pools = halves.where("is_pooled").select("node", "root", "is_pooled", "largest").distinct()
+    return tables.union(pools)
 
 
 def _divided_entries(entries: DataFrame) -> DataFrame:
     """Of rows of `node`, `root` and `key`, those whose key's bucket spans several components.
 
     A member `is_outsider` unless it is in its bucket's largest component, and only such a one
-    `asks` for partners. Each row also gets the bucket's numbers of `askers` and `members`.
+    `asks` for partners. Each row also gets that `largest`, and counts of `askers` and `members`.
     """
     rooted = materialize(entries)
     buckets = rooted.groupBy("key", "root").count().groupBy("key").agg(
@@ -351,7 +373,7 @@ def _divided_entries(entries: DataFrame) -> DataFrame:
     )
     buckets = materialize(buckets.where(F.col("askers") > 0))
     flags = dict.fromkeys(["is_outsider", "asks"], F.col("root") != F.col("largest"))
-    found = materialize(spread_join(rooted, buckets, ["key"]).withColumns(flags).drop("largest"))
+    found = materialize(spread_join(rooted, buckets, ["key"]).withColumns(flags))
     release(rooted, buckets)
     return found
 
