@@ -12,6 +12,7 @@ Every draw is from that distribution itself, however many customers there are.
 
 from __future__ import annotations
 
+from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +20,8 @@ import numpy as np
 from curbflow.llm.arrays import groups_of
 from curbflow.llm.stirling import log_gamma, log_stirling
 
-# Up to so many customers, listing all chances is quicker than rejection.
-_LISTED = 128
+# Up to so many customers, going through all tables is quicker than rejection.
+_FEW = 128
 _LIST_CELLS = 2**22
 _BISECTIONS = 32
 
@@ -49,9 +50,12 @@ def draw_tables(
 ) -> np.ndarray:
     """One Gibbs draw for each dish."""
     dishes, tables = _Dishes(customers, opening, base, discount), np.ones(len(customers), np.int64)
-    by_rejection = (customers > _LISTED) & (opening >= least_concave_opening(discount))
+    by_rejection = (customers > _FEW) & (opening >= least_concave_opening(discount))
     tables[by_rejection] = _by_rejection(dishes.at(by_rejection), rng)
-    listed = np.flatnonzero((customers > 1) & ~by_rejection)
+    few = np.flatnonzero((customers > 1) & (customers <= _FEW))
+    few = few[np.argsort(-customers[few].astype(np.int16), kind="stable")]
+    tables[few] = _table_by_table(dishes.at(few), rng)
+    listed = np.flatnonzero((customers > _FEW) & ~by_rejection)
     for count, at in groups_of(customers[listed]):
         for some in np.array_split(listed[at], min(len(at), 1 + count * len(at) // _LIST_CELLS)):
             tables[some] = _from_list(count, dishes.at(some), rng)
@@ -68,7 +72,37 @@ def least_concave_opening(discount: float) -> float:
     return 0.0 if discount <= 0.75 else 0.25 / (1 - discount) ** 2
 
 
+def _table_by_table(dishes: _Dishes, rng: np.random.Generator) -> np.ndarray:
+    """For dishes in descending order of customers. The odds of having more than t tables, given at
+    least t, follow from those for t + 1. Odds that overflow are as good as certain."""
+    customers, opening, base, discount = dishes
+    having_more = np.searchsorted(-customers, -np.arange(customers.max(initial=0)))
+    odds, going_on = np.zeros(len(customers)), []
+    with np.errstate(over="ignore", divide="ignore"):
+        for count in reversed(range(1, len(having_more))):
+            at = slice(having_more[count])
+            step = _stirling_ratios(discount)[count].take(customers[at])
+            odds[at] = step * (opening[at] + discount * count) * base[at] * (1 + odds[at])
+            going_on.append(1 / (1 + 1 / odds[at]))
+    tables, reached = np.ones(len(customers), np.int64), np.ones(len(customers))
+    luck = rng.random(len(customers))
+    for chance in reversed(going_on):
+        at = slice(len(chance))
+        reached[at] *= chance
+        tables[at] += luck[at] < reached[at]
+    return tables
+
+
+@cache
+def _stirling_ratios(discount: float) -> np.ndarray:
+    """S(c, t + 1) / S(c, t) in row t and column c."""
+    ratios, (t, c) = np.zeros((_FEW, _FEW + 1)), np.add(np.triu_indices(_FEW, 1), 1)
+    ratios[t, c] = np.exp(log_stirling(discount, c, t + 1) - log_stirling(discount, c, t))
+    return ratios
+
+
 def _from_list(count: int, dishes: _Dishes, rng: np.random.Generator) -> np.ndarray:
+    """The slow way that suits any prior, for dishes with the same `count` of customers."""
     earlier = np.arange(count)
     steps = np.log((dishes.opening + dishes.discount * earlier[:, None]) * dishes.base)
     seatings = log_stirling(dishes.discount, np.full(count, count), earlier + 1)

@@ -138,7 +138,7 @@ def test_stirling_numbers_of_any_size_and_where_chances_are_concave(discount, cu
         assert np.diff(log_chances(customers, opening, 1.0, discount), 2).max() < 1e-9
 
 
-@pytest.mark.parametrize("customers", [129, 5000])
+@pytest.mark.parametrize("customers", [128, 129, 5000])
 @pytest.mark.parametrize(
     "case",
     [(30.0, 1e-6, 0.9), (30.0, 0.9, 0.9), (3e3, 0.01, 0.8), (2e4, 0.1, 0.7), (1e7, 0.5, 0.85)]
