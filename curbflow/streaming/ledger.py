@@ -51,14 +51,14 @@ def start_accounted_metrics(
 
 
 class Ledger:
-    """Keeps a row for each of the last `detailed_batches`, and one per hour for older ones."""
+    """Keeps a row per batch, or just for the last `detailed_batches` and else one per hour."""
 
     def __init__(
         self,
         spark: SparkSession,
         settings: StreamSettings,
         fold_every: int = 30,
-        detailed_batches: int = 10_000,
+        detailed_batches: int | None = None,
     ):
         self._spark, self._settings, self._detailed_batches = spark, settings, detailed_batches
         self._entries = RunningTable(
@@ -86,7 +86,7 @@ class Ledger:
     def read(self, period: int) -> DataFrame:
         """The counts per period in which their batches began to arrive, in microseconds.
 
-        Older batches are known by the hour, so the period should be a whole number of hours.
+        Where older batches are kept by the hour, the period should be a whole number of hours.
         """
         if not self._entries.next_number():
             return empty_frame(self._spark, _PERIODS)
@@ -131,6 +131,8 @@ class Ledger:
         report_loss(late, f"messages came too late in batch {batch_id}.")
 
     def _fold(self, entries: DataFrame) -> DataFrame:
+        if self._detailed_batches is None:
+            return entries.hint("rebalance")
         is_recent = F.col("batch") >= self._entries.next_number() - self._detailed_batches
         hour = window_of("first_arrived_at", HOUR).alias("hour")
         own = F.when(is_recent, F.col("batch")).alias("own")
