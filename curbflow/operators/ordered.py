@@ -3,7 +3,8 @@
 `Window.partitionBy(key).orderBy(time)` sends all rows of a key to one task, and the whole table
 if there is no key. `OrderedScan` cuts each large key into blocks of consecutive rows at sampled
 boundaries. The window runs within each block, and what the other blocks contribute comes from
-one summary row per block. If no key is large, only the ordinary window remains.
+one summary row per block. If no key is large, only the ordinary window remains. Each sort keeps
+a task's rows in memory until the task ends, so the number of tasks follows the number of rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.types import TimestampType
 from pyspark.sql.window import WindowSpec
 
 from curbflow.operators.frames import join_on
-from curbflow.operators.skew import SAMPLES_PER_PIECE, key_hash, sample_pieces
+from curbflow.operators.skew import SAMPLES_PER_PIECE, key_hash, sample_pieces, sized_shuffle
 from curbflow.session import materialize
 
 _HASH, _BLOCK, _POSITION = "_key_hash", "_block", "_position"
@@ -79,6 +80,8 @@ class OrderedScan:
     _keys: tuple[str, ...]
     _order: tuple[str, ...]
     _split_hashes: tuple[int, ...]
+    _count: int
+    _shuffled: bool = False
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedScan:
@@ -88,20 +91,22 @@ class OrderedScan:
         position = [value.alias(f"p{index}") for index, value in enumerate(position)]
         cuts = _choose_cuts(sample_pieces(rows.select(*position)))
         split_hashes = tuple(sorted({cut[0] for cut in cuts}))
-        rows = _with_block(rows.withColumn(_POSITION, F.struct(*position)), cuts, split_hashes)
-        return cls(rows.drop(_POSITION), tuple(keys), tuple(order), split_hashes)
+        blocks = _with_block(rows.withColumn(_POSITION, F.struct(*position)), cuts, split_hashes)
+        return cls(blocks.drop(_POSITION), tuple(keys), tuple(order), split_hashes, rows.count())
 
     def add(self, **folds: Fold) -> OrderedScan:
         """Add one column per fold. Later calls may use these columns, at no further shuffle."""
-        key = [_HASH, *self._keys]
+        key, rows = [_HASH, *self._keys], self._rows
+        if not self._shuffled:
+            rows = sized_shuffle(rows, self._count, *key, _BLOCK)
         if self._split_hashes:
             # There are at most a few thousand blocks, so their summaries are safe to broadcast.
             # They are stored, or each later call would plan all earlier ones twice.
             carries = F.broadcast(materialize(self._carries(folds)))
-            rows = join_on(self._rows, carries, [*key, _BLOCK], "left")
+            rows = join_on(rows, carries, [*key, _BLOCK], "left")
             carried = {name: F.col(f"_carried_{name}") for name in folds}
         else:
-            rows, carried = self._rows, dict.fromkeys(folds, F.lit(None))
+            carried = dict.fromkeys(folds, F.lit(None))
         block = Window.partitionBy(*key, _BLOCK)
         columns = {
             name: fold.combine(
@@ -110,7 +115,7 @@ class OrderedScan:
             for name, fold in folds.items()
         }
         rows = rows.withColumns(columns).drop(*(f"_carried_{name}" for name in folds))
-        return replace(self, _rows=rows)
+        return replace(self, _rows=rows, _shuffled=True)
 
     def rows(self) -> DataFrame:
         return self._rows.drop(_HASH, _BLOCK)

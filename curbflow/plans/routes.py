@@ -111,10 +111,11 @@ def poolable(trips: DataFrame, patience: int = 5 * MINUTE) -> DataFrame:
         side: F.when(F.col(f"{side}.driver_id") != F.col("driver_id"), F.col(f"{side}.start_time"))
         for side in ("previous", "next")
     }
+    # The two folds that look ahead come one after the other, so that they share a sort.
     rows = (
         OrderedScan.of(rides, ROUTE, order)
         .add(previous=max_before(ride), next=min_after(ride))
-        .add(before_run=max_before(handover["previous"]), after_run=min_after(handover["next"]))
+        .add(after_run=min_after(handover["next"]), before_run=max_before(handover["previous"]))
         .rows()
     )
     nearest = F.least(

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from curbflow.operators.skew import MAX_BROADCAST_BYTES, MIN_PIECE_ROWS
+from curbflow.operators.skew import MAX_BROADCAST_BYTES, MAX_TASK_ROWS, MIN_PIECE_ROWS
 from curbflow.session import SHARED_FOLDER, STARTUP_SETTINGS, configure
 from tests.awkward import awkward_tables
 from tests.support import sample_data, write_tables
@@ -43,6 +43,14 @@ def small_pieces(spark: SparkSession) -> Iterator[None]:
     spark.conf.unset(MAX_BROADCAST_BYTES)
 
 
+@pytest.fixture
+def small_tasks(spark: SparkSession, small_pieces: None) -> Iterator[int]:
+    """Lower the number of rows that a task may sort or hash, and give that number."""
+    spark.conf.set(MAX_TASK_ROWS, "500")
+    yield 500
+    spark.conf.unset(MAX_TASK_ROWS)
+
+
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables())

@@ -156,3 +156,14 @@ def test_scratch_data_goes_to_the_shared_folder(spark):
     assert all(
         shared.removeprefix("file:") in path for path in materialize(spark.range(3)).inputFiles()
     )
+
+
+@pytest.mark.parametrize("size", [10_000, 40_000])
+def test_a_larger_ordered_scan_takes_more_tasks_and_not_larger_ones(spark, small_tasks, size):
+    key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000)
+    rows = spark.range(size).select("id", key.alias("key"))
+    scanned = OrderedScan.of(rows, ["key"], ["id"]).add(rank=sum_before(F.lit(1))).rows()
+    placed = materialize(scanned.withColumn("task", F.spark_partition_id()))
+    assert max(count for _, count in tuples(placed.groupBy("task").count())) < 3 * small_tasks
+    ranks = F.row_number().over(Window.partitionBy("key").orderBy("id")) - 1
+    assert placed.withColumn("expected", ranks).where("rank != expected").isEmpty()
