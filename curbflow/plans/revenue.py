@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import Amount, is_finite
 from curbflow.functions.times import is_weekend
 from curbflow.operators.frames import join_on
+from curbflow.operators.skew import sized_shuffle
 from curbflow.plans.trips import current_trips
 from curbflow.schemas import DEFAULT_VEHICLE
 from curbflow.session import materialize
@@ -30,7 +33,7 @@ def cube(trips: DataFrame) -> DataFrame:
         )
     )
     level = F.grouping_id().cast("int").alias("level")
-    # A cube copies each row eight times, so one gets only cell totals and the other only ids.
+    # A cube copies each row eight times, so it gets only cell totals.
     cells = rows.groupBy(*dimensions).agg(
         F.count("*").alias("trips"),
         Amount.of("distance_km").sum().as_column("distance"),
@@ -42,10 +45,35 @@ def cube(trips: DataFrame) -> DataFrame:
         Amount.stored("distance").sum().number().alias("total_distance"),
         Amount.stored("revenue").sum().number().alias("total_revenue"),
     )
-    riders = rows.cube(*dimensions).agg(level, F.count_distinct("passenger_id").alias("passengers"))
-    keys = ["level", *dimensions]
-    measures = ["trip_count", "passengers", "total_distance", "total_revenue"]
-    return join_on(totals, riders, keys, "inner").select(*keys, *measures)
+    keys, passengers = ["level", *dimensions], F.coalesce("passengers", F.lit(0))
+    return join_on(totals, _passengers_per_group(rows, dimensions), keys, "left").select(
+        *keys, "trip_count", passengers.alias("passengers"), "total_distance", "total_revenue"
+    )
+
+
+def _passengers_per_group(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """The exact number of `passengers` in each group of the cube that has any.
+
+    A passenger's cells meet in one task, and only there are they copied to every level. So no copy
+    is shuffled, and the counts of the tasks simply add up.
+    """
+    count, levels = rows.count(), range(2 ** len(dimensions))
+    visits = rows.select("passenger_id", *dimensions).where(F.col("passenger_id").isNotNull())
+    # However many trips a passenger has, at most one per cell goes on to their task.
+    visits = sized_shuffle(visits, count, *visits.columns).distinct()
+    rolled_up = {
+        name: F.when(F.col("level").bitwiseAND(2**bit) == 0, F.col(name))
+        for bit, name in enumerate(reversed(dimensions))
+    }
+    # Unlike `cube`, `explode` lets Spark remember that the rows are partitioned by passenger.
+    return (
+        sized_shuffle(visits, count * len(levels), "passenger_id")
+        .withColumn("level", F.explode(F.lit(list(levels))))
+        .withColumns(rolled_up)
+        .distinct()
+        .groupBy("level", *dimensions)
+        .agg(F.count("*").alias("passengers"))
+    )
 
 
 def surge_premium(trips: DataFrame) -> DataFrame:

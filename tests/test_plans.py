@@ -82,5 +82,17 @@ def test_split_keys_cost_no_further_scan_or_shuffle_of_the_trips(
     assert carries > 0 and steps.count("Scan") == 1 + carries and steps.count("Exchange") <= 2
 
 
+def test_the_cube_counts_passengers_in_more_tasks_for_more_trips(small_tasks, plan_of):
+    tasks = []
+    for size in ("sf0.001", "sf0.01"):
+        plan = plan_of("revenue_cube", sample_data(size))
+        (count,) = re.findall(r"hashpartitioning\(passenger_id#\d+, (\d+)\)", plan)
+        tasks.append(int(count))
+        # The rows are copied to every level after their last shuffle by passenger.
+        assert not re.search(r"hashpartitioning\(passenger_id#.*level#", plan)
+        assert operators(plan).count("Expand") == 1
+    assert tasks[1] > 5 * tasks[0]
+
+
 def test_heavy_hitter_sketches_are_merged_in_two_levels(plan_of):
     assert operators(plan_of("approx_heavy_hitters")).count("Exchange") == 2
