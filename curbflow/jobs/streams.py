@@ -18,6 +18,7 @@ from curbflow.operators.frames import union_all
 from curbflow.plans.history import typed_history
 from curbflow.plans.messages import FARE
 from curbflow.plans.metrics import METRIC_INPUTS, stack_tables
+from curbflow.plans.revisions import VERSION
 from curbflow.plans.segments import SEGMENT_METRICS, SEGMENTS
 from curbflow.schemas import DRIVER_METRICS, METRIC_TABLES, MetricTable
 from curbflow.session import output_folder
@@ -118,7 +119,7 @@ def stream_revised_metrics(
     settings = _settings(spark, output_dir)
     landing, metrics = settings.folder("landing"), RevisedMetrics(spark, settings)
     metrics.load(typed_history(read_table(spark, data_dir, "trip_history")))
-    captured = read_table(spark, data_dir, "trips")
+    captured = read_table(spark, data_dir, "trips").select(VERSION)
     for _ in replay.deliver(captured, replay.even_cuts(captured, deliveries), landing):
         metrics.start(stream_parquet(spark, replay.landed(landing), captured.schema)).wait()
     return stack_tables({table: metrics.read(table) for table in METRIC_TABLES})

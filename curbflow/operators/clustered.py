@@ -21,7 +21,13 @@ def clustered_by(rows: DataFrame, *keys: str) -> DataFrame:
 
 
 def rows_with_ids(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows of `stored` whose text `key` is among those of `wanted`. Null matches nothing.
+    """The rows of `stored` whose text `key` is among those of `wanted`. Null matches nothing."""
+    ids = wanted.select(key).dropna()
+    return spread_join(rows_near_ids(stored, ids, key), ids, [key], "semi")
+
+
+def rows_near_ids(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All `rows_with_ids` and some others, without a shuffle.
 
     A few dozen prefixes that cover the wanted ids go into the scan. Where ids rise with time and
     `stored` is `clustered_by` them, that skips all but the recent files and those of stray old ids.
@@ -32,4 +38,4 @@ def rows_with_ids(stored: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     longest = max((n for n, count in counts.collect() if count <= _MAX_PREFIXES), default=0)
     prefixes = ids.select(F.left(key, F.lit(longest))).distinct().collect()
     may_match = reduce(or_, (F.col(key).startswith(x) for (x,) in prefixes), F.lit(False))
-    return spread_join(stored.where(may_match), ids, [key], "semi")
+    return stored.where(may_match)

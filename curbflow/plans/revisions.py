@@ -6,15 +6,16 @@ row carries the exact sums behind its rounded figures, so the two kinds simply a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from curbflow.functions.amounts import Amount, finite
 from curbflow.functions.times import WINDOW, duration_text
-from curbflow.operators.clustered import rows_with_ids
+from curbflow.operators.clustered import rows_near_ids, rows_with_ids
 from curbflow.operators.frames import union_all
 from curbflow.operators.latest import latest_per_key
-from curbflow.operators.skew import spread_join
+from curbflow.operators.repeats import RepeatedIds
+from curbflow.operators.skew import pieces_per_key, sized_shuffle, spread_join
 from curbflow.plans.metrics import (
     METRIC_INPUTS,
     METRIC_KEYS,
@@ -29,7 +30,8 @@ from curbflow.session import materialize
 
 WEIGHT = "weight"
 
-_VERSION = ["trip_id", *ARRIVAL_ORDER, *METRIC_KEYS, *METRIC_INPUTS]
+# What the metrics read of a delivery.
+VERSION = ["trip_id", *ARRIVAL_ORDER, *METRIC_KEYS, *METRIC_INPUTS]
 
 
 def history_versions(history: DataFrame) -> DataFrame:
@@ -41,18 +43,21 @@ def history_versions(history: DataFrame) -> DataFrame:
 def standing(journal: DataFrame) -> DataFrame:
     """The versions that count and could still be superseded, from any number of `changes`."""
     identified = journal.where(F.col("trip_id").isNotNull())
-    return identified.groupBy(_VERSION).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) != 0)
+    return identified.groupBy(VERSION).agg(F.sum(WEIGHT).alias(WEIGHT)).where(F.col(WEIGHT) != 0)
 
 
 def changes(deliveries: DataFrame, journal: DataFrame) -> DataFrame:
     """What some deliveries add to a journal of all earlier changes, and what they take back.
 
     A trip's last delivery replaces all that stands for it, unless that arrived later still. A
-    delivery without a trip id replaces nothing.
+    delivery without a trip id replaces nothing. Most trips come only once, and their rows reach the
+    journal without being shuffled or copied.
     """
-    rows, has_id = _versions(deliveries), F.col("trip_id").isNotNull()
-    offered = materialize(latest_per_key(rows.where(has_id), ["trip_id"], ARRIVAL_ORDER))
-    held = materialize(standing(rows_with_ids(journal, offered, "trip_id")))
+    rows = _versions(deliveries)
+    repeated = RepeatedIds(rows, rows_near_ids(journal, rows, "trip_id"), "trip_id")
+    (contested, unrivalled), (rivals, _) = repeated.split(rows), repeated.split(journal)
+    offered = materialize(latest_per_key(contested, ["trip_id"], ARRIVAL_ORDER))
+    held = materialize(standing(rows_with_ids(rivals, offered, "trip_id")))
     arrival = F.struct(*ARRIVAL_ORDER)
     to_beat = held.groupBy("trip_id").agg(F.max(arrival).alias("to_beat"))
     winners = materialize(
@@ -61,13 +66,16 @@ def changes(deliveries: DataFrame, journal: DataFrame) -> DataFrame:
         .drop("to_beat")
     )
     superseded = spread_join(held, winners.select("trip_id"), ["trip_id"], "semi")
-    return union_all([winners, rows.where(~has_id), superseded.withColumn(WEIGHT, -F.col(WEIGHT))])
+    return union_all([winners, unrivalled, superseded.withColumn(WEIGHT, -F.col(WEIGHT))])
 
 
 def window_sums(versions: DataFrame, table: MetricTable, window: int = WINDOW) -> DataFrame:
-    """Per key and window: `trip_count`, and the count and the sum of each measured column.
+    """By key and window: `trip_count`, and the count and the sum of each measured column.
 
-    Rows in which everything cancels, as for an unchanged redelivery, are left out.
+    These are partial sums, mostly of one version each, since adding them up here would take a
+    shuffle of its own. That is only done for a key and window too large for one task, and for a
+    date whose number of trips stays the same. So a date on which everything cancels, as for an
+    unchanged redelivery, is left out. `versions` is read several times.
     """
     weight = F.col(WEIGHT)
     weighed = [weight.alias("trip_count")]
@@ -75,37 +83,73 @@ def window_sums(versions: DataFrame, table: MetricTable, window: int = WINDOW) -
         weighed.append(F.when(F.isnotnull(name), weight).otherwise(0).alias(f"{name}_count"))
         weighed.append((Amount.of(name) * weight).as_column(f"{name}_sum"))
     placed = versions.select(*table.keys, F.window("start_time", duration_text(window)), *weighed)
-    return _added_up(with_window_date(placed.select("*", *window_bounds())), table)
+    sums = with_window_date(placed.select("*", *window_bounds())).drop("window")
+    sums = sums.select(*dict.fromkeys([*_place(table), *sums.columns]))
+
+    day = F.unix_date("window_date")
+    even = [number for number, trips in sums.groupBy(day).sum("trip_count").collect() if not trips]
+    pieces = pieces_per_key(sums, [*table.keys, "window_start"])
+    if not even and pieces is None:
+        return sums
+    at_once = day.isin(even) | (F.lit(False) if pieces is None else pieces > 1)
+    return sums.where(~at_once).unionByName(materialize(_added_up(sums.where(at_once), table)))
 
 
 def with_measures(sums: DataFrame, table: MetricTable) -> DataFrame:
-    """The `window_sums` that have trips, with the table's own columns in front."""
-    totals = {name: Amount.stored(f"{name}_sum") for name in measured_by(table)}
-    counts = {name: F.col(f"{name}_count") for name in measured_by(table)}
-    rows = sums.where(F.col("trip_count") > 0).withColumns(rounded_measures(table, totals, counts))
-    return rows.select(*dict.fromkeys([*table.columns, *sums.columns]))
+    """The `window_sums` added up where they have trips, with the table's own columns in front.
+
+    The rows come in ranges of date and key, ready to be written.
+    """
+    rows = _added_up(_in_ranges(sums, table), table).withColumns(_measures(table))
+    return _with_trips(rows, sums, table)
 
 
 def corrected(stored: DataFrame, sums: DataFrame, table: MetricTable) -> DataFrame:
-    """Rows `with_measures` after further `window_sums`. Those of other keys pass unchanged."""
-    keys = [*table.keys, "window_start"]
-    marked = spread_join(stored, sums.select(*keys, F.lit(True).alias("touched")), keys, "left")
-    touched = marked.where("touched").select(sums.columns)
-    untouched = marked.where(F.isnull("touched")).drop("touched")
-    return untouched.unionByName(with_measures(_added_up(touched.union(sums), table), table))
+    """Rows `with_measures` after further `window_sums`. Those of other keys pass unchanged.
+
+    One shuffle adds the sums up, brings them to their rows and puts those in ranges again.
+    """
+    both = _in_ranges(union_all([stored, sums.withColumn("touched", F.lit(True))]), table)
+    rows = _added_up(both, table, *(F.max(x).alias(x) for x in ("touched", *table.measures)))
+    measures = {
+        name: F.when(F.col("touched"), value).otherwise(F.col(name))
+        for name, value in _measures(table).items()
+    }
+    return _with_trips(rows.withColumns(measures), sums, table)
 
 
 def _versions(trips: DataFrame) -> DataFrame:
     measures = {name: finite(name) for name in METRIC_INPUTS if name != "start_time"}
-    return trips.withColumns(measures).select(*_VERSION, F.lit(1).cast("long").alias(WEIGHT))
+    return trips.withColumns(measures).select(*VERSION, F.lit(1).cast("long").alias(WEIGHT))
+
+
+def _place(table: MetricTable) -> list[str]:
+    return [*table.keys, "window_start", "window_end", "window_date"]
+
+
+def _in_ranges(rows: DataFrame, table: MetricTable) -> DataFrame:
+    order = ["window_date", *table.keys, "window_start"]
+    return sized_shuffle(rows, rows.count(), *order, by_range=True)
+
+
+def _measures(table: MetricTable) -> dict[str, Column]:
+    totals = {name: Amount.stored(f"{name}_sum") for name in measured_by(table)}
+    counts = {name: F.col(f"{name}_count") for name in measured_by(table)}
+    return rounded_measures(table, totals, counts)
+
+
+def _with_trips(rows: DataFrame, sums: DataFrame, table: MetricTable) -> DataFrame:
+    columns = dict.fromkeys([*table.columns, *sums.columns])
+    return rows.where(F.col("trip_count") > 0).select(*columns)
 
 
-def _added_up(sums: DataFrame, table: MetricTable) -> DataFrame:
+def _added_up(sums: DataFrame, table: MetricTable, *extra: Column) -> DataFrame:
     counts = ["trip_count", *(f"{name}_count" for name in measured_by(table))]
     amounts = {f"{name}_sum": Amount.stored(f"{name}_sum") for name in measured_by(table)}
-    totals = sums.groupBy(*table.keys, "window_start", "window_end", "window_date").agg(
+    totals = sums.groupBy(_place(table)).agg(
         *(F.sum(name).alias(name) for name in counts),
         *(amount.sum().as_column(name) for name, amount in amounts.items()),
+        *extra,
     )
     figures = [*map(F.col, counts), *(part for amount in amounts.values() for part in amount.parts)]
     return totals.where(F.greatest(*(figure != 0 for figure in figures)))

@@ -72,6 +72,8 @@ class VersionedTable:
     """`partition_by` names a date, integer or plain-word column with a modest number of values.
 
     The manifest has each partition's least and greatest value of the timestamps in `ranges_of`.
+    In an `arranged` table the writer sees to it that changes are cheap to read twice, and that new
+    rows come in ranges of `partition_by`. They are then stored without another copy or shuffle.
     """
 
     def __init__(
@@ -81,6 +83,7 @@ class VersionedTable:
         partition_by: str,
         sort_by: Sequence[str] = (),
         ranges_of: Sequence[str] = (),
+        arranged: bool = False,
     ):
         self._spark = configure(spark)
         self._files = Files(spark)
@@ -89,6 +92,7 @@ class VersionedTable:
         self._partition_by = partition_by
         self._sort_by = list(sort_by)
         self._ranges_of = list(ranges_of)
+        self._arranged = arranged
         # For each commit of this very object, the last version that used each of its partitions.
         self._own: dict[str, dict[str, float]] = {}
 
@@ -121,11 +125,12 @@ class VersionedTable:
 
     def revise(self, changes: DataFrame, combine: Combine, note: Mapping | None = None) -> None:
         """Rewrite just the partitions of an existing table that `changes` has rows for."""
-        manifest, changes = self._newest(), materialize(changes)
+        manifest, changes = self._newest(), changes if self._arranged else materialize(changes)
         touched = self._partitions_of(changes)
         stored = self._scan(manifest, touched).drop(ACTION, _COMMIT)
         self._commit(manifest, combine(stored, changes), touched, note)
-        release(changes)
+        if not self._arranged:
+            release(changes)
 
     def expire(self, keep_versions: int) -> None:
         """Remove the data that this very object wrote and that none of the last versions uses."""
@@ -215,7 +220,7 @@ class VersionedTable:
         commit = f"v{version}-{uuid.uuid4().hex[:12]}"
         folder = self._folder(commit)
         # Rebalancing merges small partitions into few files, and splits one that is too large.
-        balanced = rows.hint("rebalance", self._partition_by)
+        balanced = rows if self._arranged else rows.hint("rebalance", self._partition_by)
         ordered = balanced.sortWithinPartitions(self._partition_by, *self._sort_by)
         ordered.write.partitionBy(self._partition_by).parquet(folder)
 

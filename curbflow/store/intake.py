@@ -25,11 +25,15 @@ Parse = Callable[[DataFrame, int], DataFrame]
 
 
 def metric_table(
-    spark: SparkSession, root: str, table: MetricTable, ranges_of: tuple[str, ...] = ()
+    spark: SparkSession,
+    root: str,
+    table: MetricTable,
+    ranges_of: tuple[str, ...] = (),
+    arranged: bool = False,
 ) -> VersionedTable:
     """A metric table in Parquet. Its files are sorted by key, so a lookup skips most of them."""
-    order = [*table.keys, "window_start"]
-    return VersionedTable(spark, f"{root}/{table.folder}", "window_date", order, ranges_of)
+    path, order = f"{root}/{table.folder}", [*table.keys, "window_start"]
+    return VersionedTable(spark, path, "window_date", order, ranges_of, arranged)
 
 
 class Intake:

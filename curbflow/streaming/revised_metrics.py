@@ -11,6 +11,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from curbflow.operators.clustered import clustered_by
 from curbflow.plans import revisions
@@ -49,7 +50,7 @@ class RevisedMetrics:
             max(settings.keep_versions, 2),
         )
         self._journal, root = self._open_journal(), settings.folder(REVISED_METRICS)
-        self._tables = {table: metric_table(spark, root, table) for table in METRIC_TABLES}
+        self._tables = {x: metric_table(spark, root, x, arranged=True) for x in METRIC_TABLES}
 
     def load(self, history: DataFrame) -> None:
         """Store the metrics of the typed history, unless the tables have been started already."""
@@ -78,7 +79,10 @@ class RevisedMetrics:
         rows, reached = version.read(), version.note["journal"]
         if journal.next_number() > reached + 1:
             sums = revisions.window_sums(journal.after(reached), table, self._settings.window)
-            rows = revisions.corrected(rows, materialize(sums), table)
+            sums, day = materialize(sums), F.unix_date("window_date")
+            touched = day.isin([number for (number,) in sums.select(day).distinct().collect()])
+            newer = revisions.corrected(rows.where(touched), sums, table)
+            rows = rows.where(~touched).unionByName(newer)
         return rows.select(*table.columns, "window_date")
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -6,19 +6,22 @@ from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from curbflow import schemas
 from curbflow.jobs.expected import expected_sql
+from curbflow.operators import repeats
 from curbflow.plans import revisions
 from curbflow.plans.history import typed_history
 from curbflow.plans.lookups import Lookup
 from curbflow.plans.metrics import stack_tables
 from curbflow.schemas import DRIVER_METRICS, METRIC_TABLES, ROUTE_METRICS
+from curbflow.session import materialize
 from curbflow.sources.tables import read_table
 from curbflow.store.intake import metric_table
 from curbflow.streaming.revised_metrics import REVISED_METRICS, RevisedMetrics
 from curbflow.streaming.runtime import StreamSettings
-from tests.support import at, delivered, differences, frame, run_sql, tuples
+from tests.support import at, delivered, differences, frame, run_sql, trips_frame, tuples
 from tests.test_streaming import Inbox, forget_last_commit
 
 
@@ -114,3 +117,46 @@ def test_a_stream_needs_the_history_and_its_own_checkpoint(spark, inbox, setting
     with pytest.raises(StreamingQueryException, match="doesn't belong"):
         RevisedMetrics(spark, elsewhere).start(inbox.trips(spark)).wait()
     assert drivers(metrics) == [("D1", 2, 2.0)]
+
+
+def test_only_trips_that_come_again_are_shuffled_and_compared(spark, monkeypatch):
+    compared = []
+
+    def watched(rows, *order, latest_per_key=revisions.latest_per_key):
+        compared.extend(tuples(rows, "trip_id"))
+        return latest_per_key(rows, *order)
+
+    monkeypatch.setattr(revisions, "latest_per_key", watched)
+    history = frame(spark, schemas.TRIP, [trip("T0", "D0", 9.0), trip("T0", "D9", 9.0)])
+    batch = trips_frame(spark, [trip(f"T{number}", "D1", 1.0) for number in [*range(200), 7]])
+    found = revisions.changes(batch, revisions.history_versions(history))
+    assert compared == [("T0",), ("T7",), ("T7",)]
+    weights = found.groupBy("driver_id").agg(F.sum("weight"))
+    assert tuples(weights) == [("D0", -1), ("D1", 200), ("D9", -1)]
+
+
+def test_ids_that_only_seem_repeated_still_count_once(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "_WORDS", 1)
+    ids = [*(f"T{number}" for number in [*range(300), *range(100)]), None, None]
+    journal = revisions.history_versions(frame(spark, schemas.TRIP, [trip("T999", "D0", 9.0)]))
+    found = revisions.changes(trips_frame(spark, [trip(x, "D1", 1.0) for x in ids]), journal)
+    assert tuples(found, "offset_id", "weight") == [(offset, 1) for offset in range(100, 402)]
+
+
+def test_a_correction_takes_one_shuffle_and_keeps_other_rows(spark, small_tasks, capsys):
+    def sums_of(trips: list[dict]):
+        versions = revisions.history_versions(frame(spark, schemas.TRIP, trips))
+        return revisions.window_sums(versions, DRIVER_METRICS)
+
+    first = sums_of([trip(None, f"D{number}", 1.0) for number in range(3000)])
+    stored = revisions.with_measures(first, DRIVER_METRICS)
+    # No sum gives this figure, so a row that still has it wasn't worked out again.
+    stored = materialize(stored.withColumn("total_revenue", F.lit(-1.0)))
+    sums = sums_of([trip(None, "D1", 2.0)] * 2000 + [trip(None, "new", 5.0)])
+    assert sums.count() == 2
+    rows = revisions.corrected(stored, sums, DRIVER_METRICS)
+    capsys.readouterr()
+    rows.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+    changed = tuples(rows.where("total_revenue != -1"), "driver_id", "trip_count", "total_revenue")
+    assert changed == [("D1", 2001, 4001.0), ("new", 1, 5.0)] and rows.count() == 3001
