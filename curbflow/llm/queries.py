@@ -121,7 +121,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every document holds credentials, and how many of them look live.
 
-    Each document stands for a repository, and its source for the owner.
+    Each document stands for a repository, and its source for the owner. A span is a whole match, so
+    that of an assignment begins at its name.
     """
     found = secret_scan.scan_secrets(read_corpus_table(spark, data_dir, "documents"))
 

@@ -54,7 +54,7 @@ KINDS = (
 
 _SPANS = (
     "array<struct<start: long, order: int, end: long, kind: string, certain: boolean, "
-    "repositories: long, owners: long, live: boolean>>"
+    "repositories: long, owners: long, live: boolean, match_start: long>>"
 )
 
 # A candidate of an uncertain kind looks random if it has at least this many distinct characters.
@@ -76,6 +76,9 @@ def scan_secrets(
     and not live, if both numbers reach their limits. A null text has no secrets, null is one more
     repository or owner, and repeated rows each get their row but add no owner. Texts of any length
     are searched whole, other columns are ignored, and an empty table gives no rows.
+
+    `start` is where the value begins, and `match_start` where its whole match does: for an
+    assignment, at the name. Both end at `end`.
     """
     scanned = _candidates(docs, repository, owner, kinds)
     found = _judged(scanned, example_repositories, example_owners)
@@ -113,9 +116,13 @@ def redact_secrets(
 
 
 def spelled(secrets: Column) -> Column:
-    """`kind:start:end` for each secret, joined by commas."""
-    spans = F.transform(secrets, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
-    return F.array_join(spans, ",")
+    """`kind:start:end` for each secret's whole match, by start and then kind, joined by commas."""
+
+    def keyed(secret: Column) -> Column:
+        span = F.concat_ws(":", secret["kind"], secret["match_start"], secret["end"])
+        return F.struct(secret["match_start"], secret["order"], span.alias("span"))
+
+    return F.array_join(F.sort_array(F.transform(secrets, keyed))["span"], ",")
 
 
 def _candidates(docs: DataFrame, repository: str, owner: str, kinds: Sequence[Kind]) -> DataFrame:
@@ -136,29 +143,33 @@ def _matches(text: Column, order: int, kind: Kind) -> Column:
     """Leftmost matches that don't overlap. Spark reports no positions, so they are added up from
     the lengths of the matches and of the gaps between them."""
 
-    def candidate(value: Column, end: Column) -> Column:
+    def placed(match: Column, end: Column) -> Column:
+        return F.struct((end - F.length(match)).alias("start"), end.alias("end"))
+
+    def candidate(value: Column, place: Column) -> Column:
         distinct = F.size(F.array_distinct(F.split(value, "")))
         return F.when(
             (F.length(value) >= kind.min_length)
             & (F.lit(kind.certain) | (distinct >= _MIN_DISTINCT_CHARACTERS)),
             F.struct(
-                (end - F.length(value)).cast("long").alias("start"),
+                (place["end"] - F.length(value)).cast("long").alias("start"),
                 F.lit(order).alias("order"),
-                end.cast("long").alias("end"),
+                place["end"].cast("long").alias("end"),
                 F.lit(kind.name).alias("kind"),
                 F.lit(kind.certain).alias("certain"),
                 F.sha2(value, 256).alias("value"),
+                place["start"].cast("long").alias("match_start"),
             ),
         )
 
-    def located(values: Column) -> Column:
-        matches = F.regexp_extract_all(text, F.lit(kind.pattern), 0)
-        gaps = F.slice(F.split(text, kind.pattern), 1, F.size(values))
+    def located(matches: Column) -> Column:
+        values = F.regexp_extract_all(text, F.lit(kind.pattern), 1)
+        gaps = F.slice(F.split(text, kind.pattern), 1, F.size(matches))
         ends = running_sums(F.zip_with(gaps, matches, lambda a, b: F.length(a) + F.length(b)))
-        ends = F.when(F.size(values) > 0, ends).otherwise(F.array().cast("array<int>"))
-        return F.array_compact(F.zip_with(values, ends, candidate))
+        found = F.array_compact(F.zip_with(values, F.zip_with(matches, ends, placed), candidate))
+        return F.when(F.size(matches) > 0, found).otherwise(F.array())
 
-    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 1), located)
+    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), located)
 
 
 def _judged(scanned: DataFrame, example_repositories: int, example_owners: int) -> DataFrame:
@@ -177,7 +188,7 @@ def _judged(scanned: DataFrame, example_repositories: int, example_owners: int)
         .withColumn("live", live)
         .where(F.col("certain") | F.col("live"))
         .groupBy("doc_id", "digest")
-        .agg(F.sort_array(F.collect_set(F.struct(*fields))).alias("secrets"))
+        .agg(F.sort_array(F.collect_set(F.struct(*fields, "match_start"))).alias("secrets"))
     )
 
     def uncovered(reach: Column) -> Column:
